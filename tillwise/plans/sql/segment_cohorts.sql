@@ -1,0 +1,9 @@
+-- uses: group_measures
+SELECT
+    attribute_value AS segment,
+    campaign,
+    exposed_count + control_count AS segment_households,
+    exposed_count AS exposed_households,
+    control_count AS control_households
+FROM group_measures
+WHERE attribute = 'segment'

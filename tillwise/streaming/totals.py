@@ -1,0 +1,129 @@
+"""Running sums and exact distinct counts, held in Spark's state store and upserted as they change."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.functions.arithmetic import money, total, totals
+from tillwise.operators.campaigns import MEMBER, campaign_entries, mailing_lists, promoted_products
+from tillwise.operators.joins import lookup, stack
+from tillwise.operators.lines import IS_LATE, with_amounts, with_categories
+from tillwise.operators.segmentation import METRICS, score_households
+from tillwise.sources.storage import materialize
+from tillwise.streaming.job import StreamJob
+
+
+class _RunningTotals(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into one table."""
+
+    output_mode = "update"
+    key: Sequence[str]
+    schema: str
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.totals = self.table("totals", self.schema, self.key)
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        self.totals.write(batch, batch_no)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def with_first_sightings(self, rows: DataFrame, *members: str) -> DataFrame:
+        """Add a row whenever a key meets a new value of one of the ``members`` columns; ``sighted`` names it.
+
+        Counting these rows gives the exact distinct counts that a streaming aggregation lacks.
+        """
+        sightings = rows.unpivot(list(self.key), list(members), "sighted", "member").dropna(subset="member")
+        return stack([rows, sightings.dropDuplicates()])
+
+
+class DailySales(_RunningTotals):
+    """Sales, households and baskets per day and department. A late row restates its day."""
+
+    key = ("day_no", "department")
+    schema = """
+        day_no int, department string, households bigint, baskets bigint, total_sales double, deal_sales double,
+        late_lines bigint
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
+        super().__init__(spark, folder)
+        self.products = products
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        sold = with_categories(with_amounts(lines), self.products)
+        return (
+            self.with_first_sightings(sold, "household_key", "basket_id")
+            .groupBy(*self.key)
+            .agg(
+                F.expr("count_if(sighted = 'household_key') AS households"),
+                F.expr("count_if(sighted = 'basket_id') AS baskets"),
+                money(total("sales_cents")).alias("total_sales"),
+                money(total("deal_sales_cents")).alias("deal_sales"),
+                F.expr(f"count_if({IS_LATE}) AS late_lines"),
+            )
+        )
+
+
+class HouseholdRfm(_RunningTotals):
+    """Each household's purchase totals. Scores depend on everyone, so they are worked out when read."""
+
+    key = ("household_key",)
+    schema = """
+        household_key bigint, first_purchase_day int, last_purchase_day int, frequency_baskets bigint,
+        sales_cents bigint
+    """
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return (
+            self.with_first_sightings(with_amounts(lines), "basket_id")
+            .groupBy(*self.key)
+            .agg(
+                F.min("day_no").alias("first_purchase_day"),
+                F.max("day_no").alias("last_purchase_day"),
+                F.count("sighted").alias("frequency_baskets"),
+                *totals("sales_cents"),
+            )
+        )
+
+    def result(self) -> DataFrame:
+        return score_households(self.totals.read()).select(
+            "household_key", "first_purchase_day", "last_purchase_day", *METRICS, "rfm_score", "segment"
+        )
+
+
+class CampaignMonitor(_RunningTotals):
+    """Per campaign and day: promoted revenue of mailed and other households, and the discount spent."""
+
+    key = ("campaign", "day_no")
+    schema = """
+        campaign bigint, day_no int, treatment_revenue double, control_revenue double, treatment_buyers bigint,
+        discount_investment double
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, descriptions: DataFrame, mailings: DataFrame, coupons: DataFrame
+    ):
+        super().__init__(spark, folder)
+        # Stored once, or every batch would remove the repeats again.
+        self.offers = materialize(promoted_products(coupons).join(campaign_entries(descriptions), "campaign"))
+        self.mailed = materialize(mailing_lists(mailings))
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        promoted = lookup(with_amounts(lines), self.offers, "product_id").where("day_no BETWEEN start_day AND end_day")
+        tagged = lookup(promoted, self.mailed, MEMBER, "left").selectExpr(
+            "*", "IF(exposed, household_key, NULL) AS treated_household"
+        )
+        return (
+            self.with_first_sightings(tagged, "treated_household")
+            .groupBy(*self.key)
+            .agg(
+                money(total("sales_cents", "exposed")).alias("treatment_revenue"),
+                money(total("sales_cents", "exposed IS NULL")).alias("control_revenue"),
+                F.count("sighted").alias("treatment_buyers"),
+                money(total("net_discount_cents", "exposed")).alias("discount_investment"),
+            )
+        )
