@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, ratio, total
 from tillwise.operators.campaigns import CampaignStudy
-from tillwise.operators.households import daily_totals
+from tillwise.operators.households import daily_totals, with_totals_before
 from tillwise.operators.joins import spread
 from tillwise.sources.storage import materialize
 
@@ -143,10 +143,11 @@ def matched_lift(study: CampaignStudy) -> DataFrame:
 
     Ties go to the lower spend and then the lower household key; a control may serve many households.
     """
-    buyers = study.buyers_before_start(daily_totals(study.lines, "sales_cents"))
+    earlier = with_totals_before(study.buyer_starts, "start_day", daily_totals(study.lines, "sales_cents"))
     # Households with equal spend get the same control, so the search runs on distinct spend levels.
     levels = materialize(
-        buyers.groupBy("campaign", "sales_cents")
+        study.with_outcomes(earlier)
+        .groupBy("campaign", "sales_cents")
         .agg(
             F.count_if("exposed").alias("exposed_households"),
             total("change", "exposed").alias("exposed_change"),

@@ -179,19 +179,19 @@ class CampaignStudy:
             *MEMBER, "exposed", (money("during_cents") - F.col("pre_scale") * money("pre_cents")).alias("change")
         )
 
-    def buyers_before_start(self, daily: DataFrame) -> DataFrame:
-        """Every buyer once per measurable campaign: ``exposed``, ``change`` and its earlier ``daily`` totals.
+    @cached_property
+    def buyer_starts(self) -> DataFrame:
+        """Every buyer once per distinct ``start_day``, of which there are no more than days in the calendar.
 
-        This does list the controls, so it is only for estimators that weigh or match each one.
+        This does list the controls, so it is only for estimators that match or weigh each of them.
         """
-        starts = materialize(self.scope.select("campaign", "start_day"))
-        # There are no more distinct start days than days in the calendar.
-        start_days = starts.agg(F.collect_set("start_day")).scalar()
-        marks = self.buyers.select("household_key", start_days.alias("days")).selectExpr(
-            "household_key", "explode(days) AS start_day"
-        )
+        start_days = self.windows.agg(F.collect_set("start_day")).first()[0]
+        return self.buyers.withColumn("start_day", F.explode(F.lit(start_days).cast("array<int>")))
+
+    def with_outcomes(self, buyer_starts: DataFrame) -> DataFrame:
+        """Each of the ``buyer_starts`` once per campaign that starts then, with ``exposed`` and ``change``."""
         return (
-            lookup(with_totals_before(marks, "start_day", daily), starts, "start_day")
+            lookup(buyer_starts, materialize(self.offers.select("campaign", "start_day")), "start_day")
             .join(self.mailed, MEMBER, "left")
             .join(self.changes().drop("exposed"), MEMBER, "left")
             .fillna({"exposed": False, "change": 0.0})

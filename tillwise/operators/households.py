@@ -6,7 +6,7 @@ reduced per basket, which spreads evenly, or per day, which leaves a household n
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import totals
@@ -55,17 +55,23 @@ def daily_totals(lines: DataFrame, *measures: str) -> DataFrame:
     return lines.groupBy("household_key", "day_no").agg(*totals(*measures))
 
 
-def with_totals_before(marks: DataFrame, day: str, daily: DataFrame) -> DataFrame:
-    """Add to each mark its household's sums over the days strictly before the mark's ``day``.
+def days_before(lookback: int | None = None) -> WindowSpec:
+    """A household's days strictly before the current one: all of them, or the latest ``lookback``."""
+    first = Window.unboundedPreceding if lookback is None else -lookback
+    return Window.partitionBy("household_key").orderBy("day_no").rangeBetween(first, -1)
+
 
-    ``daily`` has ``household_key``, ``day_no`` and the measures, with a bounded number of rows per day. Marks
-    and days are merged into one timeline, so the cost is their sum and not their product.
+def with_history(marks: DataFrame, day: str, daily: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+    """Add ``figures``, which aggregate ``daily`` over ``days_before``, as they stood on each mark's ``day``.
+
+    ``daily`` has a bounded number of rows per ``household_key`` and ``day_no``. Marks and days are merged into
+    one timeline, so the cost is their sum and not their product.
     """
-    measures = [name for name in daily.columns if name not in ("household_key", "day_no")]
     timeline = stack([marks.withColumns({"day_no": F.col(day), "is_mark": F.lit(True)}), daily])
-    earlier = Window.partitionBy("household_key").orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        timeline.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in measures})
-        .where("is_mark")
-        .select(*marks.columns, *measures)
-    )
+    return timeline.withColumns(dict(figures)).where("is_mark").select(*marks.columns, *figures)
+
+
+def with_totals_before(marks: DataFrame, day: str, daily: DataFrame) -> DataFrame:
+    """Add to each mark the sums of its household's ``daily`` measures before the mark's ``day``."""
+    measures = daily.drop("household_key", "day_no").columns
+    return with_history(marks, day, daily, {name: F.zeroifnull(F.sum(name).over(days_before())) for name in measures})
