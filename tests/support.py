@@ -1,20 +1,86 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.schemas import INPUTS
+from tillwise.plans.statements import statement
+from tillwise.sources.schemas import INPUTS, MONEY
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    MONEY: pa.decimal128(18, 2),
+}
+
+
+def line(household, basket, day, product=1, sales=10, retail=0, coupon=0, match=0, **other) -> dict:
+    """A purchase line: by default one unit at full price, loaded on its day."""
+    amounts = {"sales_value": sales, "retail_disc": retail, "coupon_disc": coupon, "coupon_match_disc": match}
+    return (
+        {"household_key": household, "basket_id": basket, "day_no": day, "product_id": product}
+        | {name: None if amount is None else Decimal(f"{amount:.2f}") for name, amount in amounts.items()}
+        | {"quantity": 1, "load_day": day}
+        | other
+    )
+
+
+def redemption(household, day, code=7, campaign=1, **other) -> dict:
+    return dict(household_key=household, day_no=day, coupon_upc=code, campaign=campaign, load_day=day) | other
+
+
+def delivery(file_id: int, table: str, text: str | None, hour: int = 0) -> tuple:
+    return file_id, table, f"{table}/{file_id}.csv", datetime(2024, 1, 1, hour), text
+
+
+def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """Rows of an input table, given as mappings or as values in declared order. What they omit is null."""
+    columns = INPUTS[name].columns
+    records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()}))
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
+    """Write all input tables to a folder; those not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in INPUTS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def stated(folder: str, name: str, select: str = "*"):
+    """Columns selected from a named SQL statement, whose alias is ``b``, as a pandas frame."""
+    with _connect(folder) as connection:
+        return connection.sql(f"SELECT {select} FROM ({statement(name)}) b").df()
+
+
+def assert_as_stated(result: DataFrame, folder: str, name: str) -> None:
+    """The result has the rows of the named SQL statement, in the columns that the statement gives."""
+    columns, expected = sql_rows(folder, statement(name))
+    assert columns == [column for column in result.columns if column in columns]
+    assert_same_rows(result.select(*columns).collect(), expected)
 
 
 def sql_rows(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a folder's tables, computed by DuckDB."""
-    with duckdb.connect() as connection:
-        for name in INPUTS:
-            if (path := Path(folder) / f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+    with _connect(folder) as connection:
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -28,6 +94,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
         assert same, f"got {got}, expected {wanted}"
 
 
+def _connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in INPUTS:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    return connection
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -1,0 +1,55 @@
+"""Every job, end to end: against its SQL statement where it has one, and for a plan that scales."""
+
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+from tests.support import assert_as_stated, line, write_tables
+from tillwise.plans.catalog import JOBS
+from tillwise.plans.evidence import evidence_packet
+from tillwise.plans.statements import statement_names
+
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check_job(spark, name: str, input_dir: str, published: Future) -> None:
+    job = JOBS[name]
+    options = {"published_dir": published.result()} if "published_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, input_dir, **options)
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    if name in statement_names():
+        assert_as_stated(result, input_dir, name)
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module", params=["sample", "messy_without_broadcasts", "one_line"])
+def outcomes(request, spark, shuffling_spark, sample_dir, messy_dir, tmp_path_factory):
+    """The selected jobs' checks, run side by side because each job leaves most cores idle on small tables."""
+    session, input_dir = {
+        "sample": (spark, sample_dir),
+        "messy_without_broadcasts": (shuffling_spark, messy_dir),
+        "one_line": (spark, write_tables(tmp_path_factory.mktemp("one_line"), transaction_data=[line(1, 1, 1)])),
+    }[request.param]
+
+    def publish() -> str:
+        folder = str(tmp_path_factory.mktemp("published"))
+        evidence_packet(session, input_dir, folder)
+        return folder
+
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_job and item.callspec.params["outcomes"] == request.param
+    ]
+    pool = ThreadPoolExecutor(5)
+    published = pool.submit(publish)
+    yield {name: pool.submit(check_job, session, name, input_dir, published) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job(outcomes, name):
+    outcomes[name].result()

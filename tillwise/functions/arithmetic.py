@@ -24,10 +24,9 @@ def money(amount_cents: Expression) -> Column:
     return as_column(amount_cents) / 100
 
 
-def total(value: Expression, where: Expression | None = None) -> Column:
+def total(value: str, where: str | None = None) -> Column:
     """The sum of ``value`` over the rows that meet ``where``; 0 when there is nothing to add."""
-    value = as_column(value)
-    return F.zeroifnull(F.sum(value if where is None else F.when(as_column(where), value)))
+    return F.expr(f"coalesce(sum({value if where is None else f'IF({where}, {value}, NULL)'}), 0)")
 
 
 def totals(*names: str) -> list[Column]:
@@ -40,19 +39,15 @@ def ratio(numerator: Expression, denominator: Expression) -> Column:
     return F.coalesce(F.try_divide(as_column(numerator), as_column(denominator)), F.lit(0.0))
 
 
-def rounded(value: Expression, digits: int) -> Column:
-    """Round half to even. Adding zero turns a negative zero into a plain one."""
-    return F.rint(as_column(value) * 10**digits) / 10**digits + 0.0
-
-
 def round_doubles(frame: DataFrame, digits: int) -> DataFrame:
-    """Round every double column half to even."""
-    return frame.withColumns({name: rounded(name, digits) for name, kind in frame.dtypes if kind == "double"})
+    """Round every double column half to even. Adding zero turns a negative zero into a plain one."""
+    rounded = f"rint({{0}} * 1e{digits}) / 1e{digits} + 0D AS {{0}}"
+    return frame.selectExpr(*(rounded.format(name) if kind == "double" else name for name, kind in frame.dtypes))
 
 
-def total_of_rounded(value: Expression, where: Expression | None = None) -> Column:
+def total_of_rounded(value: str, where: str | None = None) -> Column:
     """The exact sum of doubles that were rounded to at most six places, whatever the order of the rows."""
-    return total(as_column(value).cast("decimal(28,6)"), where).cast("double")
+    return total(f"CAST({value} AS DECIMAL(28, 6))", where).cast("double")
 
 
 def period_of(day: Expression, length: int) -> Column:

@@ -1,9 +1,17 @@
 """Array helpers."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A literal array of strings, passed to the JVM as one value instead of one call per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def integers(first: str, last: str) -> Column:
     """The integers from ``first`` to ``last``; none if ``last`` is smaller, where ``sequence`` counts down."""
     return F.expr(f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END")

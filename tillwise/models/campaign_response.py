@@ -1,15 +1,19 @@
 """Models of who is mailed, who redeems and who is persuaded."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import text_array
 from tillwise.models.habits import with_habits
 from tillwise.models.regression import fit_linear, fit_probability
 from tillwise.operators.campaigns import MEMBER, CampaignStudy
 from tillwise.operators.households import daily_totals, with_totals_before
 from tillwise.operators.joins import lookup, stack
+from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
 
 _SHOPPER_FEATURES = (
@@ -101,47 +105,55 @@ def uplift_scores(study: CampaignStudy, days: DataFrame) -> DataFrame:
     effect from the choice of whom to mail. Effects are learned relative to a household's usual spend.
     """
     days = materialize(days)
+    features = {f"feature_{index}": F.expr(feature) for index, feature in enumerate(_SHOPPER_FEATURES)}
     comparable = study.windows.where("pre_scale > 0").select("campaign", "promotion_type", "window_days")
+    response = F.expr(f"change * {UPLIFT_DAYS} / window_days / ({_SPEND_SCALE}) AS response")
     examples = materialize(
-        lookup(study.with_outcomes(with_habits(study.buyer_starts, "start_day", days)), comparable, "campaign").selectExpr(
-            "campaign",
-            "promotion_type",
-            "exposed",
-            f"change * {UPLIFT_DAYS} / window_days / ({_SPEND_SCALE}) AS response",
-            *(f"{feature} AS feature_{index}" for index, feature in enumerate(_SHOPPER_FEATURES)),
-        )
-    )
-    features = [name for name in examples.columns if name.startswith("feature_")]
-    campaigns = materialize(
-        examples.groupBy("campaign", "promotion_type")
-        .agg(F.expr("avg(int(exposed)) AS reach"), F.avg("response").alias("mean_response"))
-        .where("reach > 0 AND reach < 1")
+        lookup(study.with_outcomes(with_habits(study.buyer_starts, "start_day", days)), comparable, "campaign")
+        .withColumns(features)
+        .select("campaign", "promotion_type", "exposed", response, *features)
     )
-    offer_types = sorted(campaigns.agg(F.collect_set("promotion_type")).first()[0])
+    effects = _fit_effects(examples, list(features))
 
-    effects = []
-    if offer_types:
-        examples = lookup(examples, campaigns, ["campaign", "promotion_type"])
-        mailed = fit_probability(examples, [*features, "ln(reach / (1 - reach))"], "exposed")
-        surprise = F.col("exposed").cast("int") - F.least(F.greatest(mailed, F.lit(0.001)), F.lit(0.999))
-        unexplained = F.col("response") - fit_linear(examples, [*features, "mean_response"], "response")
-        for offer_type in offer_types:
-            of_type = examples.where(F.col("promotion_type") == offer_type)
-            effects += [F.lit(offer_type), fit_linear(of_type, features, unexplained / surprise, surprise**2)]
-
-    today = with_habits(study.buyers.withColumn("today", F.lit(study.last_day + 1)), "today", days)
     uplift = F.expr(f"effect * ({_SPEND_SCALE})")
     return (
-        today.withColumns({name: F.expr(feature) for name, feature in zip(features, _SHOPPER_FEATURES)})
-        .withColumn("effects", F.create_map(*effects).cast("map<string,double>"))
-        .select("*", F.posexplode("effects").alias("offer_no", "promotion_type", "effect"))
+        with_habits(study.buyers.withColumn("tomorrow", F.lit(study.last_day + 1)), "tomorrow", days)
+        .withColumns(features)
+        .withColumn("effects", F.array(*effects.values()).cast("array<double>"))
+        .select("*", F.posexplode("effects").alias("offer_no", "effect"))
         .select(
             "household_key",
-            "promotion_type",
+            F.get(text_array(list(effects)), "offer_no").alias("promotion_type"),
             uplift.alias("uplift_30d_sales"),
             (uplift > 0).alias("persuadable_flag"),
-            F.expr("offer_no + 1 = array_position(map_values(effects), array_max(map_values(effects)))").alias(
-                "best_offer_flag"
-            ),
+            F.expr("offer_no + 1 = array_position(effects, array_max(effects)) AS best_offer_flag"),
         )
     )
+
+
+def _fit_effects(examples: DataFrame, features: list[str]) -> dict[str, Column]:
+    """The effect of a mailing on ``response``, for each type of offer that had both cohorts."""
+    campaigns = materialize(
+        examples.groupBy("campaign", "promotion_type")
+        .agg(F.expr("avg(int(exposed)) AS reach"), F.avg("response").alias("mean_response"))
+        .where("reach > 0 AND reach < 1")
+    )
+    offer_types = sorted(campaigns.agg(F.collect_set("promotion_type")).first()[0])
+    if not offer_types:
+        return {}
+
+    examples = lookup(examples, campaigns.drop("promotion_type"), "campaign")
+    mailed, expected = concurrently(
+        examples.sparkSession,
+        lambda: fit_probability(examples, [*features, "ln(reach / (1 - reach))"], "exposed"),
+        lambda: fit_linear(examples, [*features, "mean_response"], "response"),
+    )
+    residuals = examples.withColumns({"mailed": mailed, "expected": expected}).selectExpr(
+        "*", "int(exposed) - least(greatest(mailed, 0.001D), 0.999D) AS surprise"
+    )
+
+    def fit(offer_type: str) -> Column:
+        of_type = residuals.where(F.col("promotion_type") == offer_type)
+        return fit_linear(of_type, features, "(response - expected) / surprise", weight="surprise * surprise")
+
+    return dict(zip(offer_types, concurrently(examples.sparkSession, *(partial(fit, name) for name in offer_types))))

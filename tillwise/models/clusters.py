@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import total
-from tillwise.operators.lines import UNKNOWN, with_amounts, with_categories
+from tillwise.operators.lines import department_names, with_amounts, with_category_number
 from tillwise.sources.storage import materialize
 
 CLUSTERS = 8
@@ -19,7 +19,7 @@ def cluster_households(
     lines: DataFrame, products: DataFrame, clusters: int = CLUSTERS, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Each household's k-means cluster and distance to its mean, and each cluster's size and mean profile."""
-    departments = sorted({UNKNOWN, *products.agg(F.collect_set("department")).first()[0]})
+    departments = department_names(products)
     profiles = materialize(_department_shares(lines, products, departments))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(1))
@@ -53,9 +53,9 @@ def cluster_households(
 
 
 def _department_shares(lines: DataFrame, products: DataFrame, departments: list[str]) -> DataFrame:
-    spend = F.array(*(total("sales_cents", F.col("department") == name) for name in departments))
+    spend = F.array(*(total("sales_cents", f"department_no = {index + 1}") for index in range(len(departments))))
     return (
-        with_categories(with_amounts(lines.where("sales_value > 0")), products)
+        with_category_number(with_amounts(lines.where("sales_value > 0")), products, "department", departments)
         .groupBy("household_key")
         .agg(spend.alias("spend"), F.sum("sales_cents").alias("all_spend"))
         .select(

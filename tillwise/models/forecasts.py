@@ -3,7 +3,7 @@
 Both models learn from how the 90 days up to the cutoff followed from the habits before them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, total
@@ -64,15 +64,16 @@ def _past_and_present(days: DataFrame, cutoff: int) -> tuple[DataFrame, DataFram
     """The habits and next-90-day outcomes of the households known 90 days before the cutoff, and at it."""
     past_start, present_start = cutoff + 1 - HORIZON_DAYS, cutoff + 1
     days = materialize(days)
-    outcomes = [
-        F.struct(
-            F.lit(start).alias("start_day"),
-            money(total("sales_cents", in_period)).alias("actual_sales"),
-            (total("lines", in_period) == 0).alias("lapsed_flag"),
-        )
-        for start in (past_start, present_start)
-        for in_period in [F.col("day_no").between(start, start + HORIZON_DAYS - 1)]
-    ]
-    marks = days.groupBy("household_key").agg(F.array(*outcomes).alias("periods")).select("household_key", F.inline("periods"))
+    periods = days.groupBy("household_key").agg(F.array(_outcome(past_start), _outcome(present_start)).alias("periods"))
+    marks = periods.select("household_key", F.inline("periods"))
     examples = materialize(with_habits(marks, "start_day", days).where("trips > 0"))
     return examples.where(F.col("start_day") == past_start), examples.where(F.col("start_day") == present_start)
+
+
+def _outcome(start_day: int) -> Column:
+    in_period = f"day_no BETWEEN {start_day} AND {start_day + HORIZON_DAYS - 1}"
+    return F.struct(
+        F.lit(start_day).alias("start_day"),
+        money(total("sales_cents", in_period)).alias("actual_sales"),
+        (total("lines", in_period) == 0).alias("lapsed_flag"),
+    )

@@ -1,9 +1,10 @@
 """Infer a demographic attribute from what a household buys."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import total
+from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_categories
 from tillwise.operators.segment_profiles import UNKNOWN_ATTRIBUTE
@@ -49,17 +50,21 @@ def impute_attribute(
         .withColumn("fold_no", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), own_fold))"))
     )
     values = sorted(training.agg(F.collect_set("known_value")).first()[0])
+    training = training.withColumn("value_no", F.array_position(text_array(values), F.col("known_value")) - 1)
 
-    def by_value(measure: str):
-        return F.array(*(total(measure, F.col("known_value") == value) for value in values)).cast("array<double>")
+    def per_value(summand: str) -> Column:
+        """An array with a sum for each known value; ``{0}`` in the summand stands for the value's index."""
+        return F.array(*(total(summand.format(index)) for index in range(len(values)))).cast("array<double>")
 
     folds = training.groupBy("fold_no").agg(
-        F.sum("weight").alias("fold_weight"), by_value("weight").alias("value_weights"), by_value("households").alias("priors")
+        F.sum("weight").alias("fold_weight"),
+        per_value("IF(value_no = {0}, weight, 0)").alias("value_weights"),
+        per_value("IF(value_no = {0}, households, 0)").alias("priors"),
     )
     # How much likelier each value makes an item than it is overall, as a logarithm.
     evidence = materialize(
         training.groupBy("fold_no", "item")
-        .agg(F.sum("weight").alias("item_weight"), by_value("weight").alias("item_weights"))
+        .agg(F.sum("weight").alias("item_weight"), per_value("IF(value_no = {0}, weight, 0)").alias("item_weights"))
         .join(folds, "fold_no")
         .selectExpr(
             "fold_no",
@@ -69,11 +74,11 @@ def impute_attribute(
             ) AS evidence""",
         )
     )
-    summed = F.array(*(total(f"weight * evidence[{index}]") for index in range(len(values)))).cast("array<double>")
+    odds_against_best = F.expr("aggregate(scores, 0D, (sum, score) -> sum + nvl(exp(score - best), 0))")
     return (
         lookup(bought, evidence, ["fold_no", "item"], "left")
         .groupBy("household_key", "fold_no", "known_value")
-        .agg(summed.alias("evidence"))
+        .agg(per_value("weight * evidence[{0}]").alias("evidence"))
         .join(F.broadcast(folds), "fold_no", "left")
         .withColumn("scores", F.expr("zip_with(evidence, priors, (seen, prior) -> seen + ln(prior))"))
         .withColumn("best", F.array_max("scores"))
@@ -81,9 +86,7 @@ def impute_attribute(
             "household_key",
             "fold_no",
             "known_value",
-            F.get(F.lit(values).cast("array<string>"), F.expr("int(array_position(scores, best)) - 1")).alias(
-                "predicted_value"
-            ),
-            F.expr("try_divide(1, aggregate(scores, 0D, (sum, score) -> sum + nvl(exp(score - best), 0))) AS confidence"),
+            F.get(text_array(values), F.expr("int(array_position(scores, best)) - 1")).alias("predicted_value"),
+            F.try_divide(F.lit(1), odds_against_best).alias("confidence"),
         )
     )

@@ -18,8 +18,8 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_categories
 from tillwise.sources.storage import materialize
 
-# Bounds the model at 32 MB. Any further items rank below the modelled ones, by their sales.
-MODELLED_ITEMS = 2048
+# Bounds the model at 8 MB. Any further items rank below the modelled ones, by their sales.
+MODELLED_ITEMS = 1024
 _RIDGE_PER_ROOT_HOUSEHOLD = 30
 
 
@@ -63,10 +63,24 @@ def _item_weights(sets: DataFrame, size: int) -> np.ndarray:
             together[item_no] = counts.toArray()
 
     ridge = _RIDGE_PER_ROOT_HOUSEHOLD * np.sqrt(together.max(initial=1))
-    precision = np.linalg.inv(together + ridge * np.eye(size))
+    precision = _inverse(together + ridge * np.eye(size))
     return np.eye(size) - precision / np.diag(precision)
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert a positive definite matrix by Gauss-Jordan sweeps.
+
+    ``np.linalg.inv`` can deadlock in OpenBLAS 0.3.30 once the process has forked, as it does to launch Spark.
+    """
+    swept = matrix.copy()
+    for index in range(len(swept)):
+        pivot, row = swept[index, index], swept[index].copy()
+        swept -= np.outer(row, row / pivot)
+        swept[index] = swept[:, index] = row / pivot
+        swept[index, index] = -1 / pivot
+    return -swept
+
+
 def _best_unowned(sets: DataFrame, weights: np.ndarray, item_count: int, top_n: int) -> DataFrame:
     model, size = sets.sparkSession.sparkContext.broadcast(weights), len(weights)
 

@@ -12,7 +12,8 @@ from tillwise.sources.storage import materialize
 def item_numbers(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each sold ``item`` with an ``item_no`` from 0, the best seller first."""
     sold = with_categories(lines, products).groupBy("item").count()
-    return materialize(with_position(sold, [F.desc("count"), "item"]).selectExpr("item", "int(position - 1) AS item_no"))
+    ranked = with_position(sold, [F.desc("count"), "item"])
+    return materialize(ranked.selectExpr("item", "int(position - 1) AS item_no"))
 
 
 def numbered_item_sets(lines: DataFrame, products: DataFrame, numbers: DataFrame) -> DataFrame:

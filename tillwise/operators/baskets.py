@@ -76,14 +76,14 @@ def commodity_ranking(counts: DataFrame, departments: DataFrame, top_n: int = TO
     )
 
 
-def itemsets(baskets: DataFrame, top_n: int = TOP_N_ITEMS, max_items: int = MAX_BASKET_ITEMS) -> DataFrame:
-    """Reduce baskets to their top items, and keep those left with 2 to ``max_items``.
+def itemsets(baskets: DataFrame, leading: Sequence[str], max_items: int = MAX_BASKET_ITEMS) -> DataFrame:
+    """Reduce baskets to their ``leading`` items, and keep those left with 2 to ``max_items``.
 
     A single item pairs with nothing, and a stock-up trip pairs with everything.
     """
-    leading = leading_items(baskets, top_n)
-    reduced = baskets.withColumn("items", F.filter("items", lambda item: item.isin(leading)))
-    return reduced.where(F.size("items").between(2, max_items))
+    reduced = F.filter("items", lambda item: item.isin(list(leading)))
+    # Exploding a one-element array keeps Spark from reducing each basket again for every use of the result.
+    return baskets.withColumn("items", F.explode(F.array(reduced))).where(F.size("items").between(2, max_items))
 
 
 def pair_counts(sets: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -6,8 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import item_counts
+from tillwise.functions.arrays import text_array
+from tillwise.operators.baskets import MAX_BASKET_ITEMS
 from tillwise.operators.joins import lookup, spread, stack
+from tillwise.operators.lines import with_category_number
 from tillwise.sources.storage import materialize
 
 MIN_SET_BASKETS = 10
@@ -15,29 +17,39 @@ MIN_SET_SUPPORT = Fraction(1, 500)
 
 
 def frequent_sets(
-    sets: DataFrame, min_baskets: int = MIN_SET_BASKETS, min_support: Fraction = MIN_SET_SUPPORT
+    lines: DataFrame,
+    products: DataFrame,
+    leading: list[str],
+    min_baskets: int = MIN_SET_BASKETS,
+    min_support: Fraction = MIN_SET_SUPPORT,
 ) -> DataFrame:
-    """Every set of items that enough of the ``itemsets`` hold, with its count and the number of all baskets.
+    """Every set of ``leading`` items that enough baskets hold, among the baskets that ``itemsets`` keeps.
 
     Sets grow by one item per pass. Each pass extends, inside every basket, only the sets that proved frequent,
     and shuffles nothing but partial counts. FP-growth would instead gather all baskets of an item in one task.
     """
     # Rare items first: a set is extended by later items only, so the commonest sets have the fewest extensions.
-    names = [row.item for row in item_counts(sets).orderBy("baskets", "item").collect()]
-    item_names = F.lit(names).cast("array<string>")
-    numbers = F.sort_array(F.transform("items", lambda item: F.array_position(item_names, item).cast("int") - 1))
-    baskets = materialize(spread(sets, "basket_id").select(numbers.alias("later_items")))
+    names = leading[::-1]
+    baskets = (
+        with_category_number(lines, products, "item", names)
+        .groupBy("basket_id")
+        .agg(F.expr("sort_array(collect_set(item_no - 1)) AS later_items"))
+        .where(F.size("later_items").between(2, MAX_BASKET_ITEMS))
+    )
+    baskets = materialize(spread(baskets, "basket_id").drop("basket_id"))
     basket_count = baskets.count()
     threshold = max(min_baskets, math.ceil(min_support * basket_count))
 
     # An extension packs a frequent set's id and one more item into a single number.
     base = len(names) or 1
+    added_item = F.get(text_array(names), F.expr(f"int(extension % {base})"))
     held = baskets.withColumn("set_id", F.lit(0).cast("long"))
-    level = sets.sparkSession.range(1).select(
+    level = lines.sparkSession.range(1).select(
         F.col("id").alias("set_id"), F.array().cast("array<string>").alias("items")
     )
     levels = []
-    while not levels or not level.isEmpty():
+    # A frequent set one item larger would have that many frequent subsets in the last level.
+    while not levels or level.count() > len(levels):
         extended = held.selectExpr("*", "posexplode(later_items) AS (index, item_no)").selectExpr(
             f"set_id * {base} + item_no AS extension", "later_items", "index"
         )
@@ -46,7 +58,7 @@ def frequent_sets(
             .agg(F.count("*").alias("set_basket_count"))
             .where(F.col("set_basket_count") >= threshold)
             .join(level.select("set_id", "items"), F.expr(f"set_id = extension div {base}"))
-            .withColumn("items", F.array_append("items", F.get(item_names, F.expr(f"int(extension % {base})"))))
+            .withColumn("items", F.array_append("items", added_item))
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         levels.append(level)

@@ -119,8 +119,10 @@ def after_effect(study: CampaignStudy) -> DataFrame:
     windows = study.windows.where(finished).withColumn("to_day", F.col("end_day") + post_days)
     cells = (
         study.activity(windows, PERIODS | {"post": "day_no > end_day"})
+        .join(study.buyers, "household_key")
         .groupBy("campaign")
         .agg(
+            F.count_if("exposed").alias("exposed_households"),
             *arm_totals(),
             total("post_cents", "exposed").alias("treatment_post_cents"),
             total("post_cents", "NOT exposed").alias("control_post_cents"),
@@ -134,7 +136,7 @@ def after_effect(study: CampaignStudy) -> DataFrame:
         for arm, size in (("treatment", "exposed_households"), ("control", "control_households"))
     )
     post_revenue = (treatment_excess - control_excess) * F.col("exposed_households")
-    return with_lift(study.scope.where(finished).join(cells, "campaign", "left").fillna(0)).select(
+    return with_lift(study.with_scope(cells).where(finished)).select(
         "campaign",
         post_days.alias("post_days"),
         "incremental_revenue",

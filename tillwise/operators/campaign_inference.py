@@ -24,8 +24,10 @@ def lift_confidence(study: CampaignStudy) -> DataFrame:
     """Each campaign's incremental revenue per household, with its standard error and 95% interval."""
     moments = (
         study.changes()
+        .join(study.buyers, "household_key")
         .groupBy("campaign")
         .agg(
+            F.count_if("exposed").alias("exposed_households"),
             *(
                 F.expr(f"{statistic}(change) FILTER (WHERE {rows}) AS {cohort}_{statistic}")
                 for cohort, rows in (("exposed", "exposed"), ("control", "NOT exposed"))
@@ -37,7 +39,7 @@ def lift_confidence(study: CampaignStudy) -> DataFrame:
     control_mean, control_variance = _mean_and_its_variance("control")
     estimate, error = exposed_mean - control_mean, F.sqrt(exposed_variance + control_variance)
     return (
-        study.scope.join(moments, "campaign", "left")
+        study.with_scope(moments)
         .fillna(0)
         .select(
             "campaign",
@@ -53,7 +55,7 @@ def lift_confidence(study: CampaignStudy) -> DataFrame:
 
 
 def _mean_and_its_variance(cohort: str) -> tuple[Column, Column]:
-    """Pool the moments of a cohort's active households with the zeros of the rest."""
+    """Pool the moments of a cohort's households that have a row with the zeros of the rest."""
     size, active, mean, variance = (
         F.col(f"{cohort}_{figure}").cast("double") for figure in ("households", "count", "avg", "var_pop")
     )
@@ -70,7 +72,7 @@ def lift_bootstrap(study: CampaignStudy, resamples: int = 500, seed: int = 0) ->
     one draw. Each block seeds its own generator, which makes the result independent of the partitioning.
     """
     cohort = ["campaign", "exposed"]
-    scope = study.scope.where("exposed_households > 1 AND control_households > 1")
+    scope = materialize(study.scope.where("exposed_households > 1 AND control_households > 1"))
     # Every household starts at zero; an active one is then moved from there to its change.
     everyone = scope.selectExpr(
         "campaign",

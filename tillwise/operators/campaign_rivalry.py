@@ -73,50 +73,45 @@ def sales_attribution(study: CampaignStudy) -> DataFrame:
 def clean_control_lift(study: CampaignStudy) -> DataFrame:
     """Each campaign's lift against only the controls that no concurrent campaign for its products reached."""
     scope = materialize(study.scope)
-    concurrent = materialize(concurrent_pairs(scope))
-    rivals = materialize(_shared(concurrent, study.promoted, "product_id").select(*PAIR).distinct())
-
-    reached_by_rival = lookup(study.exposed.withColumnRenamed("campaign", "campaign_b"), rivals, "campaign_b")
-    reached = stack([study.exposed, reached_by_rival.withColumnRenamed("campaign_a", "campaign")])
-    # A household is set aside if some mailing for these products reached it, but not the campaign's own.
-    cells = materialize(
-        reached.selectExpr(*MEMBER, "true AS reached", "campaign_b IS NULL AS own")
+    rivals = materialize(_shared(materialize(concurrent_pairs(scope)), study.promoted, "product_id").distinct())
+    reached = lookup(study.exposed.withColumnRenamed("campaign", "campaign_b"), rivals, "campaign_b")
+    amounts = totals("pre_cents", "during_cents", "discount_cents")
+    cells = (
+        stack([study.activity(), reached.selectExpr("campaign_a AS campaign", "household_key", "1 AS rivals")])
         .groupBy(*MEMBER)
-        .agg((~F.bool_or("own")).alias("set_aside"))
-        .join(study.activity(), MEMBER, "full")
-        .groupBy("campaign", F.expr("set_aside IS TRUE AS set_aside"), "exposed")
-        .agg(F.count("*").alias("households"), *totals("pre_cents", "during_cents", "discount_cents"))
+        .agg(F.expr("bool_or(exposed) IS TRUE AS exposed"), F.count("rivals").alias("rivals"), *amounts)
+        .groupBy("campaign", "exposed", F.expr("rivals > 0 AND NOT exposed AS set_aside"))
+        .agg(F.count("*").alias("households"), *amounts)
     )
-
-    set_aside = total("households", "set_aside").alias("set_aside_households")
-    whole = with_lift(scope.join(cells.groupBy("campaign").agg(*arm_totals(), set_aside), "campaign"))
-    clean = with_lift(
-        whole.selectExpr(
-            "campaign",
-            "pre_scale",
-            "exposed_households",
-            "control_households AS all_controls",
-            "control_households - set_aside_households AS control_households",
-            "incremental_revenue AS whole_revenue",
-        ).join(cells.where("NOT set_aside").groupBy("campaign").agg(*arm_totals()), "campaign")
+    # Each campaign is measured twice: as it is, and with the controls that rivals reached taken out.
+    taken_out = "is_clean AND set_aside"
+    measured = with_lift(
+        cells.withColumn("is_clean", F.explode(F.lit([False, True])))
+        .withColumns({name: F.expr(f"IF({taken_out}, 0, {name})") for name in ("pre_cents", "during_cents")})
+        .groupBy("campaign", "is_clean")
+        .agg(*arm_totals(), total("households", taken_out).alias("taken_out"))
+        .join(scope, "campaign")
+        .withColumn("control_households", F.expr("control_households - taken_out"))
     )
     rival_counts = rivals.groupBy(F.col("campaign_a").alias("campaign")).count()
-    return clean.join(rival_counts, "campaign", "left").selectExpr(
-        "campaign",
-        "exposed_households",
-        "all_controls AS control_households",
-        "nvl(count, 0) AS rival_campaigns",
-        "control_households AS clean_controls",
-        "whole_revenue AS incremental_revenue",
-        "incremental_revenue AS clean_incremental_revenue",
-        "lift_pct AS clean_lift_pct",
+    return (
+        measured.join(rival_counts, "campaign", "left")
+        .groupBy("campaign", "exposed_households")
+        .agg(
+            F.max("control_households").alias("control_households"),
+            F.zeroifnull(F.max("count")).alias("rival_campaigns"),
+            F.min("control_households").alias("clean_controls"),
+            F.min_by("incremental_revenue", "is_clean").alias("incremental_revenue"),
+            F.max_by("incremental_revenue", "is_clean").alias("clean_incremental_revenue"),
+            F.max_by("lift_pct", "is_clean").alias("clean_lift_pct"),
+        )
     )
 
 
 def _shared(pairs: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """One row per pair and ``key`` value that both of its campaigns have in ``members``."""
     of_first = lookup(members.selectExpr("campaign AS campaign_a", key), pairs.select(*PAIR), "campaign_a")
-    return of_first.join(members.selectExpr("campaign AS campaign_b", key), ["campaign_b", key])
+    return of_first.join(members.selectExpr("campaign AS campaign_b", key), ["campaign_b", key]).select(*PAIR)
 
 
 def _claims(study: CampaignStudy) -> DataFrame:

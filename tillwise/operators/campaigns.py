@@ -4,16 +4,16 @@ Buyers on a campaign's mailing list are its exposed (treatment) cohort; all othe
 Controls are never listed: their number comes by subtraction, and only those who bought something have rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money, ratio, totals
-from tillwise.operators.households import buying_households, with_totals_before
-from tillwise.operators.joins import lookup
+from tillwise.functions.arithmetic import money, ratio, total, totals
+from tillwise.operators.households import buying_households
+from tillwise.operators.joins import lookup, stack
 from tillwise.operators.lines import LINE_KEYS, with_amounts
 from tillwise.sources.storage import materialize
 
@@ -127,21 +127,17 @@ class CampaignStudy:
     @cached_property
     def scope(self) -> DataFrame:
         """The campaigns that can be measured, with windows and cohort sizes."""
-        return self.cohorts()
+        return self.with_scope(self.exposed.groupBy("campaign").agg(F.count("*").alias("exposed_households")))
 
-    def cohorts(self, members: DataFrame | None = None, groups: Sequence[str] = ()) -> DataFrame:
-        """Windows and cohort sizes of each campaign that has products and an exposed buyer.
+    def with_scope(self, cells: DataFrame) -> DataFrame:
+        """Add windows and cohort sizes to campaigns with their ``exposed_households``, keeping the measurable ones.
 
-        With ``members``, which assigns buyers to ``groups``, there is a row per campaign and group.
+        The cohorts divide all buyers, unless the rows bring their own ``all_households``.
         """
-        exposed = self.exposed if members is None else self.mailed.join(members, "household_key")
-        sizes = exposed.groupBy("campaign", *groups).agg(F.count("*").alias("exposed_households"))
-        if members is None:
-            sizes = sizes.withColumn("all_households", F.lit(self.buyer_count).cast("long"))
-        else:
-            sizes = sizes.join(members.groupBy(*groups).agg(F.count("*").alias("all_households")), list(groups))
-        controls = F.expr("all_households - exposed_households")
-        return sizes.withColumn("control_households", controls).join(self.offers, "campaign")
+        if "all_households" not in cells.columns:
+            cells = cells.withColumn("all_households", F.lit(self.buyer_count).cast("long"))
+        sized = cells.selectExpr("*", "all_households - exposed_households AS control_households")
+        return sized.where("exposed_households > 0").join(self.offers, "campaign")
 
     def promoted_lines(self, windows: DataFrame | None = None) -> DataFrame:
         """Each line once per campaign that promotes its product and whose ``from_day`` to ``to_day`` it is in."""
@@ -153,30 +149,40 @@ class CampaignStudy:
         """Add ``exposed`` to rows that have a campaign and a household, however many rows each pair has."""
         return lookup(lines, self.mailed, MEMBER, "left").fillna(False, ["exposed"])
 
-    def activity(self, windows: DataFrame | None = None, periods: Mapping[str, str] = PERIODS) -> DataFrame:
-        """Per campaign and household with a promoted line: ``exposed``, and its purchases in each period.
+    def activity(
+        self,
+        windows: DataFrame | None = None,
+        periods: Mapping[str, str] = PERIODS,
+        redemptions: DataFrame | None = None,
+    ) -> DataFrame:
+        """One row per campaign and household that is listed for it (``exposed``) or bought what it promotes.
 
-        A period P gives ``P_cents`` and ``P_lines``. ``discount_cents`` covers the active window.
+        Each period P gives ``P_cents`` and ``P_lines``; ``discount_cents`` covers the active window, and
+        ``redeemed`` comes with ``redemptions``. Listed households that never bought are still here.
         """
+        events = [self.promoted_lines(windows), self.mailed]
+        flags = ["exposed"]
+        if redemptions is not None:
+            events.append(redemptions.selectExpr(*MEMBER, "true AS redeemed"))
+            flags.append("redeemed")
         return (
-            self.promoted_lines(windows)
+            stack(events)
             .groupBy(*MEMBER)
             .agg(
-                *(F.expr(f"sum(IF({days}, sales_cents, 0)) AS {name}_cents") for name, days in periods.items()),
+                *(F.expr(f"count({flag}) > 0 AS {flag}") for flag in flags),
+                *(total("sales_cents", days).alias(f"{name}_cents") for name, days in periods.items()),
                 *(F.expr(f"count_if({days}) AS {name}_lines") for name, days in periods.items()),
-                F.expr(f"sum(IF({periods['during']}, net_discount_cents, 0)) AS discount_cents"),
+                total("net_discount_cents", periods["during"]).alias("discount_cents"),
             )
-            .join(self.mailed, MEMBER, "left")
-            .fillna({"exposed": False} | {f"{name}_cents": 0 for name in periods})
         )
 
     def changes(self) -> DataFrame:
-        """Each active household's ``change``: promoted spend during the campaign less its scaled spend before.
+        """Each ``activity`` row's ``change``: promoted spend during the campaign less its scaled spend before.
 
-        Buyers without a row have a change of zero.
+        Controls without a row have a change of zero.
         """
-        return lookup(self.activity(), self.windows.select("campaign", "pre_scale"), "campaign").select(
-            *MEMBER, "exposed", (money("during_cents") - F.col("pre_scale") * money("pre_cents")).alias("change")
+        return lookup(self.activity(), self.windows.select("campaign", "pre_scale"), "campaign").selectExpr(
+            *MEMBER, "exposed", "during_cents / 100 - pre_scale * (pre_cents / 100) AS change"
         )
 
     @cached_property
@@ -190,10 +196,10 @@ class CampaignStudy:
 
     def with_outcomes(self, buyer_starts: DataFrame) -> DataFrame:
         """Each of the ``buyer_starts`` once per campaign that starts then, with ``exposed`` and ``change``."""
+        offers = self.windows.join(self.promoted.select("campaign").distinct(), "campaign", "left_semi")
         return (
-            lookup(buyer_starts, materialize(self.offers.select("campaign", "start_day")), "start_day")
-            .join(self.mailed, MEMBER, "left")
-            .join(self.changes().drop("exposed"), MEMBER, "left")
+            lookup(buyer_starts, offers.select("campaign", "start_day"), "start_day")
+            .join(self.changes(), MEMBER, "left")
             .fillna({"exposed": False, "change": 0.0})
         )
 

@@ -1,11 +1,11 @@
 """How far households depend on coupons and deals, and whether they keep buying after their first coupon."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, ratio, round_doubles, total_of_rounded
 from tillwise.functions.rules import first_match
-from tillwise.operators.households import household_totals, latest_purchase_day
+from tillwise.operators.households import household_totals
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.segmentation import CUSTOMER_SUMS
@@ -135,12 +135,14 @@ def with_deal_profile(history: DataFrame) -> DataFrame:
 
 
 def with_retention(history: DataFrame) -> DataFrame:
-    """Add to ``coupon_history`` how spend changed after the first coupon, also per unit of lifetime subsidy."""
-    observed_days = latest_purchase_day(history) - F.col("first_coupon_day")
+    """Add to a ``coupon_history`` that has ``today`` how spend changed after the first coupon.
+
+    ``subsidy_efficiency`` is that change per unit of the household's lifetime coupon discount.
+    """
     gain_cents = "post_90d_cents - pre_90d_cents"
     return _with_window_figures(history).withColumns(
         {
-            "available_post_days": F.when(F.col("coupon_user_flag"), observed_days).otherwise(0),
+            "available_post_days": F.expr("IF(coupon_user_flag, today - first_coupon_day, 0)"),
             "post_90d_incremental_vs_pre_90d": money(gain_cents),
             "subsidy_efficiency": ratio(gain_cents, "coupon_discount_cents"),
         }
@@ -162,6 +164,11 @@ def household_scores(households: DataFrame) -> DataFrame:
     return with_coupon_scores(households).select(*COUPON_HOUSEHOLD_SCORES.columns)
 
 
+def strategy_mix(scores: DataFrame) -> DataFrame:
+    """The number of households with each strategy in each segment of ``household_scores``."""
+    return scores.groupBy("segment").agg(*_strategy_counts())
+
+
 def segment_dependency(scores: DataFrame) -> DataFrame:
     """Roll ``household_scores`` up to segments, with their mix of strategies and one strategy for each.
 
@@ -174,10 +181,7 @@ def segment_dependency(scores: DataFrame) -> DataFrame:
         total_of_rounded("post_90d_incremental_vs_pre_90d").alias("total_post_90d_incremental_vs_pre_90d"),
         *((total_of_rounded(name) / F.count("*")).alias(f"avg_{name}") for name in averaged),
         *(F.expr(f"count_if({counted}) AS {name}") for name, (counted, _) in _RETAINED_HOUSEHOLDS.items()),
-        *(
-            F.expr(f"count_if(deal_strategy_recommendation = '{strategy}') AS {name}")
-            for name, strategy in STRATEGY_COUNTS.items()
-        ),
+        *_strategy_counts(),
     )
     all_users = scores.agg(F.count_if("coupon_user_flag")).scalar()
     advised = segments.withColumns(
@@ -191,6 +195,13 @@ def segment_dependency(scores: DataFrame) -> DataFrame:
     return round_doubles(advised.select(*COUPON_DEPENDENCY.columns), 6)
 
 
+def _strategy_counts() -> list[Column]:
+    return [
+        F.expr(f"count_if(deal_strategy_recommendation = '{strategy}') AS {name}")
+        for name, strategy in STRATEGY_COUNTS.items()
+    ]
+
+
 def _with_days_after(amounts: DataFrame, users: DataFrame, how: str) -> DataFrame:
     anchored = lookup(amounts, users, "household_key", how)
     return anchored.withColumn("days_after", F.expr("bigint(day_no) - first_coupon_day"))

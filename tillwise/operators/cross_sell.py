@@ -3,48 +3,51 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import text_array
 from tillwise.operators.baskets import MIN_PAIR_COUNT, lift
-from tillwise.operators.joins import lookup, spread
-from tillwise.operators.lines import with_categories
+from tillwise.operators.joins import spread
+from tillwise.operators.lines import with_category_number
 from tillwise.sources.storage import materialize
 
+_RULE_COLUMNS = ("recommended_item", "anchor_item", "recommendation_confidence", "lift")
 
-def household_items(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each household's sorted distinct ``items``, which are no more than the list of commodities."""
-    owned = with_categories(lines, products).select("household_key", "item").distinct()
-    return spread(owned, "household_key").groupBy("household_key").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
+def household_cross_sell(
+    lines: DataFrame, products: DataFrame, rules: DataFrame, leading: list[str], offers: int = 3
+) -> DataFrame:
+    """Each household's best few commodities that it has never bought, from rules whose anchor it has bought.
 
-def household_cross_sell(owned: DataFrame, rules: DataFrame, offers: int = 3) -> DataFrame:
-    """Each household's best few commodities that it has never bought, from rules whose anchor it has bought."""
-    priority = "struct(-recommendation_confidence AS confidence, -lift AS lift, recommended_item)"
-    by_anchor = materialize(
+    The ``rules`` pair ``leading`` items, so their number is bounded by that list and not by the data.
+    """
+    best_first = "-recommendation_confidence, -lift, recommended_item, anchor_item"
+    names = text_array(leading)
+    ranked = materialize(
         rules.where("lift > 1")
-        .groupBy("anchor_item")
-        .agg(F.expr(f"sort_array(collect_list({priority})) AS rules"))
-        .selectExpr("*", "rules.recommended_item AS suggestions")
-    )
-    # Only an anchor's first few unowned suggestions can be among the household's best.
-    candidates = (
-        lookup(owned.withColumn("anchor_item", F.explode("items")), by_anchor, "anchor_item")
-        .withColumn("suggestion", F.expr(f"explode(slice(array_except(suggestions, items), 1, {offers}))"))
-        .selectExpr("household_key", "anchor_item", "rules[int(array_position(suggestions, suggestion)) - 1] AS rule")
-        .selectExpr(
-            "household_key",
-            "rule.recommended_item",
-            "anchor_item",
-            "-rule.confidence AS recommendation_confidence",
-            "-rule.lift AS lift",
+        .agg(F.expr(f"collect_list(struct({best_first}, struct({', '.join(_RULE_COLUMNS)}) AS rule)) AS rules"))
+        .selectExpr("posexplode(sort_array(rules).rule) AS (rule_no, rule)")
+        .select(
+            "rule_no",
+            "rule.*",
+            F.array_position(names, F.col("rule.anchor_item")).cast("int").alias("anchor_no"),
+            F.array_position(names, F.col("rule.recommended_item")).cast("int").alias("recommended_no"),
         )
     )
-    best_first = [F.desc("recommendation_confidence"), F.desc("lift"), "recommended_item", "anchor_item"]
-    for_item = F.row_number().over(Window.partitionBy("household_key", "recommended_item").orderBy(*best_first))
-    position = F.row_number().over(Window.partitionBy("household_key").orderBy(*best_first))
+    owned = (
+        with_category_number(lines, products, "item", leading)
+        .groupBy("household_key")
+        .agg(F.collect_set("item_no").alias("items"))
+    )
     return (
-        candidates.withColumn("rule_no", for_item)
-        .where("rule_no = 1")
-        .select("household_key", position.alias("position"), *candidates.columns[1:])
+        spread(owned, "household_key")
+        .withColumn("anchor_no", F.explode("items"))
+        .join(F.broadcast(ranked), "anchor_no")
+        .where("NOT array_contains(items, recommended_no)")
+        .groupBy("household_key", "recommended_no")
+        .agg(F.min("rule_no").alias("rule_no"))
+        .withColumn("position", F.row_number().over(Window.partitionBy("household_key").orderBy("rule_no")))
         .where(F.col("position") <= offers)
+        .join(F.broadcast(ranked.select("rule_no", *_RULE_COLUMNS)), "rule_no")
+        .select("household_key", "position", *_RULE_COLUMNS)
     )
 
 
@@ -52,13 +55,12 @@ def next_trip_affinity(
     lines: DataFrame, products: DataFrame, leading: list[str], min_steps: int = MIN_PAIR_COUNT
 ) -> DataFrame:
     """How often each of the ``leading`` items follows each on a household's next shopping day."""
-    names = F.lit(leading).cast("array<string>")
+    names = text_array(leading)
     in_time = Window.partitionBy("household_key").orderBy("day_no")
-    # Items are numbered by their place in the list, which makes pairs cheap to count.
     trips = (
-        with_categories(lines, products)
+        with_category_number(lines, products, "item", leading)
         .groupBy("household_key", "day_no")
-        .agg(F.collect_set(F.nullifzero(F.array_position(names, F.col("item")).cast("int"))).alias("first_items"))
+        .agg(F.collect_set("item_no").alias("first_items"))
     )
     steps = materialize(
         spread(trips, "household_key")

@@ -1,49 +1,72 @@
 """Sales by segment, department and four-week period, with every subtotal and exact distinct counts."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, period_of, total, totals
+from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.lines import with_amounts, with_categories
+from tillwise.operators.lines import department_names, with_amounts, with_category_number
+from tillwise.operators.segmentation import SEGMENTS
 
 PERIOD_DAYS = 28
 
-# Each dimension's letter in ``grouped_by``, and what it shows in a subtotal that leaves it out.
-_DIMENSIONS = {"segment": ("S", "'ALL'"), "department": ("D", "'ALL'"), "period_no": ("P", "0")}
+# A cell packs its three dimensions into one number: each one's lowest bit and width. Zero stands for all values.
+_FIELDS = {"segment_no": (0, 4), "department_no": (4, 26), "period_code": (30, 32)}
+_PERIOD_OFFSET = 2**31
 _SALES = {"total_sales": "sales_cents", "deal_sales": "deal_sales_cents", "coupon_sales": "coupon_sales_cents"}
-_SUBSETS = [kept for size in range(len(_DIMENSIONS) + 1) for kept in combinations(_DIMENSIONS, size)]
 
 
 def segment_sales_cube(lines: DataFrame, products: DataFrame, households: DataFrame) -> DataFrame:
     """One row per combination that occurs, for each subset of the three dimensions.
 
     ``cube`` with two distinct counts would shuffle every line 24 times. Here each household's and each basket's
-    cells are gathered once, and its distinct subtotals are worked out from that short list.
+    cells are gathered once, and the subtotals it counts in are worked out from that short list.
     """
-    cells = lookup(
-        with_categories(with_amounts(lines), products), households.select("household_key", "segment"), "household_key"
-    ).withColumn("period_no", period_of("day_no", PERIOD_DAYS))
-    cell = F.struct(*_DIMENSIONS)
-
-    sales = cells.groupBy(*_DIMENSIONS).agg(*totals(*_SALES.values())).select(F.array(cell).alias("cells"), *_SALES.values())
-    members = [
-        cells.groupBy(key).agg(F.collect_set(cell).alias("cells")).select("cells", F.lit(1).alias(counted))
-        for counted, key in (("households", "household_key"), ("baskets", "basket_id"))
-    ]
-    subtotals = ", ".join(f"array_distinct(transform(cells, cell -> {_subtotal(kept)}))" for kept in _SUBSETS)
+    departments = department_names(products)
+    segments = households.select(
+        "household_key", F.array_position(text_array(SEGMENTS), F.col("segment")).alias("segment_no")
+    )
+    cell = " | ".join(f"shiftleft(bigint({name}), {shift})" for name, (shift, _) in _FIELDS.items())
+    numbered = with_category_number(with_amounts(lines), products, "department", departments)
+    sold = (
+        lookup(numbered, segments, "household_key")
+        .withColumn("period_code", period_of("day_no", PERIOD_DAYS) + _PERIOD_OFFSET)
+        .withColumn("cell", F.expr(cell))
+    )
+    parts = [sold.groupBy("cell").agg(F.array("cell").alias("cells"), *totals(*_SALES.values()))]
+    for counted, key in (("households", "household_key"), ("baskets", "basket_id")):
+        parts.append(sold.groupBy(key).agg(F.collect_set("cell").alias("cells"), F.lit(1).alias(counted)))
+
+    sales = [money(total(amount)).alias(name) for name, amount in _SALES.items()]
+    segment, department, period = map(_field, _FIELDS)
+    letters = F.concat_ws("", F.when(segment > 0, "S"), F.when(department > 0, "D"), F.when(period > 0, "P"))
     return (
-        stack([sales, *members])
-        .selectExpr("*", f"inline(concat({subtotals}))")
-        .groupBy("grouped_by", *_DIMENSIONS)
-        .agg(*totals("households", "baskets"), *(money(total(amount)).alias(name) for name, amount in _SALES.items()))
+        stack(parts)
+        .withColumn("mask", F.explode(F.lit(_subtotal_masks())))
+        .withColumn("cell", F.expr("explode_outer(array_distinct(transform(cells, part -> part & mask)))"))
+        .groupBy("cell")
+        .agg(*totals("households", "baskets"), *sales)
+        .select(
+            F.when(letters == "", "TOTAL").otherwise(letters).alias("grouped_by"),
+            F.get(text_array(["ALL", *SEGMENTS]), segment.cast("int")).alias("segment"),
+            F.get(text_array(["ALL", *departments]), department.cast("int")).alias("department"),
+            F.when(period > 0, period - _PERIOD_OFFSET).otherwise(0).cast("int").alias("period_no"),
+            "households",
+            "baskets",
+            *_SALES,
+        )
     )
 
 
-def _subtotal(kept: tuple[str, ...]) -> str:
-    """The cube row that ``cell`` counts in when only the ``kept`` dimensions are."""
-    letters = "".join(_DIMENSIONS[name][0] for name in kept) or "TOTAL"
-    values = [f"{f'cell.{name}' if name in kept else rest} AS {name}" for name, (_, rest) in _DIMENSIONS.items()]
-    return f"struct('{letters}' AS grouped_by, {', '.join(values)})"
+def _field(name: str) -> Column:
+    shift, width = _FIELDS[name]
+    return F.expr(f"shiftright(cell, {shift}) & {2**width - 1}")
+
+
+def _subtotal_masks() -> list[int]:
+    """One mask for each subset of the dimensions, which keeps their bits."""
+    masks = [0]
+    for shift, width in _FIELDS.values():
+        masks += [mask | (2**width - 1) << shift for mask in masks]
+    return masks

@@ -37,54 +37,73 @@ def analysis_scope(households: DataFrame, baskets: DataFrame, products: DataFram
     )
 
 
-def ranked_records(
-    result: DataFrame, extract: Extract, ranked_by: tuple[str, ...] | None = None, length: int | None = None
-) -> DataFrame:
-    """One row whose ``records`` array holds the result's best ``length`` rows, or all of a summary's, in order."""
-    ranked_by = ranked_by or extract.ranked_by
-    if length is not None:
-        result = result.orderBy(*extract.order(ranked_by)).limit(length)
-    sortable = F.struct(
-        *(F.expr(f"-double({name})") for name in ranked_by),
-        *extract.key,
-        F.expr(f"struct({', '.join(extract.columns)}) AS record"),
-    )
-    return result.agg(F.sort_array(F.collect_list(sortable))["record"].alias("records"))
-
-
-def listed_records(results: Results, record_list: RecordList) -> DataFrame:
-    rows = results[record_list.extract].where(record_list.where)
-    return ranked_records(rows, record_list.extract, record_list.ranked_by, record_list.length)
-
-
-def section_totals(results: Results) -> dict[str, DataFrame]:
-    """Each packet section's counts and sums as one row; zeros for an empty result."""
-    sections = {
-        packet.SEGMENT_SECTION: results[extracts.RFM_SEGMENTS].agg(
-            F.count("*").alias("segment_count"), total("households").alias("household_count")
+def best_rows(result: DataFrame, listing: RecordList) -> DataFrame:
+    """Only the rows that make a top list, found without sorting the whole result."""
+    return result.where(listing.where).orderBy(*listing.extract.order(listing.ranked_by)).limit(listing.length)
+
+
+def ranked_records(listing: RecordList) -> Column:
+    """An aggregate that turns a summary's rows, or the ``best_rows`` of a large result, into the list."""
+    extract = listing.extract
+    descending = [f"-double({name})" for name in listing.ranked_by or extract.ranked_by]
+    sortable = ", ".join([*descending, *extract.key, f"struct({', '.join(extract.columns)}) AS record"])
+    records = F.expr(f"sort_array(collect_list(struct({sortable}))).record")
+    return records if listing.length is None else F.slice(records, 1, listing.length)
+
+
+def packet_sections(results: Results) -> dict[str, DataFrame]:
+    """Each section as one row with its totals and record lists; zeros and empty lists for an empty result."""
+    sections = {}
+    for section, (summary, figures) in _section_totals().items():
+        lists = [
+            ranked_records(listing).alias(listing.name)
+            if listing.extract is summary
+            else best_rows(results[listing.extract], listing).agg(ranked_records(listing)).scalar().alias(listing.name)
+            for listing in packet.lists_in(section)
+        ]
+        named = [figure.alias(name) for name, figure in figures.items()]
+        sections[section] = round_doubles(results[summary].agg(*named, *lists), 4)
+    return sections
+
+
+def _section_totals() -> dict[str, tuple[Extract, dict[str, Column]]]:
+    """Each section's summary extract, and the aggregates over it."""
+    rows = F.count("*")
+    return {
+        packet.SEGMENT_SECTION: (
+            extracts.RFM_SEGMENTS,
+            {"segment_count": rows, "household_count": total("households")},
         ),
-        packet.CAMPAIGN_SECTION: results[extracts.PROMOTION_ROI].agg(
-            F.count("*").alias("campaigns_analyzed"),
-            F.count_if("true_incremental_flag").alias("campaigns_with_positive_incremental_flag"),
-            total_of_rounded("incremental_revenue").alias("total_estimated_incremental_revenue"),
-            total_of_rounded("incremental_revenue", "true_incremental_flag").alias("positive_incremental_revenue"),
+        packet.CAMPAIGN_SECTION: (
+            extracts.PROMOTION_ROI,
+            {
+                "campaigns_analyzed": rows,
+                "campaigns_with_positive_incremental_flag": F.count_if("true_incremental_flag"),
+                "total_estimated_incremental_revenue": total_of_rounded("incremental_revenue"),
+                "positive_incremental_revenue": total_of_rounded("incremental_revenue", "true_incremental_flag"),
+            },
         ),
-        packet.BASKET_SECTION: results[extracts.BASKET_AFFINITY].agg(F.count("*").alias("rules_generated")),
-        packet.TARGET_SECTION: results[extracts.TARGETING_RECOMMENDATION].agg(
-            F.count("*").alias("segment_campaign_pairs_analyzed"),
-            F.count_if("targeting_opportunity_flag").alias("positive_segment_campaign_pairs"),
-            total_of_rounded("estimated_incremental_revenue", "targeting_opportunity_flag").alias(
-                "estimated_incremental_revenue_positive_pairs"
-            ),
+        packet.BASKET_SECTION: (extracts.BASKET_AFFINITY, {"rules_generated": rows}),
+        packet.TARGET_SECTION: (
+            extracts.TARGETING_RECOMMENDATION,
+            {
+                "segment_campaign_pairs_analyzed": rows,
+                "positive_segment_campaign_pairs": F.count_if("targeting_opportunity_flag"),
+                "estimated_incremental_revenue_positive_pairs": total_of_rounded(
+                    "estimated_incremental_revenue", "targeting_opportunity_flag"
+                ),
+            },
         ),
-        packet.COUPON_SECTION: results[extracts.COUPON_DEPENDENCY].agg(
-            total("coupon_households").alias("coupon_households"),
-            total("keep_deal + reduce_deal").alias("households_recommended_keep_or_reduce_deal"),
-            total("stop_subsidy").alias("households_recommended_stop_subsidy"),
-            F.count("*").alias("segment_count"),
+        packet.COUPON_SECTION: (
+            extracts.COUPON_DEPENDENCY,
+            {
+                "coupon_households": total("coupon_households"),
+                "households_recommended_keep_or_reduce_deal": total("keep_deal + reduce_deal"),
+                "households_recommended_stop_subsidy": total("stop_subsidy"),
+                "segment_count": rows,
+            },
         ),
     }
-    return {section: round_doubles(scalars, 4) for section, scalars in sections.items()}
 
 
 def assemble_packet(
@@ -101,12 +120,7 @@ def assemble_packet(
         F.struct(*scope.columns).alias("analysis_scope"),
         F.lit(list(METHOD_NOTES)).alias("methodology_notes"),
     )
-
-    def section(name: str, scalars: DataFrame) -> Column:
-        lists = [listed_records(results, each).scalar().alias(each.name) for each in packet.lists_in(name)]
-        return scalars.select(F.struct(*scalars.columns, *lists)).scalar().alias(name)
-
-    sections = [section(name, scalars) for name, scalars in section_totals(results).items()]
+    sections = [row.select(F.struct("*")).scalar().alias(name) for name, row in packet_sections(results).items()]
     return scope.select(metadata.alias("metadata"), *sections)
 
 
@@ -127,12 +141,8 @@ def reconciliation(lines: DataFrame, redemptions: DataFrame, published: Results)
         lines.groupBy("household_key")
         .agg(F.sum(cents("sales_value")).alias("sales_cents"))
         .join(coupon_users(redemptions), "household_key", "left")
-        .agg(
-            F.create_map(
-                *(F.lit("households"), F.count("*").cast("double")),
-                *(F.lit("sales"), money(total("sales_cents"))),
-                *(F.lit("users"), F.count("first_coupon_day").cast("double")),
-            )
+        .selectExpr(
+            "map('households', count(*), 'sales', nvl(sum(sales_cents), 0) / 100, 'users', count(first_coupon_day))"
         )
     )
     strategy_households = total(" + ".join(extracts.STRATEGY_COUNTS))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.sources.storage import materialize
 
 _EDGES_PER_CHUNK = 2_000_000
@@ -86,42 +86,43 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -
     quarter of the steps of power iteration.
     """
     nodes = materialize(
-        arcs.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        arcs.groupBy(F.col("source").alias("node")).agg(
+            F.count("*").alias("degree"), F.sum("weight").alias("strength")
+        )
     )
     node_count, all_strength = nodes.selectExpr("greatest(count(*), 1)", "nvl(sum(strength), 1)").first()
-    restart = (1 - damping) / node_count
-    momentum = 2 / (1 + (1 - damping**2) ** 0.5)
+    restart = f"{(1 - damping) / node_count}D"
+    momentum = f"{2 / (1 + (1 - damping**2) ** 0.5)}D"
+    # A node's own row travels along a loop of weight zero, so each step reads the state only once.
+    loops = nodes.selectExpr("node", "node AS target", "0 AS weight")
+    routes = arcs.selectExpr("source AS node", "target", "weight").unionByName(loops)
 
-    def step(state: DataFrame) -> DataFrame:
-        # A node's own row travels along a loop of weight zero, so each step reads the state only once.
-        own = F.col("weight") == 0
-        inflow = F.sum(F.expr("score * weight / strength"))
+    def step(state: DataFrame, is_small: bool) -> DataFrame:
         return (
-            state.join(routes, "node")
-            .groupBy(F.col("target").alias("node"))
+            routes.join(F.broadcast(state) if is_small else state, "node")
+            .groupBy("target")
             .agg(
-                (restart + damping * inflow).alias("stepped"),
-                *(F.max(F.when(own, F.col(name))).alias(name) for name in ("strength", "score", "previous")),
+                F.expr(f"{restart} + {damping}D * sum(score * weight / strength) AS stepped"),
+                *(F.expr(f"max(IF(weight = 0, {name}, NULL)) AS {name}") for name in ("strength", "score", "previous")),
             )
-            .select(
-                "node",
+            .selectExpr(
+                "target AS node",
                 "strength",
-                (momentum * F.col("stepped") + (1 - momentum) * F.col("previous")).alias("score"),
-                F.col("score").alias("previous"),
-                "stepped",
+                f"{momentum} * stepped + (1 - {momentum}) * previous AS score",
+                "score AS previous",
+                f"greatest(stepped, {restart}) AS stepped",
+                "abs(stepped - score) AS moved",
             )
         )
 
-    routes = arcs.selectExpr("source AS node", "target", "weight").unionByName(
-        nodes.selectExpr("node", "node AS target", "0 AS weight")
-    )
-    guess = restart + damping * F.col("strength") / all_strength
-    state = nodes.select("node", "strength", guess.alias("score"), guess.alias("previous"))
-    # A step is a contraction in the largest score per unit of strength, which bounds every node's error.
-    error = f"max(abs(stepped - previous) / strength) * max(strength / greatest(stepped, {restart}D))"
+    guess = f"{restart} + {damping}D * strength / {all_strength}"
+    state = nodes.selectExpr("node", "strength", f"{guess} AS score", f"{guess} AS previous")
+    # A plain step is a contraction in the largest score per unit of strength, which bounds every node's error.
+    error = f"nvl(max(moved / strength) * max(strength / stepped), 0) * {damping / (1 - damping)}D"
     while True:
+        is_small = fits_broadcast(state)
         for _ in range(_STEPS_PER_CHECK):
-            state = step(state)
+            state = step(state, is_small)
         state = materialize(state)
-        if (state.selectExpr(error).first()[0] or 0) * damping / (1 - damping) <= tolerance / (1 + tolerance):
-            return nodes.join(state.selectExpr("node", f"greatest(stepped, {restart}D) AS score"), "node")
+        if state.selectExpr(error).first()[0] <= tolerance / (1 + tolerance):
+            return nodes.join(state.selectExpr("node", "stepped AS score"), "node")

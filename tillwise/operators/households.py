@@ -45,9 +45,9 @@ def buying_households(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_purchase_day(households: DataFrame) -> Column:
-    """The latest purchase day of any household, as a scalar subquery."""
-    return households.agg(F.max("last_purchase_day")).scalar()
+def with_today(households: DataFrame) -> DataFrame:
+    """Add ``today``: the latest purchase day of any household."""
+    return households.withColumn("today", households.agg(F.max("last_purchase_day")).scalar())
 
 
 def daily_totals(lines: DataFrame, *measures: str) -> DataFrame:

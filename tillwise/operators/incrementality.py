@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money, ratio, round_doubles
+from tillwise.functions.arithmetic import ratio, round_doubles, totals
 from tillwise.functions.rules import first_match
-from tillwise.operators.campaigns import MEMBER, CampaignStudy
+from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.segment_profiles import household_attributes
 from tillwise.sources.extracts import PROMOTION_ROI, TARGETING_RECOMMENDATION
 
@@ -20,7 +20,7 @@ MIN_EXPOSED_HOUSEHOLDS = 15
 # Each arm's rows, and the column that holds its size.
 _ARMS = {"treatment": ("exposed", "exposed_households"), "control": ("NOT exposed", "control_households")}
 
-_STRENGTH_RULES = (
+STRENGTH_RULES = (
     ("pays_off AND lift_pct > 20 AND coupon_redemption_rate > 0", "High"),
     ("pays_off", "Medium"),
 )
@@ -44,18 +44,20 @@ def with_lift(cells: DataFrame) -> DataFrame:
     Revenue per household divides by the whole cohort, including households that bought nothing. ``lift_pct``
     compares the active window only, so its sign can differ from that of the incremental revenue.
     """
-    revenues = {"discount_investment": money("nvl(investment_cents, 0)")}
+    revenues = ["nvl(investment_cents, 0) / 100 AS discount_investment"]
     for arm, (_, size) in _ARMS.items():
-        during, before = money(f"nvl({arm}_during_cents, 0)"), money(f"nvl({arm}_pre_cents, 0)")
-        revenues[f"{arm}_revenue"] = during
-        revenues[f"{arm}_revenue_per_household"] = ratio(during, size)
-        revenues[f"{arm}_pre_revenue_per_household_scaled"] = ratio(before, size) * F.col("pre_scale")
+        during, before = f"nvl({arm}_during_cents, 0) / 100", f"nvl({arm}_pre_cents, 0) / 100"
+        revenues += [
+            f"{during} AS {arm}_revenue",
+            f"{during} / greatest({size}, 1) AS {arm}_revenue_per_household",
+            f"{before} / greatest({size}, 1) * pre_scale AS {arm}_pre_revenue_per_household_scaled",
+        ]
 
     treatment, control = (F.col(f"{arm}_revenue_per_household") for arm in _ARMS)
     treatment_before, control_before = (F.col(f"{arm}_pre_revenue_per_household_scaled") for arm in _ARMS)
     per_household = treatment - treatment_before - (control - control_before)
     incremental_revenue = per_household * F.col("exposed_households")
-    return cells.withColumns(revenues).withColumns(
+    return cells.selectExpr("*", *revenues).withColumns(
         {
             "lift_pct": F.when(control > 0, 100 * (treatment - control) / control).otherwise(0.0),
             "incremental_per_household": per_household,
@@ -65,76 +67,71 @@ def with_lift(cells: DataFrame) -> DataFrame:
     )
 
 
-def measure_lift(
-    study: CampaignStudy, activity: DataFrame, members: DataFrame | None = None, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Lift and buyer rates for each row of ``study.cohorts(members, groups)``.
+def response_cells(activity: DataFrame, buyers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Add up ``CampaignStudy.activity`` per campaign and the ``groups`` that ``buyers`` puts households in.
 
-    A campaign ``pays_off`` if both revenue measures are positive and exposed households buy at least as often.
+    Every figure is a plain sum, so the cells of a campaign's segments add up to the campaign's own.
     """
-    keys = ["campaign", *groups]
-    if members is not None:
-        activity = activity.join(members, "household_key")
-    cells = activity.groupBy(*keys).agg(
-        *arm_totals(),
-        *(F.expr(f"count_if({rows} AND during_lines > 0) AS {arm}_buyers") for arm, (rows, _) in _ARMS.items()),
-    )
-    pays_off = "incremental_revenue > 0 AND lift_pct > 0 AND treatment_buyer_rate >= control_buyer_rate"
+    counts = {"exposed_households": "exposed"}
+    counts |= {f"{arm}_buyers": f"{rows} AND during_lines > 0" for arm, (rows, _) in _ARMS.items()}
+    if "redeemed" in activity.columns:
+        counts["coupon_redeeming_households"] = "exposed AND redeemed"
     return (
-        with_lift(study.cohorts(members, groups).join(cells, keys, "left"))
-        .withColumns({f"{arm}_buyer_rate": ratio(f"{arm}_buyers", size) for arm, (_, size) in _ARMS.items()})
-        .withColumn("pays_off", F.expr(pays_off))
+        activity.join(buyers.select("household_key", *groups), "household_key")
+        .groupBy("campaign", *groups)
+        .agg(*arm_totals(), *(F.expr(f"count_if({rows}) AS {name}") for name, rows in counts.items()))
     )
 
 
-def with_redemption_rate(
-    cohorts: DataFrame, exposed: DataFrame, redemptions: DataFrame, groups: Sequence[str] = ()
+def measure_lift(study: CampaignStudy, cells: DataFrame) -> DataFrame:
+    """Lift, buyer rates and any redemption rate of the measurable ``response_cells``.
+
+    A campaign ``pays_off`` if both revenue measures are positive and exposed households buy at least as often.
+    """
+    rates = {f"{arm}_buyer_rate": ratio(f"{arm}_buyers", size) for arm, (_, size) in _ARMS.items()}
+    if "coupon_redeeming_households" in cells.columns:
+        rates["coupon_redemption_rate"] = ratio("coupon_redeeming_households", "exposed_households")
+    pays_off = "incremental_revenue > 0 AND lift_pct > 0 AND treatment_buyer_rate >= control_buyer_rate"
+    return with_lift(study.with_scope(cells)).withColumns(rates).withColumn("pays_off", F.expr(pays_off))
+
+
+def group_lift(
+    study: CampaignStudy,
+    cells: DataFrame,
+    buyers: DataFrame,
+    groups: Sequence[str],
+    min_exposed_households: int = MIN_EXPOSED_HOUSEHOLDS,
 ) -> DataFrame:
-    """Add the number and share of ``exposed`` households that redeemed anything of the campaign, on any day."""
-    keys = ["campaign", *groups]
-    redeemers = (
-        redemptions.select(*MEMBER)
-        .distinct()
-        .join(exposed, MEMBER)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("coupon_redeeming_households"))
-    )
+    """``measure_lift`` within the groups that have enough exposed households and at least one control."""
+    sizes = buyers.groupBy(*groups).agg(F.count("*").alias("all_households"))
     return (
-        cohorts.join(redeemers, keys, "left")
-        .fillna(0, ["coupon_redeeming_households"])
-        .withColumn("coupon_redemption_rate", ratio("coupon_redeeming_households", "exposed_households"))
+        measure_lift(study, cells.join(sizes, list(groups)))
+        .where(f"exposed_households >= {min_exposed_households} AND control_households > 0")
+        .selectExpr(
+            "*", "incremental_revenue AS estimated_incremental_revenue", "pays_off AS targeting_opportunity_flag"
+        )
     )
 
 
-def promotion_roi(study: CampaignStudy, activity: DataFrame, redemptions: DataFrame) -> DataFrame:
-    """Each campaign's incremental revenue, lift, return on discounts and redemption rate."""
-    measured = with_redemption_rate(measure_lift(study, activity), study.exposed, redemptions)
-    flagged = measured.withColumnRenamed("pays_off", "true_incremental_flag")
+def promotion_roi(study: CampaignStudy, cells: DataFrame) -> DataFrame:
+    """Each campaign's incremental revenue, lift, return and redemption rate, from its or its segments' cells."""
+    campaigns = cells.groupBy("campaign").agg(*totals(*cells.drop("campaign", "segment").columns))
+    flagged = measure_lift(study, campaigns).withColumnRenamed("pays_off", "true_incremental_flag")
     return round_doubles(flagged.select(*PROMOTION_ROI.columns), 6)
 
 
 def targeting_recommendation(
     study: CampaignStudy,
-    activity: DataFrame,
+    cells: DataFrame,
     households: DataFrame,
-    redemptions: DataFrame,
     min_exposed_households: int = MIN_EXPOSED_HOUSEHOLDS,
 ) -> DataFrame:
-    """Measure each campaign within each segment, and advise whether to send that segment that type of offer."""
-    members = households.select("household_key", "segment")
-    measured = with_redemption_rate(
-        group_lift(study, activity, members, ["segment"], min_exposed_households),
-        study.mailed.join(members, "household_key"),
-        redemptions,
-        ["segment"],
-    )
-    advice = first_match(
-        [("pays_off", "Target %s with %s style offers")], "Do not prioritize %s for %s style offers"
-    )
-    advised = measured.withColumns(
+    """From ``response_cells`` by segment, advise whether to send each segment each campaign's type of offer."""
+    advice = first_match([("pays_off", "Target %s with %s style offers")], "Do not prioritize %s for %s style offers")
+    advised = group_lift(study, cells, households, ["segment"], min_exposed_households).withColumns(
         {
             "segment_households": F.col("all_households"),
-            "recommendation_strength": first_match(_STRENGTH_RULES, "Low"),
+            "recommendation_strength": first_match(STRENGTH_RULES, "Low"),
             "targeting_recommendation": F.printf(advice, "segment", "promotion_type"),
         }
     )
@@ -146,8 +143,9 @@ def lift_by_demographic(
 ) -> DataFrame:
     """Measure each campaign within each value of each demographic attribute."""
     groups = ["attribute", "attribute_value"]
-    members = household_attributes(study.buyers, demographics)
-    return group_lift(study, study.activity(), members, groups, min_exposed_households).select(
+    buyers = household_attributes(study.buyers, demographics)
+    cells = response_cells(study.activity(), buyers, groups)
+    return group_lift(study, cells, buyers, groups, min_exposed_households).select(
         "campaign",
         *groups,
         "exposed_households",
@@ -157,21 +155,3 @@ def lift_by_demographic(
         "estimated_incremental_revenue",
         "targeting_opportunity_flag",
     )
-
-
-def group_lift(
-    study: CampaignStudy,
-    activity: DataFrame,
-    members: DataFrame,
-    groups: Sequence[str],
-    min_exposed_households: int = MIN_EXPOSED_HOUSEHOLDS,
-) -> DataFrame:
-    """``measure_lift`` for the groups that are large enough to compare."""
-    return comparable(measure_lift(study, activity, members, groups), min_exposed_households).selectExpr(
-        "*", "incremental_revenue AS estimated_incremental_revenue", "pays_off AS targeting_opportunity_flag"
-    )
-
-
-def comparable(cohorts: DataFrame, min_exposed_households: int = MIN_EXPOSED_HOUSEHOLDS) -> DataFrame:
-    """The rows with enough exposed households and at least one control."""
-    return cohorts.where(f"exposed_households >= {min_exposed_households} AND control_households > 0")

@@ -1,15 +1,20 @@
 """What every analysis derives from a single purchase line: amounts, deal flags and categories."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import cents, money
+from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup
 
 UNKNOWN = "UNKNOWN"
 LINE_KEYS = ("household_key", "basket_id", "day_no", "product_id")
 IS_LATE = "bigint(load_day) - day_no > 1"
 
+_CATALOGUE_COLUMNS = {"item": "commodity_desc", "department": "department"}
+
 
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Add the line's amounts in cents and its deal flags. Spark computes only those that a query uses.
@@ -51,7 +56,7 @@ def with_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_deal_flags(lines: DataFrame) -> DataFrame:
+def deal_flags(lines: DataFrame) -> DataFrame:
     """Every line with its coupon and deal amounts, and whether it is a coupon, deal or full-price line."""
     return with_amounts(lines).select(
         *LINE_KEYS,
@@ -66,8 +71,26 @@ def line_deal_flags(lines: DataFrame) -> DataFrame:
 
 def with_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``item`` (the product's commodity) and ``department``; ``UNKNOWN`` where the catalogue has none."""
-    catalogue = products.selectExpr("product_id", "commodity_desc AS item", "department")
-    return lookup(lines, catalogue, "product_id", "left").fillna(UNKNOWN, ["item", "department"])
+    catalogue = products.select("product_id", *_CATALOGUE_COLUMNS.values()).toDF("product_id", *_CATALOGUE_COLUMNS)
+    return lookup(lines, catalogue, "product_id", "left").fillna(UNKNOWN, list(_CATALOGUE_COLUMNS))
+
+
+def with_category_number(lines: DataFrame, products: DataFrame, category: str, names: Sequence[str]) -> DataFrame:
+    """Add ``item_no`` or ``department_no``: the place, from 1, of the line's category in ``names``, or null.
+
+    Numbers are far cheaper than names to gather into sets and to pair, and they are worked out once per product.
+    """
+    number = f"{category}_no"
+    name = F.coalesce(_CATALOGUE_COLUMNS[category], F.lit(UNKNOWN))
+    catalogue = products.select("product_id", F.array_position(text_array(names), name).cast("int").alias(number))
+    unlisted = names.index(UNKNOWN) + 1 if UNKNOWN in names else 0
+    numbered = lookup(lines, catalogue, "product_id", "left")
+    return numbered.withColumn(number, F.expr(f"nullif(nvl({number}, {unlisted}), 0)"))
+
+
+def department_names(products: DataFrame) -> list[str]:
+    """The store's few departments, sorted, with ``UNKNOWN`` among them."""
+    return sorted({UNKNOWN, *products.agg(F.collect_set("department")).first()[0]})
 
 
 def last_day(lines: DataFrame) -> int:

@@ -24,8 +24,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """The rows at the given fractions of each group's ascending order, for a small number of groups.
 
-    Returns the groups, ``quantile_no`` from 1, and the structs ``lower`` and ``upper`` with the ``value`` and
-    ``tiebreak`` (both integer columns) at the zero-based ranks floor and ceiling of ``fraction * (size - 1)``.
+    The order is by ``value`` and then ``tiebreak``, both integer columns. For each ``quantile_no``, from 1, the
+    result has the distinct ``value`` and ``tiebreak`` at the zero-based ranks floor (``is_lower``) and ceiling of
+    ``fraction * (size - 1)``.
 
     A sketch brackets each wanted rank. A second pass counts the rows below the bracket and sorts only the
     narrow slice inside it, so the frame is scanned twice and never shuffled.
@@ -36,6 +37,7 @@ def exact_quantiles(
         *groups, f"{value} AS value", f"{tiebreak or 0} AS tiebreak", f"double({value}) + {nudge} AS place"
     )
     bracket = [*groups, "quantile_no"]
+    # Rows below a bracket collapse into one with a null value, which sorts first.
     counts = (
         points.join(F.broadcast(_brackets(points, groups, fractions)), list(groups))
         .where("place <= high")
@@ -44,15 +46,11 @@ def exact_quantiles(
         .count()
     )
     so_far = Window.partitionBy(*bracket).orderBy("value", "tiebreak")
-
-    def point_at(rank: str) -> Column:
-        point = f"max(IF({rank} BETWEEN reached - count AND reached - 1, struct(value, tiebreak), NULL))"
-        return F.expr(f"IF({point}.value IS NULL, raise_error('quantile outside its bracket'), {point})")
-
+    is_lower, is_upper = (f"{side}_rank BETWEEN reached - count AND reached - 1" for side in ("lower", "upper"))
     return (
         counts.withColumn("reached", F.sum("count").over(so_far))
-        .groupBy(*bracket)
-        .agg(point_at("lower_rank").alias("lower"), point_at("upper_rank").alias("upper"))
+        .where(f"{is_lower} OR {is_upper}")
+        .selectExpr(*bracket, "value", "tiebreak", f"{is_lower} AS is_lower")
     )
 
 

@@ -63,8 +63,9 @@ def audit_inputs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _tally(groups: DataFrame, table_name: str, failures: Mapping[str, str]) -> DataFrame:
     """Add up groups that each stand for ``count`` rows, of which ``failures`` says how many fail each check."""
+    failed = [total(rows).alias(check) for check, rows in failures.items()]
     return (
-        groups.agg(total("count").alias("rows_checked"), *(total(rows).alias(check) for check, rows in failures.items()))
+        groups.agg(total("count").alias("rows_checked"), *failed)
         .unpivot("rows_checked", list(failures), "check_name", "rows_failed")
         .select(F.lit(table_name).alias("table_name"), "check_name", "rows_checked", "rows_failed")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money, ratio, total, totals
+from tillwise.functions.arithmetic import money, ratio, total
 from tillwise.functions.rules import first_match
 from tillwise.operators.campaigns import MEMBER, campaign_entries, mailing_lists
 from tillwise.operators.joins import lookup, spread
@@ -81,8 +81,9 @@ def audit_redemptions(
     codes = covered_products(coupons).selectExpr(*COUPON, "true AS is_issued").distinct()
     backed = backing_purchases(lines, redemptions, coupons).selectExpr(*REDEMPTION, "true AS is_backed").distinct()
     distinct = redemptions.groupBy(*REDEMPTION).agg(F.count("*").alias("copies")).join(backed, REDEMPTION, "left")
-    for facts, keys in ((campaign_entries(descriptions), "campaign"), (codes, COUPON), (mailing_lists(mailings), MEMBER)):
-        distinct = lookup(distinct, facts, keys, "left")
+    distinct = lookup(distinct, campaign_entries(descriptions), "campaign", "left")
+    distinct = lookup(distinct, codes, COUPON, "left")
+    distinct = lookup(distinct, mailing_lists(mailings), MEMBER, "left")
 
     verdict = first_match(
         [

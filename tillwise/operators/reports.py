@@ -1,13 +1,13 @@
 """The tables behind the dashboard, the workbook charts and the memo."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import total, total_of_rounded
 from tillwise.functions.formatting import json_text
-from tillwise.operators.evidence import listed_records, ranked_records
+from tillwise.operators.evidence import best_rows, ranked_records
 from tillwise.operators.insights import subject_of
 from tillwise.operators.joins import stack
 from tillwise.sources import extracts, packet
@@ -102,9 +102,7 @@ CHARTS = (
 def top_lists(results: Results) -> DataFrame:
     """One row per entry of the packet's six top lists."""
     return stack(
-        _entries(listed_records(results, top), F.col("records"), top.extract, top.measure).select(
-            F.lit(top.name).alias("list_name"), "position", "subject", "measure"
-        )
+        _best_entries(results, top).select(F.lit(top.name).alias("list_name"), "position", "subject", "measure")
         for top in packet.TOP_LISTS
     )
 
@@ -113,10 +111,9 @@ def dashboard_views(published: Results) -> DataFrame:
     """The rows of the dashboard's five detail tables, taken from the extracts."""
 
     def rows_of(view: View) -> DataFrame:
-        extract, ranked_by = view.memo_list.extract, view.dashboard_ranked_by
-        best = ranked_records(published[extract], extract, ranked_by, view.dashboard_rows)
-        entries = _entries(best, F.col("records"), extract, ranked_by[-1])
-        return _view_rows(entries, "dashboard", view.section, view.dashboard_columns)
+        ranked_by = view.dashboard_ranked_by
+        listing = replace(view.memo_list, measure=ranked_by[-1], length=view.dashboard_rows, ranked_by=ranked_by)
+        return _view_rows(_best_entries(published, listing), "dashboard", view.section, view.dashboard_columns)
 
     return stack(map(rows_of, VIEWS))
 
@@ -125,8 +122,7 @@ def memo_views(document: DataFrame) -> DataFrame:
     """The rows of the memo's five detail tables, taken from the packet."""
 
     def rows_of(view: View) -> DataFrame:
-        listed = view.memo_list
-        entries = _entries(document, F.slice(listed.records, 1, view.memo_rows), listed.extract, listed.measure)
+        entries = _entries(document, F.slice(view.memo_list.records, 1, view.memo_rows), view.memo_list)
         return _view_rows(entries, "memo", view.section, view.memo_columns)
 
     return stack(map(rows_of, VIEWS))
@@ -161,12 +157,17 @@ def chart_aggregates(published: Results) -> DataFrame:
     )
 
 
-def _entries(frame: DataFrame, records: Column, extract: Extract, measure: str) -> DataFrame:
+def _best_entries(results: Results, listing: RecordList) -> DataFrame:
+    best = best_rows(results[listing.extract], listing).agg(ranked_records(listing).alias("records"))
+    return _entries(best, F.col("records"), listing)
+
+
+def _entries(frame: DataFrame, records: Column, listing: RecordList) -> DataFrame:
     record = F.col("record")
     return frame.select(F.posexplode(records).alias("index", "record")).select(
         F.expr("index + 1 AS position"),
-        subject_of(record, extract).alias("subject"),
-        record[measure].cast("double").alias("measure"),
+        subject_of(record, listing.extract).alias("subject"),
+        record[listing.measure].cast("double").alias("measure"),
         record,
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import money, period_of, ratio, total, totals
 from tillwise.functions.arrays import integers
 from tillwise.operators.coupons import coupon_users
-from tillwise.operators.households import latest_purchase_day, with_totals_before
+from tillwise.operators.households import with_today, with_totals_before
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_amounts, with_categories
 
@@ -87,7 +87,7 @@ def redemption_day_windows(lines: DataFrame, redemptions: DataFrame, buyers: Dat
         ) AS (day_no, pre_cents, post_cents, post_90d_baskets)""",
     )
     in_time = Window.partitionBy("household_key").orderBy("redemption_day")
-    buyers_marks = marks.join(buyers.select("household_key"), "household_key")
+    buyers_marks = marks.join(with_today(buyers).select("household_key", "today"), "household_key")
     return with_totals_before(buyers_marks, "redemption_day", moves).select(
         "household_key",
         "redemption_day",
@@ -96,7 +96,7 @@ def redemption_day_windows(lines: DataFrame, redemptions: DataFrame, buyers: Dat
         money("pre_cents").alias("pre_90d_sales"),
         money("post_cents").alias("post_90d_sales"),
         "post_90d_baskets",
-        (F.col("redemption_day") + WINDOW_DAYS <= latest_purchase_day(buyers)).alias("full_window_flag"),
+        F.expr(f"redemption_day + {WINDOW_DAYS} <= today AS full_window_flag"),
     )
 
 
@@ -110,7 +110,7 @@ def full_price_return_curve(lines: DataFrame, redemptions: DataFrame, households
         .agg(F.min("day_no").alias("return_day"))
     )
     durations = (
-        households.select("household_key", "segment", latest_purchase_day(households).alias("today"))
+        households.select("household_key", "segment", "today")
         .join(users, "household_key")
         .where("first_coupon_day < today")
         .join(returns, "household_key", "left")

@@ -29,8 +29,8 @@ def changed_scores(
     if covered_day is None:
         history = coupon_history(lines, redemptions)
     else:
-        arrivals = (rows.where(F.col("load_day") > covered_day).select("household_key") for rows in (lines, redemptions))
-        touched = materialize(stack(arrivals).distinct())
+        arrivals = stack([lines, redemptions]).where(F.col("load_day") > covered_day)
+        touched = materialize(arrivals.select("household_key").distinct())
         redone = coupon_history(lookup(lines, touched, "household_key", "left_semi"), redemptions)
         history = redone.unionByName(stored.select("history.*").join(touched, "household_key", "left_anti"))
 

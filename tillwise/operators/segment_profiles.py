@@ -116,10 +116,7 @@ def _medians(households: DataFrame) -> DataFrame:
     values = households.unpivot("segment", metrics, "metric", "value")
     middles = exact_quantiles(values, ["segment", "metric"], "value", [Fraction(1, 2)])
     return middles.groupBy("segment").agg(
-        *(
-            F.expr(f"max((lower.value + upper.value) / 2) FILTER (WHERE metric = '{name}') AS median_{name}")
-            for name in metrics
-        )
+        *(F.expr(f"avg(value) FILTER (WHERE metric = '{name}') AS median_{name}") for name in metrics)
     )
 
 

@@ -3,12 +3,12 @@
 from collections import defaultdict
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money
 from tillwise.functions.rules import first_match
-from tillwise.operators.households import household_totals, latest_purchase_day
+from tillwise.operators.households import household_totals
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.ordering import exact_quantiles
 from tillwise.sources.schemas import DEMOGRAPHIC_ATTRIBUTES
@@ -16,7 +16,8 @@ from tillwise.sources.storage import materialize
 
 METRICS = ("recency_days", "frequency_baskets", "monetary_sales")
 SCORES = ("r_score", "f_score", "m_score")
-QUINTILES = tuple(Fraction(fifths, 5) for fifths in (1, 2, 3, 4))
+TOP_SCORE = 5
+QUINTILE_ENDS = tuple(Fraction(score, TOP_SCORE) for score in range(1, TOP_SCORE + 1))
 
 # Segment definitions; the first that fits applies.
 SEGMENT_RULES = (
@@ -29,6 +30,7 @@ SEGMENT_RULES = (
     ("r_score <= 2 AND f_score <= 2", "Hibernating"),
 )
 OTHER_SEGMENT = "Needs Attention"
+SEGMENTS = (*(segment for _, segment in SEGMENT_RULES), OTHER_SEGMENT)
 
 # What the full customer table adds up besides sales.
 CUSTOMER_SUMS = {
@@ -68,24 +70,27 @@ def customer_totals(lines: DataFrame) -> DataFrame:
 
 
 def score_households(totals: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Add the metrics, exact quintile scores and segment to ``household_totals``.
+    """Add ``today``, the metrics, exact quintile scores and segment to ``household_totals``.
 
-    Ties rank by ascending household key, so equal values can score differently. Only the four households on
+    Ties rank by ascending household key, so equal values can score differently. Only the few households on
     the quintile boundaries are searched for; everyone else is scored by comparison with them, without a sort.
     The totals are stored, which makes the result cheap to use many times.
 
     ``as_of`` names a day column that divides the rows into a few snapshots, each ranked on its own.
     """
     stored = materialize(totals)
-    return with_segment(with_metrics(stored, as_of).withColumns(_quintile_scores(stored, as_of)))
+    snapshot = as_of or "0"
+    boundaries = _quintile_boundaries(stored, snapshot)
+    today = as_of or max((row.value for row in boundaries if row.score == "r_score"), default=0)
+    scored = stored.withColumns({"today": F.expr(str(today)), **_quintile_scores(boundaries, snapshot)})
+    return with_segment(with_metrics(scored))
 
 
-def with_metrics(totals: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Add recency, spend and basket value. Recency counts from ``as_of``, or from anyone's last purchase."""
-    today = F.col(as_of) if as_of else latest_purchase_day(totals)
+def with_metrics(totals: DataFrame) -> DataFrame:
+    """Add recency, spend and basket value to household totals that have ``today``."""
     return totals.withColumns(
         {
-            "recency_days": today - F.col("last_purchase_day"),
+            "recency_days": F.expr("today - last_purchase_day"),
             "monetary_sales": money("sales_cents"),
             "avg_basket_value": money("sales_cents") / F.col("frequency_baskets"),
         }
@@ -123,19 +128,21 @@ def customer_table(households: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
-def _quintile_scores(totals: DataFrame, as_of: str | None) -> dict[str, Column]:
-    """Each score as one plus the number of its snapshot's boundary households that a household outranks."""
-    snapshot = as_of or "0"
+def _quintile_boundaries(totals: DataFrame, snapshot: str) -> list[Row]:
+    """The best household of each quintile, for each snapshot and score."""
+    measures = ", ".join(f"'{score}', bigint({measure})" for score, measure in _RANKED_BY.items())
     ranked = totals.selectExpr(
-        f"{snapshot} AS snapshot",
-        "household_key",
-        *(f"bigint({measure}) AS {score}" for score, measure in _RANKED_BY.items()),
-    ).unpivot(["snapshot", "household_key"], list(SCORES), "score", "measure")
-    boundaries = exact_quantiles(ranked, ["snapshot", "score"], "measure", QUINTILES, "household_key")
+        f"{snapshot} AS snapshot", "household_key", f"stack({len(SCORES)}, {measures}) AS (score, measure)"
+    )
+    quantiles = exact_quantiles(ranked, ["snapshot", "score"], "measure", QUINTILE_ENDS, "household_key")
+    return quantiles.where("is_lower").collect()
+
 
+def _quintile_scores(boundaries: list[Row], snapshot: str) -> dict[str, Column]:
+    """Each score as one plus the number of its snapshot's boundary households that a household outranks."""
     outranks = defaultdict(list)
-    for boundary in boundaries.collect():
-        measure, (value, key) = _RANKED_BY[boundary.score], boundary.lower
-        is_above = f"{measure} > {value} OR {measure} = {value} AND household_key > {key}"
-        outranks[boundary.score].append(f"int({snapshot} = {boundary.snapshot} AND ({is_above}))")
+    for row in boundaries:
+        measure = _RANKED_BY[row.score]
+        is_above = f"{measure} > {row.value} OR {measure} = {row.value} AND household_key > {row.tiebreak}"
+        outranks[row.score].append(f"int({snapshot} = {row.snapshot} AND ({is_above}))")
     return {score: F.expr(" + ".join(["1", *outranks[score]])) for score in SCORES}

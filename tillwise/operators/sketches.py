@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, period_of, total, totals
 from tillwise.operators.lines import with_amounts, with_categories
-from tillwise.operators.segmentation import METRICS, QUINTILES, SCORES, with_segment
+from tillwise.operators.segmentation import METRICS, SCORES, TOP_SCORE, with_segment
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -67,16 +67,16 @@ def quintile_cut_points(metrics: DataFrame) -> DataFrame:
     right for a handful of households too.
     """
     goodness = "IF(metric = 'recency_days', -1, 1)"
-    grid = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
-    last_rank = f"cut_no * (households - 1) div {len(QUINTILES) + 1}"
+    shares = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
+    last_rank = f"cut_no * (households - 1) div {TOP_SCORE}"
     return (
         metrics.unpivot([], list(METRICS), "metric", "value")
         .groupBy("metric")
         .agg(
             F.count("*").alias("households"),
-            F.percentile_approx(F.expr(f"{goodness} * value"), grid, _RANK_ACCURACY).alias("grid"),
+            F.expr(f"percentile_approx({goodness} * value, array({shares}), {_RANK_ACCURACY}) AS grid"),
         )
-        .selectExpr("*", f"explode(sequence(1, {len(QUINTILES)})) AS cut_no")
+        .selectExpr("*", f"explode(sequence(1, {TOP_SCORE - 1})) AS cut_no")
         .selectExpr(
             "metric",
             "cut_no",

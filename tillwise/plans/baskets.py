@@ -24,7 +24,7 @@ def basket_affinity(
 ) -> DataFrame:
     """Publish the commodity pairs that sell together, with support, confidence, lift and a cross-sell direction."""
     lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
-    sets = baskets.itemsets(materialize(baskets.basket_items(lines, products)), top_n_items, max_basket_items)
+    sets = _itemsets(lines, products, top_n_items, max_basket_items)
     rules = baskets.basket_affinity(baskets.association_metrics(sets, min_pair_count), _departments(lines, products))
     return publish_extract(rules, BASKET_AFFINITY, output_folder(spark, output_dir))
 
@@ -78,9 +78,11 @@ def segment_basket_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
 def household_cross_sell(spark: SparkSession, input_dir: str) -> DataFrame:
     """Up to three commodities that each household has never bought, by the basket rules."""
     lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
-    associations = baskets.association_metrics(_itemsets(lines, products))
+    all_baskets = materialize(baskets.basket_items(lines, products))
+    leading = baskets.leading_items(all_baskets)
+    associations = baskets.association_metrics(baskets.itemsets(all_baskets, leading))
     rules = baskets.basket_affinity(associations, _departments(lines, products))
-    return cross_sell.household_cross_sell(cross_sell.household_items(lines, products), rules)
+    return cross_sell.household_cross_sell(lines, products, rules, leading)
 
 
 def next_trip_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,12 +93,12 @@ def next_trip_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def frequent_commodity_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     """All sets of commodities, of any size, that are often bought together."""
-    return bundles.frequent_sets(_itemsets(*read_inputs(spark, input_dir, *_BASKET_INPUTS))).drop("basket_count")
+    return _frequent_sets(spark, input_dir).drop("basket_count")
 
 
 def bundle_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cross-sell rules from several commodities to one more that no simpler rule matches."""
-    return bundles.bundle_rules(bundles.frequent_sets(_itemsets(*read_inputs(spark, input_dir, *_BASKET_INPUTS))))
+    return bundles.bundle_rules(_frequent_sets(spark, input_dir))
 
 
 def product_companions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -119,13 +121,21 @@ def approx_frequent_product_pairs(spark: SparkSession, input_dir: str) -> DataFr
     return product_network.frequent_pairs(read_input(spark, input_dir, "transaction_data"))
 
 
-def _itemsets(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return baskets.itemsets(materialize(baskets.basket_items(lines, products)))
+def _itemsets(
+    lines: DataFrame, products: DataFrame, top_n: int = TOP_N_ITEMS, max_items: int = MAX_BASKET_ITEMS
+) -> DataFrame:
+    all_baskets = materialize(baskets.basket_items(lines, products))
+    return baskets.itemsets(all_baskets, baskets.leading_items(all_baskets, top_n), max_items)
 
 
 def _departments(lines: DataFrame, products: DataFrame) -> DataFrame:
     return baskets.item_departments(baskets.product_line_counts(lines), products)
 
 
+def _frequent_sets(spark: SparkSession, input_dir: str) -> DataFrame:
+    lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
+    return bundles.frequent_sets(lines, products, baskets.leading_items(baskets.basket_items(lines, products)))
+
+
 def _product_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(product_network.product_sets(read_input(spark, input_dir, "transaction_data")))

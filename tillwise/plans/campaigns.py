@@ -12,7 +12,7 @@ from tillwise.operators import (
 )
 from tillwise.operators.campaigns import COHORT_COLUMNS, WINDOW_COLUMNS, CampaignStudy
 from tillwise.operators.coupons import coupon_history, household_scores
-from tillwise.operators.incrementality import MIN_EXPOSED_HOUSEHOLDS
+from tillwise.operators.incrementality import MIN_EXPOSED_HOUSEHOLDS, response_cells
 from tillwise.operators.segmentation import score_households, segment_households
 from tillwise.sources.extracts import PROMOTION_ROI, TARGETING_RECOMMENDATION, publish_extract
 from tillwise.sources.inputs import read_inputs
@@ -30,7 +30,7 @@ def read_study(spark: SparkSession, input_dir: str, *other_inputs: str) -> tuple
 def promotion_roi(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each campaign's incremental revenue, lift, return on discounts and redemption rate."""
     study, redemptions = read_study(spark, input_dir, "coupon_redempt")
-    result = incrementality.promotion_roi(study, study.activity(), redemptions)
+    result = incrementality.promotion_roi(study, response_cells(study.activity(redemptions=redemptions), study.buyers))
     return publish_extract(result, PROMOTION_ROI, output_folder(spark, output_dir))
 
 
@@ -41,12 +41,7 @@ def targeting_recommendation(
     min_exposed_households: int = MIN_EXPOSED_HOUSEHOLDS,
 ) -> DataFrame:
     """Publish each campaign's effect within each segment, with advice on whom to send which type of offer."""
-    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
-    households = segment_households(lines)
-    study = CampaignStudy.of(lines, *campaign_tables, households)
-    result = incrementality.targeting_recommendation(
-        study, study.activity(), households, redemptions, min_exposed_households
-    )
+    result = incrementality.targeting_recommendation(*_by_segment(spark, input_dir), min_exposed_households)
     return publish_extract(result, TARGETING_RECOMMENDATION, output_folder(spark, output_dir))
 
 
@@ -55,7 +50,8 @@ def campaign_audience(spark: SparkSession, input_dir: str, output_dir: str | Non
     lines, descriptions, mailings, coupons, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
     households = score_households(coupon_history(lines, redemptions))
     study = CampaignStudy.of(lines, descriptions, mailings, coupons, households)
-    targets = incrementality.targeting_recommendation(study, study.activity(), households, redemptions)
+    cells = response_cells(study.activity(redemptions=redemptions), households, ["segment"])
+    targets = incrementality.targeting_recommendation(study, cells, households)
     audience = materialize(audiences.campaign_audience(household_scores(households), targets, mailings))
     audience.write.option("partitionOverwriteMode", "static").parquet(
         child(output_folder(spark, output_dir), "mailing_lists"), mode="overwrite", partitionBy="promotion_type"
@@ -89,24 +85,27 @@ def campaign_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 def campaign_lift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each campaign's unrounded difference in differences and its lift over controls."""
     (study,) = read_study(spark, input_dir)
-    lift = incrementality.measure_lift(study, study.activity())
+    lift = incrementality.measure_lift(study, response_cells(study.activity(), study.buyers))
     return lift.select("campaign", "lift_pct", "incremental_per_household", "incremental_revenue")
 
 
 def redemption_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """The share of each campaign's exposed households that redeemed one of its coupons."""
     study, redemptions = read_study(spark, input_dir, "coupon_redempt")
-    rates = incrementality.with_redemption_rate(study.scope, study.exposed, redemptions)
+    rates = incrementality.measure_lift(study, response_cells(study.activity(redemptions=redemptions), study.buyers))
     return rates.select("campaign", "exposed_households", "coupon_redeeming_households", "coupon_redemption_rate")
 
 
-def segment_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The exposed and control households of each segment and campaign that are numerous enough to compare."""
-    lines, *campaign_tables = read_inputs(spark, input_dir, *STUDY_INPUTS)
-    households = segment_households(lines)
-    study = CampaignStudy.of(lines, *campaign_tables, households)
-    return incrementality.comparable(study.cohorts(households, ["segment"])).selectExpr(
-        "segment", "campaign", "all_households AS segment_households", "exposed_households", "control_households"
+def segment_campaign_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cohort sizes and unrounded effect of each campaign in each segment that is large enough to compare."""
+    return incrementality.group_lift(*_by_segment(spark, input_dir), ["segment"]).select(
+        "segment",
+        "campaign",
+        "exposed_households",
+        "control_households",
+        "lift_pct",
+        "incremental_per_household",
+        "coupon_redemption_rate",
     )
 
 
@@ -163,3 +162,11 @@ def campaign_lift_bootstrap(spark: SparkSession, input_dir: str, resamples: int
 def campaign_matched_lift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each campaign's effect against controls matched on earlier spend."""
     return campaign_inference.matched_lift(*read_study(spark, input_dir))
+
+
+def _by_segment(spark: SparkSession, input_dir: str) -> tuple[CampaignStudy, DataFrame, DataFrame]:
+    """The study, its response cells by segment, and the segmented households."""
+    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
+    households = segment_households(lines)
+    study = CampaignStudy.of(lines, *campaign_tables, households)
+    return study, response_cells(study.activity(redemptions=redemptions), households, ["segment"]), households

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import audiences, coupons, lines as purchase_lines, redemptions, retention, score_refresh
-from tillwise.operators.households import buying_households
+from tillwise.operators import audiences, coupons, redemptions, retention, score_refresh
+from tillwise.operators.households import buying_households, with_today
 from tillwise.operators.joins import stack
-from tillwise.operators.lines import last_day, with_amounts
+from tillwise.operators.lines import deal_flags, last_day, with_amounts
 from tillwise.operators.segmentation import score_households, segment_households
 from tillwise.session import concurrently
 from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, publish_extract
@@ -33,6 +33,11 @@ def coupon_dependency(spark: SparkSession, input_dir: str, output_dir: str | Non
     return segments
 
 
+def strategy_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many households of each segment get each deal strategy."""
+    return coupons.strategy_mix(_scores(spark, input_dir))
+
+
 def coupon_scores_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, baseline_days_ago: int = 28
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def coupon_scores_refresh(
 
 def line_deal_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Classify every purchase line as coupon, deal or full price."""
-    return purchase_lines.line_deal_flags(read_input(spark, input_dir, "transaction_data"))
+    return deal_flags(read_input(spark, input_dir, "transaction_data"))
 
 
 def redemption_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,7 +88,7 @@ def coupon_windows(spark: SparkSession, input_dir: str) -> DataFrame:
 def post_coupon_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each household's spend and trips after its first coupon, against the 90 days before."""
     history = materialize(coupons.coupon_history(*read_inputs(spark, input_dir, *_COUPON_INPUTS)))
-    return coupons.with_retention(history).select("household_key", *coupons.RETENTION_COLUMNS)
+    return coupons.with_retention(with_today(history)).select("household_key", *coupons.RETENTION_COLUMNS)
 
 
 def coupon_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:

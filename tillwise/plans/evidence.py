@@ -1,7 +1,6 @@
 """The whole build: all five analyses, their six extracts and the evidence packet."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -16,18 +15,15 @@ from tillwise.operators.segmentation import score_households
 from tillwise.plans.campaigns import STUDY_INPUTS
 from tillwise.session import concurrently
 from tillwise.sources import extracts
-from tillwise.sources.extracts import Results, publish_extract, read_extracts
+from tillwise.sources.extracts import Extract, Results, publish_extract, read_extracts
 from tillwise.sources.inputs import read_input, read_inputs
 from tillwise.sources.packet import read_packet, write_packet
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.storage import materialize, output_folder, scratch_folder
 
 
-@dataclass(frozen=True)
-class _Analyses:
-    households: DataFrame
-    scope: DataFrame
-    results: Results
+# What becomes of each result as soon as it is ready; returns the frame to go on with.
+_Finish = Callable[[DataFrame, Extract], DataFrame]
 
 
 def evidence_packet(
@@ -36,19 +32,18 @@ def evidence_packet(
     """Run all five analyses, publish their six extracts and the evidence packet, and return its scalars."""
     tables = dict(zip(ANALYSIS_INPUTS, read_inputs(spark, input_dir, *ANALYSIS_INPUTS)))
     folder = output_folder(spark, output_dir)
-    analyses = _analyse(spark, tables)
-    segments = segment_summary(analyses.households, tables["hh_demographic"])
-    published = _publish(spark, {extracts.RFM_SEGMENTS: segments} | analyses.results, folder)
-    # Household scores are cheaper to take from the stored totals than to parse back from CSV.
-    published[extracts.COUPON_HOUSEHOLD_SCORES] = analyses.results[extracts.COUPON_HOUSEHOLD_SCORES]
-    write_packet(evidence.assemble_packet(published, analyses.scope, tables, generated_at), folder)
+    results, scope = _analyse(spark, tables, partial(publish_extract, folder=folder))
+    # The packet goes last, so a finished packet means finished extracts.
+    write_packet(evidence.assemble_packet(results, scope, tables, generated_at), folder)
     return evidence.packet_scalars(read_packet(spark, folder))
 
 
 def evidence_top_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """The packet's six top lists: campaigns, rules by lift and by support, targets, segments and households."""
     names = (*STUDY_INPUTS, "product", "coupon_redempt")
-    return reports.top_lists(_analyse(spark, dict(zip(names, read_inputs(spark, input_dir, *names)))).results)
+    tables = dict(zip(names, read_inputs(spark, input_dir, *names)))
+    results, _ = _analyse(spark, tables, lambda result, extract: materialize(result))
+    return reports.top_lists(results)
 
 
 def evidence_reconciliation(spark: SparkSession, input_dir: str, published_dir: str | None = None) -> DataFrame:
@@ -59,8 +54,7 @@ def evidence_reconciliation(spark: SparkSession, input_dir: str, published_dir:
     if published_dir is None:
         published_dir = scratch_folder(spark)
         households = score_households(coupons.coupon_history(lines, redemptions))
-        segments = {extracts.RFM_SEGMENTS: segment_summary(households, demographics)}
-        _publish(spark, segments | _coupon_results(households), published_dir)
+        _household_results(households, demographics, partial(publish_extract, folder=published_dir))
     checked = (extracts.RFM_SEGMENTS, extracts.COUPON_HOUSEHOLD_SCORES, extracts.COUPON_DEPENDENCY)
     return evidence.reconciliation(lines, redemptions, read_extracts(spark, published_dir, checked))
 
@@ -73,39 +67,55 @@ def analysis_scope(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _analyse(spark: SparkSession, tables: Mapping[str, DataFrame]) -> _Analyses:
-    """Reduce the purchases once per grain (household, campaign member, basket, product) and share each."""
+def _analyse(spark: SparkSession, tables: Mapping[str, DataFrame], finish: _Finish) -> tuple[Results, DataFrame]:
+    """The results and the scope. Purchases are reduced once per grain: household, campaign, basket and product."""
     lines, products, redemptions = tables["transaction_data"], tables["product"], tables["coupon_redempt"]
 
     def by_household() -> tuple[DataFrame, Results]:
         households = score_households(coupons.coupon_history(lines, redemptions))
-        study = CampaignStudy.of(*(tables[name] for name in STUDY_INPUTS), households)
-        activity = materialize(study.activity())
-        return households, {
-            extracts.PROMOTION_ROI: incrementality.promotion_roi(study, activity, redemptions),
-            extracts.TARGETING_RECOMMENDATION: incrementality.targeting_recommendation(
-                study, activity, households, redemptions
-            ),
-            **_coupon_results(households),
-        }
-
-    def by_basket() -> tuple[DataFrame, DataFrame]:
+        own, by_campaign = concurrently(
+            spark,
+            lambda: _household_results(households, tables.get("hh_demographic"), finish),
+            lambda: _campaign_results(tables, households, finish),
+        )
+        return households, own | by_campaign
+
+    def by_basket() -> tuple[DataFrame, DataFrame, Results]:
+        line_counts = materialize(baskets.product_line_counts(lines))
         all_baskets = materialize(baskets.basket_items(lines, products))
-        return all_baskets, baskets.association_metrics(baskets.itemsets(all_baskets))
+        associations = baskets.association_metrics(baskets.itemsets(all_baskets, baskets.leading_items(all_baskets)))
+        rules = baskets.basket_affinity(associations, baskets.item_departments(line_counts, products))
+        return all_baskets, line_counts, {extracts.BASKET_AFFINITY: finish(rules, extracts.BASKET_AFFINITY)}
 
-    (households, results), (all_baskets, associations), line_counts = concurrently(
-        spark, by_household, by_basket, lambda: materialize(baskets.product_line_counts(lines))
-    )
-    rules = baskets.basket_affinity(associations, baskets.item_departments(line_counts, products))
-    scope = evidence.analysis_scope(households, all_baskets, line_counts)
-    return _Analyses(households, scope, results | {extracts.BASKET_AFFINITY: rules})
+    (households, results), (all_baskets, line_counts, rules) = concurrently(spark, by_household, by_basket)
+    return results | rules, evidence.analysis_scope(households, all_baskets, line_counts)
 
 
-def _coupon_results(households: DataFrame) -> Results:
+def _household_results(households: DataFrame, demographics: DataFrame | None, finish: _Finish) -> Results:
     scores = coupons.household_scores(households)
-    return {extracts.COUPON_HOUSEHOLD_SCORES: scores, extracts.COUPON_DEPENDENCY: coupons.segment_dependency(scores)}
-
-
-def _publish(spark: SparkSession, results: Results, folder: str) -> Results:
-    writes = (partial(publish_extract, result, extract, folder) for extract, result in results.items())
-    return dict(zip(results, concurrently(spark, *writes)))
+    builders = {
+        extracts.COUPON_HOUSEHOLD_SCORES: lambda: scores,
+        extracts.COUPON_DEPENDENCY: lambda: coupons.segment_dependency(scores),
+    }
+    if demographics is not None:
+        builders[extracts.RFM_SEGMENTS] = lambda: segment_summary(households, demographics)
+    # The scores are a projection of stored totals, which is cheaper to go on with than their CSV.
+    return _finish_all(households.sparkSession, builders, finish) | {extracts.COUPON_HOUSEHOLD_SCORES: scores}
+
+
+def _campaign_results(tables: Mapping[str, DataFrame], households: DataFrame, finish: _Finish) -> Results:
+    study = CampaignStudy.of(*(tables[name] for name in STUDY_INPUTS), households)
+    activity = study.activity(redemptions=tables["coupon_redempt"])
+    cells = materialize(incrementality.response_cells(activity, households, ["segment"]))
+    builders = {
+        extracts.PROMOTION_ROI: lambda: incrementality.promotion_roi(study, cells),
+        extracts.TARGETING_RECOMMENDATION: lambda: incrementality.targeting_recommendation(study, cells, households),
+    }
+    return _finish_all(households.sparkSession, builders, finish)
+
+
+def _finish_all(spark: SparkSession, builders: Mapping[Extract, Callable[[], DataFrame]], finish: _Finish) -> Results:
+    def run(extract: Extract) -> DataFrame:
+        return finish(builders[extract](), extract)
+
+    return dict(zip(builders, concurrently(spark, *(partial(run, extract) for extract in builders))))

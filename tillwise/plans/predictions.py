@@ -41,7 +41,8 @@ def propensity_weighted_lift(spark: SparkSession, input_dir: str) -> DataFrame:
 def campaign_uplift_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much extra each household would spend if it were mailed each type of offer."""
     lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
-    return campaign_response.uplift_scores(CampaignStudy.of(lines, *campaign_tables), household_days(lines, redemptions))
+    study = CampaignStudy.of(lines, *campaign_tables)
+    return campaign_response.uplift_scores(study, household_days(lines, redemptions))
 
 
 def commodity_recommendations(spark: SparkSession, input_dir: str, held_back_days: int = HORIZON_DAYS) -> DataFrame:

@@ -10,7 +10,7 @@ from tillwise.operators import insights, questions, reports
 from tillwise.plans.evidence import evidence_packet
 from tillwise.session import concurrently
 from tillwise.sources.extracts import SUMMARY_EXTRACTS, read_extracts
-from tillwise.sources.inputs import read_input
+from tillwise.sources.inputs import InputError, read_input
 from tillwise.sources.packet import read_packet
 from tillwise.sources.storage import output_folder, publish, scratch_folder
 
@@ -28,7 +28,9 @@ def insight_ranking(
     return ranked
 
 
-def insight_candidates(spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None) -> DataFrame:
+def insight_candidates(
+    spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
     """Every finding in the evidence packet with its score, before ranking."""
     return insights.insight_candidates(read_packet(spark, _published(spark, input_dir, published_dir)))
 
@@ -83,7 +85,7 @@ def _published(spark: SparkSession, input_dir: str | None, published_dir: str |
     if published_dir is not None:
         return published_dir
     if input_dir is None:
-        raise ValueError("A report needs either a published_dir or an input_dir to build one from")
+        raise InputError("A report needs either a published_dir or an input_dir to build one from")
     folder = scratch_folder(spark)
     evidence_packet(spark, input_dir, folder)
     return folder

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import cube, segment_history, segment_profiles, segmentation, sketches
-from tillwise.operators.households import household_totals
+from tillwise.operators.households import household_totals, with_today
 from tillwise.operators.lines import last_day, with_amounts
 from tillwise.operators.segmentation import METRICS, SCORES, segment_households
 from tillwise.sources.extracts import RFM_SEGMENTS, publish_extract
@@ -24,7 +24,7 @@ def rfm_segments(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def rfm_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each household's recency, frequency, spend, tenure and discounts, before any scoring."""
     totals = materialize(segmentation.customer_totals(read_input(spark, input_dir, "transaction_data")))
-    metrics = segmentation.with_customer_metrics(segmentation.with_metrics(totals))
+    metrics = segmentation.with_customer_metrics(segmentation.with_metrics(with_today(totals)))
     return metrics.select("household_key", *segmentation.CUSTOMER_METRICS)
 
 
@@ -86,7 +86,7 @@ def segment_sales_cube(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_rfm_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score households by approximate quintile cut points, and store these for scoring newcomers."""
     lines = read_input(spark, input_dir, "transaction_data")
-    metrics = segmentation.with_metrics(materialize(household_totals(with_amounts(lines))))
+    metrics = segmentation.with_metrics(with_today(materialize(household_totals(with_amounts(lines)))))
     cut_points = publish(sketches.quintile_cut_points(metrics), output_folder(spark, output_dir), "rfm_cut_points")
     return sketches.score_by_cut_points(metrics, cut_points).select("household_key", *METRICS, *SCORES, "segment")
 

@@ -12,9 +12,9 @@ from tillwise.sources.storage import scratch_folder
 from tillwise.streaming.baskets import CommodityPairs
 from tillwise.streaming.coupons import PostCouponRetention, RedemptionMatch
 from tillwise.streaming.feeds import replay
-from tillwise.streaming.landing import TransactionLanding
+from tillwise.streaming.landing import DailySales, TransactionLanding
 from tillwise.streaming.lapses import LapseAlerts
-from tillwise.streaming.totals import CampaignMonitor, DailySales, HouseholdRfm
+from tillwise.streaming.totals import CampaignMonitor, HouseholdRfm
 
 _SALE = ("household_key", "day_no", "sales_value")
 _DISCOUNTS = ("retail_disc", "coupon_disc", "coupon_match_disc")

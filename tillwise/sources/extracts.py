@@ -157,8 +157,16 @@ Results = dict[Extract, DataFrame]
 
 
 def publish_extract(result: DataFrame, extract: Extract, folder: str) -> DataFrame:
-    """Replace ``folder/NAME/`` with the result, sorted across its part files, and return it as written."""
-    rows = result.orderBy(*extract.order()).select(*extract.columns).withColumnsRenamed(STRATEGY_COUNTS)
+    """Replace ``folder/NAME/`` with the sorted result, and return it as written.
+
+    A summary has a row per segment, campaign or pair of top items however large the data, and becomes one file.
+    The household extract is sorted across as many part files as it needs.
+    """
+    if extract in SUMMARY_EXTRACTS:
+        ordered = result.coalesce(1).sortWithinPartitions(*extract.order())
+    else:
+        ordered = result.orderBy(*extract.order())
+    rows = ordered.selectExpr(*(f"{name} AS `{STRATEGY_COUNTS.get(name, name)}`" for name in extract.columns))
     storage.marked_writer(rows).csv(storage.child(folder, extract.name), mode="overwrite", **_CSV_FORMAT)
     return _read_extract(result.sparkSession, folder, extract)
 

@@ -36,6 +36,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under the shared checkpoint folder, which every executor can reach."""
     return child(_checkpoint_root(spark), _RUN_FOLDER, uuid.uuid4().hex)

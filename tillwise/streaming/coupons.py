@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, total, totals
 from tillwise.operators.coupons import coupon_users, coupon_windows
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import stack
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.redemptions import COUPON, REDEMPTION, backing_purchases
 from tillwise.session import concurrently
@@ -17,18 +17,25 @@ from tillwise.sources.storage import materialize
 from tillwise.streaming.job import StreamJob
 
 _REDEMPTION_SCHEMA = "household_key bigint, day_no int, coupon_upc bigint, campaign bigint"
+_VISIT = ("household_key", "basket_id", "day_no")
+_VISIT_AMOUNTS = ("sales_cents", "full_price_sales_cents", "deal_sales_cents")
 
 
 class _PurchasesAndRedemptions(StreamJob):
+    """Both streams as one, in which redemptions have a null ``is_purchase``."""
+
+    purchase_columns: tuple[str, ...]
+
     def transform(self, lines: DataFrame, redemptions: DataFrame) -> DataFrame:
-        return stack(
-            [with_amounts(lines).withColumn("is_purchase", F.lit(True)), redemptions.withColumn("is_purchase", F.lit(False))]
-        )
+        purchases = with_amounts(lines).withColumn("is_purchase", F.lit(True))
+        return stack([purchases.select("is_purchase", *self.purchase_columns), redemptions.select(*REDEMPTION)])
 
 
 class RedemptionMatch(_PurchasesAndRedemptions):
     """Each distinct redemption with the purchases that back it, on its day or up to ``days_back`` days before."""
 
+    purchase_columns = ("household_key", "day_no", "product_id", "sales_cents")
+
     def __init__(self, spark: SparkSession, folder: str, coupons: DataFrame, days_back: int = 3):
         super().__init__(spark, folder)
         self.coupons = coupons
@@ -49,7 +56,7 @@ class RedemptionMatch(_PurchasesAndRedemptions):
             "household_key", f"explode(sequence(day_no, day_no + {self.days_back})) AS day_no"
         ).distinct()
         reopened = self.matches.read(before=batch_no).join(in_reach, in_reach.columns, "left_semi")
-        arrived = batch.where("NOT is_purchase").dropna(subset=COUPON)
+        arrived = batch.where("is_purchase IS NULL").dropna(subset=COUPON)
         touched, _ = concurrently(
             self.spark,
             lambda: materialize(stack(rows.select(*REDEMPTION) for rows in (reopened, arrived)).distinct()),
@@ -78,6 +85,8 @@ class RedemptionMatch(_PurchasesAndRedemptions):
 class PostCouponRetention(_PurchasesAndRedemptions):
     """Each coupon user's spend around its first redemption, which a late redemption can move back."""
 
+    purchase_columns = (*_VISIT, *_VISIT_AMOUNTS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.redemptions = self.table("redemptions", _REDEMPTION_SCHEMA)
@@ -95,12 +104,8 @@ class PostCouponRetention(_PurchasesAndRedemptions):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        visits = (
-            batch.where("is_purchase")
-            .groupBy("household_key", "basket_id", "day_no")
-            .agg(*totals("sales_cents", "full_price_sales_cents", "deal_sales_cents"))
-        )
-        redeemed = batch.where("NOT is_purchase").select(*REDEMPTION)
+        visits = batch.where("is_purchase").groupBy(*_VISIT).agg(*totals(*_VISIT_AMOUNTS))
+        redeemed = batch.where("is_purchase IS NULL").select(*REDEMPTION)
         users = coupon_users(self.redemptions.read(before=batch_no).unionByName(redeemed))
         touched_users, *_ = concurrently(
             self.spark,

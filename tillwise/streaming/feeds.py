@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources import storage
 from tillwise.sources.schemas import INPUTS
-from tillwise.sources.storage import scratch_folder
 
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -15,13 +15,16 @@ def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
-    """Stream an input table's rows in several batches, to backfill a streaming job.
+    """Stream an input table's rows in several batches and in stored order, to backfill a streaming job.
 
     Columns that ``rows`` leaves out are null in the stream.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = storage.scratch_folder(spark)
     rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return open_feed(spark, folder, table, math.ceil(files / batches))
+    files = [name for name in storage.list_names(spark, folder) if name.endswith(".parquet")]
+    # A file stream takes the oldest files first.
+    for sequence_no, name in enumerate(files, start=1):
+        storage.set_modified(spark, storage.child(folder, name), sequence_no)
+    return open_feed(spark, folder, table, math.ceil(len(files) / batches))

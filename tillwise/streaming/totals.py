@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import money, total, totals
 from tillwise.operators.campaigns import MEMBER, campaign_entries, mailing_lists, promoted_products
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.lines import IS_LATE, with_amounts, with_categories
+from tillwise.operators.lines import with_amounts
 from tillwise.operators.segmentation import METRICS, score_households
 from tillwise.sources.storage import materialize
 from tillwise.streaming.job import StreamJob
@@ -31,43 +31,15 @@ class _RunningTotals(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def with_first_sightings(self, rows: DataFrame, *members: str) -> DataFrame:
-        """Add a row whenever a key meets a new value of one of the ``members`` columns; ``sighted`` names it.
+    def with_first_sightings(self, rows: DataFrame, member: str) -> DataFrame:
+        """Add a row, with the value as ``sighted``, whenever a key meets a new non-null value of ``member``.
 
-        Counting these rows gives the exact distinct counts that a streaming aggregation lacks.
+        Counting these rows gives the exact distinct count that a streaming aggregation lacks.
         """
-        sightings = rows.unpivot(list(self.key), list(members), "sighted", "member").dropna(subset="member")
+        sightings = rows.selectExpr(*self.key, f"{member} AS sighted").dropna(subset="sighted")
         return stack([rows, sightings.dropDuplicates()])
 
 
-class DailySales(_RunningTotals):
-    """Sales, households and baskets per day and department. A late row restates its day."""
-
-    key = ("day_no", "department")
-    schema = """
-        day_no int, department string, households bigint, baskets bigint, total_sales double, deal_sales double,
-        late_lines bigint
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
-        super().__init__(spark, folder)
-        self.products = products
-
-    def transform(self, lines: DataFrame) -> DataFrame:
-        sold = with_categories(with_amounts(lines), self.products)
-        return (
-            self.with_first_sightings(sold, "household_key", "basket_id")
-            .groupBy(*self.key)
-            .agg(
-                F.expr("count_if(sighted = 'household_key') AS households"),
-                F.expr("count_if(sighted = 'basket_id') AS baskets"),
-                money(total("sales_cents")).alias("total_sales"),
-                money(total("deal_sales_cents")).alias("deal_sales"),
-                F.expr(f"count_if({IS_LATE}) AS late_lines"),
-            )
-        )
-
-
 class HouseholdRfm(_RunningTotals):
     """Each household's purchase totals. Scores depend on everyone, so they are worked out when read."""
 
@@ -114,11 +86,9 @@ class CampaignMonitor(_RunningTotals):
 
     def transform(self, lines: DataFrame) -> DataFrame:
         promoted = lookup(with_amounts(lines), self.offers, "product_id").where("day_no BETWEEN start_day AND end_day")
-        tagged = lookup(promoted, self.mailed, MEMBER, "left").selectExpr(
-            "*", "IF(exposed, household_key, NULL) AS treated_household"
-        )
+        tagged = lookup(promoted, self.mailed, MEMBER, "left")
         return (
-            self.with_first_sightings(tagged, "treated_household")
+            self.with_first_sightings(tagged, "IF(exposed, household_key, NULL)")
             .groupBy(*self.key)
             .agg(
                 money(total("sales_cents", "exposed")).alias("treatment_revenue"),
