@@ -43,12 +43,17 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         redemption(
             rng.choice([bought["household_key"]] * 9 + [999]),
             bought["day_no"] + rng.choice([0, 0, 0, 2, 4]),
-            rng.choice([0, 1, 2, 3, 9, None]),
+            rng.choice([0, 1, 2, 3, 9, 55, None]),
             rng.choice([2, 3, 3, 4, 4, 7, 7, 99, None]),
             load_day=bought["day_no"] + rng.choice([0, 0, 70]),
         )
         for bought in rng.sample(lines, 400)
     ]
+    # One redemption with everything in order, sent twice.
+    lines.append(line(1, 7000, 110, product=2))
+    mailings.append((3, 1))
+    coupons.append((2, 3, 9))
+    redemptions += [redemption(1, 110, code=9, campaign=3)] * 2
     texts = ["RFM?", "Any HEROIC results", "post  coupon", "Deal only", "补贴有效吗", "cross-sell", "推荐", "", None, "LİFT"]
     return {
         "transaction_data": lines,

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -15,8 +16,8 @@ from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.operators.ordering import exact_quantiles, with_running_totals
 
 
-def skewed_facts(spark):
-    return spark.range(0, 30_000, numPartitions=6).selectExpr(
+def skewed_facts(spark, partitions: int = 6):
+    return spark.range(0, 30_000, numPartitions=partitions).selectExpr(
         "CASE WHEN id % 3 < 2 THEN 7 WHEN id % 50 > 0 THEN id % 400 END AS key"
     )
 
@@ -28,12 +29,21 @@ def test_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     assert_same_rows(lookup(facts, dimension, "key", how).collect(), facts.join(dimension, "key", how).collect())
 
 
-def test_lookup_spreads_identical_hot_rows_over_all_tasks(shuffling_spark):
-    joined = lookup(skewed_facts(shuffling_spark), shuffling_spark.range(400).toDF("key"), "key")
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+def rows_per_task(frame) -> list[int]:
+    return list(Counter(row.task for row in frame.select("*", F.spark_partition_id().alias("task")).collect()).values())
+
+
+def test_lookup_spreads_identical_hot_rows_from_many_partitions_evenly(shuffling_spark):
+    sizes = rows_per_task(lookup(skewed_facts(shuffling_spark, 200), shuffling_spark.range(400).toDF("key"), "key"))
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_lookup_splits_a_hot_key_even_from_few_partitions(shuffling_spark):
+    facts = skewed_facts(shuffling_spark)
+    sizes = rows_per_task(lookup(facts, shuffling_spark.range(400).toDF("key"), "key"))
+    assert max(sizes) < facts.where("key = 7").count()
+
+
 def test_only_small_frames_are_broadcast(spark):
     assert fits_broadcast(spark.range(10))
     assert not fits_broadcast(spark.range(10**9))

@@ -57,7 +57,12 @@ def test_minimum_of_exposed_households_is_inclusive(spark, messy_dir):
 
 
 def test_high_strength_needs_over_twenty_percent_lift_and_a_redemption(spark):
-    cases = [(True, 20.1, 0.1, "High"), (True, 20.0, 0.1, "Medium"), (True, 90.0, 0.0, "Medium"), (False, 90.0, 0.1, "Low")]
+    cases = [
+        (True, 20.1, 0.1, "High"),
+        (True, 20.0, 0.1, "Medium"),
+        (True, 90.0, 0.0, "Medium"),
+        (False, 90.0, 0.1, "Low"),
+    ]
     rows = spark.createDataFrame(cases, ["pays_off", "lift_pct", "coupon_redemption_rate", "expected"])
     assert rows.where(first_match(STRENGTH_RULES, "Low") != rows["expected"]).isEmpty()
 

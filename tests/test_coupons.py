@@ -93,7 +93,8 @@ def test_refresh_equals_scoring_from_scratch_and_is_idempotent(spark, messy_dir,
 
 def test_winback_pairs_get_one_offer_each_by_a_fair_and_repeatable_coin(spark, shuffling_spark, sample_dir, tmp_path):
     assignment = coupons.winback_test_assignment(spark, sample_dir, str(tmp_path), seed=3)
-    assert_same_rows(assignment.collect(), coupons.winback_test_assignment(shuffling_spark, sample_dir, seed=3).collect())
+    repeated = coupons.winback_test_assignment(shuffling_spark, sample_dir, seed=3)
+    assert_same_rows(assignment.collect(), repeated.collect())
     assert spark.read.parquet(str(tmp_path / "winback_assignment")).first().seed == 3
 
     ordered = assignment.toPandas().sort_values(["total_sales", "household_key"], ascending=[False, True])

@@ -60,7 +60,7 @@ class Reading:
 
     def _read(self, file: dict) -> None:
         text, schema = file["csv_text"] or "", ANALYSIS_INPUTS.get(file["source_table"])
-        numbered = enumerate(text.removeprefix("﻿").replace("\r\n", "\n").split("\n"), start=1)
+        numbered = enumerate(text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n"), start=1)
         lines = [(line_no, raw) for line_no, raw in numbered if raw]
         header = lines and fields_of(lines[0][1]) or []
         missing = sorted(set(schema.required if schema else ()) - set(header))
@@ -91,9 +91,9 @@ def corrupted_files() -> list[tuple]:
     odd_fields = [
         *NULL_WORDS,
         *'"3" "" "NA" "a,b" "a""b" "open a"b "a"b 1. .5 1.5 1.234 +1 -0 007 1e3 ٣ 2147483648 -2147483648'.split(),
-        *(" 1", "1 ", "1\r", "1 ", "9" * 16, "1" + "0" * 16, "9" * 19, "0" * 60 + "1", '"' + 'x""' * 20_000 + '"'),
+        *(" 1", "1 ", "1\r", "1\u2028", "9" * 16, "1" + "0" * 16, "9" * 19, "0" * 60 + "1", '"' + 'x""' * 20_000 + '"'),
     ]
-    texts = [None, "", "﻿", "\n\r\n", PRODUCT_HEADER, f'"{PRODUCT_HEADER}\n1,a,b', f"{PRODUCT_HEADER.upper()}\n1,a,b"]
+    texts = [None, "", "\ufeff", "\n\r\n", PRODUCT_HEADER, f'"{PRODUCT_HEADER}\n1,a,b', f"{PRODUCT_HEADER.upper()}\n1,a,b"]
     files = [("product", text) for text in texts] + [("Product", f"{PRODUCT_HEADER}\n1,a,b"), ("other", None)]
     for table in [*ANALYSIS_INPUTS, "transaction_data", "product"] * 4:
         header = [*ANALYSIS_INPUTS[table].required, *rng.choice([[], ["note"], ["product_id"]])]
@@ -102,7 +102,7 @@ def corrupted_files() -> list[tuple]:
         for _ in range(40):
             width = len(header) + rng.choice([0] * 12 + [-1, 1, -len(header)])
             lines.append(",".join(rng.choice(odd_fields if rng.random() < 0.1 else "123") for _ in range(width)))
-        files.append((table, rng.choice(["", "﻿"]) + rng.choice(["\n", "\r\n"]).join(lines)))
+        files.append((table, rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(lines)))
     return [delivery(file_id, table, text, rng.randrange(3)) for file_id, (table, text) in enumerate(files)]
 
 
@@ -127,7 +127,8 @@ def test_inventory(spark, inbox):
 def test_validation_quarantines_bad_lines_and_counts_per_file(spark, inbox, tmp_path):
     folder, reading = inbox
     assert_same_rows(loads.source_line_validation(spark, folder, str(tmp_path)).collect(), reading.rejected)
-    accepted, rejected = Counter(row["file_id"] for row in reading.accepted), Counter(row[0] for row in reading.rejected)
+    accepted = Counter(row["file_id"] for row in reading.accepted)
+    rejected = Counter(file_id for file_id, *_ in reading.rejected)
     expected = [(key, table, status, accepted[key], rejected[key]) for key, table, *_, status in reading.inventory]
     assert_same_rows(spark.read.parquet(str(tmp_path / "file_line_counts")).collect(), expected)
 
@@ -188,6 +189,6 @@ def test_ingest_takes_loose_files_from_a_folder(spark, tmp_path):
     folder = tmp_path / "inbox" / "transaction_data"
     folder.mkdir(parents=True)
     for day in (1, 2):
-        (folder / f"day {day}.csv").write_bytes(f"﻿{PURCHASE_HEADER}\r\n1,1,{day},1,1,2.50,0,0,0\r\n".encode())
+        (folder / f"day {day}.csv").write_bytes(f"\ufeff{PURCHASE_HEADER}\r\n1,1,{day},1,1,2.50,0,0,0\r\n".encode())
         loaded = loads.transaction_csv_ingest(spark, str(folder.parent), str(tmp_path / "output")).collect()
     assert sorted((row.line_no, row.day_no) for row in loaded) == [(2, 1), (2, 2)]

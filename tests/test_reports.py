@@ -115,7 +115,7 @@ def test_questions_go_to_the_first_topic_with_a_keyword_anywhere(spark, tmp_path
         "Show the RFM groups": ("Customer Segmentation", "rfm"),
         "Target which segment?": ("Customer Segmentation", "segment"),
         "A coupon's effect on retention?": ("Coupon Dependency", "retention"),
-        "post coupon spend": ("Promotion ROI", "coupon"),
+        "post\xa0coupon spend": ("Promotion ROI", "coupon"),
         "Any heroic results?": ("Promotion ROI", "roi"),
         "x" * 50_000 + " to SELL in a basket": ("Basket Analysis", "basket"),
         "有什么推荐": ("Campaign Targeting", "推荐"),

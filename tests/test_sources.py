@@ -24,7 +24,8 @@ def csv_rows(folder) -> list[dict]:
 
 def test_csv_columns_are_bound_by_name_and_typed(spark, tmp_path):
     (tmp_path / "transaction_data.csv").write_text(
-        "﻿NOTE,DAY,household_key,BASKET_ID,PRODUCT_ID,QUANTITY,COUPON_MATCH_DISC,COUPON_DISC,RETAIL_DISC,SALES_VALUE\r\n"
+        "\ufeffNOTE,DAY,household_key,BASKET_ID,PRODUCT_ID,QUANTITY,"
+        "COUPON_MATCH_DISC,COUPON_DISC,RETAIL_DISC,SALES_VALUE\r\n"
         '"a, ""b""",3,1,2,NA,4,0,,-0.6,"1.39"\r\n',
         encoding="utf-8",
     )
@@ -43,7 +44,8 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 def test_extracts_keep_every_text_and_null(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.
-    texts = [None, "", " ", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "cr\r", "back\\slash\\", "茶😀", "#1", "NA", '"']
+    texts = [None, "", " ", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "cr\r"]
+    texts += ["back\\slash\\", "茶😀", "#1", "NA", '"']
     rows = [(*[text] * 4, 1, 2, 1e-6, 0.5, None, 1e9, *[text] * 3, 0.25, text) for text in texts]
     result = spark.createDataFrame(rows, extracts.BASKET_AFFINITY.schema)
     assert_same_rows(extracts.publish_extract(result, extracts.BASKET_AFFINITY, str(tmp_path)).collect(), rows)
@@ -52,7 +54,8 @@ def test_extracts_keep_every_text_and_null(spark, tmp_path):
 
 def test_extracts_are_sorted_headed_and_replaced(shuffling_spark, sample_dir, messy_dir, tmp_path):
     for input_dir in (sample_dir, messy_dir):
-        households = sum(row.households for row in coupons.coupon_dependency(shuffling_spark, input_dir, str(tmp_path)).collect())
+        segments = coupons.coupon_dependency(shuffling_spark, input_dir, str(tmp_path))
+    households = sum(row.households for row in segments.collect())
     scores = csv_rows(tmp_path / "coupon_household_scores")
     order = [
         (

@@ -1,21 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds this share of the rows, so there are at most a thousand hot keys.
-_HOT_SHARE = 0.001
 _PROBED_SHARE = 0.01
+_MAX_HOT_KEYS = 1000
+# Pieces land on tasks by hash, so a hot key needs many per task's worth of rows to spread evenly.
+_PIECES_PER_TASK = 32
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``facts`` per key to few ``dimension`` rows per key: inner, left, semi or anti.
 
     The dimension is broadcast if it is within the session's broadcast threshold. Otherwise the join shuffles,
-    with the facts of each hot key spread over all tasks and that key's dimension rows copied to each.
+    with the facts of each hot key cut into pieces and that key's dimension rows copied to every piece. A piece
+    is made of whole input partitions, so the balance is better the more of them there are.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(dimension):
@@ -24,15 +27,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     # Both sides hash the key as the same types, so they agree on which keys are hot.
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    hot_hashes = [] if facts.isStreaming else _frequent_values(facts, key_hash)
-    if not hot_hashes:
+    hot_keys = {} if facts.isStreaming else _pieces_of_hot_keys(facts, key_hash)
+    if not hot_keys:
         return facts.join(dimension, keys, how)
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salts = shuffle_partitions(facts)
+    hashes, counts = ", ".join(f"{value}L" for value in hot_keys), ", ".join(map(str, hot_keys.values()))
+    pieces = f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
     # Salting by input partition separates even identical rows, and a retried task salts its rows as before.
-    salted = facts.withColumn("salt", F.expr(f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
-    copied = dimension.withColumn("salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
+    salted = facts.withColumn("salt", F.expr(f"spark_partition_id() % {pieces}"))
+    copied = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
@@ -56,7 +59,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _frequent_values(frame: DataFrame, expression: str) -> list[int]:
-    """Values that look frequent in a sample. A wrong guess changes the balance of a join, never its result."""
-    probe = frame.selectExpr(f"{expression} AS value").sample(_PROBED_SHARE, seed=0)
-    return probe.freqItems(["value"], _HOT_SHARE).first()[0]
+def _pieces_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
+    """How many pieces each hot key needs, judged by a sample. A wrong guess affects balance, never the result."""
+    probe = facts.selectExpr(f"{key_hash} AS key").sample(_PROBED_SHARE, seed=0)
+    rows_by_key = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    rows_per_piece = max(rows_by_key.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(facts)), 1)
+    return {key: math.ceil(rows / rows_per_piece) for key, rows in rows_by_key.items() if rows > rows_per_piece}
