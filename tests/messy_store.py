@@ -10,7 +10,7 @@ HOUSE_CARD = -5
 # Deliberately awkward names, made up for the tests.
 COMMODITIES = ["MILK", "milk", "MILK ", " ", "", 'JAM, "FINE"', "茶", "😀", "ＡＢ", "a\\b", "two\nlines", "UNKNOWN", None]
 DEPARTMENTS = ["FRESH", "fresh", "ALL", "O'NEIL", "", None]
-ANSWERS = ["Owns", "owns ", "Unknown", 'Says "no"', "Größe", None]
+ANSWERS = ["Owns", "owns ", "Unknown", 'Says "no"', "Größe 😀", None]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list]:

@@ -93,7 +93,8 @@ def corrupted_files() -> list[tuple]:
         *'"3" "" "NA" "a,b" "a""b" "open a"b "a"b 1. .5 1.5 1.234 +1 -0 007 1e3 ٣ 2147483648 -2147483648'.split(),
         *(" 1", "1 ", "1\r", "1\u2028", "9" * 16, "1" + "0" * 16, "9" * 19, "0" * 60 + "1", '"' + 'x""' * 20_000 + '"'),
     ]
-    texts = [None, "", "\ufeff", "\n\r\n", PRODUCT_HEADER, f'"{PRODUCT_HEADER}\n1,a,b', f"{PRODUCT_HEADER.upper()}\n1,a,b"]
+    texts = [None, "", "\ufeff", "\n\r\n", PRODUCT_HEADER]
+    texts += [f'"{PRODUCT_HEADER}\n1,a,b', f"{PRODUCT_HEADER.upper()}\n1,a,b"]
     files = [("product", text) for text in texts] + [("Product", f"{PRODUCT_HEADER}\n1,a,b"), ("other", None)]
     for table in [*ANALYSIS_INPUTS, "transaction_data", "product"] * 4:
         header = [*ANALYSIS_INPUTS[table].required, *rng.choice([[], ["note"], ["product_id"]])]

@@ -206,7 +206,7 @@ def test_imputation_beats_the_commonest_value(spark, sample_dir):
 def test_imputation_does_not_see_its_own_folds_answers(spark, messy_dir, tmp_path):
     tables = all_tables(messy_dir)
     for row in tables["hh_demographic"]:
-        if row["household_key"] % 5 == 0:
+        if row["household_key"] % 5 == 0 and row["kid_category_desc"] not in (None, "Unknown"):
             row["kid_category_desc"] = "Only in fold 0"
     original, altered = (
         predictions.demographic_imputation(spark, folder).where("fold_no = 0").orderBy("household_key").toPandas()

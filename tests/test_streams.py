@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_as_stated, frame, line, table_rows
+from tillwise.plans import streams
 from tillwise.sources.inputs import read_input
 from tillwise.streaming.baskets import CommodityPairs
 from tillwise.streaming.coupons import PostCouponRetention, RedemptionMatch
+from tillwise.streaming.daily import CampaignMonitor, DailySales
 from tillwise.streaming.feeds import open_feed, replay
-from tillwise.streaming.landing import DailySales, TransactionLanding
+from tillwise.streaming.households import HouseholdRfm
+from tillwise.streaming.landing import TransactionLanding
 from tillwise.streaming.lapses import LapseAlerts
-from tillwise.streaming.totals import CampaignMonitor, HouseholdRfm
 
 PURCHASES = ["transaction_data"]
 BOTH_FEEDS = ["transaction_data", "coupon_redempt"]
@@ -65,7 +67,7 @@ def test_result_survives_disorder_and_a_crash(spark, messy_dir, tmp_path, name):
 
 def test_replay_gives_several_batches_and_leaves_the_session_as_it_was(spark, messy_dir, tmp_path):
     settings = spark.conf.getAll
-    feed = replay(read_input(spark, messy_dir, "transaction_data"), "transaction_data")
+    feed = replay(read_input(spark, messy_dir, "transaction_data"), "transaction_data", str(tmp_path / "feed"))
     query = HouseholdRfm(spark, str(tmp_path)).start(feed)
     query.awaitTermination()
     assert [progress.batchId for progress in query.recentProgress] == [0, 1, 2]
@@ -73,6 +75,20 @@ def test_replay_gives_several_batches_and_leaves_the_session_as_it_was(spark, me
     assert spark.conf.getAll == settings
 
 
+def test_rerunning_a_replay_doubles_nothing(spark, messy_dir, tmp_path):
+    for _ in range(2):
+        result = streams.stream_daily_sales(spark, messy_dir, str(tmp_path))
+    assert_as_stated(result, messy_dir, "stream_daily_sales")
+
+
+def test_a_job_picks_up_what_arrived_since_its_last_run(spark, messy_dir, tmp_path):
+    landed = []
+    for rows in ([line(1, 1, 1, sales=None)], [], [line(1, 1, 1, sales=None, load_day=90), line(1, 1, 1, sales=0)]):
+        deliver(spark, tmp_path, "transaction_data", rows)
+        landed.append(streams.stream_transaction_landing(spark, messy_dir, str(tmp_path), str(tmp_path)).count())
+    assert landed == [1, 1, 2]
+
+
 def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path):
     job = LapseAlerts(spark, str(tmp_path / "job"))
 

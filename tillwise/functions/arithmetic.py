@@ -4,6 +4,8 @@ Money is added up in whole cents. Such sums are exact, so no rank or threshold d
 partitioned, and they are about twice as fast as decimal sums. A ``str`` argument is a SQL expression.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def ratio(numerator: Expression, denominator: Expression) -> Column:
     return F.coalesce(F.try_divide(as_column(numerator), as_column(denominator)), F.lit(0.0))
 
 
-def round_doubles(frame: DataFrame, digits: int) -> DataFrame:
-    """Round every double column half to even. Adding zero turns a negative zero into a plain one."""
+def round_doubles(frame: DataFrame, digits: int, names: Collection[str] = ()) -> DataFrame:
+    """Round the named columns, or all doubles, half to even. Adding zero turns a negative zero into a plain one."""
+    names = names or [name for name, kind in frame.dtypes if kind == "double"]
     rounded = f"rint({{0}} * 1e{digits}) / 1e{digits} + 0D AS {{0}}"
-    return frame.selectExpr(*(rounded.format(name) if kind == "double" else name for name, kind in frame.dtypes))
+    return frame.selectExpr(*(rounded.format(name) if name in names else name for name in frame.columns))
 
 
 def total_of_rounded(value: str, where: str | None = None) -> Column:

@@ -1,15 +1,19 @@
 """Array helpers."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def nested_literal(value: Sequence | Mapping, data_type: str) -> Column:
+    """A literal array or map, passed to the JVM as one text instead of with one call per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def text_array(texts: Sequence[str]) -> Column:
-    """A literal array of strings, passed to the JVM as one value instead of one call per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return nested_literal(texts, "array<string>")
 
 
 def integers(first: str, last: str) -> Column:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.sources.schemas import MONEY
+
 # Possessive repeats keep the matcher from backtracking or overflowing its stack on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_FORMED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A-?[0-9]++\z"
 _AMOUNT = r"\A-?[0-9]++(?:\.[0-9]{1,2})?\z"
+_NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, MONEY: _AMOUNT}
 
 
 def split_lines(text: Column) -> Column:
@@ -29,7 +32,10 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def is_bad_number(field: Column, kind: str) -> Column:
-    """Whether a non-null field isn't a plain number that fits the integer or decimal type ``kind``."""
-    is_plain = field.rlike(_AMOUNT if kind.startswith("decimal") else _INTEGER)
-    return field.isNotNull() & ~(is_plain & field.try_cast(kind).isNotNull())
+def is_bad_number(field: Column, kind: Column) -> Column:
+    """Whether a field isn't a plain number that fits the type named by ``kind``. Null for nulls and for texts."""
+    verdicts = [
+        F.when(kind == name, ~field.rlike(pattern) | field.try_cast(name).isNull())
+        for name, pattern in _NUMBER_PATTERNS.items()
+    ]
+    return F.when(field.isNotNull(), F.coalesce(*verdicts))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import total
+from tillwise.functions.arithmetic import total, totals
 from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_categories
@@ -11,6 +11,7 @@ from tillwise.operators.segment_profiles import UNKNOWN_ATTRIBUTE
 from tillwise.sources.storage import materialize
 
 FOLDS = 5
+_NO_FOLD = -1
 
 # A household's lines are far from independent, so together they weigh at most this many.
 _EFFECTIVE_LINES = 20
@@ -23,70 +24,86 @@ def impute_attribute(
 ) -> DataFrame:
     """Each buyer's likeliest value of ``attribute``, by multinomial naive Bayes over the commodities it buys.
 
-    A household is predicted from the other folds only, so the known values measure the accuracy honestly. The
-    model is nothing but sums, which gives all folds' models from a single aggregation.
+    A household with a known value is predicted from the other folds only, which measures the accuracy honestly.
+    The model is nothing but sums, so all folds' models come from a single aggregation.
     """
     known = demographics.select(
         "household_key", F.nullif(F.col(attribute), F.lit(UNKNOWN_ATTRIBUTE)).alias("known_value")
     )
-    household = Window.partitionBy("household_key")
     bought = materialize(
+        _item_weights(lines, products)
+        .join(known, "household_key", "left")
+        .withColumn("fold_no", F.expr(f"int(pmod(household_key, {FOLDS}))"))
+        .withColumn("held_out", F.expr(f"IF(known_value IS NULL, {_NO_FOLD}, fold_no)"))
+    )
+    training = materialize(
+        bought.where("known_value IS NOT NULL")
+        .groupBy("fold_no", "known_value", "item")
+        .agg(*totals("weight", "households"))
+        .withColumn("held_out", F.expr(f"explode(array_remove(sequence({_NO_FOLD}, {FOLDS - 1}), fold_no))"))
+    )
+    values = sorted(training.agg(F.collect_set("known_value")).first()[0])
+    priors, evidence = _fit(training, values)
+
+    relative_odds = F.expr("aggregate(scores, 0D, (sum, score) -> sum + nvl(exp(score - best), 0))")
+    # There is one row of priors per fold.
+    return (
+        lookup(bought, evidence, ["held_out", "item"], "left", sized_like=training)
+        .groupBy("household_key", "fold_no", "known_value", "held_out")
+        .agg(_per_value("weight * evidence[{0}]", values).alias("evidence"))
+        .join(F.broadcast(priors), "held_out", "left")
+        .withColumn("scores", F.expr("zip_with(evidence, priors, (seen, prior) -> seen + ln(prior))"))
+        .withColumn("best", F.array_max("scores"))
+        .select(
+            "household_key",
+            "fold_no",
+            "known_value",
+            F.get(text_array(values), F.expr("int(array_position(scores, best)) - 1")).alias("predicted_value"),
+            F.try_divide(F.lit(1), relative_odds).alias("confidence"),
+        )
+    )
+
+
+def _item_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each household's damped ``weight`` of lines per item. Its rows' ``households`` add up to one."""
+    household = Window.partitionBy("household_key")
+    return (
         with_categories(lines, products)
         .groupBy("household_key", "item")
         .count()
         .select(
             "household_key",
             "item",
-            F.expr(f"int(pmod(household_key, {FOLDS})) AS fold_no"),
             (F.col("count") / (1 + F.sum("count").over(household) / _EFFECTIVE_LINES)).alias("weight"),
             (1 / F.count("*").over(household)).alias("households"),
         )
-        .join(known, "household_key", "left")
-    )
-    training = materialize(
-        bought.where("known_value IS NOT NULL")
-        .groupBy(F.col("fold_no").alias("own_fold"), "known_value", "item")
-        .agg(F.sum("weight").alias("weight"), F.sum("households").alias("households"))
-        .withColumn("fold_no", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), own_fold))"))
     )
-    values = sorted(training.agg(F.collect_set("known_value")).first()[0])
-    training = training.withColumn("value_no", F.array_position(text_array(values), F.col("known_value")) - 1)
 
-    def per_value(summand: str) -> Column:
-        """An array with a sum for each known value; ``{0}`` in the summand stands for the value's index."""
-        return F.array(*(total(summand.format(index)) for index in range(len(values)))).cast("array<double>")
 
-    folds = training.groupBy("fold_no").agg(
-        F.sum("weight").alias("fold_weight"),
-        per_value("IF(value_no = {0}, weight, 0)").alias("value_weights"),
-        per_value("IF(value_no = {0}, households, 0)").alias("priors"),
+def _fit(training: DataFrame, values: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Per held-out fold: each value's households, and the log of how much likelier each value makes each item."""
+    training = training.withColumn("value_no", F.array_position(text_array(values), F.col("known_value")) - 1)
+    weight_by_value = _per_value("IF(value_no = {0}, weight, 0)", values)
+    priors = training.groupBy("held_out").agg(
+        F.sum("weight").alias("all_weight"),
+        weight_by_value.alias("value_weights"),
+        _per_value("IF(value_no = {0}, households, 0)", values).alias("priors"),
     )
-    # How much likelier each value makes an item than it is overall, as a logarithm.
-    evidence = materialize(
-        training.groupBy("fold_no", "item")
-        .agg(F.sum("weight").alias("item_weight"), per_value("IF(value_no = {0}, weight, 0)").alias("item_weights"))
-        .join(folds, "fold_no")
+    evidence = (
+        training.groupBy("held_out", "item")
+        .agg(F.sum("weight").alias("item_weight"), weight_by_value.alias("item_weights"))
+        .join(priors, "held_out")
         .selectExpr(
-            "fold_no",
+            "held_out",
             "item",
             f"""zip_with(item_weights, value_weights, (of_item, of_value) ->
-                ln((of_item * fold_weight / item_weight + {_SMOOTHING_LINES}) / (of_value + {_SMOOTHING_LINES}))
+                ln((of_item * all_weight / item_weight + {_SMOOTHING_LINES}) / (of_value + {_SMOOTHING_LINES}))
             ) AS evidence""",
         )
     )
-    odds_against_best = F.expr("aggregate(scores, 0D, (sum, score) -> sum + nvl(exp(score - best), 0))")
-    return (
-        lookup(bought, evidence, ["fold_no", "item"], "left")
-        .groupBy("household_key", "fold_no", "known_value")
-        .agg(per_value("weight * evidence[{0}]").alias("evidence"))
-        .join(F.broadcast(folds), "fold_no", "left")
-        .withColumn("scores", F.expr("zip_with(evidence, priors, (seen, prior) -> seen + ln(prior))"))
-        .withColumn("best", F.array_max("scores"))
-        .select(
-            "household_key",
-            "fold_no",
-            "known_value",
-            F.get(text_array(values), F.expr("int(array_position(scores, best)) - 1")).alias("predicted_value"),
-            F.try_divide(F.lit(1), odds_against_best).alias("confidence"),
-        )
-    )
+    return priors, evidence
+
+
+def _per_value(summand: str, values: list[str]) -> Column:
+    """An array with a sum for each known value; ``{0}`` in the summand stands for the value's index."""
+    return F.array(*(total(summand.format(index)) for index in range(len(values)))).cast("array<double>")

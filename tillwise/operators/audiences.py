@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.campaigns import mailing_lists
 from tillwise.operators.coupons import NEEDS_WINBACK, with_redemption_profile
 from tillwise.operators.ordering import with_position
+from tillwise.sources.storage import materialize
 
 
 def campaign_audience(scores: DataFrame, targets: DataFrame, mailings: DataFrame) -> DataFrame:
@@ -20,12 +21,14 @@ def campaign_audience(scores: DataFrame, targets: DataFrame, mailings: DataFrame
         .select("segment", "offer.*")
     )
     mailed = mailing_lists(mailings).withColumnsRenamed({"campaign": "model_campaign", "exposed": "mailed_before_flag"})
+    # Filtering on the stored label keeps Spark from inlining every scoring rule into one huge condition.
+    strategies = materialize(scores.select("household_key", "segment", "deal_strategy_recommendation"))
     # There is at most one offer per segment.
     return (
-        scores.where("deal_strategy_recommendation != 'Stop Subsidy'")
+        strategies.where("deal_strategy_recommendation != 'Stop Subsidy'")
         .join(F.broadcast(offers), "segment")
         .join(mailed, ["model_campaign", "household_key"], "left")
-        .select("household_key", "segment", "deal_strategy_recommendation", *offers.columns[1:], "mailed_before_flag")
+        .select(*strategies.columns, *offers.columns[1:], "mailed_before_flag")
         .fillna(False, ["mailed_before_flag"])
     )
 

@@ -40,6 +40,7 @@ def weekly_gap(study: CampaignStudy, margin_weeks: int = 8) -> DataFrame:
     windows = study.windows.selectExpr(
         "campaign",
         "start_day",
+        "end_day",
         f"start_day - 7 * {margin_weeks} AS from_day",
         f"start_day + 7 * ({last_week}) + 6 AS to_day",
     )
@@ -76,9 +77,6 @@ def halo_effect(study: CampaignStudy, products: DataFrame) -> DataFrame:
     This covers every line for every running campaign. Only exposed households' lines are joined to campaigns;
     the controls' sales are what is left of the daily product totals.
     """
-    treated = lookup(lookup(study.lines, study.mailed, "household_key"), study.windows, "campaign").where(
-        "day_no BETWEEN from_day AND to_day"
-    )
     window_days = study.windows.withColumn(
         "day_no", F.explode(integers(f"greatest(from_day, {study.first_day})", "to_day"))
     )
@@ -88,7 +86,7 @@ def halo_effect(study: CampaignStudy, products: DataFrame) -> DataFrame:
     promoted_commodities = materialize(
         study.promoted.join(commodities, "product_id").select("campaign", "commodity_desc").distinct()
     )
-    sold = lookup(_split_by_period(stack([treated, everyone])), commodities, "product_id", "left")
+    sold = lookup(_split_by_period(stack([study.mailed_lines(), everyone])), commodities, "product_id", "left")
     for flag, members in (("is_promoted", study.promoted), ("is_substitute", promoted_commodities)):
         sold = lookup(sold, members.withColumn(flag, F.lit(True)), members.columns, "left")
 

@@ -1,13 +1,11 @@
 """How far a campaign's estimate can be trusted: intervals, and comparison with similar controls."""
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money, ratio, total
+from tillwise.functions.arithmetic import money, ratio, total, totals
 from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.households import daily_totals, with_totals_before
 from tillwise.operators.joins import spread
@@ -15,8 +13,10 @@ from tillwise.sources.storage import materialize
 
 Z_95 = 1.96
 
-# Households that one task resamples at a time, and the width of a band of prior spend, in cents.
-_RESAMPLED_BLOCK = 4096
+_COHORT = ["campaign", "exposed"]
+# At most about this many households are resampled in one piece.
+_BUYERS_PER_BLOCK = 16_384
+# The width of a band of prior spend, and so the most spend levels that one window has to sort.
 _BAND_CENTS = 4096
 
 
@@ -71,28 +71,57 @@ def lift_bootstrap(study: CampaignStudy, resamples: int = 500, seed: int = 0) ->
     and only their weighted sums are shuffled. Households with equal changes, such as all inactive ones, share
     one draw. Each block seeds its own generator, which makes the result independent of the partitioning.
     """
-    cohort = ["campaign", "exposed"]
     scope = materialize(study.scope.where("exposed_households > 1 AND control_households > 1"))
+    # Decimal sums don't depend on the order in which blocks arrive. A resample that empties a cohort is void.
+    exposed_mean, control_mean = (
+        F.try_divide(total("CAST(change AS DECIMAL(28, 10))", rows).cast("double"), total("households", rows))
+        for rows in ("exposed", "NOT exposed")
+    )
+    resampled = "IF(resample_no > 0, revenue, NULL)"
+    mean = "aggregate(revenues, 0D, (sum, x) -> sum + x) / size(revenues)"
+    squared_deviations = "aggregate(revenues, 0D, (sum, x) -> sum + (x - mean) * (x - mean))"
+    return (
+        _resampled_sums(_change_counts(study, scope), study.buyer_count, resamples, seed)
+        .groupBy("campaign", "resample_no")
+        .agg((exposed_mean - control_mean).alias("estimate"))
+        .join(scope, "campaign")
+        .withColumn("revenue", F.expr("estimate * exposed_households"))
+        .groupBy("campaign")
+        .agg(
+            F.min_by("revenue", "resample_no").alias("incremental_revenue"),
+            F.expr(f"percentile({resampled}, array(0.025, 0.975)) AS bounds"),
+            F.expr(f"sort_array(collect_list({resampled})) AS revenues"),
+        )
+        .withColumn("mean", F.expr(mean))
+        .selectExpr(
+            "campaign",
+            "incremental_revenue",
+            f"sqrt(try_divide({squared_deviations}, size(revenues) - 1)) AS std_error",
+            "bounds[0] AS ci_low",
+            "bounds[1] AS ci_high",
+        )
+    )
+
+
+def _change_counts(study: CampaignStudy, scope: DataFrame) -> DataFrame:
+    """The number of ``households`` with each ``change`` in each cohort of the campaigns in ``scope``."""
     # Every household starts at zero; an active one is then moved from there to its change.
     everyone = scope.selectExpr(
         "campaign",
         "stack(2, true, 0D, exposed_households, false, 0D, control_households) AS (exposed, change, households)",
     )
-    moved = study.changes().selectExpr(*cohort, "stack(2, change, 1L, 0D, -1L) AS (change, households)")
-    blocks = math.ceil(study.buyer_count / _RESAMPLED_BLOCK) or 1
-    values = (
-        everyone.unionByName(moved)
-        .groupBy(*cohort, "change")
-        .agg(F.sum("households").alias("households"))
-        .where("households > 0")
-        .withColumn("stream", F.xxhash64(F.lit(seed), *cohort, F.pmod(F.xxhash64("change"), F.lit(blocks))))
-    )
+    moved = study.changes().selectExpr(*_COHORT, "stack(2, change, 1L, 0D, -1L) AS (change, households)")
+    return everyone.unionByName(moved).groupBy(*_COHORT, "change").agg(*totals("households")).where("households > 0")
+
+
+def _resampled_sums(counts: DataFrame, buyer_count: int, resamples: int, seed: int) -> DataFrame:
+    """Each block's drawn ``households`` and their total ``change`` per resample. Resample 0 is the sample itself."""
 
     def resample(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        campaign, exposed, stream = key
+        campaign, exposed, block_seed = key
         block = block.sort_values("change")
         households = block["households"].to_numpy()
-        draws = np.random.default_rng(int(stream) % 2**64).poisson(households, (resamples, len(block)))
+        draws = np.random.default_rng(int(block_seed) % 2**64).poisson(households, (resamples, len(block)))
         weights = np.vstack([households, draws])
         return pd.DataFrame(
             {
@@ -104,39 +133,10 @@ def lift_bootstrap(study: CampaignStudy, resamples: int = 500, seed: int = 0) ->
             }
         )
 
-    # Resample 0 is the sample itself. Decimal sums don't depend on the order in which blocks arrive.
-    exposed_mean, control_mean = (
-        ratio(total("CAST(change AS DECIMAL(28,10))", rows).cast("double"), total("households", rows))
-        for rows in ("exposed", "NOT exposed")
-    )
-    estimates = (
-        spread(values, "stream")
-        .groupBy(*cohort, "stream")
-        .applyInPandas(resample, "campaign long, exposed boolean, resample_no int, households long, change double")
-        .groupBy("campaign", "resample_no")
-        .agg((exposed_mean - control_mean).alias("estimate"))
-        .groupBy("campaign")
-        .agg(
-            F.expr("max(estimate) FILTER (WHERE resample_no = 0) AS estimate"),
-            F.expr("sort_array(collect_list(estimate) FILTER (WHERE resample_no > 0)) AS resampled"),
-        )
-        .withColumn("mean", F.expr("aggregate(resampled, 0D, (sum, x) -> sum + x) / size(resampled)"))
-    )
-
-    def percentile(share: float) -> Column:
-        below, weight = divmod(share * (resamples - 1), 1)
-        neighbours = [F.col("resampled")[min(int(below) + step, resamples - 1)] for step in (0, 1)]
-        return neighbours[0] + weight * (neighbours[1] - neighbours[0])
-
-    squared_deviations = F.expr("aggregate(resampled, 0D, (sum, x) -> sum + (x - mean) * (x - mean))")
-    per_household = {
-        "incremental_revenue": F.col("estimate"),
-        "std_error": F.sqrt(ratio(squared_deviations, F.lit(resamples - 1))),
-        "ci_low": percentile(0.025),
-        "ci_high": percentile(0.975),
-    }
-    return estimates.join(scope, "campaign").select(
-        "campaign", *((figure * F.col("exposed_households")).alias(name) for name, figure in per_household.items())
+    block_no = F.pmod(F.xxhash64("change"), F.lit(buyer_count // _BUYERS_PER_BLOCK + 1))
+    blocks = spread(counts.withColumn("block_seed", F.xxhash64(F.lit(seed), *_COHORT, block_no)), "block_seed")
+    return blocks.groupBy(*_COHORT, "block_seed").applyInPandas(
+        resample, "campaign long, exposed boolean, resample_no int, households long, change double"
     )
 
 

@@ -141,9 +141,16 @@ class CampaignStudy:
 
     def promoted_lines(self, windows: DataFrame | None = None) -> DataFrame:
         """Each line once per campaign that promotes its product and whose ``from_day`` to ``to_day`` it is in."""
-        windows = self.windows if windows is None else windows
-        by_campaign = lookup(self.lines, self.promoted, "product_id")
-        return lookup(by_campaign, windows, "campaign").where("day_no BETWEEN from_day AND to_day")
+        return self._lines_in_window(self.promoted, "product_id", self.windows if windows is None else windows)
+
+    def mailed_lines(self) -> DataFrame:
+        """Each line, of any product, once per campaign that lists its household and whose windows it is in."""
+        return self._lines_in_window(self.mailed, "household_key", self.windows)
+
+    def _lines_in_window(self, listed: DataFrame, key: str, windows: DataFrame) -> DataFrame:
+        # The windows join the short side first, so a line is checked against them before it is ever copied.
+        dated = listed.join(windows.select("campaign", "start_day", "end_day", "from_day", "to_day"), "campaign")
+        return lookup(self.lines, dated, key, sized_like=listed).where("day_no BETWEEN from_day AND to_day")
 
     def with_exposure(self, lines: DataFrame) -> DataFrame:
         """Add ``exposed`` to rows that have a campaign and a household, however many rows each pair has."""

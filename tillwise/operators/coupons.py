@@ -152,11 +152,12 @@ def with_retention(history: DataFrame) -> DataFrame:
 def with_coupon_scores(households: DataFrame) -> DataFrame:
     """Add every coupon figure and the deal strategy to a scored ``coupon_history``.
 
-    The strategy is decided on exact values; doubles are then rounded to six places.
+    The strategy is decided on exact values; quotients are then rounded to six places.
     """
     strategy = first_match(HOUSEHOLD_STRATEGY_RULES, OTHER_HOUSEHOLD_STRATEGY)
     figures = with_deal_profile(with_retention(households))
-    return round_doubles(figures.withColumn("deal_strategy_recommendation", strategy), 6)
+    quotients = ("coupon_dependency_ratio", "deal_dependency_ratio", "subsidy_efficiency", "avg_basket_value")
+    return round_doubles(figures.withColumn("deal_strategy_recommendation", strategy), 6, quotients)
 
 
 def household_scores(households: DataFrame) -> DataFrame:

@@ -38,13 +38,14 @@ def segment_sales_cube(lines: DataFrame, products: DataFrame, households: DataFr
     for counted, key in (("households", "household_key"), ("baskets", "basket_id")):
         parts.append(sold.groupBy(key).agg(F.collect_set("cell").alias("cells"), F.lit(1).alias(counted)))
 
+    subtotals = ", ".join(f"transform(cells, part -> part & {mask})" for mask in _subtotal_masks())
     sales = [money(total(amount)).alias(name) for name, amount in _SALES.items()]
     segment, department, period = map(_field, _FIELDS)
     letters = F.concat_ws("", F.when(segment > 0, "S"), F.when(department > 0, "D"), F.when(period > 0, "P"))
     return (
         stack(parts)
-        .withColumn("mask", F.explode(F.lit(_subtotal_masks())))
-        .withColumn("cell", F.expr("explode_outer(array_distinct(transform(cells, part -> part & mask)))"))
+        .withColumn("subtotals", F.expr(f"array_distinct(concat({subtotals}))"))
+        .withColumn("cell", F.explode_outer("subtotals"))
         .groupBy("cell")
         .agg(*totals("households", "baskets"), *sales)
         .select(

@@ -1,7 +1,6 @@
 """Inspect, validate and type delivered CSV files, and work out what they change in a stored table."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +18,7 @@ _LINES_PER_TASK = 1000
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's ``lines``, header, required and missing columns, and ``status``."""
-    required = F.coalesce(
-        *(
-            F.when(F.col("source_table") == name, F.lit(list(schema.required)))
-            for name, schema in ANALYSIS_INPUTS.items()
-        )
-    )
+    required = _declared(lambda schema: list(schema.required))
     status = first_match(
         [
             ("required_columns IS NULL", "unknown_source"),
@@ -83,9 +77,16 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     field = "element_at(fields, field_no)"
     values = f"transform(field_numbers, field_no -> IF({field} IN {NULL_WORDS}, NULL, {field}))"
-    reason = F.when(F.col("line_no") == 0, F.expr("nullif(status, 'ok')")).when(F.isnull("values"), "bad_shape")
-    for name, schema in ANALYSIS_INPUTS.items():
-        reason = reason.when(F.col("source_table") == name, _value_fault(schema))
+    kinds = _declared(lambda schema: list(schema.required.values()))
+    filled = _declared(lambda schema: [name in schema.filled for name in schema.required])
+    line_fault = first_match(
+        [
+            ("values IS NULL", "bad_shape"),
+            (F.array_max(F.zip_with("values", kinds, is_bad_number)), "bad_number"),
+            (F.array_max(F.zip_with("values", filled, lambda value, must: must & value.isNull())), "missing_value"),
+        ]
+    )
+    reason = F.when(F.col("line_no") == 0, F.expr("nullif(status, 'ok')")).otherwise(line_fault)
     # Stretches of lines are dealt out afresh, so that one very large file is checked by many tasks.
     return (
         spread(entries, "file_id", "stretch")
@@ -104,11 +105,10 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _value_fault(schema: TableSchema) -> Column:
-    fields = {name: F.get("values", index) for index, name in enumerate(schema.required)}
-    bad_numbers = [is_bad_number(fields[name], kind) for name, kind in schema.required.items() if kind != "string"]
-    missing = [fields[name].isNull() for name in schema.filled]
-    return first_match([(reduce(or_, bad_numbers), "bad_number"), (reduce(or_, missing), "missing_value")])
+def _declared(describe: Callable[[TableSchema], list]) -> Column:
+    """A list drawn from the schema of each row's ``source_table``; null for an unknown table."""
+    table = F.col("source_table")
+    return F.coalesce(*(F.when(table == name, F.lit(describe(schema))) for name, schema in ANALYSIS_INPUTS.items()))
 
 
 def rejections(checked: DataFrame) -> DataFrame:

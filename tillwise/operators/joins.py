@@ -13,21 +13,29 @@ _MAX_HOT_KEYS = 1000
 _PIECES_PER_TASK = 32
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
     """Join many ``facts`` per key to few ``dimension`` rows per key: inner, left, semi or anti.
 
     The dimension is broadcast if it is within the session's broadcast threshold. Otherwise the join shuffles,
     with the facts of each hot key cut into pieces and that key's dimension rows copied to every piece. A piece
     is made of whole input partitions, so the balance is better the more of them there are.
+
+    Spark can't estimate the size of a join. For such a dimension, ``sized_like`` is a frame with no fewer rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if sized_like is None else sized_like):
         return facts.join(F.broadcast(dimension), keys, how)
 
     # Both sides hash the key as the same types, so they agree on which keys are hot.
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    hot_keys = {} if facts.isStreaming else _pieces_of_hot_keys(facts, key_hash)
+    hot_keys = _pieces_of_hot_keys(facts, key_hash)
     if not hot_keys:
         return facts.join(dimension, keys, how)
 
@@ -51,7 +59,8 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` without later coalescing, for rows that are small but costly to process."""
-    return frame.repartition(shuffle_partitions(frame), *keys)
+    # With the usual count, Spark would drop this as redundant after a shuffle by the same keys, and coalesce that.
+    return frame.repartition(2 * shuffle_partitions(frame), *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,9 +8,11 @@ from tillwise.functions.rules import first_match
 from tillwise.operators.campaigns import MEMBER, campaign_entries, mailing_lists
 from tillwise.operators.joins import lookup, spread
 from tillwise.operators.lines import with_amounts
+from tillwise.sources.storage import materialize
 
 COUPON = ["campaign", "coupon_upc"]
 REDEMPTION = ["household_key", "day_no", "coupon_upc", "campaign"]
+PURCHASE = ["household_key", "day_no", "product_id"]
 
 _COPIES_PER_TASK = 100_000
 
@@ -35,9 +37,8 @@ def backing_purchases(
         .withColumn("purchase_day", F.expr(f"explode(sequence(day_no - {days_back}, day_no))"))
     )
     visit = ["household_key", "purchase_day"]
-    near_redemption = lookup(
-        purchases.withColumnRenamed("day_no", "purchase_day"), redeemed.select(*visit).distinct(), visit, "left_semi"
-    )
+    dated = purchases.withColumnRenamed("day_no", "purchase_day")
+    near_redemption = materialize(lookup(dated, redeemed.select(*visit).distinct(), visit, "left_semi"))
     return lookup(lookup(near_redemption, covered_products(coupons), "product_id"), redeemed, [*visit, *COUPON])
 
 
@@ -54,8 +55,9 @@ def coupon_performance(
         .groupBy(*COUPON)
         .agg(F.sum("count").alias("redemptions"), F.count("exposed").alias("redeeming_households"))
     )
+    purchases = with_amounts(lines).select(*PURCHASE, "sales_cents", "coupon_discount_cents")
     sales = (
-        backing_purchases(with_amounts(lines), redemptions, coupons)
+        backing_purchases(purchases, redemptions, coupons)
         .groupBy(*COUPON)
         .agg(
             money(total("sales_cents")).alias("redeemed_sales"),
@@ -79,11 +81,12 @@ def audit_redemptions(
 ) -> DataFrame:
     """Every redemption row with a ``verdict``. Of equal valid rows, all but one are a ``duplicate``."""
     codes = covered_products(coupons).selectExpr(*COUPON, "true AS is_issued").distinct()
-    backed = backing_purchases(lines, redemptions, coupons).selectExpr(*REDEMPTION, "true AS is_backed").distinct()
-    distinct = redemptions.groupBy(*REDEMPTION).agg(F.count("*").alias("copies")).join(backed, REDEMPTION, "left")
+    backing = backing_purchases(lines.select(*PURCHASE), redemptions, coupons)
+    distinct = redemptions.groupBy(*REDEMPTION).agg(F.count("*").alias("copies"))
     distinct = lookup(distinct, campaign_entries(descriptions), "campaign", "left")
     distinct = lookup(distinct, codes, COUPON, "left")
     distinct = lookup(distinct, mailing_lists(mailings), MEMBER, "left")
+    distinct = distinct.join(backing.selectExpr(*REDEMPTION, "true AS is_backed").distinct(), REDEMPTION, "left")
 
     verdict = first_match(
         [

@@ -27,21 +27,25 @@ def changed_scores(
     """
     lines, redemptions = (rows.where(F.col("load_day") <= load_day) for rows in (lines, redemptions))
     if covered_day is None:
-        history = coupon_history(lines, redemptions)
-    else:
-        arrivals = stack([lines, redemptions]).where(F.col("load_day") > covered_day)
-        touched = materialize(arrivals.select("household_key").distinct())
-        redone = coupon_history(lookup(lines, touched, "household_key", "left_semi"), redemptions)
-        history = redone.unionByName(stored.select("history.*").join(touched, "household_key", "left_anti"))
-
-    columns = [*COUPON_HOUSEHOLD_SCORES.columns, "history"]
-    row = f"struct({', '.join(columns)})"
+        return _scored(coupon_history(lines, redemptions), load_day)
+
+    arrivals = stack([lines, redemptions]).where(F.col("load_day") > covered_day)
+    touched = materialize(arrivals.select("household_key").distinct())
+    redone = coupon_history(lookup(lines, touched, "household_key", "left_semi"), redemptions)
+    kept = stored.select("history.*").join(touched, "household_key", "left_anti")
+    # Every other score follows from these three.
+    basis = "struct(history, segment, recency_days)"
     return (
-        with_coupon_scores(score_households(history))
-        .withColumn("history", F.struct(*history.columns))
-        .join(stored.selectExpr("household_key", f"{row} AS stored"), "household_key", "left")
-        .where(f"NOT stored <=> {row}")
-        .select(*columns, F.lit(load_day).alias("load_day"))
+        _scored(redone.unionByName(kept), load_day)
+        .join(stored.selectExpr("household_key", f"{basis} AS stored"), "household_key", "left")
+        .where(f"NOT stored <=> {basis}")
+        .drop("stored")
+    )
+
+
+def _scored(history: DataFrame, load_day: int) -> DataFrame:
+    return with_coupon_scores(score_households(history)).selectExpr(
+        *COUPON_HOUSEHOLD_SCORES.columns, f"struct({', '.join(history.columns)}) AS history", f"{load_day} AS load_day"
     )
 
 

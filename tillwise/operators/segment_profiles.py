@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, round_doubles, total
+from tillwise.functions.arrays import nested_literal
 from tillwise.functions.formatting import json_string
 from tillwise.operators.ordering import exact_quantiles
 from tillwise.operators.segmentation import SCORES, with_customer_metrics
@@ -102,10 +103,7 @@ def panel_weights(households: DataFrame, demographics: DataFrame, sweeps: int =
         for score in SCORES:
             represented = (panel["weight"] * panel["surveyed"]).groupby(panel[score]).transform("sum")
             panel["weight"] *= targets[score] / represented
-    weights = F.map_from_arrays(
-        F.lit(panel["rfm_score"].tolist()).cast("array<string>"),
-        F.lit(panel["weight"].tolist()).cast("array<double>"),
-    )
+    weights = nested_literal(dict(zip(panel["rfm_score"], panel["weight"])), "map<string, double>")
     return flagged.where("surveyed").select(
         "household_key", "segment", weights[F.col("rfm_score")].alias("weight")
     )

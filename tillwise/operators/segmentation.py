@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money
+from tillwise.functions.arrays import nested_literal
 from tillwise.functions.rules import first_match
 from tillwise.operators.households import household_totals
 from tillwise.operators.lines import with_amounts
@@ -140,9 +141,14 @@ def _quintile_boundaries(totals: DataFrame, snapshot: str) -> list[Row]:
 
 def _quintile_scores(boundaries: list[Row], snapshot: str) -> dict[str, Column]:
     """Each score as one plus the number of its snapshot's boundary households that a household outranks."""
-    outranks = defaultdict(list)
-    for row in boundaries:
-        measure = _RANKED_BY[row.score]
-        is_above = f"{measure} > {row.value} OR {measure} = {row.value} AND household_key > {row.tiebreak}"
-        outranks[row.score].append(f"int({snapshot} = {row.snapshot} AND ({is_above}))")
-    return {score: F.expr(" + ".join(["1", *outranks[score]])) for score in SCORES}
+
+    def score_of(score: str) -> Column:
+        by_snapshot = defaultdict(list)
+        for row in boundaries:
+            if row.score == score:
+                by_snapshot[row.snapshot].append({"value": row.value, "key": row.tiebreak})
+        cuts = nested_literal(by_snapshot, "map<string, array<struct<value bigint, key bigint>>>")
+        own = F.expr(f"struct(bigint({_RANKED_BY[score]}) AS value, household_key AS key)")
+        return 1 + F.size(F.filter(cuts[F.expr(f"string({snapshot})")], lambda cut: own > cut))
+
+    return {score: score_of(score) for score in SCORES}

@@ -1,87 +1,123 @@
-"""Backfills: replay the input tables through a streaming job, and return what it has built.
+"""Streaming jobs, each run until it has caught up with its feeds.
 
-To follow live feeds, and to resume after a stop, use the job classes in ``tillwise.streaming`` directly.
+A job follows the Parquet files in ``feed_dir/TABLE/``, or without a ``feed_dir`` replays the tables of ``input_dir``.
+Its checkpoint and stored tables lie in ``output_dir``; running it again with that folder resumes where it stopped.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans.campaigns import STUDY_INPUTS
 from tillwise.session import concurrently
 from tillwise.sources.inputs import read_input, read_inputs
-from tillwise.sources.storage import scratch_folder
+from tillwise.sources.storage import child, output_folder
 from tillwise.streaming.baskets import CommodityPairs
 from tillwise.streaming.coupons import PostCouponRetention, RedemptionMatch
-from tillwise.streaming.feeds import replay
-from tillwise.streaming.landing import DailySales, TransactionLanding
+from tillwise.streaming.daily import CampaignMonitor, DailySales
+from tillwise.streaming.feeds import open_feed, replay
+from tillwise.streaming.households import HouseholdRfm
+from tillwise.streaming.landing import TransactionLanding
 from tillwise.streaming.lapses import LapseAlerts
-from tillwise.streaming.totals import CampaignMonitor, HouseholdRfm
 
 _SALE = ("household_key", "day_no", "sales_value")
 _DISCOUNTS = ("retail_disc", "coupon_disc", "coupon_match_disc")
 
 
-def stream_transaction_landing(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_transaction_landing(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Land the purchase stream in a table, without the lines that were sent more than once."""
-    lines = read_input(spark, input_dir, "transaction_data")
-    return TransactionLanding(spark, scratch_folder(spark)).catch_up(_purchases(lines, *lines.columns))
+    feeds = _Feeds.of("transaction_landing", spark, input_dir, output_dir, feed_dir)
+    return TransactionLanding(spark, feeds.job_folder).catch_up(feeds.purchases("*"))
 
 
-def stream_daily_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep sales, households and baskets per day and department current."""
-    lines, products = read_inputs(spark, input_dir, "transaction_data", "product")
-    feed = _purchases(lines, *_SALE, *_DISCOUNTS, "basket_id", "product_id", "load_day")
-    return DailySales(spark, scratch_folder(spark), products).catch_up(feed)
+    feeds = _Feeds.of("daily_sales", spark, input_dir, output_dir, feed_dir)
+    job = DailySales(spark, feeds.job_folder, read_input(spark, input_dir, "product"))
+    return job.catch_up(feeds.purchases(*_SALE, *_DISCOUNTS, "basket_id", "product_id", "load_day"))
 
 
-def stream_household_rfm(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_household_rfm(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep each household's recency, frequency and spend current, and segment from them."""
-    lines = read_input(spark, input_dir, "transaction_data")
-    return HouseholdRfm(spark, scratch_folder(spark)).catch_up(_purchases(lines, *_SALE, "basket_id"))
+    feeds = _Feeds.of("household_totals", spark, input_dir, output_dir, feed_dir)
+    return HouseholdRfm(spark, feeds.job_folder).catch_up(feeds.purchases(*_SALE, "basket_id"))
 
 
-def stream_campaign_monitor(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_campaign_monitor(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Follow running campaigns day by day."""
-    lines, *campaign_tables = read_inputs(spark, input_dir, *STUDY_INPUTS)
-    job, feed = concurrently(
+    feeds = _Feeds.of("campaign_monitor", spark, input_dir, output_dir, feed_dir)
+    campaign_tables = read_inputs(spark, input_dir, "campaign_desc", "campaign_table", "coupon")
+    job, purchases = concurrently(
         spark,
-        lambda: CampaignMonitor(spark, scratch_folder(spark), *campaign_tables),
-        lambda: _purchases(lines, *_SALE, *_DISCOUNTS, "product_id"),
+        lambda: CampaignMonitor(spark, feeds.job_folder, *campaign_tables),
+        lambda: feeds.purchases(*_SALE, *_DISCOUNTS, "product_id"),
     )
-    return job.catch_up(feed)
+    return job.catch_up(purchases)
 
 
-def stream_redemption_match(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_redemption_match(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Match the redemption stream to the purchase stream."""
-    lines, redemptions, coupons = read_inputs(spark, input_dir, "transaction_data", "coupon_redempt", "coupon")
-    feeds = _purchases_and_redemptions(lines.select(*_SALE, "product_id"), redemptions)
-    return RedemptionMatch(spark, scratch_folder(spark), coupons).catch_up(*feeds)
+    feeds = _Feeds.of("redemption_match", spark, input_dir, output_dir, feed_dir)
+    job = RedemptionMatch(spark, feeds.job_folder, read_input(spark, input_dir, "coupon"))
+    return job.catch_up(*feeds.purchases_and_redemptions(*_SALE, "product_id"))
 
 
-def stream_post_coupon_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_post_coupon_retention(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep each coupon user's spend around its first redemption current."""
-    lines, redemptions = read_inputs(spark, input_dir, "transaction_data", "coupon_redempt")
-    feeds = _purchases_and_redemptions(lines.select(*_SALE, *_DISCOUNTS, "basket_id"), redemptions)
-    return PostCouponRetention(spark, scratch_folder(spark)).catch_up(*feeds)
+    feeds = _Feeds.of("coupon_retention", spark, input_dir, output_dir, feed_dir)
+    job = PostCouponRetention(spark, feeds.job_folder)
+    return job.catch_up(*feeds.purchases_and_redemptions(*_SALE, *_DISCOUNTS, "basket_id"))
 
 
-def stream_commodity_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_commodity_pairs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Keep commodity pair counts and lift current."""
-    lines, products = read_inputs(spark, input_dir, "transaction_data", "product")
-    feed = _purchases(lines, "basket_id", "product_id")
-    return CommodityPairs(spark, scratch_folder(spark), products).catch_up(feed)
+    feeds = _Feeds.of("commodity_pairs", spark, input_dir, output_dir, feed_dir)
+    job = CommodityPairs(spark, feeds.job_folder, read_input(spark, input_dir, "product"))
+    return job.catch_up(feeds.purchases("basket_id", "product_id"))
 
 
-def stream_lapse_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_lapse_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Raise an alert when a household goes 90 days without buying, and close it when the household returns."""
-    lines = read_input(spark, input_dir, "transaction_data")
-    return LapseAlerts(spark, scratch_folder(spark)).catch_up(_purchases(lines, *_SALE))
-
-
-def _purchases(lines: DataFrame, *columns: str) -> DataFrame:
-    return replay(lines.select(*columns), "transaction_data")
-
-
-def _purchases_and_redemptions(lines: DataFrame, redemptions: DataFrame) -> list[DataFrame]:
-    return concurrently(
-        lines.sparkSession, lambda: replay(lines, "transaction_data"), lambda: replay(redemptions, "coupon_redempt")
-    )
+    feeds = _Feeds.of("lapse_alerts", spark, input_dir, output_dir, feed_dir)
+    return LapseAlerts(spark, feeds.job_folder).catch_up(feeds.purchases(*_SALE))
+
+
+@dataclass(frozen=True)
+class _Feeds:
+    spark: SparkSession
+    input_dir: str
+    job_folder: str
+    feed_dir: str | None
+
+    @classmethod
+    def of(cls, job: str, spark: SparkSession, input_dir: str, output_dir: str | None, feed_dir: str | None):
+        return cls(spark, input_dir, child(output_folder(spark, output_dir), job), feed_dir)
+
+    def purchases(self, *needed_columns: str) -> DataFrame:
+        return self._open("transaction_data", *needed_columns)
+
+    def purchases_and_redemptions(self, *needed_columns: str) -> list[DataFrame]:
+        return concurrently(
+            self.spark, lambda: self.purchases(*needed_columns), lambda: self._open("coupon_redempt", "*")
+        )
+
+    def _open(self, table: str, *needed_columns: str) -> DataFrame:
+        if self.feed_dir:
+            return open_feed(self.spark, child(self.feed_dir, table), table)
+        rows = read_input(self.spark, self.input_dir, table).select(*needed_columns)
+        return replay(rows, table, child(self.job_folder, "replay", table))

@@ -14,15 +14,16 @@ def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
+def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
     """Stream an input table's rows in several batches and in stored order, to backfill a streaming job.
 
-    Columns that ``rows`` leaves out are null in the stream.
+    The rows are filed into ``folder`` once, so that a stopped job finds the same files again. Columns that ``rows``
+    leaves out are null in the stream.
     """
     spark = rows.sparkSession
-    folder = storage.scratch_folder(spark)
-    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    if not storage.is_complete(spark, folder):
+        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+        storage.marked_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
     files = [name for name in storage.list_names(spark, folder) if name.endswith(".parquet")]
     # A file stream takes the oldest files first.
     for sequence_no, name in enumerate(files, start=1):

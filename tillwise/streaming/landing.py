@@ -1,15 +1,13 @@
-"""Jobs that must recognise every row they have seen before: landing the purchases, and daily distinct counts.
+"""Land the purchase stream, dropping lines that the tills sent more than once.
 
-Such memory is as large as the purchases themselves, so it lives in Parquet and not in the state store. A copy has
-the same day as its original, so a batch consults only the days that it touches.
+Recognising every earlier line takes a memory as large as the purchases, so the landed table itself serves as that
+memory instead of the state store. A copy has its original's day, so a batch consults only the days it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money, totals
 from tillwise.operators.joins import fits_broadcast, stack
-from tillwise.operators.lines import IS_LATE, with_amounts, with_categories
 from tillwise.sources.schemas import INPUTS
 from tillwise.sources.tables import StoredTable
 from tillwise.streaming.job import StreamJob
@@ -28,66 +26,23 @@ class TransactionLanding(StreamJob):
         return lines.select(*_LINE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        _append_unseen(self.lines, batch, batch_no, _on_days_of(batch), "basket_id")
+        append_unseen(self.lines, batch, batch_no, on_days_of(batch), "basket_id")
 
     def result(self) -> DataFrame:
         return self.lines.read()
 
 
-class DailySales(StreamJob):
-    """Sales, households and baskets per day and department. A late row restates its day."""
-
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
-        super().__init__(spark, folder)
-        self.products = products
-        self.counted = self.table("counted", "day_no int, department string, is_basket boolean, member bigint")
-        self.days = self.table(
-            "days",
-            """day_no int, department string, households bigint, baskets bigint, sales_cents bigint,
-            deal_sales_cents bigint, late_lines bigint""",
-            ["day_no", "department"],
-        )
-
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return with_amounts(lines).selectExpr(
-            "household_key",
-            "basket_id",
-            "day_no",
-            "product_id",
-            "sales_cents",
-            "deal_sales_cents",
-            f"int({IS_LATE}) AS late_lines",
-        )
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        key, touched = self.days.key, _on_days_of(batch)
-        sold = with_categories(batch, self.products)
-        members = sold.selectExpr(*key, "stack(2, false, household_key, true, basket_id) AS (is_basket, member)")
-        newcomers = _append_unseen(self.counted, members, batch_no, touched, "member").selectExpr(
-            *key, "int(NOT is_basket) AS households", "int(is_basket) AS baskets"
-        )
-        so_far = self.days.read(before=batch_no).where(touched)
-        restated = stack([so_far, sold, newcomers]).groupBy(*key).agg(*totals(*so_far.drop(*key).columns))
-        self.days.write(restated, batch_no)
-
-    def result(self) -> DataFrame:
-        return self.days.read().select(
-            *self.days.key,
-            "households",
-            "baskets",
-            money("sales_cents").alias("total_sales"),
-            money("deal_sales_cents").alias("deal_sales"),
-            "late_lines",
-        )
-
-
-def _on_days_of(batch: DataFrame) -> str:
+def on_days_of(batch: DataFrame) -> str:
+    """A condition that holds on the days that the batch has rows for."""
     days = batch.select("day_no").distinct().collect()
     return f"day_no IN ({', '.join(str(row.day_no) for row in days)})" if days else "false"
 
 
-def _append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, on_days: str, selective: str) -> DataFrame:
-    """Append the distinct rows that the table doesn't hold ``on_days``, and return them. Null equals null."""
+def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, on_days: str, selective: str) -> DataFrame:
+    """Append the distinct rows that the table doesn't hold ``on_days``, and return them. Null equals null.
+
+    For a small batch, stored rows whose ``selective`` column matches nothing in it are dropped before the shuffle.
+    """
     stored = table.read(before=batch_no).where(on_days)
     arrived = rows.select("day_no", selective).distinct()
     if fits_broadcast(arrived):
