@@ -63,7 +63,7 @@ def test_frequent_sets_have_no_size_limit(spark, tmp_path):
     assert max(row.item_count for row in found) == 8
 
 
-def test_frequent_pairs_count_baskets_that_span_many_tasks(shuffling_spark):
+def test_frequent_pairs_count_the_largest_baskets_exactly(shuffling_spark):
     rng = random.Random(2)
     contents = [sorted(rng.sample(range(700), size)) for size in (690, 600, 500, 300, 300, 40, 2)]
     lines = [line(1, basket, 1, product) for basket, products in enumerate(contents) for product in [None, *products]]

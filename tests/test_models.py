@@ -206,7 +206,7 @@ def test_imputation_beats_the_commonest_value(spark, sample_dir):
 def test_imputation_does_not_see_its_own_folds_answers(spark, messy_dir, tmp_path):
     tables = all_tables(messy_dir)
     for row in tables["hh_demographic"]:
-        if row["household_key"] % 5 == 0 and row["kid_category_desc"] not in (None, "Unknown"):
+        if row["household_key"] % 5 == 0:
             row["kid_category_desc"] = "Only in fold 0"
     original, altered = (
         predictions.demographic_imputation(spark, folder).where("fold_no = 0").orderBy("household_key").toPandas()
@@ -214,3 +214,16 @@ def test_imputation_does_not_see_its_own_folds_answers(spark, messy_dir, tmp_pat
     )
     assert original["predicted_value"].tolist() == altered["predicted_value"].tolist()
     assert np.allclose(original["confidence"], altered["confidence"])
+
+
+def test_imputation_is_null_only_where_there_is_nothing_to_learn_from(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        transaction_data=[line(household, 1, 1) for household in (0, 1, 5)],
+        hh_demographic=[{"household_key": 0, "kid_category_desc": "One child"}],
+    )
+    assert sorted(map(tuple, predictions.demographic_imputation(spark, folder).collect())) == [
+        (0, 0, "One child", None, None),
+        (1, 1, None, "One child", 1),
+        (5, 0, None, "One child", 1),
+    ]

@@ -3,14 +3,17 @@
 import csv
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, line, write_tables
+from tests.support import assert_as_stated, assert_same_rows, line, write_tables
 from tillwise import cli
-from tillwise.plans import coupons
+from tillwise.plans import coupons, evidence
 from tillwise.sources import extracts, storage
 from tillwise.sources.inputs import InputError, read_input, read_inputs
+from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.tables import StoredTable
 
 
@@ -34,6 +37,12 @@ def test_csv_columns_are_bound_by_name_and_typed(spark, tmp_path):
     ]
 
 
+def test_the_whole_build_gives_the_same_packet_from_csv(spark, sample_dir, tmp_path):
+    for name in ANALYSIS_INPUTS:
+        write_csv(pq.read_table(f"{sample_dir}/{name}.parquet"), tmp_path / f"{name}.csv")
+    assert_as_stated(evidence.evidence_packet(spark, str(tmp_path)), sample_dir, "evidence_packet")
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "product.csv").write_text("product_id\n1\n")
     with pytest.raises(InputError, match="coupon, campaign_desc"):

@@ -22,7 +22,7 @@ def cluster_households(
     departments = department_names(products)
     profiles = materialize(_department_shares(lines, products, departments))
     if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_no", F.lit(1))
+        assigned = profiles.limit(0).withColumn("cluster_no", F.lit(1))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
         model = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3).fit(vectors)

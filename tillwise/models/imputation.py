@@ -24,7 +24,7 @@ def impute_attribute(
 ) -> DataFrame:
     """Each buyer's likeliest value of ``attribute``, by multinomial naive Bayes over the commodities it buys.
 
-    A household with a known value is predicted from the other folds only, which measures the accuracy honestly.
+    A household is predicted from the other folds only, so the known values measure the accuracy honestly.
     The model is nothing but sums, so all folds' models come from a single aggregation.
     """
     known = demographics.select(
@@ -34,7 +34,6 @@ def impute_attribute(
         _item_weights(lines, products)
         .join(known, "household_key", "left")
         .withColumn("fold_no", F.expr(f"int(pmod(household_key, {FOLDS}))"))
-        .withColumn("held_out", F.expr(f"IF(known_value IS NULL, {_NO_FOLD}, fold_no)"))
     )
     training = materialize(
         bought.where("known_value IS NOT NULL")
@@ -42,8 +41,11 @@ def impute_attribute(
         .agg(*totals("weight", "households"))
         .withColumn("held_out", F.expr(f"explode(array_remove(sequence({_NO_FOLD}, {FOLDS - 1}), fold_no))"))
     )
-    values = sorted(training.agg(F.collect_set("known_value")).first()[0])
+    values, folds = training.agg(F.sort_array(F.collect_set("known_value")), F.collect_set("fold_no")).first()
     priors, evidence = _fit(training, values)
+    # If a single fold has all the known values, its other households have nothing else to learn from.
+    needs_own_fold = F.isnull("known_value") & F.lit(len(folds) == 1)
+    bought = bought.withColumn("held_out", F.when(needs_own_fold, _NO_FOLD).otherwise(F.col("fold_no")))
 
     relative_odds = F.expr("aggregate(scores, 0D, (sum, score) -> sum + nvl(exp(score - best), 0))")
     # There is one row of priors per fold.

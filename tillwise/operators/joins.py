@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import shuffle_partitions
+
 _PROBED_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
 # Pieces land on tasks by hash, so a hot key needs many per task's worth of rows to spread evenly.
@@ -47,20 +49,22 @@ def lookup(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The ``stored`` rows, less those that a small ``batch`` has no key for, so that they need not be shuffled."""
+    wanted = batch.select(*keys).distinct()
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else stored
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` without later coalescing, for rows that are small but costly to process."""
     # With the usual count, Spark would drop this as redundant after a shuffle by the same keys, and coalesce that.
-    return frame.repartition(2 * shuffle_partitions(frame), *keys)
+    return frame.repartition(2 * shuffle_partitions(frame.sparkSession), *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,5 +76,5 @@ def _pieces_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
     """How many pieces each hot key needs, judged by a sample. A wrong guess affects balance, never the result."""
     probe = facts.selectExpr(f"{key_hash} AS key").sample(_PROBED_SHARE, seed=0)
     rows_by_key = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    rows_per_piece = max(rows_by_key.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(facts)), 1)
+    rows_per_piece = max(rows_by_key.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)), 1)
     return {key: math.ceil(rows / rows_per_piece) for key, rows in rows_by_key.items() if rows > rows_per_piece}

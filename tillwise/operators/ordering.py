@@ -29,7 +29,7 @@ def exact_quantiles(
     ``fraction * (size - 1)``.
 
     A sketch brackets each wanted rank. A second pass counts the rows below the bracket and sorts only the
-    narrow slice inside it, so the frame is scanned twice and never shuffled.
+    narrow slice inside it, so the frame is scanned twice and little of it is shuffled.
     """
     # The tiebreak, squeezed into (-0.5, 0.5), lets a bracket cut through a long run of equal values.
     nudge = f"sign({tiebreak}) * log1p(abs(double({tiebreak}))) / 100" if tiebreak else "0"

@@ -20,7 +20,7 @@ WITH purchases AS (
         count(*) - count(DISTINCT p) AS repeated_row,
         count(*) FILTER (regexp_full_match(coalesce(commodity_desc, ''), ' *')) AS blank_commodity
     FROM product p
-), surveys AS (
+), demographics AS (
     SELECT
         'hh_demographic' AS table_name,
         count(*) AS rows_checked,
@@ -66,7 +66,7 @@ SELECT table_name, check_name, rows_checked, rows_failed
 FROM (
     FROM purchases
     UNION ALL BY NAME FROM products
-    UNION ALL BY NAME FROM surveys
+    UNION ALL BY NAME FROM demographics
     UNION ALL BY NAME FROM entries
     UNION ALL BY NAME FROM mailings
     UNION ALL BY NAME FROM coupons

@@ -28,6 +28,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. Where a single machine leaves it at Spark's default, its number of cores."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

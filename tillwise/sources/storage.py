@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillwise.session import is_local
+
 _RUN_FOLDER = f"tillwise-{uuid.uuid4().hex}"
 
 
@@ -80,7 +82,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
     return context.getCheckpointDir()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import total, totals
 from tillwise.functions.arrays import explode_pairs
 from tillwise.operators.baskets import MAX_BASKET_ITEMS, MIN_PAIR_COUNT, basket_items, for_both_items, lift
+from tillwise.operators.joins import narrowed
 from tillwise.session import concurrently
 from tillwise.sources.tables import StoredTable
 from tillwise.streaming.job import StreamJob
@@ -37,12 +38,16 @@ class CommodityPairs(StreamJob):
         return lines.select("household_key", "basket_id", "product_id")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        known = self.baskets.read(before=batch_no).selectExpr("basket_id", "items AS previous_items")
+        # Files are sorted by basket, so where ids grow with time this range skips most of the history.
+        in_range = F.col("basket_id").between(*batch.selectExpr("min(basket_id)", "max(basket_id)").first())
+        stored = narrowed(self.baskets.read(before=batch_no).where(in_range), batch, "basket_id")
+        known = stored.selectExpr("basket_id", "items AS previous_items")
         grown = self.baskets.write(
             basket_items(batch, self.products)
             .join(known, "basket_id", "left")
             .withColumn("items", F.expr("sort_array(array_union(items, nvl(previous_items, array())))"))
-            .where("items IS DISTINCT FROM previous_items"),
+            .where("items IS DISTINCT FROM previous_items")
+            .sortWithinPartitions("basket_id"),
             batch_no,
         )
         moves = grown.selectExpr("stack(2, previous_items, -1L, items, 1L) AS (items, baskets)").where(

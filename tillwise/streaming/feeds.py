@@ -1,6 +1,7 @@
 """Streams of input rows: from a folder that keeps receiving files, or by replaying a table."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,15 @@ def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFr
     leaves out are null in the stream.
     """
     spark = rows.sparkSession
-    if not storage.is_complete(spark, folder):
+    attempts = (storage.child(folder, name) for name in storage.list_names(spark, folder))
+    feed = next((attempt for attempt in attempts if storage.is_complete(spark, attempt)), None)
+    if feed is None:
+        feed = storage.child(folder, uuid.uuid4().hex)
         rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        storage.marked_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-    files = [name for name in storage.list_names(spark, folder) if name.endswith(".parquet")]
+        storage.marked_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(feed)
+
+    files = [name for name in storage.list_names(spark, feed) if name.endswith(".parquet")]
     # A file stream takes the oldest files first.
     for sequence_no, name in enumerate(files, start=1):
-        storage.set_modified(spark, storage.child(folder, name), sequence_no)
-    return open_feed(spark, folder, table, math.ceil(len(files) / batches))
+        storage.set_modified(spark, storage.child(feed, name), sequence_no)
+    return open_feed(spark, feed, table, max(math.ceil(len(files) / batches), 1))

@@ -16,7 +16,7 @@ from tillwise.streaming.job import StreamJob
 class HouseholdRfm(StreamJob):
     """Upserts the totals of each batch's households. Scores depend on everyone, so they are worked out when read."""
 
-    output_mode = "update"
+    uses_state_store = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

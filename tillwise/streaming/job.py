@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.session import shuffle_partitions
 from tillwise.sources import storage
 from tillwise.sources.tables import StoredTable
 
@@ -27,7 +28,7 @@ class StreamJob(ABC):
     replayed after a stop therefore writes the same rows again, and nothing is lost or doubled.
     """
 
-    output_mode = "append"
+    uses_state_store = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,12 +50,13 @@ class StreamJob(ABC):
         """Start or resume. Without a ``trigger`` such as ``processingTime``, stop once the feeds are drained."""
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.uses_state_store else "append")
             .foreachBatch(self.apply)
             .option("checkpointLocation", storage.child(self.folder, "checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        with _default_settings(self.spark, _STATE_SETTINGS | state_partitions if self.uses_state_store else {}):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ memory instead of the state store. A copy has its original's day, so a batch con
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import fits_broadcast, stack
+from tillwise.operators.joins import narrowed, stack
 from tillwise.sources.schemas import INPUTS
 from tillwise.sources.tables import StoredTable
 from tillwise.streaming.job import StreamJob
@@ -41,12 +41,9 @@ def on_days_of(batch: DataFrame) -> str:
 def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, on_days: str, selective: str) -> DataFrame:
     """Append the distinct rows that the table doesn't hold ``on_days``, and return them. Null equals null.
 
-    For a small batch, stored rows whose ``selective`` column matches nothing in it are dropped before the shuffle.
+    ``selective`` names a column that is never null and, with the day, tells most rows apart.
     """
-    stored = table.read(before=batch_no).where(on_days)
-    arrived = rows.select("day_no", selective).distinct()
-    if fits_broadcast(arrived):
-        stored = stored.join(F.broadcast(arrived), arrived.columns, "left_semi")
+    stored = narrowed(table.read(before=batch_no).where(on_days), rows, "day_no", selective)
     unseen = (
         stack([rows, stored.withColumn("is_stored", F.lit(True))])
         .groupBy(*rows.columns)
