@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.job_checks import start_checks
 from tests.messy_store import messy_tables
-from tests.support import write_tables
+from tests.support import line, write_tables
 from tillwise.session import build_session
 from tillwise.sources.storage import release_scratch
 
@@ -40,3 +42,22 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_outcomes(request, spark, shuffling_spark, sample_dir, messy_dir, tmp_path_factory):
+    """The selected whole-job checks, started at once so that they run while the other tests do."""
+    one_line_dir = write_tables(tmp_path_factory.mktemp("one_line"), transaction_data=[line(1, 1, 1)])
+    stores = {
+        "sample": (spark.newSession(), sample_dir),
+        "messy_without_broadcasts": (shuffling_spark, messy_dir),
+        "one_line": (spark.newSession(), one_line_dir),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job"]
+    pool = ThreadPoolExecutor(3)
+    outcomes = {}
+    for store, (session, input_dir) in stores.items():
+        names = [case["name"] for case in selected if case["store"] == store]
+        outcomes[store] = start_checks(pool, session, names, input_dir, str(tmp_path_factory.mktemp("published")))
+    yield outcomes
+    pool.shutdown(cancel_futures=True)
