@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, delivery, line, table_rows, write_tables
-from tillwise.plans import loads
+from tillwise.plans import baskets, loads
 from tillwise.sources.schemas import ANALYSIS_INPUTS, MONEY, NULL_WORDS
 
 PURCHASE_COLUMNS = list(ANALYSIS_INPUTS["transaction_data"].required)
@@ -146,15 +146,32 @@ def test_ingest_loads_each_file_once(spark, inbox, tmp_path):
     assert_same_rows(quarantine.collect(), [row for row in refused + reading.rejected if row[2] == "transaction_data"])
 
 
-def test_catalog_takes_each_products_latest_line(spark, inbox):
+@pytest.mark.parametrize(
+    "table, job", [("product", loads.product_catalog_upsert), ("hh_demographic", loads.demographic_upsert)]
+)
+def test_upserts_take_each_keys_latest_line(spark, inbox, table, job):
     folder, reading = inbox
-    stored = {row["product_id"]: (row["department"], row["commodity_desc"]) for row in table_rows(folder, "product")}
-    expected = {key: (key, *values, None, "unchanged") for key, values in stored.items()}
-    for row in reading.rows_of("product"):
-        key, values = row["product_id"], (row["department"], row["commodity_desc"])
-        change = "inserted" if key not in stored else "unchanged" if stored[key] == values else "updated"
-        expected[key] = (key, *values, row["file_id"], change)
-    assert_same_rows(loads.product_catalog_upsert(spark, folder).collect(), expected.values())
+    key, *columns = ANALYSIS_INPUTS[table].required
+    stored = {row[key]: [row[name] for name in columns] for row in table_rows(folder, table)}
+    expected = {known: (known, *values, None, "unchanged") for known, values in stored.items()}
+    for row in reading.rows_of(table):
+        values = [row[name] for name in columns]
+        change = "inserted" if row[key] not in stored else "unchanged" if stored[row[key]] == values else "updated"
+        expected[row[key]] = (row[key], *values, row["file_id"], change)
+    assert_same_rows(job(spark, folder).collect(), expected.values())
+
+
+def test_analyses_read_the_stored_copies_in_their_input_folder(spark, tmp_path):
+    files = [
+        delivery(1, "product", f"{PRODUCT_HEADER}\n2,DAIRY,NEW"),
+        delivery(2, "transaction_data", f"{PURCHASE_HEADER}\n1,1,1,2,1,2.50,0,0,0"),
+    ]
+    folder = write_tables(
+        tmp_path, source_files=files, product=[(1, "DAIRY", "OLD")], transaction_data=[line(1, 1, 1), line(1, 2, 1)]
+    )
+    loads.product_catalog_upsert(spark, folder, folder)
+    loads.basket_corrections_merge(spark, folder, folder)
+    assert_same_rows(baskets.top_items(spark, folder).collect(), [("NEW", 1), ("OLD", 1)])
 
 
 def test_delivered_baskets_replace_stored_ones_as_a_whole(spark, inbox, tmp_path):

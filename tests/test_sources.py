@@ -12,7 +12,7 @@ from tests.support import assert_as_stated, assert_same_rows, line, write_tables
 from tillwise import cli
 from tillwise.plans import coupons, evidence
 from tillwise.sources import extracts, storage
-from tillwise.sources.inputs import InputError, read_input, read_inputs
+from tillwise.sources.inputs import InputError, present_columns, read_coupon_codes, read_input, read_inputs
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.tables import StoredTable
 
@@ -50,6 +50,11 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="department, commodity_desc"):
         read_input(spark, str(tmp_path), "product")
 
+    (tmp_path / "coupon.csv").write_text("product_id,campaign\n1,1\n")
+    assert present_columns(read_input(spark, str(tmp_path), "coupon")) == ["product_id", "campaign"]
+    with pytest.raises(InputError, match="coupon_upc"):
+        read_coupon_codes(spark, str(tmp_path))
+
 
 def test_extracts_keep_every_text_and_null(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.

@@ -11,9 +11,6 @@ from tillwise.sources.storage import materialize
 
 CLUSTERS = 8
 
-# A profile nearer than this to its cluster's mean differs from it by rounding only.
-_SAME_PROFILE = 1e-12
-
 
 def cluster_households(
     lines: DataFrame, products: DataFrame, clusters: int = CLUSTERS, seed: int = 0
@@ -28,19 +25,20 @@ def cluster_households(
         model = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3).fit(vectors)
         assigned = model.transform(vectors).withColumn("cluster_no", F.col("prediction") + 1)
 
-    # K-means can leave a cluster unused; the profile that fits its own cluster worst then founds it.
+    # K-means can leave a cluster unused; the worst-fitting profile that shares a cluster then founds it.
     while True:
         means = materialize(
             assigned.groupBy("cluster_no").agg(
                 F.count("*").alias("households"),
                 F.array(*(F.expr(f"avg(shares[{index}])") for index in range(len(departments)))).alias("mean"),
+                F.expr("min(xxhash64(shares)) != max(xxhash64(shares)) AS is_mixed"),
             )
         )
         members = assigned.join(F.broadcast(means), "cluster_no").withColumn(
             "distance", F.expr("sqrt(aggregate(zip_with(shares, mean, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))")
         )
         unused = set(range(1, clusters + 1)) - {row.cluster_no for row in means.collect()}
-        misfit = unused and members.where(F.col("distance") > _SAME_PROFILE).orderBy(F.desc("distance")).first()
+        misfit = unused and members.where("is_mixed").orderBy(F.desc("distance")).first()
         if not misfit:
             break
         founders = F.col("shares") == F.lit(misfit.shares)

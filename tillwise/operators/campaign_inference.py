@@ -15,7 +15,7 @@ Z_95 = 1.96
 
 _COHORT = ["campaign", "exposed"]
 # At most about this many households are resampled in one piece.
-_BUYERS_PER_BLOCK = 16_384
+_BUYERS_PER_BLOCK = 8192
 # The width of a band of prior spend, and so the most spend levels that one window has to sort.
 _BAND_CENTS = 4096
 

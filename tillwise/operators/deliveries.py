@@ -1,6 +1,6 @@
 """Inspect, validate and type delivered CSV files, and work out what they change in a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.csv_text import is_bad_number, split_fields, split_lines
 from tillwise.functions.rules import first_match
 from tillwise.operators.joins import lookup, spread, stack
-from tillwise.sources.schemas import ANALYSIS_INPUTS, NULL_WORDS, TableSchema
+from tillwise.sources.schemas import ANALYSIS_INPUTS, NULL_WORDS, ORIGIN_COLUMNS, TableSchema
 
 REJECTION_COLUMNS = ("file_id", "line_no", "source_table", "reason", "raw_line")
-CATALOG_VALUES = ("department", "commodity_desc")
 
 _LINES_PER_TASK = 1000
 
@@ -136,31 +135,36 @@ def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     )
 
 
-def catalog_updates(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The catalogue rows to write: each product's latest delivered line, unless a later one is stored already."""
-    origin = "delivered_at, file_id, line_no"
-    latest = delivered.groupBy("product_id").agg(
-        F.expr(f"max(struct({origin}, {', '.join(CATALOG_VALUES)})) AS latest")
-    )
-    updated = set(latest.select("latest.*").columns)
+def latest_updates(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The rows to upsert: each key's latest delivered line, unless that or a later one is stored already.
+
+    Columns that the files don't deliver keep their stored values.
+    """
+    updated = [*ORIGIN_COLUMNS, *delivered.drop(key, *ORIGIN_COLUMNS).columns]
+    is_later = F.struct(*(f"latest.{name}" for name in ORIGIN_COLUMNS)) > F.struct(*ORIGIN_COLUMNS)
     return (
-        latest.join(stored, "product_id", "left")
-        .where(f"file_id IS NULL OR (latest.delivered_at, latest.file_id, latest.line_no) > ({origin})")
+        delivered.groupBy(key)
+        .agg(F.max(F.struct(*updated)).alias("latest"))
+        .join(stored, key, "left")
+        .where(F.isnull("file_id") | is_later)
         .select(*(f"latest.{name}" if name in updated else name for name in stored.columns))
     )
 
 
-def catalog_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every product's final categories, and whether it was inserted, updated or left unchanged."""
-    values = f"struct({', '.join(CATALOG_VALUES)})"
-    change = first_match([("previous IS NULL", "inserted"), (f"previous <=> {values}", "unchanged")], "updated")
-    return after.join(before.selectExpr("product_id", f"{values} AS previous"), "product_id", "left").select(
-        "product_id", *CATALOG_VALUES, "file_id", change.alias("change_type")
+def upsert_changes(before: DataFrame, after: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Every key's final ``values``, and whether it was inserted, updated or left unchanged."""
+    row = f"struct({', '.join(values)})"
+    change = first_match([("previous IS NULL", "inserted"), (f"previous <=> {row}", "unchanged")], "updated")
+    return after.join(before.selectExpr(key, f"{row} AS previous"), key, "left").select(
+        key, *values, "file_id", change.alias("change_type")
     )
 
 
 def basket_replacements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The lines of each basket from its latest delivered file, unless that or a later file is stored already."""
+    """The lines of each basket from its latest delivered file, unless that or a later file is stored already.
+
+    Only the required columns are delivered: the others are null, and a line counts as loaded on its day.
+    """
     origin = ["basket_id", "delivered_at", "file_id"]
     applied = stored.where("file_id IS NOT NULL").selectExpr(*origin, "true AS is_applied")
     winners = (
@@ -170,5 +174,5 @@ def basket_replacements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .where("NOT latest.is_applied")
         .select("basket_id", "latest.file_id")
     )
-    lines = lookup(delivered, winners, ["basket_id", "file_id"], "left_semi")
+    lines = lookup(delivered, winners, ["basket_id", "file_id"], "left_semi").withColumn("load_day", F.col("day_no"))
     return lines.withColumns({name: F.lit(None) for name in stored.columns if name not in lines.columns})

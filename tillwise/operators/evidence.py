@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import cents, money, round_doubles, total, total_of_rounded
+from tillwise.functions.arrays import text_array
 from tillwise.operators.coupons import coupon_users
 from tillwise.operators.joins import stack
 from tillwise.sources import extracts, packet
@@ -107,12 +108,12 @@ def _section_totals() -> dict[str, tuple[Extract, dict[str, Column]]]:
 
 
 def assemble_packet(
-    results: Results, scope: DataFrame, inputs: Mapping[str, DataFrame], generated_at: datetime | None = None
+    results: Results, scope: DataFrame, input_columns: Mapping[str, list[str]], generated_at: datetime | None = None
 ) -> DataFrame:
     """The packet as one row: metadata, and one section per analysis with its totals and record lists."""
     inventory = [
-        F.struct(F.lit(name).alias("table_name"), F.lit(table.columns).alias("columns"))
-        for name, table in inputs.items()
+        F.struct(F.lit(name).alias("table_name"), text_array(columns).alias("columns"))
+        for name, columns in input_columns.items()
     ]
     metadata = F.struct(
         F.lit((generated_at or datetime.now(UTC)).astimezone(UTC).isoformat()).alias("generated_at_utc"),

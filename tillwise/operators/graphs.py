@@ -12,7 +12,7 @@ from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.sources.storage import materialize
 
 _EDGES_PER_CHUNK = 2_000_000
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -117,12 +117,15 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -
 
     guess = f"{restart} + {damping}D * strength / {all_strength}"
     state = nodes.selectExpr("node", "strength", f"{guess} AS score", f"{guess} AS previous")
-    # A plain step is a contraction in the largest score per unit of strength, which bounds every node's error.
-    error = f"nvl(max(moved / strength) * max(strength / stepped), 0) * {damping / (1 - damping)}D"
+    # Moves within a share of the restart term put each score off by at most that share. What exceeds it is bounded
+    # per unit of strength, in which a plain step is a contraction. Each part gets half of the tolerance.
+    half = tolerance / (2 + 2 * tolerance)
+    excess = f"max(greatest(moved - {half}D * {restart}, 0) / strength)"
+    error = f"nvl({excess} * max(strength / stepped), 0) * {damping / (1 - damping)}D"
     while True:
         is_small = fits_broadcast(state)
         for _ in range(_STEPS_PER_CHECK):
             state = step(state, is_small)
         state = materialize(state)
-        if state.selectExpr(error).first()[0] <= tolerance / (1 + tolerance):
+        if state.selectExpr(error).first()[0] <= half:
             return nodes.join(state.selectExpr("node", "stepped AS score"), "node")

@@ -10,7 +10,7 @@ from tillwise.operators.lines import deal_flags, last_day, with_amounts
 from tillwise.operators.segmentation import score_households, segment_households
 from tillwise.session import concurrently
 from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, publish_extract
-from tillwise.sources.inputs import read_input, read_inputs
+from tillwise.sources.inputs import read_coupon_codes, read_input, read_inputs
 from tillwise.sources.storage import child, materialize, output_folder, publish
 from tillwise.sources.tables import StoredTable
 
@@ -116,16 +116,15 @@ def commodity_deal_dependency(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def coupon_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The redemption rate, sales and cost of every coupon in every campaign."""
-    tables = read_inputs(spark, input_dir, "transaction_data", "campaign_table", "coupon", "coupon_redempt")
-    return redemptions.coupon_performance(*tables)
+    lines, redeemed, mailings = read_inputs(spark, input_dir, *_COUPON_INPUTS, "campaign_table")
+    return redemptions.coupon_performance(lines, mailings, read_coupon_codes(spark, input_dir), redeemed)
 
 
 def redemption_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every redemption against its campaign and a purchase, and quarantine those that aren't valid."""
-    tables = read_inputs(
-        spark, input_dir, "transaction_data", "campaign_desc", "campaign_table", "coupon", "coupon_redempt"
-    )
-    audited = materialize(redemptions.audit_redemptions(*tables))
+    lines, redeemed, *campaigns = read_inputs(spark, input_dir, *_COUPON_INPUTS, "campaign_desc", "campaign_table")
+    codes = read_coupon_codes(spark, input_dir)
+    audited = materialize(redemptions.audit_redemptions(lines, *campaigns, codes, redeemed))
     publish(audited.where("verdict != 'valid'"), output_folder(spark, output_dir), "redemption_quarantine")
     return audited
 

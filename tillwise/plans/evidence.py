@@ -16,7 +16,7 @@ from tillwise.plans.campaigns import STUDY_INPUTS
 from tillwise.session import concurrently
 from tillwise.sources import extracts
 from tillwise.sources.extracts import Extract, Results, publish_extract, read_extracts
-from tillwise.sources.inputs import read_input, read_inputs
+from tillwise.sources.inputs import present_columns, read_input, read_inputs
 from tillwise.sources.packet import read_packet, write_packet
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.storage import materialize, output_folder, scratch_folder
@@ -33,8 +33,8 @@ def evidence_packet(
     tables = dict(zip(ANALYSIS_INPUTS, read_inputs(spark, input_dir, *ANALYSIS_INPUTS)))
     folder = output_folder(spark, output_dir)
     results, scope = _analyse(spark, tables, partial(publish_extract, folder=folder))
-    # The packet goes last, so a finished packet means finished extracts.
-    write_packet(evidence.assemble_packet(results, scope, tables, generated_at), folder)
+    input_columns = {name: present_columns(table) for name, table in tables.items()}
+    write_packet(evidence.assemble_packet(results, scope, input_columns, generated_at), folder)
     return evidence.packet_scalars(read_packet(spark, folder))
 
 

@@ -1,4 +1,7 @@
-"""Jobs that check the inputs and load delivered CSV files into stored tables."""
+"""Jobs that check the inputs and load delivered CSV files into stored tables.
+
+With the input folder as their ``output_dir``, the upserts and the merge keep the copies that all other jobs read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +10,11 @@ from tillwise.operators import deliveries, quality
 from tillwise.operators.joins import lookup
 from tillwise.session import concurrently
 from tillwise.sources.inbox import read_inbox
-from tillwise.sources.inputs import read_input, read_inputs
-from tillwise.sources.schemas import ANALYSIS_INPUTS
+from tillwise.sources.inputs import read_input, read_inputs, stored_input
+from tillwise.sources.schemas import ANALYSIS_INPUTS, ORIGIN_COLUMNS
 from tillwise.sources.storage import child, materialize, output_folder, publish
 from tillwise.sources.tables import StoredTable
 
-# Which delivered line a stored row came from; null for the rows that the table started with.
-_ORIGIN = {"file_id": "bigint", "line_no": "int", "delivered_at": "timestamp_ntz"}
-
 
 def input_quality_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count repeated rows, broken keys and distorting values in the seven inputs."""
@@ -49,31 +49,50 @@ def product_catalog_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Upsert the delivered product files into a stored copy of the catalogue, and say what changed."""
-    folder = output_folder(spark, output_dir)
-    catalog, delivered = concurrently(
-        spark,
-        lambda: _stored_copy(spark, input_dir, "product", folder, "product_id"),
-        lambda: _accept(read_inbox(spark, inbox_dir or input_dir), "product", folder),
-    )
-    before = catalog.read()
-    catalog.write(deliveries.catalog_updates(before, delivered))
-    return deliveries.catalog_changes(before, catalog.read())
+    return _upsert("product", spark, input_dir, output_dir, inbox_dir)
+
+
+def demographic_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
+    """Upsert the delivered demographic files into a stored copy of the demographics, and say what changed."""
+    return _upsert("hh_demographic", spark, input_dir, output_dir, inbox_dir)
 
 
 def basket_corrections_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Replace or add the delivered baskets, each as a whole, in a stored copy of the purchases."""
-    folder = output_folder(spark, output_dir)
-    purchases, delivered = concurrently(
-        spark,
-        lambda: _stored_copy(spark, input_dir, "transaction_data", folder, "basket_id"),
-        lambda: _accept(read_inbox(spark, inbox_dir or input_dir), "transaction_data", folder),
-    )
+    purchases, delivered = _stored_and_delivered("transaction_data", spark, input_dir, output_dir, inbox_dir)
     purchases.write(deliveries.basket_replacements(purchases.read(), delivered))
     return purchases.read().select(*ANALYSIS_INPUTS["transaction_data"].required, "file_id")
 
 
+def _upsert(name: str, spark: SparkSession, input_dir: str, output_dir: str | None, inbox_dir: str | None) -> DataFrame:
+    table, delivered = _stored_and_delivered(name, spark, input_dir, output_dir, inbox_dir)
+    key, *values = ANALYSIS_INPUTS[name].required
+    before = table.read()
+    table.write(deliveries.latest_updates(before, delivered, key))
+    return deliveries.upsert_changes(before, table.read(), key, values)
+
+
+def _stored_and_delivered(
+    name: str, spark: SparkSession, input_dir: str, output_dir: str | None, inbox_dir: str | None
+) -> tuple[StoredTable, DataFrame]:
+    """An input table's stored copy, which the first run fills from the input, and the rows delivered for it."""
+    folder = output_folder(spark, output_dir)
+    table = stored_input(spark, folder, name)
+
+    def fill_once() -> None:
+        if table.latest_version() is None:
+            table.write(read_input(spark, input_dir, name).withColumns(dict.fromkeys(ORIGIN_COLUMNS, F.lit(None))))
+
+    _, delivered = concurrently(
+        spark, fill_once, lambda: _accept(read_inbox(spark, inbox_dir or input_dir), name, folder)
+    )
+    return table, delivered
+
+
 def _accept(files: DataFrame, table: str, folder: str) -> DataFrame:
     """The typed rows that the files deliver for a table. Refused files and rejected lines are quarantined."""
     checked = materialize(deliveries.check_files(files.where(F.col("source_table") == table)))
@@ -86,14 +105,3 @@ def _append_new_files(rows: DataFrame, folder: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, folder, rows.schema)
     table.write(lookup(rows, table.read().select("file_id").distinct(), "file_id", "left_anti"))
     return table.read()
-
-
-def _stored_copy(spark: SparkSession, input_dir: str, name: str, folder: str, key: str) -> StoredTable:
-    """The stored copy of an input table, which the first run fills from the input."""
-    rows = read_input(spark, input_dir, name).withColumns(
-        {column: F.lit(None).cast(kind) for column, kind in _ORIGIN.items()}
-    )
-    table = StoredTable(spark, child(folder, f"stored_{name}"), rows.schema, [key])
-    if table.latest_version() is None:
-        table.write(rows)
-    return table

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
-from tillwise.sources.inputs import read_input, read_inputs
+from tillwise.sources.inputs import read_coupon_codes, read_input, read_inputs
 from tillwise.sources.storage import child, output_folder
 from tillwise.streaming.baskets import CommodityPairs
 from tillwise.streaming.coupons import PostCouponRetention, RedemptionMatch
@@ -67,7 +67,7 @@ def stream_redemption_match(
 ) -> DataFrame:
     """Match the redemption stream to the purchase stream."""
     feeds = _Feeds.of("redemption_match", spark, input_dir, output_dir, feed_dir)
-    job = RedemptionMatch(spark, feeds.job_folder, read_input(spark, input_dir, "coupon"))
+    job = RedemptionMatch(spark, feeds.job_folder, read_coupon_codes(spark, input_dir))
     return job.catch_up(*feeds.purchases_and_redemptions(*_SALE, "product_id"))
 
 

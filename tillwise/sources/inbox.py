@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.inputs import locate_input, read_input
-
-INBOX_TABLE = "source_files"
+from tillwise.sources.inputs import find_input
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,8 +10,8 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
     A loose file is identified by its name and modification time, so sending it again is a new delivery.
     """
-    if locate_input(spark, folder, INBOX_TABLE):
-        return read_input(spark, folder, INBOX_TABLE)
+    if (table := find_input(spark, folder, "source_files")) is not None:
+        return table
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(substring_index(path, '/', -2), modificationTime) AS file_id",

@@ -1,4 +1,8 @@
-"""Open input tables from a folder of ``NAME.parquet`` or headered ``NAME.csv`` files or directories."""
+"""Open input tables from a folder.
+
+A table is the first of these that exists: the stored copy ``stored_NAME`` that the loaders keep current,
+``NAME.parquet``, or headered ``NAME.csv``. The last two may be files or directories.
+"""
 
 from functools import partial
 
@@ -6,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
 from tillwise.sources import storage
-from tillwise.sources.schemas import INPUTS, NULL_WORDS
+from tillwise.sources.schemas import INPUTS, NULL_WORDS, ORIGIN_COLUMNS, as_ddl
+from tillwise.sources.tables import StoredTable
 
 # Till exports head the day number ``DAY``. Column names are otherwise matched ignoring case.
 _ALIASES = {"day": "day_no"}
+_ABSENT = "absent_from_input"
 
 
 class InputError(ValueError):
@@ -17,47 +23,80 @@ class InputError(ValueError):
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Open several tables, so that a job stops before doing any work if one of them is unusable."""
-    missing = [name for name in names if locate_input(spark, folder, name) is None]
-    if missing:
-        raise _missing_tables(folder, missing)
-    return concurrently(spark, *(partial(read_input, spark, folder, name) for name in names))
+    """Open several tables, or stop, before any work is done, with everything that is wrong with them."""
+
+    def attempt(name: str) -> DataFrame | InputError | None:
+        try:
+            return find_input(spark, folder, name)
+        except InputError as error:
+            return error
+
+    tables = concurrently(spark, *(partial(attempt, name) for name in names))
+    problems = [str(table) for table in tables if isinstance(table, InputError)]
+    if missing := [name for name, table in zip(names, tables) if table is None]:
+        problems.append(f"{folder} has no .parquet or .csv for input table(s): {', '.join(missing)}")
+    if problems:
+        raise InputError("\n".join(problems))
+    return tables
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with its declared columns and types; other columns are ignored.
+    return read_inputs(spark, folder, name)[0]
+
+
+def find_input(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The table with its declared columns and types, if the folder has it. Other columns are ignored.
 
     An absent optional column is null, except that rows without a ``load_day`` count as loaded on their day.
     """
+    parquet, csv = (storage.child(folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
+    if INPUTS[name].upsert_key and (stored := stored_input(spark, folder, name)).latest_version() is not None:
+        return _as_declared(stored.read(), name)
+    if storage.exists(spark, parquet):
+        return _as_declared(spark.read.parquet(parquet), name)
+    if storage.exists(spark, csv):
+        texts = spark.read.csv(csv, header=True, escape='"', multiLine=INPUTS[name].free_text, enforceSchema=False)
+        return _as_declared(texts, name, NULL_WORDS)
+    return None
+
+
+def stored_input(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """The folder's stored copy of an input table, which also records the delivery that each row came from."""
     schema = INPUTS[name]
-    path = locate_input(spark, folder, name)
-    if path is None:
-        raise _missing_tables(folder, [name])
-    is_csv = path.endswith(".csv")
-    if is_csv:
-        raw = spark.read.csv(path, header=True, escape='"', multiLine=schema.free_text, enforceSchema=False)
-    else:
-        raw = spark.read.parquet(path)
+    columns = as_ddl(schema.columns | ORIGIN_COLUMNS)
+    return StoredTable(spark, storage.child(folder, f"stored_{name}"), columns, [schema.upsert_key])
+
+
+def present_columns(table: DataFrame) -> list[str]:
+    """The declared columns that an opened table really has."""
+    return [field.name for field in table.schema if _ABSENT not in field.metadata]
 
+
+def read_coupon_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``coupon`` table, for the jobs that can't do without its otherwise optional codes."""
+    coupons = read_input(spark, folder, "coupon")
+    if "coupon_upc" not in present_columns(coupons):
+        raise _missing_columns("coupon", ["coupon_upc"])
+    return coupons
+
+
+def _as_declared(raw: DataFrame, name: str, null_words: tuple[str, ...] = ()) -> DataFrame:
+    schema = INPUTS[name]
     found = {column.lower(): f"`{column}`" for column in raw.columns}
     found = {declared: found[alias] for alias, declared in _ALIASES.items() if alias in found} | found
-    missing = [column for column in schema.required if column not in found]
-    if missing:
-        raise InputError(f"{path} lacks required column(s): {', '.join(missing)}")
-
-    if is_csv:
-        found = {column: f"IF({text} IN {NULL_WORDS}, NULL, {text})" for column, text in found.items()}
-    found.setdefault("load_day", found.get("day_no"))
-    return raw.selectExpr(
-        *(f"CAST({found.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in schema.columns.items())
+    if missing := [column for column in schema.required if column not in found]:
+        raise _missing_columns(name, missing)
+
+    if null_words:
+        found = {column: f"IF({text} IN {null_words}, NULL, {text})" for column, text in found.items()}
+    values = {"load_day": found.get("day_no")} | found
+    table = raw.selectExpr(
+        *(f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in schema.columns.items())
     )
+    for column in schema.optional.keys() - found.keys():
+        table = table.withMetadata(column, {_ABSENT: True})
+    return table
 
 
-def locate_input(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of a table in a folder, preferring Parquet."""
-    paths = (storage.child(folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
-    return next((path for path in paths if storage.exists(spark, path)), None)
-
-
-def _missing_tables(folder: str, names: list[str]) -> InputError:
-    return InputError(f"{folder} has no .parquet or .csv for input table(s): {', '.join(names)}")
+def _missing_columns(name: str, columns: list[str]) -> InputError:
+    return InputError(f"Input table {name} lacks required column(s): {', '.join(columns)}")

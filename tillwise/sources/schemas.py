@@ -17,15 +17,27 @@ DEMOGRAPHIC_ATTRIBUTES = (
     "kid_category_desc",
 )
 
+# The delivered line that a stored row came from, latest last; null for the rows that its table started with.
+ORIGIN_COLUMNS = {"delivered_at": "timestamp_ntz", "file_id": "bigint", "line_no": "int"}
+
+
+def as_ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column types by name. ``filled`` columns are never null; ``free_text`` values may span lines."""
+    """Column types by name.
+
+    ``filled`` columns are never null, and ``free_text`` values may span lines. Delivered rows replace the stored ones
+    that have their ``upsert_key``.
+    """
 
     required: dict[str, str]
     filled: tuple[str, ...]
     optional: dict[str, str] = field(default_factory=dict)
     free_text: bool = False
+    upsert_key: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -47,6 +59,7 @@ ANALYSIS_INPUTS = {
         },
         optional={"store_id": "bigint", "trans_time": "int", "load_day": "int"},
         filled=("household_key", "basket_id", "day_no"),
+        upsert_key="basket_id",
     ),
     "product": TableSchema(
         required={"product_id": "bigint", "department": "string", "commodity_desc": "string"},
@@ -58,10 +71,12 @@ ANALYSIS_INPUTS = {
         },
         filled=("product_id",),
         free_text=True,
+        upsert_key="product_id",
     ),
     "hh_demographic": TableSchema(
         required={"household_key": "bigint"} | dict.fromkeys(DEMOGRAPHIC_ATTRIBUTES, "string"),
         filled=("household_key",),
+        upsert_key="household_key",
     ),
     "campaign_desc": TableSchema(
         required={"campaign": "bigint", "description": "string", "start_day": "int", "end_day": "int"},

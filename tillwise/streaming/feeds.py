@@ -6,12 +6,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import storage
-from tillwise.sources.schemas import INPUTS
+from tillwise.sources.schemas import INPUTS, as_ddl
 
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the input table's declared schema."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in INPUTS[table].columns.items())
+    schema = as_ddl(INPUTS[table].columns)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import narrowed, stack
-from tillwise.sources.schemas import INPUTS
+from tillwise.sources.schemas import INPUTS, as_ddl
 from tillwise.sources.tables import StoredTable
 from tillwise.streaming.job import StreamJob
 
@@ -20,7 +20,7 @@ class TransactionLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = self.table("lines", ", ".join(f"{name} {kind}" for name, kind in _LINE_COLUMNS.items()))
+        self.lines = self.table("lines", as_ddl(_LINE_COLUMNS))
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select(*_LINE_COLUMNS)
