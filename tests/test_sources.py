@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_as_stated, assert_same_rows, line, write_tables
 from tillwise import cli
 from tillwise.plans import coupons, evidence
+from tillwise.session import concurrently
 from tillwise.sources import extracts, storage
 from tillwise.sources.inputs import InputError, present_columns, read_coupon_codes, read_input, read_inputs
 from tillwise.sources.schemas import ANALYSIS_INPUTS
@@ -112,9 +113,18 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()[5:]) in stored_file
 
 
+def test_a_block_removes_its_own_scratch_space_and_no_other(spark):
+    def stored_file() -> str:
+        return storage.materialize(spark.range(1)).inputFiles()[0]
+
+    outer = stored_file()
+    with storage.own_scratch(spark):
+        (inner,) = concurrently(spark, stored_file)
+    assert storage.exists(spark, outer) and not storage.exists(spark, inner)
+
+
 def test_command_line_runs_a_job_with_its_options(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    monkeypatch.setattr(cli, "release_scratch", lambda session: None)
     folder = write_tables(
         tmp_path / "input",
         transaction_data=[line(1, 1, 1, 1), line(1, 2, 1, 1), line(1, 2, 1, 2)],

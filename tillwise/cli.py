@@ -8,7 +8,7 @@ from datetime import datetime
 from tillwise.plans.catalog import JOBS
 from tillwise.session import build_session
 from tillwise.sources.inputs import InputError
-from tillwise.sources.storage import release_scratch
+from tillwise.sources.storage import own_scratch
 
 # How to parse a job parameter of each type; any other is text.
 _OPTION_TYPES = {
@@ -41,13 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
     spark = build_session()
-    try:
-        result = job(spark, **options)
+    with own_scratch(spark):
+        try:
+            result = job(spark, **options)
+        except InputError as error:
+            raise SystemExit(f"tillwise: {error}") from error
         if result_dir:
             result.write.parquet(result_dir)
         else:
             result.show()
-    except InputError as error:
-        raise SystemExit(f"tillwise: {error}") from error
-    finally:
-        release_scratch(spark)

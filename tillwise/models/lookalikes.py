@@ -14,6 +14,7 @@ from tillwise.sources.storage import materialize
 USERS_PER_CELL = 4096
 _SEEKERS_PER_TASK = 2048
 _SIGNATURE_LENGTH = 24
+_CELL = ["tree", "cell"]
 
 
 def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int = USERS_PER_CELL) -> DataFrame:
@@ -29,11 +30,12 @@ def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int
     )
     # Households with the same set are searched once, as the least of them.
     distinct = materialize(flagged.groupBy("items", "is_user").agg(F.min("household_key").alias("set_id")))
-    cells = math.ceil(distinct.where("is_user").count() / users_per_cell)
-    if cells > 1:
-        placed = _place_in_cells(distinct, 2 * math.ceil(math.log2(cells)) + 2, users_per_cell)
+    user_sets, seeker_sets = distinct.selectExpr("count_if(is_user)", "count_if(NOT is_user)").first()
+    if user_sets > users_per_cell:
+        trees = 2 * math.ceil(math.log2(user_sets / users_per_cell)) + 2
+        placed = _place_in_cells(distinct, trees, users_per_cell)
     else:
-        placed = distinct.selectExpr("*", "0 AS tree", "0L AS cell")
+        placed = distinct.selectExpr("*", "0 AS tree", "0 AS cell", f"{seeker_sets // _SEEKERS_PER_TASK + 1} AS tasks")
 
     best = _best_in_cells(placed).groupBy("set_id").agg(F.expr("max((similarity, similar_household)) AS best"))
     matches = materialize(distinct.where("NOT is_user").join(best, "set_id").select("items", "best.*"))
@@ -43,19 +45,20 @@ def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int
 
 
 def _place_in_cells(distinct: DataFrame, trees: int, users_per_cell: int) -> DataFrame:
+    """Each set once per ``tree``, with its ``cell`` and the number of ``tasks`` that the cell's seekers need."""
     signed = distinct.withColumn("tree", F.expr(f"explode(sequence(1, {trees}))")).withColumn(
         "signature", F.expr(f"slice(sort_array(transform(items, item -> hash(tree, item))), 1, {_SIGNATURE_LENGTH})")
     )
     ordered = with_running_totals(signed, ["signature", "set_id"], {"users": F.expr("int(is_user)")}, ["tree"])
     cell = f"greatest(users - 1, 0) div {users_per_cell} AS cell"
-    return materialize(ordered.selectExpr(*distinct.columns, "tree", cell))
+    placed = materialize(ordered.selectExpr(*distinct.columns, "tree", cell))
+    tasks = placed.where("NOT is_user").groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_SEEKERS_PER_TASK}) AS tasks"))
+    return lookup(placed, materialize(tasks), _CELL)
 
 
 def _best_in_cells(placed: DataFrame) -> DataFrame:
     """Each seeker's most similar user in each of its cells. A cell with many seekers is shared between tasks."""
-    cell = ["tree", "cell"]
-    tasks = placed.where("NOT is_user").groupBy(*cell).agg(F.expr(f"ceil(count(*) / {_SEEKERS_PER_TASK}) AS tasks"))
-    dealt = lookup(placed, tasks, cell).withColumn(
+    dealt = placed.withColumn(
         "task", F.expr("explode(IF(is_user, sequence(0L, tasks - 1), array(pmod(xxhash64(set_id), tasks))))")
     )
 
@@ -83,7 +86,7 @@ def _best_in_cells(placed: DataFrame) -> DataFrame:
         return matches[both > 0]
 
     return (
-        spread(dealt, *cell, "task")
-        .groupBy(*cell, "task")
+        spread(dealt, *_CELL, "task")
+        .groupBy(*_CELL, "task")
         .applyInPandas(match, "set_id long, similar_household long, similarity double")
     )

@@ -110,7 +110,7 @@ def coupon_history(lines: DataFrame, redemptions: DataFrame) -> DataFrame:
     A household's row depends on its own purchases and redemptions only, so it can be refreshed alone.
     """
     totals = household_totals(
-        _with_days_after(with_amounts(lines), coupon_users(redemptions), "left"),
+        with_amounts(_with_days_after(lines, coupon_users(redemptions), "left")),
         CUSTOMER_SUMS | _LIFETIME_SUMS | _WINDOW_SUMS,
         _LIFETIME_BASKETS | _WINDOW_BASKETS,
     )
@@ -203,8 +203,8 @@ def _strategy_counts() -> list[Column]:
     ]
 
 
-def _with_days_after(amounts: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    anchored = lookup(amounts, users, "household_key", how)
+def _with_days_after(lines: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    anchored = lookup(lines, users, "household_key", how)
     return anchored.withColumn("days_after", F.expr("bigint(day_no) - first_coupon_day"))
 
 

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.session import is_local
 
-_RUN_FOLDER = f"tillwise-{uuid.uuid4().hex}"
+_scratch_name = ContextVar("scratch_name", default=f"tillwise-{uuid.uuid4().hex}")
 
 
 def child(folder: str, *names: str) -> str:
@@ -45,7 +48,7 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under the shared checkpoint folder, which every executor can reach."""
-    return child(_checkpoint_root(spark), _RUN_FOLDER, uuid.uuid4().hex)
+    return child(_checkpoint_root(spark), _scratch_name.get(), uuid.uuid4().hex)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -55,10 +58,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Frames that read them can't be used afterwards."""
-    file_system, location = _locate(spark, child(_checkpoint_root(spark), _RUN_FOLDER))
+    file_system, location = _locate(spark, child(_checkpoint_root(spark), _scratch_name.get()))
     file_system.delete(location, True)
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block of work its own scratch space, and remove that when the block ends."""
+    outer = _scratch_name.set(f"tillwise-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        release_scratch(spark)
+        _scratch_name.reset(outer)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write a frame to shared scratch space and read it back.
 

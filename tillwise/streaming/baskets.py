@@ -61,9 +61,13 @@ class CommodityPairs(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        frequent = self.pairs.read().where(F.col("baskets") >= self.min_pair_count)
-        all_baskets = self.sizes.read().agg(total("baskets")).scalar()
-        return for_both_items(frequent, self.items.read(), "baskets").select(
+        tables = (self.pairs, self.items, self.sizes)
+        # A running batch may have reached only some of the tables.
+        versions = [table.latest_version() for table in tables]
+        pairs, items, sizes = (table.read(before=0 if None in versions else min(versions) + 1) for table in tables)
+        frequent = pairs.where(F.col("baskets") >= self.min_pair_count)
+        all_baskets = sizes.agg(total("baskets")).scalar()
+        return for_both_items(frequent, items, "baskets").select(
             "item_a",
             "item_b",
             F.col("baskets").alias("pair_basket_count"),

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update" if self.uses_state_store else "append")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", storage.child(self.folder, "checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
         )
@@ -67,6 +67,10 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, storage.child(self.folder, name), schema, key)
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with storage.own_scratch(self.spark):
+            self.apply(batch, batch_no)
+
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
