@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, line, stated, write_tables
 from tillwise.operators import graphs, product_network
+from tillwise.operators.joins import stack
 from tillwise.plans import baskets
 
 
@@ -72,6 +73,15 @@ def test_frequent_pairs_count_the_largest_baskets_exactly(shuffling_spark):
     assert_same_rows(found.collect(), [(*pair, count) for pair, count in counts.items() if count >= 5])
 
 
+def test_product_sets_judge_baskets_by_their_products_and_not_their_lines(spark):
+    products_by_basket = {1: 1, 2: 2, 3: 40, 4: 41, 5: 20_000}
+    lines = stack(
+        spark.range(20_000).selectExpr(f"{basket}L AS basket_id", f"id % {products} AS product_id")
+        for basket, products in products_by_basket.items()
+    )
+    assert_same_rows(product_network.product_sets(lines).collect(), [(2, [0, 1]), (3, list(range(40)))])
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(shuffling_spark):
     rng = random.Random(3)
     edges = [(node, node + 1) for node in range(1500)] + [(2**62, -leaf) for leaf in range(1, 500)]

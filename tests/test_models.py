@@ -195,6 +195,13 @@ def test_all_clusters_are_used_even_if_profiles_barely_differ(spark, tmp_path):
     assert {row.cluster_no for row in predictions.household_clusters(spark, folder).collect()} == set(range(1, 9))
 
 
+def test_fewer_profiles_than_clusters_get_one_each(spark, tmp_path):
+    lines = [line(key, 1, 1, product, 1 + key * product) for key in range(3) for product in range(6)]
+    folder = write_tables(tmp_path, transaction_data=lines, product=[(key, str(key), "MILK") for key in range(6)])
+    result = predictions.household_clusters(spark, folder).collect()
+    assert sorted((row.cluster_no, row.distance) for row in result) == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_imputation_beats_the_commonest_value(spark, sample_dir):
     result = predictions.demographic_imputation(spark, sample_dir).toPandas()
     known = result.dropna(subset="known_value")

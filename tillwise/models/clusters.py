@@ -22,7 +22,8 @@ def cluster_households(
         assigned = profiles.limit(0).withColumn("cluster_no", F.lit(1))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3).fit(vectors)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3, solver="row").fit(vectors)
         assigned = model.transform(vectors).withColumn("cluster_no", F.col("prediction") + 1)
 
     # K-means can leave a cluster unused; the worst-fitting profile that shares a cluster then founds it.
