@@ -1,6 +1,7 @@
 """Each streaming job reaches the batch result from shuffled rows, through a crash and two restarts."""
 
 import random
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,6 +66,19 @@ def test_result_survives_disorder_and_a_crash(spark, messy_dir, tmp_path, name):
     assert_as_stated(new_job(job_class).catch_up(*next_third(2)), messy_dir, name)
 
 
+@pytest.mark.parametrize("name", ["stream_lapse_alerts", "stream_post_coupon_retention"])
+def test_reading_only_recent_history_loses_nothing(spark, messy_dir, tmp_path, name):
+    job_class, _, feeds = STREAM_JOBS[name]
+    job = job_class(spark, str(tmp_path / "job"))
+    for first_day, end_day in pairwise([-100, 40, 150, 250, 260, 380, 600]):
+        arrivals = []
+        for table in feeds:
+            loaded = [row for row in table_rows(messy_dir, table) if first_day <= row["load_day"] < end_day]
+            arrivals.append(deliver(spark, tmp_path, table, loaded))
+        job.catch_up(*arrivals)
+    assert_as_stated(job.result(), messy_dir, name)
+
+
 def test_replay_gives_several_batches_and_leaves_the_session_as_it_was(spark, messy_dir, tmp_path):
     settings = spark.conf.getAll
     feed = replay(read_input(spark, messy_dir, "transaction_data"), "transaction_data", str(tmp_path / "feed"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, total, totals
-from tillwise.operators.coupons import coupon_users, coupon_windows
+from tillwise.operators.coupons import HORIZONS, coupon_users, coupon_windows
 from tillwise.operators.joins import stack
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.redemptions import COUPON, REDEMPTION, backing_purchases
@@ -17,6 +17,7 @@ from tillwise.sources.storage import materialize
 from tillwise.streaming.job import StreamJob
 
 _REDEMPTION_SCHEMA = "household_key bigint, day_no int, coupon_upc bigint, campaign bigint"
+_REACH = max(HORIZONS)
 _VISIT = ("household_key", "basket_id", "day_no")
 _VISIT_AMOUNTS = ("sales_cents", "full_price_sales_cents", "deal_sales_cents")
 
@@ -90,6 +91,7 @@ class PostCouponRetention(_PurchasesAndRedemptions):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.redemptions = self.table("redemptions", _REDEMPTION_SCHEMA)
+        self.buyers = self.table("buyers", "household_key bigint", ["household_key"])
         self.visits = self.table(
             "visits",
             """household_key bigint, basket_id bigint, day_no int, sales_cents bigint,
@@ -104,16 +106,32 @@ class PostCouponRetention(_PurchasesAndRedemptions):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        visits = batch.where("is_purchase").groupBy(*_VISIT).agg(*totals(*_VISIT_AMOUNTS))
-        redeemed = batch.where("is_purchase IS NULL").select(*REDEMPTION)
+        bought, redeemed = batch.where("is_purchase"), batch.where("is_purchase IS NULL").select(*REDEMPTION)
+        visits = bought.groupBy(*_VISIT).agg(*totals(*_VISIT_AMOUNTS))
         users = coupon_users(self.redemptions.read(before=batch_no).unionByName(redeemed))
-        touched_users, *_ = concurrently(
+        affected, *_ = concurrently(
             self.spark,
-            lambda: materialize(users.join(batch.select("household_key").distinct(), "household_key")),
-            lambda: self.visits.write(visits, batch_no),
+            lambda: materialize(self._affected(users, batch, batch_no)),
+            lambda: self.visits.write(visits.sortWithinPartitions("day_no"), batch_no),
+            lambda: self.buyers.write(bought.select("household_key").distinct(), batch_no),
             lambda: self.redemptions.write(redeemed, batch_no),
         )
-        self.retention.write(coupon_windows(self.visits.read(), touched_users), batch_no)
+        days = affected.selectExpr(f"min(first_coupon_day) - {_REACH}", f"max(first_coupon_day) + {_REACH}").first()
+        # An empty row per buyer keeps the users whose purchases all lie outside those days.
+        nearby = stack([self.visits.read().where(F.col("day_no").between(*days)), self.buyers.read()])
+        self.retention.write(coupon_windows(nearby, affected), batch_no)
 
     def result(self) -> DataFrame:
         return self.retention.read()
+
+    def _affected(self, users: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The batch's users that are new, whose first redemption moved, or that have a row within reach of it."""
+        spans = batch.groupBy("household_key").agg(F.min("day_no").alias("first"), F.max("day_no").alias("last"))
+        stored = self.retention.read(before=batch_no).selectExpr("household_key", "first_coupon_day AS stored_day")
+        in_reach = f"first_coupon_day BETWEEN first - {_REACH} AND last + {_REACH}"
+        return (
+            users.join(spans, "household_key")
+            .join(stored, "household_key", "left")
+            .where(f"first_coupon_day IS DISTINCT FROM stored_day OR {in_reach}")
+            .select(*users.columns)
+        )

@@ -3,29 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money
+from tillwise.functions.arithmetic import money, totals
 from tillwise.operators.households import daily_totals
-from tillwise.operators.joins import stack
-from tillwise.operators.lines import last_day, with_amounts
-from tillwise.sources.storage import materialize
+from tillwise.operators.joins import narrowed, stack
+from tillwise.operators.lines import with_amounts
+from tillwise.session import concurrently
 from tillwise.streaming.job import StreamJob
 
 LAPSE_DAYS = 90
 _ALERT = ["household_key", "last_purchase_day"]
 
 
-def lapses(daily: DataFrame, today: int, lapse_days: int = LAPSE_DAYS) -> DataFrame:
-    """Each purchase day that was followed, by ``today``, by ``lapse_days`` days without a purchase."""
-    in_time = Window.partitionBy("household_key").orderBy("day_no")
-    return daily.select(
-        "household_key",
-        F.col("day_no").alias("last_purchase_day"),
-        (F.col("day_no") + lapse_days).alias("alert_day"),
-        F.lead("day_no").over(in_time).alias("return_day"),
-        money(F.sum("sales_cents").over(in_time)).alias("sales_to_date"),
-    ).where(f"alert_day <= {today} AND (return_day IS NULL OR return_day > alert_day)")
-
-
 class LapseAlerts(StreamJob):
     """An alert is ``raised`` by silence, ``closed`` by a return, and ``withdrawn`` if a late row disproves it."""
 
@@ -33,10 +21,11 @@ class LapseAlerts(StreamJob):
         super().__init__(spark, folder)
         self.lapse_days = lapse_days
         self.days = self.table("days", "household_key bigint, day_no int, sales_cents bigint")
+        # Each household's last day and lifetime sales.
+        self.households = self.table("households", self.days.schema, ["household_key"])
         self.alerts = self.table(
             "alerts",
-            """household_key bigint, last_purchase_day int, alert_day int, return_day int, sales_to_date double,
-            status string""",
+            "household_key bigint, last_purchase_day int, return_day int, sales_to_date double, status string",
             _ALERT,
         )
 
@@ -44,25 +33,64 @@ class LapseAlerts(StreamJob):
         return with_amounts(lines).select("household_key", "day_no", "sales_cents")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self.days.write(daily_totals(batch, "sales_cents"), batch_no)
-        earlier, ledger = self.days.read(before=batch_no), self.days.read()
-        today = last_day(ledger)
-        # Besides the batch's households, review those whose silence may have run out as the day moved on.
-        due = earlier.where((F.col("day_no") + self.lapse_days).between(last_day(earlier) + 1, today))
-        reviewed = materialize(stack([arrived, due]).select("household_key").distinct())
-
-        history = daily_totals(ledger.join(reviewed, "household_key", "left_semi"), "sales_cents")
-        current = lapses(history, today, self.lapse_days).selectExpr(
-            "*", "IF(return_day IS NULL, 'raised', 'closed') AS status"
+        known = self.households.read(before=batch_no)
+        updated = (
+            stack([batch, narrowed(known, batch, "household_key")])
+            .groupBy("household_key")
+            .agg(F.max("day_no").alias("day_no"), *totals("sales_cents"))
         )
-        standing = (
-            self.alerts.read(before=batch_no)
-            .where("status != 'withdrawn'")
-            .join(reviewed, "household_key", "left_semi")
-            .selectExpr(*_ALERT, "struct(return_day, sales_to_date) AS stored")
+        (first_day, last_day), (known_until,), *_ = concurrently(
+            self.spark,
+            batch.selectExpr("min(day_no)", "max(day_no)").first,
+            known.selectExpr("max(day_no)").first,
+            lambda: self.days.write(daily_totals(batch, "sales_cents").sortWithinPartitions("day_no"), batch_no),
+            lambda: self.households.write(updated, batch_no),
         )
-        changed = current.join(standing, _ALERT, "full").where("NOT stored <=> struct(return_day, sales_to_date)")
-        self.alerts.write(changed.fillna("withdrawn", ["status"]), batch_no)
+        if first_day is None:
+            return
+        if known_until is not None:
+            first_day, last_day = min(first_day, known_until + 1), max(last_day, known_until)
+        self.alerts.write(self._changed_alerts(batch_no, first_day - self.lapse_days, last_day), batch_no)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where("status != 'withdrawn'").drop("status")
+        return self._standing().selectExpr(
+            *_ALERT, f"last_purchase_day + {self.lapse_days} AS alert_day", "return_day", "sales_to_date"
+        )
+
+    def _standing(self, before: int | None = None) -> DataFrame:
+        return self.alerts.read(before).where("status != 'withdrawn'")
+
+    def _changed_alerts(self, batch_no: int, horizon: int, today: int) -> DataFrame:
+        """Redo the alerts from the ``horizon`` day on. Earlier ones are settled, except that they may close sooner."""
+        recent = daily_totals(self.days.read().where(F.col("day_no") >= horizon), "sales_cents")
+        standing = self._standing(before=batch_no)
+        first_returns = recent.groupBy("household_key").agg(F.min("day_no").alias("day_no"))
+        settled = (
+            standing.where(F.col("last_purchase_day") < horizon)
+            .join(first_returns, "household_key", "left")
+            .selectExpr(*_ALERT, "least(return_day, day_no) AS return_day", "sales_to_date")
+        )
+        figures = "struct(return_day, sales_to_date)"
+        return (
+            settled.unionByName(self._lapses(recent, today))
+            .withColumn("status", F.expr("IF(return_day IS NULL, 'raised', 'closed')"))
+            .join(standing.selectExpr(*_ALERT, f"{figures} AS stored"), _ALERT, "full")
+            .where(f"NOT stored <=> {figures}")
+            .fillna("withdrawn", ["status"])
+        )
+
+    def _lapses(self, recent: DataFrame, today: int) -> DataFrame:
+        """The ``recent`` purchase days that a full lapse has followed by ``today``."""
+        latest_first = Window.partitionBy("household_key").orderBy(F.desc("day_no"))
+        later_cents = F.sum("sales_cents").over(latest_first) - F.col("sales_cents")
+        lifetime = self.households.read().selectExpr("household_key", "sales_cents AS lifetime_cents")
+        return (
+            recent.join(lifetime, "household_key")
+            .select(
+                "household_key",
+                F.col("day_no").alias("last_purchase_day"),
+                F.lag("day_no").over(latest_first).alias("return_day"),
+                money(F.col("lifetime_cents") - later_cents).alias("sales_to_date"),
+            )
+            .where(f"nvl(return_day, {today + 1}) > last_purchase_day + {self.lapse_days}")
+        )
