@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import round_doubles, totals
 from tillwise.functions.arrays import explode_pairs
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import reusable_lookup
 from tillwise.operators.lines import with_categories
 from tillwise.operators.ordering import with_position
 from tillwise.sources.extracts import BASKET_AFFINITY
@@ -126,7 +126,7 @@ def basket_affinity(associations: DataFrame, departments: DataFrame) -> DataFram
 
 def segment_affinity(sets: DataFrame, households: DataFrame, min_pair_count: int = MIN_PAIR_COUNT) -> DataFrame:
     """Association metrics within each segment's baskets, beside the pair's lift over all baskets."""
-    segmented = lookup(sets, households.select("household_key", "segment"), "household_key")
+    segmented = reusable_lookup(sets, households.select("household_key", "segment"), "household_key")
     items = item_counts(segmented, ["segment"]).withColumn(
         "overall", F.sum("baskets").over(Window.partitionBy("item"))
     )

@@ -10,7 +10,6 @@ from tillwise.operators.campaigns import PERIODS, CampaignStudy
 from tillwise.operators.incrementality import arm_totals, with_lift
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.lines import with_categories
-from tillwise.sources.storage import materialize
 
 PRODUCT_GROUPS = ("promoted", "same_commodity", "rest_of_store")
 
@@ -72,38 +71,17 @@ def weekly_gap(study: CampaignStudy, margin_weeks: int = 8) -> DataFrame:
 
 
 def halo_effect(study: CampaignStudy, products: DataFrame) -> DataFrame:
-    """Each campaign's effect on its own products, on their substitutes, and on the rest of the store.
-
-    This covers every line for every running campaign. Only exposed households' lines are joined to campaigns;
-    the controls' sales are what is left of the daily product totals.
-    """
-    window_days = study.windows.withColumn(
-        "day_no", F.explode(integers(f"greatest(from_day, {study.first_day})", "to_day"))
-    )
-    everyone = lookup(study.lines.groupBy("product_id", "day_no").agg(*totals("sales_cents")), window_days, "day_no")
-
+    """Each campaign's effect on its own products, on their substitutes, and on the rest of the store."""
     commodities = products.select("product_id", "commodity_desc")
-    promoted_commodities = materialize(
-        study.promoted.join(commodities, "product_id").select("campaign", "commodity_desc").distinct()
-    )
-    sold = lookup(_split_by_period(stack([study.mailed_lines(), everyone])), commodities, "product_id", "left")
-    for flag, members in (("is_promoted", study.promoted), ("is_substitute", promoted_commodities)):
-        sold = lookup(sold, members.withColumn(flag, F.lit(True)), members.columns, "left")
+    promoted_commodities = study.promoted.join(commodities, "product_id").select("campaign", "commodity_desc")
+    sold = _sales_by_product(study).join(commodities, "product_id", "left")
+    for flag, members in (("is_promoted", study.promoted), ("is_substitute", promoted_commodities.distinct())):
+        sold = sold.join(members.withColumn(flag, F.lit(True)), members.columns, "left")
 
     promoted, substitute, other = PRODUCT_GROUPS
     group = first_match([("is_promoted", promoted), ("is_substitute", substitute)], other)
-    cells = (
-        sold.fillna(False, ["exposed"])
-        .groupBy("campaign", group.alias("product_group"))
-        .agg(*arm_totals())
-        .fillna(0)
-        .withColumns(
-            {
-                f"control_{period}_cents": F.expr(f"control_{period}_cents - treatment_{period}_cents")
-                for period in PERIODS
-            }
-        )
-    )
+    amounts = [name for name in sold.columns if name.endswith("_cents")]
+    cells = sold.groupBy("campaign", group.alias("product_group")).agg(*totals(*amounts))
     groups = study.scope.withColumn("product_group", F.explode(F.lit(list(PRODUCT_GROUPS))))
     return with_lift(groups.join(cells, ["campaign", "product_group"], "left")).select(
         "campaign", "product_group", "treatment_revenue", "control_revenue", "incremental_revenue"
@@ -145,6 +123,22 @@ def after_effect(study: CampaignStudy) -> DataFrame:
     )
 
 
+def _sales_by_product(study: CampaignStudy) -> DataFrame:
+    """``arm_totals`` of every product, promoted or not, in each campaign's windows.
+
+    Only exposed households' lines are joined to campaigns; the controls have what is left of the daily totals.
+    """
+    days = integers(f"greatest(from_day, {study.first_day})", "to_day")
+    daily = study.lines.groupBy("product_id", "day_no").agg(*totals("sales_cents"), F.lit(False).alias("exposed"))
+    everyone = lookup(daily, study.windows.withColumn("day_no", F.explode(days)), "day_no")
+    controls = {
+        f"control_{period}_cents": F.expr(f"control_{period}_cents - nvl(treatment_{period}_cents, 0)")
+        for period in PERIODS
+    }
+    sold = _split_by_period(stack([study.mailed_lines(), everyone]))
+    return sold.groupBy("campaign", "product_id").agg(*arm_totals()).withColumns(controls)
+
+
 def _split_by_period(lines: DataFrame) -> DataFrame:
     """Give campaign lines the amount columns of ``CampaignStudy.activity``."""
     return lines.selectExpr(

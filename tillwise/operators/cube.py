@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, period_of, total, totals
 from tillwise.functions.arrays import text_array
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import reusable_lookup, stack
 from tillwise.operators.lines import department_names, with_amounts, with_category_number
 from tillwise.operators.segmentation import SEGMENTS
 
@@ -28,9 +28,11 @@ def segment_sales_cube(lines: DataFrame, products: DataFrame, households: DataFr
         "household_key", F.array_position(text_array(SEGMENTS), F.col("segment")).alias("segment_no")
     )
     cell = " | ".join(f"shiftleft(bigint({name}), {shift})" for name, (shift, _) in _FIELDS.items())
-    numbered = with_category_number(with_amounts(lines), products, "department", departments)
+    numbered = with_category_number(with_amounts(lines), products, "department", departments).select(
+        "household_key", "basket_id", "day_no", "department_no", *_SALES.values()
+    )
     sold = (
-        lookup(numbered, segments, "household_key")
+        reusable_lookup(numbered, segments, "household_key")
         .withColumn("period_code", period_of("day_no", PERIOD_DAYS) + _PERIOD_OFFSET)
         .withColumn("cell", F.expr(cell))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_partitions
+from tillwise.sources.storage import materialize
 
 _PROBED_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
@@ -49,6 +50,12 @@ def lookup(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def reusable_lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """A ``lookup`` whose result is read several times. A broadcast is cheap to repeat; a shuffle is stored."""
+    joined = lookup(facts, dimension, keys)
+    return joined if fits_broadcast(dimension) else materialize(joined)
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """The ``stored`` rows, less those that a small ``batch`` has no key for, so that they need not be shuffled."""
     wanted = batch.select(*keys).distinct()

@@ -9,6 +9,7 @@ from tillwise.operators.coupons import coupon_users
 from tillwise.operators.households import with_today, with_totals_before
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_amounts, with_categories
+from tillwise.sources.storage import materialize
 
 MONTH_DAYS = 30
 WINDOW_DAYS = 90
@@ -18,7 +19,7 @@ def cohort_retention(lines: DataFrame, redemptions: DataFrame, today: int) -> Da
     """For each monthly cohort of first-time coupon users, who buys in each fully observed month afterwards."""
     cell = ["cohort_no", "period_no"]
     period = F.greatest(period_of("day_no - first_coupon_day", MONTH_DAYS), F.lit(0))
-    months = (
+    months = materialize(
         lookup(with_amounts(lines), coupon_users(redemptions), "household_key")
         .groupBy("household_key", "first_coupon_day", period.alias("period_no"))
         .agg(*totals("sales_cents", "full_price_sales_cents"))

@@ -163,7 +163,8 @@ def publish_extract(result: DataFrame, extract: Extract, folder: str) -> DataFra
     The household extract is sorted across as many part files as it needs.
     """
     if extract in SUMMARY_EXTRACTS:
-        ordered = result.coalesce(1).sortWithinPartitions(*extract.order())
+        # ``coalesce`` would pull the final aggregation into the one task as well.
+        ordered = result.repartition(1).sortWithinPartitions(*extract.order())
     else:
         ordered = result.orderBy(*extract.order())
     rows = ordered.selectExpr(*(f"{name} AS `{STRATEGY_COUNTS.get(name, name)}`" for name in extract.columns))
