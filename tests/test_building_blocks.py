@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 from tillwise.functions.arithmetic import cents, round_doubles
 from tillwise.functions.formatting import money_text, percent_text
 from tillwise.operators.joins import fits_broadcast, lookup
+from tillwise.operators.labels import distinct_labels
 from tillwise.operators.ordering import exact_quantiles, with_running_totals
 
 
@@ -49,6 +50,13 @@ def test_only_small_frames_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_column_with_too_many_labels_is_refused(spark):
+    days = spark.range(100).selectExpr("nullif(id % 4, 1) AS day")
+    assert distinct_labels(days, "day", at_most=3) == [0, 2, 3]
+    with pytest.raises(ValueError, match="day has over 2"):
+        distinct_labels(days, "day", at_most=2)
+
+
 def test_exact_quantiles_equal_those_of_a_full_sort(spark):
     rng = random.Random(1)
     groups = {

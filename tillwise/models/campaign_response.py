@@ -13,6 +13,7 @@ from tillwise.models.regression import fit_linear, fit_probability
 from tillwise.operators.campaigns import MEMBER, CampaignStudy
 from tillwise.operators.households import daily_totals, with_totals_before
 from tillwise.operators.joins import lookup, stack
+from tillwise.operators.labels import distinct_labels
 from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
 
@@ -138,7 +139,7 @@ def _fit_effects(examples: DataFrame, features: list[str]) -> dict[str, Column]:
         .agg(F.expr("avg(int(exposed)) AS reach"), F.avg("response").alias("mean_response"))
         .where("reach > 0 AND reach < 1")
     )
-    offer_types = sorted(campaigns.agg(F.collect_set("promotion_type")).first()[0])
+    offer_types = distinct_labels(campaigns, "promotion_type")
     if not offer_types:
         return {}
 

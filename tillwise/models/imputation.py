@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import total, totals
 from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup
+from tillwise.operators.labels import distinct_labels
 from tillwise.operators.lines import with_categories
 from tillwise.operators.segment_profiles import UNKNOWN_ATTRIBUTE
 from tillwise.sources.storage import materialize
@@ -41,7 +42,7 @@ def impute_attribute(
         .agg(*totals("weight", "households"))
         .withColumn("held_out", F.expr(f"explode(array_remove(sequence({_NO_FOLD}, {FOLDS - 1}), fold_no))"))
     )
-    values, folds = training.agg(F.sort_array(F.collect_set("known_value")), F.collect_set("fold_no")).first()
+    values, folds = distinct_labels(training, "known_value"), distinct_labels(training, "fold_no")
     priors, evidence = _fit(training, values)
     # If a single fold has all the known values, its other households have nothing else to learn from.
     needs_own_fold = F.isnull("known_value") & F.lit(len(folds) == 1)

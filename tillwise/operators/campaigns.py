@@ -1,7 +1,7 @@
 """The frame of every campaign analysis: windows, cohorts and promoted purchases.
 
 Buyers on a campaign's mailing list are its exposed (treatment) cohort; all other buyers are its controls.
-Controls are never listed: their number comes by subtraction, and only those who bought something have rows.
+Controls are usually not listed: their number comes by subtraction, and only those who bought something have rows.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, ratio, total, totals
+from tillwise.functions.arrays import nested_literal
 from tillwise.operators.households import buying_households
 from tillwise.operators.joins import lookup, stack
+from tillwise.operators.labels import distinct_labels
 from tillwise.operators.lines import LINE_KEYS, with_amounts
 from tillwise.sources.storage import materialize
 
@@ -198,8 +200,8 @@ class CampaignStudy:
 
         This does list the controls, so it is only for estimators that match or weigh each of them.
         """
-        start_days = self.windows.agg(F.collect_set("start_day")).first()[0]
-        return self.buyers.withColumn("start_day", F.explode(F.lit(start_days).cast("array<int>")))
+        start_days = nested_literal(distinct_labels(self.windows, "start_day"), "array<int>")
+        return self.buyers.withColumn("start_day", F.explode(start_days))
 
     def with_outcomes(self, buyer_starts: DataFrame) -> DataFrame:
         """Each of the ``buyer_starts`` once per campaign that starts then, with ``exposed`` and ``change``."""

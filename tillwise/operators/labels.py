@@ -1,0 +1,13 @@
+"""Short lists of values, such as departments or days, that a plan needs as literals."""
+
+from pyspark.sql import DataFrame
+
+MAX_LABELS = 100_000
+
+
+def distinct_labels(frame: DataFrame, column: str, at_most: int = MAX_LABELS) -> list:
+    """The column's sorted non-null values. A column that turns out to have too many is refused, not fetched."""
+    rows = frame.select(column).dropna().distinct().orderBy(column).take(at_most + 1)
+    if len(rows) > at_most:
+        raise ValueError(f"{column} has over {at_most} distinct values, too many for a label")
+    return [row[0] for row in rows]

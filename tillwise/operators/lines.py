@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import cents, money
 from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup
+from tillwise.operators.labels import distinct_labels
 
 UNKNOWN = "UNKNOWN"
 LINE_KEYS = ("household_key", "basket_id", "day_no", "product_id")
@@ -90,7 +91,7 @@ def with_category_number(lines: DataFrame, products: DataFrame, category: str, n
 
 def department_names(products: DataFrame) -> list[str]:
     """The store's few departments, sorted, with ``UNKNOWN`` among them."""
-    return sorted({UNKNOWN, *products.agg(F.collect_set("department")).first()[0]})
+    return sorted({UNKNOWN, *distinct_labels(products, "department")})
 
 
 def last_day(lines: DataFrame) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import narrowed, stack
+from tillwise.operators.labels import distinct_labels
 from tillwise.sources.schemas import INPUTS, as_ddl
 from tillwise.sources.tables import StoredTable
 from tillwise.streaming.job import StreamJob
@@ -34,8 +35,8 @@ class TransactionLanding(StreamJob):
 
 def on_days_of(batch: DataFrame) -> str:
     """A condition that holds on the days that the batch has rows for."""
-    days = batch.select("day_no").distinct().collect()
-    return f"day_no IN ({', '.join(str(row.day_no) for row in days)})" if days else "false"
+    days = distinct_labels(batch, "day_no")
+    return f"day_no IN ({', '.join(map(str, days))})" if days else "false"
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, on_days: str, selective: str) -> DataFrame:
