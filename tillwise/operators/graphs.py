@@ -1,6 +1,7 @@
 """Connected components and PageRank of an undirected graph held as a DataFrame of edges."""
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,31 +12,31 @@ from pyspark.sql import functions as F
 from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.sources.storage import materialize
 
-_EDGES_PER_CHUNK = 2_000_000
 _STEPS_PER_CHECK = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Each ``node`` of the edges (``source``, ``target``) with a ``component`` label, which is one of its nodes.
 
     Every pass merges each node into the lowest-priority node that it reaches within one task's edges, then drops
     the edges that became loops. Random priorities shrink any graph, long chains too, by a constant share per
-    pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each pass uses as many
+    tasks as its edges fill, so the one that needs a single task is the last.
     """
     labels = None
     edges = edges.select("source", "target")
     for pass_no in itertools.count():
-        merges = materialize(_local_merges(edges, pass_no))
+        edges = materialize(edges)
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        merges = materialize(_local_merges(edges.repartition(tasks), pass_no, edges_per_task))
         if labels is None:
             labels = merges.withColumnRenamed("merged_into", "component")
         else:
             labels = materialize(_follow(labels, "component", merges))
-        contracted = _follow(_follow(edges, "source", merges), "target", merges).where("source != target")
-        edges = materialize(
-            contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
-        )
-        if edges.isEmpty():
+        if tasks == 1:
             return labels
+        contracted = _follow(_follow(edges, "source", merges), "target", merges).where("source != target")
+        edges = contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
 def _follow(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _follow(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
-def _local_merges(edges: DataFrame, pass_no: int) -> DataFrame:
+def _local_merges(edges: DataFrame, pass_no: int, edges_per_chunk: int) -> DataFrame:
     def merge_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
         ends = chunk[["source", "target"]].to_numpy().ravel()
         nodes, first_seen, ends = np.unique(ends, return_index=True, return_inverse=True)
@@ -63,7 +64,7 @@ def _local_merges(edges: DataFrame, pass_no: int) -> DataFrame:
         pending = []
         for batch in batches:
             pending.append(batch)
-            if sum(map(len, pending)) >= _EDGES_PER_CHUNK:
+            if sum(map(len, pending)) >= edges_per_chunk:
                 yield merge_chunk(pd.concat(pending))
                 pending = []
         if pending:

@@ -1,19 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_partitions
 from tillwise.sources.storage import materialize
 
 _PROBED_SHARE = 0.01
-_MAX_HOT_KEYS = 1000
 # Pieces land on tasks by hash, so a hot key needs many per task's worth of rows to spread evenly.
 _PIECES_PER_TASK = 32
+_SALT_COLUMNS = 3
 
 
 def lookup(
@@ -22,12 +23,15 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     sized_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to few ``dimension`` rows per key: inner, left, semi or anti.
 
     The dimension is broadcast if it is within the session's broadcast threshold. Otherwise the join shuffles,
-    with the facts of each hot key cut into pieces and that key's dimension rows copied to every piece. A piece
-    is made of whole input partitions, so the balance is better the more of them there are.
+    with the facts of each hot key cut into pieces and that key's dimension rows copied to every piece.
+
+    Hot keys are read from ``key_counts``, a stored frame of the keys with a ``count`` in proportion to their facts.
+    Without it a sample is counted, which computes the facts once more. Wrong counts affect balance, never the result.
 
     Spark can't estimate the size of a join. For such a dimension, ``sized_like`` is a frame with no fewer rows.
     """
@@ -37,16 +41,23 @@ def lookup(
 
     # Both sides hash the key as the same types, so they agree on which keys are hot.
     types = dict(facts.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    hot_keys = _pieces_of_hot_keys(facts, key_hash)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    hot_keys = _pieces_of_hot_keys(facts, key_hash, key_counts)
     if not hot_keys:
         return facts.join(dimension, keys, how)
 
-    hashes, counts = ", ".join(f"{value}L" for value in hot_keys), ", ".join(map(str, hot_keys.values()))
-    pieces = f"IF({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
-    # Salting by input partition separates even identical rows, and a retried task salts its rows as before.
-    salted = facts.withColumn("salt", F.expr(f"spark_partition_id() % {pieces}"))
-    copied = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
+    listing = F.from_json(F.lit(json.dumps(hot_keys)), "array<struct<hot_key: long, pieces: int>>")
+    hot = F.broadcast(facts.sparkSession.range(1, numPartitions=1).select(F.inline(listing)))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(hot, key_hash == F.col("hot_key"), "left").withColumn("salt", salt).drop(*hot.columns)
+
+    # Other ids separate the rows of one input partition, and the partition separates rows that are all alike.
+    # A retried task salts its rows as before.
+    ids = [name for name, kind in types.items() if kind in ("bigint", "int") and name not in keys][:_SALT_COLUMNS]
+    pieces = F.coalesce("pieces", F.lit(1))
+    salted = with_salt(facts, F.pmod(F.hash(F.spark_partition_id(), *ids), pieces))
+    copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
@@ -79,9 +90,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _pieces_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """How many pieces each hot key needs, judged by a sample. A wrong guess affects balance, never the result."""
-    probe = facts.selectExpr(f"{key_hash} AS key").sample(_PROBED_SHARE, seed=0)
-    rows_by_key = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    rows_per_piece = max(rows_by_key.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)), 1)
-    return {key: math.ceil(rows / rows_per_piece) for key, rows in rows_by_key.items() if rows > rows_per_piece}
+def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column, key_counts: DataFrame | None) -> list[dict[str, int]]:
+    """The keys that hold more than one piece of the facts. There are fewer of them than pieces in all."""
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    if key_counts is None:
+        probe = facts.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0)
+        rows_by_key = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(all_pieces + 1))
+        rows_per_piece = max(rows_by_key.pop(None, 0) / all_pieces, 1)
+    else:
+        rows_per_piece = max((key_counts.agg(F.sum("count")).first()[0] or 0) / all_pieces, 1)
+        rows_by_key = dict(key_counts.where(F.col("count") > rows_per_piece).select(key_hash, "count").collect())
+    return [
+        {"hot_key": key, "pieces": math.ceil(rows / rows_per_piece)}
+        for key, rows in rows_by_key.items()
+        if rows > rows_per_piece
+    ]

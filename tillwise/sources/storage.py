@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file, or a folder whose Spark write has finished."""
     file_system, location = _locate(spark, path)
