@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 30
+_MAX_ITERATIONS = 2000
+_TOLERANCE = 1e-5
 _PSEUDO_COUNT = 0.05
 
 
@@ -40,13 +41,15 @@ def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndar
 
     ``labelled[label]`` counts them among rows of a known label, of which there may be none. Those weigh as much in
     all as the ``unlabelled`` rows, so that a large corpus can't drown them. The fit starts from the guess that two
-    votes make label 1.
+    votes make both labels equally likely.
     """
     known = labelled * max(unlabelled.sum() / max(labelled.sum(), 1), 1)
-    belief = np.minimum(votes.sum(axis=1) / 2, 1)
-    for _ in range(_ITERATIONS):
+    belief = logistic(2.0 * votes.sum(axis=1) - 4)
+    for _ in range(_MAX_ITERATIONS):
         model = _most_likely(votes, known + unlabelled * np.array([1 - belief, belief]))
-        belief = model.posterior(votes)
+        belief, before = model.posterior(votes), belief
+        if np.allclose(belief, before, rtol=0, atol=_TOLERANCE):
+            break
     return model
 
 
