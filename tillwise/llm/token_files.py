@@ -61,7 +61,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
     sharded = texts.repartitionByRange(shards or shard_count(docs), *order).sortWithinPartitions(*order)
     encoded = sharded.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _IDS_SCHEMA)
-    encoded.write.options(**_ORC_OPTIONS).orc(child(folder, "ids"))
+    encoded.write.options(**_ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(child(folder, "ids"))
 
     earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     (
