@@ -7,17 +7,26 @@ from datetime import datetime
 
 from tillwise.plans.catalog import JOBS
 from tillwise.session import build_session
-from tillwise.sources.inputs import InputError
+from tillwise.sources.inputs import InputError, Locations
+from tillwise.sources.schemas import INPUTS
 from tillwise.sources.storage import own_scratch
 
 # How to parse a job parameter of each type; any other is text.
 _OPTION_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     Sequence[int]: {"type": int, "nargs": "+"},
     datetime | None: {"type": datetime.fromisoformat},
 }
 
 
+def _table_location(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in INPUTS or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a name among {', '.join(INPUTS)}")
+    return name, path
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics jobs on Spark.")
@@ -27,11 +36,18 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--result-dir", help="save the job's result to this new folder instead of previewing it")
+        command.add_argument(
+            "--table",
+            metavar="NAME=PATH",
+            type=_table_location,
+            action="append",
+            default=[],
+            help="read an input table from a location of its own",
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
+                default=None if parameter.default is parameter.empty else parameter.default,
                 **_OPTION_TYPES.get(parameter.annotation, {}),
             )
     return parser
@@ -40,6 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    if tables := dict(options.pop("table")):
+        options["input_dir"] = Locations(options["input_dir"], tables)
+    if options["input_dir"] is None and not options.get("published_dir"):
+        raise SystemExit("tillwise: name the inputs with --input-dir or --table")
     spark = build_session()
     with own_scratch(spark):
         try:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.csv_text import is_bad_number, split_fields, split_lines
+from tillwise.functions.csv_text import is_bad_number, split_fields
 from tillwise.functions.rules import first_match
 from tillwise.operators.joins import lookup, spread, stack
 from tillwise.sources.schemas import ANALYSIS_INPUTS, NULL_WORDS, ORIGIN_COLUMNS, TableSchema
@@ -16,20 +16,18 @@ _LINES_PER_TASK = 1000
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines``, header, required and missing columns, and ``status``."""
+    """Add to the parts from ``read_inbox`` their file's header, required and missing columns, and ``status``."""
     required = _declared(lambda schema: list(schema.required))
     status = first_match(
         [
             ("required_columns IS NULL", "unknown_source"),
-            ("size(filled_lines) = 0", "empty"),
+            ("filled_lines = 0", "empty"),
             ("size(missing_columns) > 0", "missing_columns"),
         ],
         "ok",
     )
     return (
-        files.withColumns({"lines": split_lines(F.col("csv_text")), "required_columns": required})
-        .withColumn("filled_lines", F.array_remove("lines", ""))
-        .withColumn("header", F.get("filled_lines", 0))
+        files.withColumn("required_columns", required)
         .withColumn("header_columns", F.coalesce(split_fields(F.col("header")), F.array()))
         .withColumn(
             "missing_columns", F.expr("nvl(sort_array(array_except(required_columns, header_columns)), array())")
@@ -40,14 +38,14 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def file_inventory(files: DataFrame) -> DataFrame:
     """Each file's size and columns, and whether it has the columns that the analyses need."""
-    return inspect_files(files).selectExpr(
+    return inspect_files(files.where("lines_before = 0")).selectExpr(
         "file_id",
         "source_table",
         "file_name",
-        "bigint(nvl(octet_length(csv_text), 0)) AS size_bytes",
+        "size_bytes",
         "header_columns",
         "missing_columns",
-        "bigint(greatest(size(filled_lines) - 1, 0)) AS data_lines",
+        "greatest(filled_lines - 1, 0) AS data_lines",
         "status",
     )
 
@@ -57,7 +55,7 @@ def check_files(files: DataFrame) -> DataFrame:
 
     An accepted line has no reason, and has ``values``: its required fields as text, in declared order.
     """
-    # Entry 0 stands for the file itself, which makes the other entries' positions their line numbers.
+    # Entry 0 stands for the file itself, which makes the other entries count their lines from 1.
     entries = (
         inspect_files(files)
         .selectExpr(
@@ -65,12 +63,14 @@ def check_files(files: DataFrame) -> DataFrame:
             "delivered_at",
             "source_table",
             "status",
-            "array_position(lines, header) AS header_line_no",
+            "header_line_no",
+            "lines_before",
             "size(header_columns) AS field_count",
             "transform(required_columns, name -> int(array_position(header_columns, name))) AS field_numbers",
             "concat(array(NULL), IF(status = 'ok', lines, array())) AS entries",
         )
-        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (line_no, raw_line)")
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_no, raw_line)")
+        .withColumn("line_no", F.expr("lines_before + entry_no"))
         .where("line_no = 0 OR line_no > header_line_no AND raw_line != ''")
         .withColumn("stretch", F.expr(f"line_no div {_LINES_PER_TASK}"))
     )
@@ -148,9 +148,30 @@ def latest_updates(stored: DataFrame, delivered: DataFrame, key: str) -> DataFra
         .join(stored, key, "left")
         .where(F.isnull("file_id") | is_later)
         .select(*(f"latest.{name}" if name in updated else name for name in stored.columns))
+        .dropDuplicates([key])
     )
 
 
+def unseen_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows to append: once each, the delivered lines that no stored row equals on the delivered columns."""
+    values = delivered.drop(*ORIGIN_COLUMNS).columns
+    unseen = (
+        stack([delivered, stored.select(*values)])
+        .groupBy(*values)
+        .agg(F.min(F.struct(*ORIGIN_COLUMNS)).alias("first"))
+        .where("first.file_id IS NOT NULL")
+    )
+    return stack([stored.limit(0), unseen.select(*values, "first.*")])
+
+
+def table_changes(table: str, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What to write to the stored copy of an analysis input, given the rows delivered for it."""
+    if table == "transaction_data":
+        return basket_replacements(stored, delivered)
+    key = ANALYSIS_INPUTS[table].upsert_key
+    return latest_updates(stored, delivered, key) if key else unseen_rows(stored, delivered)
+
+
 def upsert_changes(before: DataFrame, after: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Every key's final ``values``, and whether it was inserted, updated or left unchanged."""
     row = f"struct({', '.join(values)})"

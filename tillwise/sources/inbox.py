@@ -1,22 +1,71 @@
 """Delivered CSV files that have not been loaded yet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillwise.sources.inputs import find_input
+from tillwise.functions.csv_text import split_lines
+from tillwise.sources.inputs import InputError, Locations, Source, find_input
+from tillwise.sources.storage import materialize
 
+_LINES_PER_PART = 4096
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivered file: from the folder's ``source_files`` table, or else from ``TABLE/*.csv`` in it.
 
-    A loose file is identified by its name and modification time, so sending it again is a new delivery.
+def read_inbox(spark: SparkSession, source: Source) -> DataFrame:
+    """The delivered files: from the ``source_files`` table, or else from ``TABLE/*.csv`` in the input folder.
+
+    A row is a part of a file: some ``lines``, with the number of ``lines_before`` them. It also has the whole file's
+    ``file_id``, ``source_table``, ``file_name``, ``delivered_at``, ``size_bytes`` and number of ``filled_lines``, the
+    first of which is its ``header``, at ``header_line_no``.
     """
-    if (table := find_input(spark, folder, "source_files")) is not None:
-        return table
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(substring_index(path, '/', -2), modificationTime) AS file_id",
-        "element_at(split(path, '/'), -2) AS source_table",
-        "substring_index(path, '/', -2) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS delivered_at",
-        "CAST(content AS STRING) AS csv_text",
+    if (table := find_input(spark, source, "source_files")) is not None:
+        files = table.withColumns({"lines": split_lines(F.col("csv_text")), "lines_before": F.lit(0)})
+        return _summarized(files.withColumn("size_bytes", F.expr("bigint(nvl(octet_length(csv_text), 0))")))
+    if (folder := Locations.of(source).folder) is None:
+        raise InputError("There is neither a source_files table nor a folder of delivered files")
+    return _loose_files(spark, folder)
+
+
+def _summarized(parts: DataFrame) -> DataFrame:
+    """Add what each part's own lines say about the header and the filled lines."""
+    return (
+        parts.withColumn("filled", F.array_remove("lines", ""))
+        .selectExpr("* EXCEPT (filled)", "get(filled, 0) AS header", "bigint(size(filled)) AS filled_lines")
+        .withColumn("header_line_no", F.expr("array_position(lines, header)"))
+    )
+
+
+def _loose_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Many tasks read a large file. It is identified by its name and time, so sending it again is a new delivery."""
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
+        "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')) AS file_name",
+        "xxhash64(file_name, _metadata.file_modification_time) AS file_id",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
+        "_metadata.file_size AS size_bytes",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+        r"regexp_replace(value, '\\r\\z', '') AS line",
+    )
+    part = ["file_id", "split_start", "part_no"]
+    parts = materialize(
+        _summarized(
+            lines.withColumn("part_no", F.expr(f"place div {_LINES_PER_PART}"))
+            .groupBy(*part, "file_name", "delivered_at", "size_bytes")
+            .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
+        )
+    )
+    file = Window.partitionBy("file_id")
+    earlier_parts = file.orderBy("split_start", "part_no").rowsBetween(Window.unboundedPreceding, -1)
+    first_filled = F.col("lines_before") + F.col("header_line_no")
+    placed = (
+        parts.select(*part, "header", "header_line_no", "filled_lines", F.size("lines").alias("size"))
+        .withColumn("lines_before", F.zeroifnull(F.sum("size").over(earlier_parts)).cast("int"))
+        .select(
+            *part,
+            "lines_before",
+            F.min_by("header", first_filled).over(file).alias("header"),
+            F.min(first_filled).over(file).alias("header_line_no"),
+            F.sum("filled_lines").over(file).alias("filled_lines"),
+        )
     )
+    whole = parts.drop("header", "header_line_no", "filled_lines").join(placed, part)
+    return whole.withColumn("source_table", F.substring_index("file_name", "/", 1))

@@ -1,16 +1,19 @@
-"""Open input tables from a folder.
+"""Open input tables, from one folder or from a location of their own each.
 
-A table is the first of these that exists: the stored copy ``stored_NAME`` that the loaders keep current,
+In a folder, a table is the first of these that exists: the stored copy ``stored_NAME`` that the loaders keep current,
 ``NAME.parquet``, or headered ``NAME.csv``. The last two may be files or directories.
 """
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
 from tillwise.sources import storage
-from tillwise.sources.schemas import INPUTS, NULL_WORDS, ORIGIN_COLUMNS, as_ddl
+from tillwise.sources.schemas import ANALYSIS_INPUTS, INPUTS, NULL_WORDS, ORIGIN_COLUMNS, as_ddl
 from tillwise.sources.tables import StoredTable
 
 # Till exports head the day number ``DAY``. Column names are otherwise matched ignoring case.
@@ -19,84 +22,147 @@ _ABSENT = "absent_from_input"
 
 
 class InputError(ValueError):
-    """A table, column or published file that a job needs is missing."""
+    """A table, column or published file that a job needs is missing or can't be used."""
 
 
-def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+@dataclass(frozen=True)
+class Locations:
+    """Where the inputs are: at the paths that ``tables`` gives by name, and the others in ``folder``.
+
+    A path is a stored table, CSV if it ends in ``.csv`` or ``.csv.gz``, or else Parquet.
+    """
+
+    folder: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, source: "Source") -> "Locations":
+        if isinstance(source, Locations):
+            return source
+        return cls(tables=source) if isinstance(source, Mapping) else cls(str(source))
+
+    def candidates(self, name: str) -> list[str]:
+        if name in self.tables:
+            return [str(self.tables[name])]
+        in_folder = (f"stored_{name}", f"{name}.parquet", f"{name}.csv")
+        return [] if self.folder is None else [storage.child(self.folder, entry) for entry in in_folder]
+
+
+# What a job takes as its inputs: a folder, a path for each table by name, or both.
+Source = str | Mapping[str, str] | Locations
+
+
+@dataclass(frozen=True)
+class Projection:
+    """The columns of a table that a job uses. The table may lack the others, which are null unless they are kept."""
+
+    table: str
+    columns: Sequence[str]
+    keeps_others: bool = False
+
+    def plus(self, *columns: str) -> "Projection":
+        return replace(self, columns=(*self.columns, *columns))
+
+
+DISCOUNTS = ("retail_disc", "coupon_disc", "coupon_match_disc")
+PURCHASES = Projection("transaction_data", ())
+DAILY_SALES = PURCHASES.plus("household_key", "day_no", "sales_value")
+SALES = DAILY_SALES.plus("basket_id")
+COMMODITIES = Projection("product", ("product_id", "commodity_desc"))
+DEPARTMENTS = Projection("product", ("product_id", "department"))
+COUPON_CODES = Projection("coupon", ("product_id", "campaign", "coupon_upc"))
+CAMPAIGN_REDEEMERS = Projection("coupon_redempt", ("household_key", "campaign"))
+REDEMPTION_DAYS = Projection("coupon_redempt", ("household_key", "day_no"))
+COUPON_USES = REDEMPTION_DAYS.plus("coupon_upc")
+
+
+def read_inputs(spark: SparkSession, source: Source, *wanted: str | Projection) -> list[DataFrame]:
     """Open several tables, or stop, before any work is done, with everything that is wrong with them."""
 
-    def attempt(name: str) -> DataFrame | InputError | None:
+    def attempt(table: str | Projection) -> DataFrame | InputError | None:
         try:
-            return find_input(spark, folder, name)
+            return find_input(spark, source, table)
         except InputError as error:
             return error
 
-    tables = concurrently(spark, *(partial(attempt, name) for name in names))
+    tables = concurrently(spark, *(partial(attempt, table) for table in wanted))
     problems = [str(table) for table in tables if isinstance(table, InputError)]
-    if missing := [name for name, table in zip(names, tables) if table is None]:
-        problems.append(f"{folder} has no .parquet or .csv for input table(s): {', '.join(missing)}")
+    if missing := [_name_of(asked) for asked, table in zip(wanted, tables) if table is None]:
+        problems.append(f"{source} has no .parquet or .csv for input table(s): {', '.join(missing)}")
     if problems:
         raise InputError("\n".join(problems))
     return tables
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_inputs(spark, folder, name)[0]
+def read_input(spark: SparkSession, source: Source, wanted: str | Projection) -> DataFrame:
+    return read_inputs(spark, source, wanted)[0]
 
 
-def find_input(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The table with its declared columns and types, if the folder has it. Other columns are ignored.
+def find_input(spark: SparkSession, source: Source, wanted: str | Projection) -> DataFrame | None:
+    """The table with its declared columns and types, if it exists. Other columns are ignored.
 
-    An absent optional column is null, except that rows without a ``load_day`` count as loaded on their day.
+    An absent optional column is null, except that rows without a ``load_day`` count as loaded on their day. A CSV line
+    with too few or too many fields, a bad number or no value in a column that is never null stops the job.
     """
-    parquet, csv = (storage.child(folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
-    if INPUTS[name].upsert_key and (stored := stored_input(spark, folder, name)).latest_version() is not None:
-        return _as_declared(stored.read(), name)
-    if storage.exists(spark, parquet):
-        return _as_declared(spark.read.parquet(parquet), name)
-    if storage.exists(spark, csv):
-        texts = spark.read.csv(csv, header=True, escape='"', multiLine=INPUTS[name].free_text, enforceSchema=False)
-        return _as_declared(texts, name, NULL_WORDS)
+    name = _name_of(wanted)
+    for path in filter(partial(storage.exists, spark), Locations.of(source).candidates(name)):
+        if re.search(r"\.csv(\.gz)?/?$", path):
+            options = {"escape": '"', "multiLine": INPUTS[name].free_text, "enforceSchema": False, "mode": "FAILFAST"}
+            # A parser that skips unused columns doesn't count the fields.
+            return _as_declared(
+                spark.read.options(columnPruning=False, **options).csv(path, header=True), wanted, is_text=True
+            )
+        is_stored = name in ANALYSIS_INPUTS and not path.endswith(".parquet")
+        if is_stored and (stored := _stored_at(spark, path, name)).latest_version() is not None:
+            return _as_declared(stored.read(), wanted)
+        if not path.rstrip("/").endswith(f"stored_{name}"):
+            return _as_declared(spark.read.parquet(path), wanted)
     return None
 
 
 def stored_input(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """The folder's stored copy of an input table, which also records the delivery that each row came from."""
-    schema = INPUTS[name]
-    columns = as_ddl(schema.columns | ORIGIN_COLUMNS)
-    return StoredTable(spark, storage.child(folder, f"stored_{name}"), columns, [schema.upsert_key])
+    return _stored_at(spark, storage.child(folder, f"stored_{name}"), name)
 
 
 def present_columns(table: DataFrame) -> list[str]:
     """The declared columns that an opened table really has."""
-    return [field.name for field in table.schema if _ABSENT not in field.metadata]
+    return [column.name for column in table.schema if _ABSENT not in column.metadata]
 
 
-def read_coupon_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``coupon`` table, for the jobs that can't do without its otherwise optional codes."""
-    coupons = read_input(spark, folder, "coupon")
-    if "coupon_upc" not in present_columns(coupons):
-        raise _missing_columns("coupon", ["coupon_upc"])
-    return coupons
+def _stored_at(spark: SparkSession, path: str, name: str) -> StoredTable:
+    schema = INPUTS[name]
+    return StoredTable(
+        spark, path, as_ddl(schema.columns | ORIGIN_COLUMNS), [schema.upsert_key] if schema.upsert_key else []
+    )
 
 
-def _as_declared(raw: DataFrame, name: str, null_words: tuple[str, ...] = ()) -> DataFrame:
+def _name_of(wanted: str | Projection) -> str:
+    return wanted if isinstance(wanted, str) else wanted.table
+
+
+def _as_declared(raw: DataFrame, wanted: str | Projection, is_text: bool = False) -> DataFrame:
+    name = _name_of(wanted)
     schema = INPUTS[name]
+    wanted = Projection(name, list(schema.required), keeps_others=True) if isinstance(wanted, str) else wanted
+    used = schema.columns if wanted.keeps_others else (*wanted.columns, "load_day")
     found = {column.lower(): f"`{column}`" for column in raw.columns}
     found = {declared: found[alias] for alias, declared in _ALIASES.items() if alias in found} | found
-    if missing := [column for column in schema.required if column not in found]:
-        raise _missing_columns(name, missing)
-
-    if null_words:
-        found = {column: f"IF({text} IN {null_words}, NULL, {text})" for column, text in found.items()}
-    values = {"load_day": found.get("day_no")} | found
+    if missing := [
+        column for column in schema.columns if column in wanted.columns and column not in (*found, "load_day")
+    ]:
+        raise InputError(f"Input table {name} lacks required column(s): {', '.join(missing)}")
+
+    if is_text:
+        found = {column: f"IF({text} IN {NULL_WORDS}, NULL, {text})" for column, text in found.items()}
+        for column in found.keys() & set(schema.filled):
+            found[column] = f"nvl({found[column]}, raise_error('A line of input table {name} has no {column}'))"
+    values = {
+        column: value for column, value in ({"load_day": found.get("day_no", "NULL")} | found).items() if column in used
+    }
     table = raw.selectExpr(
         *(f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in schema.columns.items())
     )
-    for column in schema.optional.keys() - found.keys():
+    for column in schema.columns.keys() - found.keys():
         table = table.withMetadata(column, {_ABSENT: True})
     return table
-
-
-def _missing_columns(name: str, columns: list[str]) -> InputError:
-    return InputError(f"Input table {name} lacks required column(s): {', '.join(columns)}")

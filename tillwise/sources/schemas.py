@@ -81,6 +81,7 @@ ANALYSIS_INPUTS = {
     "campaign_desc": TableSchema(
         required={"campaign": "bigint", "description": "string", "start_day": "int", "end_day": "int"},
         filled=("campaign", "description", "start_day", "end_day"),
+        upsert_key="campaign",
     ),
     "campaign_table": TableSchema(
         required={"campaign": "bigint", "household_key": "bigint"},
@@ -100,6 +101,17 @@ ANALYSIS_INPUTS = {
 }
 
 INPUTS = ANALYSIS_INPUTS | {
+    "followup_purchases": ANALYSIS_INPUTS["transaction_data"],
+    "campaign_holdout": TableSchema(
+        required={"campaign": "bigint", "household_key": "bigint", "holdout_flag": "boolean"},
+        filled=("campaign", "household_key"),
+    ),
+    "winback_pairs": TableSchema(
+        required={
+            "household_key": "bigint", "segment": "string", "pair_no": "bigint", "arm": "string", "assigned_day": "int"
+        },
+        filled=("household_key", "segment", "pair_no", "assigned_day"),
+    ),
     "questions": TableSchema(
         required={"question_id": "bigint", "question": "string"},
         optional={"asked_at": "timestamp_ntz"},

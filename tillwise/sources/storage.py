@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -47,9 +47,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. It gets its name only once it is whole."""
+    unfinished = f"{path}.unfinished"
+    file_system, location = _locate(spark, unfinished)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def scratch_folder(spark: SparkSession) -> str:
