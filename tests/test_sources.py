@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_as_stated, assert_same_rows, line, write_tables
 from tillwise import cli
-from tillwise.plans import coupons, evidence
+from tillwise.plans import baskets, coupons, evidence, segments
 from tillwise.session import concurrently
 from tillwise.sources import extracts, storage
-from tillwise.sources.inputs import InputError, present_columns, read_coupon_codes, read_input, read_inputs
+from tillwise.sources.inputs import COUPON_CODES, InputError, present_columns, read_input, read_inputs
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.tables import StoredTable
 
@@ -54,7 +54,30 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "coupon.csv").write_text("product_id,campaign\n1,1\n")
     assert present_columns(read_input(spark, str(tmp_path), "coupon")) == ["product_id", "campaign"]
     with pytest.raises(InputError, match="coupon_upc"):
-        read_coupon_codes(spark, str(tmp_path))
+        read_input(spark, str(tmp_path), COUPON_CODES)
+
+
+# The lines are broken on purpose.
+@pytest.mark.parametrize(
+    "broken, error", [("3,3", "MALFORMED"), ("3,3,3,3,3,3", "MALFORMED"), ("NA,3,3,3,x", "has no household_key")]
+)
+def test_a_broken_csv_line_stops_the_job(spark, tmp_path, broken, error):
+    (tmp_path / "transaction_data.csv").write_text(
+        f"household_key,basket_id,day,sales_value,note\n1,1,1,2.50,x\n{broken}\n"
+    )
+    with pytest.raises(Exception, match=error):
+        segments.household_segments(spark, str(tmp_path))
+
+
+def test_a_job_takes_a_location_per_table_and_needs_only_its_own_columns(spark, tmp_path):
+    (tmp_path / "tills.csv").write_text("basket_id,product_id\n1,1\n2,1\n")
+    catalogue = write_tables(tmp_path / "warehouse", product=[(1, "DAIRY", "MILK")])
+    tables = {"transaction_data": f"{tmp_path}/tills.csv", "product": f"{catalogue}/product.parquet"}
+    assert_same_rows(baskets.top_items(spark, tables).collect(), [("MILK", 2)])
+    with pytest.raises(
+        InputError, match="transaction_data lacks required column.s.: household_key, day_no, sales_value$"
+    ):
+        segments.household_segments(spark, tables)
 
 
 def test_extracts_keep_every_text_and_null(spark, tmp_path):
@@ -86,7 +109,7 @@ def test_extracts_are_sorted_headed_and_replaced(shuffling_spark, sample_dir, me
 
 
 def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"], changes_per_snapshot=2)
+    table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"], min_folders_to_tidy=2)
     assert table.read().collect() == []
     expected, history = {}, []
     for version, change in enumerate([{1: [1, 1], 2: [2]}, {2: [3, 4]}, {}, {1: [5]}, {1: [6], 3: [7]}, {3: [8]}]):
@@ -99,6 +122,29 @@ def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):
         assert_same_rows(table.read(before=version + 1).collect(), rows)
 
 
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_a_stored_table_never_copies_its_unchanged_rows(spark, tmp_path, key):
+    table = StoredTable(spark, str(tmp_path), "id bigint, batch int", key)
+    table.write(spark.range(0, 50, numPartitions=1).withColumn("batch", F.lit(0)))
+    for batch in range(1, 36):
+        table.write(
+            spark.range(0, 10, numPartitions=1).selectExpr(f"IF(id = 0, -{batch}, id) AS id", f"{batch} AS batch")
+        )
+    written = [pq.read_table(folder) for folder in tmp_path.glob("v*")]
+    assert sum(rows["batch"].to_pylist().count(0) for rows in written) == 50
+    assert sum(map(len, written)) <= 400 + 35 * bool(key)
+    assert table.read().count() == (85 if key else 400)
+    assert not key or len(table.read().inputFiles()) < 18
+
+
+def test_removed_keys_stay_removed_when_their_folder_is_retired(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", ["id"], min_folders_to_tidy=3)
+    table.write(spark.range(20))
+    table.write(spark.range(1, 5), removed=spark.range(1))
+    table.write(spark.range(1, 5))
+    assert list(tmp_path.glob("*.kept")) and sorted(row.id for row in table.read().collect()) == list(range(1, 20))
+
+
 def test_stored_table_ignores_failed_and_repeated_writes(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     for version in (0, 0, 1, 1):
@@ -132,6 +178,9 @@ def test_command_line_runs_a_job_with_its_options(spark, tmp_path, monkeypatch):
     )
     cli.main(["top_items", "--input-dir", folder, "--top-n-items", "1", "--result-dir", str(tmp_path / "result")])
     assert [tuple(row) for row in spark.read.parquet(str(tmp_path / "result")).collect()] == [("MILK", 2)]
+    cli.main(["top_items", "--input-dir", folder, "--table", f"product={folder}/product.parquet"])
+    with pytest.raises(SystemExit, match="product"):
+        cli.main(["top_items", "--table", f"transaction_data={folder}/transaction_data.parquet"])
     with pytest.raises(SystemExit, match="transaction_data"):
         cli.main(["top_items", "--input-dir", str(tmp_path / "nowhere")])
     assert "rfm_segments" in cli.build_parser().format_help()

@@ -1,15 +1,18 @@
 """Each streaming job reaches the batch result from shuffled rows, through a crash and two restarts."""
 
+import itertools
+import os
 import random
-from itertools import pairwise
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_as_stated, frame, line, table_rows
+from tests.support import arrow_table, assert_as_stated, frame, line, redemption, table_rows
 from tillwise.plans import streams
-from tillwise.sources.inputs import read_input
+from tillwise.sources.inputs import InputError, read_input
+from tillwise.sources.tables import StoredTable
 from tillwise.streaming.baskets import CommodityPairs
 from tillwise.streaming.coupons import PostCouponRetention, RedemptionMatch
 from tillwise.streaming.daily import CampaignMonitor, DailySales
@@ -34,16 +37,18 @@ STREAM_JOBS = {
 }
 
 
-def deliver(spark, folder, table: str, rows: list[dict]):
+def deliver(spark, folder, table: str, rows: list[dict], days_old: int = 0):
     """Add a file to the table's feed, and return the feed."""
     feed = folder / table
     feed.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), feed / f"{len(list(feed.iterdir()))}.parquet")
+    file = feed / f"{len(list(feed.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    os.utime(file, (time.time() - 86_400 * days_old,) * 2)
     return open_feed(spark, str(feed), table)
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_result_survives_disorder_and_a_crash(spark, messy_dir, tmp_path, name):
+def test_result_survives_disorder_a_crash_and_a_year_old_file(spark, messy_dir, tmp_path, name):
     job_class, static_tables, feeds = STREAM_JOBS[name]
     rows = {table: table_rows(messy_dir, table) for table in feeds}
     for table in feeds:
@@ -57,20 +62,20 @@ def test_result_survives_disorder_and_a_crash(spark, messy_dir, tmp_path, name):
     def new_job(kind):
         return kind(spark, str(tmp_path / "job"), *(read_input(spark, messy_dir, table) for table in static_tables))
 
-    def next_third(part: int):
-        return [deliver(spark, tmp_path, table, rows[table][part::3]) for table in feeds]
+    def next_third(part: int, days_old: int = 0):
+        return [deliver(spark, tmp_path, table, rows[table][part::3], days_old) for table in feeds]
 
     new_job(job_class).catch_up(*next_third(0))
     with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
         new_job(Crashing).catch_up(*next_third(1))
-    assert_as_stated(new_job(job_class).catch_up(*next_third(2)), messy_dir, name)
+    assert_as_stated(new_job(job_class).catch_up(*next_third(2, days_old=365)), messy_dir, name)
 
 
 @pytest.mark.parametrize("name", ["stream_lapse_alerts", "stream_post_coupon_retention"])
 def test_reading_only_recent_history_loses_nothing(spark, messy_dir, tmp_path, name):
     job_class, _, feeds = STREAM_JOBS[name]
     job = job_class(spark, str(tmp_path / "job"))
-    for first_day, end_day in pairwise([-100, 40, 150, 250, 260, 380, 600]):
+    for first_day, end_day in itertools.pairwise([-100, 40, 150, 250, 260, 380, 600]):
         arrivals = []
         for table in feeds:
             loaded = [row for row in table_rows(messy_dir, table) if first_day <= row["load_day"] < end_day]
@@ -95,6 +100,83 @@ def test_rerunning_a_replay_doubles_nothing(spark, messy_dir, tmp_path):
     assert_as_stated(result, messy_dir, "stream_daily_sales")
 
 
+def test_a_replay_takes_what_the_table_gained_and_refuses_one_that_lost_rows(spark, tmp_path):
+    def sales(*lines: dict) -> dict:
+        folder = write_tables(tmp_path / f"input {len(lines)}", transaction_data=lines)
+        return {
+            row.day_no: row.total_sales for row in streams.stream_daily_sales(spark, folder, str(tmp_path)).collect()
+        }
+
+    assert sales(line(1, 1, 1)) == {1: 10}
+    assert sales(line(1, 1, 1), line(1, 1, 1), line(2, 2, 2)) == {1: 20, 2: 10}
+    with pytest.raises(InputError, match="lost or changed rows"):
+        sales(line(1, 1, 1), line(2, 2, 2))
+
+
+def test_replay_batches_have_a_bounded_size(spark, tmp_path):
+    rows = frame(spark, "transaction_data", [line(key, key, 1) for key in range(2000)]).coalesce(1)
+    feed = replay(rows, "transaction_data", str(tmp_path / "feed"), max_batch_rows=400)
+    query = (
+        feed.writeStream.format("noop")
+        .trigger(availableNow=True)
+        .start(checkpointLocation=str(tmp_path / "checkpoint"))
+    )
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert sum(sizes) == 2000 and max(sizes) <= 400
+
+
+@pytest.mark.parametrize("name, second_table", [("stream_daily_sales", "days"), ("stream_lapse_alerts", "alerts")])
+def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, messy_dir, tmp_path, name, second_table):
+    job_class, static_tables, _ = STREAM_JOBS[name]
+    rows = table_rows(messy_dir, "transaction_data")
+
+    class Unwritable(StoredTable):
+        def write(self, *arguments):
+            raise RuntimeError("stopped between two tables")
+
+    working, crashing = (
+        job_class(spark, str(tmp_path / "job"), *(read_input(spark, messy_dir, table) for table in static_tables))
+        for _ in range(2)
+    )
+    setattr(crashing, second_table, Unwritable(**vars(getattr(working, second_table))))
+    working.catch_up(deliver(spark, tmp_path, "transaction_data", rows[::2]))
+    feed = deliver(spark, tmp_path, "transaction_data", rows[1::2])
+    with pytest.raises(StreamingQueryException, match="stopped between two tables"):
+        crashing.catch_up(feed)
+    assert_as_stated(working.catch_up(feed), messy_dir, name)
+
+
+@pytest.mark.parametrize("name", ["stream_daily_sales", "stream_lapse_alerts", "stream_post_coupon_retention"])
+def test_a_batch_opens_no_more_rows_when_the_history_is_ten_times_as_long(spark, messy_dir, tmp_path, name):
+    job_class, static_tables, feeds = STREAM_JOBS[name]
+
+    def rows_opened(history_days: int) -> int:
+        opened, folder = set(), tmp_path / str(history_days)
+        folder.mkdir()
+
+        class Watched(StoredTable):
+            def _scan(self, segments):
+                opened.update(segments)
+                return super()._scan(segments)
+
+        class Job(job_class):
+            def table(self, *arguments, **options):
+                return Watched(**vars(super().table(*arguments, **options)))
+
+        job = Job(spark, str(folder / "job"), *(read_input(spark, messy_dir, table) for table in static_tables))
+        for days in (range(-history_days, -200, 10), range(-200, 0, 10), [0]):
+            opened.clear()
+            arrivals = {
+                "transaction_data": [line(key, 10 * day + key, day) for key in range(10) for day in days],
+                "coupon_redempt": [redemption(key, day) for key in range(10) for day in days if key < 5 or day > -50],
+            }
+            job.catch_up(*(deliver(spark, folder, table, arrivals[table]) for table in feeds))
+        return sum(segment.rows for segment in opened)
+
+    assert rows_opened(3000) == rows_opened(300)
+
+
 def test_a_job_picks_up_what_arrived_since_its_last_run(spark, messy_dir, tmp_path):
     landed = []
     for rows in ([line(1, 1, 1, sales=None)], [], [line(1, 1, 1, sales=None, load_day=90), line(1, 1, 1, sales=0)]):

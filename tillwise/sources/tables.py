@@ -4,77 +4,154 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import lookup, stack
 from tillwise.sources import storage
 
-_FOLDER_NAME = re.compile(r"v(?P<version>-?\d+)-(?P<kind>changes|snapshot)-[0-9a-f]+")
+_ADDED = re.compile(r"_(?P<name>v(?P<version>-?\d+)-[0-9a-f]+)\.(?P<rows>\d+)\.(?P<low>-?\d+)\.(?P<high>-?\d+)\.added")
+_KEPT = re.compile(r"_v(?P<version>-?\d+)-[0-9a-f]+\.kept")
+
+
+class _Segment(NamedTuple):
+    """A folder of ``rows`` whose ``ordered_by`` column runs from ``low`` to ``high``."""
+
+    name: str
+    version: int
+    rows: int
+    low: int
+    high: int
+
+    @classmethod
+    def parse(cls, marker: str) -> "_Segment":
+        name, *numbers = _ADDED.fullmatch(marker).groups()
+        return cls(name, *map(int, numbers))
+
+    @property
+    def marker(self) -> str:
+        return f"_{self.name}.{self.rows}.{self.low}.{self.high}.added"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A snapshot and the numbered sets of changes since, each in its own folder, for one writer at a time.
+    """Numbered sets of changes, each in its own folder, for one writer at a time.
 
-    A change replaces all rows with its ``key``; without a key it is appended. A folder counts only once its
-    write has finished, and each version counts once however often it was written, so repeating a write after a
-    stop is harmless. Nothing is ever deleted: folders older than the last two snapshots can be expired.
+    A change replaces all rows with its ``key``; without a key it is appended. A folder counts only once a marker
+    names it, and each version counts once however often it was written, so repeating a write after a stop is harmless.
+
+    Whenever the rows have doubled, the folders in which most rows have been replaced are retired and their other rows
+    move on. So all writes together cost less than twice the changes, and appended rows are never written again.
+    Nothing is deleted; retired folders are those of earlier versions that the latest ``.kept`` file doesn't list.
+
+    Rows are stored by the integer column ``ordered_by``, part of any key, so that a read of a range skips the rest.
     """
 
     spark: SparkSession
     folder: str
-    schema: StructType | str
+    schema: str
     key: Sequence[str] = ()
-    changes_per_snapshot: int = 32
+    ordered_by: str | None = None
+    min_folders_to_tidy: int = 6
 
     def latest_version(self) -> int | None:
-        snapshot, changes = self._folders()
-        return max([*snapshot, *changes], default=None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ``before`` a version."""
-        snapshot, changes = self._folders(before)
-        if not (self.key and changes):
-            return self._scan(*snapshot.values(), *changes.values())
-        changed = stack(self._scan(path).withColumn("version", F.lit(version)) for version, path in changes.items())
-        kept = lookup(self._scan(*snapshot.values()), changed.select(*self.key).distinct(), self.key, "left_anti")
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            changed = changed.withColumn("version", age).where("version = 1")
-        return changed.drop("version").unionByName(kept)
-
-    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Upsert or append the rows as one version, by default the next, and return them as written."""
-        snapshot, changes = self._folders(version)
-        if version is None:
-            version = max([*snapshot, *changes], default=-1) + 1
-        written = self._write_folder(rows, version, "changes" if snapshot else "snapshot")
-        if len(changes) + 1 >= self.changes_per_snapshot:
-            self._write_folder(self.read(version + 1), version, "snapshot")
-        return written
-
-    def _write_folder(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        path = storage.child(self.folder, f"v{version}-{kind}-{uuid.uuid4().hex}")
-        declared = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._scan().dtypes]
-        storage.marked_writer(rows.selectExpr(*declared)).parquet(path)
-        return self._scan(path)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _folders(self, before: int | None = None) -> tuple[dict[int, str], dict[int, str]]:
-        """The paths, by version, of the latest snapshot (if any) and of the changes after it."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.folder)))
-        changes = {}
-        for version, kind, name in sorted(((int(m["version"]), m["kind"], m[0]) for m in matches), reverse=True):
-            path = storage.child(self.folder, name)
-            if (before is None or version < before) and storage.is_complete(self.spark, path):
-                if kind == "snapshot":
-                    return {version: path}, changes
-                changes[version] = path
-        return {}, changes
+        return max((segment.version for segment in self._segments()[0]), default=None)
+
+    def read(self, before: int | None = None, within: Sequence[int | None] | None = None) -> DataFrame:
+        """The current rows, or those that stood ``before`` a version; all, or those ``within`` a closed range."""
+        segments, _ = self._segments(before)
+        if within is None:
+            return self._latest_rows(segments).where("is_removed IS NULL").drop("is_removed", "segment_name")
+        low, high = within
+        overlapping = [
+            segment for segment in segments if None not in within and segment.low <= high and low <= segment.high
+        ]
+        rows = self._latest_rows(overlapping, f"{self.ordered_by} BETWEEN {low or 0} AND {high or 0}")
+        return rows.where("is_removed IS NULL").drop("is_removed", "segment_name")
+
+    def write(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> DataFrame:
+        """Upsert or append the rows and drop the ``removed`` keys, as one version, and return the rows as written.
+
+        The version is by default the next, and then none is made if there is nothing to change.
+        """
+        segments, tidied_rows = self._segments(version)
+        is_numbered = version is not None
+        if not is_numbered:
+            version = max((segment.version for segment in segments), default=-1) + 1
+        removals = [] if removed is None else [removed.withColumn("is_removed", F.lit(True))]
+        added = self._write_segment(
+            stack([rows.withColumn("is_removed", F.lit(None).cast("boolean")), *removals]), version
+        )
+        if added.rows or is_numbered or not segments:
+            storage.write_text(self.spark, storage.child(self.folder, added.marker), "")
+
+        filled = [segment for segment in (*segments, added) if segment.rows]
+        has_doubled = sum(segment.rows for segment in filled) >= 2 * tidied_rows
+        if self.key and added.rows and has_doubled and len(filled) >= self.min_folders_to_tidy:
+            self._tidy(filled, version)
+        return self._scan([added]).where("is_removed IS NULL").drop("is_removed", "segment_name")
+
+    def _tidy(self, segments: list[_Segment], version: int) -> None:
+        latest = self._latest_rows(segments)
+        live_rows = dict(latest.groupBy("segment_name").count().collect())
+        kept = [segment for segment in segments if 2 * live_rows.get(segment.name, 0) >= segment.rows]
+        if moving := live_rows.keys() - {segment.name for segment in kept}:
+            kept.append(self._write_segment(latest.where(F.col("segment_name").isin(moving)), version))
+        listing = storage.child(self.folder, f"_v{version}-{uuid.uuid4().hex}.kept")
+        storage.write_text(self.spark, listing, "\n".join(segment.marker for segment in kept))
+
+    def _write_segment(self, rows: DataFrame, version: int) -> _Segment:
+        name = f"v{version}-{uuid.uuid4().hex}"
+        path = storage.child(self.folder, name)
+        declared = [
+            f"CAST({column} AS {kind}) AS {column}" for column, kind in self._scan([]).drop("segment_name").dtypes
+        ]
+        rows = rows.selectExpr(*declared)
+        (rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows).write.parquet(path)
+        ends = (f"nvl({end}({self.ordered_by or 0}), 0)" for end in ("min", "max"))
+        return _Segment(
+            name, version, *self.spark.read.schema(rows.schema).parquet(path).selectExpr("count(*)", *ends).first()
+        )
+
+    def _latest_rows(self, segments: list[_Segment], condition: str = "true") -> DataFrame:
+        """The rows, removals included, of each key's latest version in the segments."""
+        segments = sorted((segment for segment in segments if segment.rows), key=lambda segment: segment.version)
+        if not self.key or len(segments) < 2:
+            return self._scan(segments).where(condition)
+        version = F.regexp_extract("segment_name", r"v(-?\d+)-", 1).cast("long")
+        # Keys that only the oldest segment has, which is usually most of them, stay out of the aggregation.
+        changed = (
+            self._scan(segments[1:]).where(condition).groupBy(*self.key).agg(F.max(version).alias("latest_version"))
+        )
+        rows = lookup(self._scan(segments).where(condition), changed, self.key, "left")
+        return rows.where(
+            F.isnull("latest_version") | (version == F.col("latest_version"))
+        ).select(*self._scan([]).columns)
+
+    def _scan(self, segments: list[_Segment]) -> DataFrame:
+        schema = f"{self.schema}, is_removed boolean"
+        if not segments:
+            return self.spark.createDataFrame([], f"{schema}, segment_name string").limit(0)
+        rows = self.spark.read.schema(schema).parquet(
+            *(storage.child(self.folder, segment.name) for segment in segments)
+        )
+        return rows.withColumn(
+            "segment_name", F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+        )
+
+    def _segments(self, before: int | None = None) -> tuple[list[_Segment], int]:
+        """The segments that make up the table, and the rows that were left when it was last tidied."""
+        names = storage.list_names(self.spark, self.folder)
+
+        def by_version(pattern: re.Pattern) -> dict[int, str]:
+            found = {int(match["version"]): match[0] for match in map(pattern.fullmatch, names) if match}
+            return {version: name for version, name in found.items() if before is None or version < before}
+
+        added, listings, kept = by_version(_ADDED), by_version(_KEPT), []
+        if listings:
+            listing = storage.read_text(self.spark, storage.child(self.folder, listings[max(listings)]))
+            kept = [_Segment.parse(marker) for marker in listing.split()]
+            added = {version: marker for version, marker in added.items() if version > max(listings)}
+        return [*kept, *map(_Segment.parse, added.values())], sum(segment.rows for segment in kept)

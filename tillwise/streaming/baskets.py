@@ -9,7 +9,7 @@ from tillwise.operators.baskets import MAX_BASKET_ITEMS, MIN_PAIR_COUNT, basket_
 from tillwise.operators.joins import narrowed
 from tillwise.session import concurrently
 from tillwise.sources.tables import StoredTable
-from tillwise.streaming.job import StreamJob
+from tillwise.streaming.job import StreamJob, extent
 
 
 class CommodityPairs(StreamJob):
@@ -28,7 +28,7 @@ class CommodityPairs(StreamJob):
         self.min_pair_count = min_pair_count
         self.max_basket_items = max_basket_items
         self.baskets = self.table(
-            "baskets", "basket_id bigint, items array<string>, previous_items array<string>", ["basket_id"]
+            "baskets", "basket_id bigint, items array<string>, previous_items array<string>", ["basket_id"], "basket_id"
         )
         self.sizes = self.table("sizes", "item_count int, baskets bigint", ["item_count"])
         self.items = self.table("items", "item string, baskets bigint", ["item"])
@@ -38,16 +38,14 @@ class CommodityPairs(StreamJob):
         return lines.select("household_key", "basket_id", "product_id")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # Files are sorted by basket, so where ids grow with time this range skips most of the history.
-        in_range = F.col("basket_id").between(*batch.selectExpr("min(basket_id)", "max(basket_id)").first())
-        stored = narrowed(self.baskets.read(before=batch_no).where(in_range), batch, "basket_id")
+        # Where ids grow with time, this range skips most of the history.
+        stored = narrowed(self.baskets.read(before=batch_no, within=extent(batch, "basket_id")), batch, "basket_id")
         known = stored.selectExpr("basket_id", "items AS previous_items")
         grown = self.baskets.write(
             basket_items(batch, self.products)
             .join(known, "basket_id", "left")
             .withColumn("items", F.expr("sort_array(array_union(items, nvl(previous_items, array())))"))
-            .where("items IS DISTINCT FROM previous_items")
-            .sortWithinPartitions("basket_id"),
+            .where("items IS DISTINCT FROM previous_items"),
             batch_no,
         )
         moves = grown.selectExpr("stack(2, previous_items, -1L, items, 1L) AS (items, baskets)").where(

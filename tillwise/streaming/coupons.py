@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, total, totals
-from tillwise.operators.coupons import HORIZONS, coupon_users, coupon_windows
-from tillwise.operators.joins import stack
+from tillwise.operators.coupons import HORIZONS, coupon_windows
+from tillwise.operators.joins import narrowed, stack
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.redemptions import COUPON, REDEMPTION, backing_purchases
 from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
-from tillwise.streaming.job import StreamJob
+from tillwise.streaming.job import StreamJob, extent
 
-_REDEMPTION_SCHEMA = "household_key bigint, day_no int, coupon_upc bigint, campaign bigint"
 _REACH = max(HORIZONS)
 _VISIT = ("household_key", "basket_id", "day_no")
 _VISIT_AMOUNTS = ("sales_cents", "full_price_sales_cents", "deal_sales_cents")
@@ -42,10 +41,16 @@ class RedemptionMatch(_PurchasesAndRedemptions):
         self.coupons = coupons
         self.days_back = days_back
         self.purchases = self.table(
-            "purchases", "household_key bigint, day_no int, product_id bigint, lines bigint, sales_cents bigint"
+            "purchases",
+            "household_key bigint, day_no int, product_id bigint, lines bigint, sales_cents bigint",
+            ordered_by="day_no",
         )
         self.matches = self.table(
-            "matches", f"{_REDEMPTION_SCHEMA}, matched_lines bigint, matched_sales double, purchase_day int", REDEMPTION
+            "matches",
+            """household_key bigint, day_no int, coupon_upc bigint, campaign bigint, matched_lines bigint,
+            matched_sales double, purchase_day int""",
+            REDEMPTION,
+            ordered_by="day_no",
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -56,17 +61,16 @@ class RedemptionMatch(_PurchasesAndRedemptions):
         in_reach = bought.selectExpr(
             "household_key", f"explode(sequence(day_no, day_no + {self.days_back})) AS day_no"
         ).distinct()
-        reopened = self.matches.read(before=batch_no).join(in_reach, in_reach.columns, "left_semi")
+        nearby = self.matches.read(before=batch_no, within=extent(bought, "day_no", after=self.days_back))
+        reopened = nearby.join(in_reach, in_reach.columns, "left_semi")
         arrived = batch.where("is_purchase IS NULL").dropna(subset=COUPON)
         touched, _ = concurrently(
             self.spark,
             lambda: materialize(stack(rows.select(*REDEMPTION) for rows in (reopened, arrived)).distinct()),
-            lambda: self.purchases.write(ledger.sortWithinPartitions("day_no"), batch_no),
+            lambda: self.purchases.write(ledger, batch_no),
         )
 
-        # The ledger's files are sorted by day, so this range skips most of its history.
-        first_day, last_day = touched.selectExpr(f"min(day_no) - {self.days_back}", "max(day_no)").first()
-        purchases = self.purchases.read().where(F.col("day_no").between(first_day, last_day))
+        purchases = self.purchases.read(within=extent(touched, "day_no", before=self.days_back))
         matched = (
             backing_purchases(purchases, touched, self.coupons, self.days_back)
             .groupBy(*REDEMPTION)
@@ -90,12 +94,16 @@ class PostCouponRetention(_PurchasesAndRedemptions):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.redemptions = self.table("redemptions", _REDEMPTION_SCHEMA)
-        self.buyers = self.table("buyers", "household_key bigint", ["household_key"])
+        self.households = self.table(
+            "households",
+            "household_key bigint, first_coupon_day int, is_user boolean, is_buyer boolean",
+            ["household_key"],
+        )
         self.visits = self.table(
             "visits",
             """household_key bigint, basket_id bigint, day_no int, sales_cents bigint,
             full_price_sales_cents bigint, deal_sales_cents bigint""",
+            ordered_by="day_no",
         )
         self.retention = self.table(
             "retention",
@@ -106,32 +114,47 @@ class PostCouponRetention(_PurchasesAndRedemptions):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        bought, redeemed = batch.where("is_purchase"), batch.where("is_purchase IS NULL").select(*REDEMPTION)
-        visits = bought.groupBy(*_VISIT).agg(*totals(*_VISIT_AMOUNTS))
-        users = coupon_users(self.redemptions.read(before=batch_no).unionByName(redeemed))
-        affected, *_ = concurrently(
+        touched, _ = concurrently(
+            self.spark,
+            lambda: materialize(self._touched_households(batch, batch_no)),
+            lambda: self.visits.write(
+                batch.where("is_purchase").groupBy(*_VISIT).agg(*totals(*_VISIT_AMOUNTS)), batch_no
+            ),
+        )
+        in_reach = f"first_coupon_day BETWEEN first_day - {_REACH} AND last_day + {_REACH}"
+        affected = touched.where(f"is_user AND is_buyer AND (has_changed OR {in_reach})")
+        visits = self.visits.read(within=extent(affected, "first_coupon_day", _REACH, _REACH))
+        # An empty row each keeps the users whose purchases all lie outside those days.
+        nearby = stack([narrowed(visits, affected, "household_key"), affected.select("household_key")])
+        windows = coupon_windows(nearby, affected.select("household_key", "first_coupon_day"))
+        concurrently(
             self.spark,
-            lambda: materialize(self._affected(users, batch, batch_no)),
-            lambda: self.visits.write(visits.sortWithinPartitions("day_no"), batch_no),
-            lambda: self.buyers.write(bought.select("household_key").distinct(), batch_no),
-            lambda: self.redemptions.write(redeemed, batch_no),
+            lambda: self.households.write(touched.where("has_changed"), batch_no),
+            lambda: self.retention.write(windows, batch_no),
         )
-        days = affected.selectExpr(f"min(first_coupon_day) - {_REACH}", f"max(first_coupon_day) + {_REACH}").first()
-        # An empty row per buyer keeps the users whose purchases all lie outside those days.
-        nearby = stack([self.visits.read().where(F.col("day_no").between(*days)), self.buyers.read()])
-        self.retention.write(coupon_windows(nearby, affected), batch_no)
 
     def result(self) -> DataFrame:
         return self.retention.read()
 
-    def _affected(self, users: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's users that are new, whose first redemption moved, or that have a row within reach of it."""
-        spans = batch.groupBy("household_key").agg(F.min("day_no").alias("first"), F.max("day_no").alias("last"))
-        stored = self.retention.read(before=batch_no).selectExpr("household_key", "first_coupon_day AS stored_day")
-        in_reach = f"first_coupon_day BETWEEN first - {_REACH} AND last + {_REACH}"
+    def _touched_households(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """What is now known of the batch's households, whether that ``has_changed``, and their days in the batch."""
+        known = narrowed(self.households.read(before=batch_no), batch, "household_key")
+        standing = "struct(first_coupon_day, is_user, is_buyer)"
         return (
-            users.join(spans, "household_key")
-            .join(stored, "household_key", "left")
-            .where(f"first_coupon_day IS DISTINCT FROM stored_day OR {in_reach}")
-            .select(*users.columns)
+            batch.groupBy("household_key")
+            .agg(
+                F.min("day_no").alias("first_day"),
+                F.max("day_no").alias("last_day"),
+                F.expr("min(day_no) FILTER (WHERE is_purchase IS NULL) AS redeemed_on"),
+                F.expr("count(coupon_upc) > 0 AS named_coupon"),
+                F.expr("count(is_purchase) > 0 AS bought"),
+            )
+            .join(known.selectExpr("household_key", f"{standing} AS known"), "household_key", "left")
+            .selectExpr(
+                "*",
+                "least(redeemed_on, known.first_coupon_day) AS first_coupon_day",
+                "named_coupon OR known.is_user IS TRUE AS is_user",
+                "bought OR known.is_buyer IS TRUE AS is_buyer",
+            )
+            .withColumn("has_changed", F.expr(f"NOT known <=> {standing}"))
         )

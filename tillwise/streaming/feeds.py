@@ -4,33 +4,49 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.sources import storage
+from tillwise.sources.inputs import InputError
 from tillwise.sources.schemas import INPUTS, as_ddl
 
+# Spark passes over a file that is more than this much older than the newest it has seen, by default a week.
+_NEVER_TOO_OLD = "1000000d"
+
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the input table's declared schema."""
-    schema = as_ddl(INPUTS[table].columns)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    """The Parquet files that arrive in a folder, whatever their dates, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(as_ddl(INPUTS[table].columns))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD).parquet(str(folder))
 
 
-def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream an input table's rows in several batches and in stored order, to backfill a streaming job.
+def replay(
+    rows: DataFrame, table: str, folder: str, min_batches: int = 3, max_batch_rows: int = 200_000_000
+) -> DataFrame:
+    """Stream an input table's rows in several batches of a bounded size, to backfill a streaming job.
 
-    The rows are filed into ``folder`` once, so that a stopped job finds the same files again. Columns that ``rows``
-    leaves out are null in the stream.
+    The rows are filed into ``folder``, so that a stopped job finds the same files again. A rerun files only the rows
+    that the table has gained, and refuses a table that has lost any. Columns that ``rows`` leaves out are null.
     """
-    spark = rows.sparkSession
-    attempts = (storage.child(folder, name) for name in storage.list_names(spark, folder))
-    feed = next((attempt for attempt in attempts if storage.is_complete(spark, attempt)), None)
-    if feed is None:
-        feed = storage.child(folder, uuid.uuid4().hex)
-        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        storage.marked_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(feed)
-
-    files = [name for name in storage.list_names(spark, feed) if name.endswith(".parquet")]
-    # A file stream takes the oldest files first.
-    for sequence_no, name in enumerate(files, start=1):
-        storage.set_modified(spark, storage.child(feed, name), sequence_no)
-    return open_feed(spark, feed, table, max(math.ceil(len(files) / batches), 1))
+    spark, filed = rows.sparkSession, storage.child(folder, "rows-*")
+    deliveries = sum(name.startswith("rows-") for name in storage.list_names(spark, folder))
+    if deliveries:
+        rows = _gained(rows, spark.read.schema(rows.schema).parquet(filed), table)
+
+    files_per_batch, row_count = spark.sparkContext.defaultParallelism, rows.count()
+    if row_count or not deliveries:
+        rows_per_file = min(math.ceil(row_count / min_batches / files_per_batch), max_batch_rows // files_per_batch)
+        unfinished = storage.child(folder, f"unfinished-{uuid.uuid4().hex}")
+        rows.write.option("maxRecordsPerFile", max(rows_per_file, 1)).parquet(unfinished)
+        storage.rename(spark, unfinished, storage.child(folder, f"rows-{deliveries}"))
+    return open_feed(spark, filed, table, files_per_batch)
+
+
+def _gained(rows: DataFrame, filed: DataFrame, table: str) -> DataFrame:
+    signed = rows.withColumn("copies", F.lit(1)).union(filed.withColumn("copies", F.lit(-1)))
+    difference = storage.materialize(
+        signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    )
+    if not difference.where("copies < 0").isEmpty():
+        raise InputError(f"{table} has lost or changed rows since it was replayed; use a new output folder")
+    return difference.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import narrowed, stack
-from tillwise.operators.labels import distinct_labels
 from tillwise.sources.schemas import INPUTS, as_ddl
 from tillwise.sources.tables import StoredTable
-from tillwise.streaming.job import StreamJob
+from tillwise.streaming.job import StreamJob, extent
 
 _LINE_COLUMNS = {name: kind for name, kind in INPUTS["transaction_data"].columns.items() if name != "load_day"}
 
@@ -21,34 +20,28 @@ class TransactionLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = self.table("lines", as_ddl(_LINE_COLUMNS))
+        self.lines = self.table("lines", as_ddl(_LINE_COLUMNS), ordered_by="day_no")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select(*_LINE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        append_unseen(self.lines, batch, batch_no, on_days_of(batch), "basket_id")
+        append_unseen(self.lines, batch, batch_no, extent(batch, "day_no"), "basket_id")
 
     def result(self) -> DataFrame:
         return self.lines.read()
 
 
-def on_days_of(batch: DataFrame) -> str:
-    """A condition that holds on the days that the batch has rows for."""
-    days = distinct_labels(batch, "day_no")
-    return f"day_no IN ({', '.join(map(str, days))})" if days else "false"
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, on_days: str, selective: str) -> DataFrame:
-    """Append the distinct rows that the table doesn't hold ``on_days``, and return them. Null equals null.
+def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, days: tuple, selective: str) -> DataFrame:
+    """Append the distinct rows that the table doesn't hold on their ``days``, and return them. Null equals null.
 
     ``selective`` names a column that is never null and, with the day, tells most rows apart.
     """
-    stored = narrowed(table.read(before=batch_no).where(on_days), rows, "day_no", selective)
+    stored = narrowed(table.read(before=batch_no, within=days), rows, "day_no", selective)
     unseen = (
         stack([rows, stored.withColumn("is_stored", F.lit(True))])
         .groupBy(*rows.columns)
         .agg(F.count("is_stored").alias("stored_copies"))
         .where("stored_copies = 0")
     )
-    return table.write(unseen.sortWithinPartitions("day_no"), batch_no)
+    return table.write(unseen, batch_no)

@@ -1,13 +1,18 @@
-"""Winback alerts for households that stop buying."""
+"""Winback alerts for households that stop buying.
+
+A household's history is kept as its spells: runs of purchase days without a lapse between them. New days, however
+late, only add, lengthen or join spells, so a batch needs no earlier purchases. Each gap after a spell is an alert.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, totals
 from tillwise.operators.households import daily_totals
-from tillwise.operators.joins import narrowed, stack
+from tillwise.operators.joins import stack
 from tillwise.operators.lines import with_amounts
 from tillwise.session import concurrently
+from tillwise.sources.storage import materialize
 from tillwise.streaming.job import StreamJob
 
 LAPSE_DAYS = 90
@@ -20,9 +25,9 @@ class LapseAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lapse_days: int = LAPSE_DAYS):
         super().__init__(spark, folder)
         self.lapse_days = lapse_days
-        self.days = self.table("days", "household_key bigint, day_no int, sales_cents bigint")
-        # Each household's last day and lifetime sales.
-        self.households = self.table("households", self.days.schema, ["household_key"])
+        self.spells = self.table(
+            "spells", "household_key bigint, first_day int, last_day int, sales_cents bigint", ["household_key"]
+        )
         self.alerts = self.table(
             "alerts",
             "household_key bigint, last_purchase_day int, return_day int, sales_to_date double, status string",
@@ -33,64 +38,54 @@ class LapseAlerts(StreamJob):
         return with_amounts(lines).select("household_key", "day_no", "sales_cents")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        known = self.households.read(before=batch_no)
-        updated = (
-            stack([batch, narrowed(known, batch, "household_key")])
-            .groupBy("household_key")
-            .agg(F.max("day_no").alias("day_no"), *totals("sales_cents"))
+        known = self.spells.read(before=batch_no)
+        days, (yesterday,) = concurrently(
+            self.spark, lambda: materialize(daily_totals(batch, "sales_cents")), known.selectExpr("max(last_day)").first
         )
-        (first_day, last_day), (known_until,), *_ = concurrently(
-            self.spark,
-            batch.selectExpr("min(day_no)", "max(day_no)").first,
-            known.selectExpr("max(day_no)").first,
-            lambda: self.days.write(daily_totals(batch, "sales_cents").sortWithinPartitions("day_no"), batch_no),
-            lambda: self.households.write(updated, batch_no),
-        )
-        if first_day is None:
+        (last_day,) = days.selectExpr("max(day_no)").first()
+        if last_day is None:
             return
-        if known_until is not None:
-            first_day, last_day = min(first_day, known_until + 1), max(last_day, known_until)
-        self.alerts.write(self._changed_alerts(batch_no, first_day - self.lapse_days, last_day), batch_no)
+        yesterday = last_day if yesterday is None else yesterday
+        today = max(yesterday, last_day)
 
-    def result(self) -> DataFrame:
-        return self._standing().selectExpr(
-            *_ALERT, f"last_purchase_day + {self.lapse_days} AS alert_day", "return_day", "sales_to_date"
-        )
-
-    def _standing(self, before: int | None = None) -> DataFrame:
-        return self.alerts.read(before).where("status != 'withdrawn'")
+        # Besides the batch's households, only those change whose silence has just become a lapse.
+        lapsing = known.where(f"last_day BETWEEN {yesterday - self.lapse_days + 1} AND {today - self.lapse_days}")
+        affected = stack(rows.select("household_key") for rows in (days, lapsing)).distinct()
+        old_spells = materialize(known.join(affected, "household_key", "left_semi"))
+        new_days = days.selectExpr("household_key", "day_no AS first_day", "day_no AS last_day", "sales_cents")
+        new_spells = self.spells.write(self._merged(old_spells.unionByName(new_days)), batch_no)
 
-    def _changed_alerts(self, batch_no: int, horizon: int, today: int) -> DataFrame:
-        """Redo the alerts from the ``horizon`` day on. Earlier ones are settled, except that they may close sooner."""
-        recent = daily_totals(self.days.read().where(F.col("day_no") >= horizon), "sales_cents")
-        standing = self._standing(before=batch_no)
-        first_returns = recent.groupBy("household_key").agg(F.min("day_no").alias("day_no"))
-        settled = (
-            standing.where(F.col("last_purchase_day") < horizon)
-            .join(first_returns, "household_key", "left")
-            .selectExpr(*_ALERT, "least(return_day, day_no) AS return_day", "sales_to_date")
-        )
         figures = "struct(return_day, sales_to_date)"
-        return (
-            settled.unionByName(self._lapses(recent, today))
+        changes = (
+            self._alerts(new_spells, today)
             .withColumn("status", F.expr("IF(return_day IS NULL, 'raised', 'closed')"))
-            .join(standing.selectExpr(*_ALERT, f"{figures} AS stored"), _ALERT, "full")
+            .join(self._alerts(old_spells, yesterday).selectExpr(*_ALERT, f"{figures} AS stored"), _ALERT, "full")
             .where(f"NOT stored <=> {figures}")
-            .fillna("withdrawn", ["status"])
+        )
+        self.alerts.write(changes.fillna("withdrawn", ["status"]), batch_no)
+
+    def result(self) -> DataFrame:
+        return (
+            self.alerts.read()
+            .where("status != 'withdrawn'")
+            .selectExpr(*_ALERT, f"last_purchase_day + {self.lapse_days} AS alert_day", "return_day", "sales_to_date")
         )
 
-    def _lapses(self, recent: DataFrame, today: int) -> DataFrame:
-        """The ``recent`` purchase days that a full lapse has followed by ``today``."""
-        latest_first = Window.partitionBy("household_key").orderBy(F.desc("day_no"))
-        later_cents = F.sum("sales_cents").over(latest_first) - F.col("sales_cents")
-        lifetime = self.households.read().selectExpr("household_key", "sales_cents AS lifetime_cents")
+    def _merged(self, spells: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("household_key").orderBy("first_day", "last_day")
+        reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            recent.join(lifetime, "household_key")
-            .select(
-                "household_key",
-                F.col("day_no").alias("last_purchase_day"),
-                F.lag("day_no").over(latest_first).alias("return_day"),
-                money(F.col("lifetime_cents") - later_cents).alias("sales_to_date"),
-            )
-            .where(f"nvl(return_day, {today + 1}) > last_purchase_day + {self.lapse_days}")
+            spells.withColumn("follows_lapse", F.col("first_day") - self.lapse_days > reached)
+            .withColumn("spell_no", F.count_if("follows_lapse").over(in_order))
+            .groupBy("household_key", "spell_no")
+            .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *totals("sales_cents"))
         )
+
+    def _alerts(self, spells: DataFrame, today: int) -> DataFrame:
+        in_order = Window.partitionBy("household_key").orderBy("first_day")
+        return spells.select(
+            "household_key",
+            F.col("last_day").alias("last_purchase_day"),
+            F.lead("first_day").over(in_order).alias("return_day"),
+            money(F.sum("sales_cents").over(in_order)).alias("sales_to_date"),
+        ).where(F.col("last_purchase_day") <= today - self.lapse_days)
