@@ -88,7 +88,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(shuffling_spark):
     edges += [(rng.randrange(5000, 6000), rng.randrange(6000, 7000)) for _ in range(900)]
     rng.shuffle(edges)
     found = defaultdict(set)
-    for row in graphs.connected_components(shuffling_spark.createDataFrame(edges, ["source", "target"])).collect():
+    links = shuffling_spark.createDataFrame(edges, ["source", "target"])
+    for row in graphs.connected_components(links, edges_per_task=500).collect():
         found[row.component].add(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_search(edges)))
 

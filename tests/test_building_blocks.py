@@ -13,8 +13,9 @@ from tests.support import assert_same_rows
 from tillwise.functions.arithmetic import cents, round_doubles
 from tillwise.functions.formatting import money_text, percent_text
 from tillwise.operators.joins import fits_broadcast, lookup
-from tillwise.operators.labels import distinct_labels
 from tillwise.operators.ordering import exact_quantiles, with_running_totals
+from tillwise.operators.pairs import co_occurrences
+from tillwise.sources.storage import materialize
 
 
 def skewed_facts(spark, partitions: int = 6):
@@ -50,21 +51,43 @@ def test_only_small_frames_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
-def test_a_column_with_too_many_labels_is_refused(spark):
-    days = spark.range(100).selectExpr("nullif(id % 4, 1) AS day")
-    assert distinct_labels(days, "day", at_most=3) == [0, 2, 3]
-    with pytest.raises(ValueError, match="day has over 2"):
-        distinct_labels(days, "day", at_most=2)
+def test_a_frame_that_only_compresses_well_is_not_broadcast(spark):
+    session = spark.newSession()
+    repetitive = materialize(session.range(20_000).selectExpr("id", "repeat('x', 1000) AS label"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "300k")
+    assert fits_broadcast(repetitive.select("id")) and not fits_broadcast(repetitive)
 
 
-def test_exact_quantiles_equal_those_of_a_full_sort(spark):
+def test_lookup_splits_a_hot_key_inside_one_partition_by_given_counts(shuffling_spark):
+    facts = shuffling_spark.range(0, 3000, numPartitions=1).selectExpr("7L AS key", "id")
+    counts = shuffling_spark.sql("SELECT 7L AS key, 3000 AS count")
+    assert max(rows_per_task(lookup(facts, counts.select("key"), "key", key_counts=counts))) < 1500
+
+
+def test_equally_large_groups_are_paired_in_blocks(shuffling_spark):
+    rng = random.Random(1)
+    groups = [sorted(rng.sample(range(60), size)) for size in (50, 50, 50, 9, 8, 2, 1)]
+    members = shuffling_spark.createDataFrame([(key, member) for key, group in enumerate(groups) for member in group])
+    counts = Counter(pair for group in groups for pair in itertools.combinations(group, 2))
+    assert_same_rows(
+        co_occurrences(members, block_size=8).collect(), [(*pair, count) for pair, count in counts.items()]
+    )
+
+
+def test_the_plan_check_sees_a_cross_join_behind_a_write(spark):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+@pytest.mark.parametrize("hot_rows", [400, 40_000])
+def test_exact_quantiles_equal_those_of_a_full_sort(shuffling_spark, hot_rows):
     rng = random.Random(1)
     groups = {
         "single": [(5, 1)],
         "small": [(rng.randrange(4), key) for key in range(7)],
         "just_sketched": [(rng.randrange(10**6), key) for key in range(3000)],
         "all_equal": [(3, key) for key in range(-9000, 9001)],
-        "hot_value": [(rng.choice([0, rng.randrange(-99, 99)]), rng.getrandbits(62)) for _ in range(40_000)],
+        "hot_value": [(rng.choice([0, rng.randrange(-99, 99)]), rng.getrandbits(62)) for _ in range(hot_rows)],
         "beyond_doubles": [(2**60 + rng.randrange(500), 2**62 + key) for key in range(5000)],
     }
     rows = [(name, *point) for name, points in groups.items() for point in points]
@@ -75,7 +98,7 @@ def test_exact_quantiles_equal_those_of_a_full_sort(spark):
         for number, share in enumerate(fractions, start=1)
         for rank in (math.floor(share * (len(points) - 1)), math.ceil(share * (len(points) - 1)))
     }
-    points = spark.createDataFrame(rows, "name string, amount long, key long")
+    points = shuffling_spark.createDataFrame(rows, "name string, amount long, key long")
     assert_same_rows(exact_quantiles(points, ["name"], "amount", fractions, "key").collect(), expected)
 
 

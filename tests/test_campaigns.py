@@ -91,3 +91,10 @@ def test_bootstrap_agrees_with_resampling_each_cohort(spark, shuffling_spark, sa
         assert row.std_error == pytest.approx(resampled.std(), rel=0.25)
         assert np.percentile(resampled, 0.5) <= row.ci_low <= np.percentile(resampled, 7)
         assert np.percentile(resampled, 93) <= row.ci_high <= np.percentile(resampled, 99.5)
+
+
+def test_two_households_per_cohort_get_every_resample(spark, one_campaign_dir):
+    """The changes are 20 and 10 against 6 and 0, so an estimate's variance is 4 * (25 + 9) / 2."""
+    (row,) = campaigns.campaign_lift_bootstrap(spark, one_campaign_dir, resamples=20_000).collect()
+    assert (row.incremental_revenue, row.ci_low, row.ci_high) == (24, 8, 40)
+    assert row.std_error == pytest.approx(68**0.5, rel=0.02)

@@ -108,3 +108,21 @@ def test_redemptions_that_are_not_valid_are_quarantined(spark, messy_dir, tmp_pa
     assert len({row.verdict for row in audited}) == 8
     quarantined = spark.read.parquet(str(tmp_path / "redemption_quarantine")).collect()
     assert_same_rows(quarantined, [row for row in audited if row.verdict != "valid"])
+
+
+def test_refresh_sees_corrected_and_moved_baskets_and_more_rows_of_a_covered_load(spark, tmp_path):
+    steady = [line(1, 1, 100), line(4, 4, 90)]
+    inputs = [
+        [line(2, 2, 10), line(3, 3, 20)],
+        [line(2, 2, 10, sales=99), line(3, 3, 20)],
+        [line(2, 2, 10, sales=99), line(5, 3, 20)],
+        [line(2, 2, 10, sales=99), line(5, 3, 20), line(6, 6, 100), line(1, 1, 100)],
+    ]
+    columns = ["household_key", "segment", "total_sales", "first_coupon_day", "deal_strategy_recommendation"]
+    for number, lines in enumerate(inputs):
+        folder = write_tables(
+            tmp_path / str(number), transaction_data=steady + lines, coupon_redempt=[redemption(2, 5)]
+        )
+        refreshed = coupons.coupon_scores_refresh(spark, folder, str(tmp_path / "output"), baseline_days_ago=0)
+        _, expected = sql_rows(folder, f"SELECT {', '.join(columns)} FROM ({statement('coupon_household_scores')})")
+        assert_same_rows(refreshed.select(*columns).collect(), expected)

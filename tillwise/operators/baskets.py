@@ -17,13 +17,13 @@ MAX_BASKET_ITEMS = 40
 MIN_PAIR_COUNT = 75
 
 
-def basket_items(lines: DataFrame, products: DataFrame) -> DataFrame:
+def basket_items(lines: DataFrame, products: DataFrame, product_counts: DataFrame | None = None) -> DataFrame:
     """Each basket's sorted distinct ``items`` and its least household.
 
     However many lines a basket has, its set is no larger than the list of commodities.
     """
     return (
-        with_categories(lines, products)
+        with_categories(lines, products, product_counts)
         .groupBy("basket_id")
         .agg(F.min("household_key").alias("household_key"), F.sort_array(F.collect_set("item")).alias("items"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arrays import text_array
 from tillwise.operators.baskets import MAX_BASKET_ITEMS
 from tillwise.operators.joins import lookup, spread, stack
-from tillwise.operators.lines import with_category_number
+from tillwise.operators.lines import with_item_number
 from tillwise.sources.storage import materialize
 
 MIN_SET_BASKETS = 10
@@ -31,7 +31,7 @@ def frequent_sets(
     # Rare items first: a set is extended by later items only, so the commonest sets have the fewest extensions.
     names = leading[::-1]
     baskets = (
-        with_category_number(lines, products, "item", names)
+        with_item_number(lines, products, names)
         .groupBy("basket_id")
         .agg(F.expr("sort_array(collect_set(item_no - 1)) AS later_items"))
         .where(F.size("later_items").between(2, MAX_BASKET_ITEMS))
@@ -48,8 +48,7 @@ def frequent_sets(
         F.col("id").alias("set_id"), F.array().cast("array<string>").alias("items")
     )
     levels = []
-    # A frequent set one item larger would have that many frequent subsets in the last level.
-    while not levels or level.count() > len(levels):
+    while True:
         extended = held.selectExpr("*", "posexplode(later_items) AS (index, item_no)").selectExpr(
             f"set_id * {base} + item_no AS extension", "later_items", "index"
         )
@@ -62,8 +61,15 @@ def frequent_sets(
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         levels.append(level)
-        held = lookup(extended, level.select("extension", "set_id"), "extension").selectExpr(
-            "set_id", "slice(later_items, index + 2, size(later_items)) AS later_items"
+        # A frequent set one item larger would have that many frequent subsets in this level.
+        if level.count() <= len(levels):
+            break
+        extensible = extended.where("index + 1 < size(later_items)")
+        sizes = level.selectExpr("extension", "set_basket_count AS count")
+        held = materialize(
+            lookup(extensible, level.select("extension", "set_id"), "extension", key_counts=sizes).selectExpr(
+                "set_id", "slice(later_items, index + 2, size(later_items)) AS later_items"
+            )
         )
     return stack(levels).selectExpr(
         "sort_array(items) AS items",

@@ -1,5 +1,7 @@
 """Where and when a campaign's effect shows: by department, by week, on other products and after it ends."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ PRODUCT_GROUPS = ("promoted", "same_commodity", "rest_of_store")
 
 def lift_by_department(study: CampaignStudy, products: DataFrame) -> DataFrame:
     """Each campaign's revenues and discount cost by department; they add up to the campaign's own."""
-    lines = with_categories(study.with_exposure(study.promoted_lines()), products)
-    cells = _split_by_period(lines).groupBy("campaign", "department").agg(*arm_totals())
+    lines = _split_by_period(replace(study, promoted=with_categories(study.promoted, products)).promoted_lines())
+    members = study.member_totals(lines, "department", ["pre_cents", "during_cents", "discount_cents"])
+    cells = members.groupBy("campaign", "department").agg(*arm_totals())
     return with_lift(cells.join(study.scope, "campaign")).select(
         "campaign",
         "department",
@@ -43,9 +46,10 @@ def weekly_gap(study: CampaignStudy, margin_weeks: int = 8) -> DataFrame:
         f"start_day - 7 * {margin_weeks} AS from_day",
         f"start_day + 7 * ({last_week}) + 6 AS to_day",
     )
+    lines = study.promoted_lines(windows).withColumn("week_offset", F.expr("int(floor((day_no - start_day) / 7))"))
     sold = (
-        study.with_exposure(study.promoted_lines(windows))
-        .groupBy("campaign", F.expr("int(floor((day_no - start_day) / 7)) AS week_offset"))
+        study.member_totals(lines, "week_offset", ["sales_cents"])
+        .groupBy("campaign", "week_offset")
         .agg(
             total("sales_cents", "exposed").alias("treatment_cents"),
             total("sales_cents", "NOT exposed").alias("control_cents"),

@@ -1,5 +1,7 @@
 """How far a campaign's estimate can be trusted: intervals, and comparison with similar controls."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -7,24 +9,24 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, ratio, total, totals
 from tillwise.operators.campaigns import CampaignStudy
-from tillwise.operators.households import daily_totals, with_totals_before
+from tillwise.operators.households import daily_totals
 from tillwise.operators.joins import spread
 from tillwise.sources.storage import materialize
 
 Z_95 = 1.96
 
 _COHORT = ["campaign", "exposed"]
-# At most about this many households are resampled in one piece.
-_BUYERS_PER_BLOCK = 8192
+# A block holds this many times the square root of the buyers, so both the blocks and their number stay small.
+_BLOCK_SCALE = 64
+_WEIGHTS_AT_ONCE = 4_000_000
 # The width of a band of prior spend, and so the most spend levels that one window has to sort.
 _BAND_CENTS = 4096
 
 
-def lift_confidence(study: CampaignStudy) -> DataFrame:
-    """Each campaign's incremental revenue per household, with its standard error and 95% interval."""
+def lift_confidence(study: CampaignStudy, changes: DataFrame) -> DataFrame:
+    """Each campaign's incremental revenue per household, from the study's ``changes``, with a 95% interval."""
     moments = (
-        study.changes()
-        .join(study.buyers, "household_key")
+        changes.join(study.buyers, "household_key")
         .groupBy("campaign")
         .agg(
             F.count_if("exposed").alias("exposed_households"),
@@ -65,14 +67,14 @@ def _mean_and_its_variance(cohort: str) -> tuple[Column, Column]:
 
 
 def lift_bootstrap(study: CampaignStudy, resamples: int = 500, seed: int = 0) -> DataFrame:
-    """Percentile intervals for each campaign's incremental revenue, by the Poisson bootstrap.
+    """Percentile intervals for each campaign's incremental revenue, by resampling each cohort with replacement.
 
-    A resample gives each household a Poisson(1) weight, so blocks of households are resampled independently
-    and only their weighted sums are shuffled. Households with equal changes, such as all inactive ones, share
-    one draw. Each block seeds its own generator, which makes the result independent of the partitioning.
+    A multinomial first shares a cohort's draws out over blocks of households, and each block then draws its share,
+    so only weighted sums are shuffled. Households with equal changes, such as all inactive ones, are drawn together.
+    Each block seeds its own generator, which makes the result independent of the partitioning.
     """
     scope = materialize(study.scope.where("exposed_households > 1 AND control_households > 1"))
-    # Decimal sums don't depend on the order in which blocks arrive. A resample that empties a cohort is void.
+    # Decimal sums don't depend on the order in which blocks arrive.
     exposed_mean, control_mean = (
         F.try_divide(total("CAST(change AS DECIMAL(28, 10))", rows).cast("double"), total("households", rows))
         for rows in ("exposed", "NOT exposed")
@@ -117,25 +119,38 @@ def _change_counts(study: CampaignStudy, scope: DataFrame) -> DataFrame:
 def _resampled_sums(counts: DataFrame, buyer_count: int, resamples: int, seed: int) -> DataFrame:
     """Each block's drawn ``households`` and their total ``change`` per resample. Resample 0 is the sample itself."""
 
-    def resample(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        campaign, exposed, block_seed = key
-        block = block.sort_values("change")
-        households = block["households"].to_numpy()
-        draws = np.random.default_rng(int(block_seed) % 2**64).poisson(households, (resamples, len(block)))
-        weights = np.vstack([households, draws])
+    def share_out(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("block_seed")
+        sizes, generator = blocks["households"].to_numpy(), np.random.default_rng(
+            [int(part) % 2**64 for part in (seed, *key)]
+        )
+        draws = generator.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        return pd.DataFrame({"block_seed": blocks["block_seed"], "draws": list(draws.T)})
+
+    def resample(key: tuple, block: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+        block, generator, draws = block.sort_values("change"), np.random.default_rng(
+            int(key[0]) % 2**64
+        ), share["draws"][0]
+        households, changes = block["households"].to_numpy(), block["change"].to_numpy()
+        sums = [
+            (generator.multinomial(some, households / households.sum()) * changes).sum(axis=1)
+            for some in np.array_split(draws, min(math.ceil(resamples * len(block) / _WEIGHTS_AT_ONCE), resamples))
+        ]
         return pd.DataFrame(
             {
-                "campaign": campaign,
-                "exposed": exposed,
+                **{name: block[name].iloc[0] for name in _COHORT},
                 "resample_no": np.arange(resamples + 1),
-                "households": weights.sum(axis=1),
-                "change": (weights * block["change"].to_numpy()).sum(axis=1),
+                "households": np.append(households.sum(), draws),
+                "change": np.concatenate([[(households * changes).sum()], *sums]),
             }
         )
 
-    block_no = F.pmod(F.xxhash64("change"), F.lit(buyer_count // _BUYERS_PER_BLOCK + 1))
-    blocks = spread(counts.withColumn("block_seed", F.xxhash64(F.lit(seed), *_COHORT, block_no)), "block_seed")
-    return blocks.groupBy(*_COHORT, "block_seed").applyInPandas(
+    block_no = F.pmod(F.xxhash64("change"), F.lit(math.isqrt(buyer_count) // _BLOCK_SCALE + 1))
+    blocks = materialize(counts.withColumn("block_seed", F.xxhash64(F.lit(seed), *_COHORT, block_no)))
+    sizes = blocks.groupBy(*_COHORT, "block_seed").agg(*totals("households"))
+    shares = materialize(sizes.groupBy(*_COHORT).applyInPandas(share_out, "block_seed long, draws array<long>"))
+    blocks, shares = (spread(rows, "block_seed").groupBy("block_seed") for rows in (blocks, shares))
+    return blocks.cogroup(shares).applyInPandas(
         resample, "campaign long, exposed boolean, resample_no int, households long, change double"
     )
 
@@ -145,10 +160,9 @@ def matched_lift(study: CampaignStudy) -> DataFrame:
 
     Ties go to the lower spend and then the lower household key; a control may serve many households.
     """
-    earlier = with_totals_before(study.buyer_starts, "start_day", daily_totals(study.lines, "sales_cents"))
     # Households with equal spend get the same control, so the search runs on distinct spend levels.
     levels = materialize(
-        study.with_outcomes(earlier)
+        study.outcomes_after(daily_totals(study.lines, "sales_cents"))
         .groupBy("campaign", "sales_cents")
         .agg(
             F.count_if("exposed").alias("exposed_households"),

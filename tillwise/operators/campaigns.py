@@ -4,7 +4,7 @@ Buyers on a campaign's mailing list are its exposed (treatment) cohort; all othe
 Controls are usually not listed: their number comes by subtraction, and only those who bought something have rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, ratio, total, totals
-from tillwise.functions.arrays import nested_literal
 from tillwise.operators.households import buying_households
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.labels import distinct_labels
 from tillwise.operators.lines import LINE_KEYS, with_amounts
 from tillwise.sources.storage import materialize
 
@@ -88,6 +86,7 @@ class CampaignStudy:
     windows: DataFrame
     mailed: DataFrame
     promoted: DataFrame
+    product_counts: DataFrame | None = None
 
     @classmethod
     def of(
@@ -97,8 +96,9 @@ class CampaignStudy:
         mailings: DataFrame,
         coupons: DataFrame,
         buyers: DataFrame | None = None,
+        product_counts: DataFrame | None = None,
     ) -> "CampaignStudy":
-        """Pass scored households as ``buyers`` to save a pass over the lines."""
+        """Scored households as ``buyers``, and each product's ``count`` of lines, each save a pass over the lines."""
         if buyers is None:
             buyers = materialize(buying_households(lines))
         count, first_day, last_day = buyers.selectExpr(
@@ -113,6 +113,7 @@ class CampaignStudy:
             windows=campaign_windows(descriptions, first_day, last_day),
             mailed=mailing_lists(mailings),
             promoted=promoted_products(coupons),
+            product_counts=product_counts,
         )
 
     @cached_property
@@ -143,21 +144,30 @@ class CampaignStudy:
 
     def promoted_lines(self, windows: DataFrame | None = None) -> DataFrame:
         """Each line once per campaign that promotes its product and whose ``from_day`` to ``to_day`` it is in."""
-        return self._lines_in_window(self.promoted, "product_id", self.windows if windows is None else windows)
+        windows = self.windows if windows is None else windows
+        return self._lines_in_window(self.promoted, "product_id", windows, self.product_counts)
 
     def mailed_lines(self) -> DataFrame:
         """Each line, of any product, once per campaign that lists its household and whose windows it is in."""
         return self._lines_in_window(self.mailed, "household_key", self.windows)
 
-    def _lines_in_window(self, listed: DataFrame, key: str, windows: DataFrame) -> DataFrame:
+    def _lines_in_window(
+        self, listed: DataFrame, key: str, windows: DataFrame, key_counts: DataFrame | None = None
+    ) -> DataFrame:
         # The windows join the short side first, so a line is checked against them before it is ever copied.
         dated = listed.join(windows.select("campaign", "start_day", "end_day", "from_day", "to_day"), "campaign")
-        return lookup(self.lines, dated, key, sized_like=listed).where("day_no BETWEEN from_day AND to_day")
+        joined = lookup(self.lines, materialize(dated), key, key_counts=key_counts)
+        return joined.where("day_no BETWEEN from_day AND to_day")
 
     def with_exposure(self, lines: DataFrame) -> DataFrame:
         """Add ``exposed`` to rows that have a campaign and a household, however many rows each pair has."""
         return lookup(lines, self.mailed, MEMBER, "left").fillna(False, ["exposed"])
 
+    def member_totals(self, lines: DataFrame, cell: str, amounts: Sequence[str]) -> DataFrame:
+        """Add up ``promoted_lines`` per campaign, household and ``cell``, and only then join them to ``exposed``."""
+        sums = lines.groupBy(*MEMBER, cell).agg(*totals(*amounts))
+        return sums.join(self.mailed, MEMBER, "left").fillna(False, ["exposed"])
+
     def activity(
         self,
         windows: DataFrame | None = None,
@@ -190,33 +200,57 @@ class CampaignStudy:
 
         Controls without a row have a change of zero.
         """
-        return lookup(self.activity(), self.windows.select("campaign", "pre_scale"), "campaign").selectExpr(
+        scales = self.windows.select("campaign", "pre_scale")
+        sizes = self.promoted.groupBy("campaign").count()
+        return lookup(self.activity(), scales, "campaign", key_counts=sizes).selectExpr(
             *MEMBER, "exposed", "during_cents / 100 - pre_scale * (pre_cents / 100) AS change"
         )
 
-    @cached_property
-    def buyer_starts(self) -> DataFrame:
-        """Every buyer once per distinct ``start_day``, of which there are no more than days in the calendar.
+    def with_outcomes(self, buyers: DataFrame) -> DataFrame:
+        """Each row of ``buyers`` once per campaign with an offer, with its windows, ``exposed`` and ``change``.
 
-        This does list the controls, so it is only for estimators that match or weigh each of them.
+        This does list the controls, for estimators that match or weigh each of them. A buyer stays one row through
+        every shuffle and is expanded last, so the next step should aggregate.
         """
-        start_days = nested_literal(distinct_labels(self.windows, "start_day"), "array<int>")
-        return self.buyers.withColumn("start_day", F.explode(start_days))
-
-    def with_outcomes(self, buyer_starts: DataFrame) -> DataFrame:
-        """Each of the ``buyer_starts`` once per campaign that starts then, with ``exposed`` and ``change``."""
-        offers = self.windows.join(self.promoted.select("campaign").distinct(), "campaign", "left_semi")
+        outcomes = self.changes().groupBy("household_key").agg(
+            F.expr("map_from_entries(collect_list((campaign, (exposed, change)))) AS outcomes")
+        )
         return (
-            lookup(buyer_starts, offers.select("campaign", "start_day"), "start_day")
-            .join(self.changes(), MEMBER, "left")
-            .fillna({"exposed": False, "change": 0.0})
+            buyers.join(outcomes, "household_key", "left")
+            .withColumn("offers", self.offers.agg(F.collect_list(F.struct(*WINDOW_COLUMNS))).scalar())
+            .select(*buyers.columns, "outcomes", F.inline("offers"))
+            .selectExpr(
+                "* EXCEPT (outcomes)",
+                "outcomes[campaign].exposed IS TRUE AS exposed",
+                "nvl(outcomes[campaign].change, 0) AS change",
+            )
         )
 
+    def outcomes_after(self, daily: DataFrame) -> DataFrame:
+        """``with_outcomes`` for all buyers, with the sums of their ``daily_totals`` before each campaign's start."""
+        measures = daily.drop("household_key", "day_no").columns
+        histories = daily.groupBy("household_key").agg(F.collect_list(F.struct("day_no", *measures)).alias("days"))
+        earlier = "aggregate(days, 0L, (sum, day) -> sum + IF(day.day_no < start_day, day.{0}, 0)) AS {0}"
+        outcomes = self.with_outcomes(histories.join(self.buyers, "household_key"))
+        return outcomes.selectExpr(*MEMBER, "exposed", "change", *map(earlier.format, measures))
+
+
+def redemption_rates(study: CampaignStudy, redemptions: DataFrame) -> DataFrame:
+    """The share of each measurable campaign's exposed households that redeemed one of its coupons."""
+    redeemers = redemptions.selectExpr(*MEMBER, "true AS redeemed").distinct()
+    counts = (
+        study.exposed.join(redeemers, MEMBER, "left")
+        .groupBy("campaign")
+        .agg(F.count("*").alias("exposed_households"), F.count("redeemed").alias("coupon_redeeming_households"))
+    )
+    rate = ratio("coupon_redeeming_households", "exposed_households")
+    return study.with_scope(counts).select(*counts.columns, rate.alias("coupon_redemption_rate"))
+
 
 def campaign_lines(study: CampaignStudy) -> DataFrame:
     """Every promoted purchase of a measurable campaign, tagged with its arm and period."""
     measurable = study.windows.join(study.exposed.select("campaign").distinct(), "campaign", "left_semi")
-    return _tagged_lines(study, measurable).select(
+    return _with_arm(study, _with_period(study.promoted_lines(measurable))).select(
         "campaign",
         "arm",
         "period",
@@ -229,8 +263,9 @@ def campaign_lines(study: CampaignStudy) -> DataFrame:
 def period_metrics(study: CampaignStudy) -> DataFrame:
     """Revenue, buyers, baskets and discounts of each campaign's two arms, before and during it."""
     cell = ["campaign", "arm", "period"]
+    visits = _with_period(study.promoted_lines()).groupBy(*MEMBER, "period", "basket_id")
     sold = (
-        _tagged_lines(study, study.windows)
+        _with_arm(study, materialize(visits.agg(*totals("sales_cents", "net_discount_cents"))))
         .groupBy(*cell)
         .agg(
             *totals("sales_cents", "net_discount_cents"),
@@ -258,7 +293,9 @@ def period_metrics(study: CampaignStudy) -> DataFrame:
     )
 
 
-def _tagged_lines(study: CampaignStudy, windows: DataFrame) -> DataFrame:
-    return study.with_exposure(study.promoted_lines(windows)).selectExpr(
-        "*", "IF(exposed, 'treatment', 'control') AS arm", f"IF({PERIODS['pre']}, 'pre', 'during') AS period"
-    )
+def _with_period(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("period", F.expr(f"IF({PERIODS['pre']}, 'pre', 'during')"))
+
+
+def _with_arm(study: CampaignStudy, rows: DataFrame) -> DataFrame:
+    return study.with_exposure(rows).withColumn("arm", F.expr("IF(exposed, 'treatment', 'control')"))

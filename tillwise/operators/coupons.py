@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money, ratio, round_doubles, total_of_rounded
+from tillwise.functions.arithmetic import money, ratio, round_doubles, total, total_of_rounded, totals
 from tillwise.functions.rules import first_match
-from tillwise.operators.households import household_totals
-from tillwise.operators.joins import lookup
+from tillwise.operators.households import shopping_days
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.segmentation import CUSTOMER_SUMS
 from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, STRATEGY_COUNTS
@@ -42,19 +41,20 @@ WINDOW_COLUMNS = COUPON_HOUSEHOLD_SCORES.span("pre_90d_sales", "deal_post_90d_sa
 RETENTION_COLUMNS = COUPON_HOUSEHOLD_SCORES.span("pre_90d_sales", "subsidy_efficiency")
 
 _LIFETIME_SUMS = {
-    name: name
-    for name in ("coupon_discount_cents", "deal_discount_cents", "coupon_sales_cents", "deal_sales_cents")
+    **{name: name for name in ("sales_cents", "coupon_discount_cents", "deal_discount_cents")},
+    **{name: name for name in ("coupon_sales_cents", "deal_sales_cents")},
+    **CUSTOMER_SUMS,
 }
 _LIFETIME_BASKETS = {"coupon_baskets": "is_coupon_line", "deal_baskets": "is_deal_line"}
 
-# The day of the first redemption itself lies in no window.
+# Each window's amount, and its first and last day after the first redemption. That day itself lies in no window.
 _WINDOW_SUMS = {
-    "pre_90d_cents": "IF(days_after BETWEEN -90 AND -1, sales_cents, 0)",
-    **{f"post_{days}d_cents": f"IF(days_after BETWEEN 1 AND {days}, sales_cents, 0)" for days in HORIZONS},
-    "full_price_post_90d_cents": "IF(days_after BETWEEN 1 AND 90, full_price_sales_cents, 0)",
-    "deal_post_90d_cents": "IF(days_after BETWEEN 1 AND 90, deal_sales_cents, 0)",
+    "pre_90d_cents": ("sales_cents", -90, -1),
+    **{f"post_{days}d_cents": ("sales_cents", 1, days) for days in HORIZONS},
+    "full_price_post_90d_cents": ("full_price_sales_cents", 1, 90),
+    "deal_post_90d_cents": ("deal_sales_cents", 1, 90),
 }
-_WINDOW_BASKETS = {f"post_{days}d_baskets": f"days_after BETWEEN 1 AND {days}" for days in HORIZONS}
+_WINDOW_AMOUNTS = {amount: amount for amount, *_ in _WINDOW_SUMS.values()}
 
 # For each count of a segment's households: who is counted, and the name of its share among coupon users.
 _RETAINED_HOUSEHOLDS = {
@@ -98,24 +98,47 @@ def with_redemption_profile(households: DataFrame, redemptions: DataFrame) -> Da
     )
 
 
+def with_days_after(days: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to ``shopping_days`` their ``days_after`` the household's first redemption."""
+    return days.join(users, "household_key", how).withColumn("days_after", F.expr("bigint(day_no) - first_coupon_day"))
+
+
+def window_total(amount: str, first: int, last: int | None = None) -> Column:
+    """The sum of an amount of ``with_days_after`` from the ``first`` to the ``last`` day after, or without an end."""
+    return total(amount, f"days_after >= {first}" if last is None else f"days_after BETWEEN {first} AND {last}")
+
+
+def window_baskets(first: int, last: int | None = None) -> Column:
+    """The distinct baskets of such a window."""
+    return window_total(f"IF(bigint(previous_day) - first_coupon_day >= {first}, 0, baskets)", first, last)
+
+
 def coupon_windows(amounts: DataFrame, users: DataFrame) -> DataFrame:
     """Each buying user's sales and baskets around its first redemption, from rows like ``with_amounts``."""
-    totals = household_totals(_with_days_after(amounts, users, "inner"), _WINDOW_SUMS, _WINDOW_BASKETS)
-    return _with_window_figures(totals.join(users, "household_key"))
+    days = with_days_after(shopping_days(amounts, _WINDOW_AMOUNTS), users)
+    return _with_window_figures(days.groupBy("household_key", "first_coupon_day").agg(*_window_totals()))
 
 
 def coupon_history(lines: DataFrame, redemptions: DataFrame) -> DataFrame:
     """Every exact total that segments and coupon scores rest on, one row per buying household.
 
-    A household's row depends on its own purchases and redemptions only, so it can be refreshed alone.
+    A household's row depends on its own purchases and redemptions only, so it can be refreshed alone. The purchases
+    are read once, and meet the redemptions only when no household has more rows than the calendar allows.
     """
-    totals = household_totals(
-        with_amounts(_with_days_after(lines, coupon_users(redemptions), "left")),
-        CUSTOMER_SUMS | _LIFETIME_SUMS | _WINDOW_SUMS,
-        _LIFETIME_BASKETS | _WINDOW_BASKETS,
+    days = shopping_days(with_amounts(lines), _LIFETIME_SUMS | _WINDOW_AMOUNTS, _LIFETIME_BASKETS)
+    households = (
+        with_days_after(days.repartition("household_key"), coupon_users(redemptions), "left")
+        .groupBy("household_key")
+        .agg(
+            F.min("day_no").alias("first_purchase_day"),
+            F.max("day_no").alias("last_purchase_day"),
+            total("baskets", "previous_day IS NULL").alias("frequency_baskets"),
+            F.count_distinct("day_no").alias("total_purchase_days"),
+            *totals(*_LIFETIME_SUMS, *_LIFETIME_BASKETS),
+            *_window_totals(),
+        )
     )
-    days = lines.groupBy("household_key").agg(F.count_distinct("day_no").alias("total_purchase_days"))
-    return with_redemption_profile(totals.join(days, "household_key"), redemptions)
+    return with_redemption_profile(households, redemptions)
 
 
 def with_deal_profile(history: DataFrame) -> DataFrame:
@@ -203,14 +226,16 @@ def _strategy_counts() -> list[Column]:
     ]
 
 
-def _with_days_after(lines: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    anchored = lookup(lines, users, "household_key", how)
-    return anchored.withColumn("days_after", F.expr("bigint(day_no) - first_coupon_day"))
+def _window_totals() -> list[Column]:
+    return [
+        *(window_total(*window).alias(name) for name, window in _WINDOW_SUMS.items()),
+        *(window_baskets(1, days).alias(f"post_{days}d_baskets") for days in HORIZONS),
+    ]
 
 
-def _with_window_figures(totals: DataFrame) -> DataFrame:
+def _with_window_figures(households: DataFrame) -> DataFrame:
     repeats, pays_full_price = "post_90d_baskets > 0", "full_price_post_90d_cents > 0"
-    return totals.withColumns(
+    return households.withColumns(
         {
             **{name.replace("_cents", "_sales"): money(name) for name in _WINDOW_SUMS},
             "post_coupon_repeat_flag": F.expr(repeats),

@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
         if tasks == 1:
             return labels
         contracted = _follow(_follow(edges, "source", merges), "target", merges).where("source != target")
-        edges = contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+        edges = contracted.selectExpr(
+            "least(source, target) AS source", "greatest(source, target) AS target"
+        ).distinct()
 
 
 def _follow(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:

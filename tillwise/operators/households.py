@@ -13,28 +13,54 @@ from tillwise.functions.arithmetic import totals
 from tillwise.operators.joins import stack
 
 
-def household_totals(
-    lines: DataFrame, sums: Mapping[str, str] | None = None, basket_counts: Mapping[str, str] | None = None
-) -> DataFrame:
+def household_totals(lines: DataFrame, sums: Mapping[str, str] | None = None) -> DataFrame:
     """Per household: first and last purchase day, distinct baskets and ``sales_cents``.
 
-    ``lines`` come from ``with_amounts``. ``sums`` names further line expressions to add up, and
-    ``basket_counts`` names line conditions whose distinct baskets are counted. All take one shuffle of baskets.
+    ``lines`` come from ``with_amounts``, and ``sums`` names further line expressions to add up.
     """
     sums = {"sales_cents": "sales_cents", **(sums or {})}
-    basket_counts = basket_counts or {}
     baskets = lines.groupBy("household_key", "basket_id").agg(
         F.min("day_no").alias("first_day"),
         F.max("day_no").alias("last_day"),
         *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
-        *(F.expr(f"bool_or({condition}) AS {name}") for name, condition in basket_counts.items()),
     )
     return baskets.groupBy("household_key").agg(
         F.min("first_day").alias("first_purchase_day"),
         F.max("last_day").alias("last_purchase_day"),
         F.count("*").alias("frequency_baskets"),
         *totals(*sums),
-        *(F.expr(f"count_if({name}) AS {name}") for name in basket_counts),
+    )
+
+
+def shopping_days(
+    lines: DataFrame, sums: Mapping[str, str], basket_counts: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Each household's ``sums`` and ``baskets`` per day, from which distinct baskets can be counted in any day range.
+
+    A basket can span days, so a day's baskets are split by their ``previous_day``, which is null on their first. The
+    baskets of a range are those on its days whose previous day isn't in it. ``basket_counts`` names line conditions,
+    and counts each basket with such a line on its first day.
+    """
+    basket_counts = basket_counts or {}
+    visits = lines.groupBy("household_key", "basket_id", "day_no").agg(
+        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
+        *(F.expr(f"bool_or({condition}) AS {name}") for name, condition in basket_counts.items()),
+    )
+    in_order = Window.partitionBy("household_key", "basket_id").orderBy("day_no")
+    whole_basket = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        visits.withColumns(
+            {
+                "previous_day": F.lag("day_no").over(in_order),
+                **{name: F.bool_or(name).over(whole_basket) for name in basket_counts},
+            }
+        )
+        .groupBy("household_key", "day_no", "previous_day")
+        .agg(
+            F.count("*").alias("baskets"),
+            *totals(*sums),
+            *(F.expr(f"count_if({name} AND previous_day IS NULL) AS {name}") for name in basket_counts),
+        )
     )
 
 

@@ -15,6 +15,8 @@ _PROBED_SHARE = 0.01
 # Pieces land on tasks by hash, so a hot key needs many per task's worth of rows to spread evenly.
 _PIECES_PER_TASK = 32
 _SALT_COLUMNS = 3
+# How many times larger rows usually are in memory than in compressed files.
+_PACKING = 8
 
 
 def lookup(
@@ -22,7 +24,6 @@ def lookup(
     dimension: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
-    sized_like: DataFrame | None = None,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to few ``dimension`` rows per key: inner, left, semi or anti.
@@ -32,11 +33,9 @@ def lookup(
 
     Hot keys are read from ``key_counts``, a stored frame of the keys with a ``count`` in proportion to their facts.
     Without it a sample is counted, which computes the facts once more. Wrong counts affect balance, never the result.
-
-    Spark can't estimate the size of a join. For such a dimension, ``sized_like`` is a frame with no fewer rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(dimension if sized_like is None else sized_like):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
     # Both sides hash the key as the same types, so they agree on which keys are hot.
@@ -74,9 +73,17 @@ def narrowed(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate counts compressed bytes, so unless that is far below the threshold, the rows are measured too.
+    """
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate > threshold or _PACKING * estimate <= threshold:
+        return estimate <= threshold
+    sized = [name for name, kind in frame.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    row_bytes = " + ".join([str(8 * len(frame.columns)), *(f"nvl(octet_length(string({name})), 0)" for name in sized)])
+    return frame.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= _PACKING * threshold
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

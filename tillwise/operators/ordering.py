@@ -13,6 +13,7 @@ _ACCURACY = 10_000
 _BRACKET_REACH = 0.001
 # In a smaller group that reach is under three rows, so the whole group is the bracket.
 _SMALL_GROUP = 3_000
+_ROWS_PER_TASK = 50_000
 
 
 def exact_quantiles(
@@ -28,30 +29,44 @@ def exact_quantiles(
     result has the distinct ``value`` and ``tiebreak`` at the zero-based ranks floor (``is_lower``) and ceiling of
     ``fraction * (size - 1)``.
 
-    A sketch brackets each wanted rank. A second pass counts the rows below the bracket and sorts only the
-    narrow slice inside it, so the frame is scanned twice and little of it is shuffled.
+    A sketch brackets each wanted rank. A second pass counts the rows below the bracket and ranks only the slice
+    inside it, over as many tasks as it needs. A frame so small that one task can rank it skips the sketch.
     """
     # The tiebreak, squeezed into (-0.5, 0.5), lets a bracket cut through a long run of equal values.
     nudge = f"sign({tiebreak}) * log1p(abs(double({tiebreak}))) / 100" if tiebreak else "0"
     points = frame.selectExpr(
         *groups, f"{value} AS value", f"{tiebreak or 0} AS tiebreak", f"double({value}) + {nudge} AS place"
     )
-    bracket = [*groups, "quantile_no"]
-    # Rows below a bracket collapse into one with a null value, which sorts first.
-    counts = (
-        points.join(F.broadcast(_brackets(points, groups, fractions)), list(groups))
-        .where("place <= high")
-        .withColumns({name: F.expr(f"IF(place >= low, {name}, NULL)") for name in ("value", "tiebreak")})
-        .groupBy(*bracket, "lower_rank", "upper_rank", "value", "tiebreak")
-        .count()
-    )
-    so_far = Window.partitionBy(*bracket).orderBy("value", "tiebreak")
+    bracket, order = [*groups, "quantile_no"], ["value", "tiebreak"]
+    if points.count() <= _ROWS_PER_TASK:
+        group = Window.partitionBy(*groups)
+        ranked = points.withColumns(
+            {"count": F.lit(1), "reached": F.row_number().over(group.orderBy(*order)), "size": F.count("*").over(group)}
+        ).select("*", _wanted_ranks(fractions))
+    else:
+        # Rows below a bracket collapse into one with a null value, which sorts first.
+        counts = (
+            points.join(F.broadcast(_brackets(points, groups, fractions)), list(groups))
+            .where("place <= high")
+            .withColumns({name: F.expr(f"IF(place >= low, {name}, NULL)") for name in order})
+            .groupBy(*bracket, "lower_rank", "upper_rank", *order)
+            .count()
+        )
+        ranked = with_running_totals(counts, order, {"reached": F.col("count")}, bracket)
     is_lower, is_upper = (f"{side}_rank BETWEEN reached - count AND reached - 1" for side in ("lower", "upper"))
-    return (
-        counts.withColumn("reached", F.sum("count").over(so_far))
-        .where(f"{is_lower} OR {is_upper}")
-        .selectExpr(*bracket, "value", "tiebreak", f"{is_lower} AS is_lower")
-    )
+    return ranked.where(f"{is_lower} OR {is_upper}").selectExpr(*bracket, *order, f"{is_lower} AS is_lower")
+
+
+def _wanted_ranks(fractions: Sequence[Fraction]) -> Column:
+    ranks = [
+        f"""struct(
+            {number} AS quantile_no,
+            (size - 1) * {share.numerator} div {share.denominator} AS lower_rank,
+            ((size - 1) * {share.numerator} + {share.denominator - 1}) div {share.denominator} AS upper_rank
+        )"""
+        for number, share in enumerate(fractions, start=1)
+    ]
+    return F.expr(f"inline(array({', '.join(ranks)}))")
 
 
 def _brackets(points: DataFrame, groups: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
@@ -60,17 +75,11 @@ def _brackets(points: DataFrame, groups: Sequence[str], fractions: Sequence[Frac
     sketches = points.groupBy(*groups).agg(
         F.count("*").alias("size"), F.percentile_approx("place", edges, _ACCURACY).alias("edges")
     )
-    brackets = [
-        f"""struct(
-            {index + 1} AS quantile_no,
-            (size - 1) * {share.numerator} div {share.denominator} AS lower_rank,
-            ((size - 1) * {share.numerator} + {share.denominator - 1}) div {share.denominator} AS upper_rank,
-            IF(size < {_SMALL_GROUP}, double('-inf'), edges[{2 * index}]) AS low,
-            IF(size < {_SMALL_GROUP}, double('inf'), edges[{2 * index + 1}]) AS high
-        )"""
-        for index, share in enumerate(fractions)
-    ]
-    return sketches.selectExpr(*groups, f"inline(array({', '.join(brackets)}))")
+    return sketches.select("*", _wanted_ranks(fractions)).selectExpr(
+        "* EXCEPT (size, edges)",
+        f"IF(size < {_SMALL_GROUP}, double('-inf'), edges[2 * quantile_no - 2]) AS low",
+        f"IF(size < {_SMALL_GROUP}, double('inf'), edges[2 * quantile_no - 1]) AS high",
+    )
 
 
 def with_running_totals(

@@ -1,4 +1,4 @@
-"""Bring stored coupon scores up to date without recomputing the history of households that had no new rows."""
+"""Bring stored coupon scores up to date without recomputing the history of households whose rows are unchanged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,34 +12,63 @@ from tillwise.sources.storage import materialize
 
 
 def stored_schema(lines: DataFrame, redemptions: DataFrame) -> str:
-    """The scores, the exact ``history`` they rest on, and the last load day that changed them."""
-    history = coupon_history(lines.limit(0), redemptions.limit(0)).schema.simpleString()
-    return f"{COUPON_HOUSEHOLD_SCORES.schema}, history {history}, load_day int"
+    """The scores, the exact ``history`` they rest on, and the last load day that they covered when written."""
+    lines, redemptions = lines.limit(0), redemptions.limit(0)
+    history = coupon_history(lines, redemptions).join(_input_digests(lines, redemptions), "household_key")
+    return f"{COUPON_HOUSEHOLD_SCORES.schema}, history {history.schema.simpleString()}, load_day int"
 
 
 def changed_scores(
-    stored: DataFrame, lines: DataFrame, redemptions: DataFrame, covered_day: int | None, load_day: int
-) -> DataFrame:
-    """The rows to upsert so that scores covering loads up to ``covered_day`` cover those up to ``load_day``.
+    stored: DataFrame | None, lines: DataFrame, redemptions: DataFrame, load_day: int
+) -> tuple[DataFrame, DataFrame | None] | None:
+    """The rows to upsert and the households to remove so that the scores cover the loads up to ``load_day``.
 
-    Only households with newly loaded rows have their history redone. Everyone is scored again, from household
-    totals alone, because ranks and the current day move for all.
+    A household's history is redone if the count or the hash of its rows differs from the stored one, which shows late,
+    corrected, moved and withdrawn rows alike. Everyone is then scored again, from household totals alone, because
+    ranks and the current day move for all. If no household differs, the result is None.
     """
-    lines, redemptions = (rows.where(F.col("load_day") <= load_day) for rows in (lines, redemptions))
-    if covered_day is None:
-        return _scored(coupon_history(lines, redemptions), load_day)
+    lines, redemptions = (rows.where(f"(load_day > {load_day}) IS NOT TRUE") for rows in (lines, redemptions))
+    digests = _input_digests(lines, redemptions)
+    if stored is None:
+        return _scored(coupon_history(lines, redemptions).join(digests, "household_key"), load_day), None
 
-    arrivals = stack([lines, redemptions]).where(F.col("load_day") > covered_day)
-    touched = materialize(arrivals.select("household_key").distinct())
-    redone = coupon_history(lookup(lines, touched, "household_key", "left_semi"), redemptions)
+    stored_digests = stored.selectExpr("household_key", "history.digest AS stored")
+    touched = materialize(
+        digests.join(stored_digests, "household_key", "full").where("NOT digest <=> stored").drop("stored")
+    )
+    if touched.isEmpty():
+        return None
+    sizes = touched.select("household_key", "digest.count")
+    own_lines = lookup(lines, touched.select("household_key"), "household_key", "left_semi", key_counts=sizes)
+    redone = coupon_history(own_lines, redemptions).join(touched, "household_key")
     kept = stored.select("history.*").join(touched, "household_key", "left_anti")
     # Every other score follows from these three.
     basis = "struct(history, segment, recency_days)"
-    return (
+    changed = (
         _scored(redone.unionByName(kept), load_day)
         .join(stored.selectExpr("household_key", f"{basis} AS stored"), "household_key", "left")
         .where(f"NOT stored <=> {basis}")
-        .drop("stored")
+    )
+    return changed.drop("stored"), touched.where("digest IS NULL").select("household_key")
+
+
+def _input_digests(lines: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Each buyer's ``digest``: the count of its purchase and redemption rows, and the sum of their hashes."""
+
+    def hashed(rows: DataFrame, is_purchase: bool) -> DataFrame:
+        # The hash skips nulls, so it is also told where they are.
+        values = ", ".join(f"{name}, {name} IS NULL" for name in rows.drop("load_day").columns)
+        return rows.selectExpr("household_key", f"{is_purchase} AS is_purchase", f"xxhash64({values}) AS hash")
+
+    return (
+        stack([hashed(lines, True), hashed(redemptions, False)])
+        .groupBy("household_key")
+        .agg(
+            F.bool_or("is_purchase").alias("is_buyer"),
+            F.expr("struct(count(*) AS count, sum(CAST(hash AS DECIMAL(19))) AS hash) AS digest"),
+        )
+        .where("is_buyer")
+        .drop("is_buyer")
     )
 
 
