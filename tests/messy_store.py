@@ -68,9 +68,30 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
             delivery(1, "product", "product_id,department,commodity_desc\n1,A,B\nx,A,B\n"),
             delivery(2, "transaction_data", None),
         ],
+        "campaign_holdout": [
+            (
+                rng.choice([1, 2, 3, 3, 4, 6, 7, 7, 8, 9, 10, 12, 99]),
+                rng.randrange(230),
+                rng.choice([True, False] * 9 + [None]),
+            )
+            for _ in range(1500)
+        ]
+        + [(5, 1, True), (5, 2, False), (5, 3, False)],
+        "winback_pairs": _winback_pairs(rng),
+        "followup_purchases": lines[::2],
     }
 
 
+def _winback_pairs(rng: random.Random) -> list[tuple]:
+    rows = []
+    for household in range(220):
+        pair_no = household // 2 + (rng.random() < 0.05)
+        arm = rng.choice([("offer", "holdout")[household % 2]] * 20 + ["offer", "Offer", None])
+        day = (100, 310, 345)[pair_no % 3] + (rng.random() < 0.03)
+        rows.append((household, "Quiet" if pair_no % 2 else "quiet ", pair_no, arm, day))
+    return [*rows, *rows[:9], (HOUSE_CARD, "Alone", 1, "offer", 100), (999, "Alone", 1, "holdout", 100)]
+
+
 def _purchases(rng: random.Random) -> list[dict]:
     def purchase(household: int, basket: int, day: int) -> dict:
         sign = rng.choice([1] * 18 + [0, -1])

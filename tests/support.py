@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     MONEY: pa.decimal128(18, 2),
 }

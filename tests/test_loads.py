@@ -1,13 +1,16 @@
 """Delivered CSV files, checked against a character-by-character reading of them."""
 
+import itertools
 import random
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, delivery, line, table_rows, write_tables
-from tillwise.plans import baskets, loads
+from tests.support import assert_same_rows, delivery, line, stated, table_rows, write_tables
+from tillwise.plans import baskets, evidence, loads, reports
+from tillwise.sources.inbox import read_inbox
+from tillwise.sources.inputs import read_input
 from tillwise.sources.schemas import ANALYSIS_INPUTS, MONEY, NULL_WORDS
 
 PURCHASE_COLUMNS = list(ANALYSIS_INPUTS["transaction_data"].required)
@@ -116,6 +119,9 @@ def inbox(request, sample_dir, tmp_path_factory) -> tuple[str, Reading]:
             source_files=corrupted_files(),
             product=[(1, "1", None), (50, None, None)],
             transaction_data=[line(1, 1, 1), line(2, 1, 2), line(1, 50, 1), line(1, 50, 1)],
+            campaign_desc=[(1, "Old", 1, 2), (1, "Old", 1, 3), (50, "Old", 1, 2), (50, "Old", 1, 2)],
+            campaign_table=[(1, 1), (1, 1)],
+            coupon_redempt=[(1, 1, None, 1, 1)],
         )
     return folder, Reading(folder)
 
@@ -142,7 +148,7 @@ def test_ingest_loads_each_file_once(spark, inbox, tmp_path):
         assert_same_rows(loads.transaction_csv_ingest(spark, folder, str(tmp_path)).collect(), expected)
 
     refused = [(key, None, table, status, None) for key, table, *_, status in reading.inventory if status != "ok"]
-    quarantine = spark.read.parquet(*map(str, (tmp_path / "transaction_data_quarantine").iterdir()))
+    quarantine = spark.read.parquet(*map(str, (tmp_path / "transaction_data_quarantine").glob("v*"))).drop("is_removed")
     assert_same_rows(quarantine.collect(), [row for row in refused + reading.rejected if row[2] == "transaction_data"])
 
 
@@ -199,7 +205,7 @@ def test_an_older_file_processed_later_does_not_win(spark, tmp_path):
         )
         assert loads.product_catalog_upsert(spark, folder, output).first().commodity_desc == "HOUR 9"
         assert [row.day_no for row in loads.basket_corrections_merge(spark, folder, output).collect()] == [9]
-    versions = spark.read.parquet(*map(str, (tmp_path / "output" / "stored_product").iterdir()))
+    versions = spark.read.parquet(*map(str, (tmp_path / "output" / "stored_product").glob("v*")))
     assert {row.manufacturer for row in versions.collect()} == {77}
 
 
@@ -210,3 +216,57 @@ def test_ingest_takes_loose_files_from_a_folder(spark, tmp_path):
         (folder / f"day {day}.csv").write_bytes(f"\ufeff{PURCHASE_HEADER}\r\n1,1,{day},1,1,2.50,0,0,0\r\n".encode())
         loaded = loads.transaction_csv_ingest(spark, str(folder.parent), str(tmp_path / "output")).collect()
     assert sorted((row.line_no, row.day_no) for row in loaded) == [(2, 1), (2, 2)]
+
+
+def test_loose_files_read_in_many_splits_are_judged_like_delivered_texts(spark, tmp_path):
+    files = [file for file in corrupted_files() if file[-1] and file[-1] != "\ufeff" and file[1] != "Product"]
+    for _, table, name, _, text in files:
+        (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(text.encode())
+    session, inbox = spark.newSession(), str(tmp_path / "inbox")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    reading = Reading(write_tables(tmp_path / "table", source_files=files))
+
+    assert_same_rows(
+        [row[1:] for row in loads.source_file_inventory(session, inbox).collect()],
+        [row[1:] for row in reading.inventory],
+    )
+    assert_same_rows(
+        [row[1:] for row in loads.source_line_validation(session, inbox).collect()],
+        [row[1:] for row in reading.rejected],
+    )
+
+
+def updated_rows(table: str, stored: list[dict], delivered: list[dict]) -> list[tuple]:
+    """A table's required columns after the delivered rows, which are in the order of their delivery."""
+    schema = ANALYSIS_INPUTS[table]
+    old, new = ([tuple(row[name] for name in schema.required) for row in rows] for rows in (stored, delivered))
+    if not (key := schema.upsert_key):
+        return old + list(set(new) - set(old))
+    latest = {row[key]: row for row in delivered}
+    wins = [
+        row is latest[row[key]] or key == "basket_id" and row["file_id"] == latest[row[key]]["file_id"]
+        for row in delivered
+    ]
+    return [values for values, row in zip(old, stored) if row[key] not in latest] + list(itertools.compress(new, wins))
+
+
+def test_a_rebuild_loads_all_inputs_once_and_shows_what_moved(spark, inbox, tmp_path):
+    (folder, reading), output = inbox, str(tmp_path / "output")
+    updated = {name: updated_rows(name, table_rows(folder, name), reading.rows_of(name)) for name in ANALYSIS_INPUTS}
+    before, after = (
+        stated(tables, "evidence_packet").iloc[0] for tables in (folder, write_tables(tmp_path / "updated", **updated))
+    )
+    expected = [
+        (name, float(before[name]), float(after[name]), bool(before[name] != after[name])) for name in after.index
+    ]
+
+    # An earlier run that stopped after loading the tables.
+    inputs = {name: read_input(spark, folder, name) for name in ("transaction_data", "campaign_desc", "coupon_redempt")}
+    loads.load_deliveries(read_inbox(spark, folder), inputs, output)
+    assert_same_rows(evidence.inbox_rebuild(spark, folder, output).collect(), expected)
+    assert len(expected) == 20 and any(row[-1] for row in expected)
+    for name, rows in updated.items():
+        assert_same_rows(read_input(spark, output, name).select(*ANALYSIS_INPUTS[name].required).collect(), rows)
+    assert reports.dashboard_kpis(spark, published_dir=output).count() > 0

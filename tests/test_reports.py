@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.support import line, table_rows, write_tables
-from tillwise.plans import evidence, reports
+from tillwise.plans import campaigns, evidence, reports
 from tillwise.sources.extracts import EXTRACTS, PROMOTION_ROI, read_extracts
 from tillwise.sources.inputs import InputError
 from tillwise.sources.packet import COUPON_SECTION
@@ -124,3 +124,11 @@ def test_questions_go_to_the_first_topic_with_a_keyword_anywhere(spark, tmp_path
     }
     routed = reports.question_routing(spark, write_tables(tmp_path, questions=list(enumerate(expected)) * 2))
     assert [row[1:] for row in routed.orderBy("question_id").collect()] == list(expected.values())
+
+
+def test_reports_refuse_the_outputs_of_two_builds(spark, messy_dir, published, tmp_path):
+    folder = str(shutil.copytree(published, tmp_path / "published"))
+    campaigns.promotion_roi(spark, messy_dir, folder)
+    for report in (reports.dashboard_kpis, reports.report_views, reports.chart_aggregates):
+        with pytest.raises(InputError, match="different builds"):
+            report(spark, published_dir=folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arrays import text_array
 from tillwise.operators.baskets import MIN_PAIR_COUNT, lift
 from tillwise.operators.joins import spread
-from tillwise.operators.lines import with_category_number
+from tillwise.operators.lines import with_item_number
 from tillwise.sources.storage import materialize
 
 _RULE_COLUMNS = ("recommended_item", "anchor_item", "recommendation_confidence", "lift")
@@ -33,7 +33,7 @@ def household_cross_sell(
         )
     )
     owned = (
-        with_category_number(lines, products, "item", leading)
+        with_item_number(lines, products, leading)
         .groupBy("household_key")
         .agg(F.collect_set("item_no").alias("items"))
     )
@@ -58,7 +58,7 @@ def next_trip_affinity(
     names = text_array(leading)
     in_time = Window.partitionBy("household_key").orderBy("day_no")
     trips = (
-        with_category_number(lines, products, "item", leading)
+        with_item_number(lines, products, leading)
         .groupBy("household_key", "day_no")
         .agg(F.collect_set("item_no").alias("first_items"))
     )

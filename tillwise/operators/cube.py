@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import money, period_of, total, totals
 from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import reusable_lookup, stack
-from tillwise.operators.lines import department_names, with_amounts, with_category_number
+from tillwise.operators.lines import department_numbers, with_amounts, with_department_number
 from tillwise.operators.segmentation import SEGMENTS
 
 PERIOD_DAYS = 28
@@ -23,12 +23,12 @@ def segment_sales_cube(lines: DataFrame, products: DataFrame, households: DataFr
     ``cube`` with two distinct counts would shuffle every line 24 times. Here each household's and each basket's
     cells are gathered once, and the subtotals it counts in are worked out from that short list.
     """
-    departments = department_names(products)
+    departments = department_numbers(products)
     segments = households.select(
         "household_key", F.array_position(text_array(SEGMENTS), F.col("segment")).alias("segment_no")
     )
     cell = " | ".join(f"shiftleft(bigint({name}), {shift})" for name, (shift, _) in _FIELDS.items())
-    numbered = with_category_number(with_amounts(lines), products, "department", departments).select(
+    numbered = with_department_number(with_amounts(lines), products, departments).select(
         "household_key", "basket_id", "day_no", "department_no", *_SALES.values()
     )
     sold = (
@@ -50,10 +50,11 @@ def segment_sales_cube(lines: DataFrame, products: DataFrame, households: DataFr
         .withColumn("cell", F.explode_outer("subtotals"))
         .groupBy("cell")
         .agg(*totals("households", "baskets"), *sales)
+        .join(departments, department == F.col("department_no"), "left")
         .select(
             F.when(letters == "", "TOTAL").otherwise(letters).alias("grouped_by"),
             F.get(text_array(["ALL", *SEGMENTS]), segment.cast("int")).alias("segment"),
-            F.get(text_array(["ALL", *departments]), department.cast("int")).alias("department"),
+            F.coalesce("department", F.lit("ALL")).alias("department"),
             F.when(period > 0, period - _PERIOD_OFFSET).otherwise(0).cast("int").alias("period_no"),
             "households",
             "baskets",

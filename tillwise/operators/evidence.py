@@ -136,6 +136,22 @@ def packet_scalars(document: DataFrame) -> DataFrame:
     )
 
 
+def moved_figures(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Each number of two builds' ``packet_scalars`` side by side, and whether it moved by half a cent or more."""
+    metrics = current.drop("generated_at_utc").columns
+    builds = previous.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
+    moved = "abs(CAST(current_value AS DECIMAL(28, 6)) - CAST(previous_value AS DECIMAL(28, 6))) >= 0.005"
+    return (
+        builds.unpivot("is_current", metrics, "metric", "value")
+        .groupBy("metric")
+        .agg(
+            F.expr("max(value) FILTER (WHERE NOT is_current) AS previous_value"),
+            F.expr("max(value) FILTER (WHERE is_current) AS current_value"),
+        )
+        .withColumn("changed_flag", F.expr(f"nvl({moved}, NOT previous_value <=> current_value)"))
+    )
+
+
 def reconciliation(lines: DataFrame, redemptions: DataFrame, published: Results) -> DataFrame:
     """Set households, sales and coupon users, counted afresh from the inputs, against three extracts."""
     source = (

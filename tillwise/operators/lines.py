@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import cents, money
 from tillwise.functions.arrays import text_array
 from tillwise.operators.joins import lookup
-from tillwise.operators.labels import distinct_labels
+from tillwise.operators.ordering import with_position
+from tillwise.sources.storage import materialize
 
 UNKNOWN = "UNKNOWN"
 LINE_KEYS = ("household_key", "basket_id", "day_no", "product_id")
@@ -70,28 +71,38 @@ def deal_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
+def with_categories(lines: DataFrame, products: DataFrame, product_counts: DataFrame | None = None) -> DataFrame:
     """Add ``item`` (the product's commodity) and ``department``; ``UNKNOWN`` where the catalogue has none."""
     catalogue = products.select("product_id", *_CATALOGUE_COLUMNS.values()).toDF("product_id", *_CATALOGUE_COLUMNS)
-    return lookup(lines, catalogue, "product_id", "left").fillna(UNKNOWN, list(_CATALOGUE_COLUMNS))
+    joined = lookup(lines, catalogue, "product_id", "left", key_counts=product_counts)
+    return joined.fillna(UNKNOWN, list(_CATALOGUE_COLUMNS))
 
 
-def with_category_number(lines: DataFrame, products: DataFrame, category: str, names: Sequence[str]) -> DataFrame:
-    """Add ``item_no`` or ``department_no``: the place, from 1, of the line's category in ``names``, or null.
+def with_item_number(lines: DataFrame, products: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``item_no``: the place, from 1, of the line's item among the few ``names``, or null.
 
     Numbers are far cheaper than names to gather into sets and to pair, and they are worked out once per product.
     """
-    number = f"{category}_no"
-    name = F.coalesce(_CATALOGUE_COLUMNS[category], F.lit(UNKNOWN))
-    catalogue = products.select("product_id", F.array_position(text_array(names), name).cast("int").alias(number))
+    number = F.array_position(text_array(names), F.coalesce("commodity_desc", F.lit(UNKNOWN))).cast("int")
     unlisted = names.index(UNKNOWN) + 1 if UNKNOWN in names else 0
-    numbered = lookup(lines, catalogue, "product_id", "left")
-    return numbered.withColumn(number, F.expr(f"nullif(nvl({number}, {unlisted}), 0)"))
+    numbered = lookup(lines, products.select("product_id", number.alias("item_no")), "product_id", "left")
+    return numbered.withColumn("item_no", F.expr(f"nullif(nvl(item_no, {unlisted}), 0)"))
 
 
-def department_names(products: DataFrame) -> list[str]:
-    """The store's few departments, sorted, with ``UNKNOWN`` among them."""
-    return sorted({UNKNOWN, *distinct_labels(products, "department")})
+def department_numbers(products: DataFrame) -> DataFrame:
+    """Each ``department``, with ``UNKNOWN`` among them, and its ``department_no`` from 1 in sorted order."""
+    unknown = products.sparkSession.range(1).select(F.lit(UNKNOWN))
+    departments = products.select("department").dropna().union(unknown).distinct()
+    return materialize(
+        with_position(departments, ["department"]).selectExpr("department", "int(position) AS department_no")
+    )
+
+
+def with_department_number(lines: DataFrame, products: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add the ``department_no`` that ``department_numbers`` gives the line's department."""
+    unknown = numbers.where(F.col("department") == UNKNOWN).first().department_no
+    catalogue = materialize(lookup(products, numbers, "department").select("product_id", "department_no"))
+    return lookup(lines, catalogue, "product_id", "left").fillna(unknown, ["department_no"])
 
 
 def last_day(lines: DataFrame) -> int:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money, period_of, ratio, total, totals
 from tillwise.functions.arrays import integers
-from tillwise.operators.coupons import coupon_users
-from tillwise.operators.households import with_today, with_totals_before
+from tillwise.operators.coupons import coupon_users, window_baskets, window_total, with_days_after
+from tillwise.operators.households import shopping_days, with_today, with_totals_before
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import with_amounts, with_categories
 from tillwise.sources.storage import materialize
@@ -126,6 +126,60 @@ def full_price_return_curve(lines: DataFrame, redemptions: DataFrame, households
     )
 
 
+def coupon_payback(lines: DataFrame, redemptions: DataFrame, today: int, last_offset: int | None = None) -> DataFrame:
+    """Whether and when each coupon user's extra spend since its first redemption covered the coupons it got.
+
+    Extra spend is what exceeds the household's daily rate in the 90 days before. The window runs to ``today``, or
+    at most ``last_offset`` days. The subsidy includes the day of the redemption, and the spend doesn't.
+    """
+    days = shopping_days(with_amounts(lines), {name: name for name in ("sales_cents", "coupon_discount_cents")})
+    observed = F.least(today - F.col("first_coupon_day").cast("long"), F.lit(last_offset).cast("long"))
+    household = Window.partitionBy("household_key")
+    so_far = household.orderBy("days_after")
+
+    def extra(sales: str, offset: str) -> str:
+        """Ninety times the extra cents, which is a whole number."""
+        return f"{WINDOW_DAYS} * CAST({sales} AS DECIMAL(19)) - {offset} * CAST(pre_cents AS DECIMAL(19))"
+
+    def is_ahead(sales: str, subsidy: str, offset: str) -> str:
+        return f"{subsidy} > 0 AND {extra(sales, offset)} >= {WINDOW_DAYS} * CAST({subsidy} AS DECIMAL(19))"
+
+    paid_back = f"days_after >= 1 AND {is_ahead('sales_so_far', 'subsidy_so_far', 'days_after')}"
+    return (
+        with_days_after(days, coupon_users(redemptions))
+        .withColumn("window_days", F.greatest(observed, F.lit(0)).cast("int"))
+        .withColumn("days_after", F.expr("IF(days_after <= window_days, days_after, NULL)"))
+        .withColumns(
+            {
+                "pre_cents": F.expr(
+                    f"sum(IF(days_after BETWEEN -{WINDOW_DAYS} AND -1, sales_cents, 0))"
+                ).over(household),
+                "sales_so_far": F.expr("sum(IF(days_after >= 1, sales_cents, 0))").over(so_far),
+                "subsidy_so_far": F.expr("sum(IF(days_after >= 0, coupon_discount_cents, 0))").over(so_far),
+            }
+        )
+        .groupBy("household_key", "first_coupon_day", "pre_cents", "window_days")
+        .agg(
+            window_total("sales_cents", 1).alias("window_cents"),
+            window_baskets(1).alias("window_baskets"),
+            window_total("coupon_discount_cents", 0).alias("subsidy_cents"),
+            F.expr(f"int(min(days_after) FILTER (WHERE {paid_back})) AS payback_days"),
+        )
+        .selectExpr(
+            "household_key",
+            "first_coupon_day",
+            "pre_cents / 100 AS pre_90d_sales",
+            "window_days",
+            "window_cents / 100 AS window_sales",
+            "window_baskets",
+            f"double({extra('window_cents', 'window_days')}) / {100 * WINDOW_DAYS} AS extra_sales",
+            "subsidy_cents / 100 AS subsidy",
+            f"{is_ahead('window_cents', 'subsidy_cents', 'window_days')} AS ahead_flag",
+            "payback_days",
+        )
+    )
+
+
 def commodity_deal_dependency(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per commodity: its share of sales on deal, and the buyers who tried it on deal and then paid full price."""
     buyers = (

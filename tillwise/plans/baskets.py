@@ -8,76 +8,79 @@ from tillwise.operators.lines import LINE_KEYS, with_categories
 from tillwise.operators.segmentation import segment_households
 from tillwise.session import concurrently
 from tillwise.sources.extracts import BASKET_AFFINITY, publish_extract
-from tillwise.sources.inputs import read_input, read_inputs
+from tillwise.sources.inputs import COMMODITIES, PURCHASES, SALES, Source, read_input, read_inputs
 from tillwise.sources.storage import materialize, output_folder
 
-_BASKET_INPUTS = ("transaction_data", "product")
+_BASKET_LINES = PURCHASES.plus("basket_id", "product_id")
+_BASKET_INPUTS = (_BASKET_LINES, COMMODITIES)
 
 
 def basket_affinity(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     top_n_items: int = TOP_N_ITEMS,
     min_pair_count: int = MIN_PAIR_COUNT,
     max_basket_items: int = MAX_BASKET_ITEMS,
 ) -> DataFrame:
     """Publish the commodity pairs that sell together, with support, confidence, lift and a cross-sell direction."""
-    lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
+    lines, products = read_inputs(spark, input_dir, _BASKET_LINES, "product")
     sets = _itemsets(lines, products, top_n_items, max_basket_items)
     rules = baskets.basket_affinity(baskets.association_metrics(sets, min_pair_count), _departments(lines, products))
     return publish_extract(rules, BASKET_AFFINITY, output_folder(spark, output_dir))
 
 
-def categorized_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def categorized_lines(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Every purchase line with its commodity and department."""
-    return with_categories(*read_inputs(spark, input_dir, *_BASKET_INPUTS)).select(*LINE_KEYS, "item", "department")
+    return with_categories(*read_inputs(spark, input_dir, PURCHASES.plus(*LINE_KEYS), "product")).select(
+        *LINE_KEYS, "item", "department"
+    )
 
 
-def top_items(spark: SparkSession, input_dir: str, top_n_items: int = TOP_N_ITEMS) -> DataFrame:
+def top_items(spark: SparkSession, input_dir: Source, top_n_items: int = TOP_N_ITEMS) -> DataFrame:
     """The commodities found in the most baskets."""
     return baskets.top_items(baskets.basket_items(*read_inputs(spark, input_dir, *_BASKET_INPUTS)), top_n_items)
 
 
-def item_department(spark: SparkSession, input_dir: str) -> DataFrame:
+def item_department(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The department in which each commodity sells most lines."""
-    return _departments(*read_inputs(spark, input_dir, *_BASKET_INPUTS))
+    return _departments(*read_inputs(spark, input_dir, PURCHASES.plus("product_id"), "product"))
 
 
-def commodity_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
+def commodity_ranking(spark: SparkSession, input_dir: Source) -> DataFrame:
     """All commodities ranked by their baskets, each with its usual department."""
-    lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
+    lines, products = read_inputs(spark, input_dir, _BASKET_LINES, "product")
     counts = baskets.item_counts(baskets.basket_items(lines, products))
     return baskets.commodity_ranking(counts, _departments(lines, products))
 
 
-def basket_itemsets(spark: SparkSession, input_dir: str) -> DataFrame:
+def basket_itemsets(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each basket's sorted set of leading commodities, ready for association mining."""
     sets = _itemsets(*read_inputs(spark, input_dir, *_BASKET_INPUTS))
     return sets.selectExpr("basket_id", "items", "size(items) AS item_count")
 
 
-def pair_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def pair_counts(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The number of baskets that hold each pair of leading commodities, however few."""
     return baskets.pair_counts(_itemsets(*read_inputs(spark, input_dir, *_BASKET_INPUTS)))
 
 
-def association_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def association_metrics(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The unrounded support, confidences and lift of the frequent commodity pairs."""
     metrics = baskets.association_metrics(_itemsets(*read_inputs(spark, input_dir, *_BASKET_INPUTS)))
     return metrics.select("item_a", "item_b", *BASKET_AFFINITY.span("basket_count", "lift"))
 
 
-def segment_basket_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_basket_affinity(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The commodity pairs that sell together within each segment, beside their lift among all shoppers."""
-    lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
+    lines, products = read_inputs(spark, input_dir, SALES.plus("product_id"), COMMODITIES)
     sets, households = concurrently(spark, lambda: _itemsets(lines, products), lambda: segment_households(lines))
     return baskets.segment_affinity(sets, households)
 
 
-def household_cross_sell(spark: SparkSession, input_dir: str) -> DataFrame:
+def household_cross_sell(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Up to three commodities that each household has never bought, by the basket rules."""
-    lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
+    lines, products = read_inputs(spark, input_dir, _BASKET_LINES.plus("household_key"), "product")
     all_baskets = materialize(baskets.basket_items(lines, products))
     leading = baskets.leading_items(all_baskets)
     associations = baskets.association_metrics(baskets.itemsets(all_baskets, leading))
@@ -85,40 +88,42 @@ def household_cross_sell(spark: SparkSession, input_dir: str) -> DataFrame:
     return cross_sell.household_cross_sell(lines, products, rules, leading)
 
 
-def next_trip_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
+def next_trip_affinity(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Which commodity tends to follow which on a household's next shopping day."""
-    lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
+    lines, products = read_inputs(
+        spark, input_dir, PURCHASES.plus("household_key", "day_no", "product_id"), COMMODITIES
+    )
     return cross_sell.next_trip_affinity(lines, products, baskets.leading_items(baskets.basket_items(lines, products)))
 
 
-def frequent_commodity_sets(spark: SparkSession, input_dir: str) -> DataFrame:
+def frequent_commodity_sets(spark: SparkSession, input_dir: Source) -> DataFrame:
     """All sets of commodities, of any size, that are often bought together."""
     return _frequent_sets(spark, input_dir).drop("basket_count")
 
 
-def bundle_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+def bundle_rules(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Cross-sell rules from several commodities to one more that no simpler rule matches."""
     return bundles.bundle_rules(_frequent_sets(spark, input_dir))
 
 
-def product_companions(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_companions(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each product's ten most frequent companions."""
     return product_network.product_companions(_product_sets(spark, input_dir))
 
 
-def product_affinity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_affinity_groups(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Groups of products linked, directly or through others, by strong co-purchase."""
     return product_network.affinity_groups(_product_sets(spark, input_dir))
 
 
-def anchor_product_rank(spark: SparkSession, input_dir: str) -> DataFrame:
+def anchor_product_rank(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How central each product is in the co-purchase network."""
     return product_network.anchor_rank(_product_sets(spark, input_dir))
 
 
-def approx_frequent_product_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_frequent_product_pairs(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The most frequent product pairs over all products and baskets of any size."""
-    return product_network.frequent_pairs(read_input(spark, input_dir, "transaction_data"))
+    return product_network.frequent_pairs(read_input(spark, input_dir, _BASKET_LINES))
 
 
 def _itemsets(
@@ -132,10 +137,10 @@ def _departments(lines: DataFrame, products: DataFrame) -> DataFrame:
     return baskets.item_departments(baskets.product_line_counts(lines), products)
 
 
-def _frequent_sets(spark: SparkSession, input_dir: str) -> DataFrame:
+def _frequent_sets(spark: SparkSession, input_dir: Source) -> DataFrame:
     lines, products = read_inputs(spark, input_dir, *_BASKET_INPUTS)
     return bundles.frequent_sets(lines, products, baskets.leading_items(baskets.basket_items(lines, products)))
 
 
-def _product_sets(spark: SparkSession, input_dir: str) -> DataFrame:
-    return materialize(product_network.product_sets(read_input(spark, input_dir, "transaction_data")))
+def _product_sets(spark: SparkSession, input_dir: Source) -> DataFrame:
+    return materialize(product_network.product_sets(read_input(spark, input_dir, _BASKET_LINES)))

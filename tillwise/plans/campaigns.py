@@ -15,28 +15,45 @@ from tillwise.operators.coupons import coupon_history, household_scores
 from tillwise.operators.incrementality import MIN_EXPOSED_HOUSEHOLDS, response_cells
 from tillwise.operators.segmentation import score_households, segment_households
 from tillwise.sources.extracts import PROMOTION_ROI, TARGETING_RECOMMENDATION, publish_extract
-from tillwise.sources.inputs import read_inputs
+from tillwise.sources.inputs import (
+    CAMPAIGN_REDEEMERS,
+    COMMODITIES,
+    DAILY_SALES,
+    DEPARTMENTS,
+    DISCOUNTS,
+    PURCHASES,
+    Projection,
+    Source,
+    read_inputs,
+)
 from tillwise.sources.storage import child, materialize, output_folder
 
-STUDY_INPUTS = ("transaction_data", "campaign_desc", "campaign_table", "coupon")
+CAMPAIGN_TABLES = ("campaign_desc", "campaign_table", "coupon")
+PRODUCT_SALES = DAILY_SALES.plus("product_id")
+_BUYING_DAYS = PURCHASES.plus("household_key", "day_no")
+_WHOLE_LINES = PRODUCT_SALES.plus("basket_id", *DISCOUNTS)
 
 
-def read_study(spark: SparkSession, input_dir: str, *other_inputs: str) -> tuple[CampaignStudy, *tuple[DataFrame, ...]]:
-    """The folder's campaign study, followed by any other input tables that a job needs."""
-    lines, descriptions, mailings, coupons, *others = read_inputs(spark, input_dir, *STUDY_INPUTS, *other_inputs)
-    return CampaignStudy.of(lines, descriptions, mailings, coupons), *others
+def read_study(
+    spark: SparkSession, input_dir: Source, *other_inputs: str | Projection, lines: Projection = PRODUCT_SALES
+) -> tuple[CampaignStudy, *tuple[DataFrame, ...]]:
+    """The campaign study over the given columns of the purchase ``lines``, followed by any other inputs of a job."""
+    purchases, descriptions, mailings, coupons, *others = read_inputs(
+        spark, input_dir, lines, *CAMPAIGN_TABLES, *other_inputs
+    )
+    return CampaignStudy.of(purchases, descriptions, mailings, coupons), *others
 
 
-def promotion_roi(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def promotion_roi(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each campaign's incremental revenue, lift, return on discounts and redemption rate."""
-    study, redemptions = read_study(spark, input_dir, "coupon_redempt")
+    study, redemptions = read_study(spark, input_dir, CAMPAIGN_REDEEMERS, lines=PRODUCT_SALES.plus(*DISCOUNTS))
     result = incrementality.promotion_roi(study, response_cells(study.activity(redemptions=redemptions), study.buyers))
     return publish_extract(result, PROMOTION_ROI, output_folder(spark, output_dir))
 
 
 def targeting_recommendation(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     min_exposed_households: int = MIN_EXPOSED_HOUSEHOLDS,
 ) -> DataFrame:
@@ -45,9 +62,11 @@ def targeting_recommendation(
     return publish_extract(result, TARGETING_RECOMMENDATION, output_folder(spark, output_dir))
 
 
-def campaign_audience(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def campaign_audience(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Write one mailing list per type of offer, from the targeting advice and the coupon strategies."""
-    lines, descriptions, mailings, coupons, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
+    lines, descriptions, mailings, coupons, redemptions = read_inputs(
+        spark, input_dir, _WHOLE_LINES, *CAMPAIGN_TABLES, "coupon_redempt"
+    )
     households = score_households(coupon_history(lines, redemptions))
     study = CampaignStudy.of(lines, descriptions, mailings, coupons, households)
     cells = response_cells(study.activity(redemptions=redemptions), households, ["segment"])
@@ -59,44 +78,42 @@ def campaign_audience(spark: SparkSession, input_dir: str, output_dir: str | Non
     return audience
 
 
-def campaign_windows(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_windows(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The active and comparison windows of every campaign that has started, measurable or not."""
-    lines, descriptions = read_inputs(spark, input_dir, "transaction_data", "campaign_desc")
+    lines, descriptions = read_inputs(spark, input_dir, PURCHASES.plus("day_no"), "campaign_desc")
     first_day, last_day = lines.selectExpr("nvl(min(day_no), 0)", "nvl(max(day_no), 0)").first()
     return campaigns.campaign_windows(descriptions, first_day, last_day).select(*WINDOW_COLUMNS)
 
 
-def campaign_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_scope(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The campaigns that can be measured, with their windows, cohort sizes and number of products."""
-    (study,) = read_study(spark, input_dir)
+    (study,) = read_study(spark, input_dir, lines=_BUYING_DAYS)
     return study.scope.select(*WINDOW_COLUMNS, *COHORT_COLUMNS)
 
 
-def campaign_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_lines(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Every purchase of a promoted product, tagged with its campaign, arm and period."""
-    return campaigns.campaign_lines(*read_study(spark, input_dir))
+    return campaigns.campaign_lines(*read_study(spark, input_dir, lines=_WHOLE_LINES))
 
 
-def campaign_period_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_period_metrics(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Revenue, buyers, baskets and discounts of each arm, before and during each campaign."""
-    return campaigns.period_metrics(*read_study(spark, input_dir))
+    return campaigns.period_metrics(*read_study(spark, input_dir, lines=_WHOLE_LINES))
 
 
-def campaign_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_lift(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's unrounded difference in differences and its lift over controls."""
     (study,) = read_study(spark, input_dir)
     lift = incrementality.measure_lift(study, response_cells(study.activity(), study.buyers))
     return lift.select("campaign", "lift_pct", "incremental_per_household", "incremental_revenue")
 
 
-def redemption_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+def redemption_rate(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The share of each campaign's exposed households that redeemed one of its coupons."""
-    study, redemptions = read_study(spark, input_dir, "coupon_redempt")
-    rates = incrementality.measure_lift(study, response_cells(study.activity(redemptions=redemptions), study.buyers))
-    return rates.select("campaign", "exposed_households", "coupon_redeeming_households", "coupon_redemption_rate")
+    return campaigns.redemption_rates(*read_study(spark, input_dir, CAMPAIGN_REDEEMERS, lines=_BUYING_DAYS))
 
 
-def segment_campaign_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_campaign_lift(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The cohort sizes and unrounded effect of each campaign in each segment that is large enough to compare."""
     return incrementality.group_lift(*_by_segment(spark, input_dir), ["segment"]).select(
         "segment",
@@ -109,64 +126,68 @@ def segment_campaign_lift(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def campaign_lift_by_demographic(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_lift_by_demographic(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's effect within each demographic group."""
     return incrementality.lift_by_demographic(*read_study(spark, input_dir, "hh_demographic"))
 
 
-def campaign_lift_by_department(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_lift_by_department(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's incremental revenue and discount cost by department."""
-    return campaign_effects.lift_by_department(*read_study(spark, input_dir, "product"))
+    study, products = read_study(spark, input_dir, DEPARTMENTS, lines=PRODUCT_SALES.plus(*DISCOUNTS))
+    return campaign_effects.lift_by_department(study, products)
 
 
-def campaign_weekly_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_weekly_gap(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The weekly spend gap between exposed and control households around each campaign."""
     return campaign_effects.weekly_gap(*read_study(spark, input_dir))
 
 
-def campaign_halo_effect(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_halo_effect(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Whether a campaign's gain came from similar products or spread to the rest of the store."""
-    return campaign_effects.halo_effect(*read_study(spark, input_dir, "product"))
+    return campaign_effects.halo_effect(*read_study(spark, input_dir, COMMODITIES))
 
 
-def campaign_after_effect(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_after_effect(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Whether demand for promoted products lasts or dips after each campaign, and the net effect."""
     return campaign_effects.after_effect(*read_study(spark, input_dir))
 
 
-def campaign_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_overlap(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The households, products and sales that concurrent campaigns compete for."""
     return campaign_rivalry.overlap(*read_study(spark, input_dir))
 
 
-def campaign_sales_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_sales_attribution(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Share out the sales that several campaigns claim, so that campaign revenues add up."""
     return campaign_rivalry.sales_attribution(*read_study(spark, input_dir))
 
 
-def campaign_clean_control_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_clean_control_lift(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's effect against only the controls that no rival campaign reached."""
     return campaign_rivalry.clean_control_lift(*read_study(spark, input_dir))
 
 
-def campaign_lift_confidence(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_lift_confidence(spark: SparkSession, input_dir: Source) -> DataFrame:
     """A standard error and a 95% interval for each campaign's effect per household."""
-    return campaign_inference.lift_confidence(*read_study(spark, input_dir))
+    (study,) = read_study(spark, input_dir)
+    return campaign_inference.lift_confidence(study, study.changes())
 
 
-def campaign_lift_bootstrap(spark: SparkSession, input_dir: str, resamples: int = 500, seed: int = 0) -> DataFrame:
+def campaign_lift_bootstrap(spark: SparkSession, input_dir: Source, resamples: int = 500, seed: int = 0) -> DataFrame:
     """Resampled 95% intervals for each campaign's incremental revenue."""
     return campaign_inference.lift_bootstrap(*read_study(spark, input_dir), resamples, seed)
 
 
-def campaign_matched_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_matched_lift(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's effect against controls matched on earlier spend."""
     return campaign_inference.matched_lift(*read_study(spark, input_dir))
 
 
-def _by_segment(spark: SparkSession, input_dir: str) -> tuple[CampaignStudy, DataFrame, DataFrame]:
+def _by_segment(spark: SparkSession, input_dir: Source) -> tuple[CampaignStudy, DataFrame, DataFrame]:
     """The study, its response cells by segment, and the segmented households."""
-    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
+    lines, *campaign_tables, redemptions = read_inputs(
+        spark, input_dir, PRODUCT_SALES.plus("basket_id"), *CAMPAIGN_TABLES, CAMPAIGN_REDEEMERS
+    )
     households = segment_households(lines)
     study = CampaignStudy.of(lines, *campaign_tables, households)
     return study, response_cells(study.activity(redemptions=redemptions), households, ["segment"]), households

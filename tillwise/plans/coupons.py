@@ -10,19 +10,32 @@ from tillwise.operators.lines import deal_flags, last_day, with_amounts
 from tillwise.operators.segmentation import score_households, segment_households
 from tillwise.session import concurrently
 from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, publish_extract
-from tillwise.sources.inputs import read_coupon_codes, read_input, read_inputs
+from tillwise.sources.inputs import (
+    COMMODITIES,
+    COUPON_CODES,
+    COUPON_USES,
+    DAILY_SALES,
+    DISCOUNTS,
+    PURCHASES,
+    SALES,
+    Source,
+    read_input,
+    read_inputs,
+)
 from tillwise.sources.storage import child, materialize, output_folder, publish
 from tillwise.sources.tables import StoredTable
 
-_COUPON_INPUTS = ("transaction_data", "coupon_redempt")
+_DEAL_SALES = SALES.plus(*DISCOUNTS)
+_PRODUCT_DEALS = DAILY_SALES.plus("product_id", *DISCOUNTS)
+_COUPON_INPUTS = (_DEAL_SALES, "coupon_redempt")
 
 
-def coupon_household_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def coupon_household_scores(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each household's deal dependency, its spend around its first coupon, and its deal strategy."""
     return publish_extract(_scores(spark, input_dir), COUPON_HOUSEHOLD_SCORES, output_folder(spark, output_dir))
 
 
-def coupon_dependency(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def coupon_dependency(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each segment's retention after coupons and its coupon strategy, along with the household scores."""
     scores, folder = _scores(spark, input_dir), output_folder(spark, output_dir)
     segments, _ = concurrently(
@@ -33,112 +46,117 @@ def coupon_dependency(spark: SparkSession, input_dir: str, output_dir: str | Non
     return segments
 
 
-def strategy_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+def strategy_mix(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How many households of each segment get each deal strategy."""
     return coupons.strategy_mix(_scores(spark, input_dir))
 
 
 def coupon_scores_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, baseline_days_ago: int = 28
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, baseline_days_ago: int = 28
 ) -> DataFrame:
-    """Merge newly loaded rows into the stored household scores, and show whose segment or strategy changed.
+    """Merge new and corrected rows into the stored household scores, and show whose segment or strategy changed.
 
-    The table's version is the last load day it covers. A new table starts with the rows loaded by
+    The table's greatest ``load_day`` is the last that it covers. A new table starts with the rows loaded by
     ``baseline_days_ago`` before the last purchase, so that there is something to compare with.
     """
     lines, redeemed = read_inputs(spark, input_dir, *_COUPON_INPUTS)
     folder = child(output_folder(spark, output_dir), "coupon_scores")
     table = StoredTable(spark, folder, score_refresh.stored_schema(lines, redeemed), ["household_key"])
 
-    def cover(load_day: int) -> None:
-        covered_day = table.latest_version()
-        if covered_day is None or covered_day < load_day:
-            table.write(score_refresh.changed_scores(table.read(), lines, redeemed, covered_day, load_day), load_day)
+    def cover(load_day: int, stored: DataFrame | None) -> None:
+        if changes := score_refresh.changed_scores(stored, lines, redeemed, load_day):
+            table.write(changes[0], removed=changes[1])
 
     if table.latest_version() is None:
-        cover(last_day(lines) - baseline_days_ago)
+        cover(last_day(lines) - baseline_days_ago, None)
     before = table.read()
-    cover(stack(rows.select("load_day") for rows in (lines, redeemed)).agg(F.max("load_day")).first()[0] or 0)
+    cover(stack(rows.select("load_day") for rows in (lines, redeemed)).agg(F.max("load_day")).first()[0] or 0, before)
     return score_refresh.label_changes(before, table.read())
 
 
-def line_deal_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+def coupon_payback(spark: SparkSession, input_dir: Source, last_offset: int | None = None) -> DataFrame:
+    """Whether and when each coupon user's extra spend covered its subsidy, within ``last_offset`` days or ever."""
+    lines, redeemed = read_inputs(spark, input_dir, _DEAL_SALES, COUPON_USES)
+    return retention.coupon_payback(lines, redeemed, last_day(lines), last_offset)
+
+
+def line_deal_flags(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Classify every purchase line as coupon, deal or full price."""
-    return deal_flags(read_input(spark, input_dir, "transaction_data"))
+    return deal_flags(read_input(spark, input_dir, _DEAL_SALES.plus("product_id")))
 
 
-def redemption_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def redemption_profile(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each redeeming household's first and last redemption day, redemptions and campaigns."""
     return coupons.redemption_profile(read_input(spark, input_dir, "coupon_redempt"))
 
 
-def household_deal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def household_deal_profile(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each household's lifetime reliance on coupons and deals, with its redemption history."""
     history = coupons.coupon_history(*read_inputs(spark, input_dir, *_COUPON_INPUTS))
     return coupons.with_deal_profile(history).select("household_key", *coupons.DEAL_PROFILE_COLUMNS)
 
 
-def coupon_windows(spark: SparkSession, input_dir: str) -> DataFrame:
+def coupon_windows(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each coupon user's sales and baskets in the windows around its first redemption."""
-    lines, redeemed = read_inputs(spark, input_dir, *_COUPON_INPUTS)
+    lines, redeemed = read_inputs(spark, input_dir, _DEAL_SALES, COUPON_USES)
     windows = coupons.coupon_windows(with_amounts(lines), coupons.coupon_users(redeemed))
     return windows.select("household_key", "first_coupon_day", *coupons.WINDOW_COLUMNS)
 
 
-def post_coupon_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def post_coupon_retention(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each household's spend and trips after its first coupon, against the 90 days before."""
     history = materialize(coupons.coupon_history(*read_inputs(spark, input_dir, *_COUPON_INPUTS)))
     return coupons.with_retention(with_today(history)).select("household_key", *coupons.RETENTION_COLUMNS)
 
 
-def coupon_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def coupon_cohort_retention(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The retention triangle of monthly cohorts of first-time coupon users."""
-    lines, redeemed = read_inputs(spark, input_dir, *_COUPON_INPUTS)
+    lines, redeemed = read_inputs(spark, input_dir, DAILY_SALES.plus(*DISCOUNTS), COUPON_USES)
     return retention.cohort_retention(lines, redeemed, last_day(lines))
 
 
-def redemption_day_windows(spark: SparkSession, input_dir: str) -> DataFrame:
+def redemption_day_windows(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Spend before and after every redemption day, to see whether later coupons wear off."""
-    lines, redeemed = read_inputs(spark, input_dir, *_COUPON_INPUTS)
+    lines, redeemed = read_inputs(spark, input_dir, SALES, COUPON_USES)
     return retention.redemption_day_windows(lines, redeemed, materialize(buying_households(lines)))
 
 
-def full_price_return_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def full_price_return_curve(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How long each segment's coupon users take to pay full price again."""
-    lines, redeemed = read_inputs(spark, input_dir, *_COUPON_INPUTS)
+    lines, redeemed = read_inputs(spark, input_dir, _DEAL_SALES, COUPON_USES)
     return retention.full_price_return_curve(lines, redeemed, segment_households(lines))
 
 
-def commodity_deal_dependency(spark: SparkSession, input_dir: str) -> DataFrame:
+def commodity_deal_dependency(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Which commodities sell mainly on deal, and how many deal triers came back at full price."""
-    return retention.commodity_deal_dependency(*read_inputs(spark, input_dir, "transaction_data", "product"))
+    return retention.commodity_deal_dependency(*read_inputs(spark, input_dir, _PRODUCT_DEALS, COMMODITIES))
 
 
-def coupon_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+def coupon_performance(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The redemption rate, sales and cost of every coupon in every campaign."""
-    lines, redeemed, mailings = read_inputs(spark, input_dir, *_COUPON_INPUTS, "campaign_table")
-    return redemptions.coupon_performance(lines, mailings, read_coupon_codes(spark, input_dir), redeemed)
+    tables = read_inputs(spark, input_dir, _PRODUCT_DEALS, "campaign_table", COUPON_CODES, "coupon_redempt")
+    return redemptions.coupon_performance(*tables)
 
 
-def redemption_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def redemption_audit(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Check every redemption against its campaign and a purchase, and quarantine those that aren't valid."""
-    lines, redeemed, *campaigns = read_inputs(spark, input_dir, *_COUPON_INPUTS, "campaign_desc", "campaign_table")
-    codes = read_coupon_codes(spark, input_dir)
-    audited = materialize(redemptions.audit_redemptions(lines, *campaigns, codes, redeemed))
+    lines = PURCHASES.plus("household_key", "day_no", "product_id")
+    tables = read_inputs(spark, input_dir, lines, "campaign_desc", "campaign_table", COUPON_CODES, "coupon_redempt")
+    audited = materialize(redemptions.audit_redemptions(*tables))
     publish(audited.where("verdict != 'valid'"), output_folder(spark, output_dir), "redemption_quarantine")
     return audited
 
 
 def winback_test_assignment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Split the winback households into comparable offer and holdout groups, and store them with the seed."""
-    lines, redeemed = read_inputs(spark, input_dir, *_COUPON_INPUTS)
+    lines, redeemed = read_inputs(spark, input_dir, SALES, COUPON_USES)
     assignment = audiences.winback_assignment(segment_households(lines), redeemed, seed)
     seeded = assignment.withColumn("seed", F.lit(seed).cast("long"))
     return publish(seeded, output_folder(spark, output_dir), "winback_assignment").drop("seed")
 
 
-def _scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def _scores(spark: SparkSession, input_dir: Source) -> DataFrame:
     history = coupons.coupon_history(*read_inputs(spark, input_dir, *_COUPON_INPUTS))
     return coupons.household_scores(score_households(history))

@@ -1,6 +1,6 @@
 """The whole build: all five analyses, their six extracts and the evidence packet."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -12,44 +12,66 @@ from tillwise.operators.households import household_totals
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.segment_profiles import segment_summary
 from tillwise.operators.segmentation import score_households
-from tillwise.plans.campaigns import STUDY_INPUTS
+from tillwise.plans.campaigns import CAMPAIGN_TABLES
+from tillwise.plans.loads import load_deliveries
 from tillwise.session import concurrently
 from tillwise.sources import extracts
 from tillwise.sources.extracts import Extract, Results, publish_extract, read_extracts
-from tillwise.sources.inputs import present_columns, read_input, read_inputs
+from tillwise.sources.inbox import read_inbox
+from tillwise.sources.inputs import DISCOUNTS, SALES, Projection, Source, present_columns, read_input, read_inputs
 from tillwise.sources.packet import read_packet, write_packet
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.storage import materialize, output_folder, scratch_folder
 
-
+_BUILD_LINES = Projection("transaction_data", (*SALES.columns, "product_id", *DISCOUNTS), keeps_others=True)
 # What becomes of each result as soon as it is ready; returns the frame to go on with.
 _Finish = Callable[[DataFrame, Extract], DataFrame]
 
 
 def evidence_packet(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, generated_at: datetime | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, generated_at: datetime | None = None
 ) -> DataFrame:
     """Run all five analyses, publish their six extracts and the evidence packet, and return its scalars."""
-    tables = dict(zip(ANALYSIS_INPUTS, read_inputs(spark, input_dir, *ANALYSIS_INPUTS)))
-    folder = output_folder(spark, output_dir)
-    results, scope = _analyse(spark, tables, partial(publish_extract, folder=folder))
-    input_columns = {name: present_columns(table) for name, table in tables.items()}
-    write_packet(evidence.assemble_packet(results, scope, input_columns, generated_at), folder)
+    tables = _read_tables(spark, input_dir, ANALYSIS_INPUTS)
+    folder, build_id = output_folder(spark, output_dir), extracts.new_build_id()
+    results, scope = _analyse(spark, tables, partial(publish_extract, folder=folder, build_id=build_id))
+    write_packet(evidence.assemble_packet(results, scope, _columns_of(tables), generated_at), folder, build_id)
     return evidence.packet_scalars(read_packet(spark, folder))
 
 
-def evidence_top_lists(spark: SparkSession, input_dir: str) -> DataFrame:
+def inbox_rebuild(
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered files into stored copies of all seven inputs, rebuild, and show which figures moved.
+
+    The stored copies, the quarantine, the extracts and the packet all go to ``output_dir``. The figures are compared
+    with those of the inputs as given.
+    """
+    tables, folder = _read_tables(spark, input_dir, ANALYSIS_INPUTS), output_folder(spark, output_dir)
+    files = read_inbox(spark, inbox_dir or input_dir)
+
+    def as_given() -> DataFrame:
+        results, scope = _analyse(spark, tables, lambda result, extract: materialize(result))
+        return materialize(evidence.packet_scalars(evidence.assemble_packet(results, scope, _columns_of(tables))))
+
+    def rebuilt() -> DataFrame:
+        load_deliveries(files, tables, folder)
+        return evidence_packet(spark, folder, folder)
+
+    return evidence.moved_figures(*concurrently(spark, as_given, rebuilt))
+
+
+def evidence_top_lists(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The packet's six top lists: campaigns, rules by lift and by support, targets, segments and households."""
-    names = (*STUDY_INPUTS, "product", "coupon_redempt")
-    tables = dict(zip(names, read_inputs(spark, input_dir, *names)))
+    tables = _read_tables(spark, input_dir, [name for name in ANALYSIS_INPUTS if name != "hh_demographic"])
     results, _ = _analyse(spark, tables, lambda result, extract: materialize(result))
     return reports.top_lists(results)
 
 
-def evidence_reconciliation(spark: SparkSession, input_dir: str, published_dir: str | None = None) -> DataFrame:
+def evidence_reconciliation(spark: SparkSession, input_dir: Source, published_dir: str | None = None) -> DataFrame:
     """Check the household and segment extracts in ``published_dir``, or fresh ones, against the input tables."""
     lines, demographics, redemptions = read_inputs(
-        spark, input_dir, "transaction_data", "hh_demographic", "coupon_redempt"
+        spark, input_dir, SALES.plus(*DISCOUNTS), "hh_demographic", "coupon_redempt"
     )
     if published_dir is None:
         published_dir = scratch_folder(spark)
@@ -59,35 +81,45 @@ def evidence_reconciliation(spark: SparkSession, input_dir: str, published_dir:
     return evidence.reconciliation(lines, redemptions, read_extracts(spark, published_dir, checked))
 
 
-def analysis_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+def analysis_scope(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The households, baskets, products, days and sales that the purchases cover."""
-    lines = read_input(spark, input_dir, "transaction_data")
+    lines = read_input(spark, input_dir, SALES.plus("product_id"))
     return evidence.analysis_scope(
         household_totals(with_amounts(lines)), lines.select("basket_id").distinct(), baskets.product_line_counts(lines)
     )
 
 
+def _read_tables(spark: SparkSession, source: Source, names: Collection[str]) -> dict[str, DataFrame]:
+    wanted = (_BUILD_LINES if name == _BUILD_LINES.table else name for name in names)
+    return dict(zip(names, read_inputs(spark, source, *wanted)))
+
+
+def _columns_of(tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    return {name: present_columns(table) for name, table in tables.items()}
+
+
 def _analyse(spark: SparkSession, tables: Mapping[str, DataFrame], finish: _Finish) -> tuple[Results, DataFrame]:
     """The results and the scope. Purchases are reduced once per grain: household, campaign, basket and product."""
     lines, products, redemptions = tables["transaction_data"], tables["product"], tables["coupon_redempt"]
+    line_counts = materialize(baskets.product_line_counts(lines))
+    product_counts = line_counts.withColumnRenamed("line_count", "count")
 
     def by_household() -> tuple[DataFrame, Results]:
         households = score_households(coupons.coupon_history(lines, redemptions))
         own, by_campaign = concurrently(
             spark,
             lambda: _household_results(households, tables.get("hh_demographic"), finish),
-            lambda: _campaign_results(tables, households, finish),
+            lambda: _campaign_results(tables, households, product_counts, finish),
         )
         return households, own | by_campaign
 
-    def by_basket() -> tuple[DataFrame, DataFrame, Results]:
-        line_counts = materialize(baskets.product_line_counts(lines))
-        all_baskets = materialize(baskets.basket_items(lines, products))
+    def by_basket() -> tuple[DataFrame, Results]:
+        all_baskets = materialize(baskets.basket_items(lines, products, product_counts))
         associations = baskets.association_metrics(baskets.itemsets(all_baskets, baskets.leading_items(all_baskets)))
         rules = baskets.basket_affinity(associations, baskets.item_departments(line_counts, products))
-        return all_baskets, line_counts, {extracts.BASKET_AFFINITY: finish(rules, extracts.BASKET_AFFINITY)}
+        return all_baskets, {extracts.BASKET_AFFINITY: finish(rules, extracts.BASKET_AFFINITY)}
 
-    (households, results), (all_baskets, line_counts, rules) = concurrently(spark, by_household, by_basket)
+    (households, results), (all_baskets, rules) = concurrently(spark, by_household, by_basket)
     return results | rules, evidence.analysis_scope(households, all_baskets, line_counts)
 
 
@@ -103,8 +135,11 @@ def _household_results(households: DataFrame, demographics: DataFrame | None, fi
     return _finish_all(households.sparkSession, builders, finish) | {extracts.COUPON_HOUSEHOLD_SCORES: scores}
 
 
-def _campaign_results(tables: Mapping[str, DataFrame], households: DataFrame, finish: _Finish) -> Results:
-    study = CampaignStudy.of(*(tables[name] for name in STUDY_INPUTS), households)
+def _campaign_results(
+    tables: Mapping[str, DataFrame], households: DataFrame, product_counts: DataFrame, finish: _Finish
+) -> Results:
+    campaign_tables = (tables[name] for name in CAMPAIGN_TABLES)
+    study = CampaignStudy.of(tables["transaction_data"], *campaign_tables, households, product_counts)
     activity = study.activity(redemptions=tables["coupon_redempt"])
     cells = materialize(incrementality.response_cells(activity, households, ["segment"]))
     builders = {

@@ -3,6 +3,9 @@
 With the input folder as their ``output_dir``, the upserts and the merge keep the copies that all other jobs read.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,23 +13,23 @@ from tillwise.operators import deliveries, quality
 from tillwise.operators.joins import lookup
 from tillwise.session import concurrently
 from tillwise.sources.inbox import read_inbox
-from tillwise.sources.inputs import read_input, read_inputs, stored_input
-from tillwise.sources.schemas import ANALYSIS_INPUTS, ORIGIN_COLUMNS
+from tillwise.sources.inputs import Source, read_input, read_inputs, stored_input
+from tillwise.sources.schemas import ANALYSIS_INPUTS, ORIGIN_COLUMNS, as_ddl
 from tillwise.sources.storage import child, materialize, output_folder, publish
 from tillwise.sources.tables import StoredTable
 
 
-def input_quality_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def input_quality_audit(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Count repeated rows, broken keys and distorting values in the seven inputs."""
     return quality.audit_inputs(dict(zip(ANALYSIS_INPUTS, read_inputs(spark, input_dir, *ANALYSIS_INPUTS))))
 
 
-def source_file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
+def source_file_inventory(spark: SparkSession, input_dir: Source) -> DataFrame:
     """List every delivered file with its size and columns, and whether it can be loaded."""
     return deliveries.file_inventory(read_inbox(spark, input_dir))
 
 
-def source_line_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def source_line_validation(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Validate every delivered line, and write the rejected ones and each file's counts."""
     checked = materialize(deliveries.check_files(read_inbox(spark, input_dir)).drop("values"))
     folder = output_folder(spark, output_dir)
@@ -38,7 +41,7 @@ def source_line_validation(spark: SparkSession, input_dir: str, output_dir: str
     return rejected
 
 
-def transaction_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def transaction_csv_ingest(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Append the accepted lines of purchase files that haven't been loaded yet to a typed table."""
     folder = output_folder(spark, output_dir)
     accepted = _accept(read_inbox(spark, input_dir), "transaction_data", folder).drop("delivered_at")
@@ -46,21 +49,21 @@ def transaction_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def product_catalog_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Upsert the delivered product files into a stored copy of the catalogue, and say what changed."""
     return _upsert("product", spark, input_dir, output_dir, inbox_dir)
 
 
 def demographic_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Upsert the delivered demographic files into a stored copy of the demographics, and say what changed."""
     return _upsert("hh_demographic", spark, input_dir, output_dir, inbox_dir)
 
 
 def basket_corrections_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Replace or add the delivered baskets, each as a whole, in a stored copy of the purchases."""
     purchases, delivered = _stored_and_delivered("transaction_data", spark, input_dir, output_dir, inbox_dir)
@@ -68,7 +71,24 @@ def basket_corrections_merge(
     return purchases.read().select(*ANALYSIS_INPUTS["transaction_data"].required, "file_id")
 
 
-def _upsert(name: str, spark: SparkSession, input_dir: str, output_dir: str | None, inbox_dir: str | None) -> DataFrame:
+def load_deliveries(files: DataFrame, inputs: Mapping[str, DataFrame], folder: str) -> None:
+    """Apply the delivered files to stored copies of the ``inputs``, and quarantine what can't be loaded.
+
+    Each table takes only what it lacks, so running this again, also after a stop, loses and doubles nothing.
+    """
+    checked = materialize(deliveries.check_files(files))
+
+    def load(name: str) -> None:
+        table = _stored_copy(inputs[name], name, folder)
+        table.write(deliveries.table_changes(name, table.read(), deliveries.accepted_rows(checked, name)))
+
+    quarantine = partial(_append_new_files, deliveries.rejections(checked), child(folder, "inbox_quarantine"))
+    concurrently(files.sparkSession, *(partial(load, name) for name in inputs), quarantine)
+
+
+def _upsert(
+    name: str, spark: SparkSession, input_dir: Source, output_dir: str | None, inbox_dir: str | None
+) -> DataFrame:
     table, delivered = _stored_and_delivered(name, spark, input_dir, output_dir, inbox_dir)
     key, *values = ANALYSIS_INPUTS[name].required
     before = table.read()
@@ -77,22 +97,26 @@ def _upsert(name: str, spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def _stored_and_delivered(
-    name: str, spark: SparkSession, input_dir: str, output_dir: str | None, inbox_dir: str | None
+    name: str, spark: SparkSession, input_dir: Source, output_dir: str | None, inbox_dir: str | None
 ) -> tuple[StoredTable, DataFrame]:
     """An input table's stored copy, which the first run fills from the input, and the rows delivered for it."""
     folder = output_folder(spark, output_dir)
-    table = stored_input(spark, folder, name)
-
-    def fill_once() -> None:
-        if table.latest_version() is None:
-            table.write(read_input(spark, input_dir, name).withColumns(dict.fromkeys(ORIGIN_COLUMNS, F.lit(None))))
-
-    _, delivered = concurrently(
-        spark, fill_once, lambda: _accept(read_inbox(spark, inbox_dir or input_dir), name, folder)
+    rows = read_input(spark, input_dir, name)
+    table, delivered = concurrently(
+        spark,
+        lambda: _stored_copy(rows, name, folder),
+        lambda: _accept(read_inbox(spark, inbox_dir or input_dir), name, folder),
     )
     return table, delivered
 
 
+def _stored_copy(rows: DataFrame, name: str, folder: str) -> StoredTable:
+    table = stored_input(rows.sparkSession, folder, name)
+    if table.latest_version() is None:
+        table.write(rows.withColumns(dict.fromkeys(ORIGIN_COLUMNS, F.lit(None))))
+    return table
+
+
 def _accept(files: DataFrame, table: str, folder: str) -> DataFrame:
     """The typed rows that the files deliver for a table. Refused files and rejected lines are quarantined."""
     checked = materialize(deliveries.check_files(files.where(F.col("source_table") == table)))
@@ -102,6 +126,6 @@ def _accept(files: DataFrame, table: str, folder: str) -> DataFrame:
 
 def _append_new_files(rows: DataFrame, folder: str) -> DataFrame:
     """Append the rows of the files that the table doesn't hold yet, all at once, and return the whole table."""
-    table = StoredTable(rows.sparkSession, folder, rows.schema)
+    table = StoredTable(rows.sparkSession, folder, as_ddl(dict(rows.dtypes)))
     table.write(lookup(rows, table.read().select("file_id").distinct(), "file_id", "left_anti"))
     return table.read()

@@ -4,74 +4,97 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import campaign_response, clusters, elasticity, forecasts, imputation, lookalikes, recommendations
 from tillwise.models.habits import HORIZON_DAYS, household_days
-from tillwise.models.tastes import item_numbers, numbered_item_sets
+from tillwise.models.tastes import item_numbers, item_sets, owned_items
 from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.coupons import coupon_users
 from tillwise.operators.lines import last_day
-from tillwise.plans.campaigns import STUDY_INPUTS, read_study
-from tillwise.sources.inputs import read_inputs
-from tillwise.sources.storage import output_folder, publish
-
-
-def lapse_prediction(spark: SparkSession, input_dir: str, held_back_days: int = HORIZON_DAYS) -> DataFrame:
+from tillwise.plans.campaigns import CAMPAIGN_TABLES, PRODUCT_SALES, read_study
+from tillwise.sources.inputs import (
+    COMMODITIES,
+    COUPON_USES,
+    DAILY_SALES,
+    DEPARTMENTS,
+    DISCOUNTS,
+    PURCHASES,
+    REDEMPTION_DAYS,
+    Projection,
+    Source,
+    read_inputs,
+)
+from tillwise.sources.storage import materialize, output_folder, publish
+
+_HABITS = DAILY_SALES.plus(*DISCOUNTS)
+_TASTES = PURCHASES.plus("household_key", "product_id")
+
+
+def lapse_prediction(spark: SparkSession, input_dir: Source, held_back_days: int = HORIZON_DAYS) -> DataFrame:
     """Each household's probability of buying nothing in the next 90 days."""
-    lines, redemptions = read_inputs(spark, input_dir, "transaction_data", "coupon_redempt")
+    lines, redemptions = read_inputs(spark, input_dir, _HABITS, REDEMPTION_DAYS)
     return forecasts.lapse_prediction(household_days(lines, redemptions), last_day(lines) - held_back_days)
 
 
-def spend_forecast(spark: SparkSession, input_dir: str, held_back_days: int = HORIZON_DAYS) -> DataFrame:
+def spend_forecast(spark: SparkSession, input_dir: Source, held_back_days: int = HORIZON_DAYS) -> DataFrame:
     """Each household's forecast spend over the next 90 days."""
-    lines, redemptions = read_inputs(spark, input_dir, "transaction_data", "coupon_redempt")
+    lines, redemptions = read_inputs(spark, input_dir, _HABITS, REDEMPTION_DAYS)
     return forecasts.spend_forecast(household_days(lines, redemptions), last_day(lines) - held_back_days)
 
 
-def redemption_propensity(spark: SparkSession, input_dir: str, held_back_days: int = 180) -> DataFrame:
+def redemption_propensity(spark: SparkSession, input_dir: Source, held_back_days: int = 180) -> DataFrame:
     """How likely each household on the recent campaigns' mailing lists is to redeem."""
-    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
+    lines, *campaign_tables, redemptions = read_inputs(
+        spark, input_dir, _HABITS.plus("product_id"), *CAMPAIGN_TABLES, REDEMPTION_DAYS.plus("campaign")
+    )
     study = CampaignStudy.of(lines, *campaign_tables)
     days = household_days(lines, redemptions)
     return campaign_response.redemption_propensity(study, days, redemptions, study.last_day - held_back_days)
 
 
-def propensity_weighted_lift(spark: SparkSession, input_dir: str) -> DataFrame:
+def propensity_weighted_lift(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's effect among households that could have been in either cohort."""
-    return campaign_response.propensity_weighted_lift(*read_study(spark, input_dir, "coupon_redempt"))
+    study, redemptions = read_study(spark, input_dir, REDEMPTION_DAYS, lines=PRODUCT_SALES.plus("basket_id"))
+    return campaign_response.propensity_weighted_lift(study, redemptions)
 
 
-def campaign_uplift_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def campaign_uplift_scores(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How much extra each household would spend if it were mailed each type of offer."""
-    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *STUDY_INPUTS, "coupon_redempt")
+    lines, *campaign_tables, redemptions = read_inputs(
+        spark, input_dir, _HABITS.plus("product_id"), *CAMPAIGN_TABLES, REDEMPTION_DAYS
+    )
     study = CampaignStudy.of(lines, *campaign_tables)
     return campaign_response.uplift_scores(study, household_days(lines, redemptions))
 
 
-def commodity_recommendations(spark: SparkSession, input_dir: str, held_back_days: int = HORIZON_DAYS) -> DataFrame:
+def commodity_recommendations(spark: SparkSession, input_dir: Source, held_back_days: int = HORIZON_DAYS) -> DataFrame:
     """Ten commodities that each household has not bought yet and is likely to."""
-    lines, products = read_inputs(spark, input_dir, "transaction_data", "product")
+    lines, products = read_inputs(spark, input_dir, _TASTES.plus("day_no"), COMMODITIES)
     return recommendations.recommend_commodities(lines, products, last_day(lines) - held_back_days)
 
 
-def lookalike_households(spark: SparkSession, input_dir: str) -> DataFrame:
+def lookalike_households(spark: SparkSession, input_dir: Source) -> DataFrame:
     """For each household that never used a coupon, a coupon user with very similar purchases."""
-    lines, products, redemptions = read_inputs(spark, input_dir, "transaction_data", "product", "coupon_redempt")
-    sets = numbered_item_sets(lines, products, item_numbers(lines, products))
-    return lookalikes.lookalike_households(sets, coupon_users(redemptions))
+    lines, products, redemptions = read_inputs(spark, input_dir, _TASTES, COMMODITIES, COUPON_USES)
+    owned = materialize(owned_items(lines, products))
+    return lookalikes.lookalike_households(item_sets(owned, item_numbers(owned)), coupon_users(redemptions))
 
 
-def household_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def household_clusters(
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Sort households into eight shopper types by department spend, and write each type's size and profile."""
-    lines, products = read_inputs(spark, input_dir, "transaction_data", "product")
+    lines, products = read_inputs(spark, input_dir, _TASTES.plus("sales_value"), DEPARTMENTS)
     members, profiles = clusters.cluster_households(lines, products, seed=seed)
     publish(profiles, output_folder(spark, output_dir), "cluster_profiles")
     return members
 
 
-def discount_elasticity(spark: SparkSession, input_dir: str) -> DataFrame:
+def discount_elasticity(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How each commodity's units per purchase respond to shelf discounts."""
-    return elasticity.discount_elasticity(*read_inputs(spark, input_dir, "transaction_data", "product"))
+    lines = PURCHASES.plus("product_id", "quantity", "sales_value", *DISCOUNTS)
+    return elasticity.discount_elasticity(*read_inputs(spark, input_dir, lines, COMMODITIES))
 
 
-def demographic_imputation(spark: SparkSession, input_dir: str, attribute: str = "kid_category_desc") -> DataFrame:
+def demographic_imputation(spark: SparkSession, input_dir: Source, attribute: str = "kid_category_desc") -> DataFrame:
     """Each household's likeliest number of children, or other ``attribute``, judged by its purchases."""
-    tables = read_inputs(spark, input_dir, "transaction_data", "product", "hh_demographic")
+    answers = Projection("hh_demographic", ("household_key", attribute))
+    tables = read_inputs(spark, input_dir, _TASTES, COMMODITIES, answers)
     return imputation.impute_attribute(*tables, attribute)

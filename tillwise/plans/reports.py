@@ -1,7 +1,7 @@
 """Reports, which quote the published packet and extracts and never touch the purchases.
 
 Each takes the ``published_dir`` that ``evidence_packet`` wrote. Without one it first runs that build on
-``input_dir``.
+``input_dir``. A report refuses to combine outputs of different builds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import insights, questions, reports
 from tillwise.plans.evidence import evidence_packet
 from tillwise.session import concurrently
-from tillwise.sources.extracts import SUMMARY_EXTRACTS, read_extracts
-from tillwise.sources.inputs import InputError, read_input
-from tillwise.sources.packet import read_packet
+from tillwise.sources.extracts import EXTRACTS, SUMMARY_EXTRACTS, Results, read_extracts, require_one_build
+from tillwise.sources.inputs import InputError, Source, read_input
+from tillwise.sources.packet import PACKET_NAME, read_packet
 from tillwise.sources.storage import output_folder, publish, scratch_folder
 
 
 def insight_ranking(
     spark: SparkSession,
-    input_dir: str | None = None,
+    input_dir: Source | None = None,
     published_dir: str | None = None,
     output_dir: str | None = None,
     report_length: int = insights.REPORT_LENGTH,
@@ -29,14 +29,17 @@ def insight_ranking(
 
 
 def insight_candidates(
-    spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None
+    spark: SparkSession, input_dir: Source | None = None, published_dir: str | None = None
 ) -> DataFrame:
     """Every finding in the evidence packet with its score, before ranking."""
     return insights.insight_candidates(read_packet(spark, _published(spark, input_dir, published_dir)))
 
 
 def memo_findings(
-    spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Source | None = None,
+    published_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the memo's five headline findings and its five detail tables."""
     document = read_packet(spark, _published(spark, input_dir, published_dir))
@@ -49,39 +52,48 @@ def memo_findings(
     return findings
 
 
-def dashboard_kpis(spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, input_dir: Source | None = None, published_dir: str | None = None) -> DataFrame:
     """The dashboard's six headline numbers."""
-    folder = _published(spark, input_dir, published_dir)
-    return reports.dashboard_kpis(read_packet(spark, folder), read_extracts(spark, folder, SUMMARY_EXTRACTS))
+    return reports.dashboard_kpis(*_packet_and_summaries(spark, _published(spark, input_dir, published_dir)))
 
 
-def report_views(spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None) -> DataFrame:
+def report_views(spark: SparkSession, input_dir: Source | None = None, published_dir: str | None = None) -> DataFrame:
     """The ten sorted, shortened detail tables of the dashboard and the memo."""
-    folder = _published(spark, input_dir, published_dir)
-    dashboard = reports.dashboard_views(read_extracts(spark, folder, SUMMARY_EXTRACTS))
-    return dashboard.unionByName(reports.memo_views(read_packet(spark, folder)))
+    document, summaries = _packet_and_summaries(spark, _published(spark, input_dir, published_dir))
+    return reports.dashboard_views(summaries).unionByName(reports.memo_views(document))
 
 
 def chart_aggregates(
-    spark: SparkSession, input_dir: str | None = None, published_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Source | None = None,
+    published_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Check that all six extracts exist, and write the data behind the five workbook charts."""
-    charts = reports.chart_aggregates(read_extracts(spark, _published(spark, input_dir, published_dir)))
+    folder = _published(spark, input_dir, published_dir)
+    charts = reports.chart_aggregates(read_extracts(spark, folder))
+    require_one_build(spark, folder, (extract.name for extract in EXTRACTS))
     return publish(charts, output_folder(spark, output_dir), "chart_data")
 
 
-def question_routing(spark: SparkSession, input_dir: str) -> DataFrame:
+def question_routing(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Assign every logged question to a report topic by its keywords."""
     return questions.route_questions(read_input(spark, input_dir, "questions"))
 
 
-def question_answers(spark: SparkSession, input_dir: str, published_dir: str | None = None) -> DataFrame:
+def question_answers(spark: SparkSession, input_dir: Source, published_dir: str | None = None) -> DataFrame:
     """Answer every logged question from the evidence packet, with the records that back the answer."""
     asked = read_input(spark, input_dir, "questions")
     return questions.answer_questions(asked, read_packet(spark, _published(spark, input_dir, published_dir)))
 
 
-def _published(spark: SparkSession, input_dir: str | None, published_dir: str | None) -> str:
+def _packet_and_summaries(spark: SparkSession, folder: str) -> tuple[DataFrame, Results]:
+    document, summaries = read_packet(spark, folder), read_extracts(spark, folder, SUMMARY_EXTRACTS)
+    require_one_build(spark, folder, [PACKET_NAME, *(extract.name for extract in summaries)])
+    return document, summaries
+
+
+def _published(spark: SparkSession, input_dir: Source | None, published_dir: str | None) -> str:
     if published_dir is not None:
         return published_dir
     if input_dir is None:

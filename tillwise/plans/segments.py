@@ -9,58 +9,58 @@ from tillwise.operators.households import household_totals, with_today
 from tillwise.operators.lines import last_day, with_amounts
 from tillwise.operators.segmentation import METRICS, SCORES, segment_households
 from tillwise.sources.extracts import RFM_SEGMENTS, publish_extract
-from tillwise.sources.inputs import read_input, read_inputs
+from tillwise.sources.inputs import DEPARTMENTS, DISCOUNTS, SALES, Source, read_input, read_inputs
 from tillwise.sources.storage import child, materialize, output_folder, publish
 
 
-def rfm_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_segments(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each segment's size, value and demographic profile."""
-    lines, demographics = read_inputs(spark, input_dir, "transaction_data", "hh_demographic")
+    lines, demographics = read_inputs(spark, input_dir, SALES.plus(*DISCOUNTS), "hh_demographic")
     households = segmentation.score_households(segmentation.customer_totals(lines))
     summary = segment_profiles.segment_summary(households, demographics)
     return publish_extract(summary, RFM_SEGMENTS, output_folder(spark, output_dir))
 
 
-def rfm_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each household's recency, frequency, spend, tenure and discounts, before any scoring."""
     totals = materialize(segmentation.customer_totals(read_input(spark, input_dir, "transaction_data")))
     metrics = segmentation.with_customer_metrics(segmentation.with_metrics(with_today(totals)))
     return metrics.select("household_key", *segmentation.CUSTOMER_METRICS)
 
 
-def household_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+def household_segments(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each household's exact quintile scores and its segment."""
-    households = segment_households(read_input(spark, input_dir, "transaction_data"))
+    households = segment_households(read_input(spark, input_dir, SALES))
     return households.select("household_key", *METRICS, *SCORES, "rfm_score", "segment")
 
 
-def household_rfm(spark: SparkSession, input_dir: str) -> DataFrame:
+def household_rfm(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The full customer table: purchase totals, scores, segment and demographics."""
     lines, demographics = read_inputs(spark, input_dir, "transaction_data", "hh_demographic")
     households = segmentation.score_households(segmentation.customer_totals(lines))
     return segmentation.customer_table(households, demographics)
 
 
-def segment_demographics(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_demographics(spark: SparkSession, input_dir: Source) -> DataFrame:
     """The three commonest values of each demographic attribute in each segment."""
-    lines, demographics = read_inputs(spark, input_dir, "transaction_data", "hh_demographic")
+    lines, demographics = read_inputs(spark, input_dir, SALES, "hh_demographic")
     return segment_profiles.segment_demographics(segment_households(lines), demographics)
 
 
-def demographic_panel_weights(spark: SparkSession, input_dir: str) -> DataFrame:
+def demographic_panel_weights(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Weights that make the surveyed households stand for all buyers."""
-    lines, demographics = read_inputs(spark, input_dir, "transaction_data", "hh_demographic")
+    lines, demographics = read_inputs(spark, input_dir, SALES, "hh_demographic")
     return segment_profiles.panel_weights(segment_households(lines), demographics)
 
 
 def rfm_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of_days: Sequence[int] = ()
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, as_of_days: Sequence[int] = ()
 ) -> DataFrame:
     """Backfill the segment history for some days, by default the last six quarter ends.
 
     Only those days' partitions of the history table are replaced.
     """
-    lines = read_input(spark, input_dir, "transaction_data")
+    lines = read_input(spark, input_dir, SALES)
     snapshots = segment_history.segment_snapshots(
         lines, as_of_days or segment_history.quarter_ends(last_day(lines))
     ).select("as_of_day", "household_key", *METRICS, "rfm_score", "segment")
@@ -70,32 +70,32 @@ def rfm_snapshots(
     return snapshots
 
 
-def segment_migration(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_migration(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How households moved between segments from each quarter end to the next, and what they spent meanwhile."""
-    lines = read_input(spark, input_dir, "transaction_data")
+    lines = read_input(spark, input_dir, SALES)
     days = segment_history.quarter_ends(last_day(lines))
     return segment_history.segment_migration(segment_history.segment_snapshots(lines, days), days[0])
 
 
-def segment_sales_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_sales_cube(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Sales, households and baskets by segment, department and four-week period, with every subtotal."""
-    lines, products = read_inputs(spark, input_dir, "transaction_data", "product")
+    lines, products = read_inputs(spark, input_dir, SALES.plus("product_id", *DISCOUNTS), DEPARTMENTS)
     return cube.segment_sales_cube(lines, products, segment_households(lines))
 
 
-def approx_rfm_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Score households by approximate quintile cut points, and store these for scoring newcomers."""
-    lines = read_input(spark, input_dir, "transaction_data")
+    lines = read_input(spark, input_dir, SALES)
     metrics = segmentation.with_metrics(with_today(materialize(household_totals(with_amounts(lines)))))
     cut_points = publish(sketches.quintile_cut_points(metrics), output_folder(spark, output_dir), "rfm_cut_points")
     return sketches.score_by_cut_points(metrics, cut_points).select("household_key", *METRICS, *SCORES, "segment")
 
 
-def approx_segment_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_segment_quantiles(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Approximate percentiles of recency, frequency and spend in each segment."""
-    return sketches.segment_quantiles(segment_households(read_input(spark, input_dir, "transaction_data")))
+    return sketches.segment_quantiles(segment_households(read_input(spark, input_dir, SALES)))
 
 
-def approx_rolling_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_rolling_scope(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each department's sales and estimated households, baskets and products over a rolling 13 weeks."""
-    return sketches.rolling_scope(*read_inputs(spark, input_dir, "transaction_data", "product"))
+    return sketches.rolling_scope(*read_inputs(spark, input_dir, SALES.plus("product_id"), DEPARTMENTS))

@@ -9,7 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
-from tillwise.sources.inputs import read_coupon_codes, read_input, read_inputs
+from tillwise.sources.inputs import (
+    COMMODITIES,
+    COUPON_CODES,
+    DEPARTMENTS,
+    DISCOUNTS,
+    Projection,
+    Source,
+    read_input,
+    read_inputs,
+)
 from tillwise.sources.storage import child, output_folder
 from tillwise.streaming.baskets import CommodityPairs
 from tillwise.streaming.coupons import PostCouponRetention, RedemptionMatch
@@ -20,28 +29,27 @@ from tillwise.streaming.landing import TransactionLanding
 from tillwise.streaming.lapses import LapseAlerts
 
 _SALE = ("household_key", "day_no", "sales_value")
-_DISCOUNTS = ("retail_disc", "coupon_disc", "coupon_match_disc")
 
 
 def stream_transaction_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Land the purchase stream in a table, without the lines that were sent more than once."""
     feeds = _Feeds.of("transaction_landing", spark, input_dir, output_dir, feed_dir)
-    return TransactionLanding(spark, feeds.job_folder).catch_up(feeds.purchases("*"))
+    return TransactionLanding(spark, feeds.job_folder).catch_up(feeds.purchases())
 
 
 def stream_daily_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Keep sales, households and baskets per day and department current."""
     feeds = _Feeds.of("daily_sales", spark, input_dir, output_dir, feed_dir)
-    job = DailySales(spark, feeds.job_folder, read_input(spark, input_dir, "product"))
-    return job.catch_up(feeds.purchases(*_SALE, *_DISCOUNTS, "basket_id", "product_id", "load_day"))
+    job = DailySales(spark, feeds.job_folder, read_input(spark, input_dir, DEPARTMENTS))
+    return job.catch_up(feeds.purchases(*_SALE, *DISCOUNTS, "basket_id", "product_id", "load_day"))
 
 
 def stream_household_rfm(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Keep each household's recency, frequency and spend current, and segment from them."""
     feeds = _Feeds.of("household_totals", spark, input_dir, output_dir, feed_dir)
@@ -49,7 +57,7 @@ def stream_household_rfm(
 
 
 def stream_campaign_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Follow running campaigns day by day."""
     feeds = _Feeds.of("campaign_monitor", spark, input_dir, output_dir, feed_dir)
@@ -57,40 +65,40 @@ def stream_campaign_monitor(
     job, purchases = concurrently(
         spark,
         lambda: CampaignMonitor(spark, feeds.job_folder, *campaign_tables),
-        lambda: feeds.purchases(*_SALE, *_DISCOUNTS, "product_id"),
+        lambda: feeds.purchases(*_SALE, *DISCOUNTS, "product_id"),
     )
     return job.catch_up(purchases)
 
 
 def stream_redemption_match(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Match the redemption stream to the purchase stream."""
     feeds = _Feeds.of("redemption_match", spark, input_dir, output_dir, feed_dir)
-    job = RedemptionMatch(spark, feeds.job_folder, read_coupon_codes(spark, input_dir))
+    job = RedemptionMatch(spark, feeds.job_folder, read_input(spark, input_dir, COUPON_CODES))
     return job.catch_up(*feeds.purchases_and_redemptions(*_SALE, "product_id"))
 
 
 def stream_post_coupon_retention(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Keep each coupon user's spend around its first redemption current."""
     feeds = _Feeds.of("coupon_retention", spark, input_dir, output_dir, feed_dir)
     job = PostCouponRetention(spark, feeds.job_folder)
-    return job.catch_up(*feeds.purchases_and_redemptions(*_SALE, *_DISCOUNTS, "basket_id"))
+    return job.catch_up(*feeds.purchases_and_redemptions(*_SALE, *DISCOUNTS, "basket_id"))
 
 
 def stream_commodity_pairs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Keep commodity pair counts and lift current."""
     feeds = _Feeds.of("commodity_pairs", spark, input_dir, output_dir, feed_dir)
-    job = CommodityPairs(spark, feeds.job_folder, read_input(spark, input_dir, "product"))
+    job = CommodityPairs(spark, feeds.job_folder, read_input(spark, input_dir, COMMODITIES))
     return job.catch_up(feeds.purchases("basket_id", "product_id"))
 
 
 def stream_lapse_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a household goes 90 days without buying, and close it when the household returns."""
     feeds = _Feeds.of("lapse_alerts", spark, input_dir, output_dir, feed_dir)
@@ -100,12 +108,12 @@ def stream_lapse_alerts(
 @dataclass(frozen=True)
 class _Feeds:
     spark: SparkSession
-    input_dir: str
+    input_dir: Source
     job_folder: str
     feed_dir: str | None
 
     @classmethod
-    def of(cls, job: str, spark: SparkSession, input_dir: str, output_dir: str | None, feed_dir: str | None):
+    def of(cls, job: str, spark: SparkSession, input_dir: Source, output_dir: str | None, feed_dir: str | None):
         return cls(spark, input_dir, child(output_folder(spark, output_dir), job), feed_dir)
 
     def purchases(self, *needed_columns: str) -> DataFrame:
@@ -113,11 +121,12 @@ class _Feeds:
 
     def purchases_and_redemptions(self, *needed_columns: str) -> list[DataFrame]:
         return concurrently(
-            self.spark, lambda: self.purchases(*needed_columns), lambda: self._open("coupon_redempt", "*")
+            self.spark, lambda: self.purchases(*needed_columns), lambda: self._open("coupon_redempt")
         )
 
     def _open(self, table: str, *needed_columns: str) -> DataFrame:
         if self.feed_dir:
             return open_feed(self.spark, child(self.feed_dir, table), table)
-        rows = read_input(self.spark, self.input_dir, table).select(*needed_columns)
+        wanted = Projection(table, needed_columns) if needed_columns else table
+        rows = read_input(self.spark, self.input_dir, wanted).select(*needed_columns or ["*"])
         return replay(rows, table, child(self.job_folder, "replay", table))

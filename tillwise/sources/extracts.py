@@ -1,5 +1,7 @@
 """The six published result tables, and their form as headered CSV for BI tools."""
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +23,7 @@ STRATEGY_COUNTS = {
     "winback_test": "Winback Test",
 }
 
+_BUILD_STAMP = "_build-"
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -156,7 +159,7 @@ EXTRACTS = (*SUMMARY_EXTRACTS, COUPON_HOUSEHOLD_SCORES)
 Results = dict[Extract, DataFrame]
 
 
-def publish_extract(result: DataFrame, extract: Extract, folder: str) -> DataFrame:
+def publish_extract(result: DataFrame, extract: Extract, folder: str, build_id: str | None = None) -> DataFrame:
     """Replace ``folder/NAME/`` with the sorted result, and return it as written.
 
     A summary has a row per segment, campaign or pair of top items however large the data, and becomes one file.
@@ -169,6 +172,7 @@ def publish_extract(result: DataFrame, extract: Extract, folder: str) -> DataFra
         ordered = result.orderBy(*extract.order())
     rows = ordered.selectExpr(*(f"{name} AS `{STRATEGY_COUNTS.get(name, name)}`" for name in extract.columns))
     storage.marked_writer(rows).csv(storage.child(folder, extract.name), mode="overwrite", **_CSV_FORMAT)
+    stamp_build(result.sparkSession, storage.child(folder, extract.name), build_id or new_build_id())
     return _read_extract(result.sparkSession, folder, extract)
 
 
@@ -182,6 +186,28 @@ def read_extracts(spark: SparkSession, folder: str, extracts: tuple[Extract, ...
     return {extract: _read_extract(spark, folder, extract) for extract in extracts}
 
 
+def new_build_id() -> str:
+    return uuid.uuid4().hex
+
+
+def stamp_build(spark: SparkSession, path: str, build_id: str) -> None:
+    """Mark a published folder with the build that wrote it, by an empty file that readers of the data ignore."""
+    storage.write_text(spark, storage.child(path, _BUILD_STAMP + build_id), "")
+
+
+def require_one_build(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Stop unless the named outputs carry the same stamp, as they don't after a rebuild that was cut short."""
+    by_build = {}
+    for name in names:
+        stamps = [
+            entry for entry in storage.list_names(spark, storage.child(folder, name)) if entry.startswith(_BUILD_STAMP)
+        ]
+        by_build.setdefault(tuple(stamps), []).append(name)
+    if len(by_build) > 1:
+        builds = "; ".join(", ".join(outputs) for outputs in by_build.values())
+        raise InputError(f"{folder} mixes the outputs of different builds ({builds}); run evidence_packet again")
+
+
 def _read_extract(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
     return spark.read.csv(
         storage.child(folder, extract.name),

@@ -14,6 +14,7 @@ from tillwise.sources.extracts import (
     RFM_SEGMENTS,
     TARGETING_RECOMMENDATION,
     Extract,
+    stamp_build,
 )
 from tillwise.sources.inputs import InputError
 
@@ -127,11 +128,12 @@ def packet_schema() -> str:
     return ", ".join(fields)
 
 
-def write_packet(packet: DataFrame, folder: str) -> None:
+def write_packet(packet: DataFrame, folder: str, build_id: str) -> None:
     """Replace ``folder/evidence_packet/`` with the one-row packet as UTF-8 JSON with explicit nulls."""
     storage.marked_writer(packet).json(
         storage.child(folder, PACKET_NAME), mode="overwrite", encoding="UTF-8", ignoreNullFields=False
     )
+    stamp_build(packet.sparkSession, storage.child(folder, PACKET_NAME), build_id)
 
 
 def read_packet(spark: SparkSession, folder: str) -> DataFrame:
