@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.job_checks import start_checks
 from tests.messy_store import messy_tables
+from tests.plan_watch import watch_library
 from tests.support import line, write_tables
 from tillwise.session import build_session
 from tillwise.sources.storage import release_scratch
@@ -20,7 +21,9 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        watch_library(patch)
+        yield session
     release_scratch(session)
 
 
@@ -36,6 +39,8 @@ def shuffling_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("This test needs the sample tables: set TEST_DATA_DIR to the folder that holds sf0.01.", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,14 +50,15 @@ def messy_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def job_outcomes(request, spark, shuffling_spark, sample_dir, messy_dir, tmp_path_factory):
+def job_outcomes(request, spark, shuffling_spark, messy_dir, tmp_path_factory):
     """The selected whole-job checks, started at once so that they run while the other tests do."""
     one_line_dir = write_tables(tmp_path_factory.mktemp("one_line"), transaction_data=[line(1, 1, 1)])
     stores = {
-        "sample": (spark.newSession(), sample_dir),
         "messy_without_broadcasts": (shuffling_spark, messy_dir),
         "one_line": (spark.newSession(), one_line_dir),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        stores["sample"] = (spark.newSession(), request.getfixturevalue("sample_dir"))
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job"]
     pool = ThreadPoolExecutor(3)
     outcomes = {}

@@ -5,13 +5,12 @@ from concurrent.futures import Executor, Future
 
 from pyspark.sql import SparkSession
 
+from tests.plan_watch import check_plan
 from tests.support import assert_as_stated
 from tillwise.plans.catalog import JOBS
 from tillwise.plans.evidence import evidence_packet
 from tillwise.plans.statements import statement_names
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 def start_checks(
     pool: Executor, spark: SparkSession, names: list[str], input_dir: str, published_dir: str
@@ -26,8 +25,7 @@ def start_checks(
             build.result()
             options["published_dir"] = published_dir
         result = JOBS[name](spark, input_dir, **options)
-        plan = result._jdf.queryExecution().sparkPlan().toString()
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+        check_plan(result)
         if name in statement_names():
             assert_as_stated(result, input_dir, name)
         else:

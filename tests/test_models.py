@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 
 from tests.support import line, sql_rows, stated, table_rows, write_tables
-from tillwise.models.lookalikes import lookalike_households
+from tillwise.models.lookalikes import USERS_PER_CELL, lookalike_households
 from tillwise.models.recommendations import recommend_commodities
-from tillwise.models.tastes import item_numbers, numbered_item_sets
+from tillwise.models.tastes import item_numbers, item_sets, owned_items
 from tillwise.operators.coupons import coupon_users
 from tillwise.plans import predictions
 from tillwise.sources.inputs import read_inputs
@@ -126,11 +126,16 @@ def test_uplift_finds_a_planted_effect_despite_biased_mailing(spark, tmp_path):
     assert scores.loc[responds, ["persuadable_flag", "best_offer_flag"]].all(axis=None)
 
 
-@pytest.mark.parametrize("modelled_items, least_gain", [(1024, 1.05), (20, 0.85)])
-def test_recommendations_are_new_to_the_household_and_get_bought(spark, sample_dir, sold, modelled_items, least_gain):
+def test_only_an_offer_that_helps_is_flagged_as_best(spark, messy_dir):
+    scores = predictions.campaign_uplift_scores(spark, messy_dir).toPandas().groupby("household_key")
+    helped = scores["uplift_30d_sales"].max() > 0
+    assert (scores["best_offer_flag"].sum() == helped).all() and 0 < helped.mean() < 1
+
+
+def test_recommendations_are_new_to_the_household_and_get_bought(spark, sample_dir, sold):
     cutoff = int(sold["day_no"].max()) - 90
     tables = read_inputs(spark, sample_dir, "transaction_data", "product")
-    result = recommend_commodities(*tables, cutoff, modelled_items=modelled_items).toPandas()
+    result = recommend_commodities(*tables, cutoff).toPandas()
     history = sold[sold["day_no"] <= cutoff].drop_duplicates(["household_key", "item"])
     later = sold[sold["day_no"] > cutoff].groupby("household_key")["item"].agg(set)
     popular = history["item"].value_counts().index
@@ -145,15 +150,30 @@ def test_recommendations_are_new_to_the_household_and_get_bought(spark, sample_d
         assert offered["score"].is_monotonic_decreasing
         assert (offered["bought_later_flag"] == offered["item"].isin(bought)).all()
         popular_hits += len(bought.intersection(candidates[:10]))
-    assert result["bought_later_flag"].sum() >= least_gain * popular_hits
+    assert result["bought_later_flag"].sum() >= 1.05 * popular_hits
+
+
+def test_a_household_in_the_tail_of_a_large_catalogue_gets_its_items_companion(spark, tmp_path):
+    common = [line(key, key, 1, (5 * key + step) % 4996) for key in range(8000) for step in range(5)]
+    rare = [line(-key, 0, 1, 4996 + 2 * (key % 2) + step) for key in range(3, 9) for step in range(2)]
+    folder = write_tables(
+        tmp_path,
+        transaction_data=[*common, *rare, line(-1, 0, 1, 4996), line(-2, 0, 1, 4998), line(0, 0, 91)],
+        product=[(key, "PANTRY", str(key)) for key in range(5000)],
+    )
+    firsts = predictions.commodity_recommendations(spark, folder).where("household_key IN (-1, -2) AND position = 1")
+    assert {row.household_key: row.item for row in firsts.collect()} == {-1: "4997", -2: "4999"}
 
 
-@pytest.mark.parametrize("users_per_cell, least_share_of_best, least_recall", [(4096, 1, 1), (16, 0.8, 0.9)])
+@pytest.mark.parametrize(
+    "users_per_cell, least_share_of_best, least_recall", [(4096, 1, 1), (USERS_PER_CELL, 0.8, 0.9), (16, 0.8, 0.9)]
+)
 def test_lookalikes_are_near_the_best_of_all_users(
     spark, sample_dir, sold, users_per_cell, least_share_of_best, least_recall
 ):
     lines, products, redemptions = read_inputs(spark, sample_dir, "transaction_data", "product", "coupon_redempt")
-    sets = numbered_item_sets(lines, products, item_numbers(lines, products))
+    owned = owned_items(lines, products)
+    sets = item_sets(owned, item_numbers(owned))
     matches = lookalike_households(sets, coupon_users(redemptions), users_per_cell).collect()
 
     items = sold.groupby("household_key")["item"].agg(set).to_dict()

@@ -1,11 +1,28 @@
 """Every job, end to end: against its SQL statement where it has one, and for a plan that scales."""
 
+import re
+
 import pytest
 
+from tests.plan_watch import check_plan, recorded_plans
 from tillwise.plans.catalog import JOBS
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("store", ["sample", "messy_without_broadcasts", "one_line"])
-def test_job(job_outcomes, store, name):
+def test_job(request, job_outcomes, store, name):
+    if store == "sample":
+        request.getfixturevalue("sample_dir")
     job_outcomes[store][name].result()
+
+
+@pytest.mark.parametrize(
+    "name, scans", [("evidence_packet", 4), ("coupon_household_scores", 1), ("redemption_rate", 1)]
+)
+def test_purchases_are_scanned_sparingly_without_broadcasts(spark, messy_dir, name, scans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with recorded_plans() as plans:
+        check_plan(JOBS[name](session, messy_dir))
+    assert len(re.findall(r"FileScan .*/transaction_data\.parquet", "\n".join(plans))) == scans
