@@ -1,19 +1,15 @@
 """Models of who is mailed, who redeems and who is persuaded."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import text_array
 from tillwise.models.habits import with_habits
 from tillwise.models.regression import fit_linear, fit_probability
 from tillwise.operators.campaigns import MEMBER, CampaignStudy
-from tillwise.operators.households import daily_totals, with_totals_before
+from tillwise.operators.households import daily_totals
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.labels import distinct_labels
 from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
 
@@ -30,6 +26,7 @@ UPLIFT_DAYS = 30
 # What a household spends in 30 days, with a floor for those that are new or quiet.
 _SPEND_SCALE = "(usual_sales + greatest(recent_sales, 0)) / 6 + 10"
 _NEWTON_STEPS = 100
+_EFFECT_RIDGE = 1e-3
 
 
 def redemption_propensity(study: CampaignStudy, days: DataFrame, redemptions: DataFrame, cutoff: int) -> DataFrame:
@@ -55,9 +52,8 @@ def propensity_weighted_lift(study: CampaignStudy, redemptions: DataFrame) -> Da
         F.min("day_no").alias("day_no"), F.lit(1).alias("baskets")
     )
     events = stack([new_baskets, redemptions.selectExpr("household_key", "day_no", "1 AS redemptions")])
-    earlier = with_totals_before(study.buyer_starts, "start_day", daily_totals(events, "baskets", "redemptions"))
     cells = (
-        study.with_outcomes(earlier)
+        study.outcomes_after(daily_totals(events, "baskets", "redemptions"))
         .groupBy("campaign", "baskets", F.expr("redemptions > 0 AS redeemer"), "exposed")
         .agg(F.count("*").alias("households"), F.avg("change").alias("change"))
     )
@@ -98,50 +94,56 @@ def propensity_weighted_lift(study: CampaignStudy, redemptions: DataFrame) -> Da
     )
 
 
-def uplift_scores(study: CampaignStudy, days: DataFrame) -> DataFrame:
+def uplift_scores(study: CampaignStudy, days: DataFrame, max_examples: int = 10_000_000) -> DataFrame:
     """Each household's expected extra promoted spend over 30 days if it were mailed each type of offer today.
 
     This is the R-learner (Nie and Wager, 2021). One model predicts who is mailed and another how spend changes
     regardless; regressing what the second leaves unexplained on what the first does isolates the mailing's
     effect from the choice of whom to mail. Effects are learned relative to a household's usual spend.
+
+    An example is a household in a campaign. The models are fitted on the households that a hash picks to give about
+    ``max_examples`` at most, and then score everyone. The best offer is flagged only if it helps.
     """
     days = materialize(days)
     features = {f"feature_{index}": F.expr(feature) for index, feature in enumerate(_SHOPPER_FEATURES)}
-    comparable = study.windows.where("pre_scale > 0").select("campaign", "promotion_type", "window_days")
     response = F.expr(f"change * {UPLIFT_DAYS} / window_days / ({_SPEND_SCALE}) AS response")
+    share = max_examples / max(study.buyer_count * study.offers.count(), 1)
+    sampled = study.buyers.where(F.pmod(F.xxhash64("household_key"), 2**53) < share * 2**53)
     examples = materialize(
-        lookup(study.with_outcomes(with_habits(study.buyer_starts, "start_day", days)), comparable, "campaign")
+        with_habits(
+            study.with_outcomes(sampled).where("pre_scale > 0"), "start_day", days.join(sampled, "household_key")
+        )
         .withColumns(features)
         .select("campaign", "promotion_type", "exposed", response, *features)
     )
-    effects = _fit_effects(examples, list(features))
+    offers = _fit_effects(examples, list(features)).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
-    uplift = F.expr(f"effect * ({_SPEND_SCALE})")
+    effect = " + ".join(f"offer.slopes[{index}] * {name}" for index, name in enumerate(["1", *features]))
     return (
         with_habits(study.buyers.withColumn("tomorrow", F.lit(study.last_day + 1)), "tomorrow", days)
-        .withColumns(features)
-        .withColumn("effects", F.array(*effects.values()).cast("array<double>"))
-        .select("*", F.posexplode("effects").alias("offer_no", "effect"))
-        .select(
+        .withColumns({**features, "offers": offers})
+        .withColumn("uplifts", F.expr(f"transform(offers, offer -> ({effect}) * ({_SPEND_SCALE}))"))
+        .select("*", F.posexplode("uplifts").alias("offer_no", "uplift"))
+        .selectExpr(
             "household_key",
-            F.get(text_array(list(effects)), "offer_no").alias("promotion_type"),
-            uplift.alias("uplift_30d_sales"),
-            (uplift > 0).alias("persuadable_flag"),
-            F.expr("offer_no + 1 = array_position(effects, array_max(effects)) AS best_offer_flag"),
+            "offers[offer_no].promotion_type AS promotion_type",
+            "uplift AS uplift_30d_sales",
+            "uplift > 0 AS persuadable_flag",
+            "uplift > 0 AND offer_no + 1 = array_position(uplifts, array_max(uplifts)) AS best_offer_flag",
         )
     )
 
 
-def _fit_effects(examples: DataFrame, features: list[str]) -> dict[str, Column]:
-    """The effect of a mailing on ``response``, for each type of offer that had both cohorts."""
+def _fit_effects(examples: DataFrame, features: list[str]) -> DataFrame:
+    """Per type of offer with both cohorts: a mailing's effect, as ``slopes`` of a constant and the features."""
+    schema = "promotion_type string, slopes array<double>"
     campaigns = materialize(
         examples.groupBy("campaign", "promotion_type")
         .agg(F.expr("avg(int(exposed)) AS reach"), F.avg("response").alias("mean_response"))
         .where("reach > 0 AND reach < 1")
     )
-    offer_types = distinct_labels(campaigns, "promotion_type")
-    if not offer_types:
-        return {}
+    if campaigns.isEmpty():
+        return examples.sparkSession.createDataFrame([], schema)
 
     examples = lookup(examples, campaigns.drop("promotion_type"), "campaign")
     mailed, expected = concurrently(
@@ -153,8 +155,21 @@ def _fit_effects(examples: DataFrame, features: list[str]) -> dict[str, Column]:
         "*", "int(exposed) - least(greatest(mailed, 0.001D), 0.999D) AS surprise"
     )
 
-    def fit(offer_type: str) -> Column:
-        of_type = residuals.where(F.col("promotion_type") == offer_type)
-        return fit_linear(of_type, features, "(response - expected) / surprise", weight="surprise * surprise")
+    inputs = ["1", *features]
+    moments = residuals.groupBy("promotion_type").agg(
+        F.array(
+            *(F.expr(f"sum(surprise * surprise * {one} * {other})") for one in inputs for other in inputs)
+        ).alias("products"),
+        F.array(*(F.expr(f"sum(surprise * (response - expected) * {one})") for one in inputs)).alias("targets"),
+    )
+
+    def solve(offer: pd.DataFrame) -> pd.DataFrame:
+        products = offer["products"][0].reshape(len(inputs), -1)
+        spreads = np.diag(products) - products[0] ** 2 / products[0, 0]
+        # The last term keeps a feature that never varies from making the system singular.
+        slopes = np.linalg.solve(
+            products + np.diag(_EFFECT_RIDGE * spreads + 1e-9 * products[0, 0]), offer["targets"][0]
+        )
+        return pd.DataFrame({"promotion_type": offer["promotion_type"], "slopes": [slopes]})
 
-    return dict(zip(offer_types, concurrently(examples.sparkSession, *(partial(fit, name) for name in offer_types))))
+    return materialize(moments.groupBy("promotion_type").applyInPandas(solve, schema))

@@ -1,12 +1,14 @@
 """Shopper types, learned from how households split their spend across departments."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import total
-from tillwise.operators.lines import department_names, with_amounts, with_category_number
+from tillwise.functions.arithmetic import totals
+from tillwise.operators.joins import lookup
+from tillwise.operators.lines import department_numbers, with_amounts, with_department_number
 from tillwise.sources.storage import materialize
 
 CLUSTERS = 8
@@ -16,7 +18,7 @@ def cluster_households(
     lines: DataFrame, products: DataFrame, clusters: int = CLUSTERS, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Each household's k-means cluster and distance to its mean, and each cluster's size and mean profile."""
-    departments = department_names(products)
+    departments = department_numbers(products)
     profiles = materialize(_department_shares(lines, products, departments))
     if profiles.isEmpty():
         assigned = profiles.limit(0).withColumn("cluster_no", F.lit(1))
@@ -31,7 +33,7 @@ def cluster_households(
         means = materialize(
             assigned.groupBy("cluster_no").agg(
                 F.count("*").alias("households"),
-                F.array(*(F.expr(f"avg(shares[{index}])") for index in range(len(departments)))).alias("mean"),
+                vector_to_array(Summarizer.mean(array_to_vector(F.col("shares")))).alias("mean"),
                 F.expr("min(xxhash64(shares)) != max(xxhash64(shares)) AS is_mixed"),
             )
         )
@@ -45,23 +47,27 @@ def cluster_households(
         founders = F.col("shares") == F.lit(misfit.shares)
         assigned = assigned.withColumn("cluster_no", F.when(founders, min(unused)).otherwise(F.col("cluster_no")))
 
-    return (
-        members.select("household_key", "top_department", "cluster_no", "distance"),
-        means.select("cluster_no", "households", F.map_from_arrays(F.lit(departments), "mean").alias("mean_profile")),
+    mean_profiles = (
+        means.select("cluster_no", "households", F.posexplode("mean").alias("place", "share"))
+        .join(departments, F.expr("department_no = place + 1"))
+        .groupBy("cluster_no", "households")
+        .agg(F.expr("map_from_entries(sort_array(collect_list((department, share)))) AS mean_profile"))
     )
+    topped = members.withColumn("department_no", F.expr("int(array_position(shares, array_max(shares)))"))
+    named = lookup(topped, departments.withColumnRenamed("department", "top_department"), "department_no")
+    return named.select("household_key", "top_department", "cluster_no", "distance"), mean_profiles
 
 
-def _department_shares(lines: DataFrame, products: DataFrame, departments: list[str]) -> DataFrame:
-    spend = F.array(*(total("sales_cents", f"department_no = {index + 1}") for index in range(len(departments))))
+def _department_shares(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    shares = f"transform(sequence(1, {departments.count()}), number -> nvl(spend[number], 0) / all_spend)"
     return (
-        with_category_number(with_amounts(lines.where("sales_value > 0")), products, "department", departments)
+        with_department_number(with_amounts(lines.where("sales_value > 0")), products, departments)
+        .groupBy("household_key", "department_no")
+        .agg(*totals("sales_cents"))
         .groupBy("household_key")
-        .agg(spend.alias("spend"), F.sum("sales_cents").alias("all_spend"))
-        .select(
-            "household_key",
-            F.expr("transform(spend, part -> part / all_spend) AS shares"),
-            F.element_at(F.lit(departments), F.expr("int(array_position(spend, array_max(spend)))")).alias(
-                "top_department"
-            ),
+        .agg(
+            F.expr("map_from_entries(collect_list((department_no, sales_cents))) AS spend"),
+            F.sum("sales_cents").alias("all_spend"),
         )
+        .selectExpr("household_key", f"{shares} AS shares")
     )

@@ -1,12 +1,10 @@
 """Infer a demographic attribute from what a household buys."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import total, totals
-from tillwise.functions.arrays import text_array
+from tillwise.functions.arithmetic import totals
 from tillwise.operators.joins import lookup
-from tillwise.operators.labels import distinct_labels
 from tillwise.operators.lines import with_categories
 from tillwise.operators.segment_profiles import UNKNOWN_ATTRIBUTE
 from tillwise.sources.storage import materialize
@@ -42,27 +40,22 @@ def impute_attribute(
         .agg(*totals("weight", "households"))
         .withColumn("held_out", F.expr(f"explode(array_remove(sequence({_NO_FOLD}, {FOLDS - 1}), fold_no))"))
     )
-    values, folds = distinct_labels(training, "known_value"), distinct_labels(training, "fold_no")
-    priors, evidence = _fit(training, values)
     # If a single fold has all the known values, its other households have nothing else to learn from.
-    needs_own_fold = F.isnull("known_value") & F.lit(len(folds) == 1)
+    needs_own_fold = F.isnull("known_value") & F.lit(training.select("fold_no").distinct().count() == 1)
     bought = bought.withColumn("held_out", F.when(needs_own_fold, _NO_FOLD).otherwise(F.col("fold_no")))
+    sizes = materialize(bought.groupBy("held_out", "item").count())
 
-    relative_odds = F.expr("aggregate(scores, 0D, (sum, score) -> sum + nvl(exp(score - best), 0))")
-    # There is one row of priors per fold.
+    household = ["household_key", "fold_no", "known_value"]
     return (
-        lookup(bought, evidence, ["held_out", "item"], "left", sized_like=training)
-        .groupBy("household_key", "fold_no", "known_value", "held_out")
-        .agg(_per_value("weight * evidence[{0}]", values).alias("evidence"))
-        .join(F.broadcast(priors), "held_out", "left")
-        .withColumn("scores", F.expr("zip_with(evidence, priors, (seen, prior) -> seen + ln(prior))"))
-        .withColumn("best", F.array_max("scores"))
-        .select(
-            "household_key",
-            "fold_no",
-            "known_value",
-            F.get(text_array(values), F.expr("int(array_position(scores, best)) - 1")).alias("predicted_value"),
-            F.try_divide(F.lit(1), relative_odds).alias("confidence"),
+        lookup(bought, _fit(training, sizes.drop("count")), ["held_out", "item"], "left", key_counts=sizes)
+        .groupBy(*household, "value")
+        .agg(F.expr("-sum(weight * evidence + households * prior) AS surprise"))
+        .groupBy(*household)
+        .agg(F.min(F.struct("surprise", "value")).alias("best"), F.collect_list("surprise").alias("surprises"))
+        .selectExpr(
+            *household,
+            "best.value AS predicted_value",
+            "try_divide(1, aggregate(surprises, 0D, (sum, each) -> sum + exp(best.surprise - each))) AS confidence",
         )
     )
 
@@ -83,30 +76,20 @@ def _item_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, values: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Per held-out fold: each value's households, and the log of how much likelier each value makes each item."""
-    training = training.withColumn("value_no", F.array_position(text_array(values), F.col("known_value")) - 1)
-    weight_by_value = _per_value("IF(value_no = {0}, weight, 0)", values)
-    priors = training.groupBy("held_out").agg(
-        F.sum("weight").alias("all_weight"),
-        weight_by_value.alias("value_weights"),
-        _per_value("IF(value_no = {0}, households, 0)", values).alias("priors"),
-    )
-    evidence = (
-        training.groupBy("held_out", "item")
-        .agg(F.sum("weight").alias("item_weight"), weight_by_value.alias("item_weights"))
-        .join(priors, "held_out")
-        .selectExpr(
-            "held_out",
-            "item",
-            f"""zip_with(item_weights, value_weights, (of_item, of_value) ->
-                ln((of_item * all_weight / item_weight + {_SMOOTHING_LINES}) / (of_value + {_SMOOTHING_LINES}))
-            ) AS evidence""",
-        )
-    )
-    return priors, evidence
+def _fit(training: DataFrame, items: DataFrame) -> DataFrame:
+    """Per held-out fold, item and ``value``: the logs of the value's households and of how much it favours the item."""
+    training = training.withColumnRenamed("known_value", "value")
 
+    def weights(name: str, *keys: str) -> DataFrame:
+        return training.groupBy("held_out", *keys).agg(F.sum("weight").alias(name))
 
-def _per_value(summand: str, values: list[str]) -> Column:
-    """An array with a sum for each known value; ``{0}`` in the summand stands for the value's index."""
-    return F.array(*(total(summand.format(index)) for index in range(len(values)))).cast("array<double>")
+    values = training.groupBy("held_out", "value").agg(
+        F.sum("weight").alias("of_value"), F.ln(F.sum("households")).alias("prior")
+    )
+    likelier = f"(nvl(of_both, 0) * of_all / of_item + {_SMOOTHING_LINES}) / (of_value + {_SMOOTHING_LINES})"
+    return materialize(
+        lookup(items, materialize(values.join(weights("of_all"), "held_out")), "held_out")
+        .join(weights("of_item", "item"), ["held_out", "item"], "left")
+        .join(weights("of_both", "item", "value"), ["held_out", "item", "value"], "left")
+        .selectExpr("held_out", "item", "value", "prior", f"nvl(ln({likelier}), 0) AS evidence")
+    )

@@ -11,31 +11,26 @@ from tillwise.operators.joins import lookup, spread
 from tillwise.operators.ordering import with_running_totals
 from tillwise.sources.storage import materialize
 
-USERS_PER_CELL = 4096
+USERS_PER_CELL = 256
 _SEEKERS_PER_TASK = 2048
-_SIGNATURE_LENGTH = 24
 _CELL = ["tree", "cell"]
 
 
 def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int = USERS_PER_CELL) -> DataFrame:
-    """Match each household of ``numbered_item_sets`` that isn't among ``users`` with a similar one that is.
+    """Match each household of ``item_sets`` that isn't among ``users`` with a similar one that is.
 
     The search is a MinHash forest (Bawa, Condie and Ganesan, 2005). Each tree sorts all sets by a signature whose
     prefixes similar sets tend to share, and cuts that order into cells of equally many users. A seeker takes the
     best user of its cell in each tree, so the work per household is bounded however alike the shoppers are.
-    Reported similarities are exact, and so is the search while all users fit in one cell.
+    Reported similarities are exact.
     """
     flagged = materialize(
         sets.join(users.selectExpr("household_key", "true AS is_user"), "household_key", "left").fillna(False)
     )
     # Households with the same set are searched once, as the least of them.
     distinct = materialize(flagged.groupBy("items", "is_user").agg(F.min("household_key").alias("set_id")))
-    user_sets, seeker_sets = distinct.selectExpr("count_if(is_user)", "count_if(NOT is_user)").first()
-    if user_sets > users_per_cell:
-        trees = 2 * math.ceil(math.log2(user_sets / users_per_cell)) + 2
-        placed = _place_in_cells(distinct, trees, users_per_cell)
-    else:
-        placed = distinct.selectExpr("*", "0 AS tree", "0 AS cell", f"{seeker_sets // _SEEKERS_PER_TASK + 1} AS tasks")
+    trees = 3 * math.ceil(math.log2(2 + distinct.where("is_user").count() / users_per_cell))
+    placed = _place_in_cells(distinct, trees, users_per_cell)
 
     best = _best_in_cells(placed).groupBy("set_id").agg(F.expr("max((similarity, similar_household)) AS best"))
     matches = materialize(distinct.where("NOT is_user").join(best, "set_id").select("items", "best.*"))
@@ -47,7 +42,7 @@ def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int
 def _place_in_cells(distinct: DataFrame, trees: int, users_per_cell: int) -> DataFrame:
     """Each set once per ``tree``, with its ``cell`` and the number of ``tasks`` that the cell's seekers need."""
     signed = distinct.withColumn("tree", F.expr(f"explode(sequence(1, {trees}))")).withColumn(
-        "signature", F.expr(f"slice(sort_array(transform(items, item -> hash(tree, item))), 1, {_SIGNATURE_LENGTH})")
+        "signature", F.expr("sort_array(transform(items, item -> hash(tree, item)))")
     )
     ordered = with_running_totals(signed, ["signature", "set_id"], {"users": F.expr("int(is_user)")}, ["tree"])
     cell = f"greatest(users - 1, 0) div {users_per_cell} AS cell"

@@ -1,111 +1,80 @@
-"""Recommend commodities with a linear item-to-item model (Steck, "Embarrassingly Shallow Autoencoders", 2019).
+"""Recommend commodities by sparse item-to-item scores, which are rows of a table however many items there are.
 
-Each item is regressed on all the others. The fit needs only the counts of households per pair of items, which
-Spark adds up in one pass, and scoring is a matrix product inside each task.
+An item's score for a household is its popularity plus what the household's own items say for it. An item speaks for
+its neighbours: those that its buyers also buy more often than their appetite for variety alone would explain.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.models.tastes import item_numbers, numbered_item_sets
-from tillwise.operators.joins import lookup
-from tillwise.operators.lines import with_categories
+from tillwise.models.tastes import item_numbers, item_sets, owned_items
+from tillwise.operators.joins import lookup, spread
+from tillwise.operators.pairs import co_occurrences
 from tillwise.sources.storage import materialize
 
-# Bounds the model at 8 MB. Any further items rank below the modelled ones, by their sales.
-MODELLED_ITEMS = 1024
-_RIDGE_PER_ROOT_HOUSEHOLD = 30
+NEIGHBOURS = 50
+_POPULARITY_WEIGHT = 0.4
+# An item's evidence is damped as if it had this many more buyers, who bought nothing else.
+_DAMPING_BUYERS = 10
 
 
 def recommend_commodities(
-    lines: DataFrame, products: DataFrame, cutoff: int, top_n: int = 10, modelled_items: int = MODELLED_ITEMS
+    lines: DataFrame, products: DataFrame, cutoff: int, top_n: int = 10, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """Each household's best ``top_n`` unbought items by its purchases up to ``cutoff``, and which it bought later."""
-    history = lines.where(F.col("day_no") <= cutoff)
-    numbers = item_numbers(history, products)
-    sets = materialize(numbered_item_sets(history, products, numbers))
-    item_count = numbers.count()
-    weights = _item_weights(sets, min(item_count, modelled_items))
-
-    later = with_categories(lines.where(F.col("day_no") > cutoff), products)
-    bought_later = later.selectExpr("household_key", "item", "true AS bought_later_flag").distinct()
+    history = materialize(owned_items(lines.where(F.col("day_no") <= cutoff), products))
+    numbers = item_numbers(history)
+    sets = materialize(item_sets(history, numbers))
+    owned = sets.select("household_key", F.explode("items").alias("item_no"))
+    evidence = lookup(owned, _neighbours(owned, numbers, neighbours), "item_no", "left", key_counts=numbers)
+
+    # Items are numbered by popularity and evidence is never negative, so of the items that nothing speaks for, only
+    # the first unowned ones can make the list. An owned item is ruled out by a weight that is null.
+    popular = f"slice(array_except(sequence(0, size(items) + {top_n} - 1), items), 1, {top_n})"
+    votes = evidence.selectExpr(
+        "household_key", "array_append(nvl(votes, array()), struct(item_no, double(NULL) AS weight)) AS votes"
+    ).union(
+        sets.selectExpr("household_key", f"transform({popular}, number -> struct(number AS item_no, 0D AS weight))")
+    )
+    household = Window.partitionBy("household_key")
+    candidates = (
+        spread(votes, "household_key")
+        .select("household_key", F.inline("votes"))
+        .groupBy("household_key", "item_no")
+        .agg(F.round(F.sum("weight"), 9).alias("evidence"), F.bool_or(F.isnull("weight")).alias("is_owned"))
+        .withColumn("evidence", F.col("evidence") / F.sqrt(F.count_if("is_owned").over(household)))
+        .where("NOT is_owned")
+    )
+    bought_later = owned_items(lines.where(F.col("day_no") > cutoff), products).withColumn(
+        "bought_later_flag", F.lit(True)
+    )
     return (
-        lookup(_best_unowned(sets, weights, item_count, top_n), numbers, "item_no")
+        lookup(candidates, numbers, "item_no", key_counts=numbers)
+        .withColumn("score", F.col("evidence") + _POPULARITY_WEIGHT * F.col("count") / max(sets.count(), 1))
+        .withColumn("position", F.row_number().over(household.orderBy(F.desc("score"), "item_no")))
+        .where(F.col("position") <= top_n)
         .join(bought_later, ["household_key", "item"], "left")
         .select("household_key", "position", "item", "score", "bought_later_flag")
         .fillna(False, ["bought_later_flag"])
     )
 
 
-def _item_weights(sets: DataFrame, size: int) -> np.ndarray:
-    """How much owning each of the first ``size`` items (rows) speaks for each other one (columns)."""
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        together = np.zeros((size, size))
-        for batch in batches:
-            owned = np.zeros((len(batch), size + 1), np.float32)
-            rows = np.repeat(np.arange(len(batch)), batch["items"].map(len))
-            owned[rows, np.minimum(np.concatenate(batch["items"].tolist()), size)] = 1
-            together += (owned.T @ owned)[:size, :size]
-        yield pd.DataFrame({"item_no": np.arange(size), "together": list(together)})
-
-    together = np.zeros((size, size))
-    if size:
-        partial_counts = sets.mapInPandas(count_pairs, "item_no int, together array<double>")
-        summed = partial_counts.groupBy("item_no").agg(Summarizer.sum(array_to_vector(F.col("together"))))
-        for item_no, counts in summed.collect():
-            together[item_no] = counts.toArray()
-
-    ridge = _RIDGE_PER_ROOT_HOUSEHOLD * np.sqrt(together.max(initial=1))
-    precision = _inverse(together + ridge * np.eye(size))
-    return np.eye(size) - precision / np.diag(precision)
-
-
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Invert a positive definite matrix by Gauss-Jordan sweeps.
-
-    ``np.linalg.inv`` can deadlock in OpenBLAS 0.3.30 once the process has forked, as it does to launch Spark.
-    """
-    swept = matrix.copy()
-    for index in range(len(swept)):
-        pivot, row = swept[index, index], swept[index].copy()
-        swept -= np.outer(row, row / pivot)
-        swept[index] = swept[:, index] = row / pivot
-        swept[index, index] = -1 / pivot
-    return -swept
-
-
-def _best_unowned(sets: DataFrame, weights: np.ndarray, item_count: int, top_n: int) -> DataFrame:
-    model, size = sets.sparkSession.sparkContext.broadcast(weights), len(weights)
-
-    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            set_sizes = batch["items"].map(len)
-            # Past the modelled items, this many more leave every household with enough that it doesn't own.
-            width = min(item_count, size + top_n + set_sizes.max())
-            owned = np.zeros((len(batch), width + 1), bool)
-            rows = np.repeat(np.arange(len(batch)), set_sizes)
-            owned[rows, np.minimum(np.concatenate(batch["items"].tolist()), width)] = True
-
-            modelled = owned[:, :size] @ model.value
-            unmodelled = modelled.min(axis=1, keepdims=True) - np.arange(1, width - size + 1)
-            scores = np.where(owned[:, :width], -np.inf, np.hstack([modelled, unmodelled]))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :top_n]
-            best_scores = np.take_along_axis(scores, best, axis=1)
-            row, place = np.nonzero(np.isfinite(best_scores))
-            yield pd.DataFrame(
-                {
-                    "household_key": batch["household_key"].to_numpy()[row],
-                    "position": place + 1,
-                    "item_no": best[row, place],
-                    "score": best_scores[row, place],
-                }
-            )
-
-    return sets.mapInPandas(recommend, "household_key long, position int, item_no int, score double")
+def _neighbours(owned: DataFrame, numbers: DataFrame, neighbours: int) -> DataFrame:
+    """Each item's ``votes``: its strongest neighbours, each with the share of its buyers who buy that beyond chance."""
+    together = materialize(co_occurrences(owned)).selectExpr(
+        "stack(2, first, second, second, first) AS (item_no, neighbour)", "count AS together"
+    )
+    margins = materialize(together.groupBy("item_no").agg(F.sum("together").alias("pairs")).join(numbers, "item_no"))
+    all_pairs = margins.agg(F.sum("pairs")).first()[0] or 1
+    of_neighbours = margins.selectExpr("item_no AS neighbour", f"pairs / {all_pairs} AS chance", "count")
+    weighed = lookup(together, of_neighbours.drop("count"), "neighbour", key_counts=of_neighbours)
+    strongest = Window.partitionBy("item_no").orderBy(F.desc("weight"), "neighbour")
+    return materialize(
+        lookup(weighed, margins, "item_no", key_counts=margins)
+        .withColumn("weight", F.expr(f"(together - pairs * chance) / (count + {_DAMPING_BUYERS})"))
+        .where("weight > 0")
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= neighbours)
+        .groupBy("item_no")
+        .agg(F.expr("collect_list(struct(neighbour AS item_no, weight)) AS votes"))
+    )

@@ -9,18 +9,22 @@ from tillwise.operators.ordering import with_position
 from tillwise.sources.storage import materialize
 
 
-def item_numbers(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sold ``item`` with an ``item_no`` from 0, the best seller first."""
-    sold = with_categories(lines, products).groupBy("item").count()
-    ranked = with_position(sold, [F.desc("count"), "item"])
-    return materialize(ranked.selectExpr("item", "int(position - 1) AS item_no"))
+def owned_items(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each household with each ``item`` that it bought, once."""
+    return with_categories(lines, products).select("household_key", "item").distinct()
 
 
-def numbered_item_sets(lines: DataFrame, products: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Each household's sorted distinct ``items``, by their ``item_numbers``."""
-    owned = lookup(with_categories(lines, products), numbers, "item").select("household_key", "item_no").distinct()
+def item_numbers(owned: DataFrame) -> DataFrame:
+    """Each item of ``owned_items`` with its ``count`` of buyers and an ``item_no`` from 0, the most bought first."""
+    ranked = with_position(owned.groupBy("item").count(), [F.desc("count"), "item"])
+    return materialize(ranked.selectExpr("item", "count", "int(position - 1) AS item_no"))
+
+
+def item_sets(owned: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each household's sorted ``items``, by their ``item_numbers``."""
+    numbered = lookup(owned, numbers, "item", key_counts=numbers).select("household_key", "item_no")
     return (
-        spread(owned, "household_key")
+        spread(numbered, "household_key")
         .groupBy("household_key")
         .agg(F.sort_array(F.collect_list("item_no")).alias("items"))
     )
