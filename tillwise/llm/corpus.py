@@ -76,18 +76,20 @@ def shard_count(docs: DataFrame) -> int:
     return math.ceil(max(math.sqrt(megabytes), megabytes / _LARGEST_SHARD_MEGABYTES))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of about a megabyte, so that a kernel's arrays stay small. No text is split."""
+def slices(texts: pa.Array, max_bytes: int = _MEGABYTE, max_rows: int = TEXTS_PER_SLICE) -> Iterator[slice]:
+    """Cut a column into runs of about ``max_bytes``, so that a kernel's arrays stay small. No text is split."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     first = 0
     while first < len(texts):
-        last = min(int(np.searchsorted(ends, ends[first] + _MEGABYTE)), first + TEXTS_PER_SLICE)
+        last = min(int(np.searchsorted(ends, ends[first] + max_bytes)), first + max_rows)
         yield slice(first, last)
         first = last
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterator[pa.RecordBatch], max_bytes: int = _MEGABYTE, max_rows: int = TEXTS_PER_SLICE
+) -> Iterator[pa.RecordBatch]:
     """The same rows, in ``slices`` of their ``text`` column."""
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], max_bytes, max_rows):
             yield batch[rows]

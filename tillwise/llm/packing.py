@@ -2,7 +2,7 @@
 
 import bisect
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.corpus import shard_count, small_batches, utf8
-from tillwise.llm.tokens import ID_BYTES, load_encoder
+from tillwise.llm.corpus import shard_count, utf8
+from tillwise.llm.tokens import ID_BYTES, Encoder
 
 _PIECES = pa.schema(
     {
@@ -79,7 +79,7 @@ def pack_documents(
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_SHARD
         sequence_ids = itertools.count(first_id)
-        pools = _pools(batches, load_encoder(tokenizer_path, end_id), pool_tokens)
+        pools = _pools(Encoder(tokenizer_path, end_id).encode_batches(batches), pool_tokens)
         steps = balanced_steps((pack_pool(pool, tiers) for pool in pools), step_tokens)
         for step_id, step in enumerate(steps, first_id):
             rows = [row for sequence in step for row in _rows(sequence, next(sequence_ids), step_id)]
@@ -141,10 +141,10 @@ def balanced_steps(pools: Iterable[Iterable[PackedSequence]], step_tokens: int)
     yield from filter(None, waiting.values())
 
 
-def _pools(batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes], tokens: int) -> Iterator[list[Piece]]:
+def _pools(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[list[Piece]]:
     pool, held = [], 0
-    for batch in small_batches(batches):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), map(encode, batch["text"].to_pylist())):
+    for batch in batches:
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
             pool.append(Piece(doc_id, ids, 0, len(ids) // ID_BYTES))
             held += pool[-1].length
             if held >= tokens:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import shard_count, small_batches, utf8
-from tillwise.llm.tokens import ID_BYTES, load_encoder
+from tillwise.llm.corpus import shard_count, slices, utf8
+from tillwise.llm.tokens import Encoder, as_lists
 from tillwise.operators.joins import lookup
 from tillwise.sources.storage import child
 
@@ -44,17 +44,16 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer_path, end_id)
         written = 0
-        for batch in small_batches(batches):
-            encoded = [encoder(text) for text in batch["text"].to_pylist()]
-            bounds = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
-            ids = pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
-            yield pa.record_batch(
-                [batch["doc_id"], batch["shard"], written + bounds[:-1], np.diff(bounds), ids],
-                ["doc_id", "shard", "shard_offset", "n_tokens", "ids"],
-            )
-            written += bounds[-1]
+        for batch in Encoder(tokenizer_path, end_id).encode_batches(batches):
+            for rows in slices(batch["ids"]):
+                ids = as_lists(batch["ids"][rows])
+                bounds = written + ids.offsets.to_numpy().astype(np.int64)
+                yield pa.record_batch(
+                    [batch["doc_id"][rows], batch["shard"][rows], bounds[:-1], np.diff(bounds), ids],
+                    ["doc_id", "shard", "shard_offset", "n_tokens", "ids"],
+                )
+                written = bounds[-1]
 
     # Texts are ordered before they are encoded, because finding the ranges computes its input twice.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]

@@ -1,19 +1,20 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillwise.llm.corpus import small_batches
+
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 64
-_LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.isalpha())
+_BATCH_BYTES = 2**25
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 _MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,61 +22,75 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_encoder(tokenizer_path: str, end_id: int) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids and then ``end_id``, as little-endian unsigned 32-bit integers.
+def as_lists(packed: pa.Array) -> pa.Array:
+    """Packed ids as arrays of integers."""
+    bounds = np.append(0, pc.binary_length(packed)).cumsum() // ID_BYTES
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(packed.to_pylist()), "<i4"))
+
+
+class Encoder:
+    """Encodes each text as its ids and then ``end_id``, packed as little-endian unsigned 32-bit integers.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so each word is encoded only
-    once, which is several times faster. Whether that holds is tried on a probe; if not, texts are encoded whole.
+    A tokenizer that drops case and white space gives a word the same ids wherever it stands, so each distinct word of
+    a batch is encoded only once, which is many times faster. A probe shows whether the tokenizer ``goes_by_words``
+    like this; if not, texts are encoded whole.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    end = _packed([end_id])
-    ids_of_word = _WordIds(tokenizer).__getitem__
-
-    def whole(text: bytes) -> bytes:
-        return _encoded(tokenizer, text.decode(errors="replace")) + end
-
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(ids_of_word, text.split())) + end
-
-    words = " ".join(f"{letter}n{letter}{_MARKS[ord(letter) % len(_MARKS)]}" for letter in _LATIN_LETTERS)
-    probe = f" It's  12\t\v\f\r\n{_LATIN_LETTERS}{_MARKS} {words}\n".encode()
-    return word_by_word if word_by_word(probe) == whole(probe) else whole
-
-
-class _WordIds(dict):
-    """The packed ids of the words met lately. A word of Latin letters goes straight to the tokenizer's model."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.tokenize = tokenizer.model.tokenize
-        self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _encoded(self.tokenizer, text)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = _packed([token.id for token in self.tokenize(text.translate(self.spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+
+    def __init__(self, tokenizer_path: str, end_id: int) -> None:
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._end = end_id.to_bytes(ID_BYTES, "little")
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        words = " ".join(f"{letter}n{letter}{_MARKS[ord(letter) % len(_MARKS)]}" for letter in _LATIN_LETTERS)
+        probe = pa.array([f" It's  12\t\v\f\r\n{_LATIN_LETTERS}{_MARKS} {words}\n"])
+        self.goes_by_words = self._word_by_word(probe) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of UTF-8 texts. Bytes that aren't UTF-8 are read as the replacement character."""
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+        packed = self._word_by_word(texts) if self.goes_by_words else self._whole(texts)
+        return pc.binary_join_element_wise(packed, self._end, b"")
+
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows with packed ``ids`` in place of their ``text``."""
+        for batch in small_batches(batches, _BATCH_BYTES, max_rows=_BATCH_BYTES):
+            yield batch.drop_columns("text").append_column("ids", self.encode(batch["text"]))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary
+        # Without its capitals and closing marks, a word is met again more often.
+        is_plain = pc.match_substring_regex(distinct, f"^[{_LATIN_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _MARKS)), "").dictionary_encode()
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LATIN_LETTERS), distinct).dictionary_encode()
+        ids = pc.binary_join_element_wise(
+            self._letters(stems.dictionary).take(stems.indices), self._whole(rests.dictionary).take(rests.indices), b""
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), b"")
+
+    def _letters(self, stems: pa.Array) -> pa.Array:
+        """Runs of Latin letters need no splitting, and go straight to the tokenizer's model."""
+        spelled = (stem if stem.isascii() else stem.translate(self._spelling) for stem in stems.to_pylist())
+        return _packed([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
 
     def _as_the_model_sees(self, letter: str) -> str:
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = letter if normalizer is None else normalizer.normalize_str(letter)
         return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
 
 
-def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(lists: Iterator[list[int]]) -> pa.Array:
+    ids, bounds = [], [0]
+    for own in lists:
+        ids += own
+        bounds.append(len(ids))
+    buffers = [None, pa.py_buffer(np.array(bounds, np.int32) * ID_BYTES), pa.py_buffer(np.array(ids, "<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
