@@ -48,13 +48,21 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that carry whole texts to a few facts per ``DOCUMENT``.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return rows.join(findings.hint("shuffle_hash"), DOCUMENT, how)
+
+
 def annotate(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Every row of ``docs`` with the given columns added, or put in place of its own of the same name.
 
     ``findings`` has at most one row per ``DOCUMENT``. The expressions see its columns, which are null where it has no
     row, and the document's own as fields of ``row``, so names never clash.
     """
-    joined = docs.select(*identity(), F.struct("*").alias("row")).join(findings, DOCUMENT, "left")
+    joined = join_findings(docs.select(*identity(), F.struct("*").alias("row")), findings, "left")
     own = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
     return joined.select(*(own | {name: column.alias(name) for name, column in columns.items()}).values())
 

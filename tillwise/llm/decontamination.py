@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import DOCUMENT, annotate, identity, small_batches, stored, utf8
+from tillwise.llm.corpus import DOCUMENT, annotate, identity, join_findings, small_batches, stored, utf8
 from tillwise.llm.words import Words, WordSplitter, mix
 from tillwise.operators.joins import lookup
 
@@ -77,7 +77,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     """The rows, with all their columns, that ``flag_contaminated`` doesn't flag."""
     contaminated = stored(_overlaps(docs, benchmark, rule).select(*DOCUMENT).distinct())
     rows = docs.select(*identity(), F.struct("*").alias("row"))
-    return rows.join(contaminated, DOCUMENT, "left_anti").select("row.*")
+    return join_findings(rows, contaminated, "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import DOCUMENT, annotate, identity, once, stored
+from tillwise.llm.corpus import DOCUMENT, annotate, identity, join_findings, once, stored
 from tillwise.operators.joins import lookup
 
 _OCCURRENCE = [*DOCUMENT, "first", "end"]
@@ -31,8 +31,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
     suspects = _per_document(lookup(chunks, repeated.select("digest"), "digest", "left_semi", key_counts=repeated))
     quoted = F.transform("chunks", lambda chunk: chunk.withField("content", _content(chunk).cast("binary")))
     contents = stored(
-        docs.select(*identity(), "text")
-        .join(suspects, DOCUMENT)
+        join_findings(docs.select(*identity(), "text"), suspects)
         .select(*DOCUMENT, "chunks", once(F.split("text", "\n")).alias("lines"))
         .select(*DOCUMENT, F.inline(quoted))
     )

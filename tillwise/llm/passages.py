@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwise.llm.buckets import shared_buckets, verified_components
-from tillwise.llm.corpus import DOCUMENT, annotate, doc_id_of, identity, slices, small_batches, stored, utf8
+from tillwise.llm.corpus import DOCUMENT, annotate, doc_id_of, identity, join_findings, slices, small_batches, stored, utf8
 from tillwise.llm.words import Words, WordSplitter, mix
 from tillwise.operators.joins import lookup, stack
 
@@ -249,7 +249,7 @@ def _contents(docs: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame
 
     wanted = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "end", "flanks_only")).alias("wanted"))
     schema = "doc_key long, text_hash long, first int, end int, flanks_only boolean, content binary"
-    return docs.select(*identity(), utf8()).dropDuplicates(DOCUMENT).join(wanted, DOCUMENT).mapInArrow(fetch, schema)
+    return join_findings(docs.select(*identity(), utf8()).dropDuplicates(DOCUMENT), wanted).mapInArrow(fetch, schema)
 
 
 def _are_similar(probes: list[bytes], targets: list[bytes], similarity: float) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.buckets import shared_buckets, verified_components
-from tillwise.llm.corpus import DOCUMENT, doc_id_of, identity, small_batches, stored, utf8
+from tillwise.llm.corpus import DOCUMENT, doc_id_of, identity, join_findings, small_batches, stored, utf8
 from tillwise.operators.joins import lookup
 
 _BITS = 64
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     _, classes = _classes(docs, shingle_words, max_distance, block_size)
     keepers = classes.where("first = own_first").select("first.*")
     rows = docs.select(*identity(), F.struct("*").alias("row")).dropDuplicates(DOCUMENT)
-    return rows.join(keepers, DOCUMENT, "left_semi").select("row.*")
+    return join_findings(rows, keepers, "left_semi").select("row.*")
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> tuple[DataFrame, DataFrame]:
