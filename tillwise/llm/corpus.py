@@ -34,13 +34,18 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(name, F.lit("")).cast("binary").alias(name)
 
 
-def identity() -> list[Column]:
-    """The ``DOCUMENT`` columns of a row with ``doc_id`` and ``text``."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_key"), F.xxhash64("text").alias("text_hash")]
+def doc_key() -> Column:
+    """A row's ``doc_id``, with null as the largest id."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+
 
+def doc_id_of(key: str) -> Column:
+    return F.nullif(F.col(key), F.lit(_NO_ID))
 
-def doc_id_of(doc_key: str) -> Column:
-    return F.nullif(F.col(doc_key), F.lit(_NO_ID))
+
+def identity() -> list[Column]:
+    """The ``DOCUMENT`` columns of a row with ``doc_id`` and ``text``."""
+    return [doc_key().alias("doc_key"), F.xxhash64("text").alias("text_hash")]
 
 
 def once(value: Column) -> Column:

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import shard_count, slices, utf8
+from tillwise.llm.corpus import doc_key, shard_count, slices, utf8
 from tillwise.llm.tokens import Encoder, as_lists
 from tillwise.operators.joins import lookup
 from tillwise.sources.storage import child
 
 _IDS_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
-_SHARDS_SCHEMA = "shard int, documents long, shard_tokens long, shard_start long"
+_SHARDS_SCHEMA = "shard int, documents long, shard_start long"
 _ORC_OPTIONS = {
     "compression": "zstd",
     "orc.write.format": "0.12",
@@ -41,6 +41,9 @@ def write_token_files(
     Rows are written in ascending ``doc_id`` order, null ids last. A null or empty text has only the end id. Every
     row is written, repeated ones too; rows that share an id are ordered by a hash of their text. Other columns are
     ignored, and an empty table gives a folder that reads as empty.
+
+    If no number of ``shards`` is given and the input's partitions hold separate ranges of ids, they become the shards
+    and nothing is shuffled.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,21 +58,22 @@ def write_token_files(
                 )
                 written = bounds[-1]
 
-    # Texts are ordered before they are encoded, because finding the ranges computes its input twice.
+    def write(sharded: DataFrame, mode: str) -> DataFrame:
+        ordered = sharded.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+        writer = ordered.mapInArrow(encode, _IDS_SCHEMA).write.options(**_ORC_OPTIONS)
+        writer.option("orc.stripe.size", stripe_bytes).orc(child(folder, "ids"), mode)
+        return _shards(_read_ids(docs.sparkSession, folder))
+
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
-    sharded = texts.repartitionByRange(shards or shard_count(docs), *order).sortWithinPartitions(*order)
-    encoded = sharded.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _IDS_SCHEMA)
-    encoded.write.options(**_ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(child(folder, "ids"))
-
-    earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    (
-        _read_ids(docs.sparkSession, folder)
-        .groupBy("shard")
-        .agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("shard_tokens"))
-        .withColumn("shard_start", F.zeroifnull(F.sum("shard_tokens").over(earlier_shards)))
-        .write.orc(child(folder, "shards"))
-    )
+    partitions = _shards(texts.select("doc_id", F.spark_partition_id().alias("shard"), F.lit(0).alias("n_tokens")))
+    written = write(texts, "error") if shards is None and _are_disjoint(partitions) else None
+    # Spark may partition a derived frame differently each time, so what was written is checked again.
+    if written is None or not _are_disjoint(written):
+        # Texts are ordered before they are encoded, because finding the ranges computes its input twice.
+        ranged = texts.repartitionByRange(shards or shard_count(docs), *order)
+        written = write(ranged, "error" if written is None else "overwrite")
+    written.drop("overlaps").write.orc(child(folder, "shards"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +99,23 @@ def ids_crc32(ids: Column | str) -> Column:
 
 def _read_ids(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_IDS_SCHEMA).orc(child(folder, "ids"))
+
+
+def _shards(rows: DataFrame) -> DataFrame:
+    """Each shard's range of ids and size, where it starts, and whether it ``overlaps`` an earlier one."""
+    earlier = Window.orderBy("first_key", "last_key", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.groupBy("shard")
+        .agg(
+            F.min(doc_key()).alias("first_key"),
+            F.max(doc_key()).alias("last_key"),
+            F.count("*").alias("documents"),
+            F.sum("n_tokens").alias("shard_tokens"),
+        )
+        .withColumn("shard_start", F.zeroifnull(F.sum("shard_tokens").over(earlier)))
+        .withColumn("overlaps", F.max("last_key").over(earlier) >= F.col("first_key"))
+    )
+
+
+def _are_disjoint(shards: DataFrame) -> bool:
+    return shards.where("overlaps").isEmpty()
