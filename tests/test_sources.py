@@ -114,7 +114,7 @@ def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):
     expected, history = {}, []
     for version, change in enumerate([{1: [1, 1], 2: [2]}, {2: [3, 4]}, {}, {1: [5]}, {1: [6], 3: [7]}, {3: [8]}]):
         rows = [(key, value) for key, values in change.items() for value in values]
-        table.write(spark.createDataFrame(rows, table.schema))
+        table.write(spark.createDataFrame(rows, table.schema), version)
         expected |= change
         history.append([(key, value) for key, values in expected.items() for value in values])
         assert table.latest_version() == version

@@ -98,7 +98,8 @@ class StoredTable:
         live_rows = dict(latest.groupBy("segment_name").count().collect())
         kept = [segment for segment in segments if 2 * live_rows.get(segment.name, 0) >= segment.rows]
         if moving := live_rows.keys() - {segment.name for segment in kept}:
-            kept.append(self._write_segment(latest.where(F.col("segment_name").isin(moving)), version))
+            survivors = latest.where(F.col("segment_name").isin(moving))
+            kept.append(self._write_segment(survivors.hint("rebalance"), version))
         listing = storage.child(self.folder, f"_v{version}-{uuid.uuid4().hex}.kept")
         storage.write_text(self.spark, listing, "\n".join(segment.marker for segment in kept))
 
