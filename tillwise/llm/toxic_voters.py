@@ -24,7 +24,7 @@ PATTERNS = {
     "masked_profanity": r"\b(f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t|1d[i1]ot)",
 }
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(3, 9)
 _TERM_BITS = ~np.uint64(TEXTS_PER_SLICE - 1)
 _SCREEN_SHIFT = np.uint64(44)
 # Listed words among all words, from which abuse sets the tone of a text.
@@ -32,13 +32,14 @@ _PERVASIVE_SHARE = 0.005
 
 
 def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and of their stems, which are their first letters, and the text that each is in.
+    """The hashes of all words and of their stems, and the text that each is in.
 
-    A term's lowest bits are zero, which leaves room for the number of its text.
+    A stem is a word's first letters where an ending follows. A term's lowest bits are zero, which leaves room for the
+    number of its text.
     """
-    terms, owners = [words.hashes], [words.text_no]
+    terms, owners, lengths = [words.hashes], [words.text_no], words.ends - words.starts
     for length in _STEM_LENGTHS:
-        long_enough = np.flatnonzero(words.ends - words.starts >= length)
+        long_enough = np.flatnonzero(lengths > length)
         starts = words.starts[long_enough]
         terms.append(~words.hash_characters(starts, starts + length))
         owners.append(words.text_no[long_enough])
