@@ -97,6 +97,8 @@ def slices(texts: pa.Array, max_bytes: int = _MEGABYTE, max_rows: int = TEXTS_PE
         last = min(int(np.searchsorted(ends, ends[first] + max_bytes)), first + max_rows)
         yield slice(first, last)
         first = last
+    # Workers outlive their tasks, and Arrow would hold on to the most that any batch needed.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(

@@ -87,7 +87,8 @@ def fit_toxicity_model(
         return pa.array(label_model.posterior(_votes(_ballots(texts, splitter, voters).to_numpy(), voters)))
 
     unknown_text = F.when(F.col("label").isNull(), F.col("text")).otherwise(F.lit(b""))
-    examples = examples.withColumn("label", F.coalesce("label", _per_slice(posteriors, "double", unknown_text)))
+    posterior = _per_slice(posteriors, "double", unknown_text)
+    examples = stored(examples.withColumn("label", F.coalesce("label", posterior)))
     vocabulary = Vocabulary([*voters.lexicons.values(), _telling_terms(examples, _FEATURE_PRECISION, max_terms)])
     return ToxicityModel(voters, label_model, vocabulary, _train(examples, voters, vocabulary))
 
