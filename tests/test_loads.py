@@ -219,7 +219,7 @@ def test_ingest_takes_loose_files_from_a_folder(spark, tmp_path):
 
 
 def test_loose_files_read_in_many_splits_are_judged_like_delivered_texts(spark, tmp_path):
-    files = [file for file in corrupted_files() if file[-1] and file[-1] != "\ufeff" and file[1] != "Product"]
+    files = [(*file, f"{text}\n") for *file, text in corrupted_files() if text and file[1] != "Product"]
     for _, table, name, _, text in files:
         (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
         (tmp_path / "inbox" / name).write_bytes(text.encode())
@@ -253,10 +253,15 @@ def updated_rows(table: str, stored: list[dict], delivered: list[dict]) -> list[
 
 
 def test_a_rebuild_loads_all_inputs_once_and_shows_what_moved(spark, inbox, tmp_path):
-    (folder, reading), output = inbox, str(tmp_path / "output")
+    tables = {name: table_rows(inbox[0], name) for name in (*ANALYSIS_INPUTS, "source_files")}
+    # The least integer loads, but is no day that recency can be measured from.
+    for file in tables["source_files"]:
+        file["csv_text"] = file["csv_text"] and file["csv_text"].replace("-2147483648", "-9")
+    folder, output = write_tables(tmp_path / "input", **tables), str(tmp_path / "output")
+    reading = Reading(folder)
     updated = {name: updated_rows(name, table_rows(folder, name), reading.rows_of(name)) for name in ANALYSIS_INPUTS}
     before, after = (
-        stated(tables, "evidence_packet").iloc[0] for tables in (folder, write_tables(tmp_path / "updated", **updated))
+        stated(store, "evidence_packet").iloc[0] for store in (folder, write_tables(tmp_path / "updated", **updated))
     )
     expected = [
         (name, float(before[name]), float(after[name]), bool(before[name] != after[name])) for name in after.index

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_as_stated, frame, line, redemption, table_rows
+from tests.support import arrow_table, assert_as_stated, frame, line, redemption, table_rows, write_tables
 from tillwise.plans import streams
 from tillwise.sources.inputs import InputError, read_input
 from tillwise.sources.tables import StoredTable

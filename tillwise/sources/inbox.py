@@ -35,7 +35,10 @@ def _summarized(parts: DataFrame) -> DataFrame:
 
 
 def _loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Many tasks read a large file. It is identified by its name and time, so sending it again is a new delivery."""
+    """Many tasks read a large file. It is identified by its name and time, so sending it again is a new delivery.
+
+    A file of no bytes is not listed, and a carriage return at the very end counts as a line ending.
+    """
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
         "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')) AS file_name",
         "xxhash64(file_name, _metadata.file_modification_time) AS file_id",
