@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,9 +65,9 @@ class Encoder:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
+        numbered, text_bounds = _numbered_words(texts)
         distinct = numbered.dictionary
+        pa.default_memory_pool().release_unused()
         # Without its capitals and closing marks, a word is met again more often.
         is_plain = pc.match_substring_regex(distinct, f"^[{_LATIN_LETTERS}]+[{_MARKS}]*$")
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _MARKS)), "").dictionary_encode()
@@ -74,7 +75,8 @@ class Encoder:
         ids = pc.binary_join_element_wise(
             self._letters(stems.dictionary).take(stems.indices), self._whole(rests.dictionary).take(rests.indices), b""
         )
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), b"")
+        _, word_bounds, packed = ids.take(numbered.indices).buffers()
+        return _binary_array(np.frombuffer(word_bounds, np.int32)[text_bounds], packed)
 
     def _letters(self, stems: pa.Array) -> pa.Array:
         """Runs of Latin letters need no splitting, and go straight to the tokenizer's model."""
@@ -87,10 +89,19 @@ class Encoder:
         return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts, and where each text's start among them."""
+    words = pc.ascii_split_whitespace(texts)
+    return words.flatten().dictionary_encode(), np.array(words.offsets)
+
+
 def _packed(lists: Iterator[list[int]]) -> pa.Array:
-    ids, bounds = [], [0]
+    ids, bounds = array("I"), array("i", [0])
     for own in lists:
-        ids += own
+        ids.fromlist(own)
         bounds.append(len(ids))
-    buffers = [None, pa.py_buffer(np.array(bounds, np.int32) * ID_BYTES), pa.py_buffer(np.array(ids, "<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return _binary_array(np.array(bounds, np.int32) * ID_BYTES, pa.py_buffer(np.array(ids, "<u4")))
+
+
+def _binary_array(bounds: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
