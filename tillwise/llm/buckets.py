@@ -41,13 +41,15 @@ def verified_components(members: DataFrame, are_close: Matcher, block_size: int)
     """The ``component`` of each ``node`` that is close to another in one of its buckets.
 
     ``members`` are ``shared_buckets`` with each node's ``content``. A bucket larger than ``block_size`` is first
-    compared only within random blocks, drawn twice, which connects a large group of near copies in linear time. After that, just
-    the members outside the bucket's largest component are compared with all of it.
+    compared only within random blocks, drawn twice, which connects a large group of near copies in linear time. After
+    that, just the members outside the bucket's largest component are compared with all of it.
     """
     blocks = F.ceil(F.col("size") / block_size)
     members = members.withColumn("draw", F.xxhash64("bucket", "node"))
     dealt = members.withColumn("deal", _each(F.least(blocks, F.lit(2))))
-    within_blocks = _tiles(dealt, F.pmod(F.xxhash64("draw", "deal"), blocks), F.col("deal"), is_probe=True, is_target=True)
+    within_blocks = _tiles(
+        dealt, F.pmod(F.xxhash64("draw", "deal"), blocks), F.col("deal"), is_probe=True, is_target=True
+    )
     components = connected_components(_links(within_blocks, are_close))
 
     large = members.where(F.col("size") > block_size)

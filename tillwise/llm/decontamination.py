@@ -37,7 +37,9 @@ class OverlapRule:
 
     def __post_init__(self) -> None:
         placed = [
-            {shift + place for place in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
+            {shift + place for place in _ones(mask)}
+            for mask in self.masks
+            for shift in range(self.window - len(mask) + 1)
         ]
         for changed in itertools.combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
@@ -86,7 +88,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     # Items made from one template share long stretches, which need verifying only once.
     item_seeds = stored(
         _seeds(items, rule)
-        .groupBy("seed", F.col("context").alias("item_context"), F.least("words", F.lit(rule.window - rule.substitutions)).alias("needed"))
+        .groupBy(
+            "seed",
+            F.col("context").alias("item_context"),
+            F.least("words", F.lit(rule.window - rule.substitutions)).alias("needed"),
+        )
         .agg(F.min("item_id").alias("item_id"))
     )
     screen = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))

@@ -70,7 +70,9 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     with_parent = together[:, voters, parents] - _PSEUDO_COUNT
     firing = (with_parent[:, :, 1] + rates[:, :, None]) / (with_parent.sum(axis=2) + 1)
     firing[:, 0] = rates[:, :1]
-    return LabelModel(totals[1] / totals.sum(), parents, firing.clip(1e-12, 1 - 1e-12), fired[1] / fired.sum(axis=0), rates[1])
+    return LabelModel(
+        totals[1] / totals.sum(), parents, firing.clip(1e-12, 1 - 1e-12), fired[1] / fired.sum(axis=0), rates[1]
+    )
 
 
 def _strongest_tree(dependence: np.ndarray) -> np.ndarray:

@@ -11,7 +11,9 @@ from tillwise.operators.joins import lookup
 _OCCURRENCE = [*DOCUMENT, "first", "end"]
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: int = 2, cut_one_in: int = 2) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, min_lines: int = 2, window_lines: int = 2, cut_one_in: int = 2
+) -> DataFrame:
     """Every row with the repeated chunks taken out of its ``text``, and the number of ``removed_lines``.
 
     Lines end at line feeds. A chunk starts at a document's first line and wherever a rolling hash over the last
@@ -41,7 +43,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
 
     # The lines that stay lie between the end of one removed chunk and the first line of the next.
     gaps = F.arrays_zip(
-        F.array_prepend("chunks.end", 0).alias("first"), F.array_append("chunks.first", F.lit(None).cast("int")).alias("end")
+        F.array_prepend("chunks.end", 0).alias("first"),
+        F.array_append("chunks.first", F.lit(None).cast("int")).alias("end"),
     )
     removed_lines = F.aggregate(
         F.zip_with("chunks", "gaps", lambda chunk, gap: chunk.end - F.greatest(chunk.first, gap.first)),
@@ -50,7 +53,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
     )
     shortened = F.transform(F.array(F.split("row.text", "\n")), _lines_in_gaps)[0]
     text = F.when(F.col("chunks").isNull(), F.col("row.text")).otherwise(shortened)
-    return annotate(docs, removals.withColumn("gaps", gaps), {"text": text, "removed_lines": F.zeroifnull(removed_lines)})
+    return annotate(
+        docs, removals.withColumn("gaps", gaps), {"text": text, "removed_lines": F.zeroifnull(removed_lines)}
+    )
 
 
 def _chunks(docs: DataFrame, min_lines: int, window_lines: int, cut_one_in: int) -> DataFrame:
@@ -74,7 +79,10 @@ def _chunks(docs: DataFrame, min_lines: int, window_lines: int, cut_one_in: int)
         docs.select(*identity(), once(F.split("text", "\n")).alias("lines"))
         .withColumn("hashes", once(F.transform("lines", lambda line: F.xxhash64(line))))
         .withColumn("starts", once(F.filter(F.sequence(F.lit(0), line_count - 1), starts_chunk)))
-        .select(*DOCUMENT, F.inline(F.transform(extents, lambda chunk: chunk.withField("digest", F.xxhash64(_lines_of(chunk))))))
+        .select(
+            *DOCUMENT,
+            F.inline(F.transform(extents, lambda chunk: chunk.withField("digest", F.xxhash64(_lines_of(chunk))))),
+        )
     )
 
 

@@ -30,7 +30,7 @@ _DRAWS_PER_LENGTH = 4
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Every row with surrogates in its ``text``, the number of mentions replaced (``pii_count``) and their ``pii_kinds``.
+    """Every row with surrogates in its ``text``, the ``pii_count`` of mentions replaced and their ``pii_kinds``.
 
     Emails, card numbers that pass the Luhn check, social security numbers, IPv4 addresses, phone numbers, secrets and
     names are detected. A name is a listed given name or a title followed by a surname; its parts are then also
@@ -50,7 +50,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     entities = stored(mentions.where("entity != ''").groupBy(*_ENTITY).count())
     matched = lookup(mentions, _distinct_surrogates(entities, secret), _ENTITY, "left", key_counts=entities)
     edits = matched.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.collect_list(F.struct("place", _replacement(secret).alias("text"))))["text"].alias("replacements"),
+        F.sort_array(
+            F.collect_list(F.struct("place", _replacement(secret).alias("text")))
+        )["text"].alias("replacements"),
         F.count("kind").alias("replaced"),
         F.sort_array(F.collect_set("kind")).alias("kinds"),
     )
@@ -151,7 +153,9 @@ def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
     def look_alike(character: Column, place: Column) -> Column:
         group = _group_of(F.lower(character), is_hex=(kind == "secret") & entity.rlike(r"^\p{XDigit}+$"))
         chosen = F.substr(group, chance(place) % F.length(group) + 1, F.lit(1))
-        return F.when(group.isNull(), character).when(character == F.lower(character), chosen).otherwise(F.upper(chosen))
+        return (
+            F.when(group.isNull(), character).when(character == F.lower(character), chosen).otherwise(F.upper(chosen))
+        )
 
     def octet_alike(octet: Column, place: Column) -> Column:
         low, high = (F.get(F.lit(ends), F.length(octet) - 1) for ends in ([1, 10, 100], [10, 100, 255]))
@@ -188,7 +192,9 @@ def _replacement(secret: str) -> Column:
     swapped = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))
     renamed = F.transform(F.split("lead", " "), lambda word: F.coalesce(F.try_element_at(swapped, word), word))
     lead = F.when(F.col("kind") == PERSON.kind, F.array_join(renamed, " ")).otherwise(F.col("lead"))
-    laid_out = F.zip_with(F.split("value", r"\d"), F.split("surrogate", ""), lambda gap, digit: F.concat_ws("", gap, digit))
+    laid_out = F.zip_with(
+        F.split("value", r"\d"), F.split("surrogate", ""), lambda gap, digit: F.concat_ws("", gap, digit)
+    )
     value = F.when(F.col("kind").isin(*_MADE_OF_DIGITS), F.array_join(laid_out, "")).otherwise(F.col("surrogate"))
     return F.concat_ws("", lead, value)
 
@@ -215,4 +221,6 @@ def _luhn_sum(digits: Column) -> Column:
         product = digit.cast("int") * (place % 2 + 1)
         return F.when(product > 9, product - 9).otherwise(product)
 
-    return F.aggregate(F.transform(F.reverse(F.split(digits, "")), weighted), F.lit(0), lambda total, term: total + term)
+    return F.aggregate(
+        F.transform(F.reverse(F.split(digits, "")), weighted), F.lit(0), lambda total, term: total + term
+    )

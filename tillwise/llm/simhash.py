@@ -94,7 +94,10 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
             F.count("*").alias("count"), F.min(F.struct(*DOCUMENT)).alias("own_first")
         )
     )
-    keys = [F.xxhash64(F.lit(table), F.col("node").bitwiseAND(mask)) for table, mask in enumerate(covering_masks(max_distance))]
+    keys = [
+        F.xxhash64(F.lit(table), F.col("node").bitwiseAND(mask))
+        for table, mask in enumerate(covering_masks(max_distance))
+    ]
     members = shared_buckets(nodes.select("node", F.explode(F.array(*keys)).alias("bucket")))
     components = verified_components(members.withColumn("content", F.col("node")), within_distance, block_size)
 

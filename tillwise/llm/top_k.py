@@ -48,12 +48,20 @@ def top_k_inner_products(
     candidate_count, longest_candidate, id_bits = _measure(candidates)
     # Candidates are ordered by ascending cost, which is the negated score, and then by id.
     cost_bits = math.ceil(1.001 * longest_query * longest_candidate).bit_length()
-    scan = _scanner(candidates, candidate_count, block_rows, np.float64 if 2**cost_bits <= _EXACT_IN_DOUBLES else np.int64)
+    scan = _scanner(
+        candidates, candidate_count, block_rows, np.float64 if 2**cost_bits <= _EXACT_IN_DOUBLES else np.int64
+    )
 
     bits = {"cost": cost_bits, "id": id_bits}
-    bracket = {f"{side}_{axis}": F.lit(end).cast("long") for axis in bits for side, end in (("low", -(2 ** bits[axis])), ("high", 2 ** bits[axis] - 1))}
+    bracket = {
+        f"{side}_{axis}": F.lit(end).cast("long")
+        for axis in bits
+        for side, end in (("low", -(2 ** bits[axis])), ("high", 2 ** bits[axis] - 1))
+    }
     unsettled, settled = queries.withColumns({**bracket, "wanted": F.lit(k).cast("long")}), []
-    for axis, shift in [(axis, max(shift, 0)) for axis in bits for shift in range(bits[axis] + 1 - bin_bits, -bin_bits, -bin_bits)]:
+    for axis, shift in [
+        (axis, max(shift, 0)) for axis in bits for shift in range(bits[axis] + 1 - bin_bits, -bin_bits, -bin_bits)
+    ]:
         if not query_count:
             break
         histograms = scan(unsettled, query_count, _histogram(axis, shift, bin_bits), ["vec_id", "bin", "count"])

@@ -67,13 +67,14 @@ def fit_toxicity_model(
     table scores every text near zero.
     """
     examples = stored(_examples(docs, labels, max_examples))
+    known = examples.where("label IS NOT NULL")
     listed = {name: lexicon_terms(words) for name, words in lexicons.items()}
-    voters = Voters(listed | _induce_lexicons(examples.where("label IS NOT NULL"), max_terms), patterns)
+    voters = Voters(listed | _induce_lexicons(known, max_terms), patterns)
     if len(voters.names) > _MAX_VOTERS:
         raise ValueError(f"There can be at most {_MAX_VOTERS} voters, since every combination of votes is counted.")
 
     ballot = _per_slice(lambda texts, splitter: _ballots(texts, splitter, voters), "long", utf8()).alias("ballot")
-    ballots = docs.select(ballot, F.lit(None).alias("label")).union(examples.where("label IS NOT NULL").select(ballot, "label"))
+    ballots = docs.select(ballot, F.lit(None).alias("label")).union(known.select(ballot, "label"))
     tally = (
         ballots.groupBy("ballot")
         .agg(*(F.count_if(F.col("label").eqNullSafe(label)).alias(str(label)) for label in (None, 0, 1)))
@@ -211,7 +212,9 @@ def _train(examples: DataFrame, voters: Voters, vocabulary: Vocabulary) -> np.nd
     alike = examples.select(features.alias("features"), "label").groupBy("features", "label").count()
     table = alike.withColumn("order", F.xxhash64("features", "label")).toArrow().sort_by("order")
     lists, targets, copies = table["features"].combine_chunks(), table["label"].to_numpy(), table["count"].to_numpy()
-    rows, (columns, values) = lists.value_parent_indices().to_numpy(), (part.to_numpy() for part in lists.flatten().flatten())
+    rows, (columns, values) = lists.value_parent_indices().to_numpy(), (
+        part.to_numpy() for part in lists.flatten().flatten()
+    )
 
     width = 1 + len(voters.names) + len(vocabulary.terms)
     row_sizes = copies * np.bincount(rows, values, len(targets))

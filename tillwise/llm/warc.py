@@ -138,7 +138,11 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
     links = ranges.select("*", range_end).repartition(tasks).mapInArrow(link_candidates, from_arrow_schema(_LINKS))
     entries = _reachable(files.selectExpr("file", "0L AS offset"), stored(links), most_ranges or 1)
     verified = entries.withColumnRenamed("offset", "start").join(files, "file").where("start < file_bytes")
-    return verified.select("file", "start", range_end).repartition(tasks).mapInArrow(read_ranges, from_arrow_schema(_RECORDS))
+    return (
+        verified.select("file", "start", range_end)
+        .repartition(tasks)
+        .mapInArrow(read_ranges, from_arrow_schema(_RECORDS))
+    )
 
 
 def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataFrame:
@@ -189,10 +193,15 @@ def _describe(fields: dict[str, str], block: bytes) -> dict:
     row = {name: int(value) for name, value in ids.items() if value}
     row |= {"record_type": fields.get("warc-type"), "url": fields.get("warc-target-uri")}
     if row["record_type"] != "revisit":
-        return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()}
+        return row | {
+            "payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()
+        }
     stated_bytes = re.search(rb"(?im)^content-length: *(\d+)", http_header)
     algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
-    return row | {"payload_bytes": stated_bytes and int(stated_bytes[1]), "payload_digest": digest if algorithm == "sha256" else None}
+    return row | {
+        "payload_bytes": stated_bytes and int(stated_bytes[1]),
+        "payload_digest": digest if algorithm == "sha256" else None,
+    }
 
 
 def _page_record(page: dict, date: str, compressed: bool) -> bytes:

@@ -28,7 +28,7 @@ def format_record(fields: Mapping[str, object], block: bytes, compressed: bool)
 
 
 def read_record(stream: BinaryIO, compressed: bool) -> tuple[dict[str, str], bytes]:
-    """The fields, by lower-case name, and the block of the record at the stream's position. The stream moves past it."""
+    """Read the record at the stream's position: its fields, by lower-case name, and its block."""
     if compressed:
         stream = io.BytesIO(b"".join(_inflate_member(stream)))
     fields, length = _read_header(stream)
