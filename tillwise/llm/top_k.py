@@ -14,7 +14,7 @@ from tillwise.operators.joins import stack
 
 _SCORES_AT_ONCE = 2**20
 _EXACT_IN_DOUBLES = 2**53
-_LARGEST_SQUARED_LENGTH = 2.0**62
+_LARGEST_SCORE = 2**63 - 1
 
 # From some queries, the ids of some candidates and their costs, to the columns of the rows to emit.
 Reducer = Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
@@ -39,18 +39,16 @@ def top_k_inner_products(
     a single score, the rounds go on over the ids that tie on it. A query is settled when its bin has at most
     ``spare_rows`` more than it needs, so the last pass keeps and ranks few rows however many tie.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length reaches 2**62, where
-    scores could overflow. A shorter vector is padded with zeros. Of rows that share an id, the smallest vector
-    counts, once. Other columns are ignored, and an empty input gives an empty result.
+    A row takes no part if its id, its vector or a component is null. A shorter vector is padded with zeros, and a score
+    that doesn't fit in 64 bits is the nearest that does. Of rows that share an id, the smallest vector counts, once.
+    Other columns are ignored, and an empty input gives an empty result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     query_count, longest_query, _ = _measure(queries)
     candidate_count, longest_candidate, id_bits = _measure(candidates)
     # Candidates are ordered by ascending cost, which is the negated score, and then by id.
-    cost_bits = math.ceil(1.001 * longest_query * longest_candidate).bit_length()
-    scan = _scanner(
-        candidates, candidate_count, block_rows, np.float64 if 2**cost_bits <= _EXACT_IN_DOUBLES else np.int64
-    )
+    cost_bits = min(math.ceil(1.001 * longest_query * longest_candidate), _LARGEST_SCORE).bit_length()
+    scan = _scanner(candidates, candidate_count, block_rows, fits_doubles=2**cost_bits <= _EXACT_IN_DOUBLES)
 
     bits = {"cost": cost_bits, "id": id_bits}
     bracket = {
@@ -59,11 +57,10 @@ def top_k_inner_products(
         for side, end in (("low", -(2 ** bits[axis])), ("high", 2 ** bits[axis] - 1))
     }
     unsettled, settled = queries.withColumns({**bracket, "wanted": F.lit(k).cast("long")}), []
-    for axis, shift in [
-        (axis, max(shift, 0)) for axis in bits for shift in range(bits[axis] + 1 - bin_bits, -bin_bits, -bin_bits)
-    ]:
+    for axis, open_bits in [(axis, left) for axis in bits for left in range(bits[axis] + 1, 0, -bin_bits)]:
         if not query_count:
             break
+        shift = max(open_bits - bin_bits, 0)
         histograms = scan(unsettled, query_count, _histogram(axis, shift, bin_bits), ["vec_id", "bin", "count"])
         narrowed = stored(_narrow(unsettled, histograms, axis, shift, spare_rows))
         settled.append(narrowed.where("is_settled").drop("is_settled"))
@@ -81,7 +78,7 @@ def _squared_length() -> Column:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = typed.where(F.col("vec_id").isNotNull() & (_squared_length() < _LARGEST_SQUARED_LENGTH))
+    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
     return stored(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
@@ -92,7 +89,7 @@ def _measure(vectors: DataFrame) -> tuple[int, float, int]:
     return count, math.sqrt(squared_length or 0), (largest_id or 0).bit_length()
 
 
-def _scanner(candidates: DataFrame, candidate_count: int, block_rows: int, number_type: type) -> Callable:
+def _scanner(candidates: DataFrame, candidate_count: int, block_rows: int, fits_doubles: bool) -> Callable:
     """A function that scores some queries against all candidates, a pair of blocks at a time, and reduces the costs."""
 
     def in_tiles(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
@@ -107,12 +104,14 @@ def _scanner(candidates: DataFrame, candidate_count: int, block_rows: int, numbe
         schema = pa.schema({name: pa.int64() for name in names})
 
         def score_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            left, right = _matrix(asked["vector"], number_type), _matrix(offered["vector"], number_type)
+            left, right = (
+                _matrix(side["vector"], np.float64 if fits_doubles else np.int64) for side in (asked, offered)
+            )
             width, ids = min(left.shape[1], right.shape[1]), offered["vec_id"].to_numpy()
             states = {name: asked[name].to_numpy()[:, None] for name in asked.drop_columns("vector").column_names}
             step, batches = max(_SCORES_AT_ONCE // max(len(ids), block_rows), 1), []
             for rows in (slice(first, first + step) for first in range(0, len(left), step)):
-                costs = -(left[rows, :width] @ right[:, :width].T).astype(np.int64)
+                costs = -_inner_products(left[rows, :width], right[:, :width])
                 columns = reduce({name: values[rows] for name, values in states.items()}, ids, costs)
                 batches.append(pa.record_batch(list(columns), schema=schema))
             return pa.Table.from_batches(batches, schema)
@@ -132,6 +131,16 @@ def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
     return matrix
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    scores = left @ right.T
+    if scores.dtype == np.float64:
+        return scores.astype(np.int64)
+    # An integer product wraps around where it overflows, and is then far from its rough value.
+    rough = left.astype(np.float64) @ right.T
+    has_wrapped = np.abs(rough - scores) > _LARGEST_SCORE
+    return np.where(has_wrapped, np.sign(rough).astype(np.int64) * _LARGEST_SCORE, scores.clip(-_LARGEST_SCORE))
+
+
 def _histogram(axis: str, shift: int, bin_bits: int) -> Reducer:
     def count(query: dict[str, np.ndarray], ids: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
         inside = (costs >= query["low_cost"]) & (costs <= query["high_cost"]) & (ids != query["vec_id"])
