@@ -90,9 +90,7 @@ def household_cross_sell(spark: SparkSession, input_dir: Source) -> DataFrame:
 
 def next_trip_affinity(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Which commodity tends to follow which on a household's next shopping day."""
-    lines, products = read_inputs(
-        spark, input_dir, _BASKET_LINES.plus("household_key", "day_no"), COMMODITIES
-    )
+    lines, products = read_inputs(spark, input_dir, _BASKET_LINES.plus("household_key", "day_no"), COMMODITIES)
     return cross_sell.next_trip_affinity(lines, products, baskets.leading_items(baskets.basket_items(lines, products)))
 
 
