@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
     """Every row with its repeated passages cut out of ``text``. The first copy, by id and position, stays.
 
     ``removed_words`` counts the words that went, ``removed_spans`` gives their character ranges in the old text, and
-    ``source_doc_ids`` lists the documents with the first copies. Case, punctuation and spacing are ignored.
+    ``source_doc_ids`` lists documents that had them earlier. Case, punctuation and spacing are ignored.
 
     Null, empty and short texts stay as they are. Repeated rows are one document, so they don't count as each other's
     copies, and a null id comes last. Other columns pass through unless they have one of the new names. An empty table
@@ -74,7 +74,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
     sketches = stored(_sketches(docs, rule))
     paragraphs = sketches.select(*DOCUMENT, F.inline("paragraphs"))
     # Equal paragraphs are banded and verified once, as their first copy.
-    distinct = stored(paragraphs.groupBy("digest").agg(F.count("*").alias("count"), _first_span(), F.first("bands").alias("bands")))
+    distinct = stored(
+        paragraphs.groupBy("digest").agg(F.count("*").alias("count"), _first_span(), F.first("bands").alias("bands"))
+    )
     members = shared_buckets(distinct.select(F.col("digest").alias("node"), F.explode("bands").alias("bucket")))
     colliding = distinct.selectExpr("digest AS node", "source").join(members.select("node"), "node", "left_semi")
     colliding = stored(colliding.select("node", "source.*"))
@@ -84,14 +86,16 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
     contents = stored(_contents(docs, quoted.union(colliding.select(*_SPAN, F.lit(False))), rule))
     shingles = colliding.join(contents.where("NOT flanks_only"), _SPAN).select("node", "content")
     components = verified_components(
-        members.join(shingles, "node"), lambda probes, targets: _are_similar(probes, targets, rule.similarity), block_size
+        members.join(shingles, "node"),
+        lambda probes, targets: _are_similar(probes, targets, rule.similarity),
+        block_size,
     )
     repeats = _repeated_paragraphs(paragraphs, distinct, colliding.join(components, "node")).unionByName(
         _widened(runs, contents.where("flanks_only"), rule)
     )
     removals = repeats.groupBy(*DOCUMENT).agg(
         F.sort_array(F.collect_set(F.array("first", "end"))).alias("spans"),
-        F.sort_array(F.collect_set(doc_id_of("source.doc_key"))).alias("sources"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("sources"),
     )
 
     edited = _cut_out(F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary")), F.col("spans"))
@@ -113,53 +117,54 @@ def _is_later_copy() -> Column:
 
 
 def _repeated_paragraphs(paragraphs: DataFrame, distinct: DataFrame, linked: DataFrame) -> DataFrame:
-    """The span of every paragraph but the first of its component, with that first one as its ``source``."""
+    """The span of every paragraph but the first of its component, whose document is its ``sources``."""
     firsts = stored(linked.groupBy("component").agg(F.count("*").alias("count"), _first_span()))
     led = lookup(linked, firsts.drop("count"), "component", key_counts=firsts).selectExpr("node AS digest", "source")
     copied = distinct.where("count > 1")
     sources = led.union(copied.select("digest", "source")).groupBy("digest").agg(F.min("source").alias("source"))
     matched = lookup(paragraphs.drop("bands"), sources, "digest", key_counts=copied)
-    return matched.where(_is_later_copy()).select(*_SPAN, "source")
+    return matched.where(_is_later_copy()).select(
+        *_SPAN, F.array_compact(F.array(doc_id_of("source.doc_key"))).alias("sources")
+    )
 
 
 def _verbatim_runs(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans covered by overlapping excerpts that repeat one ``source`` span."""
+    """The spans that overlapping repeated excerpts cover, once for each ``side`` with the ``source`` of that end."""
     excerpts = excerpts.withColumn("end", F.col("first") + rule.excerpt_words)
     repeated = stored(excerpts.groupBy("digest").agg(F.count("*").alias("count"), _first_span()).where("count > 1"))
-    copies = (
+    along = Window.partitionBy(*DOCUMENT).orderBy("first")
+    return stored(
         lookup(excerpts, repeated.drop("count"), "digest", key_counts=repeated)
         .where(_is_later_copy())
-        .withColumn("alignment", F.struct("source.doc_key", "source.text_hash", F.col("source.first") - F.col("first")))
+        .select(*_SPAN, "source")
         .distinct()
-    )
-    along = Window.partitionBy(*DOCUMENT, "alignment").orderBy("first")
-    return stored(
-        copies.withColumn("opens_run", F.col("first") > F.lag("end", default=-1).over(along))
+        .withColumn("opens_run", F.col("first") > F.lag("end", default=-1).over(along))
         .withColumn("run", F.count_if("opens_run").over(along))
-        .groupBy(*DOCUMENT, "alignment", "run")
+        .groupBy(*DOCUMENT, "run")
         .agg(
             F.min("first").alias("first"),
             F.max("end").alias("end"),
-            F.min("source").withField("end", F.max("source.end")).alias("source"),
+            F.collect_set(doc_id_of("source.doc_key")).alias("sources"),
+            F.array(F.min_by("source", "first"), F.max_by("source", "first")).alias("ends"),
         )
-        .select(*_SPAN, "source")
+        .select(*_SPAN, "sources", F.posexplode("ends").alias("side", "source"))
     )
 
 
 def _widened(runs: DataFrame, flanks: DataFrame, rule: PassageRule) -> DataFrame:
-    """The runs, each grown by the words on either side that it still shares with its source."""
-
-    def shared_words(side: int) -> Column:
-        def differs(distance: int) -> str:
-            word = f"{8 * (side * rule.flank_words + distance) + 1}, 8"
-            return f"substr(content, {word}) IN (X'{'00' * 8}') OR substr(content, {word}) != substr(theirs, {word})"
+    """The runs, each grown on its ``side`` by the words that it still shares with its source."""
 
-        cases = " ".join(f"WHEN {differs(distance)} THEN {distance}" for distance in range(rule.flank_words))
-        return F.expr(f"CASE {cases} WHEN true THEN {rule.flank_words} END")
+    def differs(distance: int) -> str:
+        word = f"8 * (side * {rule.flank_words} + {distance}) + 1, 8"
+        return f"substr(content, {word}) = X'{'00' * 8}' OR substr(content, {word}) != substr(theirs, {word})"
 
+    cases = " ".join(f"WHEN {differs(distance)} THEN {distance}" for distance in range(rule.flank_words))
     of_sources = flanks.select(F.struct(*_SPAN).alias("source"), F.col("content").alias("theirs"))
-    return lookup(runs, of_sources, "source").join(flanks, _SPAN).select(
-        *DOCUMENT, (F.col("first") - shared_words(0)).alias("first"), (F.col("end") + shared_words(1)).alias("end"), "source"
+    return (
+        lookup(runs, of_sources, "source")
+        .join(flanks, _SPAN)
+        .withColumn("shared", F.expr(f"CASE {cases} WHEN true THEN {rule.flank_words} END"))
+        .selectExpr(*DOCUMENT, "first - (1 - side) * shared AS first", "end + side * shared AS end", "sources")
     )
 
 
@@ -239,9 +244,13 @@ def _contents(docs: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame
                 padded = np.pad(words.hashes[start:stop], rule.flank_words)
                 for span in wanted:
                     if span["flanks_only"]:
-                        hashes = padded[rule.flank_words + np.append(span["first"] - 1 - outwards, span["end"] + outwards)]
+                        hashes = padded[
+                            rule.flank_words + np.append(span["first"] - 1 - outwards, span["end"] + outwards)
+                        ]
                     else:
-                        hashes = np.unique(shingles[start + span["first"] : start + span["end"] - rule.shingle_words + 1])
+                        hashes = np.unique(
+                            shingles[start + span["first"] : start + span["end"] - rule.shingle_words + 1]
+                        )
                     contents.append(hashes.tobytes())
             owners = batch.select(DOCUMENT).take(batch["wanted"].value_parent_indices())
             columns = [*owners.columns, *batch["wanted"].flatten().flatten(), pa.array(contents, pa.binary())]
@@ -249,7 +258,8 @@ def _contents(docs: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame
 
     wanted = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "end", "flanks_only")).alias("wanted"))
     schema = "doc_key long, text_hash long, first int, end int, flanks_only boolean, content binary"
-    return join_findings(docs.select(*identity(), utf8()).dropDuplicates(DOCUMENT), wanted).mapInArrow(fetch, schema)
+    fetched = join_findings(docs.select(*identity(), utf8()), wanted).mapInArrow(fetch, schema)
+    return fetched.distinct()
 
 
 def _are_similar(probes: list[bytes], targets: list[bytes], similarity: float) -> np.ndarray:
@@ -284,7 +294,9 @@ def _cut_out(text: Column, spans: Column) -> Column:
                 merged.append([first, end])
             merged[-1][1] = max(merged[-1][1], end)
         old = text.decode(errors="replace")
-        cuts = [_with_trailing_marks(old, int(starts[first]), int(ends[end - 1]), starts[end:]) for first, end in merged]
+        cuts = [
+            _with_trailing_marks(old, int(starts[first]), int(ends[end - 1]), starts[end:]) for first, end in merged
+        ]
         bounds = [0, *itertools.chain.from_iterable(cuts), len(old)]
         kept = "".join(old[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
         return {"text": kept, "spans": cuts, "words": sum(end - first for first, end in merged)}
