@@ -1,6 +1,8 @@
 """Small stores whose figures were worked out by hand, so that they don't rest on the SQL statements."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -287,10 +289,21 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory):
+    """The rows of every case. The jobs run side by side, because each leaves most cores idle."""
+
+    def run(name: str, folder: Path) -> list:
+        store, looked_at, _ = CASES[name]
+        return JOBS[name](spark, write_tables(folder, **store)).where(looked_at).collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in CASES}
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_case_worked_by_hand(spark, tmp_path, name):
-    store, looked_at, expected = CASES[name]
-    rows = JOBS[name](spark, write_tables(tmp_path, **store)).where(looked_at).collect()
+def test_case_worked_by_hand(results, name):
+    rows, expected = results[name].result(), CASES[name][-1]
     assert_same_rows([row[: len(expected[0])] for row in rows], expected)
 
 

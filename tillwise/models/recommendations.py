@@ -31,11 +31,9 @@ def recommend_commodities(
     # Items are numbered by popularity and evidence is never negative, so of the items that nothing speaks for, only
     # the first unowned ones can make the list. An owned item is ruled out by a weight that is null.
     popular = f"slice(array_except(sequence(0, size(items) + {top_n} - 1), items), 1, {top_n})"
-    votes = evidence.selectExpr(
-        "household_key", "array_append(nvl(votes, array()), struct(item_no, double(NULL) AS weight)) AS votes"
-    ).union(
-        sets.selectExpr("household_key", f"transform({popular}, number -> struct(number AS item_no, 0D AS weight))")
-    )
+    of_owned = "array_append(nvl(votes, array()), struct(item_no, double(NULL) AS weight)) AS votes"
+    of_popular = f"transform({popular}, number -> struct(number AS item_no, 0D AS weight)) AS votes"
+    votes = evidence.selectExpr("household_key", of_owned).union(sets.selectExpr("household_key", of_popular))
     household = Window.partitionBy("household_key")
     candidates = (
         spread(votes, "household_key")
@@ -45,15 +43,13 @@ def recommend_commodities(
         .withColumn("evidence", F.col("evidence") / F.sqrt(F.count_if("is_owned").over(household)))
         .where("NOT is_owned")
     )
-    bought_later = owned_items(lines.where(F.col("day_no") > cutoff), products).withColumn(
-        "bought_later_flag", F.lit(True)
-    )
+    bought_later = owned_items(lines.where(F.col("day_no") > cutoff), products)
     return (
         lookup(candidates, numbers, "item_no", key_counts=numbers)
         .withColumn("score", F.col("evidence") + _POPULARITY_WEIGHT * F.col("count") / max(sets.count(), 1))
         .withColumn("position", F.row_number().over(household.orderBy(F.desc("score"), "item_no")))
         .where(F.col("position") <= top_n)
-        .join(bought_later, ["household_key", "item"], "left")
+        .join(bought_later.withColumn("bought_later_flag", F.lit(True)), ["household_key", "item"], "left")
         .select("household_key", "position", "item", "score", "bought_later_flag")
         .fillna(False, ["bought_later_flag"])
     )

@@ -109,9 +109,8 @@ def find_input(spark: SparkSession, source: Source, wanted: str | Projection) ->
         if re.search(r"\.csv(\.gz)?/?$", path):
             options = {"escape": '"', "multiLine": INPUTS[name].free_text, "enforceSchema": False, "mode": "FAILFAST"}
             # A parser that skips unused columns doesn't count the fields.
-            return _as_declared(
-                spark.read.options(columnPruning=False, **options).csv(path, header=True), wanted, is_text=True
-            )
+            texts = spark.read.options(columnPruning=False, **options).csv(path, header=True)
+            return _as_declared(texts, wanted, is_text=True)
         is_stored = name in ANALYSIS_INPUTS and not path.endswith(".parquet")
         if is_stored and (stored := _stored_at(spark, path, name)).latest_version() is not None:
             return _as_declared(stored.read(), wanted)
@@ -132,9 +131,8 @@ def present_columns(table: DataFrame) -> list[str]:
 
 def _stored_at(spark: SparkSession, path: str, name: str) -> StoredTable:
     schema = INPUTS[name]
-    return StoredTable(
-        spark, path, as_ddl(schema.columns | ORIGIN_COLUMNS), [schema.upsert_key] if schema.upsert_key else []
-    )
+    key = [schema.upsert_key] if schema.upsert_key else []
+    return StoredTable(spark, path, as_ddl(schema.columns | ORIGIN_COLUMNS), key)
 
 
 def _name_of(wanted: str | Projection) -> str:
@@ -148,18 +146,16 @@ def _as_declared(raw: DataFrame, wanted: str | Projection, is_text: bool = False
     used = schema.columns if wanted.keeps_others else (*wanted.columns, "load_day")
     found = {column.lower(): f"`{column}`" for column in raw.columns}
     found = {declared: found[alias] for alias, declared in _ALIASES.items() if alias in found} | found
-    if missing := [
-        column for column in schema.columns if column in wanted.columns and column not in (*found, "load_day")
-    ]:
+    lacking = set(wanted.columns) - {*found, "load_day"}
+    if missing := [column for column in schema.columns if column in lacking]:
         raise InputError(f"Input table {name} lacks required column(s): {', '.join(missing)}")
 
     if is_text:
         found = {column: f"IF({text} IN {NULL_WORDS}, NULL, {text})" for column, text in found.items()}
         for column in found.keys() & set(schema.filled):
             found[column] = f"nvl({found[column]}, raise_error('A line of input table {name} has no {column}'))"
-    values = {
-        column: value for column, value in ({"load_day": found.get("day_no", "NULL")} | found).items() if column in used
-    }
+    available = {"load_day": found.get("day_no", "NULL")} | found
+    values = {column: value for column, value in available.items() if column in used}
     table = raw.selectExpr(
         *(f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in schema.columns.items())
     )

@@ -63,13 +63,12 @@ class StoredTable:
         """The current rows, or those that stood ``before`` a version; all, or those ``within`` a closed range."""
         segments, _ = self._segments(before)
         if within is None:
-            return self._latest_rows(segments).where("is_removed IS NULL").drop("is_removed", "segment_name")
+            return _visible(self._latest_rows(segments))
         low, high = within
-        overlapping = [
-            segment for segment in segments if None not in within and segment.low <= high and low <= segment.high
-        ]
-        rows = self._latest_rows(overlapping, f"{self.ordered_by} BETWEEN {low or 0} AND {high or 0}")
-        return rows.where("is_removed IS NULL").drop("is_removed", "segment_name")
+        if low is None:
+            return _visible(self._scan([]))
+        overlapping = [segment for segment in segments if segment.low <= high and low <= segment.high]
+        return _visible(self._latest_rows(overlapping, f"{self.ordered_by} BETWEEN {low} AND {high}"))
 
     def write(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> DataFrame:
         """Upsert or append the rows and drop the ``removed`` keys, as one version, and return the rows as written.
@@ -80,10 +79,10 @@ class StoredTable:
         is_numbered = version is not None
         if not is_numbered:
             version = max((segment.version for segment in segments), default=-1) + 1
-        removals = [] if removed is None else [removed.withColumn("is_removed", F.lit(True))]
-        added = self._write_segment(
-            stack([rows.withColumn("is_removed", F.lit(None).cast("boolean")), *removals]), version
-        )
+        rows = rows.withColumn("is_removed", F.lit(None).cast("boolean"))
+        if removed is not None:
+            rows = stack([rows, removed.withColumn("is_removed", F.lit(True))])
+        added = self._write_segment(rows, version)
         if added.rows or is_numbered or not segments:
             storage.write_text(self.spark, storage.child(self.folder, added.marker), "")
 
@@ -91,7 +90,7 @@ class StoredTable:
         has_doubled = sum(segment.rows for segment in filled) >= 2 * tidied_rows
         if self.key and added.rows and has_doubled and len(filled) >= self.min_folders_to_tidy:
             self._tidy(filled, version)
-        return self._scan([added]).where("is_removed IS NULL").drop("is_removed", "segment_name")
+        return _visible(self._scan([added]))
 
     def _tidy(self, segments: list[_Segment], version: int) -> None:
         latest = self._latest_rows(segments)
@@ -112,9 +111,8 @@ class StoredTable:
         rows = rows.selectExpr(*declared)
         (rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows).write.parquet(path)
         ends = (f"nvl({end}({self.ordered_by or 0}), 0)" for end in ("min", "max"))
-        return _Segment(
-            name, version, *self.spark.read.schema(rows.schema).parquet(path).selectExpr("count(*)", *ends).first()
-        )
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        return _Segment(name, version, *written.selectExpr("count(*)", *ends).first())
 
     def _latest_rows(self, segments: list[_Segment], condition: str = "true") -> DataFrame:
         """The rows, removals included, of each key's latest version in the segments."""
@@ -127,20 +125,15 @@ class StoredTable:
             self._scan(segments[1:]).where(condition).groupBy(*self.key).agg(F.max(version).alias("latest_version"))
         )
         rows = lookup(self._scan(segments).where(condition), changed, self.key, "left")
-        return rows.where(
-            F.isnull("latest_version") | (version == F.col("latest_version"))
-        ).select(*self._scan([]).columns)
+        return rows.where(F.coalesce("latest_version", version) == version).select(*self._scan([]).columns)
 
     def _scan(self, segments: list[_Segment]) -> DataFrame:
         schema = f"{self.schema}, is_removed boolean"
         if not segments:
             return self.spark.createDataFrame([], f"{schema}, segment_name string").limit(0)
-        rows = self.spark.read.schema(schema).parquet(
-            *(storage.child(self.folder, segment.name) for segment in segments)
-        )
-        return rows.withColumn(
-            "segment_name", F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-        )
+        paths = [storage.child(self.folder, segment.name) for segment in segments]
+        folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("segment_name", F.expr(folder_name))
 
     def _segments(self, before: int | None = None) -> tuple[list[_Segment], int]:
         """The segments that make up the table, and the rows that were left when it was last tidied."""
@@ -156,3 +149,7 @@ class StoredTable:
             kept = [_Segment.parse(marker) for marker in listing.split()]
             added = {version: marker for version, marker in added.items() if version > max(listings)}
         return [*kept, *map(_Segment.parse, added.values())], sum(segment.rows for segment in kept)
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("is_removed IS NULL").drop("is_removed", "segment_name")
