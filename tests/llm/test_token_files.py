@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, prose, token_ids
 from tillwise.llm.jobs import END_ID, TOKENIZER
 from tillwise.llm.token_files import ids_crc32, read_token_files, write_token_files
 from tillwise.llm.tokens import Encoder, as_lists, tokenizer_file
-from tillwise.operators.joins import stack
 
 _TRICKY = [
     "'s", "'", ".", ",", "!?", " ", "\n", "\x1c", "\xa0", "̌", "J", "İ", "ß", "Σ", "é", "word", "7", "<|endoftext|>"
@@ -60,7 +60,8 @@ def test_round_trip_keeps_every_id_in_document_order(shuffling_spark, tmp_path):
 
 @pytest.mark.parametrize("ranges, files", [([(20, 30), (0, 10), (10, 20)], 3), ([(0, 20), (10, 30), (5, 6)], 1)])
 def test_partitions_become_shards_only_if_their_ids_do_not_interleave(spark, tmp_path, ranges, files):
-    docs = stack(spark.range(*ends, numPartitions=1).selectExpr("id AS doc_id", "'word' AS text") for ends in ranges)
+    ids = F.array(*(F.lit(list(range(*ends))) for ends in ranges))[F.col("id").cast("int")]
+    docs = spark.range(0, 3, numPartitions=3).select(F.explode(ids).alias("doc_id"), F.lit("word").alias("text"))
     write_token_files(docs, str(tmp_path), tokenizer_file(TOKENIZER), END_ID)
     stored = read_token_files(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
     assert [row.start for row in stored] == list(range(0, 2 * len(stored), 2))

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwise.llm.buckets import shared_buckets, verified_components
-from tillwise.llm.corpus import DOCUMENT, annotate, doc_id_of, identity, join_findings, slices, small_batches, stored, utf8
+from tillwise.llm.corpus import (
+    DOCUMENT,
+    annotate,
+    doc_id_of,
+    identity,
+    join_findings,
+    slices,
+    small_batches,
+    stored,
+    utf8,
+)
 from tillwise.llm.words import Words, WordSplitter, mix
 from tillwise.operators.joins import lookup, stack
 
