@@ -171,7 +171,7 @@ def test_a_batch_opens_no_more_rows_when_the_history_is_ten_times_as_long(spark,
                 "transaction_data": [line(key, 10 * day + key, day) for key in range(10) for day in days],
                 "coupon_redempt": [redemption(key, day) for key in range(10) for day in days if key < 5 or day > -50],
             }
-            job.catch_up(*(deliver(spark, folder, table, arrivals[table]) for table in feeds))
+            job.start(*(deliver(spark, folder, table, arrivals[table]) for table in feeds)).awaitTermination()
         return sum(segment.rows for segment in opened)
 
     assert rows_opened(3000) == rows_opened(300)
