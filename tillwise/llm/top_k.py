@@ -34,9 +34,9 @@ def top_k_inner_products(
     Both inputs have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a query with fewer than
     ``k`` candidates gets them all.
 
-    Blocks of queries are scored against blocks of candidates, and only histograms leave a task. Each round adds up a
+    Blocks of queries are scored against blocks of candidates, and only histograms leave a task. Each pass adds up a
     query's histograms, finds the bin with its k-th candidate and narrows the next histogram to that bin. Once that is
-    a single score, the rounds go on over the ids that tie on it. A query is settled when its bin has at most
+    a single score, the passes go on over the ids that tie on it. A query is settled when its bin has at most
     ``spare_rows`` more than it needs, so the last pass keeps and ranks few rows however many tie.
 
     A row takes no part if its id, its vector or a component is null. A shorter vector is padded with zeros, and a score

@@ -146,7 +146,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
 
 
 def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataFrame:
-    """The offsets on the chains from ``starts``. Each round doubles both what is reached and how far a link leads."""
+    """The offsets on the chains from ``starts``. Each pass doubles both what is reached and how far a link leads."""
     place = ["file", "offset"]
     landings = links.selectExpr("file", "target AS offset").union(starts).distinct()
     reached, links = starts, links.join(landings, place, "left_semi")
