@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,26 @@ def test_a_run_of_lines_is_found_at_any_shift_and_its_first_copy_stays(shuffling
         assert not set(new) & set(shared[6:-6])
 
 
+def test_paragraphs_set_apart_by_blank_lines_are_cut_like_adjacent_ones(spark):
+    def spaced(text: list[str]) -> list[str]:
+        return [line for filled in text for line in (filled, "")]
+
+    texts = [lines(("before", key), 2) + lines("shared", 20) + lines(("after", key), 2) for key in range(3)]
+    texts.append(texts[0])
+    kept = cleaned(spark, texts)
+    assert kept[-1] == [] and len(kept[1]) < 12
+    assert cleaned(spark, list(map(spaced, texts))) == list(map(spaced, kept))
+
+
+def test_no_line_vanishes_from_the_corpus_where_chunks_overlap(spark):
+    dice = random.Random(3)
+    stock = ["", " ", *lines("stock", 4)]
+    texts = [dice.choices([*stock, *lines(key, 2)], k=dice.randint(2, 40)) for key in range(60)]
+    kept = cleaned(spark, texts)
+    assert sum(map(len, kept)) < sum(map(len, texts))
+    assert {line for text in kept for line in text} == {line for text in texts for line in text}
+
+
 def test_single_lines_blank_lines_and_lines_that_differ_by_a_byte_stay(spark):
     texts = [[*lines(key, 3), "Accept cookies", "", " ", "", *lines(-key, 3)] for key in range(1, 6)]
     texts += [[line.upper() for line in texts[0]], [line + "\r" for line in texts[0]]]

@@ -18,11 +18,11 @@ def remove_repeated_chunks(
 
     Lines end at line feeds. A chunk starts at a document's first line and wherever a rolling hash over the last
     ``window_lines`` line hashes divides by ``cut_one_in``, so a run of lines is cut alike wherever it stands. It
-    reaches to the next start, and overlaps its neighbour if that is needed to span ``min_lines``. Chunks with fewer
-    than ``min_lines`` non-blank lines are never removed.
+    reaches to the next start, and overlaps its neighbour if that is needed to span ``min_lines``. Blank lines are
+    neither counted nor compared, and go with the line before them.
 
-    Hashes only find suspects. Of the chunks that are equal byte for byte, the first in order of id and line stays.
-    A full copy of a document thus loses all its chunks; a pasted run may keep a few lines at either end.
+    Hashes only find suspects. Of the chunks whose lines are equal byte for byte, the first in order of id and line
+    stays. A full copy of a document thus loses all its chunks; a pasted run may keep a few lines at either end.
 
     Null, empty and one-line texts stay as they are. Repeated rows are one document, so they don't count as each
     other's copies, and a null id comes last. Other columns pass through, except one named ``removed_lines``. An
@@ -60,29 +60,30 @@ def remove_repeated_chunks(
 
 def _chunks(docs: DataFrame, min_lines: int, window_lines: int, cut_one_in: int) -> DataFrame:
     """The ``first`` line, ``end`` line and ``digest`` of every chunk that may be removed."""
-    line_count = F.size("lines")
+    # Chunks are cut among the lines that aren't blank, and ``filled`` holds their numbers in the document.
+    line_count = F.size("filled")
 
     def starts_chunk(line: Column) -> Column:
         window = (_rotated(F.zeroifnull(F.get("hashes", line - back)), back) for back in range(window_lines))
         return (line == 0) | (F.pmod(reduce(lambda left, right: left.bitwiseXOR(right), window), cut_one_in) == 0)
 
-    def extent(start: Column, number: Column) -> Column:
-        end = F.greatest(F.coalesce(F.get("starts", number + 1), line_count), start + min_lines)
-        first = F.greatest(F.least(start, line_count - min_lines), F.lit(0))
-        return F.struct(first.alias("first"), F.least(end, line_count).alias("end"))
-
-    def is_substantial(chunk: Column) -> Column:
-        return F.size(F.filter(_lines_of(chunk), lambda line: line.rlike(r"\S"))) >= min_lines
+    def chunk(start: Column, number: Column) -> Column:
+        first = F.least(start, line_count - min_lines)
+        end = F.greatest(F.coalesce(F.get("starts", number + 1), line_count), first + min_lines)
+        return F.struct(
+            F.get("filled", first).alias("first"),
+            F.coalesce(F.get("filled", end), F.size("lines")).alias("end"),
+            F.xxhash64(F.slice("hashes", first + 1, end - first)).alias("digest"),
+        )
 
-    extents = F.filter(F.transform("starts", extent), is_substantial)
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     return (
         docs.select(*identity(), once(F.split("text", "\n")).alias("lines"))
-        .withColumn("hashes", once(F.transform("lines", lambda line: F.xxhash64(line))))
+        .withColumn("filled", once(F.filter(numbers, lambda number: _is_filled(F.get("lines", number)))))
+        .where(line_count >= min_lines)
+        .withColumn("hashes", once(F.transform("filled", lambda number: F.xxhash64(F.get("lines", number)))))
         .withColumn("starts", once(F.filter(F.sequence(F.lit(0), line_count - 1), starts_chunk)))
-        .select(
-            *DOCUMENT,
-            F.inline(F.transform(extents, lambda chunk: chunk.withField("digest", F.xxhash64(_lines_of(chunk))))),
-        )
+        .select(*DOCUMENT, F.inline(F.transform("starts", chunk)))
     )
 
 
@@ -90,12 +91,12 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
-def _lines_of(chunk: Column) -> Column:
-    return F.slice("lines", chunk.first + 1, chunk.end - chunk.first)
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
 
 
 def _content(chunk: Column) -> Column:
-    return F.array_join(_lines_of(chunk), "\n")
+    return F.array_join(F.filter(F.slice("lines", chunk.first + 1, chunk.end - chunk.first), _is_filled), "\n")
 
 
 def _lines_in_gaps(lines: Column) -> Column:
