@@ -15,7 +15,9 @@ from tillwise.llm.pii_entities import (
     ENTITIES,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
+    INITIALS,
     LETTER_GROUPS,
+    LETTER_RANGES,
     PERSON,
     TITLES,
     WORD_END,
@@ -24,7 +26,8 @@ from tillwise.llm.pii_entities import (
 from tillwise.operators.joins import lookup, stack
 
 _ENTITY = ["kind", "entity"]
-_MADE_OF_DIGITS = ("card", "phone", "ssn")
+_NUMBERS = ("card", "iban", "phone", "ssn")
+_CASELESS = ("email", "ipv6")
 # A value that collides this often has too few look-alikes, so its surrogate grows by one character.
 _DRAWS_PER_LENGTH = 4
 
@@ -32,9 +35,9 @@ _DRAWS_PER_LENGTH = 4
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row with surrogates in its ``text``, the ``pii_count`` of mentions replaced and their ``pii_kinds``.
 
-    Emails, card numbers that pass the Luhn check, social security numbers, IPv4 addresses, phone numbers, secrets and
-    names are detected. A name is a listed given name or a title followed by a surname; its parts are then also
-    replaced where they stand alone in that document.
+    Emails, card numbers that pass the Luhn check, bank account numbers, social security numbers, IP addresses, phone
+    numbers, secrets and names are detected, also within text that sets no spaces. A name is a listed given name or a
+    title, any initials, and a surname; its parts are then also replaced where they stand alone in that document.
 
     A surrogate has the kind, script, layout and gender of the original. One entity gets one surrogate throughout the
     corpus, however it is punctuated. Different entities never share one, and none is a real value of the corpus,
@@ -90,7 +93,7 @@ def _detect(docs: DataFrame) -> DataFrame:
 
 
 def _is_part_of_name(word: Column) -> Column:
-    return ~F.rtrim(word, F.lit(".")).isin(*TITLES)
+    return ~word.endswith(".") & ~word.isin(*TITLES)
 
 
 def _mentions(detected: DataFrame) -> DataFrame:
@@ -106,14 +109,14 @@ def _mentions(detected: DataFrame) -> DataFrame:
     parsing = F.when(mention.isin(*_all_given_names()), parsed(PERSON.kind, mention, F.lit("")))
     for entity in ENTITIES:
         if entity.kind == "card":
-            fails = mention.rlike(entity.whole) & (_luhn_sum(_digits(mention)) % 10 != 0)
+            fails = mention.rlike(entity.whole) & (_luhn_sum(_bare(mention)) % 10 != 0)
             parsing = parsing.when(fails, parsed(None, mention, F.lit("")))
         groups = (F.regexp_extract(mention, entity.whole, group) for group in (1, 2))
         parsing = parsing.when(mention.rlike(entity.whole), parsed(entity.kind, *groups))
     parsing = parsing.otherwise(parsed(PERSON.kind, F.lit(""), mention))
 
     kind, value = F.col("kind"), F.col("value")
-    entity = F.when(kind.isin(*_MADE_OF_DIGITS), _digits(value)).when(kind == "email", F.lower(value)).otherwise(value)
+    entity = F.when(kind.isin(*_NUMBERS), _bare(value)).when(kind.isin(*_CASELESS), F.lower(value)).otherwise(value)
     return (
         detected.select(*DOCUMENT, F.posexplode("found").alias("place", "mention"))
         .select(*DOCUMENT, "place", F.inline(F.array(parsing)))
@@ -150,18 +153,18 @@ def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
         digest = F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(draw), place, kind, entity), 256)
         return F.conv(F.substring(digest, 1, 7), 16, 10).cast("int")
 
-    def look_alike(character: Column, place: Column) -> Column:
-        group = _group_of(F.lower(character), is_hex=(kind == "secret") & entity.rlike(r"^\p{XDigit}+$"))
-        chosen = F.substr(group, chance(place) % F.length(group) + 1, F.lit(1))
-        return (
-            F.when(group.isNull(), character).when(character == F.lower(character), chosen).otherwise(F.upper(chosen))
-        )
+    def look_alike(character: Column, number: Column) -> Column:
+        is_hex = (kind == "ipv6") | ((kind == "secret") & entity.rlike(r"^\p{XDigit}+$"))
+        group = _group_of(F.lower(character), is_hex)
+        chosen = F.substr(group, number % F.length(group) + 1, F.lit(1))
+        cased = F.when(character == F.lower(character), chosen).otherwise(F.upper(chosen))
+        return F.coalesce(_from_same_range(character, number), cased, character)
 
     def octet_alike(octet: Column, place: Column) -> Column:
         low, high = (F.get(F.lit(ends), F.length(octet) - 1) for ends in ([1, 10, 100], [10, 100, 255]))
         return (chance(place) % 256 if longer_by else low + chance(place) % (high - low)).cast("string")
 
-    # What says nothing about the owner stays: a card's network, an address's top-level domain, a gendered ending.
+    # What says nothing about the owner stays: a card's network, a country, a top-level domain, a gendered ending.
     ending = (
         F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+$", 0))
         .when(kind == PERSON.kind, F.regexp_extract(entity, f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$", 0))
@@ -170,18 +173,33 @@ def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
     body = F.left(entity, F.length(entity) - F.length(ending))
     template = F.concat(body, F.repeat(F.regexp_extract(body, r"([\p{L}\d])[^\p{L}\d]*$", 1), longer_by))
     card_stem = F.concat(F.left(entity, F.lit(1)), F.substr(drawn, F.lit(3)))
+    country, account = F.left(entity, F.lit(2)), F.substr(drawn, F.lit(5))
     surrogate = (
         F.when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), octet_alike), "."))
         .when(kind == "card", F.concat(card_stem, F.pmod(-_luhn_sum(F.concat(card_stem, F.lit("0"))), 10)))
+        .when(kind == "iban", F.concat(country, _iban_check_digits(country, account), account))
         .otherwise(F.concat(drawn, ending))
     )
-    scrambled = F.array_join(F.transform(F.split(template, ""), look_alike), "")
-    return entities.withColumn("drawn", scrambled).select(*_ENTITY, surrogate.alias("surrogate"))
+    chances = F.transform("characters", lambda _, place: chance(place))
+    return (
+        entities.withColumn("characters", once(F.split(template, "")))
+        .withColumn("drawn", F.array_join(F.zip_with("characters", chances, look_alike), ""))
+        .select(*_ENTITY, surrogate.alias("surrogate"))
+    )
+
+
+def _from_same_range(letter: Column, number: Column) -> Column:
+    """The letter that a number picks from the same one of the ``LETTER_RANGES``; null outside them."""
+    code = F.ascii(letter)
+    ends = F.coalesce(*(F.when(code.between(*own), F.lit(list(own))) for own in LETTER_RANGES.values()))
+    picked = ends[0] + number % (ends[1] - ends[0] + 1)
+    return F.decode(F.unhex(F.lpad(F.hex(picked), 4, "0")), "UTF-16BE")
 
 
 def _group_of(character: Column, is_hex: Column) -> Column:
     """The characters that can stand in for a lower-case one; null for punctuation."""
-    group = F.when(F.lit(string.digits).contains(character), string.digits).when(is_hex, "abcdef")
+    group = F.when(F.lit(string.digits).contains(character), string.digits)
+    group = group.when(is_hex & character.between("a", "f"), "abcdef")
     group = reduce(lambda cases, letters: cases.when(F.lit(letters).contains(character), letters), LETTER_GROUPS, group)
     return group.when(character.rlike(r"\p{L}"), string.ascii_lowercase)
 
@@ -193,16 +211,20 @@ def _replacement(secret: str) -> Column:
     renamed = F.transform(F.split("lead", " "), lambda word: F.coalesce(F.try_element_at(swapped, word), word))
     lead = F.when(F.col("kind") == PERSON.kind, F.array_join(renamed, " ")).otherwise(F.col("lead"))
     laid_out = F.zip_with(
-        F.split("value", r"\d"), F.split("surrogate", ""), lambda gap, digit: F.concat_ws("", gap, digit)
+        F.split("value", r"[A-Z\d]"), F.split("surrogate", ""), lambda gap, digit: F.concat_ws("", gap, digit)
+    )
+    value = (
+        F.when(F.col("kind").isin(*_NUMBERS), F.array_join(laid_out, ""))
+        .when(F.col("kind").isin(*_CASELESS) & (F.col("value") == F.upper("value")), F.upper("surrogate"))
+        .otherwise(F.col("surrogate"))
     )
-    value = F.when(F.col("kind").isin(*_MADE_OF_DIGITS), F.array_join(laid_out, "")).otherwise(F.col("surrogate"))
     return F.concat_ws("", lead, value)
 
 
 def _given_name_swaps(secret: str) -> dict[str, str]:
-    """Each given name's successor in a keyed cycle through its list, so no name stays and no two merge."""
+    """Each given name's or initial's successor in a keyed cycle through its list, so none stays and no two merge."""
     swaps = {}
-    for names in GIVEN_NAMES.values():
+    for names in (*GIVEN_NAMES.values(), INITIALS):
         cycle = sorted(names.split(), key=lambda name: hashlib.sha256((secret + name).encode()).digest())
         swaps |= dict(zip(cycle, cycle[1:] + cycle[:1]))
     return swaps
@@ -212,8 +234,16 @@ def _all_given_names() -> list[str]:
     return " ".join(GIVEN_NAMES.values()).split()
 
 
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"\D", "")
+def _bare(number: Column) -> Column:
+    return F.regexp_replace(number, r"[^A-Z\d]", "")
+
+
+def _iban_check_digits(country: Column, account: Column) -> Column:
+    def extended(remainder: Column, character: Column) -> Column:
+        return (remainder * F.when(character <= "9", 10).otherwise(100) + F.conv(character, 36, 10).cast("int")) % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), extended)
+    return F.format_string("%02d", 98 - remainder)
 
 
 def _luhn_sum(digits: Column) -> Column:

@@ -1,5 +1,6 @@
 """The kinds of personal data that are detected, and the names and alphabets that surrogates are made of."""
 
+import string
 from dataclasses import dataclass
 
 # Common given names, by script and gender. A name is replaced by another from its own list.
@@ -13,26 +14,73 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Άννα Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
+INITIALS = " ".join(f"{letter}." for letter in string.ascii_uppercase)
 # Forms of address that announce a surname.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
 # Surname endings that show gender, which a surrogate keeps.
 GENDERED_ENDINGS = ("ová", "ova", "ov", "ska", "ski", "ова", "ов", "ева", "ев", "ина", "ин", "ская", "ский", "ος", "ου")
-# A character is replaced by one from its own group; any other letter by a Latin one.
+# A letter is replaced by one from its own group or range; any other by a Latin one.
 LETTER_GROUPS = (
     "aeiou",
     "bcdfghjklmnpqrstvwxyz",
+    "àáâäèéêëìíîïòóôöùúûü",
     "аеёиоуыэюя",
     "бвгджзйклмнпрстфхцчшщъь",
     "αάεέηήιίοόυύωώ",
     "βγδζθκλμνξπρσςτφχψ",
 )
+# The first and last code point of the letters of scripts without case.
+LETTER_RANGES = {
+    "Hebrew": (0x05D0, 0x05EA),
+    "Arabic, hamza to ghain": (0x0621, 0x063A),
+    "Arabic, feh to yeh": (0x0641, 0x064A),
+    "Devanagari vowels": (0x0905, 0x0914),
+    "Devanagari consonants": (0x0915, 0x0939),
+    "Thai consonants": (0x0E01, 0x0E2E),
+    "Thai following vowels": (0x0E32, 0x0E33),
+    "Thai leading vowels": (0x0E40, 0x0E44),
+    "Hiragana": (0x3041, 0x3096),
+    "Katakana": (0x30A1, 0x30FA),
+    "Han": (0x4E00, 0x9FA5),
+    "Hangul": (0xAC00, 0xD7A3),
+}
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
 
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_TITLE = "|".join(TITLES)
 _SURNAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NO_MORE_DIGITS = r"(?![-.]\d)"
-WORD_START = r"(?<![\p{L}\p{N}])"
-WORD_END = r"(?![\p{L}\p{N}])"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+# Thai, Chinese, Japanese and Korean set no space beside a number or an address, so their letters end a word.
+_UNSPACED = r"฀-๿々ぁ-ヿ㐀-鿿가-힣"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_MAILBOX = rf"(?:[-._%+\p{{IsDevanagari}}{_IN_WORD}]{{1,64}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+)"
+_HOST = rf"(?:[-\p{{IsDevanagari}}{_IN_WORD}]{{1,63}}+|[{_UNSPACED}]{{1,63}}+)"
+_TOP_LEVEL = rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}+|[{_UNSPACED}]{{2}})"
+WORD_START = f"(?<!{_IN_WORD})"
+WORD_END = f"(?!{_IN_WORD})"
 
 
 @dataclass(frozen=True)
@@ -53,14 +101,20 @@ PERSON = Entity(
     "person",
     _SURNAME,
     # The look ahead spares most capitalized words the list of names.
-    lead=rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?:{_GIVEN_NAME}) ){{1,3}}",
+    lead=rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{_TITLE})\.? |(?:{_GIVEN_NAME}) ){{1,3}}(?:[A-Z]\. ){{0,2}}",
 )
 # Where several match at one place, the first wins.
 ENTITIES = (
-    Entity("email", r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
+    Entity("email", rf"{_MAILBOX}@(?:{_HOST}\.){{1,8}}{_TOP_LEVEL}"),
+    Entity("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"),
     Entity("card", rf"[2-6](?:\d{{12,18}}|\d{{3}}(?:[ -]\d{{4}}){{3}}|\d{{3}}[ -]\d{{6}}[ -]\d{{5}}){_NO_MORE_DIGITS}"),
     Entity("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_NO_MORE_DIGITS}"),
     Entity("ip", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}{_NO_MORE_DIGITS}"),
+    Entity(
+        "ipv6",
+        rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+        lead=r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)",
+    ),
     Entity("phone", rf"(?:\(\d{{3}}\) ?|\d{{3}}[-. ])\d{{3}}[-.]\d{{4}}{_NO_MORE_DIGITS}", lead=r"(?:\+?1[-. ]?)?"),
     Entity("phone", r"\(?\d(?:[-. ()]{0,2}\d){6,12}", lead=r"\+(?:[17]|\d{3}(?=[-. ])|\d\d)[-. ]?"),
     Entity("secret", r"[A-Za-z0-9]{16,128}+", lead=r"(?:AKIA|ASIA|gh[pousr]_|[sp]k_(?:live|test)_)"),
