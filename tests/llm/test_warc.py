@@ -68,6 +68,33 @@ def test_a_damaged_archive_is_reported_not_shortened(spark, tmp_path):
         read_archives(spark, str(tmp_path), range_bytes=len(record)).collect()
 
 
+def test_a_field_may_continue_on_an_indented_line(spark, tmp_path):
+    folded = b"WARC-Target-URI:\r\n http://example.com/a\r\nNote: one\r\n\ttwo\r\nWARC-Type"
+    (tmp_path / "crawl.warc").write_bytes(resource(b"x").replace(b"WARC-Type", folded))
+    (row,) = read_archives(spark, str(tmp_path)).collect()
+    assert (row.url, row.record_type, row.payload) == ("http://example.com/a", "resource", b"x")
+
+
+def test_a_range_that_inflates_to_several_batches_is_read_whole(spark, tmp_path):
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(resource(bytes(2**22))) * 9)
+    assert read_archives(spark, str(tmp_path)).select("payload_bytes").collect() == [(2**22,)] * 9
+
+
+def test_a_folder_that_lacks_archives_is_refused(spark, tmp_path):
+    rows = pages(spark, [(key, None, f"page {key}") for key in range(20)])
+    write_archives(rows, str(tmp_path))
+    (tmp_path / "part-000001.warc.gz").write_bytes(b"")
+    with pytest.raises(FileNotFoundError, match="has lost part-000001.warc.gz"):
+        read_archives(spark, str(tmp_path))
+
+
+def test_a_folder_whose_writer_was_stopped_is_refused(spark, tmp_path):
+    (tmp_path / "_manifest" / "_temporary").mkdir(parents=True)
+    (tmp_path / "part-000000.warc").write_bytes(resource(b"x"))
+    with pytest.raises(FileNotFoundError, match="not all written"):
+        read_archives(spark, str(tmp_path))
+
+
 def test_an_empty_table_reads_back_empty_and_the_folder_is_not_reused(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == []

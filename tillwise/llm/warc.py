@@ -31,10 +31,13 @@ from tillwise.llm.warc_records import (
     skip_record,
 )
 from tillwise.operators.joins import lookup
-from tillwise.sources.storage import child, full_uri, list_names
+from tillwise.sources.storage import child, exists, full_uri, is_complete, list_names, marked_writer
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_MANIFEST = "_manifest"
+_MANIFEST_SCHEMA = "file string, records long"
 _PAGES_AT_ONCE = 256
+_PAYLOAD_BYTES_AT_ONCE = 2**24
 _RANGES_PER_TASK = 64
 _READ_BUFFER_BYTES = 2**20
 _LINKS = pa.schema({"file": pa.string(), "offset": pa.int64(), "target": pa.int64()})
@@ -101,7 +104,7 @@ def write_archives(
     planned = lookup(digested, originals.drop("count"), "digest", "left", key_counts=originals).selectExpr(
         "page_id", "url", "html", "digest", "IF(page_id != original, original, NULL) AS refers_to"
     )
-    planned.mapInArrow(write_archive, "file string, records long").write.parquet(child(folder, "_manifest"))
+    marked_writer(planned.mapInArrow(write_archive, _MANIFEST_SCHEMA)).parquet(child(folder, _MANIFEST))
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) -> DataFrame:
@@ -113,7 +116,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
 
     A task can't tell whether the magic bytes in its range start a record or lie inside a payload, so it notes for
     every candidate where the chain of successors leaves the range. Pointer jumping then keeps only what can be
-    reached from the start of the file. A damaged or cut-off archive raises an error that names the place.
+    reached from the start of the file. A damaged or cut-off archive raises an error that names the place. So does a
+    folder that ``write_archives`` didn't finish, or that has lost one of its archives.
     """
     uri = full_uri(spark, folder)
 
@@ -125,10 +129,11 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_records(uri, **part)), _RECORDS)
+                yield from _in_batches(_records(uri, **part))
 
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     files = listing.selectExpr("substring_index(path, '/', -1) AS file", "length AS file_bytes").where("file_bytes > 0")
+    _check_manifest(folder, files)
     range_count = F.ceil(F.col("file_bytes") / range_bytes)
     all_ranges, most_ranges = files.agg(F.zeroifnull(F.sum(range_count)), F.max(range_count)).first()
     tasks = max(all_ranges // _RANGES_PER_TASK, min(all_ranges, 2 * spark.sparkContext.defaultParallelism), 1)
@@ -145,6 +150,18 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
     )
 
 
+def _check_manifest(folder: str, files: DataFrame) -> None:
+    """Refuse a folder with fewer archives than its writer meant it to have. Other tools leave no manifest to go by."""
+    spark, manifest = files.sparkSession, child(folder, _MANIFEST)
+    if not exists(spark, manifest):
+        return
+    if not is_complete(spark, manifest):
+        raise FileNotFoundError(f"The archives in {folder} were not all written.")
+    written = spark.read.schema(_MANIFEST_SCHEMA).parquet(child(manifest, "*.parquet")).where("records > 0")
+    if lost := written.join(files, "file", "left_anti").first():
+        raise FileNotFoundError(f"{folder} has lost {lost.file}.")
+
+
 def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataFrame:
     """The offsets on the chains from ``starts``. Each pass doubles both what is reached and how far a link leads."""
     place = ["file", "offset"]
@@ -185,6 +202,19 @@ def _records(uri: str, file: str, start: int, end: int) -> Iterator[dict]:
             yield {"file": file, "offset": offset, **_describe(fields, block)}
 
 
+def _in_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Batches of a bounded size, since a compressed range can hold a thousand times its own bytes."""
+    batch, held = [], 0
+    for record in records:
+        batch.append(record)
+        held += len(record.get("payload", b""))
+        if held >= _PAYLOAD_BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+            batch, held = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+
+
 def _describe(fields: dict[str, str], block: bytes) -> dict:
     http_header, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):

@@ -64,14 +64,19 @@ def _inflate_member(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _read_header(stream: BinaryIO) -> tuple[dict[str, str], int]:
+    """The fields and the length of the block. An indented line continues the field before it."""
     if stream.readline(len(PLAIN_MAGIC) + 3) not in (b"WARC/1.0\r\n", b"WARC/1.1\r\n"):
         raise BrokenRecord("there is no version line")
-    fields = {}
-    while (line := stream.readline(_LONGEST_HEADER_LINE)) != b"\r\n":
-        name, colon, value = line.decode(errors="replace").partition(":")
+    fields, name = {}, None
+    while (line := stream.readline(_LONGEST_HEADER_LINE).decode(errors="replace")) != "\r\n":
+        if name and line.startswith((" ", "\t")):
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+            continue
+        name, colon, value = line.partition(":")
         if not colon:
             raise BrokenRecord("a header line has no field")
-        fields[name.lower()] = value.strip()
+        name = name.lower()
+        fields[name] = value.strip()
     length = fields.get("content-length", "")
     if not length.isdecimal() or len(length) > 18:
         raise BrokenRecord("there is no valid Content-Length")
