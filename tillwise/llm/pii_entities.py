@@ -75,9 +75,12 @@ _IBAN = "|".join(
 )
 # Thai, Chinese, Japanese and Korean set no space beside a number or an address, so their letters end a word.
 _UNSPACED = r"฀-๿々ぁ-ヿ㐀-鿿가-힣"
-_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
-_MAILBOX = rf"(?:[-._%+\p{{IsDevanagari}}{_IN_WORD}]{{1,64}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+)"
-_HOST = rf"(?:[-\p{{IsDevanagari}}{_IN_WORD}]{{1,63}}+|[{_UNSPACED}]{{1,63}}+)"
+# ASCII is listed first, which spares most characters the look-up of their Unicode category.
+_IN_WORD = rf"[a-zA-Z\d[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]"
+# Devanagari's vowel signs are marks, not letters.
+_IN_ADDRESS = rf"{_IN_WORD}ऀ-ॣ\-"
+_MAILBOX = rf"(?:[{_IN_ADDRESS}._%+]{{1,64}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+)"
+_HOST = rf"(?:[{_IN_ADDRESS}]{{1,63}}+|[{_UNSPACED}]{{1,63}}+)"
 _TOP_LEVEL = rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}+|[{_UNSPACED}]{{2}})"
 WORD_START = f"(?<!{_IN_WORD})"
 WORD_END = f"(?!{_IN_WORD})"
