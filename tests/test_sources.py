@@ -126,15 +126,16 @@ def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):
 def test_a_stored_table_never_copies_its_unchanged_rows(spark, tmp_path, key):
     table = StoredTable(spark, str(tmp_path), "id bigint, batch int", key)
     table.write(spark.range(0, 50, numPartitions=1).withColumn("batch", F.lit(0)))
-    for batch in range(1, 36):
+    for batch in range(1, 101):
         table.write(
             spark.range(0, 10, numPartitions=1).selectExpr(f"IF(id = 0, -{batch}, id) AS id", f"{batch} AS batch")
         )
-    written = [pq.read_table(folder) for folder in tmp_path.glob("v*")]
-    assert sum(rows["batch"].to_pylist().count(0) for rows in written) == 50
-    assert sum(map(len, written)) <= 400 + 35 * bool(key)
-    assert table.read().count() == (85 if key else 400)
-    assert not key or len(table.read().inputFiles()) < 18
+        if batch in (35, 100):
+            written = [pq.read_table(folder) for folder in tmp_path.glob("v*")]
+            assert sum(rows["batch"].to_pylist().count(0) for rows in written) == 50
+            assert sum(map(len, written)) <= 50 + 10 * batch + batch * bool(key)
+            assert table.read().count() == 50 + (batch if key else 10 * batch)
+            assert not key or len(table.read().inputFiles()) < batch / 2
 
 
 def test_removed_keys_stay_removed_when_their_folder_is_retired(spark, tmp_path):
