@@ -153,6 +153,28 @@ def test_recommendations_are_new_to_the_household_and_get_bought(spark, sample_d
     assert result["bought_later_flag"].sum() >= 1.05 * popular_hits
 
 
+def test_recommendations_add_up_every_positive_link(shuffling_spark, tmp_path):
+    owns = np.random.default_rng(3).random((40, 300)) < 0.4
+    owns[0] = np.arange(300) > 2
+    history = [line(household, household, 1, item) for household, item in np.argwhere(owns).tolist()]
+    folder = write_tables(
+        tmp_path,
+        transaction_data=[*history, line(0, 0, 91)],
+        product=[(key, "PANTRY", str(key)) for key in range(300)],
+    )
+    together, buyers = owns.T.astype(float) @ owns * (1 - np.eye(300)), owns.sum(axis=0)
+    pairs = together.sum(axis=1)
+    weights = np.maximum(together - np.outer(pairs, pairs) / pairs.sum(), 0) / (buyers[:, None] + 10)
+    scores = owns @ weights / np.sqrt(owns.sum(axis=1))[:, None] + 0.4 * buyers / len(owns)
+    assert np.count_nonzero(weights, axis=1).min() > 100
+
+    result = predictions.commodity_recommendations(shuffling_spark, folder).toPandas().sort_values("position")
+    for household, (own, expected) in enumerate(zip(owns, scores)):
+        offered = result[result["household_key"] == household]
+        assert offered["score"].tolist() == pytest.approx(sorted(expected[~own], reverse=True)[:10])
+        assert offered["score"].tolist() == pytest.approx(expected[offered["item"].astype(int)])
+
+
 def test_a_household_in_the_tail_of_a_large_catalogue_gets_its_items_companion(spark, tmp_path):
     common = [line(key, key, 1, (5 * key + step) % 4996) for key in range(8000) for step in range(5)]
     rare = [line(-key, 0, 1, 4996 + 2 * (key % 2) + step) for key in range(3, 9) for step in range(2)]

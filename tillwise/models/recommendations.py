@@ -1,53 +1,40 @@
 """Recommend commodities by sparse item-to-item scores, which are rows of a table however many items there are.
 
 An item's score for a household is its popularity plus what the household's own items say for it. An item speaks for
-its neighbours: those that its buyers also buy more often than their appetite for variety alone would explain.
+all its neighbours: those that its buyers also buy more often than their appetite for variety alone would explain.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.models.tastes import item_numbers, item_sets, owned_items
 from tillwise.operators.joins import lookup, spread
 from tillwise.operators.pairs import co_occurrences
+from tillwise.session import shuffle_partitions
 from tillwise.sources.storage import materialize
 
-NEIGHBOURS = 50
 _POPULARITY_WEIGHT = 0.4
 # An item's evidence is damped as if it had this many more buyers, who bought nothing else.
 _DAMPING_BUYERS = 10
+# The size of a tile decides how the work is dealt out, never the result.
+_TILE_HOUSEHOLDS = 4096
+_TILE_CANDIDATES = 256
 
 
-def recommend_commodities(
-    lines: DataFrame, products: DataFrame, cutoff: int, top_n: int = 10, neighbours: int = NEIGHBOURS
-) -> DataFrame:
+def recommend_commodities(lines: DataFrame, products: DataFrame, cutoff: int, top_n: int = 10) -> DataFrame:
     """Each household's best ``top_n`` unbought items by its purchases up to ``cutoff``, and which it bought later."""
     history = materialize(owned_items(lines.where(F.col("day_no") <= cutoff), products))
     numbers = item_numbers(history)
-    sets = materialize(item_sets(history, numbers))
-    owned = sets.select("household_key", F.explode("items").alias("item_no"))
-    evidence = lookup(owned, _neighbours(owned, numbers, neighbours), "item_no", "left", key_counts=numbers)
-
-    # Items are numbered by popularity and evidence is never negative, so of the items that nothing speaks for, only
-    # the first unowned ones can make the list. An owned item is ruled out by a weight that is null.
-    popular = f"slice(array_except(sequence(0, size(items) + {top_n} - 1), items), 1, {top_n})"
-    of_owned = "array_append(nvl(votes, array()), struct(item_no, double(NULL) AS weight)) AS votes"
-    of_popular = f"transform({popular}, number -> struct(number AS item_no, 0D AS weight)) AS votes"
-    votes = evidence.selectExpr("household_key", of_owned).union(sets.selectExpr("household_key", of_popular))
-    household = Window.partitionBy("household_key")
-    candidates = (
-        spread(votes, "household_key")
-        .select("household_key", F.inline("votes"))
-        .groupBy("household_key", "item_no")
-        .agg(F.round(F.sum("weight"), 9).alias("evidence"), F.bool_or(F.isnull("weight")).alias("is_owned"))
-        .withColumn("evidence", F.col("evidence") / F.sqrt(F.count_if("is_owned").over(household)))
-        .where("NOT is_owned")
-    )
+    finalists = _finalists(materialize(item_sets(history, numbers)), numbers, top_n)
+    best_first = Window.partitionBy("household_key").orderBy(F.desc("score"), "item_no")
     bought_later = owned_items(lines.where(F.col("day_no") > cutoff), products)
     return (
-        lookup(candidates, numbers, "item_no", key_counts=numbers)
-        .withColumn("score", F.col("evidence") + _POPULARITY_WEIGHT * F.col("count") / max(sets.count(), 1))
-        .withColumn("position", F.row_number().over(household.orderBy(F.desc("score"), "item_no")))
+        lookup(finalists, numbers, "item_no", key_counts=numbers)
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top_n)
         .join(bought_later.withColumn("bought_later_flag", F.lit(True)), ["household_key", "item"], "left")
         .select("household_key", "position", "item", "score", "bought_later_flag")
@@ -55,8 +42,57 @@ def recommend_commodities(
     )
 
 
-def _neighbours(owned: DataFrame, numbers: DataFrame, neighbours: int) -> DataFrame:
-    """Each item's ``votes``: its strongest neighbours, each with the share of its buyers who buy that beyond chance."""
+def _finalists(sets: DataFrame, numbers: DataFrame, top_n: int) -> DataFrame:
+    """Each household's best ``top_n`` in every block of candidates, which include its best overall, with a ``score``.
+
+    A tile is a group of households and a block of candidates. Its task adds up all links between the two, so the
+    votes of single items for single households are never rows.
+    """
+    households = max(sets.count(), 1)
+    blocks = max(math.ceil(numbers.count() / _TILE_CANDIDATES), 1)
+    groups = math.ceil(max(households / _TILE_HOUSEHOLDS, shuffle_partitions(sets.sparkSession) / blocks))
+    # Popularity travels as the votes of an item that is numbered before all others.
+    popularity = numbers.select(F.lit(-1), "item_no", _POPULARITY_WEIGHT * F.col("count") / households)
+    votes = (
+        _links(sets.select("household_key", F.explode("items")), numbers)
+        .union(popularity)
+        .groupBy("item_no", F.expr(f"int(neighbour div {_TILE_CANDIDATES}) AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(neighbour, weight))) AS votes"))
+        .selectExpr("block", "item_no", "votes.neighbour AS neighbours", "votes.weight AS weights")
+    )
+
+    def score(members: pa.Table, votes: pa.Table) -> pa.Table:
+        votes, items = votes.sort_by("item_no"), members["items"].combine_chunks()
+        candidates, popularity = (votes[name][0].values.to_numpy() for name in ("neighbours", "weights"))
+        by_item = np.argsort(items.flatten().to_numpy())
+        owned, owners = (column.to_numpy()[by_item] for column in (items.flatten(), items.value_parent_indices()))
+        firsts, ends = (np.searchsorted(owned, votes["item_no"].to_numpy(), side) for side in ("left", "right"))
+
+        evidence = np.zeros((len(members), len(candidates)))
+        for row in np.flatnonzero(firsts < ends):
+            weights = np.zeros(len(candidates))
+            weights[votes["neighbours"][row].values.to_numpy() - candidates[0]] = votes["weights"][row].values
+            evidence[owners[firsts[row] : ends[row]]] += weights
+        scores = evidence.round(9) / np.sqrt(items.value_lengths().to_numpy())[:, None] + popularity
+        in_block = (owned >= candidates[0]) & (owned <= candidates[-1])
+        scores[owners[in_block], owned[in_block] - candidates[0]] = -np.inf
+
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :top_n]
+        rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        keys, columns = members["household_key"].take(rows), best[rows, places]
+        return pa.table({"household_key": keys, "item_no": candidates[columns], "score": scores[rows, columns]})
+
+    tile = ("group", "block")
+    members = sets.selectExpr(
+        "*", f"pmod(hash(household_key), {groups}) AS group", f"explode(sequence(0, {blocks} - 1)) AS block"
+    )
+    copies = votes.selectExpr("*", f"explode(sequence(0, {groups} - 1)) AS group")
+    tiles = spread(members, *tile).groupBy(*tile).cogroup(spread(copies, *tile).groupBy(*tile))
+    return tiles.applyInArrow(score, "household_key long, item_no int, score double")
+
+
+def _links(owned: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each item with every ``neighbour``, whose ``weight`` is the share of its buyers who buy that beyond chance."""
     together = materialize(co_occurrences(owned)).selectExpr(
         "stack(2, first, second, second, first) AS (item_no, neighbour)", "count AS together"
     )
@@ -64,13 +100,8 @@ def _neighbours(owned: DataFrame, numbers: DataFrame, neighbours: int) -> DataFr
     all_pairs = margins.agg(F.sum("pairs")).first()[0] or 1
     of_neighbours = margins.selectExpr("item_no AS neighbour", f"pairs / {all_pairs} AS chance", "count")
     weighed = lookup(together, of_neighbours.drop("count"), "neighbour", key_counts=of_neighbours)
-    strongest = Window.partitionBy("item_no").orderBy(F.desc("weight"), "neighbour")
-    return materialize(
+    return (
         lookup(weighed, margins, "item_no", key_counts=margins)
-        .withColumn("weight", F.expr(f"(together - pairs * chance) / (count + {_DAMPING_BUYERS})"))
+        .selectExpr("item_no", "neighbour", f"(together - pairs * chance) / (count + {_DAMPING_BUYERS}) AS weight")
         .where("weight > 0")
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= neighbours)
-        .groupBy("item_no")
-        .agg(F.expr("collect_list(struct(neighbour AS item_no, weight)) AS votes"))
     )
