@@ -39,6 +39,27 @@ def test_paragraph_clusters_equal_brute_force(shuffling_spark):
     assert 30 < len(set(leaders)) < 120
 
 
+def test_near_copies_go_however_their_lines_are_broken(spark):
+    """No unchanged run is as long as an excerpt, so only the bands can find the copies."""
+
+    def wrapped(text: str, width: int, line_break: str = "\n") -> str:
+        words = text.split()
+        return line_break.join(" ".join(words[first : first + width]) for first in range(0, len(words), width))
+
+    passage, before, after, long_line = prose("wrapped", 60), prose("before", 20), prose("after", 20), prose("line", 50)
+    copy = substituted(passage, 30)
+    texts = [
+        wrapped(passage, 10),
+        wrapped(copy, 7),
+        wrapped(copy, 20, "\n\n"),
+        copy,
+        f"{before}\n\n{wrapped(copy, 12)}\n\n{after}",
+        f"{long_line}\n{wrapped(copy, 1)}",
+    ]
+    expected = [texts[0], "", "", "", f"{before}\n\n\n{after}", f"{long_line}\n"]
+    assert [row.text for row in cleaned(spark, texts)] == expected
+
+
 def test_a_passage_inside_other_paragraphs_goes_to_the_word(spark):
     passages = [prose(length, length) for length in (50, 51, 64, 200)]
     hosts = [(prose(("before", key), key * 3), prose(("after", key), 200 - key)) for key in range(40)]

@@ -40,10 +40,10 @@ _EDITED = pa.struct({"text": pa.string(), "spans": _CHARACTER_SPANS, "words": pa
 class PassageRule:
     """What counts as a repeated passage.
 
-    Lines of at least ``min_words`` are paragraphs. Two are near copies if their sets of ``shingle_words``-word
-    shingles have a Jaccard similarity of at least ``similarity``; the bands find such a pair with a chance of at
-    least ``recall``. A verbatim repeat of ``min_words`` is always found, wherever it starts and ends, because it
-    holds a whole excerpt. Nothing shorter than ``excerpt_words`` is ever removed.
+    A paragraph has at least ``min_words``, in one line or in consecutive shorter ones. Two are near copies if their
+    sets of ``shingle_words``-word shingles have a Jaccard similarity of at least ``similarity``; the bands find such a
+    pair with a chance of at least ``recall``. A verbatim repeat of ``min_words`` is always found, wherever it starts
+    and ends, because it holds a whole excerpt. Nothing shorter than ``excerpt_words`` is ever removed.
     """
 
     min_words: int = 50
@@ -191,8 +191,7 @@ def _sketches(docs: DataFrame, rule: PassageRule) -> DataFrame:
         for batch in small_batches(batches):
             words = splitter.split(batch["text"].to_pylist())
             hash_words = splitter.span_hash(words.hashes)
-            lines = np.flatnonzero(np.diff(words.line_bounds) >= rule.min_words)
-            firsts, ends = words.line_bounds[lines], words.line_bounds[lines + 1]
+            firsts, ends = _paragraph_spans(words, rule.min_words)
             shingles = hash_words(slice(-rule.shingle_words), slice(rule.shingle_words, None))
             keys = _band_keys(shingles, firsts, ends - rule.shingle_words + 1, bands, rows)
             paragraphs = per_text(
@@ -215,6 +214,19 @@ def _sketches(docs: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _paragraph_spans(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each paragraph. Paragraphs never overlap, so none is a near copy of its own part.
+
+    Consecutive short lines are joined up to the next blank line, and what is still too short then across blank lines.
+    """
+    bounds, line_breaks = np.unique(words.line_bounds, return_counts=True)
+    for stops in (np.append(words.text_bounds, bounds[line_breaks > 1]), words.text_bounds):
+        is_long = np.diff(bounds) >= min_words
+        bounds = bounds[np.isin(bounds, stops) | np.append(is_long, False) | np.append(False, is_long)]
+    paragraphs = np.flatnonzero(np.diff(bounds) >= min_words)
+    return bounds[paragraphs], bounds[paragraphs + 1]
+
+
 def _band_keys(shingles: np.ndarray, firsts: np.ndarray, ends: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """For each range of shingles, one key per band of its MinHash signature."""
     keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(firsts), 1))
