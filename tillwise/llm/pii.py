@@ -30,6 +30,8 @@ _NUMBERS = ("card", "iban", "phone", "ssn")
 _CASELESS = ("email", "ipv6")
 # A value that collides this often has too few look-alikes, so its surrogate grows by one character.
 _DRAWS_PER_LENGTH = 4
+# Each character's draw hashes the value. A longer one stands in by its digest, which keeps the work linear.
+_LONGEST_SEED = 256
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -150,12 +152,11 @@ def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
     longer_by = draw // _DRAWS_PER_LENGTH
 
     def chance(place: Column) -> Column:
-        digest = F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(draw), place, kind, entity), 256)
+        digest = F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(draw), place, kind, "seed"), 256)
         return F.conv(F.substring(digest, 1, 7), 16, 10).cast("int")
 
     def look_alike(character: Column, number: Column) -> Column:
-        is_hex = (kind == "ipv6") | ((kind == "secret") & entity.rlike(r"^\p{XDigit}+$"))
-        group = _group_of(F.lower(character), is_hex)
+        group = _group_of(F.lower(character), F.col("is_hex"))
         chosen = F.substr(group, number % F.length(group) + 1, F.lit(1))
         cased = F.when(character == F.lower(character), chosen).otherwise(F.upper(chosen))
         return F.coalesce(_from_same_range(character, number), cased, character)
@@ -181,8 +182,12 @@ def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
         .otherwise(F.concat(drawn, ending))
     )
     chances = F.transform("characters", lambda _, place: chance(place))
+    seed = F.when((kind == "secret") & (F.length(entity) > _LONGEST_SEED), F.sha2(entity, 256)).otherwise(entity)
+    is_hex = (kind == "ipv6") | ((kind == "secret") & entity.rlike(r"^\p{XDigit}+$"))
+    parts = F.struct(F.split(template, "").alias("characters"), seed.alias("seed"), is_hex.alias("is_hex"))
     return (
-        entities.withColumn("characters", once(F.split(template, "")))
+        entities.withColumn("parts", once(parts))
+        .select(*_ENTITY, "parts.*")
         .withColumn("drawn", F.array_join(F.zip_with("characters", chances, look_alike), ""))
         .select(*_ENTITY, surrogate.alias("surrogate"))
     )

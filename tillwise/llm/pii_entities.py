@@ -120,10 +120,11 @@ ENTITIES = (
     ),
     Entity("phone", rf"(?:\(\d{{3}}\) ?|\d{{3}}[-. ])\d{{3}}[-.]\d{{4}}{_NO_MORE_DIGITS}", lead=r"(?:\+?1[-. ]?)?"),
     Entity("phone", r"\(?\d(?:[-. ()]{0,2}\d){6,12}", lead=r"\+(?:[17]|\d{3}(?=[-. ])|\d\d)[-. ]?"),
-    Entity("secret", r"[A-Za-z0-9]{16,128}+", lead=r"(?:AKIA|ASIA|gh[pousr]_|[sp]k_(?:live|test)_)"),
+    Entity("secret", r"[A-Za-z0-9]{16,}+", lead=r"(?:AKIA|ASIA|gh[pousr]_|[sp]k_(?:live|test)_)"),
     Entity(
         "secret",
-        r"""(?=[^\s"']{0,255}\d)[^\s"',;]{5,255}[^\s"',;.]""",
+        # A digit or a great length tells a secret from a word. Either way, the value runs on to its delimiter.
+        rf"""(?=[^\s"']{{0,255}}\d|[^\s"',;{_UNSPACED}]{{256}})[^\s"',;]{{5,}}[^\s"',;.]""",
         lead=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",
     ),
     PERSON,
