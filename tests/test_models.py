@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import line, sql_rows, stated, table_rows, write_tables
+from tests.support import assert_same_rows, line, sql_rows, stated, table_rows, write_tables
+from tillwise.models import habits
+from tillwise.models.campaign_response import uplift_scores
 from tillwise.models.lookalikes import USERS_PER_CELL, lookalike_households
 from tillwise.models.recommendations import recommend_commodities
 from tillwise.models.tastes import item_numbers, item_sets, owned_items
+from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.coupons import coupon_users
 from tillwise.plans import predictions
 from tillwise.sources.inputs import read_inputs
@@ -126,6 +129,34 @@ def test_uplift_finds_a_planted_effect_despite_biased_mailing(spark, tmp_path):
     assert scores.loc[responds, ["persuadable_flag", "best_offer_flag"]].all(axis=None)
 
 
+def test_uplift_counts_the_households_outside_the_training_sample(spark, tmp_path):
+    """The bonus adds 30.00, and is mailed only to households in the half that the two models aren't fitted on."""
+    unsampled = [row.id for row in spark.range(200).where(f"pmod(xxhash64(id), {2**53}) >= {2**52}").collect()]
+    rng, days = random.Random(5), range(5, 260, 10)
+    usual = [line(household, day, day, 1, rng.uniform(8, 12)) for household in range(200) for day in days]
+    folder = write_tables(
+        tmp_path,
+        transaction_data=[*usual, *(line(household, 0, 215, 1, 30) for household in unsampled)],
+        campaign_desc=[(1, "Booklet", 201, 230), (2, "Bonus", 201, 230)],
+        campaign_table=[*((1, household) for household in range(0, 200, 2)), *((2, key) for key in unsampled)],
+        coupon=[(2, 1), (1, 2)],
+    )
+    lines, *campaign_tables, redemptions = read_inputs(
+        spark, folder, "transaction_data", "campaign_desc", "campaign_table", "coupon", "coupon_redempt"
+    )
+    study = CampaignStudy.of(lines, *campaign_tables)
+    scores = uplift_scores(study, habits.household_days(lines, redemptions), max_examples=200).toPandas()
+    means = scores.groupby("promotion_type")["uplift_30d_sales"].mean().to_dict()
+    assert len(scores) == 400 and means == pytest.approx({"Booklet": 0, "Bonus": 30}, abs=10)
+
+
+def test_recorded_habits_equal_those_of_the_timeline(spark, messy_dir):
+    days = habits.household_days(*read_inputs(spark, messy_dir, "transaction_data", "coupon_redempt"))
+    marks = habits.habit_records(days).selectExpr("*", "explode(sequence(0, 500, 7)) AS mark")
+    expected = habits.with_habits(marks.drop("record"), "mark", days)
+    assert_same_rows(habits.with_recorded_habits(marks, "mark").select(expected.columns).collect(), expected.collect())
+
+
 def test_only_an_offer_that_helps_is_flagged_as_best(spark, messy_dir):
     scores = predictions.campaign_uplift_scores(spark, messy_dir).toPandas().groupby("household_key")
     helped = scores["uplift_30d_sales"].max() > 0

@@ -2,10 +2,10 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.models.habits import with_habits
+from tillwise.models.habits import habit_records, with_habits, with_recorded_habits
 from tillwise.models.regression import fit_linear, fit_probability
 from tillwise.operators.campaigns import MEMBER, CampaignStudy
 from tillwise.operators.households import daily_totals
@@ -101,22 +101,23 @@ def uplift_scores(study: CampaignStudy, days: DataFrame, max_examples: int = 10_
     regardless; regressing what the second leaves unexplained on what the first does isolates the mailing's
     effect from the choice of whom to mail. Effects are learned relative to a household's usual spend.
 
-    An example is a household in a campaign. The models are fitted on the households that a hash picks to give about
-    ``max_examples`` at most, and then score everyone. The best offer is flagged only if it helps.
+    An example is a household in a campaign. The two models are fitted on the households that a hash picks to give
+    about ``max_examples`` at most. Each campaign's reach and mean response, and the effects, come from all households.
+    The best offer is flagged only if it helps.
     """
     days = materialize(days)
     features = {f"feature_{index}": F.expr(feature) for index, feature in enumerate(_SHOPPER_FEATURES)}
     response = F.expr(f"change * {UPLIFT_DAYS} / window_days / ({_SPEND_SCALE}) AS response")
     share = max_examples / max(study.buyer_count * study.offers.count(), 1)
-    sampled = study.buyers.where(F.pmod(F.xxhash64("household_key"), 2**53) < share * 2**53)
-    examples = materialize(
-        with_habits(
-            study.with_outcomes(sampled).where("pre_scale > 0"), "start_day", days.join(sampled, "household_key")
-        )
+    is_sampled = F.pmod(F.xxhash64("household_key"), 2**53) < share * 2**53
+    outcomes = study.with_outcomes(habit_records(days).join(study.buyers, "household_key"), reused=True)
+    examples = (
+        with_recorded_habits(outcomes.where("pre_scale > 0"), "start_day")
         .withColumns(features)
-        .select("campaign", "promotion_type", "exposed", response, *features)
+        .select(*MEMBER, "promotion_type", "exposed", response, *features)
     )
-    offers = _fit_effects(examples, list(features)).agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    effects = _fit_effects(examples, list(features), is_sampled)
+    offers = effects.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
     effect = " + ".join(f"offer.slopes[{index}] * {name}" for index, name in enumerate(["1", *features]))
     return (
@@ -134,7 +135,7 @@ def uplift_scores(study: CampaignStudy, days: DataFrame, max_examples: int = 10_
     )
 
 
-def _fit_effects(examples: DataFrame, features: list[str]) -> DataFrame:
+def _fit_effects(examples: DataFrame, features: list[str], is_sampled: Column) -> DataFrame:
     """Per type of offer with both cohorts: a mailing's effect, as ``slopes`` of a constant and the features."""
     schema = "promotion_type string, slopes array<double>"
     campaigns = materialize(
@@ -146,11 +147,15 @@ def _fit_effects(examples: DataFrame, features: list[str]) -> DataFrame:
         return examples.sparkSession.createDataFrame([], schema)
 
     examples = lookup(examples, campaigns.drop("promotion_type"), "campaign")
-    mailed, expected = concurrently(
-        examples.sparkSession,
-        lambda: fit_probability(examples, [*features, "ln(reach / (1 - reach))"], "exposed"),
-        lambda: fit_linear(examples, [*features, "mean_response"], "response"),
-    )
+    sample = materialize(examples.where(is_sampled))
+    if sample.isEmpty():
+        mailed, expected = F.col("reach"), F.col("mean_response")
+    else:
+        mailed, expected = concurrently(
+            examples.sparkSession,
+            lambda: fit_probability(sample, [*features, "ln(reach / (1 - reach))"], "exposed"),
+            lambda: fit_linear(sample, [*features, "mean_response"], "response"),
+        )
     residuals = examples.withColumns({"mailed": mailed, "expected": expected}).selectExpr(
         "*", "int(exposed) - least(greatest(mailed, 0.001D), 0.999D) AS surprise"
     )

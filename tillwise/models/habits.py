@@ -1,6 +1,6 @@
 """A household's shopping habits as they stood before a given day, so that no model can see its own future."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money
@@ -9,6 +9,8 @@ from tillwise.operators.joins import stack
 from tillwise.operators.lines import with_amounts
 
 HORIZON_DAYS = 90
+_TRIP_DAY = "IF(lines > 0, day_no, NULL)"
+_MEASURES = ("sales_cents", "lines", "deal_lines", "coupon_lines", "redemptions")
 
 
 def household_days(lines: DataFrame, redemptions: DataFrame) -> DataFrame:
@@ -30,24 +32,51 @@ def with_habits(marks: DataFrame, day: str, days: DataFrame) -> DataFrame:
 
     Rates and shares are damped towards typical values, so a short history doesn't look extreme.
     """
-    ever, lately = days_before(), days_before(HORIZON_DAYS)
-    trip_day = F.expr("IF(lines > 0, day_no, NULL)")
-    history = with_history(
-        marks,
-        day,
-        days,
-        {
-            "first_trip": F.min(trip_day).over(ever),
-            "last_trip": F.max(trip_day).over(ever),
-            "trips": F.count(trip_day).over(ever),
-            "recent_trips": F.count(trip_day).over(lately),
-            "recent_sales": money(F.zeroifnull(F.sum("sales_cents").over(lately))),
-            **{
-                f"prior_{name}": F.zeroifnull(F.sum(name).over(ever))
-                for name in ("sales_cents", "lines", "deal_lines", "coupon_lines", "redemptions")
-            },
-        },
+    lately = days_before(HORIZON_DAYS)
+    recent = {
+        "recent_trips": F.count(F.expr(_TRIP_DAY)).over(lately),
+        "recent_sales": money(F.zeroifnull(F.sum("sales_cents").over(lately))),
+    }
+    return _with_rates(with_history(marks, day, days, _running_totals(days_before()) | recent), day)
+
+
+def habit_records(days: DataFrame) -> DataFrame:
+    """One row per household, whose ``record`` has its running totals at the end of each of its ``household_days``."""
+    running = _running_totals(Window.partitionBy("household_key").orderBy("day_no"))
+    record = F.sort_array(F.collect_list(F.struct("day_no", *running)))
+    return days.withColumns(running).groupBy("household_key").agg(record.alias("record"))
+
+
+def with_recorded_habits(marks: DataFrame, day: str) -> DataFrame:
+    """``with_habits`` for marks that carry their household's ``record``, which spares them a shuffle and a sort."""
+
+    def totals_before(end: str) -> str:
+        return f"get(record, size(record) - size(filter(record.day_no, other -> other >= {end})) - 1)"
+
+    history = marks.selectExpr(
+        "* EXCEPT (record)", f"{totals_before(day)} AS ever", f"{totals_before(f'{day} - {HORIZON_DAYS}')} AS earlier"
+    ).selectExpr(
+        "* EXCEPT (ever, earlier)",
+        "ever.first_trip",
+        "ever.last_trip",
+        *(f"nvl(ever.{name}, 0) AS {name}" for name in ("trips", *(f"prior_{name}" for name in _MEASURES))),
+        "nvl(ever.trips, 0) - nvl(earlier.trips, 0) AS recent_trips",
+        "(nvl(ever.prior_sales_cents, 0) - nvl(earlier.prior_sales_cents, 0)) / 100 AS recent_sales",
     )
+    return _with_rates(history, day)
+
+
+def _running_totals(days: WindowSpec) -> dict[str, Column]:
+    trip_day = F.expr(_TRIP_DAY)
+    return {
+        "first_trip": F.min(trip_day).over(days),
+        "last_trip": F.max(trip_day).over(days),
+        "trips": F.count(trip_day).over(days),
+        **{f"prior_{name}": F.zeroifnull(F.sum(name).over(days)) for name in _MEASURES},
+    }
+
+
+def _with_rates(history: DataFrame, day: str) -> DataFrame:
     known_days, silent_days = f"nvl({day} - first_trip, 0)", f"nvl({day} - 1 - last_trip, 0)"
     return history.selectExpr(
         "*",

@@ -206,17 +206,19 @@ class CampaignStudy:
             *MEMBER, "exposed", "during_cents / 100 - pre_scale * (pre_cents / 100) AS change"
         )
 
-    def with_outcomes(self, buyers: DataFrame) -> DataFrame:
+    def with_outcomes(self, buyers: DataFrame, reused: bool = False) -> DataFrame:
         """Each row of ``buyers`` once per campaign with an offer, with its windows, ``exposed`` and ``change``.
 
         This does list the controls, for estimators that match or weigh each of them. A buyer stays one row through
-        every shuffle and is expanded last, so the next step should aggregate.
+        every shuffle and is expanded last, so the next step should aggregate. If the result is to be ``reused``, the
+        buyers are stored just before they are expanded.
         """
         outcomes = self.changes().groupBy("household_key").agg(
             F.expr("map_from_entries(collect_list((campaign, (exposed, change)))) AS outcomes")
         )
+        joined = buyers.join(outcomes, "household_key", "left")
         return (
-            buyers.join(outcomes, "household_key", "left")
+            (materialize(joined) if reused else joined)
             .withColumn("offers", self.offers.agg(F.collect_list(F.struct(*WINDOW_COLUMNS))).scalar())
             .select(*buyers.columns, "outcomes", F.inline("offers"))
             .selectExpr(
