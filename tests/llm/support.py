@@ -5,6 +5,7 @@ import random
 import string
 from collections.abc import Callable, Hashable, Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def assert_extra_columns_kept(rows: Sequence) -> None:
     assert all(row[name] == name for row in rows for name in CLASHING_NAMES)
 
 
+def corpus_sql(folder: str, table: str, sql: str) -> list[tuple]:
+    """The rows of a statement over one of a folder's tables, computed by DuckDB."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return connection.sql(sql).fetchall()
+
+
 def words(seed: Hashable, count: int) -> list[str]:
     dice = random.Random(str(seed))
     return ["".join(dice.choices(string.ascii_lowercase, k=dice.randint(6, 9))) for _ in range(count)]

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.alignment import SIZES, align_tokens, with_link_scores
 from tillwise.llm.corpus import read_table
 from tillwise.llm.decontamination import flag_contaminated
 from tillwise.llm.line_chunks import remove_repeated_chunks
+from tillwise.llm.merkle import folded_root, merkle_manifest, row_digest
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.passages import remove_repeated_passages
 from tillwise.llm.pii import replace_personal_data
+from tillwise.llm.secret_scan import BASE_RULES, find_secrets
 from tillwise.llm.simhash import simhash_components
 from tillwise.llm.token_files import ids_crc32, read_token_files, write_token_files
 from tillwise.llm.tokens import tokenizer_file
@@ -19,6 +22,7 @@ from tillwise.sources.storage import child, output_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOXIC_FROM = 0.5
 SURROGATE_KEY_SETTING = "spark.tillwise.surrogates.secret"
 
@@ -52,6 +56,19 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM payloads
 """
 
+SECRET_COUNTS_SQL = """
+SELECT doc_id,
+    len([
+        value FOR value IN regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2
+        ) IF len(value) >= 6
+    ]) AS n_assign,
+    len([key FOR key IN regexp_extract_all(coalesce(text, ''), 'AKIA[A-Z0-9]+') IF len(key) >= 20]) AS n_access,
+    len(regexp_extract_all(coalesce(text, ''), '[0-9a-f]{24,}')) AS n_hex
+FROM documents
+"""
+
 
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, on a grid of 1/1024."""
@@ -119,6 +136,64 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_table(spark, input_dir, "documents").select("doc_id", "text"))
 
 
+def manifest_proofs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle manifest, with the roots above it and the proof that links them."""
+    return document_manifest(read_table(spark, input_dir, "documents"))
+
+
+def document_manifest(docs: DataFrame, **carried: Column) -> DataFrame:
+    return merkle_manifest(docs, document_leaf(), "doc_id", "lang", carried)
+
+
+def document_leaf(text: str = "text") -> Column:
+    return row_digest("doc_id", "source", "lang", "n_chars", text)
+
+
+def audited_copies(docs: DataFrame, copied_text: str) -> DataFrame:
+    """Check the copy of each text, in the column ``copied_text``, against the manifest of the documents themselves.
+
+    ``folded_root`` is where the copy's leaf leads along the document's proof, and the copy is ``verified`` if that is
+    the root. ``proof_sha256`` digests the proof's siblings, from the leaf upwards and from left to right.
+    """
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    audited = document_manifest(docs, copied_leaf=document_leaf(copied_text)).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded_root("copied_leaf").alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def scanned_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with the counts and a digest of those that the base rules find."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda one: one.kind.isin(*kinds))
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def aligned_tokenizations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_table(spark, input_dir, "documents"), *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    digested = aligned.select("doc_id", "alignment.*").selectExpr(
+        "* EXCEPT (groups)", "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    )
+    return with_link_scores(digested, "links").select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
+
+
 def training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "labels").where(~_is_held_out())
 
