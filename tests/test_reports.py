@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.support import line, table_rows, write_tables
-from tillwise.plans import campaigns, evidence, reports
+from tillwise.plans import evidence, reports
 from tillwise.sources.extracts import EXTRACTS, PROMOTION_ROI, read_extracts
 from tillwise.sources.inputs import InputError
 from tillwise.sources.packet import COUPON_SECTION
@@ -20,15 +20,15 @@ def published(spark, messy_dir, tmp_path_factory):
     """A build that ran over what an earlier, stopped one left behind."""
     folder = tmp_path_factory.mktemp("published")
     for name in ("evidence_packet", "promotion_roi"):
-        (folder / name).mkdir()
-        (folder / name / "part-left-over").write_text("cut off")
+        (left_over := folder / "builds" / "000001-abc" / name).mkdir(parents=True)
+        (left_over / "part-left-over").write_text("cut off")
     evidence.evidence_packet(spark, messy_dir, str(folder), GENERATED_AT)
     return folder
 
 
 @pytest.fixture
 def packet(published) -> dict:
-    (part,) = (published / "evidence_packet").glob("part-*")
+    (part,) = published.glob("builds/000002-*/evidence_packet/part-*")
     return json.loads(part.read_text(encoding="utf-8"))
 
 
@@ -37,6 +37,7 @@ def test_packet_has_metadata_and_the_extracts_rows_with_explicit_nulls(spark, pu
     assert metadata["generated_at_utc"] == "2024-05-06T07:08:09+00:00"
     assert [table["table_name"] for table in metadata["data_inventory"]] == list(ANALYSIS_INPUTS)
     assert metadata["methodology_notes"] and len(packet) == 6
+    assert (published / "builds" / metadata["build"] / "manifest.json").exists()
 
     campaigns = packet["promotion_roi_analysis"]["campaign_metrics"]
     assert campaigns == [row.asDict() for row in read_extracts(spark, str(published))[PROMOTION_ROI].collect()]
@@ -87,8 +88,8 @@ def test_reports_accept_a_packet_without_the_coupon_section(spark, messy_dir, pa
 
 
 def test_reports_name_what_has_not_been_published(spark, published, tmp_path):
-    shutil.copytree(published / "promotion_roi", tmp_path / "promotion_roi")
-    with pytest.raises(InputError, match="no evidence packet"):
+    shutil.copytree(*published.glob("builds/000002-*/promotion_roi"), tmp_path / "promotion_roi")
+    with pytest.raises(InputError, match="no evidence_packet"):
         reports.dashboard_kpis(spark, published_dir=str(tmp_path))
     missing = ", ".join(extract.name for extract in EXTRACTS if extract is not PROMOTION_ROI)
     with pytest.raises(InputError, match=missing):
@@ -124,11 +125,3 @@ def test_questions_go_to_the_first_topic_with_a_keyword_anywhere(spark, tmp_path
     }
     routed = reports.question_routing(spark, write_tables(tmp_path, questions=list(enumerate(expected)) * 2))
     assert [row[1:] for row in routed.orderBy("question_id").collect()] == list(expected.values())
-
-
-def test_reports_refuse_the_outputs_of_two_builds(spark, messy_dir, published, tmp_path):
-    folder = str(shutil.copytree(published, tmp_path / "published"))
-    campaigns.promotion_roi(spark, messy_dir, folder)
-    for report in (reports.dashboard_kpis, reports.report_views, reports.chart_aggregates):
-        with pytest.raises(InputError, match="different builds"):
-            report(spark, published_dir=folder)

@@ -18,9 +18,9 @@ from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.tables import StoredTable
 
 
-def csv_rows(folder) -> list[dict]:
+def csv_rows(published, name: str) -> list[dict]:
     rows = []
-    for part in sorted(folder.glob("part-*.csv")):
+    for part in sorted(max(published.glob(f"builds/*/{name}")).glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             rows += csv.DictReader(text)
     return rows
@@ -87,14 +87,14 @@ def test_extracts_keep_every_text_and_null(spark, tmp_path):
     rows = [(*[text] * 4, 1, 2, 1e-6, 0.5, None, 1e9, *[text] * 3, 0.25, text) for text in texts]
     result = spark.createDataFrame(rows, extracts.BASKET_AFFINITY.schema)
     assert_same_rows(extracts.publish_extract(result, extracts.BASKET_AFFINITY, str(tmp_path)).collect(), rows)
-    assert {row["item_a"] for row in csv_rows(tmp_path / "basket_affinity")} == set(texts) - {None}
+    assert {row["item_a"] for row in csv_rows(tmp_path, "basket_affinity")} == set(texts) - {None}
 
 
 def test_extracts_are_sorted_headed_and_replaced(shuffling_spark, sample_dir, messy_dir, tmp_path):
     for input_dir in (sample_dir, messy_dir):
         segments = coupons.coupon_dependency(shuffling_spark, input_dir, str(tmp_path))
     households = sum(row.households for row in segments.collect())
-    scores = csv_rows(tmp_path / "coupon_household_scores")
+    scores = csv_rows(tmp_path, "coupon_household_scores")
     order = [
         (
             row["coupon_user_flag"] != "true",
@@ -105,7 +105,7 @@ def test_extracts_are_sorted_headed_and_replaced(shuffling_spark, sample_dir, me
         for row in scores
     ]
     assert len(order) == households and order == sorted(order)
-    assert set(extracts.STRATEGY_COUNTS.values()) < set(csv_rows(tmp_path / "coupon_dependency")[0])
+    assert set(extracts.STRATEGY_COUNTS.values()) < set(csv_rows(tmp_path, "coupon_dependency")[0])
 
 
 def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):

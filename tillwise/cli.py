@@ -7,6 +7,7 @@ from datetime import datetime
 
 from tillwise.plans.catalog import JOBS
 from tillwise.session import build_session
+from tillwise.sources.builds import withdraw_build
 from tillwise.sources.inputs import InputError, Locations
 from tillwise.sources.schemas import INPUTS
 from tillwise.sources.storage import own_scratch
@@ -50,22 +51,32 @@ def build_parser() -> argparse.ArgumentParser:
                 default=None if parameter.default is parameter.empty else parameter.default,
                 **_OPTION_TYPES.get(parameter.annotation, {}),
             )
+    summary = inspect.getdoc(withdraw_build)
+    withdrawal = commands.add_parser(withdraw_build.__name__, help=summary, description=summary)
+    withdrawal.add_argument("--published-dir", required=True)
+    withdrawal.add_argument("--number", type=int, required=True, help="the build_no that published_outputs lists")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
-    if tables := dict(options.pop("table")):
-        options["input_dir"] = Locations(options["input_dir"], tables)
+    try:
+        if (name := options.pop("job")) in JOBS:
+            _run_job(name, **options)
+        else:
+            withdraw_build(build_session(), **options)
+    except InputError as error:
+        raise SystemExit(f"tillwise: {error}") from error
+
+
+def _run_job(name: str, result_dir: str | None, table: list[tuple[str, str]], **options) -> None:
+    if table:
+        options["input_dir"] = Locations(options["input_dir"], dict(table))
     if options["input_dir"] is None and not options.get("published_dir"):
-        raise SystemExit("tillwise: name the inputs with --input-dir or --table")
+        raise InputError("name the inputs with --input-dir or --table")
     spark = build_session()
     with own_scratch(spark):
-        try:
-            result = job(spark, **options)
-        except InputError as error:
-            raise SystemExit(f"tillwise: {error}") from error
+        result = JOBS[name](spark, **options)
         if result_dir:
             result.write.parquet(result_dir)
         else:

@@ -9,7 +9,7 @@ from tillwise.operators.segmentation import segment_households
 from tillwise.session import concurrently
 from tillwise.sources.extracts import BASKET_AFFINITY, publish_extract
 from tillwise.sources.inputs import COMMODITIES, PURCHASES, SALES, Source, read_input, read_inputs
-from tillwise.sources.storage import materialize, output_folder
+from tillwise.sources.storage import materialize
 
 _BASKET_LINES = PURCHASES.plus("basket_id", "product_id")
 _BASKET_INPUTS = (_BASKET_LINES, COMMODITIES)
@@ -27,7 +27,7 @@ def basket_affinity(
     lines, products = read_inputs(spark, input_dir, _BASKET_LINES, "product")
     sets = _itemsets(lines, products, top_n_items, max_basket_items)
     rules = baskets.basket_affinity(baskets.association_metrics(sets, min_pair_count), _departments(lines, products))
-    return publish_extract(rules, BASKET_AFFINITY, output_folder(spark, output_dir))
+    return publish_extract(rules, BASKET_AFFINITY, output_dir)
 
 
 def categorized_lines(spark: SparkSession, input_dir: Source) -> DataFrame:

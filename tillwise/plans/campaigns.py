@@ -48,7 +48,7 @@ def promotion_roi(spark: SparkSession, input_dir: Source, output_dir: str | None
     """Publish each campaign's incremental revenue, lift, return on discounts and redemption rate."""
     study, redemptions = read_study(spark, input_dir, CAMPAIGN_REDEEMERS, lines=PRODUCT_SALES.plus(*DISCOUNTS))
     result = incrementality.promotion_roi(study, response_cells(study.activity(redemptions=redemptions), study.buyers))
-    return publish_extract(result, PROMOTION_ROI, output_folder(spark, output_dir))
+    return publish_extract(result, PROMOTION_ROI, output_dir)
 
 
 def targeting_recommendation(
@@ -59,7 +59,7 @@ def targeting_recommendation(
 ) -> DataFrame:
     """Publish each campaign's effect within each segment, with advice on whom to send which type of offer."""
     result = incrementality.targeting_recommendation(*_by_segment(spark, input_dir), min_exposed_households)
-    return publish_extract(result, TARGETING_RECOMMENDATION, output_folder(spark, output_dir))
+    return publish_extract(result, TARGETING_RECOMMENDATION, output_dir)
 
 
 def campaign_audience(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:

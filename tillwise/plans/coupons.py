@@ -9,7 +9,8 @@ from tillwise.operators.joins import stack
 from tillwise.operators.lines import deal_flags, last_day, with_amounts
 from tillwise.operators.segmentation import score_households, segment_households
 from tillwise.session import concurrently
-from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, publish_extract
+from tillwise.sources.builds import new_build
+from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, publish_extract, write_extract
 from tillwise.sources.inputs import (
     COMMODITIES,
     COUPON_CODES,
@@ -32,17 +33,18 @@ _COUPON_INPUTS = (_DEAL_SALES, "coupon_redempt")
 
 def coupon_household_scores(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each household's deal dependency, its spend around its first coupon, and its deal strategy."""
-    return publish_extract(_scores(spark, input_dir), COUPON_HOUSEHOLD_SCORES, output_folder(spark, output_dir))
+    return publish_extract(_scores(spark, input_dir), COUPON_HOUSEHOLD_SCORES, output_dir)
 
 
 def coupon_dependency(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each segment's retention after coupons and its coupon strategy, along with the household scores."""
-    scores, folder = _scores(spark, input_dir), output_folder(spark, output_dir)
-    segments, _ = concurrently(
-        spark,
-        lambda: publish_extract(coupons.segment_dependency(scores), COUPON_DEPENDENCY, folder),
-        lambda: publish_extract(scores, COUPON_HOUSEHOLD_SCORES, folder),
-    )
+    scores = _scores(spark, input_dir)
+    with new_build(spark, output_dir) as build:
+        segments, _ = concurrently(
+            spark,
+            lambda: write_extract(coupons.segment_dependency(scores), COUPON_DEPENDENCY, build),
+            lambda: write_extract(scores, COUPON_HOUSEHOLD_SCORES, build),
+        )
     return segments
 
 

@@ -16,12 +16,13 @@ from tillwise.plans.campaigns import CAMPAIGN_TABLES
 from tillwise.plans.loads import load_deliveries
 from tillwise.session import concurrently
 from tillwise.sources import extracts
-from tillwise.sources.extracts import Extract, Results, publish_extract, read_extracts
+from tillwise.sources.builds import new_build
+from tillwise.sources.extracts import Extract, Results, read_extract, write_extract
 from tillwise.sources.inbox import read_inbox
 from tillwise.sources.inputs import DISCOUNTS, SALES, Projection, Source, present_columns, read_input, read_inputs
 from tillwise.sources.packet import read_packet, write_packet
 from tillwise.sources.schemas import ANALYSIS_INPUTS
-from tillwise.sources.storage import materialize, output_folder, scratch_folder
+from tillwise.sources.storage import materialize, output_folder
 
 _BUILD_LINES = Projection("transaction_data", (*SALES.columns, "product_id", *DISCOUNTS), keeps_others=True)
 # What becomes of each result as soon as it is ready; returns the frame to go on with.
@@ -31,12 +32,16 @@ _Finish = Callable[[DataFrame, Extract], DataFrame]
 def evidence_packet(
     spark: SparkSession, input_dir: Source, output_dir: str | None = None, generated_at: datetime | None = None
 ) -> DataFrame:
-    """Run all five analyses, publish their six extracts and the evidence packet, and return its scalars."""
+    """Run all five analyses, publish their six extracts and the evidence packet, and return its scalars.
+
+    The packet is written last, and all seven then replace the previous build in one step. Reports serve that build
+    while this one runs, and go on doing so if it stops.
+    """
     tables = _read_tables(spark, input_dir, ANALYSIS_INPUTS)
-    folder, build_id = output_folder(spark, output_dir), extracts.new_build_id()
-    results, scope = _analyse(spark, tables, partial(publish_extract, folder=folder, build_id=build_id))
-    write_packet(evidence.assemble_packet(results, scope, _columns_of(tables), generated_at), folder, build_id)
-    return evidence.packet_scalars(read_packet(spark, folder))
+    with new_build(spark, output_dir) as build:
+        results, scope = _analyse(spark, tables, partial(write_extract, build=build))
+        write_packet(evidence.assemble_packet(results, scope, _columns_of(tables), generated_at), build)
+    return evidence.packet_scalars(read_packet(spark, build))
 
 
 def inbox_rebuild(
@@ -74,11 +79,12 @@ def evidence_reconciliation(spark: SparkSession, input_dir: Source, published_di
         spark, input_dir, SALES.plus(*DISCOUNTS), "hh_demographic", "coupon_redempt"
     )
     if published_dir is None:
-        published_dir = scratch_folder(spark)
         households = score_households(coupons.coupon_history(lines, redemptions))
-        _household_results(households, demographics, partial(publish_extract, folder=published_dir))
+        with new_build(spark, None) as published_dir:
+            _household_results(households, demographics, partial(write_extract, build=published_dir))
     checked = (extracts.RFM_SEGMENTS, extracts.COUPON_HOUSEHOLD_SCORES, extracts.COUPON_DEPENDENCY)
-    return evidence.reconciliation(lines, redemptions, read_extracts(spark, published_dir, checked))
+    published = {extract: read_extract(spark, published_dir, extract, verify=False) for extract in checked}
+    return evidence.reconciliation(lines, redemptions, published)
 
 
 def analysis_scope(spark: SparkSession, input_dir: Source) -> DataFrame:

@@ -1,15 +1,21 @@
 """Reports, which quote the published packet and extracts and never touch the purchases.
 
 Each takes the ``published_dir`` that ``evidence_packet`` wrote. Without one it first runs that build on
-``input_dir``. A report refuses to combine outputs of different builds.
+``input_dir``. A report reads everything from one build, the latest that is whole, so it can run during a rebuild.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import insights, questions, reports
+from tillwise.operators.joins import stack
+from tillwise.operators.revisions import changed_rows
 from tillwise.plans.evidence import evidence_packet
 from tillwise.session import concurrently
-from tillwise.sources.extracts import EXTRACTS, SUMMARY_EXTRACTS, Results, read_extracts, require_one_build
+from tillwise.sources.builds import HISTORY_SCHEMA, current_build, output_history, served_builds
+from tillwise.sources.extracts import EXTRACTS, SUMMARY_EXTRACTS, Results, read_extract, read_extracts
 from tillwise.sources.inputs import InputError, Source, read_input
 from tillwise.sources.packet import PACKET_NAME, read_packet
 from tillwise.sources.storage import output_folder, publish, scratch_folder
@@ -70,9 +76,7 @@ def chart_aggregates(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Check that all six extracts exist, and write the data behind the five workbook charts."""
-    folder = _published(spark, input_dir, published_dir)
-    charts = reports.chart_aggregates(read_extracts(spark, folder))
-    require_one_build(spark, folder, (extract.name for extract in EXTRACTS))
+    charts = reports.chart_aggregates(read_extracts(spark, _published(spark, input_dir, published_dir)))
     return publish(charts, output_folder(spark, output_dir), "chart_data")
 
 
@@ -87,10 +91,42 @@ def question_answers(spark: SparkSession, input_dir: Source, published_dir: str
     return questions.answer_questions(asked, read_packet(spark, _published(spark, input_dir, published_dir)))
 
 
+def published_outputs(
+    spark: SparkSession, input_dir: Source | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Every build's outputs with their status, size and path, and the rows of the current extracts and packet.
+
+    This is where a BI tool finds the files to load, and an operator the builds that stopped or can be cleared away.
+    """
+    folder = _published(spark, input_dir, published_dir)
+    history = output_history(spark, folder)
+    current = {name for _, name, status, *_ in history if status == "current"}
+    served = {extract.name: read_extract(spark, folder, extract) for extract in EXTRACTS if extract.name in current}
+    if PACKET_NAME in current:
+        served[PACKET_NAME] = read_packet(spark, folder)
+    counts = (F.when(F.col("output") == name, rows.agg(F.count("*")).scalar()) for name, rows in served.items())
+    row_count = F.when(F.col("status") == "current", F.coalesce(*counts, F.lit(None).cast("long")))
+    return spark.createDataFrame(history, HISTORY_SCHEMA).withColumn("row_count", row_count)
+
+
+def extract_changes(
+    spark: SparkSession, input_dir: Source | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """The rows of each published extract that differ from its previous version. In a first version, all are added."""
+    folder, changes = _published(spark, input_dir, published_dir), []
+    for extract in EXTRACTS:
+        holders = (build for build in served_builds(spark, folder) if extract.name in build.sizes)
+        if versions := [read_extract(spark, build.folder, extract) for build in itertools.islice(holders, 2)]:
+            after, before, *_ = *versions, versions[0].limit(0)
+            changes.append(changed_rows(extract, before, after))
+    if not changes:
+        raise InputError(f"{folder} has no extracts; run evidence_packet first")
+    return stack(changes)
+
+
 def _packet_and_summaries(spark: SparkSession, folder: str) -> tuple[DataFrame, Results]:
-    document, summaries = read_packet(spark, folder), read_extracts(spark, folder, SUMMARY_EXTRACTS)
-    require_one_build(spark, folder, [PACKET_NAME, *(extract.name for extract in summaries)])
-    return document, summaries
+    build = current_build(spark, folder, [PACKET_NAME, *(extract.name for extract in SUMMARY_EXTRACTS)])
+    return read_packet(spark, build), read_extracts(spark, build, SUMMARY_EXTRACTS)
 
 
 def _published(spark: SparkSession, input_dir: Source | None, published_dir: str | None) -> str:

@@ -18,7 +18,7 @@ def rfm_segments(spark: SparkSession, input_dir: Source, output_dir: str | None
     lines, demographics = read_inputs(spark, input_dir, SALES.plus(*DISCOUNTS), "hh_demographic")
     households = segmentation.score_households(segmentation.customer_totals(lines))
     summary = segment_profiles.segment_summary(households, demographics)
-    return publish_extract(summary, RFM_SEGMENTS, output_folder(spark, output_dir))
+    return publish_extract(summary, RFM_SEGMENTS, output_dir)
 
 
 def rfm_metrics(spark: SparkSession, input_dir: Source) -> DataFrame:

@@ -1,7 +1,5 @@
 """The six published result tables, and their form as headered CSV for BI tools."""
 
-import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources import storage
-from tillwise.sources.inputs import InputError
+from tillwise.sources.builds import current_build, new_build
 from tillwise.sources.schemas import DEMOGRAPHIC_ATTRIBUTES
 
 # The column that counts each household strategy. Extracts head these columns with the strategy itself.
@@ -23,7 +21,6 @@ STRATEGY_COUNTS = {
     "winback_test": "Winback Test",
 }
 
-_BUILD_STAMP = "_build-"
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -159,8 +156,14 @@ EXTRACTS = (*SUMMARY_EXTRACTS, COUPON_HOUSEHOLD_SCORES)
 Results = dict[Extract, DataFrame]
 
 
-def publish_extract(result: DataFrame, extract: Extract, folder: str, build_id: str | None = None) -> DataFrame:
-    """Replace ``folder/NAME/`` with the sorted result, and return it as written.
+def publish_extract(result: DataFrame, extract: Extract, output_dir: str | None) -> DataFrame:
+    """Replace one extract by a build of its own, and return it as written. Reports keep to the last whole build."""
+    with new_build(result.sparkSession, output_dir) as build:
+        return write_extract(result, extract, build)
+
+
+def write_extract(result: DataFrame, extract: Extract, build: str) -> DataFrame:
+    """Write the sorted result into a build's folder, and return it as written.
 
     A summary has a row per segment, campaign or pair of top items however large the data, and becomes one file.
     The household extract is sorted across as many part files as it needs.
@@ -171,41 +174,19 @@ def publish_extract(result: DataFrame, extract: Extract, folder: str, build_id:
     else:
         ordered = result.orderBy(*extract.order())
     rows = ordered.selectExpr(*(f"{name} AS `{STRATEGY_COUNTS.get(name, name)}`" for name in extract.columns))
-    storage.marked_writer(rows).csv(storage.child(folder, extract.name), mode="overwrite", **_CSV_FORMAT)
-    stamp_build(result.sparkSession, storage.child(folder, extract.name), build_id or new_build_id())
-    return _read_extract(result.sparkSession, folder, extract)
-
-
-def read_extracts(spark: SparkSession, folder: str, extracts: tuple[Extract, ...] = EXTRACTS) -> Results:
-    """Read published extracts with their declared schemas, or name all that are missing or half-written."""
-    missing = [
-        extract.name for extract in extracts if not storage.is_complete(spark, storage.child(folder, extract.name))
-    ]
-    if missing:
-        raise InputError(f"{folder} lacks extract(s) {', '.join(missing)}; run evidence_packet first")
-    return {extract: _read_extract(spark, folder, extract) for extract in extracts}
-
-
-def new_build_id() -> str:
-    return uuid.uuid4().hex
+    storage.marked_writer(rows).csv(storage.child(build, extract.name), **_CSV_FORMAT)
+    return _read_extract(result.sparkSession, build, extract)
 
 
-def stamp_build(spark: SparkSession, path: str, build_id: str) -> None:
-    """Mark a published folder with the build that wrote it, by an empty file that readers of the data ignore."""
-    storage.write_text(spark, storage.child(path, _BUILD_STAMP + build_id), "")
+def read_extracts(spark: SparkSession, published_dir: str, extracts: tuple[Extract, ...] = EXTRACTS) -> Results:
+    """Read extracts, with their declared schemas, from the latest build that has them all, or name the missing."""
+    build = current_build(spark, published_dir, [extract.name for extract in extracts])
+    return {extract: _read_extract(spark, build, extract) for extract in extracts}
 
 
-def require_one_build(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
-    """Stop unless the named outputs carry the same stamp, as they don't after a rebuild that was cut short."""
-    by_build = {}
-    for name in names:
-        stamps = [
-            entry for entry in storage.list_names(spark, storage.child(folder, name)) if entry.startswith(_BUILD_STAMP)
-        ]
-        by_build.setdefault(tuple(stamps), []).append(name)
-    if len(by_build) > 1:
-        builds = "; ".join(", ".join(outputs) for outputs in by_build.values())
-        raise InputError(f"{folder} mixes the outputs of different builds ({builds}); run evidence_packet again")
+def read_extract(spark: SparkSession, published_dir: str, extract: Extract, verify: bool = True) -> DataFrame:
+    """The latest version of one extract. Without ``verify`` it is read even if its files were altered."""
+    return _read_extract(spark, current_build(spark, published_dir, [extract.name], verify), extract)
 
 
 def _read_extract(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:

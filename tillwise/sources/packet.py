@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources import storage
+from tillwise.sources.builds import current_build
 from tillwise.sources.extracts import (
     BASKET_AFFINITY,
     COUPON_DEPENDENCY,
@@ -14,9 +15,7 @@ from tillwise.sources.extracts import (
     RFM_SEGMENTS,
     TARGETING_RECOMMENDATION,
     Extract,
-    stamp_build,
 )
-from tillwise.sources.inputs import InputError
 
 PACKET_NAME = "evidence_packet"
 
@@ -87,6 +86,7 @@ RECORD_LISTS = (*TOP_LISTS, SEGMENTS, CAMPAIGNS, TARGETS, COUPON_SEGMENTS)
 
 _METADATA_FIELDS = """
     generated_at_utc string,
+    build string,
     data_inventory array<struct<table_name string, columns array<string>>>,
     analysis_scope struct<
         households_in_transactions bigint, baskets bigint, products_purchased bigint,
@@ -128,17 +128,17 @@ def packet_schema() -> str:
     return ", ".join(fields)
 
 
-def write_packet(packet: DataFrame, folder: str, build_id: str) -> None:
-    """Replace ``folder/evidence_packet/`` with the one-row packet as UTF-8 JSON with explicit nulls."""
-    storage.marked_writer(packet).json(
-        storage.child(folder, PACKET_NAME), mode="overwrite", encoding="UTF-8", ignoreNullFields=False
-    )
-    stamp_build(packet.sparkSession, storage.child(folder, PACKET_NAME), build_id)
+def write_packet(packet: DataFrame, build: str) -> None:
+    """Write the one-row packet into a build's folder, as indented UTF-8 JSON with explicit nulls.
 
+    Its metadata names the build, so that a copy of the document can be traced to the extracts it was made from.
+    """
+    named = packet.withColumn("metadata", F.col("metadata").withField("build", F.lit(build.rpartition("/")[2])))
+    writer = storage.marked_writer(named).option("pretty", True)
+    writer.json(storage.child(build, PACKET_NAME), encoding="UTF-8", ignoreNullFields=False)
 
-def read_packet(spark: SparkSession, folder: str) -> DataFrame:
-    """The published packet as one row. A section that the document lacks is null."""
-    path = storage.child(folder, PACKET_NAME)
-    if not storage.is_complete(spark, path):
-        raise InputError(f"There is no evidence packet at {path}; run evidence_packet first")
+
+def read_packet(spark: SparkSession, published_dir: str) -> DataFrame:
+    """The packet of the latest whole build, as one row. A section that the document lacks is null."""
+    path = storage.child(current_build(spark, published_dir, [PACKET_NAME]), PACKET_NAME)
     return spark.read.json(path, schema=packet_schema(), multiLine=True, mode="FAILFAST")

@@ -47,6 +47,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_size(spark: SparkSession, path: str) -> list[int]:
+    """The number of files at or under a path, and their bytes; zeros if there is nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return [0, 0]
+    summary = file_system.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength()]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
