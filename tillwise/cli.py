@@ -45,6 +45,14 @@ def build_parser() -> argparse.ArgumentParser:
             default=[],
             help="read an input table from a location of its own",
         )
+        command.add_argument(
+            "--multiline",
+            metavar="NAME",
+            choices=INPUTS,
+            action="append",
+            default=[],
+            help="let quoted fields span lines in the CSV of a table that has no free text of its own",
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -69,9 +77,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"tillwise: {error}") from error
 
 
-def _run_job(name: str, result_dir: str | None, table: list[tuple[str, str]], **options) -> None:
-    if table:
-        options["input_dir"] = Locations(options["input_dir"], dict(table))
+def _run_job(name: str, result_dir: str | None, table: list[tuple[str, str]], multiline: list[str], **options) -> None:
+    if table or multiline:
+        options["input_dir"] = Locations(options["input_dir"], dict(table), multiline)
     if options["input_dir"] is None and not options.get("published_dir"):
         raise InputError("name the inputs with --input-dir or --table")
     spark = build_session()

@@ -5,7 +5,7 @@ In a folder, a table is the first of these that exists: the stored copy ``stored
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
 from tillwise.sources import storage
+from tillwise.sources.csv_records import read_multiline_csv
 from tillwise.sources.schemas import ANALYSIS_INPUTS, INPUTS, NULL_WORDS, ORIGIN_COLUMNS, as_ddl
 from tillwise.sources.tables import StoredTable
 
@@ -29,11 +30,14 @@ class InputError(ValueError):
 class Locations:
     """Where the inputs are: at the paths that ``tables`` gives by name, and the others in ``folder``.
 
-    A path is a stored table, CSV if it ends in ``.csv`` or ``.csv.gz``, or else Parquet.
+    A path is a stored table, CSV if it ends in ``.csv`` or ``.csv.gz``, or else Parquet. The CSV fields of tables
+    with free text may span lines; ``multiline`` names other tables of which that is true, say in a column of notes.
     """
 
     folder: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
+    multiline: Collection[str] = ()
+    skips_copies: bool = False
 
     @classmethod
     def of(cls, source: "Source") -> "Locations":
@@ -44,7 +48,7 @@ class Locations:
     def candidates(self, name: str) -> list[str]:
         if name in self.tables:
             return [str(self.tables[name])]
-        in_folder = (f"stored_{name}", f"{name}.parquet", f"{name}.csv")
+        in_folder = (f"stored_{name}", f"{name}.parquet", f"{name}.csv")[self.skips_copies :]
         return [] if self.folder is None else [storage.child(self.folder, entry) for entry in in_folder]
 
 
@@ -79,9 +83,9 @@ COUPON_USES = REDEMPTION_DAYS.plus("coupon_upc")
 def read_inputs(spark: SparkSession, source: Source, *wanted: str | Projection) -> list[DataFrame]:
     """Open several tables, or stop, before any work is done, with everything that is wrong with them."""
 
-    def attempt(table: str | Projection) -> DataFrame | InputError | None:
+    def attempt(table: str | Projection) -> Callable[[], DataFrame] | InputError | None:
         try:
-            return find_input(spark, source, table)
+            return _checked_reader(spark, source, table)
         except InputError as error:
             return error
 
@@ -91,7 +95,7 @@ def read_inputs(spark: SparkSession, source: Source, *wanted: str | Projection)
         problems.append(f"{source} has no .parquet or .csv for input table(s): {', '.join(missing)}")
     if problems:
         raise InputError("\n".join(problems))
-    return tables
+    return [read() for read in tables]
 
 
 def read_input(spark: SparkSession, source: Source, wanted: str | Projection) -> DataFrame:
@@ -104,19 +108,8 @@ def find_input(spark: SparkSession, source: Source, wanted: str | Projection) ->
     An absent optional column is null, except that rows without a ``load_day`` count as loaded on their day. A CSV line
     with too few or too many fields, a bad number or no value in a column that is never null stops the job.
     """
-    name = _name_of(wanted)
-    for path in filter(partial(storage.exists, spark), Locations.of(source).candidates(name)):
-        if re.search(r"\.csv(\.gz)?/?$", path):
-            options = {"escape": '"', "multiLine": INPUTS[name].free_text, "enforceSchema": False, "mode": "FAILFAST"}
-            # A parser that skips unused columns doesn't count the fields.
-            texts = spark.read.options(columnPruning=False, **options).csv(path, header=True)
-            return _as_declared(texts, wanted, is_text=True)
-        is_stored = name in ANALYSIS_INPUTS and not path.endswith(".parquet")
-        if is_stored and (stored := _stored_at(spark, path, name)).latest_version() is not None:
-            return _as_declared(stored.read(), wanted)
-        if not path.rstrip("/").endswith(f"stored_{name}"):
-            return _as_declared(spark.read.parquet(path), wanted)
-    return None
+    read = _checked_reader(spark, source, wanted)
+    return read and read()
 
 
 def stored_input(spark: SparkSession, folder: str, name: str) -> StoredTable:
@@ -124,11 +117,41 @@ def stored_input(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return _stored_at(spark, storage.child(folder, f"stored_{name}"), name)
 
 
+def beneath_copies(spark: SparkSession, source: Source, folder: str) -> Locations:
+    """The inputs as a loader that keeps its stored copies in ``folder`` must read them: without those very copies."""
+    locations = Locations.of(source)
+    is_own = locations.folder and storage.full_uri(spark, locations.folder) == storage.full_uri(spark, folder)
+    return replace(locations, skips_copies=bool(is_own))
+
+
 def present_columns(table: DataFrame) -> list[str]:
     """The declared columns that an opened table really has."""
     return [column.name for column in table.schema if _ABSENT not in column.metadata]
 
 
+def _checked_reader(spark: SparkSession, source: Source, wanted: str | Projection) -> Callable[[], DataFrame] | None:
+    """What reads the table, once its columns have been checked; that much takes no pass over its rows."""
+    name, locations = _name_of(wanted), Locations.of(source)
+    for path in filter(partial(storage.exists, spark), locations.candidates(name)):
+        is_stored = name in ANALYSIS_INPUTS and not path.endswith(".parquet")
+        if re.search(r"\.csv(\.gz)?/?$", path):
+            spans_lines = INPUTS[name].free_text or name in locations.multiline
+            options = {"escape": '"', "multiLine": spans_lines, "enforceSchema": False, "mode": "FAILFAST"}
+            # A parser that skips unused columns doesn't count the fields.
+            texts = spark.read.options(columnPruning=False, **options).csv(path, header=True)
+            table = _as_declared(texts, wanted, is_text=True)
+            if spans_lines:
+                return lambda: _as_declared(read_multiline_csv(spark, path), wanted, is_text=True)
+        elif is_stored and (stored := _stored_at(spark, path, name)).latest_version() is not None:
+            table = _as_declared(stored.read(), wanted)
+        elif path.rstrip("/").endswith(f"stored_{name}"):
+            continue
+        else:
+            table = _as_declared(spark.read.parquet(path), wanted)
+        return lambda: table
+    return None
+
+
 def _stored_at(spark: SparkSession, path: str, name: str) -> StoredTable:
     schema = INPUTS[name]
     key = [schema.upsert_key] if schema.upsert_key else []
