@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.messy_store import HOUSE_CARD
 from tests.plan_watch import check_plan, recorded_plans
+from tillwise.operators.coupons import coupon_history
+from tillwise.operators.households import shopping_days
 from tillwise.plans.catalog import JOBS
+from tillwise.sources.inputs import read_inputs
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -26,3 +31,15 @@ def test_purchases_are_scanned_sparingly_without_broadcasts(spark, messy_dir, na
     with recorded_plans() as plans:
         check_plan(JOBS[name](session, messy_dir))
     assert len(re.findall(r"FileScan .*/transaction_data\.parquet", "\n".join(plans))) == scans
+
+
+def test_coupon_scores_shuffle_purchases_three_times_and_spread_a_hot_card(shuffling_spark, messy_dir):
+    lines, redemptions = read_inputs(shuffling_spark, messy_dir, "transaction_data", "coupon_redempt")
+    with recorded_plans() as plans:
+        check_plan(coupon_history(lines, redemptions))
+    above_purchases, *later_scans = plans[0].split("FileScan")
+    assert above_purchases.count("Exchange") == 3 and len(later_scans) == 2
+
+    days = shopping_days(lines, {"units": "quantity"}).where(f"household_key = {HOUSE_CARD}")
+    rows_per_task = [count for _, count in days.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows_per_task) == 3 and max(rows_per_task) < 0.7 * sum(rows_per_task)

@@ -1,5 +1,7 @@
 """How far households depend on coupons and deals, and whether they keep buying after their first coupon."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from tillwise.functions.arithmetic import money, ratio, round_doubles, total, to
 from tillwise.functions.rules import first_match
 from tillwise.operators.households import shopping_days
 from tillwise.operators.lines import with_amounts
-from tillwise.operators.segmentation import CUSTOMER_SUMS
 from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, STRATEGY_COUNTS
 
 HORIZONS = (30, 60, 90)
@@ -43,7 +44,6 @@ RETENTION_COLUMNS = COUPON_HOUSEHOLD_SCORES.span("pre_90d_sales", "subsidy_effic
 _LIFETIME_SUMS = {
     **{name: name for name in ("sales_cents", "coupon_discount_cents", "deal_discount_cents")},
     **{name: name for name in ("coupon_sales_cents", "deal_sales_cents")},
-    **CUSTOMER_SUMS,
 }
 _LIFETIME_BASKETS = {"coupon_baskets": "is_coupon_line", "deal_baskets": "is_deal_line"}
 
@@ -91,11 +91,7 @@ def coupon_users(redemptions: DataFrame) -> DataFrame:
 
 def with_redemption_profile(households: DataFrame, redemptions: DataFrame) -> DataFrame:
     """Add the redemption profile and ``coupon_user_flag``. Coupon amounts on lines don't make a user."""
-    return (
-        households.join(redemption_profile(redemptions), "household_key", "left")
-        .fillna(0, ["coupon_redemptions", "redeemed_campaigns"])
-        .withColumn("coupon_user_flag", F.col("coupon_redemptions") > 0)
-    )
+    return _with_user_flag(households.join(redemption_profile(redemptions), "household_key", "left"))
 
 
 def with_days_after(days: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
@@ -119,26 +115,32 @@ def coupon_windows(amounts: DataFrame, users: DataFrame) -> DataFrame:
     return _with_window_figures(days.groupBy("household_key", "first_coupon_day").agg(*_window_totals()))
 
 
-def coupon_history(lines: DataFrame, redemptions: DataFrame) -> DataFrame:
-    """Every exact total that segments and coupon scores rest on, one row per buying household.
+def coupon_history(lines: DataFrame, redemptions: DataFrame, sums: Mapping[str, str] | None = None) -> DataFrame:
+    """Every exact total that segments and coupon scores rest on, and any further ``sums``, per buying household.
 
-    A household's row depends on its own purchases and redemptions only, so it can be refreshed alone. The purchases
-    are read once, and meet the redemptions only when no household has more rows than the calendar allows.
+    A household's row depends on its own purchases and redemptions only, so it can be refreshed alone. Both tables are
+    read once. The purchases are shuffled three times, by visit, by lot and by household, and meet the redemptions only
+    in the last, when no household has more rows than the calendar and the lots allow.
     """
-    days = shopping_days(with_amounts(lines), _LIFETIME_SUMS | _WINDOW_AMOUNTS, _LIFETIME_BASKETS)
+    sums = {**_LIFETIME_SUMS, **(sums or {})}
+    days = shopping_days(with_amounts(lines), sums | _WINDOW_AMOUNTS, _LIFETIME_BASKETS).repartition("household_key")
+    # Only a household that redeemed a named coupon has windows, but any first redemption is reported.
+    profiles = redemption_profile(redemptions).withColumnRenamed("first_coupon_day", "first_redemption_day")
+    anchored = profiles.selectExpr("*", "IF(coupon_redemptions > 0, first_redemption_day, NULL) AS first_coupon_day")
     households = (
-        with_days_after(days.repartition("household_key"), coupon_users(redemptions), "left")
+        with_days_after(days, anchored, "left")
         .groupBy("household_key")
         .agg(
             F.min("day_no").alias("first_purchase_day"),
             F.max("day_no").alias("last_purchase_day"),
             total("baskets", "previous_day IS NULL").alias("frequency_baskets"),
             F.count_distinct("day_no").alias("total_purchase_days"),
-            *totals(*_LIFETIME_SUMS, *_LIFETIME_BASKETS),
+            *totals(*sums, *_LIFETIME_BASKETS),
             *_window_totals(),
+            *(F.expr(f"max({name}) AS {name}") for name in profiles.columns[1:]),
         )
     )
-    return with_redemption_profile(households, redemptions)
+    return _with_user_flag(households.withColumnRenamed("first_redemption_day", "first_coupon_day"))
 
 
 def with_deal_profile(history: DataFrame) -> DataFrame:
@@ -219,6 +221,11 @@ def segment_dependency(scores: DataFrame) -> DataFrame:
     return round_doubles(advised.select(*COUPON_DEPENDENCY.columns), 6)
 
 
+def _with_user_flag(households: DataFrame) -> DataFrame:
+    counted = households.fillna(0, ["coupon_redemptions", "redeemed_campaigns"])
+    return counted.withColumn("coupon_user_flag", F.col("coupon_redemptions") > 0)
+
+
 def _strategy_counts() -> list[Column]:
     return [
         F.expr(f"count_if(deal_strategy_recommendation = '{strategy}') AS {name}")

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import totals
 from tillwise.operators.joins import stack
+from tillwise.session import shuffle_partitions
+
+_LOTS_PER_TASK = 4
+_MOST_LOTS = 4096
 
 
 def household_totals(lines: DataFrame, sums: Mapping[str, str] | None = None) -> DataFrame:
@@ -40,27 +44,35 @@ def shopping_days(
     A basket can span days, so a day's baskets are split by their ``previous_day``, which is null on their first. The
     baskets of a range are those on its days whose previous day isn't in it. ``basket_counts`` names line conditions,
     and counts each basket with such a line on its first day.
+
+    A household's baskets are dealt into a bounded number of lots, and a day has rows for each lot, to be added up. One
+    shuffle thus both lines up each basket's days and totals the days, with a hot card still spread over many tasks.
     """
     basket_counts = basket_counts or {}
     visits = lines.groupBy("household_key", "basket_id", "day_no").agg(
         *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
         *(F.expr(f"bool_or({condition}) AS {name}") for name, condition in basket_counts.items()),
     )
-    in_order = Window.partitionBy("household_key", "basket_id").orderBy("day_no")
+    lot = ["household_key", "lot"]
+    in_order = Window.partitionBy(*lot, "basket_id").orderBy("day_no")
     whole_basket = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lots = min(_LOTS_PER_TASK * shuffle_partitions(lines.sparkSession), _MOST_LOTS)
     return (
-        visits.withColumns(
+        visits.withColumn("lot", F.pmod(F.xxhash64("basket_id"), lots))
+        .repartition(*lot)
+        .withColumns(
             {
                 "previous_day": F.lag("day_no").over(in_order),
                 **{name: F.bool_or(name).over(whole_basket) for name in basket_counts},
             }
         )
-        .groupBy("household_key", "day_no", "previous_day")
+        .groupBy(*lot, "day_no", "previous_day")
         .agg(
             F.count("*").alias("baskets"),
             *totals(*sums),
             *(F.expr(f"count_if({name} AND previous_day IS NULL) AS {name}") for name in basket_counts),
         )
+        .drop("lot")
     )
 
 

@@ -11,7 +11,7 @@ from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.households import household_totals
 from tillwise.operators.lines import with_amounts
 from tillwise.operators.segment_profiles import segment_summary
-from tillwise.operators.segmentation import score_households
+from tillwise.operators.segmentation import CUSTOMER_SUMS, score_households
 from tillwise.plans.campaigns import CAMPAIGN_TABLES
 from tillwise.plans.loads import load_deliveries
 from tillwise.session import concurrently
@@ -19,7 +19,16 @@ from tillwise.sources import extracts
 from tillwise.sources.builds import new_build
 from tillwise.sources.extracts import Extract, Results, read_extract, write_extract
 from tillwise.sources.inbox import read_inbox
-from tillwise.sources.inputs import DISCOUNTS, SALES, Projection, Source, present_columns, read_input, read_inputs
+from tillwise.sources.inputs import (
+    DISCOUNTS,
+    SALES,
+    Projection,
+    Source,
+    beneath_copies,
+    present_columns,
+    read_input,
+    read_inputs,
+)
 from tillwise.sources.packet import read_packet, write_packet
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 from tillwise.sources.storage import materialize, output_folder
@@ -52,7 +61,8 @@ def inbox_rebuild(
     The stored copies, the quarantine, the extracts and the packet all go to ``output_dir``. The figures are compared
     with those of the inputs as given.
     """
-    tables, folder = _read_tables(spark, input_dir, ANALYSIS_INPUTS), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    tables = _read_tables(spark, beneath_copies(spark, input_dir, folder), ANALYSIS_INPUTS)
     files = read_inbox(spark, inbox_dir or input_dir)
 
     def as_given() -> DataFrame:
@@ -79,7 +89,7 @@ def evidence_reconciliation(spark: SparkSession, input_dir: Source, published_di
         spark, input_dir, SALES.plus(*DISCOUNTS), "hh_demographic", "coupon_redempt"
     )
     if published_dir is None:
-        households = score_households(coupons.coupon_history(lines, redemptions))
+        households = score_households(coupons.coupon_history(lines, redemptions, CUSTOMER_SUMS))
         with new_build(spark, None) as published_dir:
             _household_results(households, demographics, partial(write_extract, build=published_dir))
     checked = (extracts.RFM_SEGMENTS, extracts.COUPON_HOUSEHOLD_SCORES, extracts.COUPON_DEPENDENCY)
@@ -111,7 +121,7 @@ def _analyse(spark: SparkSession, tables: Mapping[str, DataFrame], finish: _Fini
     product_counts = line_counts.withColumnRenamed("line_count", "count")
 
     def by_household() -> tuple[DataFrame, Results]:
-        households = score_households(coupons.coupon_history(lines, redemptions))
+        households = score_households(coupons.coupon_history(lines, redemptions, CUSTOMER_SUMS))
         own, by_campaign = concurrently(
             spark,
             lambda: _household_results(households, tables.get("hh_demographic"), finish),
