@@ -15,6 +15,7 @@ from tillwise.functions.arithmetic import money, ratio, total, totals
 from tillwise.operators.households import buying_households
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.lines import LINE_KEYS, with_amounts
+from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
 
 MEMBER = ["campaign", "household_key"]
@@ -156,7 +157,10 @@ class CampaignStudy:
     ) -> DataFrame:
         # The windows join the short side first, so a line is checked against them before it is ever copied.
         dated = listed.join(windows.select("campaign", "start_day", "end_day", "from_day", "to_day"), "campaign")
-        joined = lookup(self.lines, materialize(dated), key, key_counts=key_counts)
+        # The windows' outer bounds reach the scan, so a long history before the campaigns is never read.
+        outer_bounds = windows.selectExpr("min(from_day)", "max(to_day)")
+        stored, bounds = concurrently(dated.sparkSession, lambda: materialize(dated), outer_bounds.first)
+        joined = lookup(self.lines.where(F.col("day_no").between(*bounds)), stored, key, key_counts=key_counts)
         return joined.where("day_no BETWEEN from_day AND to_day")
 
     def with_exposure(self, lines: DataFrame) -> DataFrame:
