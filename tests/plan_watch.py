@@ -5,6 +5,7 @@ import traceback
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -23,6 +24,15 @@ def check_plan(frame: DataFrame) -> None:
         plans.append(plan)
 
 
+def scanned_files(frame: DataFrame) -> set[Path]:
+    """The files that a frame with at most one scan opens, after Spark has pruned its partitions."""
+    scan = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    if not scan.nodeName().startswith("Scan parquet"):
+        return set()
+    partitions = scan.inputRDD().partitions()
+    return {Path(file.toPath().toUri().getPath()) for partition in partitions for file in partition.files()}
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The plans that are checked while the block runs."""

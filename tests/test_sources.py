@@ -108,8 +108,8 @@ def test_extracts_are_sorted_headed_and_replaced(shuffling_spark, sample_dir, me
     assert set(extracts.STRATEGY_COUNTS.values()) < set(csv_rows(tmp_path, "coupon_dependency")[0])
 
 
-def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"], min_folders_to_tidy=2)
+def test_stored_table_upserts_whole_keys_through_snapshots(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"], "key % 2")
     assert table.read().collect() == []
     expected, history = {}, []
     for version, change in enumerate([{1: [1, 1], 2: [2]}, {2: [3, 4]}, {}, {1: [5]}, {1: [6], 3: [7]}, {3: [8]}]):
@@ -117,6 +117,8 @@ def test_stored_table_upserts_whole_keys_through_compactions(spark, tmp_path):
         table.write(spark.createDataFrame(rows, table.schema), version)
         expected |= change
         history.append([(key, value) for key, values in expected.items() for value in values])
+        if version % 2:
+            table.snapshot()
         assert table.latest_version() == version
     for version, rows in enumerate(history):
         assert_same_rows(table.read(before=version + 1).collect(), rows)
@@ -133,17 +135,19 @@ def test_a_stored_table_never_copies_its_unchanged_rows(spark, tmp_path, key):
         if batch in (35, 100):
             written = [pq.read_table(folder) for folder in tmp_path.glob("v*")]
             assert sum(rows["batch"].to_pylist().count(0) for rows in written) == 50
-            assert sum(map(len, written)) <= 50 + 10 * batch + batch * bool(key)
+            assert sum(map(len, written)) == 50 + 10 * batch
             assert table.read().count() == 50 + (batch if key else 10 * batch)
-            assert not key or len(table.read().inputFiles()) < batch / 2
+    table.snapshot()
+    assert table.read().count() == 50 + (100 if key else 1000) and len(table.read().inputFiles()) < 50
 
 
-def test_removed_keys_stay_removed_when_their_folder_is_retired(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id bigint", ["id"], min_folders_to_tidy=3)
+def test_removed_keys_stay_removed_through_a_snapshot(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", ["id"])
     table.write(spark.range(20))
     table.write(spark.range(1, 5), removed=spark.range(1))
+    table.snapshot()
     table.write(spark.range(1, 5))
-    assert list(tmp_path.glob("*.kept")) and sorted(row.id for row in table.read().collect()) == list(range(1, 20))
+    assert sorted(row.id for row in table.read().collect()) == list(range(1, 20))
 
 
 def test_stored_table_ignores_failed_and_repeated_writes(spark, tmp_path):

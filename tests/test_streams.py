@@ -4,11 +4,14 @@ import itertools
 import os
 import random
 import time
+from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.plan_watch import scanned_files
 from tests.support import arrow_table, assert_as_stated, frame, line, redemption, table_rows, write_tables
 from tillwise.plans import streams
 from tillwise.sources.inputs import InputError, read_input
@@ -48,7 +51,7 @@ def deliver(spark, folder, table: str, rows: list[dict], days_old: int = 0):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_result_survives_disorder_a_crash_and_a_year_old_file(spark, messy_dir, tmp_path, name):
+def test_result_survives_disorder_a_crash_a_snapshot_and_a_year_old_file(spark, messy_dir, tmp_path, name):
     job_class, static_tables, feeds = STREAM_JOBS[name]
     rows = {table: table_rows(messy_dir, table) for table in feeds}
     for table in feeds:
@@ -68,6 +71,7 @@ def test_result_survives_disorder_a_crash_and_a_year_old_file(spark, messy_dir,
     new_job(job_class).catch_up(*next_third(0))
     with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
         new_job(Crashing).catch_up(*next_third(1))
+    new_job(job_class).snapshot()
     assert_as_stated(new_job(job_class).catch_up(*next_third(2, days_old=365)), messy_dir, name)
 
 
@@ -147,34 +151,68 @@ def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, messy_dir,
     assert_as_stated(working.catch_up(feed), messy_dir, name)
 
 
-@pytest.mark.parametrize("name", ["stream_daily_sales", "stream_lapse_alerts", "stream_post_coupon_retention"])
-def test_a_batch_opens_no_more_rows_when_the_history_is_ten_times_as_long(spark, messy_dir, tmp_path, name):
+def last_batch_opens(spark, messy_dir, folder, name: str, *batches: dict[str, list[dict]]) -> Counter:
+    """The stored rows that the last batch's reads leave unpruned, by table and partition."""
     job_class, static_tables, feeds = STREAM_JOBS[name]
+    reads = []
+
+    class Watched(StoredTable):
+        def read(self, before=None, where="true"):
+            reads.append(replace(StoredTable(**vars(self)), key=()).read(before, where))
+            return super().read(before, where)
 
-    def rows_opened(history_days: int) -> int:
-        opened, folder = set(), tmp_path / str(history_days)
-        folder.mkdir()
+    class Job(job_class):
+        def table(self, *arguments, **options):
+            return Watched(**vars(super().table(*arguments, **options)))
 
-        class Watched(StoredTable):
-            def _scan(self, segments):
-                opened.update(segments)
-                return super()._scan(segments)
+    folder.mkdir(exist_ok=True)
+    job = Job(spark, str(folder / "job"), *(read_input(spark, messy_dir, table) for table in static_tables))
+    for arrivals in batches:
+        reads.clear()
+        job.start(*(deliver(spark, folder, table, arrivals.get(table, [])) for table in feeds)).awaitTermination()
+    opened = Counter()
+    for file in set().union(*map(scanned_files, reads)):
+        table, _, *part, _ = file.relative_to(folder / "job").parts
+        opened[table, *part] += pq.read_metadata(file).num_rows
+    return opened
 
-        class Job(job_class):
-            def table(self, *arguments, **options):
-                return Watched(**vars(super().table(*arguments, **options)))
 
-        job = Job(spark, str(folder / "job"), *(read_input(spark, messy_dir, table) for table in static_tables))
-        for days in (range(-history_days, -200, 10), range(-200, 0, 10), [0]):
-            opened.clear()
-            arrivals = {
+@pytest.mark.parametrize("name", ["stream_daily_sales", "stream_lapse_alerts", "stream_post_coupon_retention"])
+def test_a_batch_opens_no_more_rows_when_the_history_is_ten_times_as_long(spark, messy_dir, tmp_path, name):
+    def opened(history_days: int) -> Counter:
+        batches = (
+            {
                 "transaction_data": [line(key, 10 * day + key, day) for key in range(10) for day in days],
                 "coupon_redempt": [redemption(key, day) for key in range(10) for day in days if key < 5 or day > -50],
             }
-            job.start(*(deliver(spark, folder, table, arrivals[table]) for table in feeds)).awaitTermination()
-        return sum(segment.rows for segment in opened)
-
-    assert rows_opened(3000) == rows_opened(300)
+            for days in (range(-history_days, -200, 50), range(-200, 0, 10), [0])
+        )
+        return last_batch_opens(spark, messy_dir, tmp_path / str(history_days), name, *batches)
+
+    assert opened(3000) == opened(300)
+
+
+def test_a_year_old_row_opens_its_own_week_and_restates_its_own_day(spark, messy_dir, tmp_path):
+    history, late = [line(1, day, day) for day in range(1, 367, 5)], [line(2, 1000, 1), line(2, 1001, 366)]
+    batches = ({"transaction_data": rows} for rows in (history, late))
+    opened = last_batch_opens(spark, messy_dir, tmp_path, "stream_daily_sales", *batches)
+    assert set(opened) == set(itertools.product(["counted", "days"], ["part=0", "part=52"]))
+    (restated,) = tmp_path.glob("job/days/version=1-*")
+    assert sorted(pq.read_table(restated)["day_no"].to_pylist()) == [1, 366]
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_lapse_alerts", "spells"),
+        ("stream_post_coupon_retention", "households"),
+        ("stream_commodity_pairs", "baskets"),
+    ],
+)
+def test_a_batch_of_one_household_opens_one_bucket(spark, messy_dir, tmp_path, name, table):
+    batches = ({"transaction_data": rows} for rows in ([line(key, key, 1) for key in range(2000)], [line(5, 5, 2)]))
+    opened = last_batch_opens(spark, messy_dir, tmp_path, name, *batches)
+    assert [own for own, *_ in opened].count(table) == 1 and opened.total() < 200
 
 
 def test_a_job_picks_up_what_arrived_since_its_last_run(spark, messy_dir, tmp_path):

@@ -4,152 +4,104 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import lookup, stack
 from tillwise.sources import storage
 
-_ADDED = re.compile(r"_(?P<name>v(?P<version>-?\d+)-[0-9a-f]+)\.(?P<rows>\d+)\.(?P<low>-?\d+)\.(?P<high>-?\d+)\.added")
-_KEPT = re.compile(r"_v(?P<version>-?\d+)-[0-9a-f]+\.kept")
-
-
-class _Segment(NamedTuple):
-    """A folder of ``rows`` whose ``ordered_by`` column runs from ``low`` to ``high``."""
-
-    name: str
-    version: int
-    rows: int
-    low: int
-    high: int
-
-    @classmethod
-    def parse(cls, marker: str) -> "_Segment":
-        name, *numbers = _ADDED.fullmatch(marker).groups()
-        return cls(name, *map(int, numbers))
-
-    @property
-    def marker(self) -> str:
-        return f"_{self.name}.{self.rows}.{self.low}.{self.high}.added"
+_MARKER = re.compile(r"_(?P<name>(?P<version>-?\d+)-[0-9a-f]+)\.(?P<kind>changes|whole)")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Numbered sets of changes, each in its own folder, for one writer at a time.
+    """Numbered versions, each in its own folder, for one writer at a time.
 
     A change replaces all rows with its ``key``; without a key it is appended. A folder counts only once a marker
     names it, and each version counts once however often it was written, so repeating a write after a stop is harmless.
 
-    Whenever the rows have doubled, the folders in which most rows have been replaced are retired and their other rows
-    move on. So all writes together cost less than twice the changes, and appended rows are never written again.
-    Nothing is deleted; retired folders are those of earlier versions that the latest ``.kept`` file doesn't list.
-
-    Rows are stored by the integer column ``ordered_by``, part of any key, so that a read of a range skips the rest.
+    ``partitioned_by`` is an integer expression, over the key if there is one, whose value is each row's ``part``.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str] = ()
-    ordered_by: str | None = None
-    min_folders_to_tidy: int = 6
+    partitioned_by: str | None = None
 
     def latest_version(self) -> int | None:
-        return max((segment.version for segment in self._segments()[0]), default=None)
-
-    def read(self, before: int | None = None, within: Sequence[int | None] | None = None) -> DataFrame:
-        """The current rows, or those that stood ``before`` a version; all, or those ``within`` a closed range."""
-        segments, _ = self._segments(before)
-        if within is None:
-            return _visible(self._latest_rows(segments))
-        low, high = within
-        if low is None:
-            return _visible(self._scan([]))
-        overlapping = [segment for segment in segments if segment.low <= high and low <= segment.high]
-        return _visible(self._latest_rows(overlapping, f"{self.ordered_by} BETWEEN {low} AND {high}"))
+        return max(self._versions(), default=None)
+
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or those that stood ``before`` a version.
+
+        ``where`` is a condition on the key and on ``part``, by which Spark skips the other partitions.
+        """
+        names = list(self._versions(before).values())
+        rows = self._scan(names).where(where)
+        if self.key and len(names) > 1:
+            version = F.regexp_extract("version", r"^-?\d+", 0).cast("long")
+            # Keys that only the oldest version has, which is usually most of them, stay out of the aggregation.
+            changed = self._scan(names[1:]).where(where).groupBy(*self.key).agg(F.max(version).alias("latest"))
+            rows = lookup(rows, changed, self.key, "left").where(F.coalesce("latest", version) == version)
+        return self._visible(rows)
 
     def write(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> DataFrame:
-        """Upsert or append the rows and drop the ``removed`` keys, as one version, and return the rows as written.
+        """Upsert or append the rows and drop the ``removed`` keys as one version, by default the next.
 
-        The version is by default the next, and then none is made if there is nothing to change.
+        Returns the rows as written.
         """
-        segments, tidied_rows = self._segments(version)
-        is_numbered = version is not None
-        if not is_numbered:
-            version = max((segment.version for segment in segments), default=-1) + 1
+        return self._commit(rows, version, "changes", removed)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make the rows the whole table, so that reads no longer open the earlier versions. None is deleted."""
+        return self._commit(rows, version, "whole")
+
+    def snapshot(self) -> None:
+        """Write the current rows out as one folder. This may run beside the writer, and changes no result."""
+        if (version := self.latest_version()) is not None:
+            self.replace(self.read(before=version + 1), version)
+
+    def _commit(self, rows: DataFrame, version: int | None, kind: str, removed: DataFrame | None = None) -> DataFrame:
+        if version is None:
+            version = max(self._versions(), default=-1) + 1
         rows = rows.withColumn("is_removed", F.lit(None).cast("boolean"))
         if removed is not None:
             rows = stack([rows, removed.withColumn("is_removed", F.lit(True))])
-        added = self._write_segment(rows, version)
-        if added.rows or is_numbered or not segments:
-            storage.write_text(self.spark, storage.child(self.folder, added.marker), "")
-
-        filled = [segment for segment in (*segments, added) if segment.rows]
-        has_doubled = sum(segment.rows for segment in filled) >= 2 * tidied_rows
-        if self.key and added.rows and has_doubled and len(filled) >= self.min_folders_to_tidy:
-            self._tidy(filled, version)
-        return _visible(self._scan([added]))
-
-    def _tidy(self, segments: list[_Segment], version: int) -> None:
-        latest = self._latest_rows(segments)
-        live_rows = dict(latest.groupBy("segment_name").count().collect())
-        kept = [segment for segment in segments if 2 * live_rows.get(segment.name, 0) >= segment.rows]
-        if moving := live_rows.keys() - {segment.name for segment in kept}:
-            survivors = latest.where(F.col("segment_name").isin(moving))
-            kept.append(self._write_segment(survivors.hint("rebalance"), version))
-        listing = storage.child(self.folder, f"_v{version}-{uuid.uuid4().hex}.kept")
-        storage.write_text(self.spark, listing, "\n".join(segment.marker for segment in kept))
-
-    def _write_segment(self, rows: DataFrame, version: int) -> _Segment:
-        name = f"v{version}-{uuid.uuid4().hex}"
-        path = storage.child(self.folder, name)
-        declared = [
-            f"CAST({column} AS {kind}) AS {column}" for column, kind in self._scan([]).drop("segment_name").dtypes
-        ]
-        rows = rows.selectExpr(*declared)
-        (rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows).write.parquet(path)
-        ends = (f"nvl({end}({self.ordered_by or 0}), 0)" for end in ("min", "max"))
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        return _Segment(name, version, *written.selectExpr("count(*)", *ends).first())
-
-    def _latest_rows(self, segments: list[_Segment], condition: str = "true") -> DataFrame:
-        """The rows, removals included, of each key's latest version in the segments."""
-        segments = sorted((segment for segment in segments if segment.rows), key=lambda segment: segment.version)
-        if not self.key or len(segments) < 2:
-            return self._scan(segments).where(condition)
-        version = F.regexp_extract("segment_name", r"v(-?\d+)-", 1).cast("long")
-        # Keys that only the oldest segment has, which is usually most of them, stay out of the aggregation.
-        changed = (
-            self._scan(segments[1:]).where(condition).groupBy(*self.key).agg(F.max(version).alias("latest_version"))
-        )
-        rows = lookup(self._scan(segments).where(condition), changed, self.key, "left")
-        return rows.where(F.coalesce("latest_version", version) == version).select(*self._scan([]).columns)
-
-    def _scan(self, segments: list[_Segment]) -> DataFrame:
-        schema = f"{self.schema}, is_removed boolean"
-        if not segments:
-            return self.spark.createDataFrame([], f"{schema}, segment_name string").limit(0)
-        paths = [storage.child(self.folder, segment.name) for segment in segments]
-        folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        return self.spark.read.schema(schema).parquet(*paths).withColumn("segment_name", F.expr(folder_name))
-
-    def _segments(self, before: int | None = None) -> tuple[list[_Segment], int]:
-        """The segments that make up the table, and the rows that were left when it was last tidied."""
-        names = storage.list_names(self.spark, self.folder)
-
-        def by_version(pattern: re.Pattern) -> dict[int, str]:
-            found = {int(match["version"]): match[0] for match in map(pattern.fullmatch, names) if match}
-            return {version: name for version, name in found.items() if before is None or version < before}
-
-        added, listings, kept = by_version(_ADDED), by_version(_KEPT), []
-        if listings:
-            listing = storage.read_text(self.spark, storage.child(self.folder, listings[max(listings)]))
-            kept = [_Segment.parse(marker) for marker in listing.split()]
-            added = {version: marker for version, marker in added.items() if version > max(listings)}
-        return [*kept, *map(_Segment.parse, added.values())], sum(segment.rows for segment in kept)
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("is_removed IS NULL").drop("is_removed", "segment_name")
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields())
+        rows = rows.selectExpr(*typed, "is_removed")
+
+        name = f"{version}-{uuid.uuid4().hex}"
+        if self.partitioned_by:
+            parted = rows.withColumn("part", F.expr(self.partitioned_by)).hint("rebalance", "part")
+            parted.write.parquet(self._path(name), partitionBy="part")
+        else:
+            rows.write.parquet(self._path(name))
+        storage.write_text(self.spark, storage.child(self.folder, f"_{name}.{kind}"), "")
+        return self._visible(self._scan([name]))
+
+    def _versions(self, before: int | None = None) -> dict[int, str]:
+        """The name of each version that makes up the table, oldest first: the last whole one and the changes since."""
+        names = {"whole": {}, "changes": {}}
+        for marker in filter(None, map(_MARKER.fullmatch, storage.list_names(self.spark, self.folder))):
+            if before is None or int(marker["version"]) < before:
+                names[marker["kind"]][int(marker["version"])] = marker["name"]
+        versions = sorted((names["changes"] | names["whole"]).items())
+        return {version: name for version, name in versions if version >= max(names["whole"], default=version)}
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        schema = f"{self.schema}, is_removed boolean, version string, part int"
+        if not names:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, names))
+
+    def _path(self, name: str) -> str:
+        return storage.child(self.folder, f"version={name}")
+
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("is_removed IS NULL").select(*self._fields().names)

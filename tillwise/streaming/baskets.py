@@ -9,7 +9,8 @@ from tillwise.operators.baskets import MAX_BASKET_ITEMS, MIN_PAIR_COUNT, basket_
 from tillwise.operators.joins import narrowed
 from tillwise.session import concurrently
 from tillwise.sources.tables import StoredTable
-from tillwise.streaming.job import StreamJob, extent
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.parts import by_bucket, in_buckets_of
 
 
 class CommodityPairs(StreamJob):
@@ -28,7 +29,10 @@ class CommodityPairs(StreamJob):
         self.min_pair_count = min_pair_count
         self.max_basket_items = max_basket_items
         self.baskets = self.table(
-            "baskets", "basket_id bigint, items array<string>, previous_items array<string>", ["basket_id"], "basket_id"
+            "baskets",
+            "basket_id bigint, items array<string>, previous_items array<string>",
+            ["basket_id"],
+            by_bucket("basket_id"),
         )
         self.sizes = self.table("sizes", "item_count int, baskets bigint", ["item_count"])
         self.items = self.table("items", "item string, baskets bigint", ["item"])
@@ -38,8 +42,10 @@ class CommodityPairs(StreamJob):
         return lines.select("household_key", "basket_id", "product_id")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # Where ids grow with time, this range skips most of the history.
-        stored = narrowed(self.baskets.read(before=batch_no, within=extent(batch, "basket_id")), batch, "basket_id")
+        # Where ids grow with time, the lower bound lets Parquet skip most of each bucket's history.
+        (least_id,) = batch.selectExpr("nvl(min(basket_id), 0)").first()
+        touched = f"{in_buckets_of(batch, 'basket_id')} AND basket_id >= {least_id}"
+        stored = narrowed(self.baskets.read(before=batch_no, where=touched), batch, "basket_id")
         known = stored.selectExpr("basket_id", "items AS previous_items")
         grown = self.baskets.write(
             basket_items(batch, self.products)
@@ -76,6 +82,6 @@ class CommodityPairs(StreamJob):
 
 
 def _add_counts(counts: StoredTable, moves: DataFrame, batch_no: int) -> None:
-    so_far = counts.read(before=batch_no).withColumnRenamed("baskets", "so_far")
-    moved = moves.groupBy(*counts.key).agg(*totals("baskets")).join(so_far, list(counts.key), "left")
-    counts.write(moved.withColumn("baskets", F.expr("baskets + nvl(so_far, 0)")), batch_no)
+    """The catalogue bounds these tables, so each batch writes them whole and the next reads only that version."""
+    so_far = counts.read(before=batch_no)
+    counts.replace(so_far.union(moves.select(*so_far.columns)).groupBy(*counts.key).agg(*totals("baskets")), batch_no)

@@ -14,7 +14,8 @@ from tillwise.operators.lines import with_amounts
 from tillwise.operators.redemptions import COUPON, REDEMPTION, backing_purchases
 from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
-from tillwise.streaming.job import StreamJob, extent
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.parts import BY_WEEK, by_bucket, in_buckets_of, on_days_of
 
 _REACH = max(HORIZONS)
 _VISIT = ("household_key", "basket_id", "day_no")
@@ -43,14 +44,14 @@ class RedemptionMatch(_PurchasesAndRedemptions):
         self.purchases = self.table(
             "purchases",
             "household_key bigint, day_no int, product_id bigint, lines bigint, sales_cents bigint",
-            ordered_by="day_no",
+            partitioned_by=BY_WEEK,
         )
         self.matches = self.table(
             "matches",
             """household_key bigint, day_no int, coupon_upc bigint, campaign bigint, matched_lines bigint,
             matched_sales double, purchase_day int""",
             REDEMPTION,
-            ordered_by="day_no",
+            partitioned_by=BY_WEEK,
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -61,7 +62,7 @@ class RedemptionMatch(_PurchasesAndRedemptions):
         in_reach = bought.selectExpr(
             "household_key", f"explode(sequence(day_no, day_no + {self.days_back})) AS day_no"
         ).distinct()
-        nearby = self.matches.read(before=batch_no, within=extent(bought, "day_no", after=self.days_back))
+        nearby = self.matches.read(before=batch_no, where=on_days_of(bought, after=self.days_back))
         reopened = nearby.join(in_reach, in_reach.columns, "left_semi")
         arrived = batch.where("is_purchase IS NULL").dropna(subset=COUPON)
         touched, _ = concurrently(
@@ -70,7 +71,7 @@ class RedemptionMatch(_PurchasesAndRedemptions):
             lambda: self.purchases.write(ledger, batch_no),
         )
 
-        purchases = self.purchases.read(within=extent(touched, "day_no", before=self.days_back))
+        purchases = self.purchases.read(where=on_days_of(touched, before=self.days_back))
         matched = (
             backing_purchases(purchases, touched, self.coupons, self.days_back)
             .groupBy(*REDEMPTION)
@@ -98,12 +99,13 @@ class PostCouponRetention(_PurchasesAndRedemptions):
             "households",
             "household_key bigint, first_coupon_day int, is_user boolean, is_buyer boolean",
             ["household_key"],
+            by_bucket("household_key"),
         )
         self.visits = self.table(
             "visits",
             """household_key bigint, basket_id bigint, day_no int, sales_cents bigint,
             full_price_sales_cents bigint, deal_sales_cents bigint""",
-            ordered_by="day_no",
+            partitioned_by=BY_WEEK,
         )
         self.retention = self.table(
             "retention",
@@ -123,7 +125,7 @@ class PostCouponRetention(_PurchasesAndRedemptions):
         )
         in_reach = f"first_coupon_day BETWEEN first_day - {_REACH} AND last_day + {_REACH}"
         affected = touched.where(f"is_user AND is_buyer AND (has_changed OR {in_reach})")
-        visits = self.visits.read(within=extent(affected, "first_coupon_day", _REACH, _REACH))
+        visits = self.visits.read(where=on_days_of(affected, "first_coupon_day", _REACH, _REACH))
         # An empty row each keeps the users whose purchases all lie outside those days.
         nearby = stack([narrowed(visits, affected, "household_key"), affected.select("household_key")])
         windows = coupon_windows(nearby, affected.select("household_key", "first_coupon_day"))
@@ -138,7 +140,8 @@ class PostCouponRetention(_PurchasesAndRedemptions):
 
     def _touched_households(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """What is now known of the batch's households, whether that ``has_changed``, and their days in the batch."""
-        known = narrowed(self.households.read(before=batch_no), batch, "household_key")
+        stored = self.households.read(before=batch_no, where=in_buckets_of(batch, "household_key"))
+        known = narrowed(stored, batch, "household_key")
         standing = "struct(first_coupon_day, is_user, is_buyer)"
         return (
             batch.groupBy("household_key")

@@ -11,8 +11,9 @@ from tillwise.operators.campaigns import MEMBER, campaign_entries, mailing_lists
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.lines import IS_LATE, LINE_KEYS, with_amounts, with_categories
 from tillwise.sources.storage import materialize
-from tillwise.streaming.job import StreamJob, extent
+from tillwise.streaming.job import StreamJob
 from tillwise.streaming.landing import append_unseen
+from tillwise.streaming.parts import BY_WEEK, on_days_of
 
 
 class _DailyFigures(StreamJob):
@@ -27,15 +28,15 @@ class _DailyFigures(StreamJob):
         self.key = ["day_no", self.group[0]]
         key_schema = f"day_no int, {' '.join(self.group)}"
         figures = ", ".join(f"{name} bigint" for name in (*self.sums, *self.distinct))
-        self.counted = self.table("counted", f"{key_schema}, figure_no int, member bigint", ordered_by="day_no")
-        self.days = self.table("days", f"{key_schema}, {figures}", self.key, ordered_by="day_no")
+        self.counted = self.table("counted", f"{key_schema}, figure_no int, member bigint", partitioned_by=BY_WEEK)
+        self.days = self.table("days", f"{key_schema}, {figures}", self.key, partitioned_by=BY_WEEK)
 
     @abstractmethod
     def with_group(self, lines: DataFrame) -> DataFrame:
         """A batch's lines, once for each group that they count in."""
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        lines, touched = self.with_group(batch), extent(batch, "day_no")
+        lines, touched = self.with_group(batch), on_days_of(batch)
         members = lines.selectExpr(
             *self.key, f"posexplode(array({', '.join(self.distinct.values())})) AS (figure_no, member)"
         ).dropna(subset="member")
@@ -43,7 +44,7 @@ class _DailyFigures(StreamJob):
             *self.key, *(f"int(figure_no = {index}) AS {name}" for index, name in enumerate(self.distinct))
         )
         added = lines.selectExpr(*self.key, *(f"{value} AS {name}" for name, value in self.sums.items()))
-        so_far = self.days.read(before=batch_no, within=touched)
+        so_far = self.days.read(before=batch_no, where=touched)
         restated = stack([so_far, added, newcomers]).groupBy(*self.key).agg(*totals(*self.sums, *self.distinct))
         self.days.write(restated, batch_no)
 

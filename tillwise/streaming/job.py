@@ -64,19 +64,20 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = (), ordered_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, storage.child(self.folder, name), schema, key, ordered_by)
+    def snapshot(self) -> None:
+        """Write each table out as one folder, so that later batches open fewer. The stream may be running meanwhile."""
+        for table in vars(self).values():
+            if isinstance(table, StoredTable):
+                table.snapshot()
+
+    def table(self, name: str, schema: str, key: Sequence[str] = (), partitioned_by: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, storage.child(self.folder, name), schema, key, partitioned_by)
 
     def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with storage.own_scratch(self.spark):
             self.apply(batch, batch_no)
 
 
-def extent(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> tuple[int | None, int | None]:
-    """The range of a column's values, widened at both ends; two nulls if there are none."""
-    return tuple(rows.selectExpr(f"bigint(min({column})) - {before}", f"bigint(max({column})) + {after}").first())
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for as long as it takes a starting query to copy them."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.joins import narrowed, stack
 from tillwise.sources.schemas import INPUTS, as_ddl
 from tillwise.sources.tables import StoredTable
-from tillwise.streaming.job import StreamJob, extent
+from tillwise.streaming.job import StreamJob
+from tillwise.streaming.parts import BY_WEEK, on_days_of
 
 _LINE_COLUMNS = {name: kind for name, kind in INPUTS["transaction_data"].columns.items() if name != "load_day"}
 
@@ -20,24 +21,24 @@ class TransactionLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = self.table("lines", as_ddl(_LINE_COLUMNS), ordered_by="day_no")
+        self.lines = self.table("lines", as_ddl(_LINE_COLUMNS), partitioned_by=BY_WEEK)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select(*_LINE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        append_unseen(self.lines, batch, batch_no, extent(batch, "day_no"), "basket_id")
+        append_unseen(self.lines, batch, batch_no, on_days_of(batch), "basket_id")
 
     def result(self) -> DataFrame:
         return self.lines.read()
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, days: tuple, selective: str) -> DataFrame:
+def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, days: str, selective: str) -> DataFrame:
     """Append the distinct rows that the table doesn't hold on their ``days``, and return them. Null equals null.
 
     ``selective`` names a column that is never null and, with the day, tells most rows apart.
     """
-    stored = narrowed(table.read(before=batch_no, within=days), rows, "day_no", selective)
+    stored = narrowed(table.read(before=batch_no, where=days), rows, "day_no", selective)
     unseen = (
         stack([rows, stored.withColumn("is_stored", F.lit(True))])
         .groupBy(*rows.columns)

@@ -2,6 +2,7 @@
 
 A household's history is kept as its spells: runs of purchase days without a lapse between them. New days, however
 late, only add, lengthen or join spells, so a batch needs no earlier purchases. Each gap after a spell is an alert.
+The days on which spells have ended are kept too, to find who lapses as time passes without reading everyone's spells.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from tillwise.operators.lines import with_amounts
 from tillwise.session import concurrently
 from tillwise.sources.storage import materialize
 from tillwise.streaming.job import StreamJob
+from tillwise.streaming.parts import BY_WEEK, by_bucket, in_buckets_of, on_days_between
 
 LAPSE_DAYS = 90
 _ALERT = ["household_key", "last_purchase_day"]
@@ -26,8 +28,13 @@ class LapseAlerts(StreamJob):
         super().__init__(spark, folder)
         self.lapse_days = lapse_days
         self.spells = self.table(
-            "spells", "household_key bigint, first_day int, last_day int, sales_cents bigint", ["household_key"]
+            "spells",
+            "household_key bigint, first_day int, last_day int, sales_cents bigint",
+            ["household_key"],
+            by_bucket("household_key"),
         )
+        self.spell_ends = self.table("spell_ends", "household_key bigint, day_no int", partitioned_by=BY_WEEK)
+        self.clock = self.table("clock", "today int")
         self.alerts = self.table(
             "alerts",
             "household_key bigint, last_purchase_day int, return_day int, sales_to_date double, status string",
@@ -38,9 +45,10 @@ class LapseAlerts(StreamJob):
         return with_amounts(lines).select("household_key", "day_no", "sales_cents")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        known = self.spells.read(before=batch_no)
         days, (yesterday,) = concurrently(
-            self.spark, lambda: materialize(daily_totals(batch, "sales_cents")), known.selectExpr("max(last_day)").first
+            self.spark,
+            lambda: materialize(daily_totals(batch, "sales_cents")),
+            self.clock.read(before=batch_no).selectExpr("max(today)").first,
         )
         (last_day,) = days.selectExpr("max(day_no)").first()
         if last_day is None:
@@ -49,8 +57,10 @@ class LapseAlerts(StreamJob):
         today = max(yesterday, last_day)
 
         # Besides the batch's households, only those change whose silence has just become a lapse.
-        lapsing = known.where(f"last_day BETWEEN {yesterday - self.lapse_days + 1} AND {today - self.lapse_days}")
+        newly_overdue = on_days_between(yesterday - self.lapse_days + 1, today - self.lapse_days)
+        lapsing = self.spell_ends.read(before=batch_no, where=newly_overdue)
         affected = stack(rows.select("household_key") for rows in (days, lapsing)).distinct()
+        known = self.spells.read(before=batch_no, where=in_buckets_of(affected, "household_key"))
         old_spells = materialize(known.join(affected, "household_key", "left_semi"))
         new_days = days.selectExpr("household_key", "day_no AS first_day", "day_no AS last_day", "sales_cents")
         new_spells = self.spells.write(self._merged(old_spells.unionByName(new_days)), batch_no)
@@ -62,7 +72,13 @@ class LapseAlerts(StreamJob):
             .join(self._alerts(old_spells, yesterday).selectExpr(*_ALERT, f"{figures} AS stored"), _ALERT, "full")
             .where(f"NOT stored <=> {figures}")
         )
-        self.alerts.write(changes.fillna("withdrawn", ["status"]), batch_no)
+        ends = new_spells.selectExpr("household_key", "last_day AS day_no").where(f"day_no > {today - self.lapse_days}")
+        concurrently(
+            self.spark,
+            lambda: self.alerts.write(changes.fillna("withdrawn", ["status"]), batch_no),
+            lambda: self.spell_ends.write(ends.join(days, ends.columns, "left_semi"), batch_no),
+            lambda: self.clock.replace(self.spark.range(1, numPartitions=1).selectExpr(f"{today} AS today"), batch_no),
+        )
 
     def result(self) -> DataFrame:
         return (
