@@ -253,13 +253,15 @@ def updated_rows(table: str, stored: list[dict], delivered: list[dict]) -> list[
 
 
 def test_a_rebuild_loads_all_inputs_once_and_shows_what_moved(spark, inbox, tmp_path):
-    tables = {name: table_rows(inbox[0], name) for name in (*ANALYSIS_INPUTS, "source_files")}
-    # The least integer loads, but is no day that recency can be measured from.
-    for file in tables["source_files"]:
-        file["csv_text"] = file["csv_text"] and file["csv_text"].replace("-2147483648", "-9")
-    folder, output = write_tables(tmp_path / "input", **tables), str(tmp_path / "output")
-    reading = Reading(folder)
-    updated = {name: updated_rows(name, table_rows(folder, name), reading.rows_of(name)) for name in ANALYSIS_INPUTS}
+    (folder, reading), output = inbox, str(tmp_path / "output")
+
+    def is_far(row: dict) -> bool:
+        return any(abs(row.get(day, 0)) > 2**29 for day in ("day_no", "start_day", "end_day"))
+
+    updated = {
+        name: updated_rows(name, table_rows(folder, name), [row for row in reading.rows_of(name) if not is_far(row)])
+        for name in ANALYSIS_INPUTS
+    }
     before, after = (
         stated(store, "evidence_packet").iloc[0] for store in (folder, write_tables(tmp_path / "updated", **updated))
     )
@@ -275,3 +277,38 @@ def test_a_rebuild_loads_all_inputs_once_and_shows_what_moved(spark, inbox, tmp_
     for name, rows in updated.items():
         assert_same_rows(read_input(spark, output, name).select(*ANALYSIS_INPUTS[name].required).collect(), rows)
     assert reports.dashboard_kpis(spark, published_dir=output).count() > 0
+    quarantine = spark.read.parquet(f"{output}/inbox_quarantine").where("reason = 'day_out_of_range'")
+    far_lines = [(row["file_id"], row["line_no"]) for row in filter(is_far, reading.accepted)]
+    assert_same_rows(quarantine.select("file_id", "line_no").collect(), far_lines)
+
+
+@pytest.mark.parametrize("output_name", ["input", "output"])
+def test_a_changed_input_is_taken_in_under_the_deliveries_so_far(spark, tmp_path, output_name):
+    def merged(lines: list[dict], files: list[tuple]) -> list[tuple]:
+        folder = write_tables(tmp_path / "input", transaction_data=lines, source_files=files)
+        rows = loads.basket_corrections_merge(spark, folder, str(tmp_path / output_name)).collect()
+        return sorted((row.basket_id, row.day_no, row.file_id) for row in rows)
+
+    correction = delivery(7, "transaction_data", f"{PURCHASE_HEADER}\n1,2,9,1,1,2.50,0,0,0")
+    assert merged([line(1, 1, 1)], [correction]) == [(1, 1, None), (2, 9, 7)]
+    for _ in range(2):
+        assert merged([line(1, 2, 2), line(1, 3, 3), line(1, 3, 3)], []) == [(2, 9, 7), (3, 3, None), (3, 3, None)]
+    assert len(list((tmp_path / output_name / "stored_transaction_data").glob("_*.whole"))) == 2
+
+
+def test_every_kind_of_stored_copy_follows_its_input(spark, tmp_path):
+    files = [
+        delivery(1, "product", f"{PRODUCT_HEADER}\n1,DAIRY,DELIVERED"),
+        delivery(2, "campaign_table", "campaign,household_key\n1,5\n1,6"),
+    ]
+    output = str(tmp_path / "output")
+    for tables, inbox in (
+        ({"product": [(1, "OLD", "OLD", 77)], "campaign_table": [(1, 1)]}, files),
+        ({"product": [(1, "NEW", "NEW", 78), (2, "NEW", "NEW", 79)], "campaign_table": [(1, 2), (1, 5)]}, []),
+    ):
+        folder = write_tables(tmp_path / str(len(inbox)), source_files=inbox, **tables)
+        inputs = {name: read_input(spark, folder, name) for name in tables}
+        loads.load_deliveries(read_inbox(spark, folder), inputs, output)
+    products = [row[:4] for row in read_input(spark, output, "product").collect()]
+    assert_same_rows(products, [(1, "DAIRY", "DELIVERED", 78), (2, "NEW", "NEW", 79)])
+    assert sorted(row.household_key for row in read_input(spark, output, "campaign_table").collect()) == [2, 5, 6]

@@ -13,6 +13,9 @@ from tillwise.sources.schemas import ANALYSIS_INPUTS, NULL_WORDS, ORIGIN_COLUMNS
 REJECTION_COLUMNS = ("file_id", "line_no", "source_table", "reason", "raw_line")
 
 _LINES_PER_TASK = 1000
+_DAY_COLUMNS = ("day_no", "start_day", "end_day")
+# Windows and recencies are differences of days, and must fit an integer too.
+_FARTHEST_DAY = 2**29
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -110,6 +113,18 @@ def _declared(describe: Callable[[TableSchema], list]) -> Column:
     return F.coalesce(*(F.when(table == name, F.lit(describe(schema))) for name, schema in ANALYSIS_INPUTS.items()))
 
 
+def reject_far_days(checked: DataFrame) -> DataFrame:
+    """Reject also, as ``day_out_of_range``, the accepted lines with a day too far from zero to calculate with."""
+    is_day = _declared(lambda schema: [name in _DAY_COLUMNS for name in schema.required])
+    distances = F.zip_with("values", is_day, lambda value, counts: F.when(counts, F.abs(value.cast("long"))))
+    return checked.withColumn("is_far", F.array_max(distances) > _FARTHEST_DAY).selectExpr(
+        "* EXCEPT (reason, raw_line, values, is_far)",
+        "IF(is_far, 'day_out_of_range', reason) AS reason",
+        "IF(is_far, array_join(values, ',', ''), raw_line) AS raw_line",
+        "IF(is_far, NULL, values) AS values",
+    )
+
+
 def rejections(checked: DataFrame) -> DataFrame:
     """The refused files, which have no ``line_no``, and the rejected lines."""
     return checked.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
@@ -172,6 +187,25 @@ def table_changes(table: str, stored: DataFrame, delivered: DataFrame) -> DataFr
     return latest_updates(stored, delivered, key) if key else unseen_rows(stored, delivered)
 
 
+def table_digest(rows: DataFrame) -> str:
+    """The count of the rows and the sum of their hashes, which change with any row and not with their order."""
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    return rows.selectExpr(f"concat_ws(' ', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(19))))").first()[0]
+
+
+def rebased(table: str, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """A stored copy as it would be had it started from the input ``rows``, and then taken the lines delivered to it."""
+    schema, base = ANALYSIS_INPUTS[table], stack([stored.limit(0), rows])
+    delivered = stored.where("file_id IS NOT NULL").select(*schema.required, *ORIGIN_COLUMNS)
+    if delivered.isEmpty():
+        return base
+    changes = table_changes(table, base, delivered)
+    if key := schema.upsert_key:
+        base = lookup(base, delivered.select(key).distinct(), key, "left_anti")
+    return stack([base, changes])
+
+
 def upsert_changes(before: DataFrame, after: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Every key's final ``values``, and whether it was inserted, updated or left unchanged."""
     row = f"struct({', '.join(values)})"

@@ -13,7 +13,7 @@ from tillwise.operators import deliveries, quality
 from tillwise.operators.joins import lookup
 from tillwise.session import concurrently
 from tillwise.sources.inbox import read_inbox
-from tillwise.sources.inputs import Source, read_input, read_inputs, stored_input
+from tillwise.sources.inputs import Source, beneath_copies, read_input, read_inputs, stored_input
 from tillwise.sources.schemas import ANALYSIS_INPUTS, ORIGIN_COLUMNS, as_ddl
 from tillwise.sources.storage import child, materialize, output_folder, publish
 from tillwise.sources.tables import StoredTable
@@ -75,8 +75,9 @@ def load_deliveries(files: DataFrame, inputs: Mapping[str, DataFrame], folder: s
     """Apply the delivered files to stored copies of the ``inputs``, and quarantine what can't be loaded.
 
     Each table takes only what it lacks, so running this again, also after a stop, loses and doubles nothing.
+    A line with a day that no analysis could count from is quarantined too, or it would stop every later build.
     """
-    checked = materialize(deliveries.check_files(files))
+    checked = materialize(deliveries.reject_far_days(deliveries.check_files(files)))
 
     def load(name: str) -> None:
         table = _stored_copy(inputs[name], name, folder)
@@ -99,9 +100,9 @@ def _upsert(
 def _stored_and_delivered(
     name: str, spark: SparkSession, input_dir: Source, output_dir: str | None, inbox_dir: str | None
 ) -> tuple[StoredTable, DataFrame]:
-    """An input table's stored copy, which the first run fills from the input, and the rows delivered for it."""
+    """An input table's stored copy, and the rows delivered for it."""
     folder = output_folder(spark, output_dir)
-    rows = read_input(spark, input_dir, name)
+    rows = read_input(spark, beneath_copies(spark, input_dir, folder), name)
     table, delivered = concurrently(
         spark,
         lambda: _stored_copy(rows, name, folder),
@@ -111,9 +112,13 @@ def _stored_and_delivered(
 
 
 def _stored_copy(rows: DataFrame, name: str, folder: str) -> StoredTable:
+    """The stored copy of an input. If the input has changed, its ``rows`` are put under the deliveries so far."""
     table = stored_input(rows.sparkSession, folder, name)
-    if table.latest_version() is None:
-        table.write(rows.withColumns(dict.fromkeys(ORIGIN_COLUMNS, F.lit(None))))
+    origins = StoredTable(table.spark, child(table.folder, "_input"), "digest string")
+    digest = deliveries.table_digest(rows)
+    if origins.read().where(F.col("digest") == digest).isEmpty():
+        table.replace(deliveries.rebased(name, table.read(), rows))
+        origins.replace(table.spark.range(1, numPartitions=1).select(F.lit(digest).alias("digest")))
     return table
 
 
