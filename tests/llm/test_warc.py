@@ -107,3 +107,16 @@ def test_the_job_returns_what_its_sql_states(spark, sample_dir):
     connection.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
     expected = connection.sql(ARCHIVED_PAGES_SQL).fetchall()
     assert sorted(map(tuple, archived_pages(spark, sample_dir).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("keeps_size", [False, True])
+def test_an_archive_that_lost_whole_records_is_refused(spark, tmp_path, keeps_size):
+    rows = pages(spark, [(key, None, f"page {key}") for key in range(100)]).coalesce(1)
+    write_archives(rows, str(tmp_path), compressed=False)
+    (archive,) = tmp_path.glob("*.warc")
+    whole = archive.read_bytes()
+    # The archive is cut on purpose, exactly between two records.
+    shortened = whole[: whole.index(b"WARC/1.", len(whole) // 2)]
+    archive.write_bytes(shortened.ljust(len(whole) * keeps_size, b"\0"))
+    with pytest.raises(OSError, match="was written with 100 records"):
+        read_archives(spark, str(tmp_path), range_bytes=5000)

@@ -35,12 +35,12 @@ from tillwise.sources.storage import child, exists, full_uri, is_complete, list_
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "_manifest"
-_MANIFEST_SCHEMA = "file string, records long"
+_MANIFEST_SCHEMA = "file string, records long, bytes long"
 _PAGES_AT_ONCE = 256
 _PAYLOAD_BYTES_AT_ONCE = 2**24
 _RANGES_PER_TASK = 64
 _READ_BUFFER_BYTES = 2**20
-_LINKS = pa.schema({"file": pa.string(), "offset": pa.int64(), "target": pa.int64()})
+_LINKS = pa.schema({"file": pa.string(), "offset": pa.int64(), "target": pa.int64(), "hops": pa.int64()})
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -89,8 +89,9 @@ def write_archives(
                 for first in range(0, len(batch), _PAGES_AT_ONCE):
                     some = batch.slice(first, _PAGES_AT_ONCE).to_pylist()
                     archive.write(b"".join(_page_record(page, date, compressed) for page in some))
+            size = archive.tell()
         files.move(unfinished, f"{directory}/{name}")
-        yield pa.record_batch({"file": [name], "records": [records]})
+        yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
     digested = pages.select(
         F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), utf8("html")
@@ -117,7 +118,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
     A task can't tell whether the magic bytes in its range start a record or lie inside a payload, so it notes for
     every candidate where the chain of successors leaves the range. Pointer jumping then keeps only what can be
     reached from the start of the file. A damaged or cut-off archive raises an error that names the place. So does a
-    folder that ``write_archives`` didn't finish, or that has lost one of its archives.
+    folder that ``write_archives`` didn't finish, or whose archives lack the records and bytes that it wrote.
     """
     uri = full_uri(spark, folder)
 
@@ -133,7 +134,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
 
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     files = listing.selectExpr("substring_index(path, '/', -1) AS file", "length AS file_bytes").where("file_bytes > 0")
-    _check_manifest(folder, files)
+    written = _written_archives(spark, folder)
+    if lost := written.join(files, "file", "left_anti").first():
+        raise FileNotFoundError(f"{folder} has lost {lost.file}.")
     range_count = F.ceil(F.col("file_bytes") / range_bytes)
     all_ranges, most_ranges = files.agg(F.zeroifnull(F.sum(range_count)), F.max(range_count)).first()
     tasks = max(all_ranges // _RANGES_PER_TASK, min(all_ranges, 2 * spark.sparkContext.defaultParallelism), 1)
@@ -141,7 +144,15 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
 
     ranges = files.withColumn("start", F.expr(f"explode(sequence(0L, file_bytes - 1, {range_bytes}L))"))
     links = ranges.select("*", range_end).repartition(tasks).mapInArrow(link_candidates, from_arrow_schema(_LINKS))
-    entries = _reachable(files.selectExpr("file", "0L AS offset"), stored(links), most_ranges or 1)
+    links = stored(links)
+    entries = _reachable(files.selectExpr("file", "0L AS offset"), links.drop("hops"), most_ranges or 1)
+    counts = entries.join(links, ["file", "offset"]).groupBy("file").agg(F.sum("hops").alias("found"))
+    compared = written.join(files, "file").join(counts, "file", "left").fillna(0)
+    if altered := compared.where("found != records OR file_bytes != bytes").first():
+        raise OSError(
+            f"{altered.file} was written with {altered.records} records in {altered.bytes} bytes,"
+            f" but {altered.found} can be reached in its {altered.file_bytes} bytes."
+        )
     verified = entries.withColumnRenamed("offset", "start").join(files, "file").where("start < file_bytes")
     return (
         verified.select("file", "start", range_end)
@@ -150,16 +161,14 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**21) ->
     )
 
 
-def _check_manifest(folder: str, files: DataFrame) -> None:
-    """Refuse a folder with fewer archives than its writer meant it to have. Other tools leave no manifest to go by."""
-    spark, manifest = files.sparkSession, child(folder, _MANIFEST)
+def _written_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the folder's writer meant it to have. Other tools leave no manifest to go by."""
+    manifest = child(folder, _MANIFEST)
     if not exists(spark, manifest):
-        return
+        return spark.createDataFrame([], _MANIFEST_SCHEMA).limit(0)
     if not is_complete(spark, manifest):
         raise FileNotFoundError(f"The archives in {folder} were not all written.")
-    written = spark.read.schema(_MANIFEST_SCHEMA).parquet(child(manifest, "*.parquet")).where("records > 0")
-    if lost := written.join(files, "file", "left_anti").first():
-        raise FileNotFoundError(f"{folder} has lost {lost.file}.")
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(child(manifest, "*.parquet")).where("records > 0")
 
 
 def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataFrame:
@@ -176,7 +185,7 @@ def _reachable(starts: DataFrame, links: DataFrame, longest_chain: int) -> DataF
 
 
 def _candidate_links(uri: str, file: str, file_bytes: int, start: int, end: int) -> Iterator[dict]:
-    """For each offset in the range that parses as a record, the first of its successors at or beyond ``end``."""
+    """For each offset in the range that parses as a record, its first successor from ``end`` on, and the hops to it."""
     compressed = file.endswith(".gz")
     magic = GZIP_MAGIC if compressed else PLAIN_MAGIC
     successors, targets = {}, {}
@@ -188,8 +197,9 @@ def _candidate_links(uri: str, file: str, file_bytes: int, start: int, end: int)
                 successors[offset] = archive.tell()
     for offset, successor in reversed(successors.items()):
         if successor >= end or successor in targets:
-            targets[offset] = targets.get(successor, successor)
-            yield {"file": file, "offset": offset, "target": targets[offset]}
+            target, hops = targets.get(successor, (successor, 0))
+            targets[offset] = target, hops + 1
+            yield {"file": file, "offset": offset, "target": target, "hops": hops + 1}
 
 
 def _records(uri: str, file: str, start: int, end: int) -> Iterator[dict]:
