@@ -1,10 +1,13 @@
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extra_columns_kept, documents, odd_rows, prose
+from tests.support import table_rows
 from tillwise.llm import line_chunks
+from tillwise.llm.jobs import deduplicated_lines
 from tillwise.llm.line_chunks import remove_repeated_chunks
 
 
@@ -26,7 +29,7 @@ def test_a_run_of_lines_is_found_at_any_shift_and_its_first_copy_stays(shuffling
     assert first == texts[0] and copy == []
     for old, new in zip(texts[1:], later):
         assert [line for line in new if line not in shared] == [line for line in old if line not in shared]
-        assert not set(new) & set(shared[6:-6])
+        assert not set(new) & set(shared)
 
 
 def test_paragraphs_set_apart_by_blank_lines_are_cut_like_adjacent_ones(spark):
@@ -80,3 +83,39 @@ def test_a_document_without_an_id_loses_to_one_with_an_id(spark):
     text = "\n".join(lines("text", 5))
     result = remove_repeated_chunks(documents(spark, [(None, text), (7, text)])).collect()
     assert {row.doc_id: row.text for row in result} == {7: text, None: ""}
+
+
+def without_repeats(texts: list[list[str]], run_lines: int) -> list[list[str]]:
+    """The filled lines that lie in no run of ``run_lines`` that came before, by trying every run."""
+    seen, kept = set(), []
+    for text in texts:
+        filled = [line for line in text if line.strip()]
+        stays = [True] * len(filled)
+        for first in range(len(filled) - run_lines + 1):
+            if (run := tuple(filled[first : first + run_lines])) in seen:
+                stays[first : first + run_lines] = [False] * run_lines
+            seen.add(run)
+        kept.append(list(itertools.compress(filled, stays)))
+    return kept
+
+
+def assert_nearly_brute_force(texts: list[list[str]], kept: list[list[str]]) -> None:
+    """Only lines of repeated pairs went, nine in ten of them at least, and all lines of repeated triples."""
+    kept, whole = ([[line for line in text if line.strip()] for text in side] for side in (kept, texts))
+    least, most = (without_repeats(texts, run_lines) for run_lines in (2, 3))
+    assert all(set(few) <= set(own) <= set(many) for few, own, many in zip(least, kept, most))
+    removed, removable = (sum(map(len, whole)) - sum(map(len, rest)) for rest in (kept, least))
+    assert removed >= 0.9 * removable > 0
+
+
+def test_planted_blocks_of_every_length_are_found(spark):
+    blocks = [lines(("block", number), length) for number, length in enumerate([2, 3, 4, 6, 10] * 8)]
+    texts = [lines(("before", key), 1 + key % 7) + blocks[key % 40] + lines(("after", key), 3) for key in range(400)]
+    assert_nearly_brute_force(texts, cleaned(spark, texts))
+
+
+def test_the_job_removes_nearly_all_repeated_lines(spark, sample_dir):
+    found = deduplicated_lines(spark, sample_dir)
+    assert found.columns == ["doc_id", "text", "removed_lines"]
+    docs = sorted((doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents"))
+    assert_nearly_brute_force(*([row[1].split("\n") for row in side] for side in (docs, sorted(found.collect()))))

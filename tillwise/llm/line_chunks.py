@@ -11,32 +11,31 @@ from tillwise.operators.joins import lookup
 _OCCURRENCE = [*DOCUMENT, "first", "end"]
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, min_lines: int = 2, window_lines: int = 2, cut_one_in: int = 2
-) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, chunk_lines: int = 2) -> DataFrame:
     """Every row with the repeated chunks taken out of its ``text``, and the number of ``removed_lines``.
 
-    Lines end at line feeds. A chunk starts at a document's first line and wherever a rolling hash over the last
-    ``window_lines`` line hashes divides by ``cut_one_in``, so a run of lines is cut alike wherever it stands. It
-    reaches to the next start, and overlaps its neighbour if that is needed to span ``min_lines``. Blank lines are
-    neither counted nor compared, and go with the line before them.
+    Lines end at line feeds. A rolling hash runs over the hashes of every ``chunk_lines`` lines, and a chunk of that
+    many starts wherever it is the least of as many in a row, and at both ends of a document. So chunks cover every
+    line, and a run of lines is cut alike wherever it stands. Blank lines are neither counted nor compared, and go with
+    the line before them.
 
-    Hashes only find suspects. Of the chunks whose lines are equal byte for byte, the first in order of id and line
-    stays. A full copy of a document thus loses all its chunks; a pasted run may keep a few lines at either end.
+    Hashes only find suspects, which are also extended over their neighbouring lines. Of those whose lines are equal
+    byte for byte, the first in order of id and line stays. A repeated run of ``2 * chunk_lines - 1`` lines or more
+    always holds a chunk, and so goes whole. One of ``chunk_lines`` mostly does, and a shorter one stays.
 
     Null, empty and one-line texts stay as they are. Repeated rows are one document, so they don't count as each
     other's copies, and a null id comes last. Other columns pass through, except one named ``removed_lines``. An
     empty table gives an empty result.
     """
-    chunks = stored(_chunks(docs, min_lines, window_lines, cut_one_in))
+    chunks = stored(_chunks(docs, chunk_lines))
     repeated = stored(chunks.groupBy("digest").count().where("count > 1"))
-    suspects = _per_document(lookup(chunks, repeated.select("digest"), "digest", "left_semi", key_counts=repeated))
-    quoted = F.transform("chunks", lambda chunk: chunk.withField("content", _content(chunk).cast("binary")))
-    contents = stored(
-        join_findings(docs.select(*identity(), "text"), suspects)
-        .select(*DOCUMENT, "chunks", once(F.split("text", "\n")).alias("lines"))
-        .select(*DOCUMENT, F.inline(quoted))
+    suspects = (
+        lookup(chunks, repeated.select("digest"), "digest", "left_semi", key_counts=repeated)
+        .selectExpr(*DOCUMENT, f"explode(sequence(start - {chunk_lines - 1}, start + {chunk_lines - 1})) AS start")
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set("start").alias("starts"))
     )
+    contents = stored(_contents(join_findings(docs.select(*identity(), "text"), suspects), chunk_lines))
     # A suspect whose bytes turn out to be unique is the first of its own group.
     firsts = contents.groupBy("content").agg(F.min(F.struct(*_OCCURRENCE)).alias("kept")).select("kept.*")
     removals = stored(_per_document(contents.select(*_OCCURRENCE).distinct().join(firsts, _OCCURRENCE, "left_anti")))
@@ -58,45 +57,54 @@ def remove_repeated_chunks(
     )
 
 
-def _chunks(docs: DataFrame, min_lines: int, window_lines: int, cut_one_in: int) -> DataFrame:
-    """The ``first`` line, ``end`` line and ``digest`` of every chunk that may be removed."""
-    # Chunks are cut among the lines that aren't blank, and ``filled`` holds their numbers in the document.
-    line_count = F.size("filled")
+def _with_lines(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``lines``, and by ``filled``: the numbers of those that aren't blank."""
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    lined = texts.withColumn("lines", once(F.split("text", "\n"))).drop("text")
+    return lined.withColumn("filled", once(F.filter(numbers, lambda number: F.get("lines", number).rlike(r"\S"))))
 
-    def starts_chunk(line: Column) -> Column:
-        window = (_rotated(F.zeroifnull(F.get("hashes", line - back)), back) for back in range(window_lines))
-        return (line == 0) | (F.pmod(reduce(lambda left, right: left.bitwiseXOR(right), window), cut_one_in) == 0)
 
-    def chunk(start: Column, number: Column) -> Column:
-        first = F.least(start, line_count - min_lines)
-        end = F.greatest(F.coalesce(F.get("starts", number + 1), line_count), first + min_lines)
-        return F.struct(
-            F.get("filled", first).alias("first"),
-            F.coalesce(F.get("filled", end), F.size("lines")).alias("end"),
-            F.xxhash64(F.slice("hashes", first + 1, end - first)).alias("digest"),
-        )
+def _chunks(docs: DataFrame, chunk_lines: int) -> DataFrame:
+    """The ``start`` of every chunk among the filled lines, and its ``digest``."""
 
-    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    def rolling_hash(start: Column) -> Column:
+        window = (_rotated(F.get("hashes", start + ahead), ahead) for ahead in range(chunk_lines))
+        return reduce(lambda left, right: left.bitwiseXOR(right), window)
+
+    def least_from(_: Column, start: Column) -> Column:
+        rivals = F.slice("rolling", start + 1, chunk_lines)
+        return start + F.array_position(rivals, F.array_min(rivals)).cast("int") - 1
+
+    def chunk(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.get("rolling", start).alias("digest"))
+
+    starts = F.array_union(F.array(F.lit(0)), F.transform("rolling", least_from))
     return (
-        docs.select(*identity(), once(F.split("text", "\n")).alias("lines"))
-        .withColumn("filled", once(F.filter(numbers, lambda number: _is_filled(F.get("lines", number)))))
-        .where(line_count >= min_lines)
+        _with_lines(docs.select(*identity(), "text"))
+        .where(F.size("filled") >= chunk_lines)
         .withColumn("hashes", once(F.transform("filled", lambda number: F.xxhash64(F.get("lines", number)))))
-        .withColumn("starts", once(F.filter(F.sequence(F.lit(0), line_count - 1), starts_chunk)))
-        .select(*DOCUMENT, F.inline(F.transform("starts", chunk)))
+        .withColumn("rolling", once(F.transform(F.sequence(F.lit(0), F.size("hashes") - chunk_lines), rolling_hash)))
+        .select(*DOCUMENT, F.inline(F.transform(starts, chunk)))
     )
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _contents(suspects: DataFrame, chunk_lines: int) -> DataFrame:
+    """The ``first`` line, ``end`` line and ``content`` of the lines from each of a text's ``starts``."""
 
+    def quoted(start: Column) -> Column:
+        lines = (F.get("lines", F.get("filled", start + ahead)) for ahead in range(chunk_lines))
+        return F.struct(
+            F.get("filled", start).alias("first"),
+            F.coalesce(F.get("filled", start + chunk_lines), F.size("lines")).alias("end"),
+            F.concat_ws("\n", *lines).cast("binary").alias("content"),
+        )
 
-def _is_filled(line: Column) -> Column:
-    return line.rlike(r"\S")
+    within_text = F.filter("starts", lambda start: start.between(0, F.size("filled") - chunk_lines))
+    return _with_lines(suspects).select(*DOCUMENT, F.inline(F.transform(within_text, quoted)))
 
 
-def _content(chunk: Column) -> Column:
-    return F.array_join(F.filter(F.slice("lines", chunk.first + 1, chunk.end - chunk.first), _is_filled), "\n")
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
 def _lines_in_gaps(lines: Column) -> Column:
