@@ -2,27 +2,30 @@
 
 import hashlib
 import hmac
-import itertools
 import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import nested_literal
 from tillwise.llm.corpus import DOCUMENT, annotate, identity, once, stored
 from tillwise.llm.pii_entities import (
-    ANY_MENTION,
+    ANY_ENTITY,
     ENTITIES,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
+    GREETING_CUE,
     INITIALS,
     LETTER_GROUPS,
     LETTER_RANGES,
-    PERSON,
-    TITLES,
+    NAME_RUN,
+    NAME_WORD,
+    TITLE_CUE,
     WORD_END,
     WORD_START,
 )
+from tillwise.llm.pii_names import LISTED_NAMES, name_words
 from tillwise.operators.joins import lookup, stack
 
 _ENTITY = ["kind", "entity"]
@@ -30,16 +33,18 @@ _NUMBERS = ("card", "iban", "phone", "ssn")
 _CASELESS = ("email", "ipv6")
 # A value that collides this often has too few look-alikes, so its surrogate grows by one character.
 _DRAWS_PER_LENGTH = 4
-# Each character's draw hashes the value. A longer one stands in by its digest, which keeps the work linear.
-_LONGEST_SEED = 256
+_MOST_DRAWS = 100
+_PERSON = "person"
+_LETTERS_OR_OTHERS = r"\p{L}++|\P{L}++"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row with surrogates in its ``text``, the ``pii_count`` of mentions replaced and their ``pii_kinds``.
 
     Emails, card numbers that pass the Luhn check, bank account numbers, social security numbers, IP addresses, phone
-    numbers, secrets and names are detected, also within text that sets no spaces. A name is a listed given name or a
-    title, any initials, and a surname; its parts are then also replaced where they stand alone in that document.
+    numbers, secrets and names are detected, also within text that sets no spaces. A name is a whole run of capitalized
+    words that ``name_words`` accepts; its parts are also replaced where they stand alone in that document, and in
+    mailboxes. A value without a letter or digit gets a surrogate of letters.
 
     A surrogate has the kind, script, layout and gender of the original. One entity gets one surrogate throughout the
     corpus, however it is punctuated. Different entities never share one, and none is a real value of the corpus,
@@ -52,85 +57,122 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     secret = hmac.new(key.encode(), b"surrogates", hashlib.sha256).hexdigest()
     detected = stored(_detect(docs).dropDuplicates(DOCUMENT))
     mentions = stored(_mentions(detected))
-    entities = stored(mentions.where("entity != ''").groupBy(*_ENTITY).count())
-    matched = lookup(mentions, _distinct_surrogates(entities, secret), _ENTITY, "left", key_counts=entities)
-    edits = matched.groupBy(*DOCUMENT).agg(
-        F.sort_array(
-            F.collect_list(F.struct("place", _replacement(secret).alias("text")))
-        )["text"].alias("replacements"),
-        F.count("kind").alias("replaced"),
-        F.sort_array(F.collect_set("kind")).alias("kinds"),
+    runs, others = mentions.where(F.col("kind") == _PERSON), mentions.where(~F.col("kind").eqNullSafe(_PERSON))
+
+    names = stored(name_words(runs, others.where("kind = 'email'")))
+    people = stored(names.groupBy(F.lit(_PERSON).alias("kind"), F.col("word").alias("entity")).count())
+    aliases = _aliases(people, secret)
+    entities = stored(others.where("kind IS NOT NULL").groupBy(*_ENTITY).count())
+    surrogates = _distinct_surrogates(_with_known_parts(entities, aliases), entities, secret)
+
+    replaced = lookup(others, surrogates, _ENTITY, "left", key_counts=entities).withColumn("text", _replacement())
+    aliased = lookup(names, aliases, "word", key_counts=people.withColumnRenamed("entity", "word"))
+    edits = (
+        stack([replaced, _renamed(runs, aliased, secret)])
+        .groupBy(*DOCUMENT, "has_runs")
+        .agg(
+            F.expr("sort_array(collect_list((place, text))).text AS replacements"),
+            F.count("kind").alias("replaced"),
+            F.sort_array(F.collect_set("kind")).alias("kinds"),
+        )
+        .where("replaced > 0")
     )
 
-    between = F.split("row.text", _pattern(F.col("names")))
+    with_lone_words, without = (F.split("row.text", pattern) for pattern in (_pattern(NAME_WORD), _pattern()))
+    between = F.when(F.col("has_runs"), with_lone_words).otherwise(without)
     rewritten = F.array_join(F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new)), "")
     columns = {
         "text": F.when(F.col("replaced") > 0, rewritten).otherwise(F.col("row.text")),
         "pii_count": F.zeroifnull("replaced"),
         "pii_kinds": F.coalesce("kinds", F.array()),
     }
-    return annotate(docs, stored(edits.join(detected.drop("found"), DOCUMENT)), columns)
+    return annotate(docs, stored(edits), columns)
 
 
-def _pattern(names: Column) -> Column:
-    """The pattern of any mention, and of any of the ``names`` alone."""
-    return F.concat(F.lit(f"{WORD_START}(?:"), F.concat_ws("|", F.lit(ANY_MENTION), names), F.lit(f"){WORD_END}"))
+def _pattern(*others: str) -> str:
+    return f"{WORD_START}(?:{'|'.join([ANY_ENTITY, NAME_RUN, *others])}){WORD_END}"
 
 
 def _detect(docs: DataFrame) -> DataFrame:
-    """The documents with mentions, each with the ``names`` of its people and all that was ``found``, in order."""
+    """The documents with mentions, and all that was ``found`` in order. If one ``has_runs``, so are its lone words."""
 
-    def find(names: Column) -> Column:
-        return F.regexp_extract_all("text", _pattern(names), 0)
+    def find(*others: str) -> Column:
+        return F.regexp_extract_all("text", F.lit(_pattern(*others)), 0)
 
-    people = F.filter("found", lambda mention: mention.rlike(PERSON.whole))
-    parts = F.flatten(F.transform(people, lambda person: F.filter(F.split(person, " "), _is_part_of_name)))
-    found_again = F.when(F.size("names") > 0, find(F.col("names"))).otherwise(F.col("found"))
+    found_again = F.when(F.col("has_runs"), find(NAME_WORD)).otherwise(F.col("found"))
     return (
-        docs.select(*identity(), "text", once(find(F.array().cast("array<string>"))).alias("found"))
+        docs.select(*identity(), "text", once(find()).alias("found"))
         .where(F.size("found") > 0)
-        .withColumn("names", F.sort_array(F.array_distinct(parts)))
-        .select(*DOCUMENT, "names", found_again.alias("found"))
+        .withColumn("has_runs", F.exists("found", lambda mention: mention.rlike(f"^(?:{NAME_RUN})$")))
+        .select(*DOCUMENT, "has_runs", found_again.alias("found"))
     )
 
 
-def _is_part_of_name(word: Column) -> Column:
-    return ~word.endswith(".") & ~word.isin(*TITLES)
-
-
 def _mentions(detected: DataFrame) -> DataFrame:
     """One row per mention: its ``place`` in the document, ``kind``, ``lead``, ``value`` and the ``entity`` it names.
 
-    A given name alone is all lead. A number that fails the Luhn check has no kind and is all lead too, so it stays.
+    A number that fails the Luhn check has no kind and is all lead, so it stays.
     """
     mention = F.col("mention")
 
-    def parsed(kind: str | None, lead: Column, value: Column) -> Column:
+    def parsed(kind: str | None, pattern: str) -> Column:
+        lead, value = (F.regexp_extract(mention, pattern, group) for group in (1, 2))
         return F.struct(F.lit(kind).cast("string").alias("kind"), lead.alias("lead"), value.alias("value"))
 
-    parsing = F.when(mention.isin(*_all_given_names()), parsed(PERSON.kind, mention, F.lit("")))
+    as_run = parsed(_PERSON, f"(?s)^({TITLE_CUE}|{GREETING_CUE})?(.*)$")
+    parsing = F.when(mention.rlike(f"^{NAME_WORD}$"), as_run)
     for entity in ENTITIES:
         if entity.kind == "card":
             fails = mention.rlike(entity.whole) & (_luhn_sum(_bare(mention)) % 10 != 0)
-            parsing = parsing.when(fails, parsed(None, mention, F.lit("")))
-        groups = (F.regexp_extract(mention, entity.whole, group) for group in (1, 2))
-        parsing = parsing.when(mention.rlike(entity.whole), parsed(entity.kind, *groups))
-    parsing = parsing.otherwise(parsed(PERSON.kind, F.lit(""), mention))
+            parsing = parsing.when(fails, parsed(None, "(.*)()"))
+        parsing = parsing.when(mention.rlike(entity.whole), parsed(entity.kind, entity.whole))
 
     kind, value = F.col("kind"), F.col("value")
     entity = F.when(kind.isin(*_NUMBERS), _bare(value)).when(kind.isin(*_CASELESS), F.lower(value)).otherwise(value)
     return (
-        detected.select(*DOCUMENT, F.posexplode("found").alias("place", "mention"))
-        .select(*DOCUMENT, "place", F.inline(F.array(parsing)))
+        detected.select(*DOCUMENT, "has_runs", F.posexplode("found").alias("place", "mention"))
+        .select(*DOCUMENT, "has_runs", "place", F.inline(F.array(parsing.otherwise(as_run))))
         .withColumn("entity", entity)
     )
 
 
-def _distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """A ``surrogate`` for each entity. Those whose draw is a real value or another's surrogate draw again."""
-    waiting, settled = entities.select(*_ENTITY), []
-    real = entities.selectExpr("kind", "entity AS surrogate")
-    for draw in itertools.count():
+def _aliases(people: DataFrame, secret: str) -> DataFrame:
+    """The ``alias`` of each ``word`` of a name: another from its list if it is on one, or else a look-alike."""
+    swaps = people.sparkSession.range(1).select(F.explode(_swaps(secret, *GIVEN_NAMES.values())).alias("word", "alias"))
+    real = stack([people, swaps.select(F.lit(_PERSON).alias("kind"), F.col("word").alias("entity"))])
+    unlisted = people.where(~F.col("entity").isin(*LISTED_NAMES)).withColumn("known", F.lit(None).cast("array<string>"))
+    listed = swaps.join(people.selectExpr("entity AS word"), "word", "left_semi")
+    return stored(listed.union(_distinct_surrogates(unlisted, real, secret).select("entity", "surrogate")))
+
+
+def _with_known_parts(entities: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add to each email what is ``known`` of its surrogate: for each part of its mailbox, the alias if it is a name."""
+    by_part = aliases.groupBy(F.lower("word").alias("part")).agg(F.lower(F.min("alias")).alias("alias"))
+    mailbox_parts = F.regexp_extract_all(F.substring_index("entity", "@", 1), F.lit(_LETTERS_OR_OTHERS), 0)
+    parts = entities.where("kind = 'email'").select(*_ENTITY, F.posexplode(mailbox_parts).alias("part_no", "part"))
+    known = (
+        lookup(parts, by_part, "part", "left")
+        .groupBy(*_ENTITY)
+        .agg(F.expr("sort_array(collect_list((part_no, alias))).alias AS known"))
+    )
+    return stored(entities.join(known, _ENTITY, "left"))
+
+
+def _renamed(runs: DataFrame, names: DataFrame, secret: str) -> DataFrame:
+    """Each run's ``text`` with aliases for its names and initials. One that holds no name stays, and has no kind."""
+    swaps = names.groupBy(*DOCUMENT, "place").agg(F.expr("map_from_entries(collect_set((word, alias))) AS swaps"))
+    words = F.transform(F.split("value", " "), lambda word: F.coalesce(F.try_element_at("swaps", word), word))
+    return (
+        runs.join(swaps, [*DOCUMENT, "place"], "left")
+        .withColumn("swaps", F.map_concat("swaps", _swaps(secret, INITIALS)))
+        .withColumns({"text": F.concat("lead", F.array_join(words, " ")), "kind": F.expr("nvl2(swaps, kind, NULL)")})
+    )
+
+
+def _distinct_surrogates(waiting: DataFrame, real: DataFrame, secret: str) -> DataFrame:
+    """A ``surrogate`` for each entity. Those whose draw is a ``real`` value or another's surrogate draw again."""
+    real, settled = real.selectExpr("kind", "entity AS surrogate"), []
+    for draw in range(_MOST_DRAWS):
         taken = stack([real, *settled]).select("kind", "surrogate")
         settled.append(
             stored(
@@ -144,6 +186,7 @@ def _distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         if settled[-1].count() == waiting.count():
             return stack(settled)
         waiting = stored(waiting.join(settled[-1], _ENTITY, "left_anti"))
+    raise RuntimeError(f"{waiting.count()} values found no surrogate of their own in {_MOST_DRAWS} draws.")
 
 
 def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
@@ -168,26 +211,29 @@ def _draw(entities: DataFrame, secret: str, draw: int) -> DataFrame:
     # What says nothing about the owner stays: a card's network, a country, a top-level domain, a gendered ending.
     ending = (
         F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+$", 0))
-        .when(kind == PERSON.kind, F.regexp_extract(entity, f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$", 0))
+        .when(kind == _PERSON, F.regexp_extract(entity, f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$", 0))
         .otherwise("")
     )
     body = F.left(entity, F.length(entity) - F.length(ending))
+    body = F.when(body.rlike(r"[\p{L}\d]"), body).otherwise(F.regexp_replace(body, "^.|[^@.]", "x"))
     template = F.concat(body, F.repeat(F.regexp_extract(body, r"([\p{L}\d])[^\p{L}\d]*$", 1), longer_by))
     card_stem = F.concat(F.left(entity, F.lit(1)), F.substr(drawn, F.lit(3)))
     country, account = F.left(entity, F.lit(2)), F.substr(drawn, F.lit(5))
+    drawn_parts = F.regexp_extract_all(drawn, F.lit(_LETTERS_OR_OTHERS), 0)
     surrogate = (
         F.when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), octet_alike), "."))
         .when(kind == "card", F.concat(card_stem, F.pmod(-_luhn_sum(F.concat(card_stem, F.lit("0"))), 10)))
         .when(kind == "iban", F.concat(country, _iban_check_digits(country, account), account))
+        .when(kind == "email", F.concat(F.array_join(F.zip_with("known", drawn_parts, F.nvl), ""), ending))
         .otherwise(F.concat(drawn, ending))
     )
     chances = F.transform("characters", lambda _, place: chance(place))
-    seed = F.when((kind == "secret") & (F.length(entity) > _LONGEST_SEED), F.sha2(entity, 256)).otherwise(entity)
+    seed = F.sha2(entity, 256)
     is_hex = (kind == "ipv6") | ((kind == "secret") & entity.rlike(r"^\p{XDigit}+$"))
     parts = F.struct(F.split(template, "").alias("characters"), seed.alias("seed"), is_hex.alias("is_hex"))
     return (
         entities.withColumn("parts", once(parts))
-        .select(*_ENTITY, "parts.*")
+        .select(*_ENTITY, "known", "parts.*")
         .withColumn("drawn", F.array_join(F.zip_with("characters", chances, look_alike), ""))
         .select(*_ENTITY, surrogate.alias("surrogate"))
     )
@@ -209,12 +255,8 @@ def _group_of(character: Column, is_hex: Column) -> Column:
     return group.when(character.rlike(r"\p{L}"), string.ascii_lowercase)
 
 
-def _replacement(secret: str) -> Column:
-    """A mention's lead with other given names, then its entity's surrogate in the mention's own layout."""
-    swaps = _given_name_swaps(secret)
-    swapped = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))
-    renamed = F.transform(F.split("lead", " "), lambda word: F.coalesce(F.try_element_at(swapped, word), word))
-    lead = F.when(F.col("kind") == PERSON.kind, F.array_join(renamed, " ")).otherwise(F.col("lead"))
+def _replacement() -> Column:
+    """A mention's lead, then its entity's surrogate in the mention's own layout."""
     laid_out = F.zip_with(
         F.split("value", r"[A-Z\d]"), F.split("surrogate", ""), lambda gap, digit: F.concat_ws("", gap, digit)
     )
@@ -223,20 +265,16 @@ def _replacement(secret: str) -> Column:
         .when(F.col("kind").isin(*_CASELESS) & (F.col("value") == F.upper("value")), F.upper("surrogate"))
         .otherwise(F.col("surrogate"))
     )
-    return F.concat_ws("", lead, value)
+    return F.concat_ws("", "lead", value)
 
 
-def _given_name_swaps(secret: str) -> dict[str, str]:
-    """Each given name's or initial's successor in a keyed cycle through its list, so none stays and no two merge."""
+def _swaps(secret: str, *lists: str) -> Column:
+    """Each word's successor in a keyed cycle through its list, so that none stays and no two merge."""
     swaps = {}
-    for names in (*GIVEN_NAMES.values(), INITIALS):
-        cycle = sorted(names.split(), key=lambda name: hashlib.sha256((secret + name).encode()).digest())
+    for words in lists:
+        cycle = sorted(words.split(), key=lambda word: hashlib.sha256((secret + word).encode()).digest())
         swaps |= dict(zip(cycle, cycle[1:] + cycle[:1]))
-    return swaps
-
-
-def _all_given_names() -> list[str]:
-    return " ".join(GIVEN_NAMES.values()).split()
+    return nested_literal(swaps, "map<string, string>")
 
 
 def _bare(number: Column) -> Column:

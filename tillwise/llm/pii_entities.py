@@ -5,10 +5,15 @@ from dataclasses import dataclass
 
 # Common given names, by script and gender. A name is replaced by another from its own list.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima
-        Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lucia Maria Marie Mary Olivia Priya Sarah Sophie Susan""",
-    ("Latin", "male"): """Ahmed Andrew Antonio Bob Carlos Daniel David Diego George Hans Henry James Javier John Joseph
-        Juan Klaus Louis Lukas Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert Thomas William""",
+    ("Latin", "female"): """Aisha Alice Amanda Amelia Amy Angela Anna Ashley Barbara Camille Carmen Carol Charlotte Chloe
+        Claire Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Kate Laura
+        Leila Linda Lisa Lucia Margaret Maria Marie Mary Mei Melissa Michelle Nancy Nicole Olga Olivia Patricia Priya
+        Rachel Rebecca Sandra Sarah Sofia Sophie Stephanie Susan""",
+    ("Latin", "male"): """Adam Ahmed Alexander Ali Andrew Anthony Antonio Benjamin Bob Brian Carlos Charles Christopher
+        Daniel David Diego Edward Eric George Hans Hassan Henry Hiroshi Ivan Jack James Jason Javier Jeffrey John José
+        Joseph Joshua Juan Kenneth Kevin Klaus Louis Luis Lukas Matthew Michael Miguel Mohammed Muhammad Omar Paul Peter
+        Pierre Rahul Raj Richard Robert Ryan Samuel Stephen Steven Thomas Timothy Tom William""",
+    ("Latin", "either"): "Alex Chris Jamie Jing Kim Ming Robin Sam Wei Yuki",
     ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("Greek", "female"): "Άννα Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
@@ -17,8 +22,18 @@ GIVEN_NAMES = {
 INITIALS = " ".join(f"{letter}." for letter in string.ascii_uppercase)
 # Forms of address that announce a surname.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
-# Surname endings that show gender, which a surrogate keeps.
-GENDERED_ENDINGS = ("ová", "ova", "ov", "ska", "ski", "ова", "ов", "ева", "ев", "ина", "ин", "ская", "ский", "ος", "ου")
+# Words after which people are named, in greetings and signatures.
+GREETINGS = ("Dear", "Hello", "Hi", "Thanks", "[Mm]y name is", "[Rr]egards", "Sincerely", "Signed", "[Ww]ritten by")
+# Small words within surnames.
+PARTICLES = "al bin da de del della den der di dos du ibn la le ter van von"
+# Words that are often capitalized beside a name without being part of it.
+NON_NAMES = """About After All Also An And As Ask At Avenue Before Best Both But By Call College Company Contact Corp
+    Customer Dear Did Do Everyone For Friday From Has Have He Hello Her Here Hi His How However If In Inc Is It Its Kind
+    Later Ltd Madam Meanwhile Meet Monday My No Not Now Of On Or Our Park Please Regards Road Saturday School See She
+    Signed Sincerely Sir So Square Street Sunday Team Thank Thanks That The Their Then There These They This Thursday To
+    Today Tomorrow Tuesday University Was We Wednesday What When Where While Who Why With World Yes Yesterday You Your"""
+# Endings of names that show gender, which a surrogate keeps.
+GENDERED_ENDINGS = "ová ova ov ska ski a o ова ов ева ев ина ин ская ский а я ος ου α".split()
 # A letter is replaced by one from its own group or range; any other by a Latin one.
 LETTER_GROUPS = (
     "aeiou",
@@ -63,9 +78,14 @@ IBAN_COUNTRIES = {
     31: "MT",
 }
 
-_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _TITLE = "|".join(TITLES)
-_SURNAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+_GREETING = "|".join(GREETINGS)
+_NON_NAME = "|".join([*NON_NAMES.split(), *TITLES])
+_PARTICLE = "|".join(PARTICLES.split())
+_CAPITALIZED = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+_SECRET_KEY = r"(?i:password|passwd|pwd|secret|token|(?:api|access|private)[_-]?key)(?i:[_-](?:access|key|id|value))*+"
+_ASSIGNMENT = rf"""{_SECRET_KEY}["']? *+[=:] *+"""
+_SECRET_VALUE = r"""[^\s"',;]*[^\s"',;.]"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NO_MORE_DIGITS = r"(?![-.]\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
@@ -100,12 +120,6 @@ class Entity:
         return f"^({self.lead})({self.value})$"
 
 
-PERSON = Entity(
-    "person",
-    _SURNAME,
-    # The look ahead spares most capitalized words the list of names.
-    lead=rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{_TITLE})\.? |(?:{_GIVEN_NAME}) ){{1,3}}(?:[A-Z]\. ){{0,2}}",
-)
 # Where several match at one place, the first wins.
 ENTITIES = (
     Entity("email", rf"{_MAILBOX}@(?:{_HOST}\.){{1,8}}{_TOP_LEVEL}"),
@@ -118,15 +132,23 @@ ENTITIES = (
         rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
         lead=r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)",
     ),
-    Entity("phone", rf"(?:\(\d{{3}}\) ?|\d{{3}}[-. ])\d{{3}}[-.]\d{{4}}{_NO_MORE_DIGITS}", lead=r"(?:\+?1[-. ]?)?"),
+    Entity("phone", rf"(?:\(\d{{3}}\) ?|\d{{3}}[-. ])\d{{3}}[-. ]\d{{4}}{_NO_MORE_DIGITS}", lead=r"(?:\+?1[-. ]?)?"),
     Entity("phone", r"\(?\d(?:[-. ()]{0,2}\d){6,12}", lead=r"\+(?:[17]|\d{3}(?=[-. ])|\d\d)[-. ]?"),
     Entity("secret", r"[A-Za-z0-9]{16,}+", lead=r"(?:AKIA|ASIA|gh[pousr]_|[sp]k_(?:live|test)_)"),
-    Entity(
-        "secret",
-        # A digit or a great length tells a secret from a word. Either way, the value runs on to its delimiter.
-        rf"""(?=[^\s"']{{0,255}}\d|[^\s"',;{_UNSPACED}]{{256}})[^\s"',;]{{5,}}[^\s"',;.]""",
-        lead=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",
-    ),
-    PERSON,
+    Entity("secret", r"(?![a-z]++(?:[\s.,;]|$))[\w~+/=-]++(?:\.[\w~+/=-]++)*+", lead="Bearer "),
+    Entity("secret", r'[^"\r\n]++(?="|$)', lead=f'{_ASSIGNMENT}"'),
+    # In "the token: word" the key is a noun of running prose.
+    Entity("secret", _SECRET_VALUE, lead=rf"""(?!(?<=[Tt]he )(?:secret|token): [a-z]++\b){_ASSIGNMENT}["']?"""),
+)
+ANY_ENTITY = "|".join(entity.lead + entity.value for entity in ENTITIES)
+
+# A run of capitalized words may be a name; whether it is depends on its cue and on what the corpus shows of its words.
+TITLE_CUE = rf"(?:(?:{_TITLE})\.? ){{1,3}}"
+GREETING_CUE = rf"(?:{_GREETING})[,:]?\s{{1,4}}+"
+NAME_WORD = rf"(?=\p{{Lu}})(?!(?:{_NON_NAME}){WORD_END}|{ANY_ENTITY}){_CAPITALIZED}{WORD_END}"
+_NEXT_WORD = rf"(?: (?:[A-Z]\. ){{0,2}}(?:(?:{_PARTICLE}) ){{0,2}}{NAME_WORD})"
+# The look ahead spares most capitalized words the list of those that are no names.
+NAME_RUN = (
+    rf"(?:{TITLE_CUE}|{GREETING_CUE})(?:[A-Z]\. ){{0,2}}(?:(?:{_PARTICLE}) ){{0,2}}{NAME_WORD}{_NEXT_WORD}{{0,5}}"
+    rf"|(?={_CAPITALIZED} (?:\p{{Lu}}|(?:{_PARTICLE}) )){NAME_WORD}{_NEXT_WORD}{{1,5}}"
 )
-ANY_MENTION = "|".join(entity.lead + entity.value for entity in ENTITIES)
