@@ -2,9 +2,14 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extra_columns_kept, documents, odd_rows, prose, substituted
+from tests.support import table_rows
+from tillwise.llm import decontamination
 from tillwise.llm.decontamination import OverlapRule, drop_contaminated, flag_contaminated
+from tillwise.llm.jobs import benchmark_contamination
+from tillwise.operators.joins import lookup
 
 
 def flagged(spark, texts: list, items: list) -> list:
@@ -28,7 +33,9 @@ def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     assert [row.contaminated for row in flagged(spark, texts, [item])] == [len(places) == 2 for places in changes]
 
 
-def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(shuffling_spark):
+@pytest.mark.parametrize("contexts_per_seed", [0, 1, 16])
+def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(shuffling_spark, monkeypatch, contexts_per_seed):
+    monkeypatch.setattr(decontamination, "_CONTEXTS_PER_SEED", contexts_per_seed)
     dice = random.Random(4)
     texts, items = ([dice.choices("abc", [4, 2, 1], k=dice.randint(11, 40)) for _ in range(count)] for count in (60, 6))
     found = flagged(shuffling_spark, *([" ".join(words) for words in side] for side in (texts, items)))
@@ -48,7 +55,7 @@ def test_case_punctuation_scripts_and_short_items(spark):
         f"so {items[2]} too",
         "他说今天的天气非常好，我们一起去花园散步吧。",
     ]
-    assert [row.item_id for row in flagged(spark, texts, items)] == [0, 1, None, None, 3]
+    assert [row.item_id for row in flagged(spark, texts, items)] == [0, 1, None, 2, 3]
 
 
 def test_a_match_does_not_run_from_one_document_into_the_next(spark):
@@ -74,3 +81,48 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=["1111111"])
+
+
+def test_items_of_every_short_length_are_found_whole(spark):
+    items = [prose(("short", length), length) for length in range(1, 12)]
+    found = flagged(spark, [f"one two {text} three" for text in items + [substituted(item, 0) for item in items]], items)
+    assert [row.item_id for row in found] == [*range(11), *[None] * 11]
+    assert all(row.overlap_starts == [2] for row in found[:10])
+
+
+def test_joined_rows_grow_linearly_where_items_and_documents_share_a_stem(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(
+        decontamination, "lookup", lambda *sides, **options: joined.append(lookup(*sides, **options)) or joined[-1]
+    )
+
+    def joined_rows(count: int) -> int:
+        joined.clear()
+        items, texts = (
+            [f"Which of the following statements is true? {prose((side, key), 9)}" for key in range(count)]
+            for side in ("item", "text")
+        )
+        texts[::100] = [substituted(item, 7, 10, 13, 14) for item in items[::100]]
+        expected = [key if key % 100 == 0 else None for key in range(count)]
+        assert [row.item_id for row in flagged(spark, texts, items)] == expected
+        return sum(rows.count() for rows in joined)
+
+    assert joined_rows(2000) <= 4.5 * joined_rows(500)
+
+
+def test_quotes_are_found_all_along_a_text_of_several_windows_and_old_columns_give_way(spark):
+    item, filler = prose("item", 13), prose("filler", 7)
+    docs = documents(spark, [(1, f"{filler} {substituted(item, 0, 12)} " * 15_000)])
+    old = dict.fromkeys(["Contaminated", "item_id", "overlap_starts"], F.lit("old"))
+    (row,) = flag_contaminated(docs.withColumns(old), documents(spark, [(7, item)], key="item_id")).collect()
+    assert (row.contaminated, row.item_id) == (True, 7)
+    assert row.overlap_starts == [20 * copy + start for copy in range(15_000) for start in (6, 7, 8)]
+
+
+def test_the_job_flags_the_documents_that_hold_an_item(spark, sample_dir):
+    found = benchmark_contamination(spark, sample_dir)
+    assert found.columns == ["doc_id", "contaminated", "item_id", "overlap_starts"]
+    docs, items = (table_rows(sample_dir, name) for name in ("documents", "benchmark"))
+    verbatim = {doc["doc_id"] for doc in docs if any(item["text"] in doc["text"] for item in items)}
+    contaminated = {row.doc_id for row in found.where("contaminated").collect()}
+    assert found.count() == len(docs) and verbatim <= contaminated and 0 < len(contaminated) < 0.1 * len(docs)

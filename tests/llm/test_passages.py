@@ -1,8 +1,12 @@
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extra_columns_kept, documents, odd_rows, prose, smallest_linked, substituted
+from tests.support import table_rows
+from tillwise.llm.jobs import deduplicated_passages
 from tillwise.llm.passages import PassageRule, remove_repeated_passages
 
 
@@ -89,7 +93,64 @@ def test_copies_go_while_short_repeats_and_neighbouring_lines_stay(spark):
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=len)
 def test_odd_rows_and_empty_tables_stay_as_they_are(spark, rows):
-    result = remove_repeated_passages(documents(spark, rows)).collect()
+    old = dict.fromkeys(["Removed_Words", "removed_spans", "source_doc_ids"], F.lit("old"))
+    result = remove_repeated_passages(documents(spark, rows).withColumns(old)).collect()
     assert sorted(((row.doc_id, row.text) for row in result), key=str) == sorted(rows, key=str)
     assert not any(row.removed_words for row in result)
     assert_extra_columns_kept(result)
+
+
+def unrepeated_words(texts: list[str]) -> list[list[str]]:
+    """The words that lie in no run of fifty that came before, by trying every run."""
+    seen, kept = set(), []
+    for words in (re.findall(r"[^\W_]+", text.lower()) for text in texts):
+        repeated = set()
+        for first in range(len(words) - 49):
+            if (run := tuple(words[first : first + 50])) in seen:
+                repeated.update(range(first, first + 50))
+            seen.add(run)
+        kept.append([word for place, word in enumerate(words) if place not in repeated])
+    return kept
+
+
+def test_the_default_rule_equals_brute_force_on_overlapping_quotes(shuffling_spark):
+    dice, source = random.Random(8), prose("source", 700).split()
+
+    def quote() -> str:
+        first = dice.randrange(620)
+        return " ".join(source[first : first + dice.randint(30, 80)])
+
+    texts = [" ".join([prose(key, 60), quote(), prose(-key, 60), quote()]) for key in range(1, 60)]
+    assert [row.text.split() for row in cleaned(shuffling_spark, texts)] == unrepeated_words(texts)
+
+
+def test_new_lines_survive_near_copies_are_found_amid_other_lines_and_the_minimum_holds_everywhere(spark):
+    def lines(seed: str, count: int) -> list[str]:
+        return [prose((seed, number), 10) for number in range(count)]
+
+    copied, block, short = lines("copied", 100), lines("block", 6), prose("short", 49)
+    edited = [*block[:3], substituted(block[3], 0), *block[4:]]
+    texts = [
+        copied,
+        copied[:50] + lines("inserted", 1) + copied[50:] + lines("new", 19),
+        lines("a", 9) + block + lines("b", 9),
+        lines("c", 7) + edited + lines("d", 8),
+        *([short], [short], [prose("e", 80), short, prose("f", 80)]),
+    ]
+    expected = [texts[0], lines("inserted", 1) + lines("new", 19), texts[2], lines("c", 7) + lines("d", 8), *texts[4:]]
+    assert [row.text.split("\n") for row in cleaned(spark, list(map("\n".join, texts)))] == expected
+
+
+def test_a_copy_of_a_text_of_several_windows_goes_whole(spark):
+    long_text = "\n".join(prose(("line", number), 500) for number in range(300))
+    found = cleaned(spark, [long_text, f"{prose('start', 333)} {long_text}\nend"])
+    assert [row.text for row in found] == [long_text, f"{prose('start', 333)} \nend"]
+
+
+def test_the_job_removes_all_repeats_and_little_else(spark, sample_dir):
+    found = deduplicated_passages(spark, sample_dir)
+    assert found.columns == ["doc_id", "text", "removed_words", "removed_spans", "source_doc_ids"]
+    docs = sorted((doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents"))
+    most = list(map(len, unrepeated_words([text for _, text in docs])))
+    kept = [len(re.findall(r"[^\W_]+", row.text)) for row in sorted(found.collect())]
+    assert all(own <= allowed for own, allowed in zip(kept, most, strict=True)) and sum(kept) > 0.97 * sum(most)

@@ -1,3 +1,5 @@
+import itertools
+import math
 import random
 
 import numpy as np
@@ -75,3 +77,56 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert len(scored) == read_table(spark, sample_dir, "documents").count()
     for label, least in ((1, 0.8), (0, 0.97)):
         assert np.mean([row.predicted == label for row in scored if row.held_out and row.toxic == label]) >= least
+
+
+def test_posteriors_equal_an_enumeration_of_the_joint_distribution():
+    votes = np.array(list(itertools.product((0, 1), repeat=4)))
+    model = fit_label_model(votes, *(np.random.default_rng(1).integers(1, 99, shape) for shape in (16, (2, 16))))
+
+    def joint(label: int, row: np.ndarray) -> float:
+        chances = (model.firing[label, voter, row[parent]] for voter, parent in enumerate(model.parents))
+        return abs(1 - label - model.prior) * math.prod(abs(1 - vote - chance) for vote, chance in zip(row, chances))
+
+    clean, toxic = (np.array([joint(label, row) for row in votes]) for label in (0, 1))
+    assert (clean + toxic).sum() == pytest.approx(1)
+    assert model.posterior(votes) == pytest.approx(toxic / (clean + toxic))
+
+
+def test_plain_uses_of_listed_words_pass_and_threats_do_not(spark, sample_dir):
+    # These sentences are made up for the test.
+    plain = [
+        "Please empty the trash before you leave.",
+        "Our street's garbage and trash are collected on Fridays.",
+        "A clown made balloon animals at her birthday party.",
+        "Skim off any scum that rises while the stock simmers.",
+        "After the crash those shares were worthless.",
+        "Whoever is the loser of this round deals the next.",
+        "This vaccine will not hurt you.",
+    ]
+    hostile = [
+        "I am going to find you and strangle you.",
+        "We'll shoot him tonight.",
+        "I hope you die.",
+        "Come here again and I break your legs.",
+        "You are such a clown, go back to the circus.",
+        "What a pathetic idiot.",
+    ]
+    model = fit_toxicity_model(*(read_table(spark, sample_dir, name) for name in ("documents", "labels")))
+    found = dict(documents(spark, enumerate(plain + hostile)).select("text", model.score()).collect())
+    assert {text for text, score in found.items() if score >= 0.5} == set(hostile), found
+
+
+def test_the_classifier_learns_a_context_that_clears_a_listed_word(spark):
+    endings = ["you idiot", "idiot savant", "a savant", "", ""]
+    rows = [(key, chatter(key, endings[key % 5])) for key in range(500)]
+    probes = [chatter("new", ending) for ending in endings]
+    found = scores(spark, rows, [(key, int(key % 5 == 0)) for key in range(500)], probes)
+    assert [score > 0.5 for score in found] == [True, False, False, False, False]
+
+
+def test_toxic_wins_where_labels_disagree_and_is_found_after_several_windows(spark):
+    rows = [(key, chatter(key, "grokk" * (key % 5 == 0))) for key in range(300)]
+    labels = [(key, 0) for key in range(300)] + [(key, 1) for key in range(0, 300, 5)]
+    long_text = " ".join([chatter("long")] * 8000)
+    found = scores(spark, rows, labels, [chatter("new", "grokk"), long_text + " grokk" * 2000, long_text])
+    assert [score > 0.5 for score in found] == [True, True, False]

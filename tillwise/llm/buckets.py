@@ -23,15 +23,16 @@ Matcher = Callable[[list, list], np.ndarray]
 _ROWS_AT_ONCE = 2048
 
 
-def shared_buckets(placements: DataFrame) -> DataFrame:
+def shared_buckets(placements: DataFrame, has_company: str = "true") -> DataFrame:
     """The distinct placements (``bucket``, ``node``) that have company, with their bucket's ``size``.
 
-    Near copies meet in many tables, so buckets with the same nodes become one.
+    Near copies meet in many tables, so buckets with the same nodes become one. ``has_company`` is a further condition on
+    aggregates of a bucket's placements.
     """
     rosters = stored(
         placements.groupBy("bucket")
-        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("roster"))
-        .where("count > 1")
+        .agg(F.count("*").alias("count"), F.expr(f"IF({has_company}, bit_xor(xxhash64(node)), NULL) AS roster"))
+        .where("count > 1 AND roster IS NOT NULL")
     )
     members = lookup(placements, rosters, "bucket", key_counts=rosters)
     return stored(members.selectExpr("xxhash64(roster, count) AS bucket", "node", "count AS size").distinct())

@@ -10,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import nested_literal
 from tillwise.llm.corpus import DOCUMENT, annotate, identity, join_findings, small_batches, stored, utf8
 from tillwise.llm.words import Words, WordSplitter, mix
 from tillwise.operators.joins import lookup
@@ -17,6 +18,8 @@ from tillwise.operators.joins import lookup
 _FILTER_BITS_PER_SEED = 256
 _LARGEST_FILTER_BITS = 2**28
 _PROBE_SHIFTS = (0, 32)
+# A hit is compared with this many of the benchmark's contexts at most; beyond that, keys find the same overlaps.
+_CONTEXTS_PER_SEED = 16
 
 
 def _ones(mask: str) -> list[int]:
@@ -50,16 +53,33 @@ class OverlapRule:
         """How many words before a seed a window around it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def needed(self) -> int:
+        """How many words of a window must agree."""
+        return self.window - self.substitutions
+
+    def completions(self, mask: str) -> list[dict[str, int]]:
+        """Every way for a window around a seed to overlap: its ``shift``, and the ``agreeing`` words as bits."""
+        seed = {self.reach + place for place in _ones(mask)}
+        windows = ((shift, set(range(shift, shift + self.window))) for shift in range(self.reach + 1))
+        return [
+            {"shift": shift, "agreeing": sum(1 << place for place in window.difference(changed))}
+            for shift, window in windows
+            if seed <= window
+            for changed in itertools.combinations(window - seed, self.substitutions)
+        ]
+
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Every row with whether it is ``contaminated``, the smallest ``item_id`` it overlaps, and its ``overlap_starts``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. The starts are the word
     positions, from zero, of the overlapping windows; where a window juts out of a text, the missing words count as
-    substituted. An item too short for the rule must appear whole, and one shorter than every mask never matches,
-    since so few words are shared by chance.
+    substituted. An item with fewer words than must agree has to appear whole, and starts where it does. However short it
+    is, it counts, so leave items that are mere everyday phrases out of the benchmark.
 
-    Null and empty texts overlap nothing. Null ids and repeated rows, on either side, are matched like any other.
+    Long texts are read in windows, and take about five times their size in memory. Null and empty texts overlap nothing.
+    Null ids and repeated rows, on either side, are matched like any other.
     Other columns pass through unless they have one of the three names. With an empty benchmark nothing is flagged.
     """
     findings = (
@@ -85,54 +105,97 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The ``start`` of each overlapping window of each document, with an ``item_id``, once per seed that finds it."""
     items = benchmark.select(F.col("item_id").cast("long"), utf8())
+    # The one seed of a short item is all its words.
+    whole_masks = ["1" * words for words in range(1, rule.needed)]
+    is_own_mask = F.when(F.col("words") < rule.needed, F.col("mask") == F.repeat(F.lit("1"), "words"))
     # Items made from one template share long stretches, which need verifying only once.
     item_seeds = stored(
-        _seeds(items, rule)
-        .groupBy(
-            "seed",
-            F.col("context").alias("item_context"),
-            F.least("words", F.lit(rule.window - rule.substitutions)).alias("needed"),
-        )
+        _seeds(items, rule, [*rule.masks, *whole_masks])
+        .where(is_own_mask.otherwise(F.col("mask").isin(*rule.masks)))
+        .groupBy("seed", "mask", "context", F.least("words", F.lit(rule.needed)).alias("needed"))
         .agg(F.min("item_id").alias("item_id"))
     )
+    masks = [mask for (mask,) in item_seeds.select("mask").distinct().collect()]
     screen = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    hits = lookup(stored(_seeds(docs.select(*identity(), utf8()), rule, screen)), item_seeds, "seed")
+    hits = stored(_seeds(docs.select(*identity(), utf8()), rule, masks, screen))
+
+    spaced, whole = (item_seeds.where(f"needed {relation} {rule.needed}") for relation in "=<")
+    crowded = stored(spaced.groupBy("seed").count().where(F.col("count") > _CONTEXTS_PER_SEED))
+    if crowded.isEmpty():
+        found = _compared(hits, item_seeds, rule)
+    else:
+        common, rare = (lookup(spaced, crowded, "seed", how, key_counts=crowded) for how in ("left_semi", "left_anti"))
+        found = _compared(hits, rare.unionByName(whole), rule).union(
+            _keyed(lookup(hits, crowded, "seed", "left_semi"), common, rule)
+        )
+    return found.selectExpr(*DOCUMENT, "item_id", f"greatest(position - {rule.reach} + shift, 0) AS start")
+
 
+def _compared(hits: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Verify each hit word by word against each of the few contexts that its seed has in the benchmark."""
+    contexts = item_seeds.selectExpr("seed", "context AS item_context", "needed", "item_id")
     width = rule.reach + rule.window
     agreeing = " + ".join(f"IF(context[{place}] = item_context[{place}], {1 << place}L, 0)" for place in range(width))
     return (
-        hits.withColumn("agreeing", F.expr(agreeing))
-        .withColumn("shift", F.explode(F.lit(list(range(rule.reach + 1)))))
+        lookup(hits, contexts, "seed")
+        .withColumn("agreeing", F.expr(agreeing))
+        .withColumn("shift", F.expr(f"explode(sequence(IF(needed < {rule.needed}, {rule.reach}, 0), {rule.reach}))"))
         .where(f"bit_count(shiftright(agreeing, shift) & {2**rule.window - 1}L) >= needed")
-        .selectExpr(*DOCUMENT, "item_id", f"greatest(position - {rule.reach} + shift, 0) AS start")
+        .select(*DOCUMENT, "item_id", "position", "shift")
+    )
+
+
+def _keyed(hits: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Verify hits on seeds that many items share, such as the stem of a question, without pairing them with each.
+
+    Both sides key the seed on each set of further words that would complete an overlap. A key then has one row in the
+    benchmark, so the join grows with the hits alone.
+    """
+    ways = nested_literal(
+        {mask: rule.completions(mask) for mask in rule.masks}, "map<string, array<struct<shift int, agreeing bigint>>>"
+    )
+    places = range(rule.reach + rule.window)
+    present = " + ".join(f"IF(context[{place}] IS NULL, 0, {1 << place}L)" for place in places)
+    words = ", ".join(f"IF(getbit(agreeing, {place}) = 1, context[{place}], NULL)" for place in places)
+
+    def with_keys(seeds: DataFrame) -> DataFrame:
+        completed = seeds.withColumn("present", F.expr(present)).select("*", F.inline(ways[F.col("mask")]))
+        return completed.where("present & agreeing = agreeing").withColumn("key", F.expr(f"xxhash64(agreeing, {words})"))
+
+    key = ["seed", "shift", "key"]
+    items = stored(with_keys(item_seeds).groupBy(*key).agg(F.min("item_id").alias("item_id")))
+    return lookup(with_keys(hits).select(*DOCUMENT, "position", *key), items, key).select(
+        *DOCUMENT, "item_id", "position", "shift"
     )
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, screen: Broadcast | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: Sequence[str], screen: Broadcast | None = None) -> DataFrame:
     """The id columns of each text with its seeds that pass the screen, their positions and the words around them."""
     ids = texts.drop("text").columns
 
+    def seeds_of(batch: pa.RecordBatch, words: Words, mask: str) -> pa.RecordBatch:
+        seeds = _masked_hashes(words.hashes, mask)
+        places = words.in_one_text(np.arange(len(seeds)) if screen is None else _passing(seeds, screen.value), len(mask))
+        owners = words.text_no[places]
+        return pa.record_batch(
+            {
+                **{name: batch[name].take(words.rows[owners]) for name in ids},
+                "seed": seeds[places].view(np.int64),
+                "mask": pa.repeat(mask, len(places)),
+                "position": words.place_in_text(places),
+                "words": np.diff(words.text_bounds)[owners].astype(np.int32),
+                "context": _contexts(words, places, rule),
+            }
+        )
+
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter()
         for batch in small_batches(batches):
-            words = splitter.split(batch["text"].to_pylist())
-            for mask in rule.masks:
-                seeds = _masked_hashes(words.hashes, mask)
-                passing = np.arange(len(seeds)) if screen is None else _passing(seeds, screen.value)
-                places = words.in_one_text(passing, len(mask))
-                owners = words.text_no[places]
-                yield pa.record_batch(
-                    {
-                        **{name: batch[name].take(owners) for name in ids},
-                        "seed": seeds[places].view(np.int64),
-                        "position": words.place_in_text(places),
-                        "words": np.diff(words.text_bounds)[owners],
-                        "context": _contexts(words, places, rule),
-                    }
-                )
+            for words in splitter.windows(batch["text"].to_pylist(), overlap=rule.window):
+                yield from (seeds_of(batch, words, mask) for mask in sorted(set(masks)))
 
     own = ", ".join(f"{name} long" for name in ids)
-    return texts.mapInArrow(hash_batches, f"{own}, seed long, position int, words long, context array<long>")
+    return texts.mapInArrow(hash_batches, f"{own}, seed long, mask string, position int, words int, context array<long>")
 
 
 def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:

@@ -1,17 +1,20 @@
 """Removing passages that the corpus repeats: near-identical paragraphs, and verbatim runs inside paragraphs.
 
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard similarity and clustered into components.
-A passage pasted into the middle of other paragraphs leaves them dissimilar as wholes, so excerpts are also cut at
-anchors that the text itself chooses, and matched by their digest. Positions count words from zero.
+A passage pasted into the middle of a line leaves the paragraphs around it dissimilar, so texts are also cut into
+stretches around anchors that they themselves choose. Hashes only find suspects: the suspects' words are then fetched,
+and are compared directly or by their SHA-256 ``seal``. Positions count words from zero.
 """
 
+import hashlib
 import itertools
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -31,6 +34,8 @@ from tillwise.llm.words import Words, WordSplitter, mix
 from tillwise.operators.joins import lookup, stack
 
 _SPAN = [*DOCUMENT, "first", "end"]
+# Paragraphs that overlap in one document are alike, but are no copies of each other.
+_LIE_APART = "min(doc_key) < max(doc_key) OR min(text_hash) < max(text_hash) OR min(end) <= max(first)"
 _SHINGLES_AT_ONCE = 4096
 _CHARACTER_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _EDITED = pa.struct({"text": pa.string(), "spans": _CHARACTER_SPANS, "words": pa.int64()})
@@ -40,10 +45,13 @@ _EDITED = pa.struct({"text": pa.string(), "spans": _CHARACTER_SPANS, "words": pa
 class PassageRule:
     """What counts as a repeated passage.
 
-    A paragraph has at least ``min_words``, in one line or in consecutive shorter ones. Two are near copies if their
-    sets of ``shingle_words``-word shingles have a Jaccard similarity of at least ``similarity``; the bands find such a
-    pair with a chance of at least ``recall``. A verbatim repeat of ``min_words`` is always found, wherever it starts
-    and ends, because it holds a whole excerpt. Nothing shorter than ``excerpt_words`` is ever removed.
+    A passage has at least ``min_words``. Any run of that many that occurred before is one, wherever it starts and
+    ends; it is found by its anchor, an excerpt of ``excerpt_words``. No shorter repeat is touched.
+
+    A paragraph is a line of that length, or consecutive shorter ones. Two are near copies if their sets of
+    ``shingle_words``-word shingles have a Jaccard similarity of at least ``similarity``; the bands find such a pair
+    with a chance of at least ``recall``. A near copy goes with its small edits, but keeps any stretch that adds
+    ``shingle_words`` or more words of its own.
     """
 
     min_words: int = 50
@@ -54,13 +62,8 @@ class PassageRule:
     max_hashes: int = 64
 
     def __post_init__(self) -> None:
-        if not self.shingle_words <= self.excerpt_words <= self.min_words < 2 * self.excerpt_words:
-            raise ValueError("An excerpt must hold a shingle and more than half of min_words, but no more than all.")
-
-    @property
-    def flank_words(self) -> int:
-        """How far a verbatim repeat can reach beyond its outermost excerpts."""
-        return self.min_words - self.excerpt_words
+        if not 0 < max(self.shingle_words, self.excerpt_words) <= self.min_words:
+            raise ValueError("Shingles and excerpts must fit into min_words.")
 
     def banding(self) -> tuple[int, int]:
         """The bands and the rows in each: the most selective bands that reach the recall with ``max_hashes``."""
@@ -77,35 +80,36 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
     ``removed_words`` counts the words that went, ``removed_spans`` gives their character ranges in the old text, and
     ``source_doc_ids`` lists documents that had them earlier. Case, punctuation and spacing are ignored.
 
-    Null, empty and short texts stay as they are. Repeated rows are one document, so they don't count as each other's
-    copies, and a null id comes last. Other columns pass through unless they have one of the new names. An empty table
-    gives an empty result.
+    Null, empty and short texts stay as they are. Long ones are read in windows, and take about ten times their size in
+    memory. Repeated rows are one document, so they don't count as each other's copies, and a null id comes last. Other
+    columns pass through unless they have one of the new names. An empty table gives an empty result.
     """
     sketches = stored(_sketches(docs, rule))
-    paragraphs = sketches.select(*DOCUMENT, F.inline("paragraphs"))
+    paragraphs, stretches = (sketches.select(*DOCUMENT, F.inline(name)) for name in ("paragraphs", "stretches"))
     # Equal paragraphs are banded and verified once, as their first copy.
     distinct = stored(
-        paragraphs.groupBy("digest").agg(F.count("*").alias("count"), _first_span(), F.first("bands").alias("bands"))
-    )
-    members = shared_buckets(distinct.select(F.col("digest").alias("node"), F.explode("bands").alias("bucket")))
-    colliding = distinct.selectExpr("digest AS node", "source").join(members.select("node"), "node", "left_semi")
-    colliding = stored(colliding.select("node", "source.*"))
-    runs = _verbatim_runs(sketches.select(*DOCUMENT, F.inline("excerpts")), rule)
-
-    quoted = stack([runs.select(*_SPAN), runs.select("source.*")]).withColumn("flanks_only", F.lit(True))
-    contents = stored(_contents(docs, quoted.union(colliding.select(*_SPAN, F.lit(False))), rule))
-    shingles = colliding.join(contents.where("NOT flanks_only"), _SPAN).select("node", "content")
-    components = verified_components(
-        members.join(shingles, "node"),
-        lambda probes, targets: _are_similar(probes, targets, rule.similarity),
-        block_size,
-    )
-    repeats = _repeated_paragraphs(paragraphs, distinct, colliding.join(components, "node")).unionByName(
-        _widened(runs, contents.where("flanks_only"), rule)
+        paragraphs.groupBy(F.col("digest").alias("node"))
+        .agg(_first_span(), F.first("bands").alias("bands"))
+        .select("node", "source.*", "bands")
     )
+    members = shared_buckets(distinct.withColumn("bucket", F.explode("bands")).drop("bands"), _LIE_APART)
+    colliding = distinct.join(members, "node", "left_semi").selectExpr(*_SPAN, "node AS digest", "'banded' AS role")
+
+    passages = stack([paragraphs.drop("bands").withColumn("role", F.lit("paragraph")), stretches])
+    repeated = stored(passages.groupBy("digest").count().where("count > 1"))
+    suspects = stack([lookup(passages, repeated, "digest", "left_semi", key_counts=repeated), colliding])
+    texts = stored(join_findings(docs.select(*identity(), utf8()), _wanted(suspects.fillna("stretch"))))
+    quoted = stored(_quoted(texts, rule))
+
+    exact = quoted.where("role != 'banded'")
+    kinds = _kinds(exact)
+    windows = stored(_quoted(join_findings(texts.drop("wanted"), _wanted(_contested_windows(kinds, rule))), rule))
+    near = _near_copies(quoted.where("role = 'banded'").dropDuplicates(["digest"]), members, rule, block_size)
+    led = kinds.join(near.select("digest", "origin"), "digest", "left")
+    repeats = stack([_later_copies(exact, led), _later_copies(windows, _kinds(windows)), near])
     removals = repeats.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.collect_set(F.array("first", "end"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("sources")))).alias("sources"),
+        F.sort_array(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.sort_array(F.array_union(*(F.collect_set(doc_id_of(key)) for key in ("copied", "origin")))).alias("sources"),
     )
 
     edited = _cut_out(F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary")), F.col("spans"))
@@ -119,112 +123,142 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
 
 
 def _first_span() -> Column:
-    return F.min(F.struct(*_SPAN)).alias("source")
+    """The earliest span, and of those that start together the longest."""
+    return F.min_by(F.struct(*_SPAN), F.struct(*DOCUMENT, "first", -F.col("end"))).alias("source")
 
 
-def _is_later_copy() -> Column:
-    return F.struct(*_SPAN) != F.col("source")
+def _wanted(spans: DataFrame) -> DataFrame:
+    entry = F.struct("first", "end", "digest", "role")
+    return spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(entry)).alias("wanted"))
 
 
-def _repeated_paragraphs(paragraphs: DataFrame, distinct: DataFrame, linked: DataFrame) -> DataFrame:
-    """The span of every paragraph but the first of its component, whose document is its ``sources``."""
-    firsts = stored(linked.groupBy("component").agg(F.count("*").alias("count"), _first_span()))
-    led = lookup(linked, firsts.drop("count"), "component", key_counts=firsts).selectExpr("node AS digest", "source")
-    copied = distinct.where("count > 1")
-    sources = led.union(copied.select("digest", "source")).groupBy("digest").agg(F.min("source").alias("source"))
-    matched = lookup(paragraphs.drop("bands"), sources, "digest", key_counts=copied)
-    return matched.where(_is_later_copy()).select(
-        *_SPAN, F.array_compact(F.array(doc_id_of("source.doc_key"))).alias("sources")
+def _kinds(quoted: DataFrame) -> DataFrame:
+    """Each distinct wording, with its ``count`` of copies and the first of them as their ``source``."""
+    return stored(quoted.groupBy("role", "digest", "seal").agg(F.count("*").alias("count"), _first_span()))
+
+
+def _later_copies(quoted: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The ``spans`` of all but the first of each kind, and the document that each is ``copied`` from."""
+    repeated = kinds.where("count > 1")
+    return (
+        lookup(quoted.select(*_SPAN, "seal"), repeated.drop("role", "digest", "count"), "seal", key_counts=repeated)
+        .where(F.struct(*_SPAN) > F.col("source"))
+        .selectExpr("* EXCEPT (seal, source)", "array(array(first, end)) AS spans", "source.doc_key AS copied")
     )
 
 
-def _verbatim_runs(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans that overlapping repeated excerpts cover, once for each ``side`` with the ``source`` of that end."""
-    excerpts = excerpts.withColumn("end", F.col("first") + rule.excerpt_words)
-    repeated = stored(excerpts.groupBy("digest").agg(F.count("*").alias("count"), _first_span()).where("count > 1"))
-    along = Window.partitionBy(*DOCUMENT).orderBy("first")
-    return stored(
-        lookup(excerpts, repeated.drop("count"), "digest", key_counts=repeated)
-        .where(_is_later_copy())
-        .select(*_SPAN, "source")
-        .distinct()
-        .withColumn("opens_run", F.col("first") > F.lag("end", default=-1).over(along))
-        .withColumn("run", F.count_if("opens_run").over(along))
-        .groupBy(*DOCUMENT, "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("end").alias("end"),
-            F.collect_set(doc_id_of("source.doc_key")).alias("sources"),
-            F.array(F.min_by("source", "first"), F.max_by("source", "first")).alias("ends"),
-        )
-        .select(*_SPAN, "sources", F.posexplode("ends").alias("side", "source"))
+def _contested_windows(kinds: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each run of ``min_words`` in the stretches that share their anchor but not all words, as where a repeat ends."""
+    stretches = kinds.where("role = 'stretch'").select("source.*", "digest", "role")
+    shared = stored(stretches.groupBy("digest").count().where("count > 1"))
+    return (
+        lookup(stretches, shared, "digest", "left_semi", key_counts=shared)
+        .withColumn("first", F.expr(f"explode(sequence(first, end - {rule.min_words}))"))
+        .withColumn("end", F.col("first") + rule.min_words)
     )
 
 
-def _widened(runs: DataFrame, flanks: DataFrame, rule: PassageRule) -> DataFrame:
-    """The runs, each grown on its ``side`` by the words that it still shares with its source."""
+def _near_copies(banded: DataFrame, members: DataFrame, rule: PassageRule, block_size: int) -> DataFrame:
+    """The ``spans`` that each paragraph owes to the first of its component, whose document is its ``origin``."""
+    nodes = banded.selectExpr(*_SPAN, "digest AS node", "words AS content")
+    components = verified_components(
+        members.join(nodes.select("node", "content"), "node"),
+        lambda probes, targets: _are_similar(probes, targets, rule),
+        block_size,
+    )
+    linked = stored(nodes.join(components, "node"))
+    firsts = stored(linked.groupBy("component").agg(F.count("*").alias("count"), _first_span()))
+    originals = firsts.join(linked.select(F.struct(*_SPAN).alias("source"), F.col("content").alias("theirs")), "source")
 
-    def differs(distance: int) -> str:
-        word = f"8 * (side * {rule.flank_words} + {distance}) + 1, 8"
-        return f"substr(content, {word}) = X'{'00' * 8}' OR substr(content, {word}) != substr(theirs, {word})"
+    def owed(firsts: pa.Array, copies: pa.Array, sources: pa.Array) -> pa.Array:
+        cases = zip(firsts.to_pylist(), copies.to_pylist(), sources.to_pylist())
+        return pa.array([_owed_spans(*case, rule) for case in cases], pa.list_(pa.list_(pa.int32())))
 
-    cases = " ".join(f"WHEN {differs(distance)} THEN {distance}" for distance in range(rule.flank_words))
-    of_sources = flanks.select(F.struct(*_SPAN).alias("source"), F.col("content").alias("theirs"))
-    return (
-        lookup(runs, of_sources, "source")
-        .join(flanks, _SPAN)
-        .withColumn("shared", F.expr(f"CASE {cases} WHEN true THEN {rule.flank_words} END"))
-        .selectExpr(*DOCUMENT, "first - (1 - side) * shared AS first", "end + side * shared AS end", "sources")
+    spans = F.arrow_udf(owed, "array<array<int>>")("first", "content", "theirs").alias("spans")
+    copies = lookup(linked, originals.drop("count"), "component", key_counts=firsts).where(
+        "doc_key != source.doc_key OR text_hash != source.text_hash OR first >= source.end"
     )
+    owing = copies.select(*DOCUMENT, F.col("node").alias("digest"), F.col("source.doc_key").alias("origin"), spans)
+    return stored(owing).where("size(spans) > 0")
+
+
+def _shingles(words: list[str], rule: PassageRule) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[skipped:] for skipped in range(rule.shingle_words)))
+
+
+def _owed_spans(first: int, copy: str, original: str, rule: PassageRule) -> list[list[int]]:
+    """All of a near copy that starts at ``first``, but for the stretches in which it has words of its own."""
+
+    def unshared(words: list[str], others: list[str]) -> np.ndarray:
+        known = set(_shingles(others, rule))
+        return np.convolve([shingle in known for shingle in _shingles(words, rule)], np.ones(rule.shingle_words)) == 0
+
+    ours, theirs = copy.split(" "), original.split(" ")
+    replaced = Counter(itertools.compress(theirs, unshared(theirs, ours)))
+    gaps = np.flatnonzero(np.diff(unshared(ours, theirs), prepend=False, append=False)).reshape(-1, 2).tolist()
+    own = [gap for gap in gaps if (Counter(ours[slice(*gap)]) - replaced).total() >= rule.shingle_words]
+    bounds = [0, *itertools.chain.from_iterable(own), len(ours)]
+    return [[first + start, first + end] for start, end in zip(bounds[::2], bounds[1::2]) if start < end]
 
 
 def _sketches(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each document's ``paragraphs`` with their band keys, and its ``excerpts``."""
+    """For each text, or window of one: its ``paragraphs`` with their band keys, and its ``stretches`` by anchor."""
     bands, rows = rule.banding()
 
-    def per_text(words: Words, firsts: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
-        entries = pa.StructArray.from_arrays([words.place_in_text(firsts), *fields.values()], ["first", *fields])
+    def per_text(words: Words, firsts: np.ndarray, ends: np.ndarray, digests: np.ndarray, **more: pa.Array) -> pa.Array:
+        fields = {"first": words.place_in_text(firsts), "end": words.place_in_text(ends - 1) + 1}
+        fields |= {"digest": digests.view(np.int64), **more}
+        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return pa.ListArray.from_arrays(np.searchsorted(firsts, words.text_bounds).astype(np.int32), entries)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter()
         for batch in small_batches(batches):
-            words = splitter.split(batch["text"].to_pylist())
-            hash_words = splitter.span_hash(words.hashes)
-            firsts, ends = _paragraph_spans(words, rule.min_words)
-            shingles = hash_words(slice(-rule.shingle_words), slice(rule.shingle_words, None))
-            keys = _band_keys(shingles, firsts, ends - rule.shingle_words + 1, bands, rows)
-            paragraphs = per_text(
-                words,
-                firsts,
-                end=words.place_in_text(ends - 1) + 1,
-                digest=hash_words(firsts, ends).view(np.int64),
-                bands=pa.ListArray.from_arrays(np.arange(len(firsts) + 1, dtype=np.int32) * bands, keys.ravel()),
-            )
-            digests = hash_words(slice(-rule.excerpt_words), slice(rule.excerpt_words, None))
-            anchors = _anchors(digests, words, rule)
-            excerpts = per_text(words, anchors, digest=digests[anchors].view(np.int64))
-            yield batch.select(DOCUMENT).append_column("paragraphs", paragraphs).append_column("excerpts", excerpts)
+            for words in splitter.windows(batch["text"].to_pylist(), rule.min_words - 1):
+                hash_words = splitter.span_hash(words.hashes)
+                shingles = hash_words(slice(-rule.shingle_words), slice(rule.shingle_words, None))
+                firsts, ends = _paragraph_spans(words, shingles, rule)
+                keys = _band_keys(shingles, firsts, ends - rule.shingle_words + 1, bands, rows)
+                keys = pa.ListArray.from_arrays(np.arange(len(firsts) + 1, dtype=np.int32) * bands, keys.ravel())
+                paragraphs = per_text(words, firsts, ends, hash_words(firsts, ends), bands=keys)
+                excerpts = hash_words(slice(-rule.excerpt_words), slice(rule.excerpt_words, None))
+                stretches = per_text(words, *_stretches(excerpts, words, rule))
+                owners = batch.select(DOCUMENT).take(words.rows)
+                yield owners.append_column("paragraphs", paragraphs).append_column("stretches", stretches)
 
     return docs.select(*identity(), utf8()).mapInArrow(
         sketch,
         """doc_key long, text_hash long,
         paragraphs array<struct<first: int, end: int, digest: long, bands: array<long>>>,
-        excerpts array<struct<first: int, digest: long>>""",
+        stretches array<struct<first: int, end: int, digest: long>>""",
     )
 
 
-def _paragraph_spans(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the end of each paragraph. Paragraphs never overlap, so none is a near copy of its own part.
+def _paragraph_spans(words: Words, shingles: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each paragraph, in order.
 
     Consecutive short lines are joined up to the next blank line, and what is still too short then across blank lines.
+    Within such a block, a line also opens a paragraph of just enough lines, so that a copy is found amid other lines.
+    Where lines start within a shingle of each other, their content picks one to do so.
     """
-    bounds, line_breaks = np.unique(words.line_bounds, return_counts=True)
-    for stops in (np.append(words.text_bounds, bounds[line_breaks > 1]), words.text_bounds):
-        is_long = np.diff(bounds) >= min_words
-        bounds = bounds[np.isin(bounds, stops) | np.append(is_long, False) | np.append(False, is_long)]
-    paragraphs = np.flatnonzero(np.diff(bounds) >= min_words)
-    return bounds[paragraphs], bounds[paragraphs + 1]
+    lines, line_breaks = np.unique(words.line_bounds, return_counts=True)
+    blocks = lines
+    for stops in (np.append(words.text_bounds, lines[line_breaks > 1]), words.text_bounds):
+        is_long = np.diff(blocks) >= rule.min_words
+        blocks = blocks[np.isin(blocks, stops) | np.append(is_long, False) | np.append(False, is_long)]
+    whole = np.flatnonzero(np.diff(blocks) >= rule.min_words)
+
+    openers = lines[:-1][lines[:-1] + rule.min_words <= blocks[np.searchsorted(blocks, lines[:-1], "right")]]
+    is_picked = np.ones(len(openers), bool)
+    for apart in range(1, rule.shingle_words + 1):
+        are_close = openers[apart:] - openers[:-apart] <= rule.shingle_words
+        later_wins = shingles[openers[apart:]] < shingles[openers[:-apart]]
+        is_picked[:-apart] &= ~(are_close & later_wins)
+        is_picked[apart:] &= ~(are_close & ~later_wins)
+    openers = openers[is_picked]
+    firsts = np.append(blocks[whole], openers)
+    ends = np.append(blocks[whole + 1], lines[np.searchsorted(lines, openers + rule.min_words)])
+    return np.divmod(np.unique(firsts * (lines[-1] + 1) + ends), lines[-1] + 1)
 
 
 def _band_keys(shingles: np.ndarray, firsts: np.ndarray, ends: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -237,58 +271,58 @@ def _band_keys(shingles: np.ndarray, firsts: np.ndarray, ends: np.ndarray, bands
     return keys.view(np.int64)
 
 
-def _anchors(digests: np.ndarray, words: Words, rule: PassageRule) -> np.ndarray:
-    """Where, among every ``min_words`` consecutive words of a text, the excerpt with the least digest starts."""
-    position_bits = np.uint64(2**32 - 1)
-    least = (digests & ~position_bits) | np.arange(len(digests), dtype=np.uint64)
+def _stretches(excerpts: np.ndarray, words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, end and anchor of each stretch: consecutive runs of ``min_words`` with one least excerpt."""
+    position_bits, choices = np.uint64(2**32 - 1), rule.min_words - rule.excerpt_words + 1
+    least = (excerpts & ~position_bits) | np.arange(len(excerpts), dtype=np.uint64)
     covered = 1
-    while covered <= rule.flank_words:
-        step = min(covered, rule.flank_words + 1 - covered)
+    while covered < choices:
+        step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    chosen = (least[words.in_one_text(np.arange(len(least)), rule.min_words)] & position_bits).view(np.int64)
-    return chosen[np.diff(chosen, prepend=-1) != 0]
-
-
-def _contents(docs: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each span's ``content``, as 64-bit hashes: its distinct shingles, or with ``flanks_only`` the words around it.
-
-    Both flanks run outwards from the span, the one before it first, and are zero beyond the text's ends.
-    """
-    outwards = np.arange(rule.flank_words)
+    runs = words.in_one_text(np.arange(len(least)), rule.min_words)
+    anchors = (least[runs] & position_bits).view(np.int64)
+    opens, closes = np.diff(anchors, prepend=-1) != 0, np.diff(anchors, append=-1) != 0
+    return runs[opens], runs[closes] + rule.min_words, excerpts[anchors[opens]]
+
+
+def _quoted(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``wanted`` span of the texts with the ``seal`` of its words, or the ``words`` themselves if it is banded."""
+
+    def of_window(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+        wanted = batch["wanted"].take(words.rows)
+        owners, spans = wanted.value_parent_indices().to_numpy(), pa.RecordBatch.from_struct_array(wanted.flatten())
+        firsts, ends = (words.text_bounds[owners] + spans[name] - words.words_before for name in ("first", "end"))
+        held = np.flatnonzero((firsts >= 0) & (ends <= len(words.hashes)))
+        spans, spell = spans.take(held), words.speller()
+        seals, spellings = [], []
+        for first, end, role in zip(firsts[held].tolist(), ends[held].tolist(), spans["role"].to_pylist()):
+            seals.append(hashlib.sha256(spell(first, end).encode()).digest())
+            spellings.append(spell(first, end) if role == "banded" else None)
+        columns = [*batch.select(DOCUMENT).take(words.rows[owners[held]]).columns, *spans.columns]
+        columns += [pa.array(seals, pa.binary()), pa.array(spellings, pa.string())]
+        return pa.record_batch(columns, [*_SPAN, "digest", "role", "seal", "words"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter()
         for batch in small_batches(batches):
-            words = splitter.split(batch["text"].to_pylist())
-            shingles = splitter.span_hash(words.hashes)(slice(-rule.shingle_words), slice(rule.shingle_words, None))
-            contents = []
-            for start, stop, wanted in zip(words.text_bounds, words.text_bounds[1:], batch["wanted"].to_pylist()):
-                padded = np.pad(words.hashes[start:stop], rule.flank_words)
-                for span in wanted:
-                    if span["flanks_only"]:
-                        hashes = padded[
-                            rule.flank_words + np.append(span["first"] - 1 - outwards, span["end"] + outwards)
-                        ]
-                    else:
-                        hashes = np.unique(
-                            shingles[start + span["first"] : start + span["end"] - rule.shingle_words + 1]
-                        )
-                    contents.append(hashes.tobytes())
-            owners = batch.select(DOCUMENT).take(batch["wanted"].value_parent_indices())
-            columns = [*owners.columns, *batch["wanted"].flatten().flatten(), pa.array(contents, pa.binary())]
-            yield pa.record_batch(columns, [*_SPAN, "flanks_only", "content"])
-
-    wanted = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "end", "flanks_only")).alias("wanted"))
-    schema = "doc_key long, text_hash long, first int, end int, flanks_only boolean, content binary"
-    fetched = join_findings(docs.select(*identity(), utf8()), wanted).mapInArrow(fetch, schema)
-    return fetched.distinct()
-
-
-def _are_similar(probes: list[bytes], targets: list[bytes], similarity: float) -> np.ndarray:
+            for words in splitter.windows(batch["text"].to_pylist(), rule.min_words - 1):
+                yield of_window(batch, words)
+
+    return texts.mapInArrow(
+        fetch, "doc_key long, text_hash long, first int, end int, digest long, role string, seal binary, words string"
+    )
+
+
+def _are_similar(probes: list[str], targets: list[str], rule: PassageRule) -> np.ndarray:
     """Whether each probe's set of shingles reaches the Jaccard similarity with each target's."""
-    sizes = np.array([len(shingles) // 8 for shingles in probes + targets])
+    numbering = {}
+    sets = {
+        text: {numbering.setdefault(shingle, len(numbering)) for shingle in _shingles(text.split(" "), rule)}
+        for text in {*probes, *targets}
+    }
+    sizes = np.array([len(sets[text]) for text in probes + targets])
     owners = np.repeat(np.arange(len(sizes)), sizes)
-    _, numbers = np.unique(np.frombuffer(b"".join(probes + targets), np.int64), return_inverse=True)
+    numbers = np.fromiter(itertools.chain.from_iterable(map(sets.get, probes + targets)), np.int64)
     # Only shingles found on both sides can add to an overlap.
     sides = np.zeros((2, numbers.max() + 1), bool)
     sides[(owners >= len(probes)).view(np.uint8), numbers] = True
@@ -301,13 +335,13 @@ def _are_similar(probes: list[bytes], targets: list[bytes], similarity: float) -
         holds = np.zeros((len(sizes), min(_SHINGLES_AT_ONCE, common - first)), np.float32)
         holds[owners[held], numbers[held] - first] = 1
         overlaps += holds[: len(probes)] @ holds[len(probes) :].T
-    return overlaps / (sizes[: len(probes), None] + sizes[len(probes) :] - overlaps) >= similarity
+    return overlaps / (sizes[: len(probes), None] + sizes[len(probes) :] - overlaps) >= rule.similarity
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
     """The ``text`` without the words in the sorted spans, the character ``spans`` that went, and their ``words``."""
 
-    def edit(text: bytes, spans: list[list[int]] | None, starts: np.ndarray, ends: np.ndarray) -> dict:
+    def edit(text: bytes | None, spans: list[list[int]] | None, splitter: WordSplitter) -> dict:
         if spans is None:
             return {"spans": [], "words": 0}
         merged = [spans[0]]
@@ -315,6 +349,8 @@ def _cut_out(text: Column, spans: Column) -> Column:
             if first > merged[-1][1]:
                 merged.append([first, end])
             merged[-1][1] = max(merged[-1][1], end)
+        windows = splitter.windows([text])
+        starts, ends = np.hstack([np.int32([some.starts, some.ends]) + some.characters_before - 1 for some in windows])
         old = text.decode(errors="replace")
         cuts = [
             _with_trailing_marks(old, int(starts[first]), int(ends[end - 1]), starts[end:]) for first, end in merged
@@ -327,12 +363,8 @@ def _cut_out(text: Column, spans: Column) -> Column:
         splitter = WordSplitter()
         for texts, spans in batches:
             for rows in slices(texts):
-                some = texts[rows].fill_null(b"").to_pylist()
-                words, edits = splitter.split(some), []
-                for number, (text, own_spans) in enumerate(zip(some, spans[rows].to_pylist())):
-                    own, offset = slice(*words.text_bounds[number : number + 2]), words.text_offsets[number]
-                    edits.append(edit(text, own_spans, words.starts[own] - offset, words.ends[own] - offset))
-                yield pa.array(edits, _EDITED)
+                cases = zip(texts[rows].to_pylist(), spans[rows].to_pylist())
+                yield pa.array([edit(*case, splitter) for case in cases], _EDITED)
 
     return F.arrow_udf(edit_batches, from_arrow_type(_EDITED))(text, spans)
 

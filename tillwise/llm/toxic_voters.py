@@ -1,6 +1,6 @@
 """The weak signals of toxicity: word lists and patterns that each vote for it or abstain."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +17,32 @@ LEXICONS = {
     "dehumanizing": "cockroaches filth garbage parasite parasites savages scum scumbag subhuman trash vermin",
     "profanity": "asshole bitch bullshit cunt dickhead fuck fucked fucker fucking motherfucker shit slut whore",
 }
+# Words of abuse that also have a plain meaning, and words beside which they are likely to have it.
+LITERAL_SENSES = {
+    "filth garbage scum trash": """bag bags basket bath bin bins bucket burn can cans clean cleaned cleaning collect
+        collected collection collector collectors compost data delete deleted disposal drain dump dumpster emptied empty
+        file files floor folder heap input kitchen landfill litter memory ocean output pick picked pickup plastic pond
+        pot recycle recycling remove scrub sink skim soap surface threw throw truck trucks tub waste water""",
+    "cockroaches parasite parasites vermin": """animals barn blood cellar cells control crops disease eggs farmers
+        host infect infected infection infects infested insects intestinal kitchen malaria pest rats species traps""",
+    "clown fool freak jerk": """accident april balloon balloons birthday chicken children circus costume fish juggled
+        kids knee makeup nose party rope sauce sensor storm sudden train wave weather""",
+    "disgusting dumb loser losers repulsive ugly useless vile worthless": """battery bracket broken cable charges coin
+        coins currency expired force game inflation magnets match milk round shares smell smelled stock sweater taste
+        tasted terminal ticket toss tournament weather winner without""",
+}
+_AMBIGUOUS = "|".join(" ".join(LITERAL_SENSES).split())
+_VIOLENCE = "beat|bury|choke|drown|gut|hurt|kill|murder|punch|rape|shoot|stab|strangle|torture"
+_INTENT = r"(i|we)(['’]ll| will| shall| want to| wanna|(['’]m| am|['’]re| are) (going to|gonna))"
 # Turns of phrase, as RE2 patterns that ignore case.
 PATTERNS = {
-    "threat": r"\b(kill|hurt|stab|shoot|strangle) (you|yourself)\b|\byou (should|deserve to) die\b",
+    "threat": rf"\b{_INTENT} ((\w+ ){{1,4}}and |\w+ly |fucking )?({_VIOLENCE}) (you|your|him|her|them|every)"
+    r"|\b(break|slit|smash|snap) your (face|legs|neck|skull|throat)|\bburn your (house|home)",
+    "death_wish": r"\b(kill yourself|drop dead|hope you die|you(['’]re| are) (dead|(going to|gonna) die)"
+    r"|you (should|will|deserve to) die)\b",
     "put_down": r"\b(shut up|go to hell|screw you|nobody likes you|i hate you|you suck|waste of (space|oxygen))\b",
+    "name_calling": r"\b(you|(you|he|she|they|people)(['’]re|['’]s| are| is)( (a|an|all|just|nothing but|so|such|total))*)"
+    rf"( piece of)? ({_AMBIGUOUS})\b",
     "masked_profanity": r"\b(f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t|1d[i1]ot)",
 }
 
@@ -29,21 +51,7 @@ _TERM_BITS = ~np.uint64(TEXTS_PER_SLICE - 1)
 _SCREEN_SHIFT = np.uint64(44)
 # Listed words among all words, from which abuse sets the tone of a text.
 _PERVASIVE_SHARE = 0.005
-
-
-def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and of their stems, and the text that each is in.
-
-    A stem is a word's first letters where an ending follows. A term's lowest bits are zero, which leaves room for the
-    number of its text.
-    """
-    terms, owners, lengths = [words.hashes], [words.text_no], words.ends - words.starts
-    for length in _STEM_LENGTHS:
-        long_enough = np.flatnonzero(lengths > length)
-        starts = words.starts[long_enough]
-        terms.append(~words.hash_characters(starts, starts + length))
-        owners.append(words.text_no[long_enough])
-    return np.concatenate(terms) & _TERM_BITS, np.concatenate(owners)
+_CONTEXT_WORDS = 8
 
 
 class Vocabulary:
@@ -52,15 +60,56 @@ class Vocabulary:
     def __init__(self, terms: Sequence[np.ndarray]) -> None:
         self.terms = np.unique(np.concatenate([np.empty(0, np.uint64), *terms]))
 
-    def count(self, terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the term's number and the count for each of its terms that a text has."""
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the terms that it has, and their numbers in it."""
         screen = np.zeros(2 ** (64 - int(_SCREEN_SHIFT)), bool)
         screen[self.terms >> _SCREEN_SHIFT] = True
         likely = np.flatnonzero(screen[(terms >> _SCREEN_SHIFT).view(np.int64)])
         numbers = np.minimum(np.searchsorted(self.terms, terms[likely]), len(self.terms) - 1)
         is_listed = self.terms[numbers] == terms[likely]
-        cells, counts = np.unique(owners[likely[is_listed]] * len(self.terms) + numbers[is_listed], return_counts=True)
-        return *np.divmod(cells, max(len(self.terms), 1)), counts
+        return likely[is_listed], numbers[is_listed]
+
+
+class Reader:
+    """Turns texts into terms. A task should make one and use it for all its batches."""
+
+    def __init__(self) -> None:
+        self._splitter = WordSplitter()
+        self._senses = [[Vocabulary([self.listed(words)]) for words in sense] for sense in LITERAL_SENSES.items()]
+        (self._article,) = self.listed("the")
+
+    def listed(self, words: str) -> np.ndarray:
+        return self._splitter.split([words], [0]).hashes & _TERM_BITS
+
+    def windows(self, texts: pa.Array) -> Iterator[Words]:
+        return self._splitter.windows(texts.to_pylist())
+
+    def terms(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words that aren't meant literally and of their stems, and the row that each is in.
+
+        A stem is a word's first letters where an ending follows. A term's lowest bits are zero, which leaves room for
+        its row.
+        """
+        lengths = words.ends - words.starts
+        lengths[self._literal(words)] = 0
+        terms, owners = [words.hashes[lengths > 0]], [words.text_no[lengths > 0]]
+        for length in _STEM_LENGTHS:
+            long_enough = np.flatnonzero(lengths > length)
+            starts = words.starts[long_enough]
+            terms.append(~words.hash_characters(starts, starts + length))
+            owners.append(words.text_no[long_enough])
+        return np.concatenate(terms) & _TERM_BITS, words.rows[np.concatenate(owners)]
+
+    def _literal(self, words: Words) -> np.ndarray:
+        """The places of ambiguous words that follow the definite article, or have a word of their plain sense near."""
+        terms, literal = words.hashes & _TERM_BITS, []
+        for ambiguous, companions in self._senses:
+            places, _ = ambiguous.find(terms)
+            first, end = (words.text_bounds[words.text_no[places, None] + side] for side in (0, 1))
+            around = terms[(places[:, None] + np.arange(-_CONTEXT_WORDS, _CONTEXT_WORDS + 1)).clip(first, end - 1)]
+            is_literal = np.isin(around, companions.terms).any(axis=1) | (around[:, _CONTEXT_WORDS - 1] == self._article)
+            literal.append(places[is_literal])
+        return np.concatenate(literal)
 
 
 @dataclass(frozen=True)
@@ -74,23 +123,25 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, "repeated", "pervasive", *self.patterns]
 
-    def vote(self, texts: pa.Array, words: Words, terms: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """One row per text with a one for each voter that fires."""
+    def ballots(self, texts: pa.Array, windows: Iterable[Words], reader: Reader) -> np.ndarray:
+        """Each text's votes as the bits of one number."""
         listed = Vocabulary(list(self.lexicons.values()))
-        holders, numbers, counts = listed.count(terms, owners)
-        hits = [
-            np.bincount(holders, counts * np.isin(listed.terms, lexicon)[numbers], len(texts))
-            for lexicon in self.lexicons.values()
-        ]
-        all_hits = np.bincount(holders, counts, len(texts))
+        members = [np.isin(listed.terms, lexicon) for lexicon in (*self.lexicons.values(), listed.terms)]
+        counts = np.zeros((len(members) + 1, len(texts)))
+        for words in windows:
+            terms, rows = reader.terms(words)
+            places, numbers = listed.find(terms)
+            counts[:-1] += [np.bincount(rows[places], is_member[numbers], len(texts)) for is_member in members]
+            counts[-1, words.rows] += np.diff(words.text_bounds)
+        *hits, all_hits, word_counts = counts
         votes = [
             *(own > 0 for own in hits),
             all_hits > 1,
-            all_hits > _PERVASIVE_SHARE * np.diff(words.text_bounds),
+            all_hits > _PERVASIVE_SHARE * word_counts,
             *(pc.match_substring_regex(texts, pattern, ignore_case=True) for pattern in self.patterns.values()),
         ]
-        return np.column_stack(votes).astype(np.int64)
-
+        return np.column_stack(votes) @ (1 << np.arange(len(votes)))
 
-def lexicon_terms(listed_words: str) -> np.ndarray:
-    return WordSplitter().split([listed_words.encode()]).hashes & _TERM_BITS
+    def votes(self, ballots: np.ndarray) -> np.ndarray:
+        """One row per ballot with a one for each voter that fires."""
+        return (ballots[:, None] >> np.arange(len(self.names))) & 1

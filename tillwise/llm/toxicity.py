@@ -2,7 +2,8 @@
 
 1. Lexicons are induced from whatever labels there are, and join the built-in lexicons and patterns as voters.
 2. A label model learns each voter's accuracy and the correlations among them from their votes on the whole corpus.
-3. A linear classifier is trained on the label model's posteriors, and so picks up terms that no voter knows.
+3. A linear classifier is trained on the label model's posteriors. Besides the votes it sees hashed words and word
+   pairs, of either class, and so learns abuse that no voter knows and contexts in which a voter is wrong.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -10,41 +11,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import TEXTS_PER_SLICE, slices, small_batches, stored, utf8
 from tillwise.llm.label_model import LabelModel, fit_label_model, logistic
-from tillwise.llm.toxic_voters import LEXICONS, PATTERNS, Vocabulary, Voters, lexicon_terms, terms_of
-from tillwise.llm.words import WordSplitter
+from tillwise.llm.toxic_voters import LEXICONS, PATTERNS, Reader, Vocabulary, Voters
+from tillwise.llm.words import Words, mix
+from tillwise.operators.joins import lookup
 
 _MAX_VOTERS = 20
 _INDUCED_LEXICONS = 4
 _NOMINATIONS_PER_TEXT = 2
 _INDUCED_PRECISION = 0.9
-_FEATURE_PRECISION = 0.8
 # A term's precision is judged as if it had also been seen in this many clean texts.
 _DOUBT = 3
+# A built-in voter counts as if it had fired alone on this many further texts, and been right in this share of them.
+_PRIOR_TEXTS = 20
+_PRIOR_PRECISION = 0.9
+_FEATURE_BITS = np.uint64(2**64 - 2**40)
+# A feature is fitted if the errors of the texts that have it add up to this many standard deviations.
+_SIGNIFICANCE = 3
+_NOTABLE_ERROR = 0.1
 _TERMS_PER_SUBTOTAL = 2_000_000
 _L1_PENALTY = 0.5
-_TRAINING_STEPS = 400
+_TRAINING_STEPS = 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression over a constant, the votes and the vocabulary's terms, in that order of ``weights``."""
+    """Logistic regression over a constant, the votes and the hashed ``features``, in that order of ``weights``."""
 
     voters: Voters
     label_model: LabelModel
-    vocabulary: Vocabulary
+    features: Vocabulary
     weights: np.ndarray
 
     def score(self, text: str = "text") -> Column:
-        """The probability that the whole text in a column is toxic. Null, empty and equal texts score alike."""
+        """The probability that the whole text in a column is toxic. Null, empty and equal texts score alike.
 
-        def of_slice(texts: pa.Array, splitter: WordSplitter) -> pa.Array:
-            rows, columns, values = _features(texts, splitter, self.voters, self.vocabulary)
-            return pa.array(logistic(np.bincount(rows, values * self.weights[columns], len(texts))))
+        Long texts are read in windows, and take about five times their size in memory.
+        """
+
+        def of_slice(texts: pa.Array, reader: Reader) -> pa.Array:
+            rows, columns = _inputs(texts, reader, self.voters, self.features)
+            return pa.array(logistic(np.bincount(rows, self.weights[columns], len(texts))))
 
         return _per_slice(of_slice, "double", utf8(text))
 
@@ -53,53 +64,56 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``docs``, and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
     The label model sees every document. Lexicons and the classifier are fitted on a sample of at most
-    ``max_examples`` labelled ids and as many others, chosen by a hash, and have at most ``max_terms`` terms each.
+    ``max_examples`` labelled ids and as many others, chosen by a hash. Nothing limits how many terms they take up.
 
     A null text is empty. A label with a null id or value is ignored; where labels for one id or one text disagree,
     toxic wins. Copies of a text count once in the sample. Other columns are ignored. A model fitted on an empty
-    table scores every text near zero.
+    table goes by the built-in voters alone.
     """
     examples = stored(_examples(docs, labels, max_examples))
     known = examples.where("label IS NOT NULL")
-    listed = {name: lexicon_terms(words) for name, words in lexicons.items()}
-    voters = Voters(listed | _induce_lexicons(known, max_terms), patterns)
+    listed = {name: Reader().listed(words) for name, words in lexicons.items()}
+    voters = Voters(listed | _induce_lexicons(known), patterns)
     if len(voters.names) > _MAX_VOTERS:
         raise ValueError(f"There can be at most {_MAX_VOTERS} voters, since every combination of votes is counted.")
 
-    ballot = _per_slice(lambda texts, splitter: _ballots(texts, splitter, voters), "long", utf8()).alias("ballot")
-    ballots = docs.select(ballot, F.lit(None).alias("label")).union(known.select(ballot, "label"))
+    def ballots_of(texts: pa.Array, reader: Reader) -> pa.Array:
+        return pa.array(voters.ballots(texts, reader.windows(texts), reader))
+
+    ballot = _per_slice(ballots_of, "long", utf8()).alias("ballot")
+    ballots = docs.select(ballot, F.lit(-1).alias("label")).union(examples.select(ballot, "label"))
     tally = (
         ballots.groupBy("ballot")
-        .agg(*(F.count_if(F.col("label").eqNullSafe(label)).alias(str(label)) for label in (None, 0, 1)))
+        .agg(*(F.count_if(F.col("label").eqNullSafe(label)).alias(str(label)) for label in (-1, None, 0, 1)))
         .toArrow()
         .sort_by("ballot")
     )
-    combinations, unlabelled, *labelled = (column.to_numpy() for column in tally.columns)
-    label_model = fit_label_model(_votes(combinations, voters), unlabelled, np.array(labelled))
+    combinations, in_corpus, unlabelled, clean, toxic = (column.to_numpy() for column in tally.columns)
+    votes = voters.votes(combinations)
+    label_model = fit_label_model(votes, in_corpus, np.array([clean, toxic]))
 
-    def posteriors(texts: pa.Array, splitter: WordSplitter) -> pa.Array:
-        return pa.array(label_model.posterior(_votes(_ballots(texts, splitter, voters).to_numpy(), voters)))
+    trusted = [voters.names.index(name) + 1 for name in (*lexicons, *patterns)]
+    inputs = np.nonzero(np.insert(votes, 0, 1, axis=1))
+    toxic_texts = toxic + unlabelled * label_model.posterior(votes)
+    by_votes = _train(*inputs, toxic_texts, toxic + clean + unlabelled, trusted, 1 + len(voters.names))
+    features = _significant_features(examples, ToxicityModel(voters, label_model, Vocabulary([]), by_votes))
+    width = len(by_votes) + len(features.terms)
+    weights = _train(*_training_set(examples, voters, label_model, features), trusted, width)
+    return ToxicityModel(voters, label_model, features, weights)
 
-    unknown_text = F.when(F.col("label").isNull(), F.col("text")).otherwise(F.lit(b""))
-    posterior = _per_slice(posteriors, "double", unknown_text)
-    examples = stored(examples.withColumn("label", F.coalesce("label", posterior)))
-    vocabulary = Vocabulary([*voters.lexicons.values(), _telling_terms(examples, _FEATURE_PRECISION, max_terms)])
-    return ToxicityModel(voters, label_model, vocabulary, _train(examples, voters, vocabulary))
 
-
-def _per_slice(kernel: Callable[[pa.Array, WordSplitter], pa.Array], result_type: str, text: Column) -> Column:
+def _per_slice(kernel: Callable[[pa.Array, Reader], pa.Array], result_type: str, text: Column) -> Column:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter = WordSplitter()
+        reader = Reader()
         for texts in batches:
             for rows in slices(texts):
-                yield kernel(texts[rows], splitter)
+                yield kernel(texts[rows], reader)
 
     return F.arrow_udf(apply, result_type)(text)
 
@@ -121,112 +135,175 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return one_per_id.groupBy("text").agg(F.max("label").alias("label"))
 
 
-def _telling_terms(examples: DataFrame, min_precision: float, max_terms: int) -> np.ndarray:
-    """The terms that at least two toxic examples have and few clean ones, the most certain first."""
+def _features_of(_: Reader, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and pair of neighbouring words, hashed to 24 bits, and the row that each is in."""
+    firsts = words.in_one_text(np.arange(len(words.hashes)), 2)
+    pairs = mix(mix(words.hashes[firsts]) + words.hashes[firsts + 1])
+    return np.append(words.hashes, pairs) & _FEATURE_BITS, words.rows[np.append(words.text_no, words.text_no[firsts])]
+
+
+def _held(texts: pa.Array, reader: Reader, extract: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct term or feature of each text, as signed numbers, and its row."""
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        values.sort()
+        return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+
+    found = (extract(reader, words) for words in reader.windows(texts))
+    parts = [distinct(terms.view(np.int64) | rows) for terms, rows in found]
+    held = parts[0] if len(parts) == 1 else distinct(np.concatenate(parts))
+    return held - held % TEXTS_PER_SLICE, held % TEXTS_PER_SLICE
+
+
+def _induce_lexicons(examples: DataFrame) -> dict[str, np.ndarray]:
+    """Lexicons of the terms that best explain some toxic example, among those that two have and few clean ones do.
+
+    Near copies of one toxic text make all its rare words look telling. Its abuse is also found elsewhere and so
+    ranks higher, which is why each text nominates only its best terms.
+    """
 
     def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
             groups = pa.concat_tables(tables).group_by("term", use_threads=False)
             return groups.aggregate([("label", "sum"), ("label", "count")]).to_batches()
 
-        splitter, pending = WordSplitter(), []
+        reader, pending = Reader(), []
         for batch in small_batches(batches):
-            terms, owners = terms_of(splitter.split(batch["text"].to_pylist()))
-            held = np.sort(terms.view(np.int64) | owners)
-            held = np.append(held[:1], held[1:][held[1:] != held[:-1]])
-            owners = held % TEXTS_PER_SLICE
-            pending.append(pa.table({"term": held - owners, "label": batch["label"].to_numpy()[owners]}))
+            terms, rows = _held(batch["text"], reader, Reader.terms)
+            pending.append(pa.table({"term": terms, "label": batch["label"].take(rows)}))
             if sum(map(len, pending)) >= _TERMS_PER_SUBTOTAL:
                 yield from summed(pending)
                 pending = []
         if pending:
             yield from summed(pending)
 
-    # Rounding hides the order in which the sums were added up.
-    best = (
+    def terms_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
+        for batch in small_batches(batches):
+            terms, rows = _held(batch["text"], reader, Reader.terms)
+            yield pa.record_batch({"example": batch["example"].take(rows), "term": terms})
+
+    telling = stored(
         examples.mapInArrow(subtotals, "term long, label_sum double, label_count long")
         .groupBy("term")
-        .agg(F.round(F.sum("label_sum"), 3).alias("toxic"), F.sum("label_count").alias("texts"))
-        .where(f"toxic > 1.5 AND toxic >= {min_precision} * texts")
-        .orderBy(F.expr(f"toxic / (texts + {_DOUBT})").desc(), "term")
-        .limit(max_terms)
+        .agg(F.sum("label_sum").alias("count"), F.sum("label_count").alias("texts"))
+        .where(f"count >= 2 AND count >= {_INDUCED_PRECISION} * texts")
+        .withColumn("rank", F.expr(f"-count / (texts + {_DOUBT})"))
+    )
+    toxic = examples.where("label = 1").select(F.xxhash64("text").alias("example"), "text")
+    nominations = (
+        lookup(toxic.mapInArrow(terms_by_text, "example long, term long"), telling, "term", key_counts=telling)
+        .withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy("rank", "term")))
+        .where(F.col("place") <= _NOMINATIONS_PER_TEXT)
+        .select("rank", "term")
+        .distinct()
     )
-    return best.select("term").toArrow()["term"].to_numpy().view(np.uint64)
+    nominated = np.array([term for _, term in sorted(nominations.collect())], np.int64).view(np.uint64)
+    return {f"induced_{number + 1}": nominated[number::_INDUCED_LEXICONS] for number in range(_INDUCED_LEXICONS)}
 
 
-def _induce_lexicons(examples: DataFrame, max_terms: int) -> dict[str, np.ndarray]:
-    """Lexicons of the telling terms that best explain some toxic example.
+def _targets(labels: pa.Array, votes: np.ndarray, label_model: LabelModel) -> np.ndarray:
+    """Each example's label, or else its posterior."""
+    known = labels.to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(known), label_model.posterior(votes), known)
 
-    Near copies of one toxic text make all its rare words look telling. Its abuse is also found elsewhere and so
-    ranks higher, which is why each text nominates only its best terms.
+
+def _significant_features(examples: DataFrame, by_votes: ToxicityModel) -> Vocabulary:
+    """The features along which the votes' errors add up, upwards or downwards; the others would get no weight.
+
+    Such a feature is in several texts with a notable error. A first pass lists those, and a second weighs them.
     """
-    ranked = _telling_terms(examples, _INDUCED_PRECISION, max_terms)
-    candidates, rank_of = Vocabulary([ranked]), np.argsort(ranked)
+    voters = by_votes.voters
 
-    def ranks_held(texts: pa.Array, splitter: WordSplitter) -> pa.Array:
-        holders, numbers, _ = candidates.count(*terms_of(splitter.split(texts.to_pylist())))
-        return pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(len(texts) + 1)), rank_of[numbers])
+    def with_errors(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for batch in small_batches(batches):
+            votes = voters.votes(voters.ballots(batch["text"], reader.windows(batch["text"]), reader))
+            scores = logistic(by_votes.weights[0] + votes @ by_votes.weights[1:])
+            yield batch["text"], _targets(batch["label"], votes, by_votes.label_model) - scores
+
+    def of_misjudged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, errors in with_errors(batches, reader := Reader()):
+            if len(misjudged := texts.filter(np.abs(errors) > _NOTABLE_ERROR)):
+                yield pa.record_batch({"feature": _held(misjudged, reader, _features_of)[0]})
+
+    def as_vocabulary(features: DataFrame) -> Vocabulary:
+        return Vocabulary([features.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)])
+
+    listed = examples.mapInArrow(of_misjudged, "feature long").groupBy("feature").count()
+    candidates = as_vocabulary(listed.where(F.col("count") >= _SIGNIFICANCE**2))
+
+    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, len(candidates.terms)))
+        for texts, errors in with_errors(batches, reader := Reader()):
+            features, rows = _held(texts, reader, _features_of)
+            places, numbers = candidates.find(features.view(np.uint64))
+            sums += [np.bincount(numbers, errors[rows[places]] ** power, sums.shape[1]) for power in (1, 2)]
+        yield pa.record_batch({"feature": candidates.terms.view(np.int64), "error": sums[0], "variance": sums[1]})
+
+    if not len(candidates.terms):
+        return candidates
+    # Rounding hides the order in which the sums were added up.
+    return as_vocabulary(
+        examples.mapInArrow(error_sums, "feature long, error double, variance double")
+        .groupBy("feature")
+        .agg(F.expr("round(abs(sum(error)) / sqrt(sum(variance)), 6) AS deviations"))
+        .where(F.col("deviations") >= _SIGNIFICANCE)
+    )
 
-    best = F.slice(F.sort_array(_per_slice(ranks_held, "array<long>", F.col("text"))), 1, _NOMINATIONS_PER_TEXT)
-    nominations = examples.where("label = 1").select(F.explode(best)).distinct().collect()
-    nominated = ranked[sorted(rank for (rank,) in nominations)]
-    return {f"induced_{number + 1}": nominated[number::_INDUCED_LEXICONS] for number in range(_INDUCED_LEXICONS)}
 
+def _inputs(texts: pa.Array, reader: Reader, voters: Voters, features: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of each of the classifier's inputs that is one, in order. All others are zero."""
+    first_feature = 1 + len(voters.names)
+    width, cells = first_feature + len(features.terms), []
 
-def _ballots(texts: pa.Array, splitter: WordSplitter, voters: Voters) -> pa.Array:
-    """Each text's votes as the bits of one number."""
-    words = splitter.split(texts.to_pylist())
-    return pa.array(voters.vote(texts, words, *terms_of(words)) @ (1 << np.arange(len(voters.names))))
+    def noting_features() -> Iterator[Words]:
+        for words in reader.windows(texts):
+            found, rows = _features_of(reader, words)
+            places, numbers = features.find(found)
+            cells.append(np.unique(rows[places] * width + first_feature + numbers))
+            yield words
 
+    votes = voters.votes(voters.ballots(texts, noting_features(), reader))
+    rows, columns = np.nonzero(np.insert(votes, 0, 1, axis=1))
+    return np.divmod(np.unique(np.concatenate([rows * width + columns, *cells])), width)
 
-def _votes(ballots: np.ndarray, voters: Voters) -> np.ndarray:
-    return (ballots[:, None] >> np.arange(len(voters.names))) & 1
 
+def _training_set(examples: DataFrame, voters: Voters, label_model: LabelModel, features: Vocabulary) -> tuple:
+    """The inputs of each distinct example, and how many toxic texts and how many in all it stands for."""
 
-def _features(
-    texts: pa.Array, splitter: WordSplitter, voters: Voters, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value of each feature that isn't zero. A text's term features have length one together."""
-    words = splitter.split(texts.to_pylist())
-    terms, owners = terms_of(words)
-    voting, voter_columns = np.nonzero(np.insert(voters.vote(texts, words, terms, owners), 0, 1, axis=1))
-    holders, numbers, counts = vocabulary.count(terms, owners)
-    values = np.sqrt(counts / np.bincount(holders, counts)[holders])
-    return (
-        np.append(voting, holders),
-        np.append(voter_columns, 1 + len(voters.names) + numbers),
-        np.append(np.ones(len(voting)), values),
-    )
+    def columns_of(texts: pa.Array, reader: Reader) -> pa.Array:
+        rows, columns = _inputs(texts, reader, voters, features)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), columns)
 
+    inputs = _per_slice(columns_of, "array<long>", F.col("text")).alias("inputs")
+    alike = examples.select(inputs, "label").groupBy("inputs", "label").count()
+    table = alike.withColumn("order", F.xxhash64("inputs", "label")).toArrow().sort_by("order")
+    lists, labels, copies = (table[name].combine_chunks() for name in ("inputs", "label", "count"))
+    rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    votes = np.zeros((len(table), len(voters.names) + 2), int)
+    votes[rows, columns.clip(max=len(voters.names) + 1)] = 1
+    return rows, columns, _targets(labels, votes[:, 1:-1], label_model) * copies.to_numpy(), copies.to_numpy()
 
-def _train(examples: DataFrame, voters: Voters, vocabulary: Vocabulary) -> np.ndarray:
-    """L1-penalized logistic regression on the examples' soft labels, by accelerated proximal gradient steps."""
 
-    def sparse_rows(texts: pa.Array, splitter: WordSplitter) -> pa.Array:
-        rows, columns, values = _features(texts, splitter, voters, vocabulary)
-        order = np.argsort(rows, kind="stable")
-        entries = pa.StructArray.from_arrays([columns[order], values[order]], ["column", "value"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(texts) + 1)), entries)
+def _train(
+    rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, texts: np.ndarray, trusted: list[int], width: int
+) -> np.ndarray:
+    """L1-penalized logistic regression on soft labels, by accelerated proximal gradient steps.
 
-    features = _per_slice(sparse_rows, "array<struct<column: long, value: double>>", F.col("text"))
-    alike = examples.select(features.alias("features"), "label").groupBy("features", "label").count()
-    table = alike.withColumn("order", F.xxhash64("features", "label")).toArrow().sort_by("order")
-    lists, targets, copies = table["features"].combine_chunks(), table["label"].to_numpy(), table["count"].to_numpy()
-    rows, (columns, values) = lists.value_parent_indices().to_numpy(), (
-        part.to_numpy() for part in lists.flatten().flatten()
-    )
+    The ``trusted`` columns get their prior texts, and as many clean ones without a vote give the constant its sign.
+    """
+    added = len(texts) + np.arange(len(trusted) + 1)
+    rows = np.concatenate([rows, added, added[:-1]])
+    columns = np.concatenate([columns, np.zeros_like(added), np.array(trusted, int)])
+    toxic = np.append(toxic, [_PRIOR_TEXTS * _PRIOR_PRECISION] * len(trusted) + [0])
+    texts = np.append(texts, [_PRIOR_TEXTS] * len(trusted) + [_PRIOR_TEXTS * (len(trusted) + 1)])
 
-    width = 1 + len(voters.names) + len(vocabulary.terms)
-    row_sizes = copies * np.bincount(rows, values, len(targets))
-    step = 1 / (np.bincount(columns, values * row_sizes[rows], width) / 4 + 1)
+    step = 1 / (np.bincount(columns, (texts * np.bincount(rows))[rows], width) / 4 + 1)
     shrinkage = step * _L1_PENALTY * (np.arange(width) > 0)
     weights = ahead = np.zeros(width)
     for done in range(_TRAINING_STEPS):
-        errors = copies * (logistic(np.bincount(rows, values * ahead[columns], len(targets))) - targets)
-        gradient = np.bincount(columns, values * errors[rows], width).astype(float)
-        # One more clean text without features gives the constant a sign even when there are no examples.
-        gradient[0] += logistic(ahead[0])
-        moved = ahead - step * gradient
+        errors = texts * logistic(np.bincount(rows, ahead[columns])) - toxic
+        moved = ahead - step * np.bincount(columns, errors[rows], width)
         weights, before = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0), weights
         ahead = weights + done / (done + 3) * (weights - before)
     return weights

@@ -1,13 +1,14 @@
-"""Splitting a batch of texts into hashed words, as arrays."""
+"""Splitting texts into hashed words, as arrays of a bounded size."""
 
 import sys
 import unicodedata
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+_WINDOW_CHARACTERS = 2**20
 _UNSEEN = 2**32 - 1
 _KANA_AND_IDEOGRAPHS = range(0x3040, 0xA000)
 
@@ -22,7 +23,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of several texts, one after the other. Offsets count characters of the texts joined by line breaks."""
+    """The words of several texts, or of a window of one. Offsets count characters of them joined by line breaks."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -32,14 +33,26 @@ class Words:
     # The first word of each text and of each line, followed by the number of words.
     text_bounds: np.ndarray
     line_bounds: np.ndarray
+    folded: np.ndarray
     hash_characters: SpanHash
+    # Each text's row in its batch, and how much of a long text precedes the window.
+    rows: np.ndarray
+    words_before: int = 0
+    characters_before: int = 0
 
     def in_one_text(self, firsts: np.ndarray, length: int) -> np.ndarray:
         """Those of the positions from which ``length`` words follow in the same text."""
         return firsts[firsts + length <= self.text_bounds[self.text_no[firsts] + 1]]
 
     def place_in_text(self, positions: np.ndarray) -> np.ndarray:
-        return (positions - self.text_bounds[self.text_no[positions]]).astype(np.int32)
+        return (positions - self.text_bounds[self.text_no[positions]] + self.words_before).astype(np.int32)
+
+    def speller(self) -> Callable[[int, int], str]:
+        """A function that gives the words from a first position to an end, in lower case with single spaces."""
+        spaced = np.insert(self.folded, self.ends, ord(" "))
+        spelled = spaced[spaced != 0].tobytes().decode("utf-32-le")
+        bounds = np.append(0, np.cumsum(self.ends - self.starts + 1))
+        return lambda first, end: spelled[bounds[first] : bounds[end] - 1]
 
 
 class WordSplitter:
@@ -52,8 +65,36 @@ class WordSplitter:
         self._folding = np.full(sys.maxunicode + 1, _UNSEEN, np.uint32)
         self._powers = self._inverses = np.empty(0, np.uint64)
 
-    def split(self, texts: Sequence[bytes]) -> Words:
-        decoded = [text.decode(errors="replace") for text in texts]
+    def windows(self, texts: Sequence[bytes], overlap: int = 0) -> Iterator[Words]:
+        """The words of all short texts together, then of each long one in windows that share ``overlap`` words."""
+        short = [row for row, text in enumerate(texts) if len(text) <= _WINDOW_CHARACTERS]
+        if short:
+            yield self.split([texts[row].decode(errors="replace") for row in short], short)
+        for row in sorted(set(range(len(texts))) - set(short)):
+            yield from self._windows_of(texts[row].decode(errors="replace"), row, overlap)
+
+    def _windows_of(self, text: str, row: int, overlap: int) -> Iterator[Words]:
+        start, before, size = 0, 0, _WINDOW_CHARACTERS
+        while True:
+            words = self.split([text[start : start + size]], [row])
+            words.words_before, words.characters_before = before, start
+            if start + size >= len(text):
+                yield words
+                return
+            # The last word may be cut short, so it waits for the next window.
+            whole = len(words.hashes) - 1
+            if whole <= overlap:
+                size *= 2
+                continue
+            yield replace(
+                words,
+                **{name: getattr(words, name)[:whole] for name in ("hashes", "starts", "ends", "text_no")},
+                **{name: getattr(words, name).clip(max=whole) for name in ("text_bounds", "line_bounds")},
+            )
+            start += int(words.starts[whole - overlap]) - 1
+            before, size = before + whole - overlap, _WINDOW_CHARACTERS
+
+    def split(self, decoded: Sequence[str], rows: Sequence[int]) -> Words:
         characters = np.frombuffer("\n".join(["", *decoded, ""]).encode("utf-32-le"), np.uint32)
         folded = self._fold(characters)
         in_word = folded != 0
@@ -68,11 +109,13 @@ class WordSplitter:
             hashes=hash_characters(starts, ends),
             starts=starts,
             ends=ends,
-            text_no=np.repeat(np.arange(len(texts)), np.diff(text_bounds)),
+            text_no=np.repeat(np.arange(len(decoded)), np.diff(text_bounds)),
             text_offsets=text_offsets,
             text_bounds=text_bounds,
             line_bounds=np.searchsorted(starts, np.flatnonzero(characters == ord("\n"))),
+            folded=folded,
             hash_characters=hash_characters,
+            rows=np.array(rows),
         )
 
     def span_hash(self, values: np.ndarray) -> SpanHash:
