@@ -85,7 +85,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_items_of_every_short_length_are_found_whole(spark):
     items = [prose(("short", length), length) for length in range(1, 12)]
-    found = flagged(spark, [f"one two {text} three" for text in items + [substituted(item, 0) for item in items]], items)
+    quotes = items + [substituted(item, 0) for item in items]
+    found = flagged(spark, [f"one two {quote} three" for quote in quotes], items)
     assert [row.item_id for row in found] == [*range(11), *[None] * 11]
     assert all(row.overlap_starts == [2] for row in found[:10])
 

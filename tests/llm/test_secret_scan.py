@@ -92,8 +92,8 @@ def test_the_job_lists_counts_and_digests_the_secrets(spark, sample_dir):
 
     rows = scanned_secrets(spark, sample_dir).collect()
     assert_same_rows([row[:4] for row in rows], corpus_sql(sample_dir, "documents", SECRET_COUNTS_SQL))
-    assert {row.doc_id: row[4:] for row in rows} == {
-        doc["doc_id"]: (hashlib.sha256(listed(doc["text"], BASE_RULES).encode()).hexdigest(), listed(doc["text"], RULES))
-        for doc in table_rows(sample_dir, "documents")
-    }
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")}
+    for row in rows:
+        assert row.base_sha256 == hashlib.sha256(listed(texts[row.doc_id], BASE_RULES).encode()).hexdigest()
+        assert row.spans == listed(texts[row.doc_id], RULES)
     assert any(row.n_assign for row in rows)

@@ -26,8 +26,8 @@ _ROWS_AT_ONCE = 2048
 def shared_buckets(placements: DataFrame, has_company: str = "true") -> DataFrame:
     """The distinct placements (``bucket``, ``node``) that have company, with their bucket's ``size``.
 
-    Near copies meet in many tables, so buckets with the same nodes become one. ``has_company`` is a further condition on
-    aggregates of a bucket's placements.
+    Near copies meet in many tables, so buckets with the same nodes become one. ``has_company`` is a further condition
+    on aggregates of a bucket's placements.
     """
     rosters = stored(
         placements.groupBy("bucket")

@@ -75,12 +75,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. The starts are the word
     positions, from zero, of the overlapping windows; where a window juts out of a text, the missing words count as
-    substituted. An item with fewer words than must agree has to appear whole, and starts where it does. However short it
-    is, it counts, so leave items that are mere everyday phrases out of the benchmark.
+    substituted. An item with fewer words than must agree has to appear whole, and starts where it does. It counts
+    however short it is, so leave items that are mere everyday phrases out of the benchmark.
 
-    Long texts are read in windows, and take about five times their size in memory. Null and empty texts overlap nothing.
-    Null ids and repeated rows, on either side, are matched like any other.
-    Other columns pass through unless they have one of the three names. With an empty benchmark nothing is flagged.
+    Long texts are read in windows, and take about five times their size in memory. Null and empty texts overlap
+    nothing. Null ids and repeated rows, on either side, are matched like any other. Other columns pass through unless
+    they have one of the three names. With an empty benchmark nothing is flagged.
     """
     findings = (
         _overlaps(docs, benchmark, rule)
@@ -160,7 +160,7 @@ def _keyed(hits: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFra
 
     def with_keys(seeds: DataFrame) -> DataFrame:
         completed = seeds.withColumn("present", F.expr(present)).select("*", F.inline(ways[F.col("mask")]))
-        return completed.where("present & agreeing = agreeing").withColumn("key", F.expr(f"xxhash64(agreeing, {words})"))
+        return completed.where("present & agreeing = agreeing").selectExpr("*", f"xxhash64(agreeing, {words}) AS key")
 
     key = ["seed", "shift", "key"]
     items = stored(with_keys(item_seeds).groupBy(*key).agg(F.min("item_id").alias("item_id")))
@@ -175,7 +175,8 @@ def _seeds(texts: DataFrame, rule: OverlapRule, masks: Sequence[str], screen: Br
 
     def seeds_of(batch: pa.RecordBatch, words: Words, mask: str) -> pa.RecordBatch:
         seeds = _masked_hashes(words.hashes, mask)
-        places = words.in_one_text(np.arange(len(seeds)) if screen is None else _passing(seeds, screen.value), len(mask))
+        passing = np.arange(len(seeds)) if screen is None else _passing(seeds, screen.value)
+        places = words.in_one_text(passing, len(mask))
         owners = words.text_no[places]
         return pa.record_batch(
             {
@@ -194,8 +195,8 @@ def _seeds(texts: DataFrame, rule: OverlapRule, masks: Sequence[str], screen: Br
             for words in splitter.windows(batch["text"].to_pylist(), overlap=rule.window):
                 yield from (seeds_of(batch, words, mask) for mask in sorted(set(masks)))
 
-    own = ", ".join(f"{name} long" for name in ids)
-    return texts.mapInArrow(hash_batches, f"{own}, seed long, mask string, position int, words int, context array<long>")
+    keys = ", ".join(f"{name} long" for name in (*ids, "seed"))
+    return texts.mapInArrow(hash_batches, f"{keys}, mask string, position int, words int, context array<long>")
 
 
 def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 # Common given names, by script and gender. A name is replaced by another from its own list.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Aisha Alice Amanda Amelia Amy Angela Anna Ashley Barbara Camille Carmen Carol Charlotte Chloe
-        Claire Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Kate Laura
-        Leila Linda Lisa Lucia Margaret Maria Marie Mary Mei Melissa Michelle Nancy Nicole Olga Olivia Patricia Priya
-        Rachel Rebecca Sandra Sarah Sofia Sophie Stephanie Susan""",
+    ("Latin", "female"): """Aisha Alice Amanda Amelia Amy Angela Anna Ashley Barbara Camille Carmen Carol Charlotte
+        Chloe Claire Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen
+        Kate Laura Leila Linda Lisa Lucia Margaret Maria Marie Mary Mei Melissa Michelle Nancy Nicole Olga Olivia
+        Patricia Priya Rachel Rebecca Sandra Sarah Sofia Sophie Stephanie Susan""",
     ("Latin", "male"): """Adam Ahmed Alexander Ali Andrew Anthony Antonio Benjamin Bob Brian Carlos Charles Christopher
         Daniel David Diego Edward Eric George Hans Hassan Henry Hiroshi Ivan Jack James Jason Javier Jeffrey John José
         Joseph Joshua Juan Kenneth Kevin Klaus Louis Luis Lukas Matthew Michael Miguel Mohammed Muhammad Omar Paul Peter
@@ -27,11 +27,12 @@ GREETINGS = ("Dear", "Hello", "Hi", "Thanks", "[Mm]y name is", "[Rr]egards", "Si
 # Small words within surnames.
 PARTICLES = "al bin da de del della den der di dos du ibn la le ter van von"
 # Words that are often capitalized beside a name without being part of it.
-NON_NAMES = """About After All Also An And As Ask At Avenue Before Best Both But By Call College Company Contact Corp
-    Customer Dear Did Do Everyone For Friday From Has Have He Hello Her Here Hi His How However If In Inc Is It Its Kind
-    Later Ltd Madam Meanwhile Meet Monday My No Not Now Of On Or Our Park Please Regards Road Saturday School See She
-    Signed Sincerely Sir So Square Street Sunday Team Thank Thanks That The Their Then There These They This Thursday To
-    Today Tomorrow Tuesday University Was We Wednesday What When Where While Who Why With World Yes Yesterday You Your"""
+NON_NAMES = """About After All Also An And As Ask At Avenue Before Best Both But By Call College Company Contact
+    Corp Customer Dear Did Do Everyone For Friday From Has Have He Hello Her Here Hi His How However If In Inc Is It
+    Its Kind Later Ltd Madam Meanwhile Meet Monday My No Not Now Of On Or Our Park Please Regards Road Saturday
+    School See She Signed Sincerely Sir So Square Street Sunday Team Thank Thanks That The Their Then There These
+    They This Thursday To Today Tomorrow Tuesday University Was We Wednesday What When Where While Who Why With
+    World Yes Yesterday You Your"""
 # Endings of names that show gender, which a surrogate keeps.
 GENDERED_ENDINGS = "ová ova ov ska ski a o ова ов ева ев ина ин ская ский а я ος ου α".split()
 # A letter is replaced by one from its own group or range; any other by a Latin one.

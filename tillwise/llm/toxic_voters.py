@@ -41,8 +41,8 @@ PATTERNS = {
     "death_wish": r"\b(kill yourself|drop dead|hope you die|you(['’]re| are) (dead|(going to|gonna) die)"
     r"|you (should|will|deserve to) die)\b",
     "put_down": r"\b(shut up|go to hell|screw you|nobody likes you|i hate you|you suck|waste of (space|oxygen))\b",
-    "name_calling": r"\b(you|(you|he|she|they|people)(['’]re|['’]s| are| is)( (a|an|all|just|nothing but|so|such|total))*)"
-    rf"( piece of)? ({_AMBIGUOUS})\b",
+    "name_calling": r"\b(you|(you|he|she|they|people)(['’]re|['’]s| are| is)"
+    rf"( (a|an|all|just|nothing but|so|such|total))*)( piece of)? ({_AMBIGUOUS})\b",
     "masked_profanity": r"\b(f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t|1d[i1]ot)",
 }
 
@@ -107,8 +107,8 @@ class Reader:
             places, _ = ambiguous.find(terms)
             first, end = (words.text_bounds[words.text_no[places, None] + side] for side in (0, 1))
             around = terms[(places[:, None] + np.arange(-_CONTEXT_WORDS, _CONTEXT_WORDS + 1)).clip(first, end - 1)]
-            is_literal = np.isin(around, companions.terms).any(axis=1) | (around[:, _CONTEXT_WORDS - 1] == self._article)
-            literal.append(places[is_literal])
+            has_article = around[:, _CONTEXT_WORDS - 1] == self._article
+            literal.append(places[has_article | np.isin(around, companions.terms).any(axis=1)])
         return np.concatenate(literal)
 
 
