@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from decimal import Decimal
 
 from tests.support import delivery, line, redemption
 
@@ -79,6 +80,10 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         + [(5, 1, True), (5, 2, False), (5, 3, False)],
         "winback_pairs": _winback_pairs(rng),
         "followup_purchases": lines[::2],
+        "product_cost": [
+            (rng.randint(1, 55), rng.randrange(-30, 400, 20), rng.choice([Decimal(rng.randrange(10**7)) / 10**6, None]))
+            for _ in range(400)
+        ],
     }
 
 

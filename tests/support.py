@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.statements import statement
-from tillwise.sources.schemas import INPUTS, MONEY
+from tillwise.sources.schemas import INPUTS, MONEY, UNIT_COST
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     MONEY: pa.decimal128(18, 2),
+    UNIT_COST: pa.decimal128(18, 6),
 }
 
 

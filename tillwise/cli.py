@@ -16,6 +16,8 @@ from tillwise.sources.storage import own_scratch
 _OPTION_TYPES = {
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
+    float | None: {"type": float},
     Sequence[int]: {"type": int, "nargs": "+"},
     datetime | None: {"type": datetime.fromisoformat},
 }

@@ -9,15 +9,18 @@ from tillwise.operators import (
     campaign_rivalry,
     campaigns,
     incrementality,
+    margins,
 )
 from tillwise.operators.campaigns import COHORT_COLUMNS, WINDOW_COLUMNS, CampaignStudy
 from tillwise.operators.coupons import coupon_history, household_scores
 from tillwise.operators.incrementality import MIN_EXPOSED_HOUSEHOLDS, response_cells
 from tillwise.operators.segmentation import score_households, segment_households
+from tillwise.sources.builds import new_build
 from tillwise.sources.extracts import PROMOTION_ROI, TARGETING_RECOMMENDATION, publish_extract
 from tillwise.sources.inputs import (
     CAMPAIGN_REDEEMERS,
     COMMODITIES,
+    COUPON_CODES,
     DAILY_SALES,
     DEPARTMENTS,
     DISCOUNTS,
@@ -26,7 +29,7 @@ from tillwise.sources.inputs import (
     Source,
     read_inputs,
 )
-from tillwise.sources.storage import child, materialize, output_folder
+from tillwise.sources.storage import child, materialize, output_folder, publish
 
 CAMPAIGN_TABLES = ("campaign_desc", "campaign_table", "coupon")
 PRODUCT_SALES = DAILY_SALES.plus("product_id")
@@ -62,6 +65,17 @@ def targeting_recommendation(
     return publish_extract(result, TARGETING_RECOMMENDATION, output_dir)
 
 
+def discount_margin(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
+    """Publish each campaign's and coupon's gain in margin, and whether its extra revenue cost more than it earned."""
+    purchases = PRODUCT_SALES.plus("quantity", "coupon_disc")
+    lines, descriptions, mailings, coupons, costs = read_inputs(
+        spark, input_dir, purchases, "campaign_desc", "campaign_table", COUPON_CODES, "product_cost"
+    )
+    result = margins.discount_margin(CampaignStudy.of(lines, descriptions, mailings, coupons), lines, coupons, costs)
+    with new_build(spark, output_dir) as build:
+        return publish(result, build, "discount_margin")
+
+
 def campaign_audience(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Write one mailing list per type of offer, from the targeting advice and the coupon strategies."""
     lines, descriptions, mailings, coupons, redemptions = read_inputs(

@@ -14,7 +14,7 @@ from tillwise.operators.joins import lookup
 from tillwise.session import concurrently
 from tillwise.sources.inbox import read_inbox
 from tillwise.sources.inputs import Source, beneath_copies, read_input, read_inputs, stored_input
-from tillwise.sources.schemas import ANALYSIS_INPUTS, ORIGIN_COLUMNS, as_ddl
+from tillwise.sources.schemas import ANALYSIS_INPUTS, as_ddl
 from tillwise.sources.storage import child, materialize, output_folder, publish
 from tillwise.sources.tables import StoredTable
 

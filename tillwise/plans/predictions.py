@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.models import campaign_response, clusters, elasticity, forecasts, imputation, lookalikes, recommendations
 from tillwise.models.habits import HORIZON_DAYS, household_days
 from tillwise.models.tastes import item_numbers, item_sets, owned_items
+from tillwise.operators import budgets
 from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.coupons import coupon_users
 from tillwise.operators.lines import last_day
 from tillwise.plans.campaigns import CAMPAIGN_TABLES, PRODUCT_SALES, read_study
+from tillwise.sources.builds import new_build
 from tillwise.sources.inputs import (
     COMMODITIES,
     COUPON_USES,
@@ -21,9 +23,10 @@ from tillwise.sources.inputs import (
     Source,
     read_inputs,
 )
-from tillwise.sources.storage import materialize, output_folder, publish
+from tillwise.sources.storage import child, materialize, output_folder, publish
 
 _HABITS = DAILY_SALES.plus(*DISCOUNTS)
+_UPLIFT_INPUTS = (_HABITS.plus("product_id"), *CAMPAIGN_TABLES, REDEMPTION_DAYS)
 _TASTES = PURCHASES.plus("household_key", "product_id")
 
 
@@ -57,13 +60,39 @@ def propensity_weighted_lift(spark: SparkSession, input_dir: Source) -> DataFram
 
 def campaign_uplift_scores(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How much extra each household would spend if it were mailed each type of offer."""
-    lines, *campaign_tables, redemptions = read_inputs(
-        spark, input_dir, _HABITS.plus("product_id"), *CAMPAIGN_TABLES, REDEMPTION_DAYS
-    )
+    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *_UPLIFT_INPUTS)
     study = CampaignStudy.of(lines, *campaign_tables)
     return campaign_response.uplift_scores(study, household_days(lines, redemptions))
 
 
+def offer_budget_plan(
+    spark: SparkSession,
+    input_dir: Source,
+    output_dir: str | None = None,
+    cutoff_day: int | None = None,
+    budget: float | None = None,
+    mailing_cost: float = budgets.MAILING_COST,
+) -> DataFrame:
+    """Choose at most one type of offer per household, for the most extra sales within a budget, and publish the lists.
+
+    The plan is made as of ``cutoff_day``, by default the last purchase day. The default budget is a tenth of what it
+    would cost to send every offer to everyone.
+    """
+    lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *_UPLIFT_INPUTS)
+    if cutoff_day is not None:
+        lines, redemptions = (rows.where(f"day_no <= {cutoff_day}") for rows in (lines, redemptions))
+    study = CampaignStudy.of(lines, *campaign_tables)
+    scores = campaign_response.uplift_scores(study, household_days(lines, redemptions))
+    offers = budgets.with_expected_cost(
+        scores.drop("persuadable_flag", "best_offer_flag"), study, campaign_response.UPLIFT_DAYS, mailing_cost
+    )
+    plan = materialize(budgets.plan_offers(offers, "uplift_30d_sales", budget))
+    with new_build(spark, output_dir) as build:
+        chosen = plan.where("chosen_flag").drop("budget", "chosen_flag")
+        chosen.write.parquet(child(build, "offer_lists"), partitionBy="promotion_type")
+    return plan
+
+
 def commodity_recommendations(spark: SparkSession, input_dir: Source, held_back_days: int = HORIZON_DAYS) -> DataFrame:
     """Ten commodities that each household has not bought yet and is likely to."""
     lines, products = read_inputs(spark, input_dir, _TASTES.plus("day_no"), COMMODITIES)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 
 MONEY = "decimal(18,2)"
+UNIT_COST = "decimal(18,6)"
 
 # The words that stand for a missing value in a CSV field.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
@@ -112,6 +113,10 @@ INPUTS = ANALYSIS_INPUTS | {
         },
         filled=("household_key", "segment", "pair_no", "assigned_day"),
     ),
+    "product_cost": TableSchema(
+        required={"product_id": "bigint", "from_day": "int", "unit_cost": UNIT_COST},
+        filled=("product_id", "from_day"),
+    ),
     "questions": TableSchema(
         required={"question_id": "bigint", "question": "string"},
         optional={"asked_at": "timestamp_ntz"},
