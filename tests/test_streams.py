@@ -117,6 +117,16 @@ def test_a_replay_takes_what_the_table_gained_and_refuses_one_that_lost_rows(spa
         sales(line(1, 1, 1), line(2, 2, 2))
 
 
+def test_very_many_gained_copies_of_one_row_are_made_by_several_tasks(spark, tmp_path):
+    def copies(count: int):
+        return spark.range(count).selectExpr("1L AS household_key")
+
+    for count in (1, 500_002):
+        replay(copies(count), "transaction_data", str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/rows-1").count() == 500_001
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("rows-1/part-*")}) > 2
+
+
 def test_replay_batches_have_a_bounded_size(spark, tmp_path):
     rows = frame(spark, "transaction_data", [line(key, key, 1) for key in range(2000)]).coalesce(1)
     feed = replay(rows, "transaction_data", str(tmp_path / "feed"), max_batch_rows=400)

@@ -6,12 +6,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import spread
 from tillwise.sources import storage
 from tillwise.sources.inputs import InputError
 from tillwise.sources.schemas import INPUTS, as_ddl
 
 # Spark passes over a file that is more than this much older than the newest it has seen, by default a week.
 _NEVER_TOO_OLD = "1000000d"
+_COPIES_PER_RUN = 100_000
 
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -49,4 +51,7 @@ def _gained(rows: DataFrame, filed: DataFrame, table: str) -> DataFrame:
     )
     if not difference.where("copies < 0").isEmpty():
         raise InputError(f"{table} has lost or changed rows since it was replayed; use a new output folder")
-    return difference.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    # The copies of one row are dealt out in runs, so that no task has to make them all.
+    runs = difference.withColumn("run_start", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_RUN}L))"))
+    each_copy = F.expr(f"explode(sequence(run_start, least(run_start + {_COPIES_PER_RUN - 1}, copies)))")
+    return spread(runs, *runs.columns).withColumn("copy_no", each_copy).select(*rows.columns)
