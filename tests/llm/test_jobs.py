@@ -1,14 +1,13 @@
 """The jobs that tokenize, fingerprint and pack the sample documents, column by column."""
 
 import itertools
-import re
 import zlib
 
 import numpy as np
 import pytest
-import xxhash
 
 from tests.llm.support import smallest_linked, token_ids
+from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_same_rows, table_rows
 from tillwise.llm import jobs
 
@@ -31,14 +30,8 @@ def test_tokenized_documents(spark, sample_dir, texts):
 
 
 def test_near_duplicate_groups(spark, sample_dir, texts):
-    def fingerprint(text: str) -> int:
-        words = re.findall(rb"\S+", text.encode().lower())
-        shingles = (b" ".join(words[first : first + 3]) for first in range(max(len(words) - 2, bool(words))))
-        hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
-        return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
-
     found, keys = jobs.near_duplicate_groups(spark, sample_dir), list(texts)
-    fingerprints = list(map(fingerprint, texts.values()))
+    fingerprints = list(map(plain_fingerprint, texts.values()))
     leaders = smallest_linked(fingerprints, lambda one, other: (one ^ other).bit_count() <= 3)
     expected = [(key, f"{own:016x}", keys[leader]) for key, own, leader in zip(keys, fingerprints, leaders)]
     assert_same_rows(found.select("doc_id", "fingerprint", "component_id").collect(), expected)
