@@ -58,7 +58,7 @@ def new_build(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
 def current_build(spark: SparkSession, published_dir: str, outputs: Collection[str], verify: bool = True) -> str:
     """The folder of the latest build that published all the ``outputs``, which ``verify`` checks for lost data.
 
-    A folder without builds stands for itself, so one build's folder, or a copy of some outputs, can be read too.
+    The folder itself counts as its oldest build, so one build's folder, or a copy of some outputs, can be read too.
     """
     seen = set()
     for build in served_builds(spark, published_dir):
@@ -74,10 +74,9 @@ def current_build(spark: SparkSession, published_dir: str, outputs: Collection[s
 
 def served_builds(spark: SparkSession, published_dir: str) -> Iterator[Build]:
     """The builds that readers may be given, latest first. Each manifest is read only when its turn comes."""
-    if folders := _numbered_folders(spark, published_dir):
-        builds = (_read_build(spark, folder, number) for number, folder in folders)
-        yield from (build for build in builds if build.published_at and not build.is_withdrawn)
-    elif (own := _read_build(spark, published_dir, 0)).published_at:
+    builds = (_read_build(spark, folder, number) for number, folder in _numbered_folders(spark, published_dir))
+    yield from (build for build in builds if build.published_at and not build.is_withdrawn)
+    if (own := _read_build(spark, published_dir, 0)).published_at:
         yield own
     else:
         paths = {name: storage.child(published_dir, name) for name in storage.list_names(spark, published_dir)}
