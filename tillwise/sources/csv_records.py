@@ -2,7 +2,7 @@
 
 Spark's own reader gives such a file to one task, because a byte range alone doesn't show whether it begins inside
 quotes. Here each range is read once, as blocks of whole lines, and each block's quotes are followed under both guesses.
-Chaining those outcomes along the file settles every block. Only the records that cross a block's edge are shuffled.
+Chaining those outcomes along the file settles every block, and the records that cross a block's edge are put together.
 """
 
 import itertools
@@ -34,7 +34,8 @@ def read_multiline_csv(spark: SparkSession, path: str, block_bytes: int = 2**20)
     header, names = reader.csv(path).first(), reader.csv(path, header=True).columns
     blocks = materialize(_with_outcomes(_line_blocks(spark, path, block_bytes)))
     places = materialize(_places(blocks.drop("text")))
-    records = _records(lookup(blocks, places, _BLOCK, key_counts=places.withColumn("count", F.lit(1))))
+    placed = lookup(blocks, places, _BLOCK, "left", key_counts=places.withColumn("count", F.lit(1)))
+    records = _records(placed.fillna(False))
 
     fields = F.from_csv("record", ", ".join(f"{name} string" for name in header.asDict()), _FORMAT)
     expected = F.struct(*(F.lit(title).cast("string").alias(name) for name, title in header.asDict().items()))
@@ -98,6 +99,7 @@ def _places(outcomes: DataFrame) -> DataFrame:
 
     A block either ends the same under both guesses, which settles the state, or it keeps or turns the state. So a block
     ends inside quotes if the turns since the last settling block, and that block's own outcome, are odd in number.
+    Blocks of nothing but whole data records are left out, which usually leaves few enough to broadcast.
     """
     along = Window.partitionBy("file").orderBy("split_start", "block_no")
     since_settled = Window.partitionBy("file", "settled").orderBy("split_start", "block_no")
@@ -110,6 +112,7 @@ def _places(outcomes: DataFrame) -> DataFrame:
         .withColumn("last_cut", F.count_if("opens_record").over(along))
         .withColumn("has_header", F.col("is_filled") & (F.count_if("is_filled").over(along) == 1))
         .where("assert_true(is_closed, file || ' ends inside a quoted field') IS NULL")
+        .where("starts_inside OR ends_inside OR has_header")
         .withColumn("first_cut", F.expr("last_cut - int(opens_record)"))
         .select(*_BLOCK, "starts_inside", "ends_inside", "first_cut", "last_cut", "has_header")
     )
