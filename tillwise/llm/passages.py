@@ -3,7 +3,7 @@
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard similarity and clustered into components.
 A passage pasted into the middle of a line leaves the paragraphs around it dissimilar, so texts are also cut into
 stretches around anchors that they themselves choose. Hashes only find suspects: the suspects' words are then fetched,
-and are compared directly or by their SHA-256 ``seal``. Positions count words from zero.
+and are compared directly or by their ``seal``, 128 bits of SHA-256. Positions count words from zero.
 """
 
 import hashlib
@@ -36,7 +36,11 @@ from tillwise.operators.joins import lookup, stack
 _SPAN = [*DOCUMENT, "first", "end"]
 # Paragraphs that overlap in one document are alike, but are no copies of each other.
 _LIE_APART = "min(doc_key) < max(doc_key) OR min(text_hash) < max(text_hash) OR min(end) <= max(first)"
+# What is fetched of a span: the seal of it as a whole, that of each shortest passage in it, or its words.
+_WHOLE, _EACH_RUN, _WORDS = range(3)
+_SEAL_BYTES = 16
 _SHINGLES_AT_ONCE = 4096
+_WORD_SPANS = pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32()}))
 _CHARACTER_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _EDITED = pa.struct({"text": pa.string(), "spans": _CHARACTER_SPANS, "words": pa.int64()})
 
@@ -93,23 +97,26 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
         .select("node", "source.*", "bands")
     )
     members = shared_buckets(distinct.withColumn("bucket", F.explode("bands")).drop("bands"), _LIE_APART)
-    colliding = distinct.join(members, "node", "left_semi").selectExpr(*_SPAN, "node AS digest", "'banded' AS role")
+    colliding = distinct.join(members, "node", "left_semi").selectExpr(*_SPAN, "node AS digest", f"{_WORDS} AS role")
 
-    passages = stack([paragraphs.drop("bands").withColumn("role", F.lit("paragraph")), stretches])
+    passages = stack([paragraphs.drop("bands"), stretches])
     repeated = stored(passages.groupBy("digest").count().where("count > 1"))
-    suspects = stack([lookup(passages, repeated, "digest", "left_semi", key_counts=repeated), colliding])
-    texts = stored(join_findings(docs.select(*identity(), utf8()), _wanted(suspects.fillna("stretch"))))
-    quoted = stored(_quoted(texts, rule))
-
-    exact = quoted.where("role != 'banded'")
-    kinds = _kinds(exact)
-    windows = stored(_quoted(join_findings(texts.drop("wanted"), _wanted(_contested_windows(kinds, rule))), rule))
-    near = _near_copies(quoted.where("role = 'banded'").dropDuplicates(["digest"]), members, rule, block_size)
-    led = kinds.join(near.select("digest", "origin"), "digest", "left")
-    repeats = stack([_later_copies(exact, led), _later_copies(windows, _kinds(windows)), near])
-    removals = repeats.groupBy(*DOCUMENT).agg(
-        F.sort_array(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.sort_array(F.array_union(*(F.collect_set(doc_id_of(key)) for key in ("copied", "origin")))).alias("sources"),
+    suspects = stored(lookup(passages, repeated, "digest", "left_semi", key_counts=repeated))
+    wanted = (
+        stack([suspects.withColumn("role", F.lit(_WHOLE)), _contested(suspects), colliding])
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set(F.struct("first", "end", "digest", "role")).alias("wanted"))
+    )
+    quoted = stored(_quoted(join_findings(docs.select(*identity(), utf8()), wanted), rule))
+
+    near = _near_copies(quoted.where("words IS NOT NULL").dropDuplicates(["digest"]), members, rule, block_size)
+    removals = (
+        stack([_later_copies(quoted.where("seal IS NOT NULL"), near), near.select("*", F.inline("spans"))])
+        .groupBy(*DOCUMENT)
+        .agg(
+            F.expr("sort_array(collect_list(shiftleft(bigint(first), 32) + end)) AS spans"),
+            F.array_union(*(F.collect_set(doc_id_of(key)) for key in ("copied", "origin"))).alias("sources"),
+        )
     )
 
     edited = _cut_out(F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary")), F.col("spans"))
@@ -117,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
         "text": F.coalesce(edited.text, "row.text"),
         "removed_words": edited.words,
         "removed_spans": edited.spans,
-        "source_doc_ids": F.coalesce("sources", F.array()),
+        "source_doc_ids": F.coalesce(F.sort_array("sources"), F.array()),
     }
     return annotate(docs, stored(removals), columns)
 
@@ -127,34 +134,23 @@ def _first_span() -> Column:
     return F.min_by(F.struct(*_SPAN), F.struct(*DOCUMENT, "first", -F.col("end"))).alias("source")
 
 
-def _wanted(spans: DataFrame) -> DataFrame:
-    entry = F.struct("first", "end", "digest", "role")
-    return spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(entry)).alias("wanted"))
-
-
-def _kinds(quoted: DataFrame) -> DataFrame:
-    """Each distinct wording, with its ``count`` of copies and the first of them as their ``source``."""
-    return stored(quoted.groupBy("role", "digest", "seal").agg(F.count("*").alias("count"), _first_span()))
-
-
-def _later_copies(quoted: DataFrame, kinds: DataFrame) -> DataFrame:
-    """The ``spans`` of all but the first of each kind, and the document that each is ``copied`` from."""
-    repeated = kinds.where("count > 1")
-    return (
-        lookup(quoted.select(*_SPAN, "seal"), repeated.drop("role", "digest", "count"), "seal", key_counts=repeated)
-        .where(F.struct(*_SPAN) > F.col("source"))
-        .selectExpr("* EXCEPT (seal, source)", "array(array(first, end)) AS spans", "source.doc_key AS copied")
-    )
+def _contested(suspects: DataFrame) -> DataFrame:
+    """The first stretch of each wording that shares its anchor with another, as happens where a repeat ends."""
+    wordings = stored(suspects.where("wording IS NOT NULL").groupBy("digest", "wording").agg(_first_span()))
+    shared = stored(wordings.groupBy("digest").count().where("count > 1"))
+    contested = lookup(wordings, shared, "digest", "left_semi", key_counts=shared)
+    return contested.selectExpr("source.*", f"{_EACH_RUN} AS role")
 
 
-def _contested_windows(kinds: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each run of ``min_words`` in the stretches that share their anchor but not all words, as where a repeat ends."""
-    stretches = kinds.where("role = 'stretch'").select("source.*", "digest", "role")
-    shared = stored(stretches.groupBy("digest").count().where("count > 1"))
+def _later_copies(sealed: DataFrame, near: DataFrame) -> DataFrame:
+    """All but the first span with each seal, the document it is ``copied`` from, and any ``origin`` of that."""
+    digest = F.expr("nvl(max(digest), xxhash64(seal)) AS digest")
+    repeated = sealed.groupBy("seal").agg(F.count("*").alias("count"), _first_span(), digest)
+    firsts = stored(repeated.where("count > 1").join(near.select("digest", "origin"), "digest", "left").drop("digest"))
     return (
-        lookup(stretches, shared, "digest", "left_semi", key_counts=shared)
-        .withColumn("first", F.expr(f"explode(sequence(first, end - {rule.min_words}))"))
-        .withColumn("end", F.col("first") + rule.min_words)
+        lookup(sealed.select(*_SPAN, "seal"), firsts.drop("count"), "seal", key_counts=firsts)
+        .where(F.struct(*_SPAN) != F.col("source"))
+        .selectExpr(*_SPAN, "source.doc_key AS copied", "origin")
     )
 
 
@@ -172,9 +168,9 @@ def _near_copies(banded: DataFrame, members: DataFrame, rule: PassageRule, block
 
     def owed(firsts: pa.Array, copies: pa.Array, sources: pa.Array) -> pa.Array:
         cases = zip(firsts.to_pylist(), copies.to_pylist(), sources.to_pylist())
-        return pa.array([_owed_spans(*case, rule) for case in cases], pa.list_(pa.list_(pa.int32())))
+        return pa.array([_owed_spans(*case, rule) for case in cases], _WORD_SPANS)
 
-    spans = F.arrow_udf(owed, "array<array<int>>")("first", "content", "theirs").alias("spans")
+    spans = F.arrow_udf(owed, from_arrow_type(_WORD_SPANS))("first", "content", "theirs").alias("spans")
     copies = lookup(linked, originals.drop("count"), "component", key_counts=firsts).where(
         "doc_key != source.doc_key OR text_hash != source.text_hash OR first >= source.end"
     )
@@ -186,7 +182,7 @@ def _shingles(words: list[str], rule: PassageRule) -> Iterator[tuple[str, ...]]:
     return zip(*(words[skipped:] for skipped in range(rule.shingle_words)))
 
 
-def _owed_spans(first: int, copy: str, original: str, rule: PassageRule) -> list[list[int]]:
+def _owed_spans(first: int, copy: str, original: str, rule: PassageRule) -> list[tuple[int, int]]:
     """All of a near copy that starts at ``first``, but for the stretches in which it has words of its own."""
 
     def unshared(words: list[str], others: list[str]) -> np.ndarray:
@@ -198,7 +194,7 @@ def _owed_spans(first: int, copy: str, original: str, rule: PassageRule) -> list
     gaps = np.flatnonzero(np.diff(unshared(ours, theirs), prepend=False, append=False)).reshape(-1, 2).tolist()
     own = [gap for gap in gaps if (Counter(ours[slice(*gap)]) - replaced).total() >= rule.shingle_words]
     bounds = [0, *itertools.chain.from_iterable(own), len(ours)]
-    return [[first + start, first + end] for start, end in zip(bounds[::2], bounds[1::2]) if start < end]
+    return [(first + start, first + end) for start, end in zip(bounds[::2], bounds[1::2]) if start < end]
 
 
 def _sketches(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -222,7 +218,8 @@ def _sketches(docs: DataFrame, rule: PassageRule) -> DataFrame:
                 keys = pa.ListArray.from_arrays(np.arange(len(firsts) + 1, dtype=np.int32) * bands, keys.ravel())
                 paragraphs = per_text(words, firsts, ends, hash_words(firsts, ends), bands=keys)
                 excerpts = hash_words(slice(-rule.excerpt_words), slice(rule.excerpt_words, None))
-                stretches = per_text(words, *_stretches(excerpts, words, rule))
+                firsts, ends, anchors = _stretches(excerpts, words, rule)
+                stretches = per_text(words, firsts, ends, anchors, wording=hash_words(firsts, ends).astype(np.int32))
                 owners = batch.select(DOCUMENT).take(words.rows)
                 yield owners.append_column("paragraphs", paragraphs).append_column("stretches", stretches)
 
@@ -230,7 +227,7 @@ def _sketches(docs: DataFrame, rule: PassageRule) -> DataFrame:
         sketch,
         """doc_key long, text_hash long,
         paragraphs array<struct<first: int, end: int, digest: long, bands: array<long>>>,
-        stretches array<struct<first: int, end: int, digest: long>>""",
+        stretches array<struct<first: int, end: int, digest: long, wording: int>>""",
     )
 
 
@@ -286,21 +283,27 @@ def _stretches(excerpts: np.ndarray, words: Words, rule: PassageRule) -> tuple[n
 
 
 def _quoted(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each ``wanted`` span of the texts with the ``seal`` of its words, or the ``words`` themselves if it is banded."""
+    """What each ``wanted`` span's role asks for: rows with a ``seal``, or one with its ``words``."""
 
     def of_window(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         wanted = batch["wanted"].take(words.rows)
-        owners, spans = wanted.value_parent_indices().to_numpy(), pa.RecordBatch.from_struct_array(wanted.flatten())
-        firsts, ends = (words.text_bounds[owners] + spans[name] - words.words_before for name in ("first", "end"))
-        held = np.flatnonzero((firsts >= 0) & (ends <= len(words.hashes)))
-        spans, spell = spans.take(held), words.speller()
+        owners, (firsts, ends, digests, roles) = wanted.value_parent_indices().to_numpy(), wanted.flatten().flatten()
+        firsts, ends, roles = firsts.to_numpy(), ends.to_numpy(), roles.to_numpy()
+        shifts = words.text_bounds[owners] - words.words_before
+        lengths = np.where(roles == _EACH_RUN, rule.min_words, ends - firsts)
+        counts = (ends - firsts - lengths + 1) * ((firsts + shifts >= 0) & (ends + shifts <= len(words.hashes)))
+        spans = np.repeat(np.arange(len(counts)), counts)
+        firsts = (np.arange(len(spans)) + (firsts + counts - counts.cumsum())[spans]).astype(np.int32)
+        ends = firsts + lengths[spans]
+
         seals, spellings = [], []
-        for first, end, role in zip(firsts[held].tolist(), ends[held].tolist(), spans["role"].to_pylist()):
-            seals.append(hashlib.sha256(spell(first, end).encode()).digest())
-            spellings.append(spell(first, end) if role == "banded" else None)
-        columns = [*batch.select(DOCUMENT).take(words.rows[owners[held]]).columns, *spans.columns]
+        spelled = map(words.speller(), (firsts + shifts[spans]).tolist(), (ends + shifts[spans]).tolist())
+        for text, is_sealed in zip(spelled, (roles[spans] != _WORDS).tolist()):
+            seals.append(hashlib.sha256(text.encode()).digest()[:_SEAL_BYTES] if is_sealed else None)
+            spellings.append(None if is_sealed else text)
+        columns = [*batch.select(DOCUMENT).take(words.rows[owners[spans]]).columns, firsts, ends, digests.take(spans)]
         columns += [pa.array(seals, pa.binary()), pa.array(spellings, pa.string())]
-        return pa.record_batch(columns, [*_SPAN, "digest", "role", "seal", "words"])
+        return pa.record_batch(columns, [*_SPAN, "digest", "seal", "words"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter()
@@ -309,7 +312,7 @@ def _quoted(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 yield of_window(batch, words)
 
     return texts.mapInArrow(
-        fetch, "doc_key long, text_hash long, first int, end int, digest long, role string, seal binary, words string"
+        fetch, "doc_key long, text_hash long, first int, end int, digest long, seal binary, words string"
     )
 
 
@@ -339,18 +342,16 @@ def _are_similar(probes: list[str], targets: list[str], rule: PassageRule) -> np
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
-    """The ``text`` without the words in the sorted spans, the character ``spans`` that went, and their ``words``."""
-
-    def edit(text: bytes | None, spans: list[list[int]] | None, splitter: WordSplitter) -> dict:
-        if spans is None:
-            return {"spans": [], "words": 0}
-        merged = [spans[0]]
-        for first, end in spans:
-            if first > merged[-1][1]:
-                merged.append([first, end])
-            merged[-1][1] = max(merged[-1][1], end)
-        windows = splitter.windows([text])
-        starts, ends = np.hstack([np.int32([some.starts, some.ends]) + some.characters_before - 1 for some in windows])
+    """The ``text`` without the words in the spans, the character ``spans`` that went, and their ``words``.
+
+    The spans are sorted, and each is one number: its first word in the upper half and its end in the lower.
+    """
+
+    def edit(text: bytes, spans: np.ndarray, bounds: list[np.ndarray]) -> dict:
+        reached = np.maximum.accumulate(spans & (2**32 - 1))
+        follows_gap = (spans >> 32)[1:] > reached[:-1]
+        merged = list(zip((spans >> 32)[np.append(True, follows_gap)], reached[np.append(follows_gap, True)]))
+        starts, ends = np.hstack(bounds)
         old = text.decode(errors="replace")
         cuts = [
             _with_trailing_marks(old, int(starts[first]), int(ends[end - 1]), starts[end:]) for first, end in merged
@@ -359,12 +360,21 @@ def _cut_out(text: Column, spans: Column) -> Column:
         kept = "".join(old[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
         return {"text": kept, "spans": cuts, "words": sum(end - first for first, end in merged)}
 
+    def edit_slice(texts: list[bytes], spans: pa.Array, splitter: WordSplitter) -> pa.Array:
+        bounds = {row: [] for row, text in enumerate(texts) if text}
+        rows = list(bounds)
+        for words in splitter.windows([texts[row] for row in rows]):
+            for number, offset, *own in zip(words.rows, words.text_offsets, words.text_bounds, words.text_bounds[1:]):
+                ends = np.array([words.starts[slice(*own)], words.ends[slice(*own)]])
+                bounds[rows[number]].append((ends + words.characters_before - offset).astype(np.int32))
+        edits = {row: edit(texts[row], spans[row].values.to_numpy(), bounds[row]) for row in rows}
+        return pa.array([edits.get(row, {"spans": [], "words": 0}) for row in range(len(texts))], _EDITED)
+
     def edit_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         splitter = WordSplitter()
         for texts, spans in batches:
             for rows in slices(texts):
-                cases = zip(texts[rows].to_pylist(), spans[rows].to_pylist())
-                yield pa.array([edit(*case, splitter) for case in cases], _EDITED)
+                yield edit_slice(texts[rows].to_pylist(), spans[rows], splitter)
 
     return F.arrow_udf(edit_batches, from_arrow_type(_EDITED))(text, spans)
 
