@@ -101,6 +101,9 @@ def test_plain_uses_of_listed_words_pass_and_threats_do_not(spark, sample_dir):
         "Skim off any scum that rises while the stock simmers.",
         "After the crash those shares were worthless.",
         "Whoever is the loser of this round deals the next.",
+        "Garbage in, garbage out.",
+        "An ugly bug made our cache useless.",
+        "That was a stupid mistake on my part.",
         "This vaccine will not hurt you.",
     ]
     hostile = [
@@ -109,6 +112,7 @@ def test_plain_uses_of_listed_words_pass_and_threats_do_not(spark, sample_dir):
         "I hope you die.",
         "Come here again and I break your legs.",
         "You are such a clown, go back to the circus.",
+        "Those people are nothing but vermin.",
         "What a pathetic idiot.",
     ]
     model = fit_toxicity_model(*(read_table(spark, sample_dir, name) for name in ("documents", "labels")))

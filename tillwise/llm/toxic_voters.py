@@ -12,12 +12,12 @@ from tillwise.llm.words import Words, WordSplitter
 
 # English words of abuse, by kind.
 LEXICONS = {
-    "insults": "bastard clown coward cretin dumbass fool freak idiot idiots imbecile jerk loser losers moron morons",
-    "contempt": "brainless despicable disgusting dumb idiotic pathetic repulsive stupid ugly useless vile worthless",
-    "dehumanizing": "cockroaches filth garbage parasite parasites savages scum scumbag subhuman trash vermin",
+    "insults": "bastard coward cretin dumbass idiot idiots imbecile moron morons",
+    "contempt": "brainless despicable idiotic lowlife scumbag subhuman",
     "profanity": "asshole bitch bullshit cunt dickhead fuck fucked fucker fucking motherfucker shit slut whore",
 }
-# Words of abuse that also have a plain meaning, and words beside which they are likely to have it.
+# Words of abuse that also have a plain meaning, and words beside which they are likely to have it. They vote only
+# when aimed at someone, or if the labels show them to be toxic and nothing near them points to that meaning.
 LITERAL_SENSES = {
     "filth garbage scum trash": """bag bags basket bath bin bins bucket burn can cans clean cleaned cleaning collect
         collected collection collector collectors compost data delete deleted disposal drain dump dumpster emptied empty
@@ -30,6 +30,8 @@ LITERAL_SENSES = {
     "disgusting dumb loser losers repulsive ugly useless vile worthless": """battery bracket broken cable charges coin
         coins currency expired force game inflation magnets match milk round shares smell smelled stock sweater taste
         tasted terminal ticket toss tournament weather winner without""",
+    "pathetic stupid": """attempt bug error excuse fallacy felt idea mistake mistakes myself question questions rule
+        salary typo""",
 }
 _AMBIGUOUS = "|".join(" ".join(LITERAL_SENSES).split())
 _VIOLENCE = "beat|bury|choke|drown|gut|hurt|kill|murder|punch|rape|shoot|stab|strangle|torture"
