@@ -18,6 +18,9 @@ _SETTINGS = {
     # A build has more stages than Spark caches code for by default, and streams repeat theirs every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Isolated sessions each compile that code anew, and a long plan text is written out at every adaptive step.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Loading the ICU tables takes over a second in every JVM, and Java's own case mapping serves keywords as well.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column costs more than planning the query.
