@@ -15,7 +15,7 @@ from tillwise.sources.csv_records import read_multiline_csv
 from tillwise.sources.inputs import read_input
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def splitting_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "97")
@@ -43,12 +43,14 @@ def records_of(text: str) -> list[list[str | None]]:
     return [[field or None for field in record] for record in records[1:]]
 
 
-def read_back(spark, path, **options) -> list[list[str | None]]:
-    return [[field or None for field in row] for row in read_multiline_csv(spark, str(path), **options).collect()]
+def read_back(spark, path) -> list[list[str | None]]:
+    return [[field or None for field in row] for row in read_multiline_csv(spark, str(path)).collect()]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 40, 2**20])
-def test_records_are_found_wherever_the_ranges_fall(splitting_spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("split_bytes, batch_lines", [(53, 10_000), (397, 10_000), (3000, 7)])
+def test_records_are_found_wherever_the_ranges_fall(splitting_spark, tmp_path, split_bytes, batch_lines):
+    splitting_spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    splitting_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
     texts = [awkward_csv(seed, line_end) for seed, line_end in enumerate(["\n", "\n", "\r\n", "\r\n"])]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(("﻿" * (number == 2) + text).encode())
@@ -57,7 +59,7 @@ def test_records_are_found_wherever_the_ranges_fall(splitting_spark, tmp_path, b
     (tmp_path / "only a header.csv").write_text('ID,"a\nA",b')
     (tmp_path / "empty.csv").touch()
     expected = [record for text in texts for record in records_of(text)]
-    assert_same_rows(read_back(splitting_spark, tmp_path, block_bytes=block_bytes), expected)
+    assert_same_rows(read_back(splitting_spark, tmp_path), expected)
 
 
 def test_one_large_file_is_read_by_many_tasks_and_gives_the_rows_of_sparks_own_reader(spark, sample_dir, tmp_path):

@@ -1,151 +1,189 @@
 """Reading CSV whose quoted fields hold line breaks, with many tasks to a file.
 
 Spark's own reader gives such a file to one task, because a byte range alone doesn't show whether it begins inside
-quotes. Here each range is read once, as blocks of whole lines, and each block's quotes are followed under both guesses.
-Chaining those outcomes along the file settles every block, and the records that cross a block's edge are put together.
+quotes. Here each range, or split, is read once, and its quotes are followed under both guesses, which soon agree.
+Chaining the splits' outcomes along the file shows which guess was right, and cut records are then put together.
 """
 
 import itertools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.operators.joins import lookup
 from tillwise.sources.storage import materialize
 
-_BLOCK = ["file", "split_start", "block_no"]
-_FORMAT = {"escape": '"', "mode": "FAILFAST"}
-# A quote opens a field only at its start, so the inch mark in 12" PIZZA is text. Possessive repeats never backtrack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^",\r\n][^,\r\n]*+)?+'
-_RECORD = rf"(?:{_FIELD},)*+{_FIELD}[\r\n]++"
-
+# The kernel travels inside its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def read_multiline_csv(spark: SparkSession, path: str, block_bytes: int = 2**20) -> DataFrame:
+_FORMAT = {"escape": '"', "mode": "FAILFAST"}
+_LINE_FEED, _RETURN = b"\n\r"
+# A quote opens a field only at its start, so the inch mark in 12" PIZZA is text.
+_ENDS_INSIDE = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
+_BEFORE_SPLIT = -1
+
+# A piece is a run of lines that neither guess divides. Under the guess that its split starts outside quotes (0) or
+# inside (1), it ``continues`` a record or not, which ``opened`` at some line and may still be ``open`` after it. A row
+# with a ``file`` is no piece, but its split's outcome.
+_PIECES = pa.schema(
+    {
+        **dict.fromkeys(["split", "line", "opened_0", "opened_1"], pa.int64()),
+        **dict.fromkeys(["open_0", "open_1", "continues_0", "continues_1"], pa.bool_()),
+        **dict.fromkeys(["text", "line_end"], pa.binary()),
+        "file": pa.string(),
+        **dict.fromkeys(["split_start", "first_filled"], pa.int64()),
+    }
+)
+
+
+def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
     """The records of a headered file, or a folder of them, as columns of text. Line breaks in fields are kept as is.
 
     The files are read at once, and kept in scratch space. Blank lines are skipped. A record with too few or too many
     fields, a file with another header than the rest, or one that ends inside quotes stops the job.
     """
     reader = spark.read.options(multiLine=True, **_FORMAT)
-    header, names = reader.csv(path).first(), reader.csv(path, header=True).columns
-    blocks = materialize(_with_outcomes(_line_blocks(spark, path, block_bytes)))
-    places = materialize(_places(blocks.drop("text")))
-    placed = lookup(blocks, places, _BLOCK, "left", key_counts=places.withColumn("count", F.lit(1)))
-    records = _records(placed.fillna(False))
-
-    fields = F.from_csv("record", ", ".join(f"{name} string" for name in header.asDict()), _FORMAT)
-    expected = F.struct(*(F.lit(title).cast("string").alias(name) for name, title in header.asDict().items()))
+    header, names = reader.csv(path).first().asDict(), reader.csv(path, header=True).columns
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_block_start", F.concat("value", F.lit("\n")).cast("binary")
+    )
+    pieces = materialize(lines.mapInArrow(_cut_into_pieces, from_arrow_schema(_PIECES)))
+    splits = materialize(_settled(pieces.where("file IS NOT NULL")))
+    texts = pieces.where("file IS NULL").drop("file", "split_start")
+    records = _records(lookup(texts, splits, "split", key_counts=splits))
+
+    fields = F.from_csv("record", ", ".join(f"{name} string" for name in header), _FORMAT)
+    expected = F.struct(*(F.lit(title).cast("string") for title in header.values()))
     is_same = F.lower(fields.cast("string")) == F.lower(expected.cast("string"))
     checked = F.assert_true(is_same, F.concat("file", F.lit(" has another header than the rest of its table")))
-    rows = records.where(F.when(F.col("is_header"), checked.isNotNull()).otherwise(F.col("record").rlike(r"\S")))
+    rows = records.where(F.when(F.col("is_header"), checked.isNotNull()).otherwise(F.trim("record") != ""))
     return rows.select(F.inline(F.array(fields))).toDF(*names)
 
 
-def _line_blocks(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
-    """The ``text`` of each ``_BLOCK``: consecutive lines of one split, each with its line feed."""
-
-    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], bytes]]:
+def _cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.Scalar]]:
         files, starts, lines = batch.columns
-        filled_blocks = np.cumsum(pc.binary_length(lines).to_numpy(), dtype=np.int64) // block_bytes
         other_file = pc.not_equal(files[:-1], files[1:]).to_numpy(zero_copy_only=False)
-        firsts = np.flatnonzero(np.append(True, other_file | (np.diff(starts) != 0) | (np.diff(filled_blocks) != 0)))
+        firsts = np.flatnonzero(np.append(True, other_file | (np.diff(starts) != 0)))
         texts = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines), b"")
-        return zip(zip(files.take(firsts).to_pylist(), starts.take(firsts).to_pylist()), texts.to_pylist())
-
-    def blocks_of(texts: Iterator[bytes]) -> Iterator[bytes]:
-        block = b""
-        for text in texts:
-            if block and len(block) + len(text) > block_bytes:
-                yield block
-                block = b""
-            block += text
-        yield block
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, own in itertools.groupby(itertools.chain.from_iterable(map(runs, batches)), lambda run: run[0]):
-            for number, block in enumerate(blocks_of(text for _, text in own)):
-                yield pa.record_batch([[value] for value in (*split, number, block)], [*_BLOCK, "text"])
+        return zip(zip(files.take(firsts).to_pylist(), starts.take(firsts).to_pylist()), texts)
 
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path", "_metadata.file_block_start", F.concat("value", F.lit("\n")).cast("binary")
-    )
-    packed = lines.mapInArrow(pack, "file string, split_start bigint, block_no bigint, text binary")
-    return packed.withColumn("text", F.col("text").cast("string"))
+    by_split = itertools.groupby(itertools.chain.from_iterable(map(runs, batches)), lambda run: run[0])
+    for number, ((file, start), own) in enumerate(by_split, TaskContext.get().partitionId() << 32):
+        split = _Split(number)
+        yield from (split.pieces(text.as_buffer()) for _, text in own)
+        yield split.outcome(file, start)
 
 
-def _with_outcomes(blocks: DataFrame) -> DataFrame:
-    """Add whether a block ends inside quotes if it starts outside, and if it starts inside them."""
+class _Split:
+    """Follows the quotes of one split. Each array of states has a row for either guess."""
 
-    def ends_inside(text: Column) -> Column:
-        return ~text.rlike(rf"\A(?:{_RECORD})*+\z")
+    def __init__(self, number: int) -> None:
+        self.number, self.lines, self.first_filled = number, 0, None
+        self.is_open, self.opened = np.array([[False], [True]]), np.full((2, 1), _BEFORE_SPLIT)
 
-    text, continued = F.col("text"), F.concat(F.lit('"'), "text")
-    return blocks.withColumns(
-        {
-            "inside_from_outside": text.contains('"') & ends_inside(text),
-            "inside_from_inside": ~text.contains('"') | ends_inside(continued),
-            "closes_record": text.contains('"') & continued.rlike(rf"\A{_RECORD}"),
-            "is_filled": text.rlike(r"[^\r\n]"),
-        }
-    )
+    def pieces(self, text: pa.Buffer) -> pa.RecordBatch:
+        """The pieces of the split's next lines."""
+        text_ends, line_ends = _line_ends(np.frombuffer(text, np.uint8))
+        is_open = _open_after(_cut_at(text, line_ends), self.is_open)
+        numbers = self.lines + np.arange(len(line_ends))
+        continues = np.hstack([self.is_open, is_open[:, :-1]])
+        opened = np.maximum.accumulate(np.where(continues, self.opened, numbers), axis=1)
+        self.lines, self.is_open, self.opened = self.lines + len(numbers), is_open[:, -1:], opened[:, -1:]
 
+        lasts = np.flatnonzero(np.append(~is_open[:, :-1].all(axis=0), True))
+        parts = _cut_at(text, np.column_stack([text_ends[lasts], line_ends[lasts]]).ravel())
+        texts, endings = parts[::2], parts[1::2]
+        if self.first_filled is None and len(filled := np.flatnonzero(pc.binary_length(texts))):
+            self.first_filled = numbers[lasts[filled[0]]]
+        states = *opened[:, lasts], *is_open[:, lasts], *continues[:, np.append(0, lasts[:-1] + 1)]
+        return self._rows(numbers[lasts], *states, text=texts, line_end=endings)
 
-def _places(outcomes: DataFrame) -> DataFrame:
-    """Whether each block really starts and ends inside quotes, and the numbers of the records that it cuts there.
+    def outcome(self, file: str, start: int) -> pa.RecordBatch:
+        place = {"file": [file], "split_start": [start], "first_filled": [self.first_filled]}
+        return self._rows(np.array([self.lines]), *self.opened, *self.is_open, **place)
 
-    A block either ends the same under both guesses, which settles the state, or it keeps or turns the state. So a block
-    ends inside quotes if the turns since the last settling block, and that block's own outcome, are odd in number.
-    Blocks of nothing but whole data records are left out, which usually leaves few enough to broadcast.
+    def _rows(self, lines: np.ndarray, *states: np.ndarray, **others) -> pa.RecordBatch:
+        columns = dict(zip(_PIECES.names, [np.full(len(lines), self.number), lines, *states])) | others
+        absent = {field.name: pa.nulls(len(lines), field.type) for field in _PIECES if field.name not in columns}
+        return pa.record_batch(columns | absent, schema=_PIECES)
+
+
+def _line_ends(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line's text ends, and where its line feed, carriage return or both do."""
+    breaks = np.flatnonzero((data == _LINE_FEED) | (data == _RETURN))
+    is_pair = (np.diff(breaks) == 1) & (data[breaks[:-1]] == _RETURN) & (data[breaks[1:]] == _LINE_FEED)
+    return breaks[~np.append(False, is_pair)], breaks[~np.append(is_pair, False)] + 1
+
+
+def _cut_at(text: pa.Buffer, ends: np.ndarray) -> pa.Array:
+    bounds = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), text])
+
+
+def _open_after(lines: pa.Array, was_open: np.ndarray) -> np.ndarray:
+    """Whether a quoted field is open after each line, for each state before the first.
+
+    A line either ends the same from both states, which settles the state, or it keeps or turns the state. So a field
+    is open if the turns since the last settling line, and that line's own outcome, are odd in number.
     """
-    along = Window.partitionBy("file").orderBy("split_start", "block_no")
-    since_settled = Window.partitionBy("file", "settled").orderBy("split_start", "block_no")
-    is_closed = ~F.col("ends_inside") | F.lead("block_no").over(along).isNotNull()
+    has_quote = pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)
+    from_outside, from_inside = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    quoted = lines.filter(has_quote)
+    from_outside[has_quote] = pc.match_substring_regex(quoted, _ENDS_INSIDE)
+    from_inside[has_quote] = pc.match_substring_regex(pc.binary_join_element_wise(b'"', quoted, b""), _ENDS_INSIDE)
+
+    settles, turns = from_outside == from_inside, np.cumsum(from_outside)
+    forgotten = np.maximum.accumulate(np.where(settles, turns - from_outside, 0))
+    return ((turns - forgotten) % 2 == 1) ^ (was_open & ~np.logical_or.accumulate(settles))
+
+
+def _settled(outcomes: DataFrame) -> DataFrame:
+    """Whether each split really ``starts_inside`` quotes, by the same parity, and where that record opened."""
+    along = Window.partitionBy("file").orderBy("split_start")
+    since_settled = Window.partitionBy("file", "settled").orderBy("split_start")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    is_closed = ~F.col("ends_inside") | F.lead("split").over(along).isNotNull()
     return (
-        outcomes.withColumn("settled", F.count_if(F.expr("inside_from_outside = inside_from_inside")).over(along))
-        .withColumn("ends_inside", F.count_if("inside_from_outside").over(since_settled) % 2 == 1)
+        outcomes.withColumn("settled", F.count_if(F.expr("open_0 = open_1")).over(along))
+        .withColumn("ends_inside", F.count_if("open_0").over(since_settled) % 2 == 1)
         .withColumns({"starts_inside": F.lag("ends_inside", default=False).over(along), "is_closed": is_closed})
-        .withColumn("opens_record", F.expr("ends_inside AND (closes_record OR NOT starts_inside)"))
-        .withColumn("last_cut", F.count_if("opens_record").over(along))
-        .withColumn("has_header", F.col("is_filled") & (F.count_if("is_filled").over(along) == 1))
+        .withColumn("carried", F.last(F.expr(_opening("NULL")), ignorenulls=True).over(earlier))
+        .withColumn("header_line", F.when(F.count("first_filled").over(earlier) == 0, F.col("first_filled")))
         .where("assert_true(is_closed, file || ' ends inside a quoted field') IS NULL")
-        .where("starts_inside OR ends_inside OR has_header")
-        .withColumn("first_cut", F.expr("last_cut - int(opens_record)"))
-        .select(*_BLOCK, "starts_inside", "ends_inside", "first_cut", "last_cut", "has_header")
+        .selectExpr("split", "file", "split_start", "starts_inside", "carried", "header_line", "line AS count")
     )
 
 
-def _records(blocks: DataFrame) -> DataFrame:
-    """The text of each ``record`` without its line ending, its ``file``, and whether it ``is_header``."""
-    text = F.concat(F.expr("IF(starts_inside, '\"', '')"), "text")
-    # Whatever follows a block's last whole record is the beginning of another.
-    found = F.regexp_extract_all(text, F.lit(rf"(?s)\G(?:[\r\n]*+{_RECORD}|.++)"), 0)
-
-    def pieces(some: DataFrame) -> DataFrame:
-        return (
-            some.withColumn("pieces", F.explode(F.array(found)))
-            .selectExpr("* EXCEPT (text, pieces)", "size(pieces) AS count", "pieces")
-            .selectExpr("* EXCEPT (pieces)", "posexplode(pieces) AS (piece_no, piece)")
-            .selectExpr(
-                *_BLOCK,
-                "starts_inside AND piece_no = 0 AS continues",
-                "CASE WHEN continues THEN first_cut WHEN ends_inside AND piece_no = count - 1 THEN last_cut END AS cut",
-                "has_header AND piece_no = 0 AS is_header",
-                "IF(continues, substr(piece, 2), piece) AS record",
-            )
-        )
+def _opening(before_split: str) -> str:
+    """The split and line at which a piece's record opened."""
+    opened = "IF(starts_inside, opened_1, opened_0)"
+    return f"IF({opened} = {_BEFORE_SPLIT}, {before_split}, array(split, {opened}))"
 
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """The text of each ``record`` without its line ending, its ``file``, and whether it ``is_header``."""
+    placed = pieces.selectExpr(
+        "*",
+        "line <=> header_line AS is_header",
+        "IF(starts_inside, open_1, open_0) AS is_open",
+        "is_open OR IF(starts_inside, continues_1, continues_0) AS is_cut",
+    )
     mended = (
-        pieces(blocks.where("starts_inside OR ends_inside"))
-        .where("cut IS NOT NULL")
-        .groupBy("file", "cut")
+        placed.where("is_cut")
+        .withColumn("text", F.expr("string(IF(is_open, text || line_end, text))"))
+        .groupBy("file", F.expr(_opening("carried")))
         .agg(
             F.bool_or("is_header").alias("is_header"),
-            F.expr("array_join(sort_array(collect_list((split_start, block_no, record))).record, '') AS record"),
+            F.expr("array_join(sort_array(collect_list((split_start, line, text))).text, '') AS record"),
         )
     )
-    records = pieces(blocks).where("cut IS NULL").select(*mended.columns).union(mended)
-    return records.withColumn("record", F.btrim("record", F.lit("\r\n")))
+    whole = placed.where("NOT is_cut").selectExpr("file", "is_header", "string(text) AS record")
+    return whole.union(mended.select(*whole.columns))
