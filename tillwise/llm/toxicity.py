@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import TEXTS_PER_SLICE, slices, small_batches, stored, utf8
 from tillwise.llm.label_model import LabelModel, fit_label_model, logistic
-from tillwise.llm.toxic_voters import LEXICONS, PATTERNS, Reader, Vocabulary, Voters
+from tillwise.llm.toxic_voters import LEXICONS, LITERAL_SENSES, PATTERNS, Reader, Vocabulary, Voters
 from tillwise.llm.words import Words, mix
 from tillwise.operators.joins import lookup
 
@@ -159,7 +159,8 @@ def _induce_lexicons(examples: DataFrame) -> dict[str, np.ndarray]:
     """Lexicons of the terms that best explain some toxic example, among those that two have and few clean ones do.
 
     Near copies of one toxic text make all its rare words look telling. Its abuse is also found elsewhere and so
-    ranks higher, which is why each text nominates only its best terms.
+    ranks higher, which is why each text nominates only its best terms. A word known to have an abusive sense needs no
+    nomination.
     """
 
     def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +197,10 @@ def _induce_lexicons(examples: DataFrame) -> dict[str, np.ndarray]:
         .withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy("rank", "term")))
         .where(F.col("place") <= _NOMINATIONS_PER_TEXT)
         .select("rank", "term")
-        .distinct()
     )
-    nominated = np.array([term for _, term in sorted(nominations.collect())], np.int64).view(np.uint64)
+    is_ambiguous = F.col("term").isin(Reader().listed(" ".join(LITERAL_SENSES)).view(np.int64).tolist())
+    ranked = nominations.union(telling.where(is_ambiguous).select("rank", "term")).distinct().collect()
+    nominated = np.array([term for _, term in sorted(ranked)], np.int64).view(np.uint64)
     return {f"induced_{number + 1}": nominated[number::_INDUCED_LEXICONS] for number in range(_INDUCED_LEXICONS)}
 
 
