@@ -41,8 +41,8 @@ class ByteTokenizer:
         """The ids of texts that begin with their space, and whether each one's tokens spell exactly its bytes."""
         parts = [pa.array([], pa.list_(pa.int32()))]
         for first in range(0, len(spaced), _WORDS_AT_ONCE):
-            texts = [text.decode(errors="replace") for text in spaced.slice(first, _WORDS_AT_ONCE).to_pylist()]
-            parts.append(pa.array(self._encode(texts), parts[0].type))
+            texts = spaced.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+            parts.append(pa.array(self._encode([text.decode(errors="replace") for text in texts]), parts[0].type))
         ids = pa.concat_arrays(parts)
         spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values)), b"")
         return ids, pc.equal(spelled, spaced).to_numpy(zero_copy_only=False)
