@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tests.plan_watch import check_plan, recorded_plans
 from tests.support import line, redemption, stated, write_tables
 from tillwise.functions.rules import first_match
 from tillwise.operators.incrementality import STRENGTH_RULES
@@ -98,3 +99,18 @@ def test_two_households_per_cohort_get_every_resample(spark, one_campaign_dir):
     (row,) = campaigns.campaign_lift_bootstrap(spark, one_campaign_dir, resamples=20_000).collect()
     assert (row.incremental_revenue, row.ci_low, row.ci_high) == (24, 8, 40)
     assert row.std_error == pytest.approx(68**0.5, rel=0.02)
+
+
+def test_the_campaigns_outer_days_reach_the_purchase_scan(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        transaction_data=[line(1, day, day) for day in (1, 500, 900)],
+        campaign_desc=[(1, "Booklet", 501, 510), (2, "Booklet", 601, 610)],
+        coupon=[(1, 1), (1, 2)],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    (study,) = campaigns.read_study(session, folder)
+    with recorded_plans() as plans:
+        check_plan(study.promoted_lines())
+    assert "GreaterThanOrEqual(day_no,491), LessThanOrEqual(day_no,610)" in plans[-1]

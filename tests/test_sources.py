@@ -159,6 +159,12 @@ def test_stored_table_ignores_failed_and_repeated_writes(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(0,), (1,)])
 
 
+def test_a_table_in_the_earlier_layout_is_refused_and_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "_v0-abc.1.0.0.added").touch()
+    with pytest.raises(OSError, match="earlier release"):
+        StoredTable(spark, str(tmp_path), "id bigint").read()
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     (stored_file,) = storage.materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()[5:]) in stored_file

@@ -48,7 +48,8 @@ class Locations:
     def candidates(self, name: str) -> list[str]:
         if name in self.tables:
             return [str(self.tables[name])]
-        in_folder = (f"stored_{name}", f"{name}.parquet", f"{name}.csv")[self.skips_copies :]
+        originals = (f"{name}.parquet", f"{name}.csv")
+        in_folder = originals if self.skips_copies else (f"stored_{name}", *originals)
         return [] if self.folder is None else [storage.child(self.folder, entry) for entry in in_folder]
 
 

@@ -84,8 +84,10 @@ class StoredTable:
 
     def _versions(self, before: int | None = None) -> dict[int, str]:
         """The name of each version that makes up the table, oldest first: the last whole one and the changes since."""
-        names = {"whole": {}, "changes": {}}
-        for marker in filter(None, map(_MARKER.fullmatch, storage.list_names(self.spark, self.folder))):
+        entries, names = storage.list_names(self.spark, self.folder), {"whole": {}, "changes": {}}
+        if any(entry.endswith(".added") for entry in entries):
+            raise OSError(f"{self.folder} has the layout of an earlier release; use a new output folder")
+        for marker in filter(None, map(_MARKER.fullmatch, entries)):
             if before is None or int(marker["version"]) < before:
                 names[marker["kind"]][int(marker["version"])] = marker["name"]
         versions = sorted((names["changes"] | names["whole"]).items())
