@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ from tillwise.llm.corpus import stored
 from tillwise.operators.joins import spread
 from tillwise.operators.ordering import with_position
 
+_SUBTREE = ("tree", "subtree")
 _STEP = pa.struct({"before": pa.string(), "after": pa.string()})
 # What a node hears from above: the steps from it to the root, and the two digests that they lead through.
 _NEWS = pa.schema({"subroot": pa.string(), "root": pa.string(), "proof": pa.list_(_STEP)})
@@ -68,7 +69,7 @@ def merkle_manifest(
     """
     if fan_out < 2 or band_levels < 1:
         raise ValueError("A node needs at least two children, and a band at least one level.")
-    sweeps, carried = _Sweeps(fan_out, band_levels), carried or {}
+    shape, carried = _Subtree(fan_out, band_levels), carried or {}
     own = {"key": F.col(key), "section": F.col(section), **{f"carried_{name}": carried[name] for name in carried}}
     tree = F.coalesce(F.concat(F.lit("+"), F.col(section).cast("string")), F.lit(""))
     entries = stored(
@@ -79,15 +80,16 @@ def merkle_manifest(
             F.monotonically_increasing_id().alias("copy_no"),
         )
     )
-    *lower_bands, subroots = sweeps.forward(_labelled(entries, "entry.key", "digest", "copy_no").drop("copy_no"))
+    leaves = _labelled(entries, "entry.key", "digest", "copy_no").drop("copy_no")
+    *lower_bands, subroots = _sweep_forward(leaves, shape)
     sections = subroots.selectExpr("'' AS tree", "digest", "tree AS entry")
-    *upper_bands, root = sweeps.forward(_labelled(sections, "entry"))
+    *upper_bands, root = _sweep_forward(_labelled(sections, "entry"), shape)
 
     at_root = root.withColumns({"subroot": F.lit(None), "root": F.col("digest"), "proof": F.array()})
-    at_subroots = sweeps.reversed(upper_bands, at_root).withColumns(
+    at_subroots = _sweep_back(upper_bands, at_root, shape).withColumns(
         {"tree": F.col("entry"), "place": F.lit(0).cast("long"), "subroot": F.col("digest")}
     )
-    return sweeps.reversed(lower_bands, at_subroots).select(
+    return _sweep_back(lower_bands, at_subroots, shape).select(
         F.col("entry.key").alias(key),
         F.col("entry.section").alias(section),
         F.col("digest").alias("leaf"),
@@ -101,63 +103,68 @@ def _labelled(nodes: DataFrame, *order: str) -> DataFrame:
     return with_position(nodes, order, ["tree"]).selectExpr("* EXCEPT (position)", "position - 1 AS place")
 
 
+def _sweep_forward(nodes: DataFrame, shape: "_Subtree") -> list[DataFrame]:
+    """The queue as each band finds it, from the given ``nodes`` upwards, and last the root of every tree."""
+
+    def send_up(subtree: tuple, queued: pa.Table) -> pa.Table:
+        tree, place = (part.as_py() for part in subtree)
+        _, digest, _ = shape.deliver_digests(queued, is_first=place == 0)
+        return pa.table({"tree": [tree], "place": [place], "digest": [digest]})
+
+    bands = [stored(nodes)]
+    last_place = bands[0].agg(F.max("place")).first()[0] or 0
+    while last_place or len(bands) == 1:
+        subtrees = _with_subtree(bands[-1], shape).groupBy(*_SUBTREE)
+        bands.append(stored(subtrees.applyInArrow(send_up, "tree string, place long, digest string")))
+        last_place //= shape.width
+    return bands
+
+
+def _sweep_back(bands: Sequence[DataFrame], news: DataFrame, shape: "_Subtree") -> DataFrame:
+    """The nodes of the lowest band with the ``_NEWS`` that reaches them, given that of every tree's root."""
+
+    def send_down(subtree: tuple, nodes: pa.Table, from_above: pa.Table) -> pa.Table:
+        (heard,) = from_above.to_pylist()
+        top, _, children = shape.deliver_digests(nodes, is_first=subtree[1].as_py() == 0)
+        proofs = shape.deliver_suffixes(top, children, heard["proof"])
+        nodes = nodes.sort_by("place").drop_columns("subtree")
+        for field in _NEWS:
+            values = proofs if field.name == "proof" else [heard[field.name]] * len(nodes)
+            nodes = nodes.append_column(field, pa.array(values, field.type))
+        return nodes
+
+    fields = from_arrow_schema(_NEWS).fields
+    for nodes in bands[::-1]:
+        addressed = news.select(
+            "tree", F.col("place").alias("subtree"), *(F.col(field.name).cast(field.dataType) for field in fields)
+        )
+        news = (
+            spread(_with_subtree(nodes, shape), *_SUBTREE)
+            .groupBy(*_SUBTREE)
+            .cogroup(addressed.groupBy(*_SUBTREE))
+            .applyInArrow(send_down, StructType([*nodes.schema, *fields]))
+        )
+    return news
+
+
+def _with_subtree(nodes: DataFrame, shape: "_Subtree") -> DataFrame:
+    return nodes.withColumn("subtree", F.expr(f"place div {shape.width}"))
+
+
 @dataclass(frozen=True)
-class _Sweeps:
+class _Subtree:
+    """The shape of a band's subtrees, and the two sweeps within one."""
+
     fan_out: int
-    band_levels: int
+    levels: int
 
     @property
-    def subtree_nodes(self) -> int:
-        return self.fan_out**self.band_levels
-
-    def forward(self, nodes: DataFrame) -> list[DataFrame]:
-        """The queue as each band finds it, from the given ``nodes`` upwards, and last the root of every tree."""
-
-        def send_up(subtree: tuple, queued: pa.Table) -> pa.Table:
-            tree, place = (part.as_py() for part in subtree)
-            _, digest, _ = self._deliver_digests(queued, is_first=place == 0)
-            return pa.table({"tree": [tree], "place": [place], "digest": [digest]})
-
-        bands = [stored(nodes)]
-        last_place = bands[0].agg(F.max("place")).first()[0] or 0
-        while last_place or len(bands) == 1:
-            sent = self._by_subtree(bands[-1]).applyInArrow(send_up, "tree string, place long, digest string")
-            bands.append(stored(sent))
-            last_place //= self.subtree_nodes
-        return bands
-
-    def reversed(self, bands: Sequence[DataFrame], news: DataFrame) -> DataFrame:
-        """The nodes of the lowest band with the ``_NEWS`` that reaches them, given that of every tree's root."""
-
-        def send_down(subtree: tuple, nodes: pa.Table, from_above: pa.Table) -> pa.Table:
-            (heard,) = from_above.to_pylist()
-            top, _, children = self._deliver_digests(nodes, is_first=subtree[1].as_py() == 0)
-            proofs = self._deliver_suffixes(top, children, heard["proof"])
-            nodes = nodes.sort_by("place").drop_columns("subtree")
-            for field in _NEWS:
-                values = proofs if field.name == "proof" else [heard[field.name]] * len(nodes)
-                nodes = nodes.append_column(field, pa.array(values, field.type))
-            return nodes
-
-        fields = from_arrow_schema(_NEWS).fields
-        for nodes in bands[::-1]:
-            addressed = news.select(
-                "tree", F.col("place").alias("subtree"), *(F.col(field.name).cast(field.dataType) for field in fields)
-            )
-            news = (
-                self._by_subtree(nodes, expands=True)
-                .cogroup(addressed.groupBy("tree", "subtree"))
-                .applyInArrow(send_down, StructType([*nodes.schema, *fields]))
-            )
-        return news
-
-    def _by_subtree(self, nodes: DataFrame, expands: bool = False) -> GroupedData:
-        labelled = nodes.withColumn("subtree", F.expr(f"place div {self.subtree_nodes}"))
-        return (spread(labelled, "tree", "subtree") if expands else labelled).groupBy("tree", "subtree")
-
-    def _deliver_digests(self, queued: pa.Table, is_first: bool) -> tuple[_Label, str, dict[_Label, list[str]]]:
+    def width(self) -> int:
+        return self.fan_out**self.levels
+
+    def deliver_digests(self, queued: pa.Table, is_first: bool) -> tuple[_Label, str, dict[_Label, list[str]]]:
         """Sweep a subtree upwards: the label and digest of its top, and the digests that each inner node received."""
-        places = [place % self.subtree_nodes for place in queued["place"].to_pylist()]
+        places = [place % self.width for place in queued["place"].to_pylist()]
         # A message is its recipient's label, its sender's place and the sender's digest.
         queue = [((1, place // self.fan_out), place, text) for place, text in zip(places, queued["digest"].to_pylist())]
         heapq.heapify(queue)
@@ -166,7 +173,7 @@ class _Sweeps:
             label, _, digest = queue[0]
             level, place = label
             # A first subtree narrows to one node early only if it is the whole tree.
-            if level > self.band_levels or is_first and len(queue) == 1:
+            if level > self.levels or is_first and len(queue) == 1:
                 return (level - 1, 0), digest, children
             received = children[label] = []
             while queue and queue[0][0] == label:
@@ -174,7 +181,7 @@ class _Sweeps:
             digest = hashlib.sha256("".join(received).encode()).hexdigest()
             heapq.heappush(queue, ((level + 1, place // self.fan_out), place, digest))
 
-    def _deliver_suffixes(self, top: _Label, children: Mapping[_Label, list[str]], suffix: list) -> list[list]:
+    def deliver_suffixes(self, top: _Label, children: Mapping[_Label, list[str]], suffix: list) -> list[list]:
         """Sweep a subtree downwards from the ``suffix`` of its top: the proofs of its lowest nodes, in order."""
         queue, proofs = [(-top[0], -top[1], suffix)], []
         while queue:
