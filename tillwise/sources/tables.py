@@ -44,7 +44,7 @@ class StoredTable:
         if self.key and len(names) > 1:
             version = F.regexp_extract("version", r"^-?\d+", 0).cast("long")
             # Keys that only the oldest version has, which is usually most of them, stay out of the aggregation.
-            changed = self._scan(names[1:]).where(where).groupBy(*self.key).agg(F.max(version).alias("latest"))
+            changed = rows.where(F.col("version") != names[0]).groupBy(*self.key).agg(F.max(version).alias("latest"))
             rows = lookup(rows, changed, self.key, "left").where(F.coalesce("latest", version) == version)
         return self._visible(rows)
 
