@@ -74,6 +74,18 @@ def test_the_leftmost_match_wins_over_one_that_ends_sooner(spark):
     assert scanned(spark, ["abcd bc"], [SecretRule("own", "", "abcd|bc")]) == [[("own", 0, 4, 0), ("own", 5, 7, 5)]]
 
 
+@pytest.mark.parametrize("lead, value", [("a+", "a+b"), ("(?:ab)?", "[ab]+c"), ("a[ab]*", "ba|c")])
+def test_the_value_starts_after_the_longest_lead_that_leaves_one(spark, lead, value):
+    dice, rules = random.Random(3), [SecretRule("own", lead, value, 2)]
+    texts = [" ".join(dice.choices(["aaab", "abc", "ababc", "abba", "aac", "bc", "ab"], k=9)) for _ in range(50)]
+    assert scanned(spark, texts, rules) == [backtracked(text, rules) for text in texts]
+
+
+def test_a_rule_that_would_make_backtracking_explode_is_scanned_at_once(spark):
+    rule = SecretRule("own", "(?:a|aa)+b|a+", "c")
+    assert scanned(spark, ["a" * 5000 + "c"], [rule]) == [[("own", 0, 5001, 5000)]]
+
+
 def test_matches_run_through_lanes_and_windows_of_a_very_long_text(spark):
     text = "é" * (2**20 - 5000) + "token=" * 5000 + " " + "0" * 100_000 + " words" * 10**6 + " AKIA" + "Z" * 16
     assert scanned(spark, [text]) == [backtracked(text)]

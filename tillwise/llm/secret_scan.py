@@ -1,10 +1,9 @@
 """Finding passwords, keys and tokens in texts, with all rules in one pass over the bytes.
 
 One automaton for all rules marks where their matches end. Only from those few places does a rule's own automaton read
-backwards, to see where matches start, and forwards again to take the leftmost and longest.
+backwards, to see where matches start, and forwards again to take the leftmost and longest. Nothing backtracks.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ class SecretRule:
     """A ``kind`` of secret: a ``lead`` that announces it, then its ``value``, of at least ``min_length`` bytes.
 
     A match with a shorter value is dropped, though it still uses up its text. Checking the length afterwards keeps the
-    automaton small, so a pattern should count its characters only if short matches are common.
+    automaton small, so a pattern should count its characters only if short matches are common. A value can't be empty.
     """
 
     kind: str
@@ -87,22 +86,32 @@ class _Walk:
         self.moves = np.where(is_dead[automaton.moves], -1, automaton.moves)[:, automaton.classes].tolist()
         self.accepting = set(np.flatnonzero(automaton.accepts).tolist())
 
+    def accepted(self, data: bytes, places: range) -> Iterator[int]:
+        """Read the bytes at the ``places`` in turn, and give each place at which they have formed a match."""
+        moves, accepting, state = self.moves, self.accepting, 0
+        for place in places:
+            if (state := moves[state][data[place]]) < 0:
+                return
+            if state in accepting:
+                yield place
+
 
 class _Matcher:
     """Delimits the matches of one rule."""
 
     def __init__(self, rule: SecretRule) -> None:
-        pattern = f"(?:{rule.lead})(?P<value>{rule.value})"
-        self.rule, self._parts = rule, re.compile(pattern.encode())
+        self.rule, pattern = rule, f"(?:{rule.lead})(?:{rule.value})"
         self._forwards, self._backwards = (_Walk(compile_patterns([pattern], backwards=way)) for way in (False, True))
+        self._past_lead = _Walk(compile_patterns([f"(?:{rule.lead})(?:.|\n)"]))
+        self._value_backwards = _Walk(compile_patterns([rule.value], backwards=True))
 
     def matches(self, data: bytes, is_last: bytes) -> Iterator[tuple[int, int, int]]:
         """The start, end and start of the value of each match, given a one at every byte that can end a match."""
         is_first, end = self._first_bytes(data, is_last), 0
         while (start := is_first.find(1, end)) >= 0:
-            end = self._longest_end(data, start)
+            end = max(self._forwards.accepted(data, range(start, len(data)))) + 1
             if end - start >= self.rule.min_length:
-                value_start = self._parts.fullmatch(data, start, end).start("value")
+                value_start = self._value_start(data, range(start, end))
                 if end - value_start >= self.rule.min_length:
                     yield start, end, value_start
 
@@ -118,14 +127,10 @@ class _Matcher:
             is_first[place] = not accepting.isdisjoint(states)
         return is_first
 
-    def _longest_end(self, data: bytes, start: int) -> int:
-        moves, accepting = self._forwards.moves, self._forwards.accepting
-        state, place, end = 0, start, start
-        while (state := moves[state][data[place]]) >= 0:
-            place += 1
-            if state in accepting:
-                end = place
-        return end
+    def _value_start(self, data: bytes, match: range) -> int:
+        """The end of the longest lead that leaves a value for the rest of the match."""
+        lead_ends = set(self._past_lead.accepted(data, match))
+        return next(place for place in self._value_backwards.accepted(data, match[::-1]) if place in lead_ends)
 
 
 def _spans(texts: list[bytes], combined: Automaton, matchers: Sequence[_Matcher]) -> list[list[tuple]]:
