@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -14,7 +15,7 @@ from tests.llm.support import assert_extra_columns_kept, documents, odd_rows, pr
 from tests.support import assert_same_rows, table_rows
 from tillwise.llm.alignment import align_tokens, shared_cuts, with_link_scores
 from tillwise.llm.jobs import ALIGNED_TOKENIZERS, aligned_tokenizations
-from tillwise.llm.token_bytes import ByteTokenizer
+from tillwise.llm.token_bytes import ByteTokenizer, spaced_words
 from tillwise.llm.tokens import tokenizer_file
 
 
@@ -84,8 +85,17 @@ def test_dividing_finds_every_shared_cut_however_rare():
         assert list(a_ends[cuts]) == list(np.intersect1d(a_ends, b_ends))
 
 
-def test_both_tokenizers_can_go_word_by_word():
-    assert all(ByteTokenizer(tokenizer_file(name)).goes_by_words for name in ALIGNED_TOKENIZERS)
+def test_both_tokenizers_can_go_word_by_word_and_line_by_line():
+    assert all(ByteTokenizer(tokenizer_file(name)).word_openers == set(b" \n") for name in ALIGNED_TOKENIZERS)
+
+
+def test_a_long_text_without_spaces_is_encoded_by_lines_and_aligned_as_a_whole(spark):
+    dice, signs = random.Random(3), [*map(chr, range(0x4E00, 0x4E80)), *"，。かなa1"]
+    endings = ["\n", "\n", "\n\n", "\r\n", "\n\n\n", "\t\n", "\u3000\n"]
+    text = "".join("".join(dice.choices(signs, k=40)) + dice.choice(endings) for _ in range(2500))
+    pieces, _ = spaced_words(pa.array([text.encode()]), b" \n")
+    assert max(map(len, pieces.to_pylist())) < 1000
+    assert_as_brute_force(with_link_scores(aligned(documents(spark, [(1, text)]))).collect())
 
 
 def test_awkward_texts_equal_brute_force_when_most_pairs_are_shuffled(shuffling_spark):

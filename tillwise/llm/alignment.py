@@ -4,6 +4,7 @@ The byte offsets at which tokens of both end cut a text into groups, and every A
 its group. The groups are found by divide and conquer, and the links are then counted over the corpus.
 """
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ _ALIGNMENT = pa.struct({**dict.fromkeys(SIZES, pa.int64()), "groups": pa.string(
 _ID_BITS = 20
 _ID_MASK = 2**_ID_BITS - 1
 _BATCH_BYTES = 2**24
-_WINDOW_WORDS = 2**16
+_WINDOW_BYTES = 2**18
 # What follows an id in the text of the groups: another of its side, the group's B side, or the next group.
 _MARKS = ",|;"
 
@@ -34,7 +35,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     An alignment has the ``SIZES``, the ids of its ``groups`` as text like ``a1,a2|b1;a3|b2,b3``, and its distinct
     ``links`` with how many ``times`` each occurs. A long stretch without a shared cut thus costs only the product of
-    its distinct ids. Long texts are aligned a window of words at a time, and take about 16 times their size in memory.
+    its distinct ids. Long texts are aligned a window of words, or of lines without spaces, at a time. Prose takes about
+    16 times its size in memory, and a script with a token for nearly every byte some four times as much.
 
     A text that is null or empty, or that either tokenizer can't spell byte for byte, has no tokens: its sizes are zero,
     its groups empty. Ids, ties and repeated rows play no part. Other columns pass through, except one named
@@ -166,17 +168,17 @@ class _Partial(NamedTuple):
 
 class _Aligner:
     def __init__(self, a: ByteTokenizer, b: ByteTokenizer) -> None:
-        self._tokenizers = a, b
+        self._tokenizers, self._openers = (a, b), a.word_openers & b.word_openers
         ids = range(max(len(a.token_bytes), len(b.token_bytes)))
         if len(ids) > 2**_ID_BITS:
             raise ValueError(f"A vocabulary can have at most {2**_ID_BITS} ids.")
         self._written = pa.array([f"{token}{mark}" for token in ids for mark in _MARKS])
 
     def align(self, texts: pa.Array) -> Iterator[pa.Array]:
-        words, owners = spaced_words(texts, all(tokenizer.goes_by_words for tokenizer in self._tokenizers))
+        words, owners = spaced_words(texts, self._openers)
         words = words.dictionary_encode()
         (a_ids, a_spells), (b_ids, b_spells) = (tokenizer.encode(words.dictionary) for tokenizer in self._tokenizers)
-        numbers = words.indices.to_numpy()
+        numbers, word_bytes = words.indices.to_numpy(), pc.binary_length(words.dictionary).to_numpy()
         is_spelled = np.ones(len(texts), bool)
         is_spelled[owners[~(a_spells & b_spells)[numbers]]] = False
         numbers, owners = numbers[is_spelled[owners]], owners[is_spelled[owners]]
@@ -184,8 +186,7 @@ class _Aligner:
         for rows in slices(texts):
             own = slice(*np.searchsorted(owners, np.array([rows.start, rows.stop], owners.dtype)))
             text_count, partials = rows.stop - rows.start, []
-            for first in range(own.start, own.stop, _WINDOW_WORDS):
-                window = slice(first, min(first + _WINDOW_WORDS, own.stop))
+            for window in _windows(own, word_bytes[numbers[own]]):
                 a_words, b_words = a_ids.take(numbers[window]), b_ids.take(numbers[window])
                 partials.append(self._align_window(a_words, b_words, owners[window] - rows.start, text_count))
             yield _alignments(partials, text_count)
@@ -220,6 +221,14 @@ class _Aligner:
         return self._written.take(entries)
 
 
+def _windows(words: slice, word_bytes: np.ndarray) -> Iterator[slice]:
+    """Cut a run of words, of the given sizes, into runs of about ``_WINDOW_BYTES``."""
+    ends = np.cumsum(word_bytes, dtype=np.int32)
+    marks = np.arange(0, ends.max(initial=0), _WINDOW_BYTES, dtype=np.int32)
+    firsts = words.start + np.unique(np.searchsorted(ends, marks))
+    return itertools.starmap(slice, itertools.pairwise([*firsts, words.stop]))
+
+
 def _links(a: _Side, b: _Side, text_of_group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct text, A id and B id as one number, and how many times they are linked."""
     (a_groups, a_ids, a_counts), (b_groups, b_ids, b_counts) = a.distinct(), b.distinct()

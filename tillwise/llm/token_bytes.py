@@ -5,7 +5,7 @@ Both kinds read a text with a space before it, and treat the strings of their sp
 
 import itertools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,15 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tillwise.llm.corpus import slices
+
 _SPACE = 0x20
-_WORDS_AT_ONCE = 8192
+# Scripts that write no spaces still have lines, which then serve as their words.
+_WORD_OPENERS = b" \n"
+_BYTES_AT_ONCE = 2**17
 # The bytes with which a white space character can begin.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "  It's 12\t a\n\n b  (c) é  d 漢字 's . "
+_PROBE = "  It's 12\t a\n\n b  (c) é  d 漢字 's . e.\nf\r\ng\n\n\n漢。\n12\t\n's \nh "
 
 _Encode = Callable[[list[str]], list[list[int]]]
 
@@ -25,31 +29,34 @@ _Encode = Callable[[list[str]], list[list[int]]]
 class ByteTokenizer:
     """A SentencePiece ``.model``, or a byte-level ``.json`` of the ``tokenizers`` library.
 
-    It ``goes_by_words`` if the pieces of ``spaced_words`` have the same tokens alone as in their text. Each distinct
-    word then needs encoding only once, which is many times faster.
+    Cut before its ``word_openers``, the pieces of ``spaced_words`` have the same tokens alone as in their text. Each
+    distinct word then needs encoding only once, which is many times faster, and no long text is encoded in one piece.
     """
 
     def __init__(self, path: str) -> None:
         spellings, self._encode = (_sentence_pieces if path.endswith(".model") else _byte_level)(path)
         self._spellings = pa.array(spellings, pa.binary())
         self.token_bytes = np.array([len(spelling) for spelling in spellings])
-        probes = (spaced_words(pa.array([_PROBE.encode()]), cuts)[0] for cuts in (False, True))
-        whole, in_words = (self.encode(probe)[0].values for probe in probes)
-        self.goes_by_words = whole == in_words and not any(re.search(b"[!-~] ", spelling) for spelling in spellings)
+        self.word_openers = {opener for opener in _WORD_OPENERS if self._cuts_before(opener, spellings)}
 
     def encode(self, spaced: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of texts that begin with their space, and whether each one's tokens spell exactly its bytes."""
+        """The ids of pieces from ``spaced_words``, and whether each one's tokens spell exactly its bytes."""
         parts = [pa.array([], pa.list_(pa.int32()))]
-        for first in range(0, len(spaced), _WORDS_AT_ONCE):
-            texts = spaced.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+        for rows in slices(spaced, _BYTES_AT_ONCE):
+            texts = spaced[rows].to_numpy(zero_copy_only=False)
             parts.append(pa.array(self._encode([text.decode(errors="replace") for text in texts]), parts[0].type))
         ids = pa.concat_arrays(parts)
         spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values)), b"")
         return ids, pc.equal(spelled, spaced).to_numpy(zero_copy_only=False)
 
+    def _cuts_before(self, opener: int, spellings: list[bytes]) -> bool:
+        probes = (spaced_words(pa.array([_PROBE.encode()]), openers)[0] for openers in ([], [opener]))
+        whole, in_words = (self.encode(probe)[0].values for probe in probes)
+        return whole == in_words and not any(map(re.compile(b"[!-~]%c" % opener).search, spellings))
+
 
-def spaced_words(texts: pa.Array, cuts_words: bool) -> tuple[pa.Array, np.ndarray]:
-    """Each text after a space, whole or cut before the lone space that opens a word, and each piece's text number.
+def spaced_words(texts: pa.Array, openers: Collection[int]) -> tuple[pa.Array, np.ndarray]:
+    """Each text after a space, cut before every lone byte of ``openers`` that opens a word; each piece's text number.
 
     An empty text has no piece.
     """
@@ -58,8 +65,9 @@ def spaced_words(texts: pa.Array, cuts_words: bool) -> tuple[pa.Array, np.ndarra
     data = np.frombuffer(spaced.buffers()[2], np.uint8)[: ends[-1]]
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[0] = is_bound[ends] = True
-    if cuts_words:
-        is_bound[1:-2] |= (data[:-2] != _SPACE) & (data[1:-1] == _SPACE) & ~_MAY_START_SPACE[data[2:]]
+    may_open = (data[:-2] != _SPACE) & ~_MAY_START_SPACE[data[2:]]
+    for opener in openers:
+        is_bound[1:-2] |= may_open & (data[1:-1] == opener)
     bounds = np.flatnonzero(is_bound).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), spaced.buffers()[2]])
     return words, np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(bounds, ends), prepend=0))
@@ -88,7 +96,8 @@ def _sentence_pieces(path: str) -> tuple[list[bytes], _Encode]:
         return bytes.fromhex(piece[3:5]) if model.is_byte(token) else piece.replace("▁", " ").encode()
 
     def encode(texts: list[str]) -> list[list[int]]:
-        # The model adds the space itself.
-        return model.encode([text[1:] for text in texts], num_threads=1)
+        # The model adds a space itself. Before a line feed that space is a token of its own, and doesn't belong.
+        encoded = model.encode([text.removeprefix(" ") for text in texts], num_threads=1)
+        return [ids if text.startswith(" ") else ids[1:] for text, ids in zip(texts, encoded)]
 
     return list(map(spelling, range(len(model)))), encode
