@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -6,6 +8,7 @@ from tests.support import line, redemption, stated, write_tables
 from tillwise.functions.rules import first_match
 from tillwise.operators.incrementality import STRENGTH_RULES
 from tillwise.plans import campaigns
+from tillwise.sources.outputs import published_path
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +74,8 @@ def test_high_strength_needs_over_twenty_percent_lift_and_a_redemption(spark):
 def test_mailing_lists_replace_the_old_ones(spark, messy_dir, sample_dir, tmp_path):
     assert not campaigns.campaign_audience(spark, messy_dir, str(tmp_path)).isEmpty()
     audience = campaigns.campaign_audience(spark, sample_dir, str(tmp_path)).toPandas()
-    lists = {path.name for path in (tmp_path / "mailing_lists").glob("promotion_type=*")}
+    folder = Path(published_path(spark, str(tmp_path), "mailing_lists"))
+    lists = {path.name for path in folder.glob("promotion_type=*")}
     assert lists == {f"promotion_type={name}" for name in audience["promotion_type"]}
 
 

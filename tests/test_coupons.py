@@ -7,6 +7,7 @@ from tillwise.functions.rules import first_match
 from tillwise.operators import coupons as rules
 from tillwise.plans import coupons
 from tillwise.plans.statements import statement
+from tillwise.sources.outputs import read_published
 
 
 def decisions(spark, usual: dict, cases: list[tuple[dict, str]], decision) -> list[str]:
@@ -95,7 +96,7 @@ def test_winback_pairs_get_one_offer_each_by_a_fair_and_repeatable_coin(spark, s
     assignment = coupons.winback_test_assignment(spark, sample_dir, str(tmp_path), seed=3)
     repeated = coupons.winback_test_assignment(shuffling_spark, sample_dir, seed=3)
     assert_same_rows(assignment.collect(), repeated.collect())
-    assert spark.read.parquet(str(tmp_path / "winback_assignment")).first().seed == 3
+    assert read_published(spark, str(tmp_path), "winback_assignment").first().seed == 3
 
     ordered = assignment.toPandas().sort_values(["total_sales", "household_key"], ascending=[False, True])
     pairs = [arms for arms in ordered.groupby(["segment", "pair_no"])["arm"].agg(tuple) if len(arms) == 2]
@@ -106,7 +107,7 @@ def test_winback_pairs_get_one_offer_each_by_a_fair_and_repeatable_coin(spark, s
 def test_redemptions_that_are_not_valid_are_quarantined(spark, messy_dir, tmp_path):
     audited = coupons.redemption_audit(spark, messy_dir, str(tmp_path)).collect()
     assert len({row.verdict for row in audited}) == 8
-    quarantined = spark.read.parquet(str(tmp_path / "redemption_quarantine")).collect()
+    quarantined = read_published(spark, str(tmp_path), "redemption_quarantine").collect()
     assert_same_rows(quarantined, [row for row in audited if row.verdict != "valid"])
 
 

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, delivery, line, stated, table_rows,
 from tillwise.plans import baskets, evidence, loads, reports
 from tillwise.sources.inbox import read_inbox
 from tillwise.sources.inputs import read_input
+from tillwise.sources.outputs import read_published
 from tillwise.sources.schemas import ANALYSIS_INPUTS, MONEY, NULL_WORDS
 
 PURCHASE_COLUMNS = list(ANALYSIS_INPUTS["transaction_data"].required)
@@ -137,7 +138,7 @@ def test_validation_quarantines_bad_lines_and_counts_per_file(spark, inbox, tmp_
     accepted = Counter(row["file_id"] for row in reading.accepted)
     rejected = Counter(file_id for file_id, *_ in reading.rejected)
     expected = [(key, table, status, accepted[key], rejected[key]) for key, table, *_, status in reading.inventory]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "file_line_counts")).collect(), expected)
+    assert_same_rows(read_published(spark, str(tmp_path), "file_line_counts").collect(), expected)
 
 
 def test_ingest_loads_each_file_once(spark, inbox, tmp_path):

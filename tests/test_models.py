@@ -16,6 +16,7 @@ from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.coupons import coupon_users
 from tillwise.plans import predictions
 from tillwise.sources.inputs import read_inputs
+from tillwise.sources.outputs import read_published
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 
 
@@ -256,7 +257,7 @@ def test_clusters_are_tight_and_their_profiles_are_written(spark, sample_dir, so
     assert np.allclose(result["distance"], distances[np.arange(len(result)), result["cluster_no"] - 1])
     assert np.isclose(result["distance"], distances.min(axis=1)).mean() >= 0.98
     assert (result["distance"] ** 2).sum() <= 0.7 * ((shares - shares.mean()) ** 2).to_numpy().sum()
-    for cluster in spark.read.parquet(str(tmp_path / "cluster_profiles")).collect():
+    for cluster in read_published(spark, str(tmp_path), "cluster_profiles").collect():
         assert cluster.households == (result["cluster_no"] == cluster.cluster_no).sum()
         assert cluster.mean_profile == pytest.approx(means.loc[cluster.cluster_no].to_dict())
 

@@ -9,6 +9,7 @@ from tests.support import line, table_rows, write_tables
 from tillwise.plans import evidence, reports
 from tillwise.sources.extracts import EXTRACTS, PROMOTION_ROI, read_extracts
 from tillwise.sources.inputs import InputError
+from tillwise.sources.outputs import read_published
 from tillwise.sources.packet import COUPON_SECTION
 from tillwise.sources.schemas import ANALYSIS_INPUTS
 
@@ -49,7 +50,7 @@ def test_packet_has_metadata_and_the_extracts_rows_with_explicit_nulls(spark, pu
 def test_insight_report_holds_the_leading_findings_in_order(spark, published, tmp_path):
     ranked = reports.insight_ranking(spark, published_dir=str(published), output_dir=str(tmp_path), report_length=7)
     findings = ranked.collect()
-    assert spark.read.parquet(str(tmp_path / "insight_ranking")).collect() == findings[:7]
+    assert read_published(spark, str(tmp_path), "insight_ranking").collect() == findings[:7]
     assert [finding.in_report for finding in findings[6:8]] == [True, False]
     assert all(finding.subject in finding.title and "null" not in finding.detail for finding in findings)
     assert re.search(r"\$[0-9,]+\.[0-9]{2}\b", findings[0].title)
@@ -59,7 +60,7 @@ def test_memo_writes_findings_and_views_with_the_packets_figures(spark, publishe
     findings = reports.memo_findings(spark, published_dir=str(published), output_dir=str(tmp_path)).collect()
     assert all(row.subject in row.sentence and f"${row.amount:,.2f}" in row.sentence for row in findings)
 
-    views = spark.read.parquet(str(tmp_path / "memo_views"))
+    views = read_published(spark, str(tmp_path), "memo_views")
     assert views.select("section").distinct().count() == 5
     cells = json.loads(views.where("section = 'campaigns' AND position = 1").first().cells)
     assert len(cells) == 7 and cells.items() <= packet["promotion_roi_analysis"]["campaign_metrics"][0].items()

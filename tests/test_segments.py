@@ -8,6 +8,7 @@ from tillwise.operators import sketches
 from tillwise.operators.segmentation import METRICS, SCORES, segment_households, with_segment
 from tillwise.plans import segments
 from tillwise.plans.statements import statement
+from tillwise.sources.outputs import read_partitions, read_published
 
 
 def quintile(rank: int, households: int) -> int:
@@ -30,7 +31,7 @@ def test_all_score_triples_get_their_segment(spark, messy_dir):
 def test_rerunning_one_snapshot_replaces_only_that_one(spark, messy_dir, sample_dir, tmp_path):
     first = segments.rfm_snapshots(spark, messy_dir, str(tmp_path), [200, 300])
     second = segments.rfm_snapshots(spark, sample_dir, str(tmp_path), [300])
-    history = spark.read.parquet(str(tmp_path / "rfm_history")).select(*first.columns)
+    history = read_partitions(spark, str(tmp_path), "rfm_history").select(*first.columns)
     assert_same_rows(history.collect(), first.where("as_of_day = 200").collect() + second.collect())
 
 
@@ -59,7 +60,7 @@ def test_approximate_quantiles_stand_near_their_ranks(spark, sample_dir):
 
 def test_approximate_scores_depend_on_the_value_and_stay_near_the_exact_ones(spark, sample_dir, tmp_path):
     scored = segments.approx_rfm_scores(spark, sample_dir, str(tmp_path)).toPandas()
-    assert spark.read.parquet(str(tmp_path / "rfm_cut_points")).count() == 12
+    assert read_published(spark, str(tmp_path), "rfm_cut_points").count() == 12
     size = len(scored)
     slack = int(0.01 * size + 1)
     for metric, score in zip(METRICS, SCORES):

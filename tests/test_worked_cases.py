@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, line, redemption, write_tables
 from tillwise.plans.catalog import JOBS
+from tillwise.sources.outputs import published_path, read_published
 
 PRODUCTS = [(1, "DAIRY", "MILK"), (2, "DAIRY", "MILK"), (3, "PANTRY", "JAM"), (4, "HOME", "SOAP")]
 NEW = "Not Yet Buying"
@@ -323,8 +324,9 @@ def test_the_winback_readout_takes_a_stored_assignment_and_quarantines_the_odd_o
     lines = [line(key, key, key) for key in range(1, 13)]
     JOBS["winback_test_assignment"](spark, write_tables(tmp_path / "earlier", transaction_data=lines), str(output))
     tables = {
-        "winback_pairs": f"{output}/winback_assignment", "followup_purchases": f"{folder}/followup_purchases.parquet"
+        "winback_pairs": published_path(spark, str(output), "winback_assignment"),
+        "followup_purchases": f"{folder}/followup_purchases.parquet",
     }
     (row,) = JOBS["winback_test_readout"](spark, tables, str(output), assigned_day=10).collect()
     assert (row.segment, row.window_days, row.pairs, row.offer_sales + row.holdout_sales) == ("Hibernating", 30, 2, 9)
-    assert [odd.household_key for odd in spark.read.parquet(f"{output}/winback_quarantine").collect()] == [5]
+    assert [odd.household_key for odd in read_published(spark, str(output), "winback_quarantine").collect()] == [5]

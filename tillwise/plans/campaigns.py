@@ -15,7 +15,6 @@ from tillwise.operators.campaigns import COHORT_COLUMNS, WINDOW_COLUMNS, Campaig
 from tillwise.operators.coupons import coupon_history, household_scores
 from tillwise.operators.incrementality import MIN_EXPOSED_HOUSEHOLDS, response_cells
 from tillwise.operators.segmentation import score_households, segment_households
-from tillwise.sources.builds import new_build
 from tillwise.sources.extracts import PROMOTION_ROI, TARGETING_RECOMMENDATION, publish_extract
 from tillwise.sources.inputs import (
     CAMPAIGN_REDEEMERS,
@@ -29,7 +28,8 @@ from tillwise.sources.inputs import (
     Source,
     read_inputs,
 )
-from tillwise.sources.storage import child, materialize, output_folder, publish
+from tillwise.sources.outputs import publish_table
+from tillwise.sources.storage import materialize
 
 CAMPAIGN_TABLES = ("campaign_desc", "campaign_table", "coupon")
 PRODUCT_SALES = DAILY_SALES.plus("product_id")
@@ -72,8 +72,7 @@ def discount_margin(spark: SparkSession, input_dir: Source, output_dir: str | No
         spark, input_dir, purchases, "campaign_desc", "campaign_table", COUPON_CODES, "product_cost"
     )
     result = margins.discount_margin(CampaignStudy.of(lines, descriptions, mailings, coupons), lines, coupons, costs)
-    with new_build(spark, output_dir) as build:
-        return publish(result, build, "discount_margin")
+    return publish_table(result, output_dir, "discount_margin")
 
 
 def campaign_audience(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
@@ -86,9 +85,7 @@ def campaign_audience(spark: SparkSession, input_dir: Source, output_dir: str |
     cells = response_cells(study.activity(redemptions=redemptions), households, ["segment"])
     targets = incrementality.targeting_recommendation(study, cells, households)
     audience = materialize(audiences.campaign_audience(household_scores(households), targets, mailings))
-    audience.write.option("partitionOverwriteMode", "static").parquet(
-        child(output_folder(spark, output_dir), "mailing_lists"), mode="overwrite", partitionBy="promotion_type"
-    )
+    publish_table(audience, output_dir, "mailing_lists", partition_by="promotion_type")
     return audience
 
 

@@ -23,7 +23,8 @@ from tillwise.sources.inputs import (
     read_input,
     read_inputs,
 )
-from tillwise.sources.storage import child, materialize, output_folder, publish
+from tillwise.sources.outputs import publish_table
+from tillwise.sources.storage import child, materialize, output_folder
 from tillwise.sources.tables import StoredTable
 
 _DEAL_SALES = SALES.plus(*DISCOUNTS)
@@ -145,7 +146,7 @@ def redemption_audit(spark: SparkSession, input_dir: Source, output_dir: str | N
     lines = PURCHASES.plus("household_key", "day_no", "product_id")
     tables = read_inputs(spark, input_dir, lines, "campaign_desc", "campaign_table", COUPON_CODES, "coupon_redempt")
     audited = materialize(redemptions.audit_redemptions(*tables))
-    publish(audited.where("verdict != 'valid'"), output_folder(spark, output_dir), "redemption_quarantine")
+    publish_table(audited.where("verdict != 'valid'"), output_dir, "redemption_quarantine")
     return audited
 
 
@@ -156,7 +157,7 @@ def winback_test_assignment(
     lines, redeemed = read_inputs(spark, input_dir, SALES, COUPON_USES)
     assignment = audiences.winback_assignment(segment_households(lines), redeemed, seed)
     seeded = assignment.withColumn("seed", F.lit(seed).cast("long"))
-    return publish(seeded, output_folder(spark, output_dir), "winback_assignment").drop("seed")
+    return publish_table(seeded, output_dir, "winback_assignment").drop("seed")
 
 
 def _scores(spark: SparkSession, input_dir: Source) -> DataFrame:

@@ -8,9 +8,9 @@ from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.incrementality import group_lift, response_cells
 from tillwise.operators.segmentation import segment_households
 from tillwise.plans.campaigns import CAMPAIGN_TABLES, read_study
-from tillwise.session import concurrently
 from tillwise.sources.inputs import DAILY_SALES, DISCOUNTS, SALES, Projection, Source, read_inputs
-from tillwise.sources.storage import materialize, output_folder, publish
+from tillwise.sources.outputs import publish_table, publish_tables
+from tillwise.sources.storage import materialize
 
 
 def winback_test_readout(
@@ -25,11 +25,12 @@ def winback_test_readout(
     followup = Projection("followup_purchases", (*DAILY_SALES.columns, *DISCOUNTS))
     assignment, lines = read_inputs(spark, input_dir, "winback_pairs" if assigned_day is None else undated, followup)
     dated = assignment.withColumn("assigned_day", F.coalesce(F.lit(assigned_day), "assigned_day"))
-    members, folder = materialize(experiments.checked_pairs(dated)), output_folder(spark, output_dir)
-    readout, _ = concurrently(
+    members = materialize(experiments.checked_pairs(dated))
+    readout, _ = publish_tables(
         spark,
-        lambda: publish(experiments.winback_readout(members.where("is_paired"), lines), folder, "winback_readout"),
-        lambda: publish(members.where("NOT is_paired").drop("is_paired"), folder, "winback_quarantine"),
+        output_dir,
+        winback_readout=experiments.winback_readout(members.where("is_paired"), lines),
+        winback_quarantine=members.where("NOT is_paired").drop("is_paired"),
     )
     return readout
 
@@ -37,7 +38,7 @@ def winback_test_readout(
 def campaign_holdout_readout(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Measure each campaign against its randomised holdout, and test the observational estimate against that."""
     readout = experiments.holdout_readout(*read_study(spark, input_dir, "campaign_holdout"))
-    return publish(readout, output_folder(spark, output_dir), "holdout_readout")
+    return publish_table(readout, output_dir, "holdout_readout")
 
 
 def targeting_backtest(spark: SparkSession, input_dir: Source, held_back_days: int = 180) -> DataFrame:

@@ -14,8 +14,9 @@ from tillwise.operators.joins import lookup
 from tillwise.session import concurrently
 from tillwise.sources.inbox import read_inbox
 from tillwise.sources.inputs import Source, beneath_copies, read_input, read_inputs, stored_input
+from tillwise.sources.outputs import publish_tables
 from tillwise.sources.schemas import ANALYSIS_INPUTS, as_ddl
-from tillwise.sources.storage import child, materialize, output_folder, publish
+from tillwise.sources.storage import child, materialize, output_folder
 from tillwise.sources.tables import StoredTable
 
 
@@ -32,11 +33,11 @@ def source_file_inventory(spark: SparkSession, input_dir: Source) -> DataFrame:
 def source_line_validation(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Validate every delivered line, and write the rejected ones and each file's counts."""
     checked = materialize(deliveries.check_files(read_inbox(spark, input_dir)).drop("values"))
-    folder = output_folder(spark, output_dir)
-    rejected, _ = concurrently(
+    rejected, _ = publish_tables(
         spark,
-        lambda: publish(deliveries.rejections(checked).where("line_no IS NOT NULL"), folder, "line_quarantine"),
-        lambda: publish(deliveries.line_counts(checked), folder, "file_line_counts"),
+        output_dir,
+        line_quarantine=deliveries.rejections(checked).where("line_no IS NOT NULL"),
+        file_line_counts=deliveries.line_counts(checked),
     )
     return rejected
 

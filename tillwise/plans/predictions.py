@@ -10,7 +10,6 @@ from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.coupons import coupon_users
 from tillwise.operators.lines import last_day
 from tillwise.plans.campaigns import CAMPAIGN_TABLES, PRODUCT_SALES, read_study
-from tillwise.sources.builds import new_build
 from tillwise.sources.inputs import (
     COMMODITIES,
     COUPON_USES,
@@ -23,7 +22,8 @@ from tillwise.sources.inputs import (
     Source,
     read_inputs,
 )
-from tillwise.sources.storage import child, materialize, output_folder, publish
+from tillwise.sources.outputs import publish_table
+from tillwise.sources.storage import materialize
 
 _HABITS = DAILY_SALES.plus(*DISCOUNTS)
 _UPLIFT_INPUTS = (_HABITS.plus("product_id"), *CAMPAIGN_TABLES, REDEMPTION_DAYS)
@@ -87,9 +87,8 @@ def offer_budget_plan(
         scores.drop("persuadable_flag", "best_offer_flag"), study, campaign_response.UPLIFT_DAYS, mailing_cost
     )
     plan = materialize(budgets.plan_offers(offers, "uplift_30d_sales", budget))
-    with new_build(spark, output_dir) as build:
-        chosen = plan.where("chosen_flag").drop("budget", "chosen_flag")
-        chosen.write.parquet(child(build, "offer_lists"), partitionBy="promotion_type")
+    chosen = plan.where("chosen_flag").drop("budget", "chosen_flag")
+    publish_table(chosen, output_dir, "offer_lists", partition_by="promotion_type")
     return plan
 
 
@@ -112,7 +111,7 @@ def household_clusters(
     """Sort households into eight shopper types by department spend, and write each type's size and profile."""
     lines, products = read_inputs(spark, input_dir, _TASTES.plus("sales_value"), DEPARTMENTS)
     members, profiles = clusters.cluster_households(lines, products, seed=seed)
-    publish(profiles, output_folder(spark, output_dir), "cluster_profiles")
+    publish_table(profiles, output_dir, "cluster_profiles")
     return members
 
 

@@ -13,12 +13,12 @@ from tillwise.operators import insights, questions, reports
 from tillwise.operators.joins import stack
 from tillwise.operators.revisions import changed_rows
 from tillwise.plans.evidence import evidence_packet
-from tillwise.session import concurrently
 from tillwise.sources.builds import HISTORY_SCHEMA, current_build, output_history, served_builds
 from tillwise.sources.extracts import EXTRACTS, SUMMARY_EXTRACTS, Results, read_extract, read_extracts
 from tillwise.sources.inputs import InputError, Source, read_input
+from tillwise.sources.outputs import publish_table, publish_tables
 from tillwise.sources.packet import PACKET_NAME, read_packet
-from tillwise.sources.storage import output_folder, publish, scratch_folder
+from tillwise.sources.storage import scratch_folder
 
 
 def insight_ranking(
@@ -30,7 +30,7 @@ def insight_ranking(
 ) -> DataFrame:
     """Rank the findings of all five analyses by score, and write the leading ones as the report."""
     ranked = insights.rank_insights(read_packet(spark, _published(spark, input_dir, published_dir)), report_length)
-    publish(ranked.orderBy("position").limit(report_length), output_folder(spark, output_dir), "insight_ranking")
+    publish_table(ranked.orderBy("position").limit(report_length), output_dir, "insight_ranking")
     return ranked
 
 
@@ -49,11 +49,8 @@ def memo_findings(
 ) -> DataFrame:
     """Write the memo's five headline findings and its five detail tables."""
     document = read_packet(spark, _published(spark, input_dir, published_dir))
-    folder = output_folder(spark, output_dir)
-    findings, _ = concurrently(
-        spark,
-        lambda: publish(insights.headline_findings(document), folder, "memo_findings"),
-        lambda: publish(reports.memo_views(document), folder, "memo_views"),
+    findings, _ = publish_tables(
+        spark, output_dir, memo_findings=insights.headline_findings(document), memo_views=reports.memo_views(document)
     )
     return findings
 
@@ -77,7 +74,7 @@ def chart_aggregates(
 ) -> DataFrame:
     """Check that all six extracts exist, and write the data behind the five workbook charts."""
     charts = reports.chart_aggregates(read_extracts(spark, _published(spark, input_dir, published_dir)))
-    return publish(charts, output_folder(spark, output_dir), "chart_data")
+    return publish_table(charts, output_dir, "chart_data")
 
 
 def question_routing(spark: SparkSession, input_dir: Source) -> DataFrame:

@@ -10,7 +10,8 @@ from tillwise.operators.lines import last_day, with_amounts
 from tillwise.operators.segmentation import METRICS, SCORES, segment_households
 from tillwise.sources.extracts import RFM_SEGMENTS, publish_extract
 from tillwise.sources.inputs import DEPARTMENTS, DISCOUNTS, SALES, Source, read_input, read_inputs
-from tillwise.sources.storage import child, materialize, output_folder, publish
+from tillwise.sources.outputs import publish_partitions, publish_table
+from tillwise.sources.storage import materialize
 
 
 def rfm_segments(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
@@ -58,15 +59,14 @@ def rfm_snapshots(
 ) -> DataFrame:
     """Backfill the segment history for some days, by default the last six quarter ends.
 
-    Only those days' partitions of the history table are replaced.
+    Only those days of the history table are replaced, all in one step.
     """
     lines = read_input(spark, input_dir, SALES)
-    snapshots = segment_history.segment_snapshots(
-        lines, as_of_days or segment_history.quarter_ends(last_day(lines))
-    ).select("as_of_day", "household_key", *METRICS, "rfm_score", "segment")
-    snapshots.write.option("partitionOverwriteMode", "dynamic").parquet(
-        child(output_folder(spark, output_dir), "rfm_history"), mode="overwrite", partitionBy="as_of_day"
+    days = as_of_days or segment_history.quarter_ends(last_day(lines))
+    snapshots = segment_history.segment_snapshots(lines, days).select(
+        "as_of_day", "household_key", *METRICS, "rfm_score", "segment"
     )
+    publish_partitions(snapshots, output_dir, "rfm_history", "as_of_day", days)
     return snapshots
 
 
@@ -87,7 +87,7 @@ def approx_rfm_scores(spark: SparkSession, input_dir: Source, output_dir: str |
     """Score households by approximate quintile cut points, and store these for scoring newcomers."""
     lines = read_input(spark, input_dir, SALES)
     metrics = segmentation.with_metrics(with_today(materialize(household_totals(with_amounts(lines)))))
-    cut_points = publish(sketches.quintile_cut_points(metrics), output_folder(spark, output_dir), "rfm_cut_points")
+    cut_points = publish_table(sketches.quintile_cut_points(metrics), output_dir, "rfm_cut_points")
     return sketches.score_by_cut_points(metrics, cut_points).select("household_key", *METRICS, *SCORES, "segment")
 
 

@@ -43,14 +43,21 @@ class Build:
 
 
 @contextmanager
-def new_build(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
-    """A new folder for a block to write its outputs in. They are published together if the block ends well."""
+def new_build(spark: SparkSession, output_dir: str | None, by_partition: Collection[str] = ()) -> Iterator[str]:
+    """A new folder for a block to write its outputs in. They are published together if the block ends well.
+
+    In the tables named ``by_partition`` each partition is an output of its own, so only those written are replaced.
+    """
     published_dir = storage.output_folder(spark, output_dir)
     number = 1 + max((number for number, _ in _numbered_folders(spark, published_dir)), default=0)
     folder = storage.child(published_dir, _BUILDS, f"{number:06}-{uuid.uuid4().hex[:12]}")
     storage.make_folder(spark, folder)
     yield folder
-    sizes = {name: storage.data_size(spark, storage.child(folder, name)) for name in storage.list_names(spark, folder)}
+    sizes = {
+        output: storage.data_size(spark, storage.child(folder, output))
+        for name in storage.list_names(spark, folder)
+        for output in (_partitions(spark, folder, name) if name in by_partition else [name])
+    }
     manifest = {"published_at_utc": datetime.now(UTC).isoformat(), "files_and_bytes": sizes}
     storage.write_text(spark, storage.child(folder, _MANIFEST), json.dumps(manifest))
 
@@ -64,14 +71,28 @@ def current_build(spark: SparkSession, published_dir: str, outputs: Collection[s
     for build in served_builds(spark, published_dir):
         seen.update(build.sizes)
         if build.sizes.keys() >= set(outputs):
-            if verify and (damaged := [name for name in outputs if not _is_intact(spark, build, name)]):
-                raise InputError(f"{build.folder} no longer holds {', '.join(damaged)} as published; build again")
+            if verify:
+                _refuse_damaged(spark, build, outputs)
             return build.folder
     if missing := [name for name in outputs if name not in seen]:
-        raise InputError(f"{published_dir} has no {', '.join(missing)}; run evidence_packet first")
+        raise InputError(f"{published_dir} has no {', '.join(missing)}; run the job that publishes it first")
     raise InputError(f"{published_dir} has {', '.join(outputs)} only from different builds; run evidence_packet")
 
 
+def current_partitions(spark: SparkSession, published_dir: str, table: str) -> dict[str, list[str]]:
+    """The partitions of a table, each under the folder of the latest build that published it."""
+    served, seen = {}, set()
+    for build in served_builds(spark, published_dir):
+        outputs = build.sizes if build.published_at else _partitions(spark, build.folder, table)
+        if own := [output for output in outputs if output.startswith(f"{table}/") and output not in seen]:
+            _refuse_damaged(spark, build, [output for output in own if output in build.sizes])
+            served[build.folder] = own
+            seen.update(own)
+    if not served:
+        raise InputError(f"{published_dir} has no {table}; run the job that publishes it first")
+    return served
+
+
 def served_builds(spark: SparkSession, published_dir: str) -> Iterator[Build]:
     """The builds that readers may be given, latest first. Each manifest is read only when its turn comes."""
     builds = (_read_build(spark, folder, number) for number, folder in _numbered_folders(spark, published_dir))
@@ -126,5 +147,14 @@ def _read_build(spark: SparkSession, folder: str, number: int) -> Build:
     return Build(folder, number, sizes, published_at, _WITHDRAWN in names)
 
 
+def _partitions(spark: SparkSession, folder: str, table: str) -> list[str]:
+    return [f"{table}/{name}" for name in storage.list_names(spark, storage.child(folder, table)) if "=" in name]
+
+
+def _refuse_damaged(spark: SparkSession, build: Build, outputs: Collection[str]) -> None:
+    if damaged := [name for name in outputs if not _is_intact(spark, build, name)]:
+        raise InputError(f"{build.folder} no longer holds {', '.join(damaged)} as published; build again")
+
+
 def _is_intact(spark: SparkSession, build: Build, name: str) -> bool:
     return storage.data_size(spark, storage.child(build.folder, name)) == build.sizes[name]

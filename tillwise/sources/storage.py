@@ -120,13 +120,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the Parquet table ``folder/name`` with the frame, and return it as written."""
-    path = child(folder, name)
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
