@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_as_stated, assert_same_rows, table_rows
 from tillwise import cli
 from tillwise.plans import reports
+from tillwise.sources import csv_records
 from tillwise.sources.csv_records import read_multiline_csv
 from tillwise.sources.inputs import read_input
+from tillwise.sources.storage import materialize
 
 
 @pytest.fixture
@@ -78,6 +80,29 @@ def test_one_large_file_is_read_by_many_tasks_and_gives_the_rows_of_sparks_own_r
     assert_as_stated(reports.question_routing(session, str(tmp_path)), sample_dir, "question_routing")
 
 
+@pytest.mark.parametrize("note", ["no quote anywhere", '"two\nlines"'])
+def test_records_travel_in_blocks_whether_or_not_the_guesses_come_to_agree(spark, tmp_path, monkeypatch, note):
+    text = "id,note\n" + "".join(f"{number},{note}\n" for number in range(20_000))
+    (tmp_path / "notes.csv").write_text(text)
+    session, kept = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50001")
+
+    def keep(frame):
+        kept.append(materialize(frame))
+        return kept[-1]
+
+    monkeypatch.setattr(csv_records, "materialize", keep)
+    assert_same_rows(read_back(session, tmp_path), records_of(text))
+    assert sum(frame.count() for frame in kept) < 200
+
+
+def test_blank_lines_are_skipped_and_odd_bytes_are_read_as_spark_reads_them(spark, tmp_path):
+    # Made up for the test: a byte order mark inside the data, and a byte that is no UTF-8.
+    (tmp_path / "odd.csv").write_bytes(b'a,b\n\xef\xbb\xbfmark,""\n   \n\ncaf\xe9,"NA\n"\n')
+    rows = read_multiline_csv(spark, str(tmp_path)).collect()
+    assert_same_rows(rows, [("\ufeffmark", None), ("caf\ufffd", "NA\n")])
+
+
 # The files are broken on purpose.
 @pytest.mark.parametrize(
     "broken, error",

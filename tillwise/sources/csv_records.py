@@ -3,15 +3,18 @@
 Spark's own reader gives such a file to one task, because a byte range alone doesn't show whether it begins inside
 quotes. Here each range, or split, is read once, and its quotes are followed under both guesses, which soon agree.
 Chaining the splits' outcomes along the file shows which guess was right, and cut records are then put together.
+Records that no guess cuts travel in blocks, and become rows only when they are parsed.
 """
 
 import itertools
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,10 +31,12 @@ _LINE_FEED, _RETURN = b"\n\r"
 # A quote opens a field only at its start, so the inch mark in 12" PIZZA is text.
 _ENDS_INSIDE = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
 _BEFORE_SPLIT = -1
+# Spark reads thousands of rows at a time, so blocks stay small.
+_BLOCK_BYTES = 4096
 
-# A piece is a run of lines that neither guess divides. Under the guess that its split starts outside quotes (0) or
-# inside (1), it ``continues`` a record or not, which ``opened`` at some line and may still be ``open`` after it. A row
-# with a ``file`` is no piece, but its split's outcome.
+# A piece is a run of lines that each guess takes either for whole records or for part of one. Under the guess that its
+# split starts outside quotes (0) or inside (1), it ``continues`` a record or not, which ``opened`` at some line and may
+# still be ``open`` after it. A row with a ``file`` is no piece, but its split's outcome.
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["split", "line", "opened_0", "opened_1"], pa.int64()),
@@ -63,8 +68,28 @@ def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
     expected = F.struct(*(F.lit(title).cast("string") for title in header.values()))
     is_same = F.lower(fields.cast("string")) == F.lower(expected.cast("string"))
     checked = F.assert_true(is_same, F.concat("file", F.lit(" has another header than the rest of its table")))
-    rows = records.where(F.when(F.col("is_header"), checked.isNotNull()).otherwise(F.trim("record") != ""))
-    return rows.select(F.inline(F.array(fields))).toDF(*names)
+    blocks = records.where(F.when(F.col("is_header"), checked.isNotNull()).otherwise(True))
+    schema = pa.schema(dict.fromkeys(header, pa.binary()))
+    rows = blocks.select(F.col("record").cast("binary")).mapInArrow(partial(_parse, schema), from_arrow_schema(schema))
+    return rows.select(*map(F.make_valid_utf8, header)).toDF(*names)
+
+
+def _parse(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fields of blocks of whole records. An empty field is null, as in Spark's reader."""
+
+    def on_wrong_width(record: csv.InvalidRow) -> str:
+        return "error" if record.text.strip() else "skip"
+
+    parsing = csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_wrong_width)
+    converting = csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True)
+    for batch in batches:
+        text = b"\n".join([b"", *batch[0].to_pylist(), b""])
+        reading = csv.ReadOptions(column_names=schema.names, use_threads=False, block_size=len(text))
+        try:
+            table = csv.read_csv(pa.py_buffer(text), reading, parsing, converting)
+        except pa.ArrowInvalid as error:
+            raise ValueError(f"[MALFORMED_CSV_RECORD] {error}") from error
+        yield from table.to_batches()
 
 
 def _cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,12 +124,16 @@ class _Split:
         self.lines, self.is_open, self.opened = self.lines + len(numbers), is_open[:, -1:], opened[:, -1:]
 
         lasts = np.flatnonzero(np.append(~is_open[:, :-1].all(axis=0), True))
+        may_be_header = np.zeros(len(lasts), bool)
+        is_filled = text_ends[lasts] > np.append(0, line_ends[lasts[:-1]])
+        if self.first_filled is None and is_filled.any():
+            may_be_header[is_filled.argmax()] = True
+            self.first_filled = numbers[lasts[is_filled.argmax()]]
+        lasts = lasts[_ends_piece(continues[:, _firsts(lasts)], is_open[:, lasts], may_be_header, line_ends[lasts])]
+
         parts = _cut_at(text, np.column_stack([text_ends[lasts], line_ends[lasts]]).ravel())
-        texts, endings = parts[::2], parts[1::2]
-        if self.first_filled is None and len(filled := np.flatnonzero(pc.binary_length(texts))):
-            self.first_filled = numbers[lasts[filled[0]]]
-        states = *opened[:, lasts], *is_open[:, lasts], *continues[:, np.append(0, lasts[:-1] + 1)]
-        return self._rows(numbers[lasts], *states, text=texts, line_end=endings)
+        states = *opened[:, lasts], *is_open[:, lasts], *continues[:, _firsts(lasts)]
+        return self._rows(numbers[lasts], *states, text=parts[::2], line_end=parts[1::2])
 
     def outcome(self, file: str, start: int) -> pa.RecordBatch:
         place = {"file": [file], "split_start": [start], "first_filled": [self.first_filled]}
@@ -123,6 +152,17 @@ def _line_ends(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return breaks[~np.append(False, is_pair)], breaks[~np.append(is_pair, False)] + 1
 
 
+def _firsts(lasts: np.ndarray) -> np.ndarray:
+    return np.append(0, lasts[:-1] + 1)
+
+
+def _ends_piece(continues: np.ndarray, is_open: np.ndarray, stands_alone: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which runs of lines can't share a piece with the next: where a cut record ends or starts, or a block is full."""
+    closes, opens = (continues & ~is_open).any(axis=0), (~continues & is_open).any(axis=0)
+    fills_block = np.diff(ends // _BLOCK_BYTES) > 0
+    return np.append((closes | stands_alone)[:-1] | (opens | stands_alone)[1:] | fills_block, True)
+
+
 def _cut_at(text: pa.Buffer, ends: np.ndarray) -> pa.Array:
     bounds = np.append(0, ends).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), text])
@@ -169,7 +209,7 @@ def _opening(before_split: str) -> str:
 
 
 def _records(pieces: DataFrame) -> DataFrame:
-    """The text of each ``record`` without its line ending, its ``file``, and whether it ``is_header``."""
+    """The text of each ``record``, or block of them, without its last line ending; its ``file``; and ``is_header``."""
     placed = pieces.selectExpr(
         "*",
         "line <=> header_line AS is_header",
