@@ -36,7 +36,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     An alignment has the ``SIZES``, the ids of its ``groups`` as text like ``a1,a2|b1;a3|b2,b3``, and its distinct
     ``links`` with how many ``times`` each occurs. A long stretch without a shared cut thus costs only the product of
     its distinct ids. Long texts are aligned a window of words, or of lines without spaces, at a time. Prose takes about
-    16 times its size in memory, and a script with a token for nearly every byte some four times as much.
+    16 times its size in memory, and a script with a token for nearly every byte takes more.
 
     A text that is null or empty, or that either tokenizer can't spell byte for byte, has no tokens: its sizes are zero,
     its groups empty. Ids, ties and repeated rows play no part. Other columns pass through, except one named
