@@ -63,6 +63,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def session_with_tasks(spark: SparkSession, path: str | Path, tasks: int) -> SparkSession:
+    """A session without broadcasts, in which the Parquet files at ``path`` are the input of so many tasks."""
+    files = [Path(path)] if Path(path).is_file() else Path(path).rglob("*.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.tillwise.inputBytesPerTask", sum(file.stat().st_size for file in files) // tasks)
+    return session
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

@@ -7,7 +7,7 @@ from tillwise.functions.arithmetic import money, total, totals
 from tillwise.functions.arrays import explode_pairs
 from tillwise.operators.campaigns import MEMBER, CampaignStudy
 from tillwise.operators.incrementality import arm_totals, with_lift
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import lookup, sized, stack
 from tillwise.sources.storage import materialize
 
 PAIR = ["campaign_a", "campaign_b"]
@@ -76,8 +76,10 @@ def clean_control_lift(study: CampaignStudy) -> DataFrame:
     rivals = materialize(_shared(materialize(concurrent_pairs(scope)), study.promoted, "product_id").distinct())
     reached = lookup(study.exposed.withColumnRenamed("campaign", "campaign_b"), rivals, "campaign_b")
     amounts = totals("pre_cents", "during_cents", "discount_cents")
+    members = stack([study.activity(), reached.selectExpr("campaign_a AS campaign", "household_key", "1 AS rivals")])
+    # Rivals multiply the mailing lists, so the rows are dealt out before any task groups them.
     cells = (
-        stack([study.activity(), reached.selectExpr("campaign_a AS campaign", "household_key", "1 AS rivals")])
+        sized(members, *MEMBER)
         .groupBy(*MEMBER)
         .agg(F.expr("bool_or(exposed) IS TRUE AS exposed"), F.count("rivals").alias("rivals"), *amounts)
         .groupBy("campaign", "exposed", F.expr("rivals > 0 AND NOT exposed AS set_aside"))
