@@ -1,19 +1,22 @@
 """For each household without coupons, a coupon user whose set of commodities is most alike (Jaccard)."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, spread
-from tillwise.operators.ordering import with_running_totals
+from tillwise.operators.joins import lookup, tasks_for
 from tillwise.sources.storage import materialize
 
 USERS_PER_CELL = 256
 _SEEKERS_PER_TASK = 2048
+_BITS_AT_ONCE = 1 << 22
 _CELL = ["tree", "cell"]
+_ORDER = ["signature", "size", "set_id"]
 
 
 def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int = USERS_PER_CELL) -> DataFrame:
@@ -29,42 +32,98 @@ def lookalike_households(sets: DataFrame, users: DataFrame, users_per_cell: int
     )
     # Households with the same set are searched once, as the least of them.
     distinct = materialize(flagged.groupBy("items", "is_user").agg(F.min("household_key").alias("set_id")))
-    trees = 3 * math.ceil(math.log2(2 + distinct.where("is_user").count() / users_per_cell))
-    placed = _place_in_cells(distinct, trees, users_per_cell)
+    set_count, user_count = distinct.selectExpr("count(*)", "count_if(is_user)").first()
+    trees = 3 * math.ceil(math.log2(2 + user_count / users_per_cell))
+    partitions = tasks_for(sets.sparkSession, set_count * trees)
+    placed = _place_in_cells(_signed(distinct, trees), partitions, users_per_cell)
 
-    best = _best_in_cells(placed).groupBy("set_id").agg(F.expr("max((similarity, similar_household)) AS best"))
+    best = _best_in_cells(placed, partitions).groupBy("set_id").agg(F.expr("max((similarity, similar_household)) AS best"))
     matches = materialize(distinct.where("NOT is_user").join(best, "set_id").select("items", "best.*"))
     return lookup(flagged.where("NOT is_user"), matches, "items", "left").selectExpr(
         "household_key", "size(items) AS item_count", "similar_household", "similarity"
     )
 
 
-def _place_in_cells(distinct: DataFrame, trees: int, users_per_cell: int) -> DataFrame:
-    """Each set once per ``tree``, with its ``cell`` and the number of ``tasks`` that the cell's seekers need."""
-    signed = distinct.withColumn("tree", F.expr(f"explode(sequence(1, {trees}))")).withColumn(
-        "signature", F.expr("sort_array(transform(items, item -> hash(tree, item)))")
+def _signed(distinct: DataFrame, trees: int) -> DataFrame:
+    """Each set once per ``tree``, as a ``signature`` and a ``size`` that sort as its ascending item hashes would.
+
+    The signature has a bit for each commodity, in the order of the tree's hashes: 1 where the set lacks it and has a
+    later one. The set's items are thus the first ``size`` zeros, and need not travel with it.
+    """
+    hashes = F.expr(f"transform(sequence(1, {trees}), tree -> hash(tree, item)) AS hashes")
+    commodities = sorted(distinct.select(F.explode("items").alias("item")).distinct().select("item", hashes).collect())
+    known = np.array([row.item for row in commodities])
+    orders = np.array([row.hashes for row in commodities]).reshape(-1, trees).T.argsort(axis=1)
+    step = max(_BITS_AT_ONCE // max(len(known), 1), 1)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            sizes = sets["items"].value_lengths()
+            owned = np.zeros((len(sets), len(known)), bool)
+            owned[np.repeat(np.arange(len(sets)), sizes), np.searchsorted(known, sets["items"].flatten())] = True
+            for tree, order in enumerate(orders, 1):
+                hashed = owned.take(order, axis=1)
+                bits = np.packbits(~hashed & np.logical_or.accumulate(hashed[:, ::-1], axis=1)[:, ::-1], axis=1)
+                packed = [None, pa.py_buffer(bits.tobytes())]
+                yield pa.record_batch(
+                    {
+                        "tree": np.full(len(sets), tree, np.int32),
+                        "signature": pa.Array.from_buffers(pa.binary(bits.shape[1]), len(sets), packed).cast("binary"),
+                        "size": sizes,
+                        "set_id": sets["set_id"],
+                        "is_user": sets["is_user"],
+                    }
+                )
+
+    filled = distinct.where("size(items) > 0").withColumn("set_id", F.col("set_id").cast("long"))
+    return filled.mapInArrow(sign, "tree int, signature binary, size int, set_id long, is_user boolean")
+
+
+def _place_in_cells(signed: DataFrame, ranges: int, users_per_cell: int) -> DataFrame:
+    """Add to each ``_signed`` set its ``cell``, and the number of ``tasks`` that the cell's seekers need.
+
+    Each range of the order counts its users as it is stored, so only one subtotal per range is moved again.
+    """
+
+    def count_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = 0
+        for batch in batches:
+            is_user = batch["is_user"].to_numpy(zero_copy_only=False)
+            yield batch.append_column("users", pa.array(earlier + np.cumsum(is_user, dtype=np.int64)))
+            earlier += is_user.sum()
+
+    ranged = materialize(
+        signed.repartitionByRange(ranges, "tree", *_ORDER)
+        .sortWithinPartitions("tree", *_ORDER)
+        .mapInArrow(count_users, f"{signed.schema.toDDL()}, users long")
+        .withColumn("range_no", F.spark_partition_id())
+    )
+    so_far = Window.partitionBy("tree").orderBy("range_no")
+    offsets = materialize(
+        ranged.groupBy("tree", "range_no")
+        .agg(F.count_if("is_user").alias("own"), F.max("users").alias("last"))
+        .select("tree", "range_no", (F.sum("own").over(so_far) - F.col("last")).alias("offset"))
     )
-    ordered = with_running_totals(signed, ["signature", "set_id"], {"users": F.expr("int(is_user)")}, ["tree"])
-    cell = f"greatest(users - 1, 0) div {users_per_cell} AS cell"
-    placed = materialize(ordered.selectExpr(*distinct.columns, "tree", cell))
+    cell = f"greatest(users + offset - 1, 0) div {users_per_cell} AS cell"
+    placed = lookup(ranged, offsets, ["tree", "range_no"]).selectExpr(*signed.columns, cell)
     tasks = placed.where("NOT is_user").groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_SEEKERS_PER_TASK}) AS tasks"))
-    return lookup(placed, materialize(tasks), _CELL)
+    return lookup(placed, materialize(tasks.where("tasks > 1")), _CELL, "left").fillna(1, ["tasks"])
 
 
-def _best_in_cells(placed: DataFrame) -> DataFrame:
+def _best_in_cells(placed: DataFrame, partitions: int) -> DataFrame:
     """Each seeker's most similar user in each of its cells. A cell with many seekers is shared between tasks."""
     dealt = placed.withColumn(
         "task", F.expr("explode(IF(is_user, sequence(0L, tasks - 1), array(pmod(xxhash64(set_id), tasks))))")
     )
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(_ORDER)
         is_user, set_ids = group["is_user"].to_numpy(), group["set_id"].to_numpy()
         if is_user.all() or not is_user.any():
             return pd.DataFrame()
-        sizes = group["items"].map(len).to_numpy()
-        columns, items = pd.factorize(np.concatenate(group["items"].tolist()))
-        owned = np.zeros((len(group), len(items)), np.float32)
-        owned[np.repeat(np.arange(len(group)), sizes), columns] = 1
+        sizes = group["size"].to_numpy()
+        is_zero = np.unpackbits(np.frombuffer(b"".join(group["signature"]), np.uint8)).reshape(len(group), -1) == 0
+        owned = (is_zero & (is_zero.cumsum(axis=1, dtype=np.int32) <= sizes[:, None])).astype(np.float32)
 
         shared = owned[~is_user] @ owned[is_user].T
         seeker_sizes, user_sizes = sizes[~is_user], sizes[is_user]
@@ -81,7 +140,8 @@ def _best_in_cells(placed: DataFrame) -> DataFrame:
         return matches[both > 0]
 
     return (
-        spread(dealt, *_CELL, "task")
+        dealt.drop("tasks")
+        .repartition(partitions, *_CELL, "task")
         .groupBy(*_CELL, "task")
         .applyInPandas(match, "set_id long, similar_household long, similarity double")
     )
