@@ -7,8 +7,10 @@ memory instead of the state store. A copy has its original's day, so a batch con
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import narrowed, stack
+from tillwise.functions.arithmetic import total
+from tillwise.operators.joins import fits_broadcast, rows_per_task, stack, tasks_for
 from tillwise.sources.schemas import INPUTS, as_ddl
+from tillwise.sources.storage import materialize
 from tillwise.sources.tables import StoredTable
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.parts import BY_WEEK, on_days_of
@@ -36,13 +38,32 @@ class TransactionLanding(StreamJob):
 def append_unseen(table: StoredTable, rows: DataFrame, batch_no: int, days: str, selective: str) -> DataFrame:
     """Append the distinct rows that the table doesn't hold on their ``days``, and return them. Null equals null.
 
-    ``selective`` names a column that is never null and, with the day, tells most rows apart.
+    ``selective`` names a column that is never null and, with the day, tells most rows apart. These two are compared
+    first, so that few stored rows are moved. One shuffle into ranges of days then both brings the copies together
+    and lays the rows out for writing.
     """
-    stored = narrowed(table.read(before=batch_no, where=days), rows, "day_no", selective)
+    spark, key = rows.sparkSession, ["day_no", selective]
+    stored = table.read(before=batch_no, where=days)
+    counts = materialize(
+        stack([rows.select(*key), stored.selectExpr(*key, "true AS is_stored")])
+        .groupBy(*key)
+        .agg(F.count_if(F.isnull("is_stored")).alias("arrived"), F.count("is_stored").alias("held"))
+    )
+    arrived, held, met, largest = counts.agg(
+        total("arrived"), total("held"), total("held", "arrived > 0"), F.zeroifnull(F.max("arrived"))
+    ).first()
+    if not met:
+        stored, held = stored.limit(0), 0
+    elif fits_broadcast(shared := materialize(counts.where("arrived > 0 AND held > 0").select(F.hash(*key).alias("key")))):
+        stored, held = stored.join(F.broadcast(shared), F.hash(*key) == shared["key"], "left_semi"), met
+    if largest > rows_per_task(spark):
+        # These could all be copies of one row, which no range can divide.
+        rows = rows.distinct()
     unseen = (
         stack([rows, stored.withColumn("is_stored", F.lit(True))])
+        .repartitionByRange(tasks_for(spark, arrived + held), *key, *rows.drop(*key).columns)
         .groupBy(*rows.columns)
         .agg(F.count("is_stored").alias("stored_copies"))
         .where("stored_copies = 0")
     )
-    return table.write(unseen, batch_no)
+    return table.write(unseen, batch_no, is_clustered=table.partitioned_by == BY_WEEK)
