@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +127,19 @@ def test_any_table_can_be_declared_to_span_lines(spark, tmp_path, monkeypatch):
     result = str(tmp_path / "result")
     cli.main(["redemption_profile", f"--input-dir={tmp_path}", "--multiline=coupon_redempt", f"--result-dir={result}"])
     assert_same_rows(spark.read.parquet(result).collect(), [(1, 3, 3, 1, 1)])
+
+
+def test_a_large_batch_is_parsed_in_little_memory(monkeypatch):
+    notes = [b"%d\n" % number * 1000 for number in range(2000)]
+    records = [b'%d,"%s"' % entry for entry in enumerate(notes)]
+    read_csv, parsed_bytes = csv_records.csv.read_csv, []
+
+    def measured(text, *options):
+        parsed_bytes.append(len(text))
+        return read_csv(text, *options)
+
+    monkeypatch.setattr(csv_records.csv, "read_csv", measured)
+    schema = pa.schema({"number": pa.binary(), "note": pa.binary()})
+    parsed = pa.Table.from_batches(csv_records._parse(schema, [pa.record_batch({"record": records})]))
+    assert parsed["note"].to_pylist() == notes
+    assert sum(parsed_bytes) > 8_000_000 and max(parsed_bytes) < 1_100_000
