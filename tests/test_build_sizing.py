@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support import line, session_with_tasks, write_tables
-from tests.task_watch import largest_share
+from tests.support import assert_as_stated, line, session_with_tasks, write_tables
+from tests.task_watch import largest_share, results_of
 from tillwise.operators import baskets
-from tillwise.operators.campaigns import mailing_lists
+from tillwise.operators.campaigns import CampaignStudy, mailing_lists
 from tillwise.plans import evidence
 from tillwise.plans.catalog import JOBS
 from tillwise.sources.inputs import read_input
@@ -45,3 +45,10 @@ def test_a_job_that_builds_groups_the_purchases_in_small_tasks(session, store, m
 def test_mailing_lists_get_more_tasks_than_as_many_bytes_of_purchases(spark, store):
     session = session_with_tasks(spark, f"{store}/campaign_table.parquet", 12)
     assert largest_share(mailing_lists(read_input(session, store, "campaign_table"))) < 1 / 24
+
+
+@pytest.mark.parametrize("name", ["evidence_packet", "promotion_roi"])
+def test_campaign_households_are_added_up_in_small_tasks(session, store, monkeypatch, name):
+    activities = results_of(monkeypatch, CampaignStudy, "activity")
+    assert_as_stated(JOBS[name](session, store), store, name)
+    assert largest_share(activities[0]) < 0.3

@@ -8,6 +8,7 @@ from tillwise.operators.households import buying_households, with_today
 from tillwise.operators.joins import stack
 from tillwise.operators.lines import deal_flags, last_day, with_amounts
 from tillwise.operators.segmentation import score_households, segment_households
+from tillwise.plans.sizing import sized_by_purchases
 from tillwise.session import concurrently
 from tillwise.sources.builds import new_build
 from tillwise.sources.extracts import COUPON_DEPENDENCY, COUPON_HOUSEHOLD_SCORES, publish_extract, write_extract
@@ -32,11 +33,13 @@ _PRODUCT_DEALS = DAILY_SALES.plus("product_id", *DISCOUNTS)
 _COUPON_INPUTS = (_DEAL_SALES, "coupon_redempt")
 
 
+@sized_by_purchases
 def coupon_household_scores(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each household's deal dependency, its spend around its first coupon, and its deal strategy."""
     return publish_extract(_scores(spark, input_dir), COUPON_HOUSEHOLD_SCORES, output_dir)
 
 
+@sized_by_purchases
 def coupon_dependency(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each segment's retention after coupons and its coupon strategy, along with the household scores."""
     scores = _scores(spark, input_dir)
@@ -49,11 +52,13 @@ def coupon_dependency(spark: SparkSession, input_dir: Source, output_dir: str |
     return segments
 
 
+@sized_by_purchases
 def strategy_mix(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How many households of each segment get each deal strategy."""
     return coupons.strategy_mix(_scores(spark, input_dir))
 
 
+@sized_by_purchases
 def coupon_scores_refresh(
     spark: SparkSession, input_dir: Source, output_dir: str | None = None, baseline_days_ago: int = 28
 ) -> DataFrame:
@@ -77,6 +82,7 @@ def coupon_scores_refresh(
     return score_refresh.label_changes(before, table.read())
 
 
+@sized_by_purchases
 def coupon_payback(spark: SparkSession, input_dir: Source, last_offset: int | None = None) -> DataFrame:
     """Whether and when each coupon user's extra spend covered its subsidy, within ``last_offset`` days or ever."""
     lines, redeemed = read_inputs(spark, input_dir, _DEAL_SALES, COUPON_USES)
@@ -93,12 +99,14 @@ def redemption_profile(spark: SparkSession, input_dir: Source) -> DataFrame:
     return coupons.redemption_profile(read_input(spark, input_dir, "coupon_redempt"))
 
 
+@sized_by_purchases
 def household_deal_profile(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each household's lifetime reliance on coupons and deals, with its redemption history."""
     history = coupons.coupon_history(*read_inputs(spark, input_dir, *_COUPON_INPUTS))
     return coupons.with_deal_profile(history).select("household_key", *coupons.DEAL_PROFILE_COLUMNS)
 
 
+@sized_by_purchases
 def coupon_windows(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each coupon user's sales and baskets in the windows around its first redemption."""
     lines, redeemed = read_inputs(spark, input_dir, _DEAL_SALES, COUPON_USES)
@@ -106,6 +114,7 @@ def coupon_windows(spark: SparkSession, input_dir: Source) -> DataFrame:
     return windows.select("household_key", "first_coupon_day", *coupons.WINDOW_COLUMNS)
 
 
+@sized_by_purchases
 def post_coupon_retention(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each household's spend and trips after its first coupon, against the 90 days before."""
     history = materialize(coupons.coupon_history(*read_inputs(spark, input_dir, *_COUPON_INPUTS)))

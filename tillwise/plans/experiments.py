@@ -8,6 +8,7 @@ from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.incrementality import group_lift, response_cells
 from tillwise.operators.segmentation import segment_households
 from tillwise.plans.campaigns import CAMPAIGN_TABLES, read_study
+from tillwise.plans.sizing import sized_by_purchases
 from tillwise.sources.inputs import DAILY_SALES, DISCOUNTS, SALES, Projection, Source, read_inputs
 from tillwise.sources.outputs import publish_table, publish_tables
 from tillwise.sources.storage import materialize
@@ -35,12 +36,14 @@ def winback_test_readout(
     return readout
 
 
+@sized_by_purchases
 def campaign_holdout_readout(spark: SparkSession, input_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Measure each campaign against its randomised holdout, and test the observational estimate against that."""
     readout = experiments.holdout_readout(*read_study(spark, input_dir, "campaign_holdout"))
     return publish_table(readout, output_dir, "holdout_readout")
 
 
+@sized_by_purchases
 def targeting_backtest(spark: SparkSession, input_dir: Source, held_back_days: int = 180) -> DataFrame:
     """Whether the offers advised for each segment half a year ago gained in the randomised tests that came later."""
     lines, *campaign_tables, holdouts = read_inputs(

@@ -10,6 +10,7 @@ from tillwise.operators.campaigns import CampaignStudy
 from tillwise.operators.coupons import coupon_users
 from tillwise.operators.lines import last_day
 from tillwise.plans.campaigns import CAMPAIGN_TABLES, PRODUCT_SALES, read_study
+from tillwise.plans.sizing import sized_by_purchases
 from tillwise.sources.inputs import (
     COMMODITIES,
     COUPON_USES,
@@ -52,12 +53,14 @@ def redemption_propensity(spark: SparkSession, input_dir: Source, held_back_days
     return campaign_response.redemption_propensity(study, days, redemptions, study.last_day - held_back_days)
 
 
+@sized_by_purchases
 def propensity_weighted_lift(spark: SparkSession, input_dir: Source) -> DataFrame:
     """Each campaign's effect among households that could have been in either cohort."""
     study, redemptions = read_study(spark, input_dir, REDEMPTION_DAYS, lines=PRODUCT_SALES.plus("basket_id"))
     return campaign_response.propensity_weighted_lift(study, redemptions)
 
 
+@sized_by_purchases
 def campaign_uplift_scores(spark: SparkSession, input_dir: Source) -> DataFrame:
     """How much extra each household would spend if it were mailed each type of offer."""
     lines, *campaign_tables, redemptions = read_inputs(spark, input_dir, *_UPLIFT_INPUTS)
@@ -65,6 +68,7 @@ def campaign_uplift_scores(spark: SparkSession, input_dir: Source) -> DataFrame:
     return campaign_response.uplift_scores(study, household_days(lines, redemptions))
 
 
+@sized_by_purchases
 def offer_budget_plan(
     spark: SparkSession,
     input_dir: Source,
