@@ -12,6 +12,7 @@ from tillwise.sources.inputs import read_input
 
 BUILDING_JOBS = (
     "dashboard_kpis",
+    "evidence_top_lists",
 )
 
 
