@@ -2,17 +2,20 @@
 
 import pytest
 
-from tests.support import assert_as_stated, line, session_with_tasks, write_tables
+from tests.support import assert_as_stated, assert_same_rows, line, session_with_tasks, write_tables
 from tests.task_watch import largest_share, results_of
 from tillwise.operators import baskets
 from tillwise.operators.campaigns import CampaignStudy, mailing_lists
-from tillwise.plans import evidence
+from tillwise.plans import evidence, reports
 from tillwise.plans.catalog import JOBS
+from tillwise.sources.builds import new_build
+from tillwise.sources.extracts import COUPON_HOUSEHOLD_SCORES, write_extract
 from tillwise.sources.inputs import read_input
 
 BUILDING_JOBS = (
     "dashboard_kpis",
     "evidence_top_lists",
+    "extract_changes",
 )
 
 
@@ -53,3 +56,15 @@ def test_campaign_households_are_added_up_in_small_tasks(session, store, monkeyp
     activities = results_of(monkeypatch, CampaignStudy, "activity")
     assert_as_stated(JOBS[name](session, store), store, name)
     assert largest_share(activities[0]) < 0.3
+
+
+def test_large_extracts_are_compared_in_small_tasks(spark, session, tmp_path, monkeypatch):
+    blank = spark.createDataFrame([], COUPON_HOUSEHOLD_SCORES.schema)
+    for first, sales in ((0, "1D"), (1, "IF(id = 7, 2D, 1D)")):
+        scores = spark.range(first, first + 3000).selectExpr("id AS household_key", f"{sales} AS total_sales")
+        with new_build(spark, str(tmp_path)) as build:
+            write_extract(blank.unionByName(scores, allowMissingColumns=True), COUPON_HOUSEHOLD_SCORES, build)
+    compared = results_of(monkeypatch, reports, "changed_rows")
+    changes = reports.extract_changes(session, published_dir=str(tmp_path)).drop("extract")
+    assert_same_rows(changes.collect(), [("0", "removed", ""), ("7", "changed", "total_sales"), ("3000", "added", "")])
+    assert compared[0].rdd.getNumPartitions() > 8
