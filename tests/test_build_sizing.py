@@ -16,6 +16,7 @@ BUILDING_JOBS = (
     "dashboard_kpis",
     "evidence_top_lists",
     "extract_changes",
+    "insight_candidates",
 )
 
 
