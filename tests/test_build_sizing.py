@@ -17,6 +17,7 @@ BUILDING_JOBS = (
     "evidence_top_lists",
     "extract_changes",
     "insight_candidates",
+    "insight_ranking",
 )
 
 
