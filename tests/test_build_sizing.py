@@ -18,6 +18,7 @@ BUILDING_JOBS = (
     "extract_changes",
     "insight_candidates",
     "insight_ranking",
+    "memo_findings",
 )
 
 
