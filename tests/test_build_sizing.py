@@ -19,6 +19,7 @@ BUILDING_JOBS = (
     "insight_candidates",
     "insight_ranking",
     "memo_findings",
+    "published_outputs",
 )
 
 
