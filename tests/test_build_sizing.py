@@ -20,6 +20,7 @@ BUILDING_JOBS = (
     "insight_ranking",
     "memo_findings",
     "published_outputs",
+    "question_answers",
 )
 
 
