@@ -21,6 +21,7 @@ BUILDING_JOBS = (
     "memo_findings",
     "published_outputs",
     "question_answers",
+    "report_views",
 )
 
 
