@@ -22,6 +22,7 @@ BUILDING_JOBS = (
     "published_outputs",
     "question_answers",
     "report_views",
+    "chart_aggregates",
 )
 
 
